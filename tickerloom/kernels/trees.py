@@ -6,6 +6,7 @@ level rather than Python code per node.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
@@ -40,6 +41,11 @@ def descend(trees: Trees, x: np.ndarray, nodes: np.ndarray, rows: np.ndarray) ->
         nodes = np.where(inputs[offsets + feature] <= trees.threshold[nodes], trees.left[nodes], trees.right[nodes])
 
 
+def leaves(trees: Trees, x: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The leaves in which the walks of ``descend`` end."""
+    return deque(descend(trees, x, nodes, rows), maxlen=1).pop()
+
+
 def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: float, min_split: int, min_leaf: int) -> Trees:
     """Grow one least-squares tree per row of ``draws``, which says how often each row of ``x`` was drawn.
 
@@ -51,7 +57,7 @@ def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: float, min_
     repeating = np.flatnonzero((np.diff(np.sort(x, axis=0), axis=0) == 0).any(axis=0))
 
     # A sample is a (tree, row) pair. Per input, `order` lists the samples node by node in rising value.
-    order = np.argsort(x.T, kind="stable")[:, None, :] + n_rows * np.arange(n_trees)[:, None]
+    order = np.argsort(x.T)[:, None, :] + n_rows * np.arange(n_trees)[:, None]
     order = order.reshape(x.shape[1], -1)
     side, tally = np.full(weight.size, _FINISHED, np.int8), np.zeros(weight.size, np.int64)
     samples, sizes, node_side = np.flatnonzero(weight), np.count_nonzero(draws, axis=1), np.full(n_trees, _LEFT)

@@ -1,4 +1,4 @@
-"""Optimal long-only weights for many portfolios at once.
+"""Optimal long-only weights for many portfolios at once, from supplied estimates.
 
 Spark reduces the data to one covariance matrix per portfolio, and tasks solve the portfolios side by
 side. A portfolio whose matrix is too large for a task is solved by the whole cluster instead.
@@ -12,21 +12,16 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.columns import POSITION_KEY
-from tickerloom.functions.statistics import PERIODS_PER_YEAR, RISK_FREE_RATE, sharpe_ratio
+from tickerloom.functions.statistics import RISK_FREE_RATE, sharpe_ratio
 from tickerloom.kernels import weights
-from tickerloom.kernels.moments import align, centered
 from tickerloom.kernels.weights import Covariance, DenseCovariance, Solution, positive_definite
 from tickerloom.operators.arrow import Columns, as_frame, per_group, spread
-from tickerloom.operators.correlation import MIN_SHARED_DAYS
-from tickerloom.operators.estimates import gaps_in, member_pairs, with_mu
-from tickerloom.operators.performance import covariance_cells, shared_days, yearly_moments
+from tickerloom.operators.estimates import gaps_in, member_pairs
 from tickerloom.operators.portfolios import with_totals
-from tickerloom.operators.series import pack, with_series
-from tickerloom.operators.skew import lookup
 from tickerloom.operators.wide_covariance import WideCovariance
 from tickerloom.runtime import materialize
 
@@ -91,92 +86,11 @@ def solvability(members: DataFrame, cells: DataFrame, members_per_task: int = ME
     )
 
 
-def historical_optima(
-    positions: DataFrame, returns: DataFrame, risk: DataFrame, risk_free_rate: float, periods_per_year: int
-) -> DataFrame:
-    """The best-Sharpe weights by the price history, given each portfolio's row of ``historical_risk``.
-
-    A sample covariance matrix is singular unless it rests on more days than it has members, so no
-    matrix is built for the other portfolios and they have no rows here.
-    """
-    estimable = risk.where(F.col("n_members") < F.col("n_days")).select("portfolio_id")
-    members = materialize(lookup(positions.select(POSITION_KEY), estimable, ["portfolio_id"], "left_semi"))
-    cells = materialize(covariance_cells(members, returns, periods_per_year))
-    solved = allocate(with_mu(members, yearly_moments(returns, periods_per_year)), cells, best_sharpe(risk_free_rate))
-    figures = {"optimal_hhi": F.col("hhi"), "optimal_sharpe": reached_sharpe(risk_free_rate)}
-    return solved.withColumns(figures).select(*POSITION_KEY, "optimal_weight", *figures, "converged")
-
-
-def unsolved(risk: DataFrame, optima: DataFrame) -> DataFrame:
-    """The portfolios for which ``historical_optima`` found no optimum, each with the ``reason``."""
-    outcomes = optima.groupBy("portfolio_id").agg(F.bool_and("converged").alias("converged"))
-    reason = (
-        F.when(F.col("n_without_returns") > 0, "member_without_returns")
-        .when(F.col("n_days") <= F.col("n_members"), "too_few_shared_days")
-        .when(F.isnull("converged"), "singular_covariance")
-        .when(~F.col("converged"), "not_converged")
-    )
-    return risk.join(outcomes, "portfolio_id", "left").select("portfolio_id", reason.alias("reason")).dropna()
-
-
 def reached_sharpe(risk_free_rate: float) -> Column:
     """The Sharpe ratio of the solution on a row of ``allocate``."""
     return sharpe_ratio(F.col("expected_return"), F.col("variance"), risk_free_rate, floor=0.0)
 
 
-def quarterly_backtest(
-    positions: DataFrame,
-    returns: DataFrame,
-    risk_free_rate: float = RISK_FREE_RATE,
-    periods_per_year: int = PERIODS_PER_YEAR,
-    min_days: int = MIN_SHARED_DAYS,
-) -> DataFrame:
-    """Per portfolio and quarter: what the best-Sharpe weights of the earlier days earned, against equal weights.
-
-    A sample covariance matrix is singular unless it rests on more days than it has members. Other
-    portfolios keep equal weights without being gathered, so the calendar bounds every group.
-    """
-
-    def optimize_quarters(members: pa.Table) -> Columns:
-        calendar, series = align(members.sort_by("symbol")["series"])
-        shared = ~np.isnan(series).any(axis=0)
-        series, months = series[:, shared], calendar[shared].astype("datetime64[M]")
-        quarters, starts, lengths = np.unique(months - months.astype(int) % 3, return_index=True, return_counts=True)
-        hhi, earned = np.full((2, len(quarters)), np.nan)
-        for place in np.flatnonzero((starts >= min_days) & (starts > len(series))):
-            past, ahead = np.split(series, [starts[place]], axis=1)
-            deviations = centered(past)
-            cov = DenseCovariance(deviations @ deviations.T * (periods_per_year / (past.shape[1] - 1)))
-            if positive_definite(cov.smallest, cov.largest):
-                chosen = weights.max_sharpe(cov, periods_per_year * past.mean(axis=1) - risk_free_rate).weights
-                hhi[place], earned[place] = chosen @ chosen, np.prod(1 + chosen @ ahead[:, : lengths[place]]) - 1
-        return {"quarter_start": quarters.astype("datetime64[D]"), "hhi": hhi, "optimal_return": earned}
-
-    returns, members = materialize(returns), positions.select(POSITION_KEY)
-    n_train = F.sum("n_days").over(Window.partitionBy("portfolio_id").orderBy("quarter_start")) - F.col("n_days")
-    quarters = materialize(
-        shared_days(members, returns, F.avg("ret").alias("ret"))
-        .groupBy("portfolio_id", "n_members", F.trunc("date", "quarter").alias("quarter_start"))
-        .agg(F.count("*").alias("n_days"), (F.product(1 + F.col("ret")) - 1).alias("equal_return"))
-        .withColumn("n_train", n_train)
-        .where(F.col("n_train") >= min_days)
-    )
-    estimable = quarters.where(F.col("n_members") < F.col("n_train")).select("portfolio_id").distinct()
-    gathered = with_series(lookup(members, estimable, ["portfolio_id"], "left_semi"), pack(returns))
-    schema = "quarter_start date, hhi double, optimal_return double"
-    optimized = per_group(spread(gathered, ["portfolio_id"]), ["portfolio_id"], optimize_quarters, schema)
-    return quarters.join(optimized, ["portfolio_id", "quarter_start"], "left").select(
-        "portfolio_id",
-        "quarter_start",
-        "n_train",
-        "n_days",
-        F.isnotnull("hhi").alias("solvable"),
-        F.coalesce("hhi", 1 / F.col("n_members")).alias("hhi"),
-        F.coalesce("optimal_return", "equal_return").alias("optimal_return"),
-        "equal_return",
-    )
-
-
 def _solve_all(members: DataFrame, pairs: DataFrame, objective: Objective, members_per_task: int) -> DataFrame:
     """The solution rows of the portfolios whose matrix is complete."""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
@@ -47,20 +47,32 @@ def per_cogroup(
 
 def per_slice(rows: DataFrame, routine: Callable[[pa.Table], Columns], schema: str, slice_rows: int = 256) -> DataFrame:
     """Run ``routine`` on a few rows at a time, in no particular grouping."""
+    return per_batch(rows, lambda part: [routine(part)], schema, slice_rows)
+
+
+def per_batch(rows: DataFrame, routine: Callable[[pa.Table], Iterable[Columns]], schema: str, size: int) -> DataFrame:
+    """Run ``routine`` on ``size`` rows at a time. It yields its result piece by piece."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, slice_rows):
-            yield from as_table(routine(part), layout).to_batches()
+        for part in slices(batches, size):
+            for piece in routine(part):
+                yield from as_table(piece, layout).to_batches()
 
     return rows.mapInArrow(run, schema)
 
 
-def slices(batches: Iterator[pa.RecordBatch], slice_rows: int) -> Iterator[pa.Table]:
-    """A task's input as tables of at most ``slice_rows`` rows."""
+def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """A task's input as tables of ``size`` rows; the last may have fewer."""
+    waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        for start in range(0, batch.num_rows, slice_rows):
-            yield pa.Table.from_batches([batch.slice(start, slice_rows)])
+        rows = pa.Table.from_batches([*waiting, batch])
+        while len(rows) >= size:
+            yield rows.slice(0, size)
+            rows = rows.slice(size)
+        waiting = rows.to_batches() if len(rows) else []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def as_table(columns: Columns, layout: pa.Schema) -> pa.Table:
@@ -87,6 +99,12 @@ def as_frame(spark: SparkSession, columns: Columns, schema: StructType) -> DataF
     return spark.createDataFrame(as_table(columns, to_arrow_schema(schema)), schema)
 
 
+def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few literal rows as a DataFrame. Through Arrow they become part of the plan, and start no Python tasks."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout))
+
+
 def matrix(table: pa.Table, names: Sequence[str]) -> np.ndarray:
     """The named columns side by side, one row per table row."""
     return np.column_stack([table[name].to_numpy() for name in names])

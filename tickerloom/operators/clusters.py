@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.statistics import herfindahl
-from tickerloom.operators.arrow import Columns
+from tickerloom.operators.arrow import Columns, per_slice
 from tickerloom.operators.correlation import MIN_SHARED_DAYS, STRONG, Tile, scan_market
-from tickerloom.operators.skew import lookup
+from tickerloom.operators.skew import ROWS_PER_TASK, lookup
 from tickerloom.runtime import materialize
 
+_EDGE = "larger string, smaller string"
+
 
 def linked_symbols(returns: DataFrame, threshold: float = STRONG, min_days: int = MIN_SHARED_DAYS) -> DataFrame:
     """``symbol`` and ``cluster_symbol`` for every symbol whose cluster has a smaller one.
@@ -22,28 +26,28 @@ def linked_symbols(returns: DataFrame, threshold: float = STRONG, min_days: int
 
     def spanning_edges(tile: Tile) -> Columns:
         rows, columns = np.nonzero((tile.n_days >= min_days) & (tile.corr >= threshold))
-        a, b, smallest = tile.left[rows], tile.right[columns], np.arange(len(tile.symbols))
-        while (smallest[a] != smallest[b]).any():
-            np.minimum.at(smallest, a, smallest[b])
-            np.minimum.at(smallest, b, smallest[a])
-            smallest = smallest[smallest]
-        linked = np.flatnonzero(smallest != np.arange(len(smallest)))
-        return {"larger": tile.symbols.take(linked), "smaller": tile.symbols.take(smallest[linked])}
+        return _stars(tile.symbols, tile.left[rows], tile.right[columns])
 
-    edges = scan_market(returns, min_days, spanning_edges, "larger string, smaller string")
-    return connected_components(edges).toDF("symbol", "cluster_symbol")
+    return connected_components(scan_market(returns, min_days, spanning_edges, _EDGE)).toDF("symbol", "cluster_symbol")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Rewire edges from ``larger`` to ``smaller`` nodes until each points at the smallest of its component.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which shorten chains geometrically.
+    MapReduce and Beyond" (2014), which shorten chains geometrically. Few enough edges are finished in a task.
     """
+
+    def finish(rows: pa.Table) -> Columns:
+        nodes = pa.chunked_array(rows["larger"].chunks + rows["smaller"].chunks).unique().sort()
+        return _stars(nodes, *(pc.index_in(rows[end], nodes).to_numpy() for end in ("larger", "smaller")))
+
     edges = materialize(edges.select("larger", "smaller").distinct())
-    while not _are_stars(edges):
+    while edges.count() > edges_per_task:
+        if _are_stars(edges):
+            return edges
         edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges
+    return materialize(per_slice(edges.coalesce(1), finish, _EDGE, edges_per_task))
 
 
 def with_cluster(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -74,6 +78,17 @@ def concentration_by_cluster(positions: DataFrame, links: DataFrame) -> DataFram
     )
 
 
+def _stars(nodes: pa.Array, a: np.ndarray, b: np.ndarray) -> Columns:
+    """An edge from each of the sorted ``nodes`` to the smallest that the links ``a``-``b`` connect it with."""
+    smallest = np.arange(len(nodes))
+    while (smallest[a] != smallest[b]).any():
+        np.minimum.at(smallest, np.maximum(smallest[a], smallest[b]), np.minimum(smallest[a], smallest[b]))
+        while (smallest != smallest[smallest]).any():
+            smallest = smallest[smallest]
+    linked = np.flatnonzero(smallest != np.arange(len(nodes)))
+    return {"larger": nodes.take(linked), "smaller": nodes.take(smallest[linked])}
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points somewhere has no other edge."""
     ends = edges.unpivot([], ["larger", "smaller"], "end", "node")

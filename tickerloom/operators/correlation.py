@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 
 from tickerloom.kernels.moments import align, cross_correlations, row_moments
 from tickerloom.operators.arrow import Columns, per_group, per_slice, spread
-from tickerloom.operators.series import pack, with_pair_series, with_series
+from tickerloom.operators.series import MEMBERS_PER_BLOCK, pack, with_pair_series, with_series
 from tickerloom.operators.skew import in_blocks, in_tiles, matching_pairs, with_block
 from tickerloom.runtime import materialize, task_count
 
 STRONG = 0.8
 MIN_SHARED_DAYS = 60
-MEMBERS_PER_BLOCK = 256
 PAIR_SCHEMA = "symbol_a string, symbol_b string, n_days bigint, corr double"
 
 _MAX_BLOCK_SYMBOLS = 1_500

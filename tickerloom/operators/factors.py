@@ -25,7 +25,7 @@ def factor_loadings(returns: DataFrame, n_factors: int = 3, min_days: int = MIN_
     calendar bounds the vectors that are collected and broadcast. Each symbol then finds its loadings
     from its own history.
     """
-    values = F.col("series.returns")
+    values = F.col("series.values")
     packed = materialize(pack(returns).where((F.size(values) >= min_days) & (F.array_min(values) < F.array_max(values))))
     dates = packed.select(F.explode("series.dates").alias("date")).distinct().toArrow()
     calendar = np.sort(dates["date"].to_numpy())

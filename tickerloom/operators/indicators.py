@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR, BAR_KEY, INDICATORS, MODEL_INPUTS
 from tickerloom.functions.rolling import change, history, simple_return, trailing
-from tickerloom.functions.values import any_of
 from tickerloom.kernels import averages
 from tickerloom.operators.arrow import Columns, per_group
 
@@ -49,9 +48,11 @@ def with_volatility(bars: DataFrame, length: int = SHORT_BARS) -> DataFrame:
 def with_rsi(bars: DataFrame, length: int = RSI_BARS, over: WindowSpec | None = None) -> DataFrame:
     """Add the relative strength index ``rsi`` with its plain means ``avg_gain`` and ``avg_loss``."""
     over = over or history()
-    move, zero = change("close", over), F.lit(0.0)
+    move, zero = F.col("move"), F.lit(0.0)
     return (
-        bars.withColumns({"avg_gain": F.greatest(zero, move), "avg_loss": F.greatest(zero, -move)})
+        bars.withColumn("move", change("close", over))
+        .withColumns({"avg_gain": F.greatest(zero, move), "avg_loss": F.greatest(zero, -move)})
+        .drop("move")
         .withColumns({name: trailing(F.avg, name, length, over) for name in ("avg_gain", "avg_loss")})
         .withColumn("rsi", 100 * F.try_divide("avg_gain", F.col("avg_gain") + F.col("avg_loss")))
     )
@@ -88,9 +89,10 @@ def features(bars: DataFrame) -> DataFrame:
     every bar. Marking the other rows, instead of dropping them, lets both steps share one pass.
     """
     short = _with_short_windows(bars)
-    marked = short.withColumn("kept", ~any_of(F.isnull(name) for name in short.columns))
-    long = with_rsi(marked, over=history("kept")).drop("avg_gain", "avg_loss")
-    long = long.withColumn("sma_50", trailing(F.avg, "close", LONG_BARS, history("kept")))
+    marked = short.withColumn("kept", F.expr(" AND ".join(f"{name} IS NOT NULL" for name in short.columns)))
+    among_kept = history("kept")
+    long = marked.withColumn("sma_50", trailing(F.avg, "close", LONG_BARS, among_kept))
+    long = with_rsi(long, over=among_kept).drop("avg_gain", "avg_loss")
 
     def extend(series: pa.Table) -> Columns:
         closes, kept = series["close"].to_numpy(), series["kept"].to_numpy()

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, BAR_VALUES, INDICATORS, MODEL_INPUTS
@@ -17,7 +16,8 @@ from tickerloom.runtime import materialize
 
 _QUANTILE_ACCURACY = 10_000
 _TAILS = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
-_RANKED_DECIMALS = 8
+# Values are ranked to eight decimals, so that rounding errors break no ties.
+_RANKED_STEPS = 1e8
 
 
 def freshness(features: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def rank_correlations(training: DataFrame) -> DataFrame:
     """Per day and model input: the Spearman correlation, across symbols, with the next return."""
     ranked = [*MODEL_INPUTS, "next_return"]
     rounded = training.where(F.isnotnull("next_return")).select(
-        "date", *(F.round(name, _RANKED_DECIMALS).alias(name) for name in ranked)
+        "date", *(F.rint(F.col(name) * _RANKED_STEPS).alias(name) for name in ranked)
     )
     per_input = [pearson(f"{name}_rank", "next_return_rank").alias(name) for name in MODEL_INPUTS]
     return (
@@ -60,21 +60,28 @@ def rank_correlations(training: DataFrame) -> DataFrame:
 
 
 def column_correlations(features: DataFrame, columns: Sequence[str] = (*BAR_VALUES, *INDICATORS)) -> DataFrame:
-    """The Pearson matrix of numeric columns without nulls, one row per cell, from a single aggregation."""
-    cells = list(combinations_with_replacement(columns, 2))
-    moments = [F.when(varies(a), F.var_pop(a)) if a == b else F.covar_pop(a, b) for a, b in cells]
-    totals = features.agg(F.count("*").alias("n_rows"), F.array(*moments).alias("moments"))
-
-    def moment(i, j):
-        row, column = F.least(i, j), F.greatest(i, j)
-        return F.get("moments", (row * len(columns) - row * (row + 1) / 2 + column).cast("int"))
+    """The Pearson matrix of numeric columns without nulls, one row per cell, from a single pass.
 
+    Each row of the matrix is a group. All cells in one aggregate would be too much code for the JVM to compile.
+    """
     names = F.lit(list(columns))
-    corr = correlation_from(moment("a", "b"), moment("a", "a"), moment("b", "b"))
+    own = F.posexplode(F.array(*(F.col(name).cast("double") for name in columns))).alias("a", "own")
+    covariances = F.when(varies("own"), F.array(*(F.covar_pop("own", name) for name in columns)))
+    matrix = (
+        features.select(*columns, own)
+        .groupBy("a")
+        .agg(F.count("*").alias("n_rows"), covariances.alias("row"))
+        .agg(F.max("n_rows").alias("n_rows"), F.map_from_entries(F.collect_list(F.struct("a", "row"))).alias("rows"))
+    )
+
+    def cell(row: Column | str, column: Column | str) -> Column:
+        return F.get(F.try_element_at("rows", row), column)
+
+    corr = correlation_from(cell(F.least("a", "b"), F.greatest("a", "b")), cell("a", "a"), cell("b", "b"))
     return (
-        totals.select("*", F.posexplode(names).alias("a", "col_a"))
+        matrix.select("*", F.posexplode(names).alias("a", "col_a"))
         .select("*", F.posexplode(names).alias("b", "col_b"))
-        .select("col_a", "col_b", "n_rows", corr.alias("corr"))
+        .select("col_a", "col_b", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), corr.alias("corr"))
     )
 
 

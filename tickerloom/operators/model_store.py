@@ -7,13 +7,13 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, MODEL_INPUTS
 from tickerloom.functions.statistics import regression_errors
 from tickerloom.functions.values import finite
-from tickerloom.kernels.trees import LEAF, Trees, descend
+from tickerloom.kernels.trees import LEAF, Trees, leaves
 from tickerloom.operators.arrow import Columns, matrix, per_cogroup, spread
 from tickerloom.operators.ordering import medians
 from tickerloom.operators.skew import HISTORIES_PER_TASK, lookup
@@ -44,6 +44,38 @@ def stored_nodes(trees: Trees) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 
 
+def node_fields() -> list[Column]:
+    """The fields of ``nodes`` that a walk needs, each as an array of its own."""
+    return [F.col("nodes")[field].alias(field) for field in _WALKED_FIELDS]
+
+
+def walkable(part: pa.Table) -> tuple[Trees, np.ndarray]:
+    """Trees given by their ``node_fields`` as node arrays, and their roots. Every fault leads to a leaf whose value is NaN."""
+    lengths = pc.list_value_length(part["value"]).fill_null(0).to_numpy()
+    name, threshold, left, right, value = (pc.list_flatten(part[field]) for field in _WALKED_FIELDS)
+    ends, dead_end = np.cumsum(lengths), lengths.sum()
+    node, tree = np.arange(dead_end), np.repeat(np.arange(len(lengths)), lengths)
+
+    feature = pc.index_in(name, pa.array(MODEL_INPUTS)).fill_null(LEAF).to_numpy()
+    threshold, value = threshold.to_numpy(), value.to_numpy()
+    splits = (feature != LEAF) & np.isfinite(threshold)
+
+    def children(positions: pa.ChunkedArray) -> np.ndarray:
+        child = (ends - lengths)[tree] + positions.fill_null(0).to_numpy()
+        onward = np.where((child > node) & (child < ends[tree]), child, dead_end)
+        return np.append(np.where(splits, onward, node), dead_end)
+
+    forest = Trees(
+        tree=tree,
+        feature=np.append(np.where(splits, feature, LEAF), LEAF),
+        threshold=np.append(threshold, np.nan),
+        left=children(left),
+        right=children(right),
+        value=np.append(np.where(name.is_null().to_numpy() & np.isfinite(value), value, np.nan), np.nan),
+    )
+    return forest, np.where(lengths > 0, ends - lengths, dead_end)
+
+
 def predict(rows: DataFrame, trees: DataFrame, keep: Sequence[str] = (), trees_per_task: int = TREES_PER_TASK) -> DataFrame:
     """Score feature rows with the mean of their symbol's trees, skipping walks that meet a damaged node.
 
@@ -52,9 +84,8 @@ def predict(rows: DataFrame, trees: DataFrame, keep: Sequence[str] = (), trees_p
     """
 
     def walk_part(inputs: pa.Table, part: pa.Table) -> Columns:
-        forest, roots = _walkable(part)
-        for nodes in descend(forest, matrix(inputs, MODEL_INPUTS), roots[:, None], np.arange(len(inputs))):
-            reached = nodes
+        forest, roots = walkable(part.sort_by("tree_id"))
+        reached = leaves(forest, matrix(inputs, MODEL_INPUTS), roots[:, None], np.arange(len(inputs)))
         values = np.broadcast_to(forest.value[reached], (len(roots), len(inputs)))
         return {name: inputs[name] for name in carried} | {
             "n_trees": np.isfinite(values).sum(axis=0),
@@ -68,7 +99,7 @@ def predict(rows: DataFrame, trees: DataFrame, keep: Sequence[str] = (), trees_p
         "symbol",
         F.call_function("div", F.col("tree_id"), F.lit(trees_per_task)).alias("part"),
         "tree_id",
-        *(F.col("nodes")[field].alias(field) for field in _WALKED_FIELDS),
+        *node_fields(),
     )
     inputs = rows.select(*dict.fromkeys([*carried, *MODEL_INPUTS]))
     asked = lookup(parts.select(key).distinct(), inputs, ["symbol"], rows_per_task=HISTORIES_PER_TASK)
@@ -154,31 +185,3 @@ def importances(trees: DataFrame) -> DataFrame:
         .select("symbol", "feature", "n_trees", "importance")
         .fillna(0.0, "importance")
     )
-
-
-def _walkable(part: pa.Table) -> tuple[Trees, np.ndarray]:
-    """Stored trees as node arrays, and their roots. Every fault leads to a leaf whose value is NaN."""
-    part = part.sort_by("tree_id")
-    lengths = pc.list_value_length(part["value"]).fill_null(0).to_numpy()
-    name, threshold, left, right, value = (pc.list_flatten(part[field]) for field in _WALKED_FIELDS)
-    ends, dead_end = np.cumsum(lengths), lengths.sum()
-    node, tree = np.arange(dead_end), np.repeat(np.arange(len(lengths)), lengths)
-
-    feature = pc.index_in(name, pa.array(MODEL_INPUTS)).fill_null(LEAF).to_numpy()
-    threshold, value = threshold.to_numpy(), value.to_numpy()
-    splits = (feature != LEAF) & np.isfinite(threshold)
-
-    def children(positions: pa.ChunkedArray) -> np.ndarray:
-        child = (ends - lengths)[tree] + positions.fill_null(0).to_numpy()
-        onward = np.where((child > node) & (child < ends[tree]), child, dead_end)
-        return np.append(np.where(splits, onward, node), dead_end)
-
-    forest = Trees(
-        tree=tree,
-        feature=np.append(np.where(splits, feature, LEAF), LEAF),
-        threshold=np.append(threshold, np.nan),
-        left=children(left),
-        right=children(right),
-        value=np.append(np.where(name.is_null().to_numpy() & np.isfinite(value), value, np.nan), np.nan),
-    )
-    return forest, np.where(lengths > 0, ends - lengths, dead_end)

@@ -34,7 +34,8 @@ _SYMBOLS_PER_BLOCK = 1_000
 _DILUTION = 0.9
 # Standard errors by which a true pair may fall short of the expected agreement in direction.
 _MARGIN = 3.0
-_SKETCH_SCHEMA = "symbol string, buckets array<bigint>, sides array<bigint>, moved array<bigint>, rose array<bigint>"
+_BITMAP_WORDS = [f"{name}_{word}" for name in ("sides", "moved", "rose") for word in range(_WORDS)]
+_SKETCH_SCHEMA = ", ".join(["symbol string, buckets array<bigint>", *(f"{name} bigint not null" for name in _BITMAP_WORDS)])
 
 
 def likely_strong_pairs(
@@ -81,21 +82,17 @@ def _alike(threshold: float) -> Column:
     shared days fill only a part of the window. Both accept opposites as well.
     """
 
-    def bit_count(bits) -> Column:
-        return sum(F.bit_count(bits(lambda name: F.col(name)[word])) for word in range(_WORDS))
+    def bit_count(bits: str) -> Column:
+        return F.expr(" + ".join(f"bit_count({bits.format(word)})" for word in range(_WORDS)))
 
-    def both_moved(word) -> Column:
-        return word("a.moved").bitwiseAND(word("b.moved"))
+    n_parted = bit_count("a.sides_{0} ^ b.sides_{0}")
+    n_days = bit_count("a.moved_{0} & b.moved_{0}")
+    n_opposed = bit_count("a.moved_{0} & b.moved_{0} & (a.rose_{0} ^ b.rose_{0})")
 
-    n_parted = bit_count(lambda word: word("a.sides").bitwiseXOR(word("b.sides")))
-    n_days = bit_count(both_moved)
-    n_opposed = bit_count(lambda word: both_moved(word).bitwiseAND(word("a.rose").bitwiseXOR(word("b.rose"))))
-
-    expected = _agreement(threshold)
-    shortfall = _MARGIN * F.sqrt(n_days * expected * (1 - expected))
-    closeness = F.abs(n_parted / _BITS - 0.5)
-    in_step = F.abs(n_opposed - n_days / 2) >= n_days * (expected - 0.5) - shortfall
-    return (closeness >= expected - 0.5) | ((closeness >= (expected - 0.5) * 2 / 3) & in_step)
+    agreement = _agreement(threshold)
+    edge, closeness = agreement - 0.5, F.abs(n_parted - _BITS // 2) / _BITS
+    in_step = F.abs(n_opposed - n_days * 0.5) >= n_days * edge - _MARGIN * F.sqrt(n_days * agreement * (1 - agreement))
+    return (closeness >= edge * 2 / 3) & ((closeness >= edge) | in_step)
 
 
 def _sketch(rows: pa.Table, planes: np.ndarray, bands: np.ndarray) -> Columns:
@@ -116,6 +113,6 @@ def _sketch(rows: pa.Table, planes: np.ndarray, bands: np.ndarray) -> Columns:
     # Bits are taken relative to the band's first, so that a series and its opposite share a bucket.
     band_keys = (sides[:, bands] ^ sides[:, bands[:, :1]]) @ (1 << np.arange(bands.shape[1]))
     buckets = ((windows[window, None] * len(bands) + np.arange(len(bands))) << bands.shape[1]) + band_keys
-    bitmaps = {"sides": sides, "moved": np.abs(nearby) > 0, "rose": nearby > 0}
-    words = {name: np.packbits(bits.ravel()).view(np.int64).reshape(-1, _WORDS) for name, bits in bitmaps.items()}
-    return {"symbol": rows["symbol"].take(symbol), "buckets": buckets} | words
+    bitmaps = np.hstack([sides, np.abs(nearby) > 0, nearby > 0])
+    words = np.packbits(bitmaps.ravel()).view(np.int64).reshape(-1, len(_BITMAP_WORDS))
+    return {"symbol": rows["symbol"].take(symbol), "buckets": buckets} | dict(zip(_BITMAP_WORDS, words.T))

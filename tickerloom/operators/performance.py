@@ -1,7 +1,7 @@
 """What portfolios would have earned and risked over the price history.
 
-A portfolio's shared days are those on which every one of its symbols has a return. Work is keyed by
-portfolio and day, so that neither a popular symbol nor a very large portfolio stays in one task.
+A portfolio's shared days are those on which every one of its symbols has a return. ``packed`` is always
+the stored result of ``series.pack``: histories travel as one row per symbol, not one per day.
 """
 
 from __future__ import annotations
@@ -11,13 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.columns import BAR_KEY, POSITION_KEY
+from tickerloom.columns import POSITION_KEY
 from tickerloom.functions.statistics import NO_VARIANCE, PERIODS_PER_YEAR, herfindahl, sharpe_ratio
 from tickerloom.kernels.moments import align, centered, row_moments
 from tickerloom.operators.arrow import Columns, per_group, per_slice, spread
-from tickerloom.operators.correlation import MEMBERS_PER_BLOCK
 from tickerloom.operators.portfolios import NO_WEIGHT, member_counts, with_totals
-from tickerloom.operators.series import pack, with_series
+from tickerloom.operators.series import MEMBERS_PER_BLOCK, pack, unpack, with_series
 from tickerloom.operators.skew import HISTORIES_PER_TASK, in_blocks, in_tiles, lookup
 from tickerloom.runtime import materialize
 
@@ -33,10 +32,15 @@ def yearly_moments(returns: DataFrame, periods_per_year: int = PERIODS_PER_YEAR)
     )
 
 
-def shared_days(positions: DataFrame, daily: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row, with the given aggregates, per portfolio and day on which all its symbols have a ``daily`` row."""
+def shared_days(positions: DataFrame, packed: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per portfolio and shared day, with ``n_members`` and the given aggregates of its positions' ``ret``.
+
+    Positions are brought together in blocks before their histories are unpacked. Most of the adding up
+    then happens before the shuffle, and a very large portfolio is still spread over many tasks.
+    """
+    blocks = in_blocks(positions, ["portfolio_id"], "symbol", MEMBERS_PER_BLOCK)
     days = (
-        lookup(positions, daily, ["symbol"], rows_per_task=HISTORIES_PER_TASK)
+        unpack(spread(with_series(blocks, packed), ["portfolio_id", "block"]))
         .groupBy(_PORTFOLIO_DAY)
         .agg(F.count("*").alias("n_present"), *aggregates)
     )
@@ -49,11 +53,11 @@ def weighted_return(weight: str = "weight") -> Column:
     return F.sum(F.col(weight) * F.col("ret"))
 
 
-def growth_and_drawdown(positions: DataFrame, returns: DataFrame) -> DataFrame:
+def growth_and_drawdown(positions: DataFrame, packed: DataFrame) -> DataFrame:
     """Each portfolio's daily return at constant weights, its compounded growth, and its fall from the peak."""
     so_far = Window.partitionBy("portfolio_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        shared_days(positions, returns, weighted_return().alias("portfolio_return"))
+        shared_days(positions, packed, weighted_return().alias("portfolio_return"))
         .drop("n_members")
         .withColumn("growth", F.product(1 + F.col("portfolio_return")).over(so_far))
         .withColumn("drawdown", F.col("growth") / F.greatest(F.max("growth").over(so_far), F.lit(1.0)) - 1)
@@ -63,20 +67,23 @@ def growth_and_drawdown(positions: DataFrame, returns: DataFrame) -> DataFrame:
 def buy_and_hold_concentration(positions: DataFrame, bars: DataFrame) -> DataFrame:
     """Each portfolio's concentration at every month's end, had it been bought on its first day and left alone."""
     held = positions.where(F.col("weight") > NO_WEIGHT)
-    closes = materialize(bars.where(F.col("close") > 0).select(*BAR_KEY, "close"))
-    month_ends = (
+    closes = materialize(pack(bars.where(F.col("close") > 0), value="close"))
+    calendars = (
         shared_days(held, closes)
         .groupBy("portfolio_id", F.trunc("date", "month"))
-        .agg(F.min("date").alias("first"), F.max("date").alias("date"))
+        .agg(F.min("date").alias("first"), F.max("date").alias("last"))
         .groupBy("portfolio_id")
-        .agg(F.min("first").alias("date"), F.collect_list("date").alias("month_ends"))
+        .agg(F.min("first").alias("bought_on"), F.collect_list("last").alias("month_ends"))
     )
-    bought = lookup(lookup(held, materialize(month_ends), ["portfolio_id"]), closes, BAR_KEY)
-    kept = materialize(bought.select(*POSITION_KEY, (F.col("weight") / F.col("close")).alias("units"), "month_ends"))
-    valued = lookup(kept.withColumn("date", F.explode("month_ends")).drop("month_ends"), closes, BAR_KEY)
+
+    def close_on(day: str) -> Column:
+        return F.element_at("series.values", F.array_position("series.dates", F.col(day)).cast("int"))
+
     total = F.sum("worth")
     return (
-        valued.withColumn("worth", F.col("units") * F.col("close"))
+        lookup(with_series(held, closes), calendars, ["portfolio_id"], rows_per_task=HISTORIES_PER_TASK)
+        .withColumn("date", F.explode("month_ends"))
+        .withColumn("worth", F.col("weight") * close_on("date") / close_on("bought_on"))
         .groupBy(_PORTFOLIO_DAY)
         .agg((herfindahl("worth") / (total * total)).alias("hhi"), (F.max("worth") / total).alias("max_share"))
     )
@@ -84,7 +91,7 @@ def buy_and_hold_concentration(positions: DataFrame, bars: DataFrame) -> DataFra
 
 def covariance_cells(
     positions: DataFrame,
-    returns: DataFrame,
+    packed: DataFrame,
     periods_per_year: int = PERIODS_PER_YEAR,
     block_size: int = MEMBERS_PER_BLOCK,
 ) -> DataFrame:
@@ -95,26 +102,29 @@ def covariance_cells(
     """
 
     def cells(members: pa.Table) -> Columns:
-        _, series, limit = align(members["series"], members["shared"].drop_null()[:1])
-        series = series[:, ~(np.isnan(series).any(axis=0) | np.isnan(limit).any(axis=0))]
-        left, right = (np.flatnonzero(members[side].to_numpy()) for side in ("on_left", "on_right"))
+        limits = [members["shared"][:1]] if members["is_large"][0].as_py() else []
+        _, series, *limit = align(members["series"], *limits)
+        series = series[:, ~np.isnan(np.vstack([series, *limit])).any(axis=0)]
+        on_left, on_right = members["on_left"].to_numpy(), members["on_right"].to_numpy()
+        a, b = np.nonzero(np.outer(on_left, on_right) | np.outer(on_right, on_left))
         n_days, cov = series.shape[1], None
         if n_days > 1:
             deviations = centered(series)
-            cov = (deviations[left] @ deviations[right].T).ravel() * (periods_per_year / (n_days - 1))
-        a, b = members["symbol"].take(np.repeat(left, len(right))), members["symbol"].take(np.tile(right, len(left)))
-        return {"symbol_a": a, "symbol_b": b, "n_days": n_days, "cov": cov}
+            cov = (deviations @ deviations.T)[a, b] * (periods_per_year / (n_days - 1))
+        symbols = members["symbol"]
+        return {"symbol_a": symbols.take(a), "symbol_b": symbols.take(b), "n_days": n_days, "cov": cov}
 
     blocks = in_blocks(positions.select(POSITION_KEY), ["portfolio_id"], "symbol", block_size)
-    of_large = blocks.where(F.col("n_blocks") > 1)
-    shared = pack(shared_days(of_large, returns, F.avg("ret").alias("ret")), "portfolio_id").toDF("portfolio_id", "shared")
-    members = lookup(with_series(blocks, pack(returns), "left"), shared, ["portfolio_id"], "left", HISTORIES_PER_TASK)
-    key = ["portfolio_id", "tile"]
-    schema = "symbol_a string, symbol_b string, n_days bigint, cov double"
+    blocks = blocks.withColumn("is_large", F.col("n_blocks") > 1)
+    members, of_large = with_series(blocks, packed, "left"), blocks.where("is_large").select(POSITION_KEY)
+    if not of_large.isEmpty():
+        shared = pack(shared_days(of_large, packed, F.avg("ret").alias("ret")), "portfolio_id")
+        members = lookup(members, shared.toDF("portfolio_id", "shared"), ["portfolio_id"], "left", HISTORIES_PER_TASK)
+    key, schema = ["portfolio_id", "tile"], "symbol_a string, symbol_b string, n_days bigint, cov double"
     return per_group(spread(in_tiles(members), key), key, cells, schema).drop("tile")
 
 
-def variance_shares(positions: DataFrame, returns: DataFrame, periods_per_year: int = PERIODS_PER_YEAR) -> DataFrame:
+def variance_shares(positions: DataFrame, packed: DataFrame, periods_per_year: int = PERIODS_PER_YEAR) -> DataFrame:
     """Each position's ``contribution`` to its portfolio's variance, and its share of that variance.
 
     A row of the covariance matrix times the weights is that asset's covariance with the portfolio's
@@ -126,9 +136,8 @@ def variance_shares(positions: DataFrame, returns: DataFrame, periods_per_year:
         known = {name: rows[name] for name in [*POSITION_KEY, "weight"]}
         return known | {"contribution": rows["weight"].to_numpy() * cov * periods_per_year}
 
-    returns = materialize(returns)
-    whole = pack(shared_days(positions, returns, weighted_return().alias("ret")), "portfolio_id")
-    own = with_series(positions, pack(returns), "left")
+    whole = pack(shared_days(positions, packed, weighted_return().alias("ret")), "portfolio_id")
+    own = with_series(positions, packed, "left")
     both = lookup(own, whole.toDF("portfolio_id", "whole"), ["portfolio_id"], "left", HISTORIES_PER_TASK)
     schema = "portfolio_id bigint, symbol string, weight double, contribution double"
     parts = with_totals(materialize(per_slice(both, contributions, schema)), variance=F.sum("contribution"))
@@ -137,20 +146,20 @@ def variance_shares(positions: DataFrame, returns: DataFrame, periods_per_year:
 
 
 def historical_risk(
-    positions: DataFrame, returns: DataFrame, weightings: dict[str, str], risk_free_rate: float, periods_per_year: int
+    positions: DataFrame, packed: DataFrame, weightings: dict[str, str], risk_free_rate: float, periods_per_year: int
 ) -> DataFrame:
     """Per portfolio: ``n_members``, shared ``n_days``, and ``<prefix>hhi`` and ``<prefix>sharpe`` for each weighting.
 
     ``weightings`` maps prefixes to weight columns. Mean returns come from each symbol's whole history
     and the variance from the portfolio's own daily return, so no covariance matrix is needed.
     """
-    daily = shared_days(positions, returns, *(weighted_return(name).alias(name) for name in weightings.values()))
+    daily = shared_days(positions, packed, *(weighted_return(name).alias(name) for name in weightings.values()))
     variances = daily.groupBy("portfolio_id").agg(
         F.count("*").alias("n_days"),
         *((periods_per_year * F.var_samp(name)).alias(f"{prefix}variance") for prefix, name in weightings.items()),
     )
     sums = (
-        lookup(positions, yearly_moments(returns, periods_per_year), ["symbol"], "left")
+        lookup(positions, yearly_moments(unpack(packed), periods_per_year), ["symbol"], "left")
         .groupBy("portfolio_id")
         .agg(
             F.count("*").alias("n_members"),

@@ -7,17 +7,25 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.skew import HISTORIES_PER_TASK, lookup
 
+MEMBERS_PER_BLOCK = 256
+
 
 def pack(returns: DataFrame, key: str = "symbol", value: str = "ret") -> DataFrame:
-    """One row per ``key``, with its ``series`` of dates and returns. The calendar bounds the row's size."""
+    """One row per ``key``, with its ``series`` of dates and values. The calendar bounds the row's size."""
     days = F.col("days")
     return (
         returns.groupBy(key)
         .agg(F.collect_list(F.struct("date", value)).alias("days"))
-        .select(key, F.struct(days["date"].alias("dates"), days[value].alias("returns")).alias("series"))
+        .select(key, F.struct(days["date"].alias("dates"), days[value].alias("values")).alias("series"))
     )
 
 
+def unpack(rows: DataFrame) -> DataFrame:
+    """Replace each row's ``series`` by one row per ``date`` and ``ret``."""
+    days = rows.select("*", F.posexplode("series.dates").alias("place", "date"))
+    return days.withColumn("ret", F.get("series.values", "place")).drop("series", "place")
+
+
 def with_series(rows: DataFrame, packed: DataFrame, how: str = "inner", suffix: str = "") -> DataFrame:
     """Add the packed history of ``symbol<suffix>`` as ``series<suffix>``."""
     named = packed.select(F.col("symbol").alias(f"symbol{suffix}"), F.col("series").alias(f"series{suffix}"))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import POSITION_KEY
 from tickerloom.functions.statistics import PERIODS_PER_YEAR, RISK_FREE_RATE
-from tickerloom.operators import allocation
+from tickerloom.operators import allocation, historical_allocation
 from tickerloom.operators.allocation import Objective, reached_sharpe
 from tickerloom.operators.estimates import with_mu
-from tickerloom.plans.inputs import read_positions, read_returns
+from tickerloom.plans.inputs import read_histories, read_positions
 from tickerloom.sources.folders import Output, read_input
 
 
@@ -53,8 +53,8 @@ def walk_forward_allocation(
     spark: SparkSession, input_dir: str, risk_free_rate: float = RISK_FREE_RATE, periods_per_year: int = PERIODS_PER_YEAR
 ) -> DataFrame:
     """What re-optimizing every portfolio each quarter, on past returns only, would have earned against equal weights."""
-    positions, returns = read_positions(spark, input_dir), read_returns(spark, input_dir)
-    return allocation.quarterly_backtest(positions, returns, risk_free_rate, periods_per_year)
+    positions, packed = read_positions(spark, input_dir), read_histories(spark, input_dir)
+    return historical_allocation.quarterly_backtest(positions, packed, risk_free_rate, periods_per_year)
 
 
 def _members(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from tickerloom.operators.bars import daily_bars
 from tickerloom.operators.forests import DEFAULT_GRID, Grid, grid_of
 from tickerloom.operators.headlines import usable_headlines
 from tickerloom.operators.portfolios import positions_of
+from tickerloom.operators.series import pack
+from tickerloom.runtime import materialize
 from tickerloom.sources.folders import read_input
 from tickerloom.sources.tables import Table
 
@@ -25,6 +27,11 @@ def read_returns(spark: SparkSession, input_dir: str) -> DataFrame:
     return indicators.known_returns(read_bars(spark, input_dir))
 
 
+def read_histories(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each symbol's daily returns packed into one row, and stored for repeated use."""
+    return materialize(pack(read_returns(spark, input_dir)))
+
+
 def read_features(spark: SparkSession, input_dir: str, symbols: Sequence[str] | None = None) -> DataFrame:
     """The bars on which all indicators are defined, with those indicators."""
     return indicators.features(read_bars(spark, input_dir, symbols))

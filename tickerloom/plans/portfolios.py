@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.statistics import PERIODS_PER_YEAR, RISK_FREE_RATE
 from tickerloom.operators import estimates, indicators, performance, portfolios
-from tickerloom.plans.inputs import read_bars, read_positions, read_returns
+from tickerloom.plans.inputs import read_bars, read_histories, read_positions
 from tickerloom.sources.folders import read_input
 
 
@@ -34,7 +34,7 @@ def expected_returns(spark: SparkSession, input_dir: str, periods_per_year: int
 def return_covariance(spark: SparkSession, input_dir: str, periods_per_year: int = PERIODS_PER_YEAR) -> DataFrame:
     """Each portfolio's yearly covariance matrix of returns, from the days that all its members share."""
     positions = read_positions(spark, input_dir)
-    return performance.covariance_cells(positions, read_returns(spark, input_dir), periods_per_year)
+    return performance.covariance_cells(positions, read_histories(spark, input_dir), periods_per_year)
 
 
 def portfolio_sharpe(spark: SparkSession, input_dir: str, risk_free_rate: float = RISK_FREE_RATE) -> DataFrame:
@@ -50,12 +50,12 @@ def portfolio_sharpe(spark: SparkSession, input_dir: str, risk_free_rate: float
 def risk_contributions(spark: SparkSession, input_dir: str, periods_per_year: int = PERIODS_PER_YEAR) -> DataFrame:
     """Each portfolio's variance split among its positions."""
     positions = read_positions(spark, input_dir)
-    return performance.variance_shares(positions, read_returns(spark, input_dir), periods_per_year)
+    return performance.variance_shares(positions, read_histories(spark, input_dir), periods_per_year)
 
 
 def portfolio_performance(spark: SparkSession, input_dir: str) -> DataFrame:
     """The daily return, growth and drawdown that each portfolio's current weights would have had."""
-    return performance.growth_and_drawdown(read_positions(spark, input_dir), read_returns(spark, input_dir))
+    return performance.growth_and_drawdown(read_positions(spark, input_dir), read_histories(spark, input_dir))
 
 
 def concentration_drift(spark: SparkSession, input_dir: str) -> DataFrame:

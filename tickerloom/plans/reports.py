@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import POSITION_KEY
 from tickerloom.functions.statistics import PERIODS_PER_YEAR, RISK_FREE_RATE
-from tickerloom.operators import allocation, decisions, indicators, market, performance
+from tickerloom.operators import decisions, historical_allocation, indicators, market, performance
+from tickerloom.operators.series import pack
 from tickerloom.operators.skew import lookup
 from tickerloom.plans.decisions import forecast_and_decide
-from tickerloom.plans.inputs import read_bars, read_positions, read_returns
+from tickerloom.plans.inputs import read_bars, read_histories, read_positions
 from tickerloom.runtime import concurrently, materialize
 from tickerloom.sources.folders import Output, fingerprint
 
@@ -30,12 +31,12 @@ def risk_report(
     bars, positions = materialize(read_bars(spark, input_dir)), materialize(read_positions(spark, input_dir))
 
     def report() -> DataFrame:
-        returns = materialize(indicators.known_returns(bars))
-        risk = materialize(performance.historical_risk(positions, returns, {"": "weight"}, *rates))
-        optima = allocation.historical_optima(positions, returns, risk, *rates)
+        packed = materialize(pack(indicators.known_returns(bars)))
+        risk = materialize(performance.historical_risk(positions, packed, {"": "weight"}, *rates))
+        optima = historical_allocation.optimal_weights(positions, packed, risk, *rates)
         current = lookup(positions, risk.select("portfolio_id", "hhi", "sharpe"), ["portfolio_id"])
         rows = output.publish("risk_report", current.join(optima, POSITION_KEY, "left"))
-        output.publish("unsolved_portfolios", allocation.unsolved(risk, rows))
+        output.publish("unsolved_portfolios", historical_allocation.unsolved(risk, rows))
         return rows.drop("converged")
 
     rows, _ = concurrently(
@@ -60,10 +61,10 @@ def portfolio_review(
     label = fingerprint(spark, input_dir, ["stock_prices", "forest_grid", "sentiment_replies", "holdings"], *rates)
     stage = output.stages(label)
 
-    decided, returns = concurrently(
+    decided, packed = concurrently(
         spark,
         lambda: forecast_and_decide(spark, input_dir, output.path),
-        lambda: stage("returns", lambda: read_returns(spark, input_dir)),
+        lambda: stage("return_histories", lambda: read_histories(spark, input_dir)),
     )
     weights, _ = concurrently(
         spark,
@@ -71,8 +72,8 @@ def portfolio_review(
         lambda: stage("feature_correlation", lambda: market.column_correlations(output.table("split_features").read())),
     )
     weightings = {"": "weight", "recommended_": "recommended_weight"}
-    risk = stage("portfolio_risk", lambda: performance.historical_risk(weights, returns, weightings, *rates))
-    optima = stage("optimal_weights", lambda: allocation.historical_optima(weights, returns, risk, *rates))
+    risk = stage("portfolio_risk", lambda: performance.historical_risk(weights, packed, weightings, *rates))
+    optima = stage("optimal_weights", lambda: historical_allocation.optimal_weights(weights, packed, risk, *rates))
     return stage("portfolio_review", lambda: _review(weights, decided, risk, optima))
 
 

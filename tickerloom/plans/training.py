@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, MODEL_INPUTS
 from tickerloom.kernels.forests import Setting
-from tickerloom.operators import forests, indicators, model_store, pooled_forest, splits
-from tickerloom.operators.arrow import spread
+from tickerloom.operators import deep_forest, forests, indicators, model_store, pooled_forest, splits
+from tickerloom.operators.arrow import small_frame, spread
+from tickerloom.operators.deep_forest import Forest
 from tickerloom.operators.forests import DEFAULT_GRID, Grid
 from tickerloom.plans.inputs import read_features, read_grid
 from tickerloom.runtime import concurrently, materialize, task_count
@@ -68,7 +69,7 @@ def train_market(input_dir: str, output: Output, symbols: Sequence[str] | None =
     def untrained() -> DataFrame:
         if symbols is None:
             return splits.too_short(read_input(spark, input_dir, "stock_prices"), split)
-        return splits.too_short(spark.createDataFrame([(symbol,) for symbol in symbols], "symbol string"), split)
+        return splits.too_short(small_frame(spark, [(symbol,) for symbol in symbols], "symbol string"), split)
 
     tuned, _ = concurrently(spark, tune_and_explain, lambda: stage("untrained_symbols", untrained))
     return split, tuned
@@ -135,7 +136,7 @@ def forest_fit_pooled(spark: SparkSession, input_dir: str, output_dir: str | Non
     if training.isEmpty():
         return split.select(*shown, F.lit(None).cast("double").alias("prediction"))
     model = pooled_forest.fit_pooled(training, pooled_forest.POOLED_SETTING)
-    shares = spark.createDataFrame(pooled_forest.input_importances(model), "feature string, importance double")
+    shares = small_frame(spark, pooled_forest.input_importances(model), "feature string, importance double")
     concurrently(
         spark, lambda: output.save_model("pooled_forest", model), lambda: output.publish("pooled_importances", shares)
     )
@@ -143,18 +144,28 @@ def forest_fit_pooled(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 
 def pooled_grid_search(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Tune one market-wide forest by cross-validation, and refit the best setting as the model ``best_pooled_forest``."""
-    grid, split = read_grid(spark, input_dir), materialize(_split(spark, input_dir))
-    training, held_out = split.where(~F.col("is_test")), split.where("is_test")
-    errors = {param_id: pooled_forest.cross_validated_error(training, setting) for param_id, setting in grid.items()}
-    best, test_errors = min(errors, key=lambda param_id: (errors[param_id] or 0.0, param_id)), {}
-    n_train, n_test = training.count(), held_out.count()
+    """Tune one market-wide forest by cross-validation, refit the best setting, and measure it on the held-out rows.
+
+    Writes the refitted model as ``pooled_crowns`` and ``pooled_branches``.
+    """
+    output, grid, split = Output(spark, output_dir), read_grid(spark, input_dir), materialize(_split(spark, input_dir))
+    training, sizes = split.where(~F.col("is_test")), dict(split.groupBy("fold").count().collect())
+    n_test, n_train = sizes.pop(None, 0), sum(sizes.values())
+
+    cv_mse, test_mse, first_with = {}, {}, {setting: param_id for param_id, setting in reversed(grid.items())}
+    if len(sizes) > 1:
+        trials = [Forest(param_id, setting, fold) for setting, param_id in first_with.items() for fold in sorted(sizes)]
+        errors = deep_forest.mean_squared_errors(deep_forest.fit_groves(training, trials), training)
+        cv_mse = {param_id: errors[first_with[setting]] for param_id, setting in grid.items()}
+    best = min(grid, key=lambda param_id: (cv_mse.get(param_id) is None, cv_mse.get(param_id) or 0, param_id))
     if n_train:
-        model = pooled_forest.fit_pooled(training, grid[best])
-        Output(spark, output_dir).save_model("best_pooled_forest", model)
-        test_errors[best] = pooled_forest.mean_squared_error(model, held_out)
-    return spark.createDataFrame(
-        [(param_id, n_train, n_test, errors[param_id], param_id == best, test_errors.get(param_id)) for param_id in grid],
+        model = deep_forest.fit_groves(training, [Forest(best, grid[best])])
+        for name, rows in zip(("pooled_crowns", "pooled_branches"), deep_forest.as_tables(model)):
+            output.publish(name, rows)
+        test_mse = deep_forest.mean_squared_errors(model, split.where("is_test"))
+    return small_frame(
+        spark,
+        [(key, n_train, n_test, cv_mse.get(key), key == best, test_mse.get(key)) for key in grid],
         "param_id bigint, n_train bigint, n_test bigint, cv_mse double, is_best boolean, test_mse double",
     )
 
