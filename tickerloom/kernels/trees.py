@@ -15,6 +15,9 @@ import numpy as np
 
 LEAF = -1
 _LEFT, _RIGHT, _FINISHED = 0, 1, 2
+_ROUNDING = 1e-11
+# Averages of prices lie on a grid, so an exact midpoint is often a value too, and rounding would pick its side.
+_NEARLY_HALF = 0.5 + 2**-16
 
 
 class Trees(NamedTuple):
@@ -54,15 +57,16 @@ def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: float, min_
     """
     n_trees, n_rows = draws.shape
     weight, label, inputs = draws.ravel(), np.tile(y, n_trees), np.tile(x.T, n_trees)
-    repeating = np.flatnonzero((np.diff(np.sort(x, axis=0), axis=0) == 0).any(axis=0))
+    rising = np.argsort(x.T, kind="stable")
+    repeating = [feature for feature, rows in enumerate(rising) if not _steps_up(x[rows, feature]).all()]
 
     # A sample is a (tree, row) pair. Per input, `order` lists the samples node by node in rising value.
-    order = np.argsort(x.T)[:, None, :] + n_rows * np.arange(n_trees)[:, None]
-    order = order.reshape(x.shape[1], -1)
+    order = (rising[:, None, :] + n_rows * np.arange(n_trees)[:, None]).reshape(len(rising), -1)
     side, tally = np.full(weight.size, _FINISHED, np.int8), np.zeros(weight.size, np.int64)
     samples, sizes, node_side = np.flatnonzero(weight), np.count_nonzero(draws, axis=1), np.full(n_trees, _LEFT)
 
-    levels, n_nodes = [], 0
+    # Equally good inputs take turns from tree to tree, so that none is favoured by its position.
+    levels, n_nodes, turns = [], 0, sizes
     for depth in count():
         starts = np.cumsum(sizes) - sizes
         value, spread, tally[samples] = _summarize(label[samples], weight[samples], starts, sizes)
@@ -81,7 +85,7 @@ def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: float, min_
         side[samples] = _FINISHED
 
         sizes = sizes[nodes]
-        feature, cut, merit = _best_cuts(order, sizes, tally, inputs, repeating, min_leaf, level.tree[nodes])
+        feature, cut, merit = _best_cuts(order, sizes, tally, inputs, repeating, min_leaf, turns[level.tree[nodes]])
         found = merit > 0
         if not found.any():
             break
@@ -92,15 +96,19 @@ def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: float, min_
         node_side = np.tile([_LEFT, _RIGHT], len(nodes))
 
         below, above = inputs[feature, order[feature, cut]], inputs[feature, order[feature, cut + 1]]
-        middle = below / 2 + above / 2
         level.feature[nodes] = feature
-        level.threshold[nodes] = np.where(middle < above, middle, below)
+        level.threshold[nodes] = below + _NEARLY_HALF * (above - below)
         level.left[nodes] = n_nodes + 2 * np.arange(len(nodes))
         level.right[nodes] = level.left[nodes] + 1
         level.gain[nodes] = merit[found] * spread[nodes] ** 2
     return Trees(*(np.concatenate(field) for field in zip(*levels)))
 
 
+def _steps_up(values):
+    """Where the next value is greater by more than a rounding error."""
+    return np.diff(values) > _ROUNDING * np.abs(values[1:])
+
+
 def _summarize(label, weight, starts, sizes):
     """Each node's mean and summed absolute residual, and each sample's tally.
 
@@ -116,7 +124,7 @@ def _summarize(label, weight, starts, sizes):
     return label[starts] + mean, spread, (np.rint(share * 2**30).astype(np.int64) << 32) + weight
 
 
-def _best_cuts(order, sizes, tally, inputs, repeating, min_leaf, tree):
+def _best_cuts(order, sizes, tally, inputs, repeating, min_leaf, turn):
     """Per node: the best input, the position of the last sample going left, and the drop in squared error.
 
     The drop is in units of the node's squared spread, and 0 where no cut is allowed.
@@ -137,14 +145,12 @@ def _best_cuts(order, sizes, tally, inputs, repeating, min_leaf, tree):
     score *= score
     score /= balance
     for feature in repeating:
-        values = inputs[feature].take(order[feature])
-        score[feature, :-1] *= values[:-1] != values[1:]
+        score[feature, :-1] *= _steps_up(inputs[feature].take(order[feature]))
 
     at_position = score.max(axis=0)
     best = np.maximum.reduceat(at_position, starts)
     peaks = np.flatnonzero(at_position == np.repeat(best, sizes))
     cut = peaks[np.searchsorted(peaks, starts)]
-    # Equally good inputs take turns from tree to tree, so that none is favoured by its position.
-    turn = 1 + (np.arange(len(order))[:, None] + tree) % len(order)
-    feature = ((score[:, cut] == best) * turn).argmax(axis=0)
+    priority = 1 + (np.arange(len(order))[:, None] + turn) % len(order)
+    feature = ((score[:, cut] == best) * priority).argmax(axis=0)
     return feature, cut, best.astype(float) * node_weight / 2.0**60

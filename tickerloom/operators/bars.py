@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR, BAR_KEY, BAR_VALUES, ORIGIN, PRICES
 from tickerloom.functions.values import calendar_date, finite
-from tickerloom.operators.skew import lookup
+from tickerloom.operators.skew import BROADCAST_ROWS, broadcast_lookup
 
 _MAX_PUSHED_SYMBOLS = 1_000
 
@@ -20,7 +20,7 @@ def for_symbols(prices: DataFrame, wanted: DataFrame, max_pushed: int = _MAX_PUS
     listed = [row.symbol for row in symbols.take(max_pushed + 1)]
     if len(listed) <= max_pushed:
         return prices.where(F.col("symbol").isin(listed))
-    return lookup(prices, symbols, ["symbol"], "left_semi")
+    return broadcast_lookup(prices, symbols, ["symbol"], "left_semi", BROADCAST_ROWS)
 
 
 def typed_rows(prices: DataFrame) -> DataFrame:

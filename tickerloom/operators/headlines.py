@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY
 from tickerloom.functions.text import tone, words
-from tickerloom.operators.skew import lookup
+from tickerloom.operators.skew import BROADCAST_ROWS, broadcast_lookup
 
 # The instruction that opens every request for a sentiment summary.
 REQUEST_OPENING = "Analyze the following news headlines and provide a market sentiment summary:"
 
-_MAX_BROADCAST_WORDS = 200_000
-
 
 def usable_headlines(headlines: DataFrame) -> DataFrame:
     """The dated headlines that have a text, without redeliveries."""
@@ -32,13 +30,10 @@ def digests(headlines: DataFrame, key: Sequence[str] = tuple(BAR_KEY)) -> DataFr
     return headlines.groupBy(*key).agg(F.count("*").alias("n_headlines"), request.alias("request"))
 
 
-def lexicon_scores(headlines: DataFrame, lexicon: DataFrame, max_broadcast: int = _MAX_BROADCAST_WORDS) -> DataFrame:
+def lexicon_scores(headlines: DataFrame, lexicon: DataFrame, max_broadcast: int = BROADCAST_ROWS) -> DataFrame:
     """Per symbol and day: the summed score of all words of the given headlines, and its ``summary``."""
     tokens = headlines.select(*BAR_KEY, "headline_id", F.posexplode_outer(words("text")).alias("place", "word"))
-    if lexicon.limit(max_broadcast + 1).count() <= max_broadcast:
-        scored = tokens.join(F.broadcast(lexicon), "word", "left")
-    else:
-        scored = lookup(tokens, lexicon, ["word"], "left")
+    scored = broadcast_lookup(tokens, lexicon, ["word"], "left", max_broadcast)
     totals = scored.groupBy(BAR_KEY).agg(
         F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_headlines"),
         F.count("score").alias("n_matches"),

@@ -16,7 +16,7 @@ from tickerloom.functions.values import finite
 from tickerloom.kernels.trees import LEAF, Trees, leaves
 from tickerloom.operators.arrow import Columns, matrix, per_cogroup, spread
 from tickerloom.operators.ordering import medians
-from tickerloom.operators.skew import HISTORIES_PER_TASK, lookup
+from tickerloom.operators.skew import HISTORIES_PER_TASK, has_group_over, in_blocks, lookup
 from tickerloom.operators.splits import MIN_ROWS
 from tickerloom.runtime import materialize
 
@@ -76,15 +76,19 @@ def walkable(part: pa.Table) -> tuple[Trees, np.ndarray]:
     return forest, np.where(lengths > 0, ends - lengths, dead_end)
 
 
-def predict(rows: DataFrame, trees: DataFrame, keep: Sequence[str] = (), trees_per_task: int = TREES_PER_TASK) -> DataFrame:
+def predict(
+    rows: DataFrame, trees: DataFrame, keep: Sequence[str] = (), trees_per_task: int = TREES_PER_TASK
+) -> DataFrame:
     """Score feature rows with the mean of their symbol's trees, skipping walks that meet a damaged node.
 
     Returns symbol, date, close, the ``keep`` columns, ``n_trees``, ``prediction`` and ``predicted_return``,
-    for symbols that have trees. A large forest is scored in parts, by ranges of tree ids.
+    for symbols that have trees. If a forest is too large for a task, blocks of trees vote separately.
     """
 
-    def walk_part(inputs: pa.Table, part: pa.Table) -> Columns:
-        forest, roots = walkable(part.sort_by("tree_id"))
+    def walk_block(inputs: pa.Table, block: pa.Table) -> Columns:
+        if not len(block):
+            return {"symbol": inputs["symbol"][:0]}
+        forest, roots = walkable(block.sort_by("tree_id"))
         reached = leaves(forest, matrix(inputs, MODEL_INPUTS), roots[:, None], np.arange(len(inputs)))
         values = np.broadcast_to(forest.value[reached], (len(roots), len(inputs)))
         return {name: inputs[name] for name in carried} | {
@@ -94,24 +98,25 @@ def predict(rows: DataFrame, trees: DataFrame, keep: Sequence[str] = (), trees_p
             "highest": np.fmax.reduce(values),
         }
 
-    carried, key = [*BAR_KEY, "close", *keep], ["symbol", "part"]
-    parts = trees.select(
-        "symbol",
-        F.call_function("div", F.col("tree_id"), F.lit(trees_per_task)).alias("part"),
-        "tree_id",
-        *node_fields(),
-    )
-    inputs = rows.select(*dict.fromkeys([*carried, *MODEL_INPUTS]))
-    asked = lookup(parts.select(key).distinct(), inputs, ["symbol"], rows_per_task=HISTORIES_PER_TASK)
-    schema = f"{rows.select(carried).schema.toDDL()}, n_trees bigint, total double, lowest double, highest double"
+    def vote(inputs: DataFrame, voters: DataFrame, key: list[str]) -> DataFrame:
+        schema = f"{rows.select(carried).schema.toDDL()}, n_trees bigint, total double, lowest double, highest double"
+        voters = voters.select(*key, "tree_id", *node_fields())
+        return per_cogroup(spread(inputs, key), spread(voters, key), key, walk_block, schema)
+
+    carried = [*BAR_KEY, "close", *keep]
+    asked = rows.select(*dict.fromkeys([*carried, *MODEL_INPUTS]))
+    if not has_group_over(trees, ["symbol"], trees_per_task):
+        votes = vote(asked, trees, ["symbol"])
+    else:
+        blocks, key = in_blocks(trees, ["symbol"], "tree_id", trees_per_task), ["symbol", "block"]
+        copies = lookup(blocks.select(key).distinct(), asked, ["symbol"], rows_per_task=HISTORIES_PER_TASK)
+        merges = {"n_trees": F.sum, "total": F.sum, "lowest": F.min, "highest": F.max}
+        votes = vote(copies, blocks, key).groupBy(carried).agg(*(how(name).alias(name) for name, how in merges.items()))
+
     # Rounding must not carry a mean of leaves beyond the leaves.
-    mean = F.least(F.greatest(F.try_divide(F.sum("total"), F.sum("n_trees")), F.min("lowest")), F.max("highest"))
-    return (
-        per_cogroup(spread(asked, key), spread(parts, key), key, walk_part, schema)
-        .groupBy(carried)
-        .agg(F.sum("n_trees").alias("n_trees"), mean.alias("prediction"))
-        .withColumn("predicted_return", F.try_divide("prediction", "close") - 1)
-    )
+    mean = F.least(F.greatest(F.try_divide("total", "n_trees"), "lowest"), "highest")
+    scored = votes.select(*carried, "n_trees", mean.alias("prediction"))
+    return scored.withColumn("predicted_return", F.try_divide("prediction", "close") - 1)
 
 
 def forest_summaries(trees: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.operators.skew import lookup
+from tickerloom.operators.skew import has_group_over, lookup
 from tickerloom.runtime import materialize, task_count
 
 # The largest group that a single task is asked to sort.
@@ -48,7 +48,7 @@ def with_ranks(
     are put together from sorted slices.
     """
     group = list(group)
-    if rows.groupBy(group).count().where(F.col("count") > rows_per_task).isEmpty():
+    if not has_group_over(rows, group, rows_per_task):
         orders = {column: Window.partitionBy(group).orderBy(column) for column in columns}
         return rows.withColumns(
             {f"{column}_rank": (F.rank().over(by) + F.count("*").over(by)) / 2 for column, by in orders.items()}

@@ -12,9 +12,12 @@ from tickerloom.runtime import task_count
 # Rows of one key that a task takes: when each meets one row, and when each meets a whole price history.
 ROWS_PER_TASK = 100_000
 HISTORIES_PER_TASK = 2_000
+BROADCAST_ROWS = 1_000_000
 
 # Only the most frequent keys are salted. Any other key holds less than one row in this many.
 _SALTED_KEYS = 1_000
+# Salts are hashed to tasks, and it takes several per task for them to fall evenly.
+_SALTS_PER_TASK = 8
 
 
 def lookup(
@@ -28,13 +31,14 @@ def lookup(
     """
     on, spark = list(on), rows.sparkSession
     tasks = task_count(spark)
+    needed = F.least(F.ceil(F.col("_rows") / rows_per_task), F.lit(_SALTS_PER_TASK * tasks))
     frequent = (
         rows.groupBy(on)
         .agg(F.count("*").alias("_rows"))
         .where(F.col("_rows") > rows_per_task)
         .orderBy(F.desc("_rows"))
         .limit(_SALTED_KEYS)
-        .select(*on, F.least(F.ceil(F.col("_rows") / rows_per_task), F.lit(tasks)).cast("int").alias("_copies"))
+        .select(*on, needed.cast("int").alias("_copies"))
     )
     found = frequent.collect()
     if not found:
@@ -49,15 +53,24 @@ def lookup(
     return dealt.drop("_copies").join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def broadcast_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, max_rows: int) -> DataFrame:
+    """Join without moving ``rows`` if the narrow ``table`` has at most ``max_rows``; otherwise as ``lookup``."""
+    if table.limit(max_rows + 1).count() <= max_rows:
+        return rows.join(F.broadcast(table), list(on), how)
+    return lookup(rows, table, on, how)
+
+
+def has_group_over(rows: DataFrame, group: Sequence[str], size: int) -> bool:
+    """Whether any group has more than ``size`` rows."""
+    return not rows.groupBy(*group).count().where(F.col("count") > size).isEmpty()
+
+
 def in_blocks(rows: DataFrame, group: Sequence[str], member: str, block_size: int) -> DataFrame:
     """Deal each group's members into ``n_blocks`` blocks of about ``block_size``, numbered by ``block``."""
-    large = (
-        rows.groupBy(*group)
-        .agg(F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks"))
-        .where(F.col("n_blocks") > 1)
-    )
-    if large.isEmpty():
+    if not has_group_over(rows, group, block_size):
         return with_block(rows, member, F.lit(1))
+    counts = rows.groupBy(*group).agg(F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks"))
+    large = counts.where(F.col("n_blocks") > 1)
     return with_block(lookup(rows, large, group, "left"), member, F.coalesce("n_blocks", F.lit(1)))
 
 

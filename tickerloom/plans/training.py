@@ -135,7 +135,7 @@ def forest_fit_pooled(spark: SparkSession, input_dir: str, output_dir: str | Non
     training, shown = split.where(~F.col("is_test")), [*BAR_KEY, "close", "is_test"]
     if training.isEmpty():
         return split.select(*shown, F.lit(None).cast("double").alias("prediction"))
-    model = pooled_forest.fit_pooled(training, pooled_forest.POOLED_SETTING)
+    model = pooled_forest.fit_pooled(training)
     shares = small_frame(spark, pooled_forest.input_importances(model), "feature string, importance double")
     concurrently(
         spark, lambda: output.save_model("pooled_forest", model), lambda: output.publish("pooled_importances", shares)
