@@ -98,7 +98,7 @@ def _responses():
         ("b", "ANTI", 200, ""),
         ("b", "ANTI", 200, None),
         ("b", "ANTI", 200, HEADER_B),
-        ("a", "ANTI", 200, f"﻿{HEADER_A}\n2023-08-28,1,1,1,1,1"),
+        ("a", "ANTI", 200, f"\ufeff{HEADER_A}\n2023-08-28,1,1,1,1,1"),
         ("A", "ANTI", 200, f"{HEADER_A}\n2023-08-28,1,1,1,1,1"),
     ]
     return [

@@ -27,7 +27,8 @@ def barely_linked_dir(tmp_path_factory):
 @pytest.mark.parametrize("fixture", ["larger_dir", "odd_dir", "barely_linked_dir"])
 def test_the_search_finds_nine_in_ten_strong_pairs_and_no_others(spark, request, fixture):
     folder = request.getfixturevalue(fixture)
-    found, exact = correlations.approx_hidden_correlations(spark, folder).toArrow(), expected(folder, "hidden_correlations")
+    found = correlations.approx_hidden_correlations(spark, folder).toArrow()
+    exact = expected(folder, "hidden_correlations")
     assert len(found) >= 0.9 * len(exact) > 0
     assert_same(found, exact.join(found.select(PAIR_KEY), PAIR_KEY, join_type="left semi"))
 
@@ -51,7 +52,8 @@ def test_factors_equal_a_dense_decomposition(spark, data_dir):
     _, singular, loadings = np.linalg.svd(scores, full_matrices=False)
     found = frame(correlations.return_factors(spark, data_dir)).pivot(index="factor", columns="symbol")
     assert list(found["loading"].columns) == list(returns.columns)
-    assert found["loading"].to_numpy() == pytest.approx((loadings * np.sign(loadings.sum(axis=1))[:, None])[:3], abs=1e-8)
+    signed = loadings * np.sign(loadings.sum(axis=1, keepdims=True))
+    assert found["loading"].to_numpy() == pytest.approx(signed[:3], abs=1e-8)
     assert found["variance_share"].iloc[:, 0].to_numpy() == pytest.approx(singular[:3] ** 2 / (scores**2).sum())
 
 

@@ -89,7 +89,8 @@ def test_forests_scored_tree_by_tree(spark, odd_dir):
 
 
 def test_sides_too_large_to_push_or_broadcast(spark, odd_dir):
-    prices, watchlists, lexicon = (read_input(spark, odd_dir, name) for name in ("stock_prices", "watchlists", "lexicon"))
+    names = ("stock_prices", "watchlists", "lexicon")
+    prices, watchlists, lexicon = (read_input(spark, odd_dir, name) for name in names)
     assert_same(bars.for_symbols(prices, watchlists, max_pushed=1), expected(odd_dir, "scan_prices"))
     scores = headlines.lexicon_scores(read_headlines(spark, odd_dir), lexicon, max_broadcast=1)
     assert_same(scores, expected(odd_dir, "headline_sentiment"))

@@ -35,6 +35,9 @@ def test_summaries_resume_with_failed_and_changed_digests_only(spark, odd_dir, t
         (symbol, day): f"{'second' if (symbol, day) in asked_again else 'first'}|system|{request}|"
         for symbol, day, _, request in frame(expected(folder, "headline_digest")).itertuples(index=False)
     }
+    replies = frame(sentiment.sentiment_gate(spark, output))
+    assert replies["reply_id"].is_unique
+    assert set(zip(replies["symbol"], replies["summary"])) > {(row.symbol, row.summary) for row in second if row.symbol}
 
 
 def test_without_a_model_the_summaries_say_that_they_are_a_dry_run(spark, odd_dir):
@@ -44,7 +47,8 @@ def test_without_a_model_the_summaries_say_that_they_are_a_dry_run(spark, odd_di
 
 def test_a_busy_day_is_sent_whole_in_several_requests(spark, tmp_path):
     news = [(number, None, NOON.date(), NOON, f"item {number}") for number in range(40)]
-    requests = frame(chat.chat_requests(read_headlines(spark, write_tables(tmp_path, headlines=news)), 10))
+    folder = write_tables(tmp_path, headlines=news)
+    requests = frame(chat.chat_requests(read_headlines(spark, folder), chat.dry_run_model, per_request=10))
     sent = [line for request in requests["request"] for line in request.splitlines()[1:]]
     assert len(requests) == 4 and sorted(sent) == sorted(row[-1] for row in news)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same, expected, frame, price_rows, read_table, stopping_at, write_tables
 from tickerloom.columns import BAR_KEY, MODEL_INPUTS
 from tickerloom.kernels.forests import Setting, predict_unseen
-from tickerloom.operators import deep_forest, forests, model_store, splits
+from tickerloom.operators import deep_forest, forests, splits
 from tickerloom.operators.deep_forest import Forest
 from tickerloom.plans import decisions, scoring, training
 from tickerloom.plans.inputs import read_features, read_grid
@@ -38,6 +38,7 @@ def test_tuning_picks_refits_and_measures(spark, data_dir, tmp_path):
     assert result["param_id"].to_dict() == means.idxmin(axis=1).to_dict()
     assert result["cv_mse"].to_numpy() == pytest.approx(means.min(axis=1).to_numpy())
     assert folds["is_best"].equals(folds["param_id"] == folds["symbol"].map(result["param_id"]))
+    assert_same(training.best_forest_settings(spark, data_dir), output.table("forest_settings").read())
 
     held_out = frame(output.table("held_out_predictions").read())
     errors = (held_out["prediction"] - held_out["close"]).groupby(held_out["symbol"])
@@ -53,7 +54,8 @@ def test_held_out_rows_and_partitioning_do_not_affect_tuning_or_fitting(spark, s
     spoiled = {name: F.when(F.col("is_test"), -1e6).otherwise(F.col(name)) for name in ["close", *MODEL_INPUTS]}
     other = split.withColumns(spoiled).repartition(7)
     assert_same(forests.cross_validate(other, grid), forests.cross_validate(split, grid), tolerance=0)
-    assert sorted(forests.fit_forests(other, setting).collect()) == sorted(forests.fit_forests(split, setting).collect())
+    first, second = (sorted(forests.fit_forests(rows, setting).collect()) for rows in (split, other))
+    assert first == second
 
 
 def test_the_default_grid_is_used_without_a_grid_table(spark, tmp_path):
@@ -92,7 +94,8 @@ def test_untuned_forests_learn_and_are_saved_in_the_store_layout(spark, sample_d
     for _, rows in result.groupby("symbol"):
         known, unseen = rows.loc[~rows["is_test"], "close"], rows[rows["is_test"]]
         assert rows["prediction"].between(known.min(), known.max()).all()
-        ratios.append(((unseen["prediction"] - unseen["close"]) ** 2).sum() / ((known.mean() - unseen["close"]) ** 2).sum())
+        ours, naive = (((guess - unseen["close"]) ** 2).sum() for guess in (unseen["prediction"], known.mean()))
+        ratios.append(ours / naive)
     assert np.median(ratios) < 0.5
 
     trees = Output(spark, tmp_path).table("untuned_trees").read().toArrow()
@@ -147,6 +150,14 @@ def test_walk_forward_covers_every_quarter_with_enough_past(spark, data_dir):
     assert len(result) == n_quarters > 0
 
 
+def test_a_shuffled_hold_out_flatters_the_forests(spark, sample_dir):
+    result, counts = frame(training.holdout_comparison(spark, sample_dir)), row_counts(sample_dir)
+    assert len(result) == 2 * (counts >= 7).sum() * len(read_grid(spark, sample_dir))
+    assert (result["n_test"] == -(-result["symbol"].map(counts) // 5)).all()
+    typical = result.groupby("split")["r2"].median()
+    assert typical["shuffled"] > 0.5 > typical["recent"]
+
+
 def test_pooled_forest_learns_and_reloads(spark, sample_dir, split, tmp_path):
     scored = training.forest_fit_pooled(spark, sample_dir, tmp_path)
     result, output = frame(scored), Output(spark, tmp_path)
@@ -162,7 +173,8 @@ def test_pooled_search_refits_and_saves_the_best_setting(spark, sample_dir, spli
     assert best.cv_mse == result["cv_mse"].min() and result["test_mse"].notna().equals(result["is_best"])
     assert best.n_train + best.n_test == split.count() and best.test_mse < frame(split)["close"].var() / 2
     model = deep_forest.from_tables(output.table("pooled_crowns").read(), output.table("pooled_branches").read())
-    assert deep_forest.mean_squared_errors(model, split.where("is_test")) == {best.param_id: pytest.approx(best.test_mse)}
+    reloaded = deep_forest.mean_squared_errors(model, split.where("is_test"))
+    assert reloaded == {best.param_id: pytest.approx(best.test_mse)}
 
 
 def test_crowns_grown_from_histograms_are_as_good_as_exact_trees(split):

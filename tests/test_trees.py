@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -63,7 +65,7 @@ def test_settings_that_share_trees_predict_as_if_fitted_alone():
     random = np.random.default_rng(1)
     x = random.normal(size=(120, 4))
     y, asked = x[:, 0] * x[:, 1] + random.normal(size=120), np.arange(120) % 3 == np.arange(3)[:, None]
-    grid = [Setting(n, depth, split, leaf) for n in (2, 7) for depth in (None, 3) for split in (2, 9) for leaf in (1, 3)]
+    grid = [Setting(*choice) for choice in product((2, 7), (None, 3), (2, 9), (1, 3))]
     together = predict_unseen(x, y, ~asked, asked, grid)
     for predictions, setting in zip(together, grid):
         for rows in asked:

@@ -11,3 +11,8 @@ ORIGIN = ["source_rank", "ingest_seq"]
 
 MODEL_INPUTS = ["sma_20", "ema_20", "volatility", "sma_50", "rsi", "macd", "macd_signal"]
 INDICATORS = ["ret", *MODEL_INPUTS]
+
+# The type of a stored tree. The root comes first, and a leaf has only a value.
+TREE_NODES = (
+    "array<struct<feature: string, threshold: double, left_child: int, right_child: int, value: double, gain: double>>"
+)

@@ -13,7 +13,7 @@ from tickerloom.kernels.trees import Trees, descend, grow
 SEED = 42
 
 # Trees times rows that are grown together: enough to hide Python's overhead, few enough to stay in cache.
-_SAMPLES_PER_BATCH = 36_000
+_SAMPLES_PER_BATCH = 80_000
 # The cumulative Poisson distribution with mean 1.
 _POISSON_STEPS = np.cumsum([1 / (math.e * math.factorial(draws)) for draws in range(16)])
 
@@ -51,7 +51,8 @@ def predict_unseen(
         family = {place: setting for place, setting in enumerate(settings) if setting.min_samples_leaf == leaf}
         counts, _, splits, _ = zip(*family.values())
         deepest = max(family.values(), key=lambda setting: setting.depth)
-        for trial, number, trees in _grow_trials(x, y, seen, Setting(max(counts), deepest.max_depth, min(splits), leaf)):
+        largest = Setting(max(counts), deepest.max_depth, min(splits), leaf)
+        for trial, number, trees in _grow_trials(x, y, seen, largest):
             tree, row = np.nonzero(asked[trial])
             paths = np.array(list(descend(trees, x, tree, row)))
             sizes, walk = trees.size[paths[:-1]], np.arange(len(row))

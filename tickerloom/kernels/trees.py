@@ -15,6 +15,7 @@ import numpy as np
 
 LEAF = -1
 _LEFT, _RIGHT, _FINISHED = 0, 1, 2
+_FIXED_POINT = 2.0**30
 _ROUNDING = 1e-11
 # Averages of prices lie on a grid, so an exact midpoint is often a value too, and rounding would pick its side.
 _NEARLY_HALF = 0.5 + 2**-16
@@ -55,23 +56,24 @@ def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: float, min_
     Node ``t`` is the root of tree ``t``, and children come after their parent. Every input is tried
     at every split. ``min_split`` and ``min_leaf`` count distinct rows.
     """
+    # A sample is a (tree, row) pair. `samples` lists those of the current level node by node.
     n_trees, n_rows = draws.shape
     weight, label, inputs = draws.ravel(), np.tile(y, n_trees), np.tile(x.T, n_trees)
-    rising = np.argsort(x.T, kind="stable")
-    repeating = [feature for feature, rows in enumerate(rising) if not _steps_up(x[rows, feature]).all()]
+    samples, sizes = np.flatnonzero(weight), np.count_nonzero(draws, axis=1)
+    tally, node_side = np.zeros(weight.size, np.int64), np.full(n_trees, _LEFT, np.int8)
 
-    # A sample is a (tree, row) pair. Per input, `order` lists the samples node by node in rising value.
+    # Per input, `order` lists the samples node by node in rising value. It is sorted only once.
+    rising = np.argsort(x.T, kind="stable")
     order = (rising[:, None, :] + n_rows * np.arange(n_trees)[:, None]).reshape(len(rising), -1)
-    side, tally = np.full(weight.size, _FINISHED, np.int8), np.zeros(weight.size, np.int64)
-    samples, sizes, node_side = np.flatnonzero(weight), np.count_nonzero(draws, axis=1), np.full(n_trees, _LEFT)
-
+    repeating = {place: inputs[place] for place, rows in enumerate(rising) if not _steps_up(x[rows, place]).all()}
     # Equally good inputs take turns from tree to tree, so that none is favoured by its position.
-    levels, n_nodes, turns = [], 0, sizes
+    turns = sizes % len(rising)
+
+    levels, n_nodes = [], 0
     for depth in count():
         starts = np.cumsum(sizes) - sizes
         value, spread, tally[samples] = _summarize(label[samples], weight[samples], starts, sizes)
-        ids, blank = n_nodes + np.arange(len(sizes)), np.full(len(sizes), np.nan)
-        level = Trees(samples[starts] // n_rows, np.full_like(ids, LEAF), blank, ids, ids.copy(), value, blank.copy(), sizes)
+        level = _as_leaves(n_nodes, samples[starts] // n_rows, value, sizes)
         levels.append(level)
         n_nodes += len(sizes)
 
@@ -79,23 +81,19 @@ def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: float, min_
         nodes = np.concatenate([np.flatnonzero(node_side == half) for half in (_LEFT, _RIGHT)])
         if not nodes.size:
             break
-        side[samples] = np.repeat(node_side, sizes)
-        sides = side.take(order).ravel()
-        order = np.hstack([order.compress(sides == half).reshape(len(order), -1) for half in (_LEFT, _RIGHT)])
-        side[samples] = _FINISHED
-
-        sizes = sizes[nodes]
-        feature, cut, merit = _best_cuts(order, sizes, tally, inputs, repeating, min_leaf, turns[level.tree[nodes]])
+        order, sizes = _regroup(order, samples, np.repeat(node_side, sizes), weight.size), sizes[nodes]
+        feature, cut, merit = _best_cuts(order, sizes, tally, repeating, min_leaf, turns[level.tree[nodes]])
         found = merit > 0
         if not found.any():
             break
-        samples = order[np.repeat(feature, sizes), np.arange(order.shape[1])][np.repeat(found, sizes)]
-        n_right = np.cumsum(sizes) - cut - 1
-        sizes = np.column_stack([sizes - n_right, n_right])[found].ravel()
+
+        by_choice = order.take(np.repeat(feature * order.shape[1], sizes) + np.arange(order.shape[1]))
+        samples, n_right = by_choice[np.repeat(found, sizes)], np.cumsum(sizes) - cut - 1
+        sizes = np.column_stack([(sizes - n_right)[found], n_right[found]]).ravel()
         nodes, feature, cut = nodes[found], feature[found], cut[found]
-        node_side = np.tile([_LEFT, _RIGHT], len(nodes))
+        node_side = np.tile(np.int8([_LEFT, _RIGHT]), len(nodes))
 
-        below, above = inputs[feature, order[feature, cut]], inputs[feature, order[feature, cut + 1]]
+        below, above = inputs[feature, by_choice[cut]], inputs[feature, by_choice[cut + 1]]
         level.feature[nodes] = feature
         level.threshold[nodes] = below + _NEARLY_HALF * (above - below)
         level.left[nodes] = n_nodes + 2 * np.arange(len(nodes))
@@ -104,6 +102,20 @@ def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: float, min_
     return Trees(*(np.concatenate(field) for field in zip(*levels)))
 
 
+def _as_leaves(first, tree, value, sizes):
+    """New nodes, numbered from ``first``."""
+    own, blank = first + np.arange(len(sizes)), np.full(len(sizes), np.nan)
+    return Trees(tree, np.full_like(own, LEAF), blank, own, own.copy(), value, blank.copy(), sizes)
+
+
+def _regroup(order, samples, their_sides, n_samples):
+    """Drop the finished samples, and put all left children before all right ones. Each node stays sorted."""
+    side = np.full(n_samples, _FINISHED, np.int8)
+    side[samples] = their_sides
+    sides = side.take(order).ravel()
+    return np.hstack([order.compress(sides == half).reshape(len(order), -1) for half in (_LEFT, _RIGHT)])
+
+
 def _steps_up(values):
     """Where the next value is greater by more than a rounding error."""
     return np.diff(values) > _ROUNDING * np.abs(values[1:])
@@ -121,13 +133,14 @@ def _summarize(label, weight, starts, sizes):
     residual = weight * (shifted - np.repeat(mean, sizes))
     spread = np.add.reduceat(np.abs(residual), starts)
     share = residual / np.repeat(np.where(spread > 0, spread, 1.0), sizes)
-    return label[starts] + mean, spread, (np.rint(share * 2**30).astype(np.int64) << 32) + weight
+    return label[starts] + mean, spread, (np.rint(share * _FIXED_POINT).astype(np.int64) << 32) + weight
 
 
-def _best_cuts(order, sizes, tally, inputs, repeating, min_leaf, turn):
+def _best_cuts(order, sizes, tally, repeating, min_leaf, turn):
     """Per node: the best input, the position of the last sample going left, and the drop in squared error.
 
-    The drop is in units of the node's squared spread, and 0 where no cut is allowed.
+    With residuals summing to r on the left, and weights a and b on the two sides, the drop is
+    (a + b) * r**2 / (a * b). It is given in units of the squared spread, and is 0 where no cut is allowed.
     """
     ends = np.cumsum(sizes)
     starts, position = ends - sizes, np.arange(order.shape[1])
@@ -144,8 +157,8 @@ def _best_cuts(order, sizes, tally, inputs, repeating, min_leaf, turn):
     score = running.astype(np.int32).astype(np.float32)
     score *= score
     score /= balance
-    for feature in repeating:
-        score[feature, :-1] *= _steps_up(inputs[feature].take(order[feature]))
+    for feature, values in repeating.items():
+        score[feature, :-1] *= _steps_up(values.take(order[feature]))
 
     at_position = score.max(axis=0)
     best = np.maximum.reduceat(at_position, starts)
@@ -153,4 +166,4 @@ def _best_cuts(order, sizes, tally, inputs, repeating, min_leaf, turn):
     cut = peaks[np.searchsorted(peaks, starts)]
     priority = 1 + (np.arange(len(order))[:, None] + turn) % len(order)
     feature = ((score[:, cut] == best) * priority).argmax(axis=0)
-    return feature, cut, best.astype(float) * node_weight / 2.0**60
+    return feature, cut, best.astype(float) * node_weight / _FIXED_POINT**2

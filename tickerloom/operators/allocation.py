@@ -28,7 +28,8 @@ from tickerloom.runtime import materialize
 # An objective turns a positive definite matrix and the expected returns into weights, or declines with None.
 Objective = Callable[[Covariance, np.ndarray], Solution | None]
 
-MEMBERS_PER_TASK = 1_500
+# The matrix of a portfolio this large takes 50 MB.
+MEMBERS_PER_TASK = 2_500
 
 _SOLUTION_SCHEMA = (
     "symbol string, optimal_weight double, min_eigenvalue double, max_eigenvalue double, positive_definite boolean, "
@@ -113,12 +114,14 @@ def _solve_all(members: DataFrame, pairs: DataFrame, objective: Objective, membe
     cov = (F.col("upper") / 2 + F.col("lower") / 2).alias("cov")
     symmetric = pairs.select("portfolio_id", "symbol_a", "symbol_b", "a.mu", "a.n_members", cov).dropna(subset="cov")
     fits = F.col("n_members") <= members_per_task
-    solved = per_group(spread(symmetric.where(fits), ["portfolio_id"]), ["portfolio_id"], solve_in_task, _SOLUTION_SCHEMA)
+    narrow = spread(symmetric.where(fits), ["portfolio_id"])
+    solved = per_group(narrow, ["portfolio_id"], solve_in_task, _SOLUTION_SCHEMA)
     if members.where(~fits).isEmpty():
         return solved
 
     wide = materialize(symmetric.where(~fits))
-    complete = wide.groupBy("portfolio_id", "n_members").count().where(F.col("count") == _pair_count(F.col("n_members")))
+    sizes = wide.groupBy("portfolio_id", "n_members").count()
+    complete = sizes.where(F.col("count") == _pair_count(F.col("n_members")))
     return reduce(DataFrame.union, (solve_on_cluster(row.portfolio_id) for row in complete.toLocalIterator()), solved)
 
 

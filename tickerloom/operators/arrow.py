@@ -35,7 +35,11 @@ def per_group(rows: DataFrame, keys: Sequence[str], routine: Callable[[pa.Table]
 
 
 def per_cogroup(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], routine: Callable[[pa.Table, pa.Table], Columns], schema: str
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    routine: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
 ) -> DataFrame:
     """Run ``routine`` on the rows of both sides that share ``keys``; each side's group must be of bounded size."""
     result = StructType.fromDDL(schema).toNullable()

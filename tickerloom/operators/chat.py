@@ -35,15 +35,35 @@ def dry_run_model(messages: list[dict[str, str]]) -> str:
     return f"Dry run: the tone is {mood}, with {n_good} favourable and {n_bad} adverse words."
 
 
-def chat_requests(headlines: DataFrame, headlines_per_request: int = _HEADLINES_PER_REQUEST) -> DataFrame:
-    """One ``request`` per symbol and day, with a hash of its text. A very busy day is sent in several parts."""
+def chat_requests(headlines: DataFrame, model: ChatModel, per_request: int = _HEADLINES_PER_REQUEST) -> DataFrame:
+    """One ``request`` to the named ``model`` per symbol and day. A very busy day is sent in several parts."""
     # As a struct, the key of market-wide news, whose symbol is null, joins like any other.
-    parts = in_blocks(headlines.withColumn("day", F.struct(*BAR_KEY)), ["day"], "headline_id", headlines_per_request)
+    parts = in_blocks(headlines.withColumn("day", F.struct(*BAR_KEY)), ["day"], "headline_id", per_request)
+    name = getattr(model, "__name__", type(model).__name__)
     requests = digests(parts.withColumnRenamed("block", "part"), REQUEST_KEY)
-    return requests.withColumn("request_hash", F.sha2("request", 256))
+    return requests.withColumns({"request_hash": F.sha2("request", 256), "model": F.lit(name)})
 
 
-def ask(requests: DataFrame, model: ChatModel, attempts: int = 3, pause: float = 1.0, calls_per_task: int = 4) -> DataFrame:
+def same_requests(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Semi- or anti-join on having put the same text for the same symbol and day to the same model."""
+    identity = F.struct(*REQUEST_KEY, "request_hash", "model")
+    return rows.join(others.select(identity.alias("other")), identity == F.col("other"), how)
+
+
+def as_replies(answers: DataFrame) -> DataFrame:
+    """The summaries of single symbols, as rows of the ``sentiment_replies`` table."""
+    choice = F.struct(F.struct(F.col("summary").alias("content")).alias("message"))
+    return answers.dropna(subset=["symbol", "summary"]).select(
+        F.shiftrightunsigned(F.xxhash64(*REQUEST_KEY, F.localtimestamp()), 1).alias("reply_id"),
+        *BAR_KEY,
+        F.localtimestamp().alias("replied_at"),
+        F.to_json(F.struct("model", F.array(choice).alias("choices"))).alias("body"),
+    )
+
+
+def ask(
+    requests: DataFrame, model: ChatModel, attempts: int = 3, pause: float = 1.0, calls_per_task: int = 4
+) -> DataFrame:
     """Replace each ``request`` by the model's stripped ``summary``, or by the ``error`` of its last attempt.
 
     The ``pause`` in seconds between attempts doubles each time. A failure never stops the other requests.

@@ -6,14 +6,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY
 from tickerloom.functions.text import words
 from tickerloom.operators.ordering import with_ranks
 from tickerloom.operators.replies import latest
-from tickerloom.operators.splits import held_out_count
 from tickerloom.runtime import materialize
 
 _WORD_HASHES = 2**15
@@ -21,26 +20,30 @@ _WORD_HASHES = 2**15
 
 def daily_words(headlines: DataFrame) -> DataFrame:
     """Per symbol and day, the set of hashed ``words``. The number of hashes bounds it, however much news there is."""
-    tokens = headlines.where(F.isnotnull("symbol")).select(*BAR_KEY, F.explode_outer(words("text")).alias("word"))
+    # Going through upper case also unites letters that have no capital of their own, such as the sharp s.
+    word = F.explode_outer(words(F.upper("text"))).alias("word")
+    tokens = headlines.where(F.isnotnull("symbol")).select(*BAR_KEY, word)
     hashed = F.when(F.isnotnull("word"), F.pmod(F.xxhash64("word"), _WORD_HASHES))
     return tokens.groupBy(BAR_KEY).agg(F.collect_set(hashed).alias("words"))
 
 
 def labelled(days: DataFrame, verdict_rows: DataFrame) -> DataFrame:
-    """Add each day's latest verdict as ``label``, and its ``subset``: the last fifth by date and symbol is for testing."""
+    """Add each day's latest verdict as ``label``, and its ``subset``. The last fifth by date and symbol is the test."""
     labels = latest(verdict_rows, BAR_KEY).select(*BAR_KEY, F.col("increase_weights").alias("label"))
-    rows = materialize(days.join(labels, BAR_KEY, "left"))
+    rows, day = materialize(days.join(labels, BAR_KEY, "left")), F.unix_date("date")
     known = rows.where(F.isnotnull("label"))
 
-    # One row per day, so the calendar bounds both the window and the broadcast.
-    from_here_on = F.sum("count").over(Window.orderBy(F.desc("date")))
-    n_test = held_out_count(F.sum("count").over(Window.partitionBy()))
-    quotas = known.groupBy("date").count().select("date", (from_here_on - n_test).alias("n_train_today"))
-    subset = F.when(F.col("symbol_rank") <= F.col("n_train_today"), "train").otherwise("test")
-    divided = with_ranks(known, ["date"], ["symbol"]).join(F.broadcast(quotas), "date")
-    return divided.select(*rows.columns, subset.alias("subset")).unionByName(
-        rows.where(F.isnull("label")).withColumn("subset", F.lit("unlabelled"))
-    )
+    # Counts per day, which the calendar bounds, locate the cut; only the symbols of that day are ranked.
+    counts = sorted(known.groupBy(day).count().collect())
+    n_train, is_test = sum(count for _, count in counts) * 4 // 5, F.lit(False)
+    for cut_day, count in counts:
+        if count > n_train:
+            ranked = with_ranks(known.where(day == cut_day).select(BAR_KEY), ["date"], ["symbol"])
+            cut_symbol = ranked.where(F.col("symbol_rank") == n_train + 1).first().symbol
+            is_test = (day > cut_day) | ((day == cut_day) & (F.col("symbol") >= cut_symbol))
+            break
+        n_train -= count
+    return rows.withColumn("subset", F.when(F.isnull("label"), "unlabelled").when(is_test, "test").otherwise("train"))
 
 
 def fit_classifier(examples: DataFrame) -> PipelineModel:

@@ -18,16 +18,15 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.columns import BAR_KEY, MODEL_INPUTS
-from tickerloom.kernels.forests import SEED, Setting, poisson_draws
+from tickerloom.columns import BAR_KEY, MODEL_INPUTS, TREE_NODES
+from tickerloom.kernels.forests import Setting, poisson_draws
 from tickerloom.kernels.trees import LEAF, Trees, grow, leaves
 from tickerloom.operators.arrow import Columns, matrix, per_batch, per_cogroup, per_group, spread
 from tickerloom.operators.model_store import node_fields, stored_nodes, walkable
 from tickerloom.runtime import materialize
-from tickerloom.sources.schemas import TREE_NODES
 
 NO_FOLD = -1
 ROWS_PER_BRANCH = 100_000
@@ -65,9 +64,8 @@ def fit_groves(training: DataFrame, forests: Sequence[Forest], rows_per_branch:
         for param_id, setting, fold in forests
         for number in range(setting.n_estimators)
     ]
-    rows = training.select(*MODEL_INPUTS, "close", "fold", F.xxhash64(F.lit(SEED), *BAR_KEY).alias("hash"))
-    quantiles = training.approxQuantile(MODEL_INPUTS, [step / _BINS for step in range(1, _BINS)], 1e-3)
-    cuts = np.array(quantiles)
+    rows = training.select(*MODEL_INPUTS, "close", "fold", _row_hash())
+    cuts = np.array(training.approxQuantile(MODEL_INPUTS, [step / _BINS for step in range(1, _BINS)], 1e-3))
 
     groves = []
     for start in range(0, len(roots), per_grove):
@@ -95,7 +93,8 @@ def mean_squared_errors(groves: Sequence[Grove], rows: DataFrame) -> dict[int, f
 def as_tables(groves: Sequence[Grove]) -> tuple[DataFrame, DataFrame]:
     """The crowns and the branches of a model, as two tables to store."""
     crowns = pd.concat([grove.crowns for grove in groves], keys=range(len(groves)), names=["grove", "node"])
-    branches = reduce(DataFrame.union, (g.branches.withColumn("grove", F.lit(i)) for i, g in enumerate(groves)))
+    numbered = (grove.branches.withColumn("grove", F.lit(number)) for number, grove in enumerate(groves))
+    branches = reduce(DataFrame.union, numbered)
     return branches.sparkSession.createDataFrame(pa.Table.from_pandas(crowns.reset_index())), branches
 
 
@@ -191,15 +190,16 @@ def _grow_branches(rows: DataFrame, crowns: pd.DataFrame) -> DataFrame:
 
 def _votes(grove: Grove, rows: DataFrame) -> DataFrame:
     """Each row's value in each tree that left out its fold."""
-    shared, asked = rows.sparkSession.sparkContext.broadcast(grove.crowns), rows.select(*BAR_KEY, "close", *MODEL_INPUTS)
-    asked_columns = asked.columns
+    shared = rows.sparkSession.sparkContext.broadcast(grove.crowns)
+    shown, key = [*BAR_KEY, "close"], ["node", "part"]
+    carried = [*shown, *MODEL_INPUTS]
 
     def parcels(batch: pa.Table) -> Iterator[Columns]:
-        records, small = batch.select(asked_columns).to_struct_array().combine_chunks(), shared.value["small"].to_numpy()
+        records = batch.select(carried).to_struct_array().combine_chunks()
         for _, row, node in _routed(batch, matrix(batch, MODEL_INPUTS), shared, unseen=True):
             order, nodes, offsets = _by_node(node)
-            # The rows of a large leaf need no branch, so they are not brought together.
-            part = np.where(small[nodes], 0, batch["hash"][0].as_py())
+            # The rows of a large leaf need no branch, so each batch keeps its own apart.
+            part = np.where(shared.value["small"].to_numpy()[nodes], 0, batch["hash"][0].as_py())
             yield {"node": nodes, "part": part, "rows": pa.ListArray.from_arrays(offsets, records.take(row[order]))}
 
     def vote(parts: pa.Table, branch: pa.Table) -> Columns:
@@ -210,17 +210,21 @@ def _votes(grove: Grove, rows: DataFrame) -> DataFrame:
             tree, (root,) = walkable(branch)
             every = np.arange(len(records))
             values = tree.value[leaves(tree, matrix(records, MODEL_INPUTS), np.full_like(every, root), every)]
-        known = {name: records[name] for name in [*BAR_KEY, "close"]}
-        return known | {"param_id": node["param_id"], "fold": node["fold"], "vote": values}
+        forest = {"param_id": node["param_id"], "fold": node["fold"]}
+        return forest | {name: records[name] for name in shown} | {"vote": values}
 
-    key, schema = ["node", "part"], f"node bigint, part bigint, rows array<{asked.schema.simpleString()}>"
-    dealt = per_batch(rows.select(*asked_columns, "fold", F.xxhash64(*BAR_KEY).alias("hash")), parcels, schema, _ROWS_PER_BATCH)
+    schema = f"node bigint, part bigint, rows array<{rows.select(carried).schema.simpleString()}>"
+    dealt = per_batch(rows.select(*carried, "fold", _row_hash()), parcels, schema, _ROWS_PER_BATCH)
     branches = grove.branches.select("node", F.lit(0).cast("bigint").alias("part"), *node_fields())
     result = "param_id bigint, fold int, symbol string, date date, close double, vote double"
     return per_cogroup(spread(dealt, key), spread(branches, key), key, vote, result)
 
 
-def _routed(batch: pa.Table, x: np.ndarray, crowns: Broadcast, unseen: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _row_hash() -> Column:
+    return F.xxhash64(F.lit("bootstrap"), *BAR_KEY).alias("hash")
+
+
+def _routed(batch: pa.Table, x: np.ndarray, crowns: Broadcast, unseen: bool) -> Iterator[tuple]:
     """Per tree: its number, the rows that it may see (or only those it may not), and the crown leaf of each."""
     nodes, folds = crowns.value, batch["fold"].to_numpy()
     trees = Trees(*(nodes[name].to_numpy() for name in ("tree", "feature", "threshold", "left", "right", "value")))

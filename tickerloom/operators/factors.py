@@ -26,7 +26,8 @@ def factor_loadings(returns: DataFrame, n_factors: int = 3, min_days: int = MIN_
     from its own history.
     """
     values = F.col("series.values")
-    packed = materialize(pack(returns).where((F.size(values) >= min_days) & (F.array_min(values) < F.array_max(values))))
+    usable = (F.size(values) >= min_days) & (F.array_min(values) < F.array_max(values))
+    packed = materialize(pack(returns).where(usable))
     dates = packed.select(F.explode("series.dates").alias("date")).distinct().toArrow()
     calendar = np.sort(dates["date"].to_numpy())
     if not len(calendar):

@@ -50,5 +50,6 @@ def sliding_totals(daily: DataFrame, days: int) -> DataFrame:
 
 def window_sums(parts: DataFrame) -> DataFrame:
     """Add up partial counts and scores per symbol and window."""
-    totals = parts.groupBy("symbol", "window_start").agg(*(F.sum(name).alias(name) for name in ("n_headlines", "score")))
+    sums = (F.sum(name).alias(name) for name in ("n_headlines", "score"))
+    totals = parts.groupBy("symbol", "window_start").agg(*sums)
     return totals.withColumn("summary", tone(F.col("score")))

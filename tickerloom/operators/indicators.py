@@ -102,16 +102,19 @@ def features(bars: DataFrame) -> DataFrame:
     return _per_series(long, extend, ["ema_20", "macd", "macd_signal"]).select(*BAR, *INDICATORS).dropna()
 
 
-def with_next_bar(rows: DataFrame) -> DataFrame:
-    """Add ``next_close`` and ``next_return`` from each symbol's following row."""
-    next_close = F.lead("close").over(history())
-    return rows.withColumns({"next_close": next_close, "next_return": F.try_divide(next_close, "close") - 1})
+def with_next_bar(rows: DataFrame, horizon: int = 1) -> DataFrame:
+    """Add ``next_close`` and ``next_return`` from the symbol's row that comes ``horizon`` rows later."""
+    ahead = rows.withColumn("next_close", F.lead("close", horizon).over(history()))
+    return ahead.withColumn("next_return", F.try_divide("next_close", "close") - 1)
 
 
-def training_rows(feature_rows: DataFrame) -> DataFrame:
-    """The model inputs with the same day's close as ``label``, and the forward-looking labels beside it."""
+def training_rows(feature_rows: DataFrame, horizon: int = 1) -> DataFrame:
+    """The model inputs with the same day's close as ``label``, and the forward-looking labels beside it.
+
+    The inputs derive from that close, so a model of ``label`` describes the day rather than forecasts.
+    """
     label = F.col("close").alias("label")
-    return with_next_bar(feature_rows).select(*BAR_KEY, *MODEL_INPUTS, label, "next_close", "next_return")
+    return with_next_bar(feature_rows, horizon).select(*BAR_KEY, *MODEL_INPUTS, label, "next_close", "next_return")
 
 
 def crossovers(feature_rows: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def node_fields() -> list[Column]:
 
 
 def walkable(part: pa.Table) -> tuple[Trees, np.ndarray]:
-    """Trees given by their ``node_fields`` as node arrays, and their roots. Every fault leads to a leaf whose value is NaN."""
+    """Node arrays and roots of trees given by their ``node_fields``. Every fault leads to a leaf worth NaN."""
     lengths = pc.list_value_length(part["value"]).fill_null(0).to_numpy()
     name, threshold, left, right, value = (pc.list_flatten(part[field]) for field in _WALKED_FIELDS)
     ends, dead_end = np.cumsum(lengths), lengths.sum()

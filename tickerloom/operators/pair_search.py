@@ -30,12 +30,14 @@ _BITS = 64 * _WORDS
 _BAND_BITS = (6, 18)
 _SYMBOLS_PER_BLOCK = 1_000
 
+# Windows with a smaller share of a symbol's usual days look alike by chance too often to be hashed.
+_LEAST_FILL = 0.6
 # In the worst case, a pair's best window shows this share of its correlation.
 _DILUTION = 0.9
 # Standard errors by which a true pair may fall short of the expected agreement in direction.
 _MARGIN = 3.0
 _BITMAP_WORDS = [f"{name}_{word}" for name in ("sides", "moved", "rose") for word in range(_WORDS)]
-_SKETCH_SCHEMA = ", ".join(["symbol string, buckets array<bigint>", *(f"{name} bigint not null" for name in _BITMAP_WORDS)])
+_SKETCH_SCHEMA = "symbol string, buckets array<bigint>, " + ", ".join(f"{name} bigint" for name in _BITMAP_WORDS)
 
 
 def likely_strong_pairs(
@@ -106,7 +108,9 @@ def _sketch(rows: pa.Table, planes: np.ndarray, bands: np.ndarray) -> Columns:
     nearby = np.where(days[places] == around, returns[:, places], np.nan)
 
     inside = nearby[:, :, margin : margin + _WINDOW_DAYS]
-    symbol, window = np.nonzero((np.abs(inside) > 0).sum(axis=2) >= _STRIDE_DAYS // 2)
+    n_present = np.isfinite(inside).sum(axis=2)
+    well_filled = n_present >= _LEAST_FILL * n_present.max(axis=1, keepdims=True)
+    symbol, window = np.nonzero(well_filled & (np.abs(inside) > 0).any(axis=2))
     nearby, inside = nearby[symbol, window], inside[symbol, window]
     sides = np.nan_to_num(inside - np.nanmean(inside, axis=1, keepdims=True)) @ planes > 0
 

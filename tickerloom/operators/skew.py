@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -65,6 +66,13 @@ def has_group_over(rows: DataFrame, group: Sequence[str], size: int) -> bool:
     return not rows.groupBy(*group).count().where(F.col("count") > size).isEmpty()
 
 
+def in_waves(rows: DataFrame, key: Sequence[str], keys_per_task: int) -> list[DataFrame]:
+    """Split stored rows by key into one or more parts that each fill the cluster, to be committed one by one."""
+    n_keys = rows.select(*key).distinct().count()
+    n_waves = max(1, math.ceil(n_keys / (keys_per_task * task_count(rows.sparkSession))))
+    return [rows.where(F.pmod(F.xxhash64(*key), n_waves) == wave) for wave in range(n_waves)]
+
+
 def in_blocks(rows: DataFrame, group: Sequence[str], member: str, block_size: int) -> DataFrame:
     """Deal each group's members into ``n_blocks`` blocks of about ``block_size``, numbered by ``block``."""
     if not has_group_over(rows, group, block_size):
@@ -108,5 +116,5 @@ def matching_pairs(blocks: DataFrame, group: Sequence[str], condition: Column |
     a, b = F.col("a.symbol"), F.col("b.symbol")
     meeting = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in [*group, "tile"]]
     meeting += [~F.col("a.on_right") | (a < b), F.lit(True) if condition is None else condition]
-    met = tiles.where("on_left").alias("a").join(tiles.where("on_right").alias("b").hint("shuffle_hash"), meeting)
+    met = tiles.where("on_left").alias("a").join(tiles.where("on_right").alias("b").hint("merge"), meeting)
     return met.select(F.least(a, b).alias("symbol_a"), F.greatest(a, b).alias("symbol_b")).distinct()

@@ -50,9 +50,12 @@ def min_variance_weights(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def walk_forward_allocation(
-    spark: SparkSession, input_dir: str, risk_free_rate: float = RISK_FREE_RATE, periods_per_year: int = PERIODS_PER_YEAR
+    spark: SparkSession,
+    input_dir: str,
+    risk_free_rate: float = RISK_FREE_RATE,
+    periods_per_year: int = PERIODS_PER_YEAR,
 ) -> DataFrame:
-    """What re-optimizing every portfolio each quarter, on past returns only, would have earned against equal weights."""
+    """What re-optimizing each portfolio every quarter on past returns would have earned, against equal weights."""
     positions, packed = read_positions(spark, input_dir), read_histories(spark, input_dir)
     return historical_allocation.quarterly_backtest(positions, packed, risk_free_rate, periods_per_year)
 
@@ -62,7 +65,7 @@ def _members(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _optimize(members: DataFrame, objective: Objective, input_dir: str, output: Output, name: str) -> DataFrame:
-    """Write the solutions to ``<name>_weights``, and the portfolios whose search did not end to ``<name>_unconverged``."""
+    """Write the solutions to ``<name>_weights``, and list failed searches in ``<name>_unconverged``."""
     cells = read_input(output.spark, input_dir, "covariance_estimates")
     solved = output.publish(f"{name}_weights", allocation.allocate(members, cells, objective))
     output.publish(f"{name}_unconverged", solved.where(~F.col("converged")).select("portfolio_id").distinct())

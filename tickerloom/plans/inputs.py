@@ -38,8 +38,8 @@ def read_features(spark: SparkSession, input_dir: str, symbols: Sequence[str] |
 
 
 def read_positions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """One weight per portfolio and symbol."""
-    return positions_of(read_input(spark, input_dir, "holdings"))
+    """One weight per portfolio and symbol, stored for repeated use."""
+    return materialize(positions_of(read_input(spark, input_dir, "holdings")))
 
 
 def read_headlines(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tickerloom.sources.folders import read_input
 
 def portfolio_hhi(spark: SparkSession, input_dir: str) -> DataFrame:
     """The Herfindahl-Hirschman concentration index of every portfolio."""
-    return portfolios.concentration(read_positions(spark, input_dir))
+    return portfolios.concentration(portfolios.positions_of(read_input(spark, input_dir, "holdings")))
 
 
 def holdings_validation(spark: SparkSession, input_dir: str) -> DataFrame:

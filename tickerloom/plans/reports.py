@@ -28,7 +28,7 @@ def risk_report(
     Writes ``risk_report``, ``feature_correlation``, and ``unsolved_portfolios`` with the reason for each.
     """
     output, rates = Output(spark, output_dir), (risk_free_rate, periods_per_year)
-    bars, positions = materialize(read_bars(spark, input_dir)), materialize(read_positions(spark, input_dir))
+    bars, positions = materialize(read_bars(spark, input_dir)), read_positions(spark, input_dir)
 
     def report() -> DataFrame:
         packed = materialize(pack(indicators.known_returns(bars)))
@@ -39,10 +39,10 @@ def risk_report(
         output.publish("unsolved_portfolios", historical_allocation.unsolved(risk, rows))
         return rows.drop("converged")
 
-    rows, _ = concurrently(
-        spark, report, lambda: output.publish("feature_correlation", market.column_correlations(indicators.features(bars)))
-    )
-    return rows
+    def correlate() -> DataFrame:
+        return output.publish("feature_correlation", market.column_correlations(indicators.features(bars)))
+
+    return concurrently(spark, report, correlate)[0]
 
 
 def portfolio_review(

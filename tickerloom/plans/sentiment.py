@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from pkgutil import resolve_name
 from uuid import uuid4
 
@@ -14,8 +13,9 @@ from tickerloom.functions.text import passes_gate
 from tickerloom.operators import chat, classifier, headlines, replies
 from tickerloom.operators.arrow import spread
 from tickerloom.operators.chat import REQUEST_KEY, ChatModel
+from tickerloom.operators.skew import in_waves
 from tickerloom.plans.inputs import read_bars, read_headlines, read_verdicts
-from tickerloom.runtime import materialize, task_count
+from tickerloom.runtime import materialize
 from tickerloom.sources.folders import Output, read_input
 
 CHAT_MODEL_SETTING = "spark.tickerloom.chat.model"
@@ -39,29 +39,28 @@ def hosted_sentiment_summaries(
 ) -> DataFrame:
     """Send every headline digest to a chat model, and store its summaries in ``sentiment_summaries``.
 
-    The model is ``chat_model``, or the ``module:function`` named by ``spark.tickerloom.chat.model``, or
-    else the offline ``dry_run_model``; the ``model`` column says which. A rerun asks only for digests
-    that this model has not answered: new ones, failed ones, and those whose headlines have changed.
+    The model is ``chat_model``, or the ``module:function`` named by ``spark.tickerloom.chat.model``. Its
+    answers are also appended to ``sentiment_replies``, which the decision jobs read. Without a model the
+    job is a dry run: an offline stand-in answers, and no replies are appended. A rerun asks only for the
+    digests that the model has not answered: new ones, failed ones, and those whose headlines have changed.
     """
     configured = spark.conf.get(CHAT_MODEL_SETTING, None)
     model = chat_model or (resolve_name(configured) if configured else chat.dry_run_model)
-    name = getattr(model, "__name__", type(model).__name__)
-    requests = materialize(chat.chat_requests(read_headlines(spark, input_dir)).withColumn("model", F.lit(name)))
-
-    table, same = Output(spark, output_dir).table("sentiment_summaries", REQUEST_KEY), [*REQUEST_KEY, "request_hash", "model"]
-
-    def matching(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        # As a struct, the key of market-wide news, whose symbol is null, joins like any other.
-        return rows.join(others.select(F.struct(*same).alias("other")), F.struct(*same) == F.col("other"), how)
-
-    due = matching(requests, table.read().where(F.isnull("error")), "left_anti") if table.exists() else requests
-    n_waves = math.ceil(due.count() / (_REQUESTS_PER_TASK_AND_WAVE * task_count(spark))) or int(not table.exists())
-    for wave in range(n_waves):
-        part = spread(due.where(F.pmod(F.xxhash64(*REQUEST_KEY), n_waves) == wave), REQUEST_KEY)
-        # Storing the answers first keeps Spark from computing them, and so calling the model, a second time.
-        table.upsert(materialize(chat.ask(part, model)), uuid4().hex)
-    answers = matching(table.read(), requests, "left_semi").withColumn("increase_weights", passes_gate(F.col("summary")))
-    return answers.select(*REQUEST_KEY, "n_headlines", "model", "summary", "increase_weights", "error")
+    requests = materialize(chat.chat_requests(materialize(read_headlines(spark, input_dir)), model))
+    output = Output(spark, output_dir)
+    table = output.table("sentiment_summaries", REQUEST_KEY)
+
+    due = requests
+    if table.exists():
+        due = chat.same_requests(requests, table.read().where(F.isnull("error")), "left_anti")
+    for wave in in_waves(due, REQUEST_KEY, _REQUESTS_PER_TASK_AND_WAVE):
+        answers, label = materialize(chat.ask(spread(wave, REQUEST_KEY), model)), uuid4().hex
+        if model is not chat.dry_run_model:
+            output.table("sentiment_replies").append(chat.as_replies(answers), label)
+        table.upsert(answers, label)
+    current = chat.same_requests(table.read(), requests, "left_semi")
+    increase = passes_gate(F.col("summary")).alias("increase_weights")
+    return current.select(*REQUEST_KEY, "n_headlines", "model", "summary", increase, "error")
 
 
 def sentiment_gate(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -87,9 +86,9 @@ def sentiment_as_of_bars(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def sentiment_classifier(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn the chat model's verdict from headline text, and score all news. Writes the model ``sentiment_classifier``."""
+    """Learn the chat model's verdict from headline text, and score all news. Saves ``sentiment_classifier``."""
     days = classifier.daily_words(read_headlines(spark, input_dir))
-    days = materialize(classifier.labelled(days, read_verdicts(spark, input_dir)))
+    days = classifier.labelled(days, read_verdicts(spark, input_dir))
     model = classifier.fit_classifier(days.where(F.col("subset") == "train"))
     Output(spark, output_dir).save_model("sentiment_classifier", model)
     return classifier.classify(model, days).select(*BAR_KEY, "subset", "label", "probability", "predicted")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,8 +14,9 @@ from tickerloom.operators import deep_forest, forests, indicators, model_store,
 from tickerloom.operators.arrow import small_frame, spread
 from tickerloom.operators.deep_forest import Forest
 from tickerloom.operators.forests import DEFAULT_GRID, Grid
+from tickerloom.operators.skew import in_waves
 from tickerloom.plans.inputs import read_features, read_grid
-from tickerloom.runtime import concurrently, materialize, task_count
+from tickerloom.runtime import concurrently, materialize
 from tickerloom.sources.folders import Output, Stage, fingerprint, read_input
 
 # The full search commits its scores in waves of about this many symbols per task, which bounds the work a stop loses.
@@ -92,11 +92,8 @@ def forest_fit_per_symbol(spark: SparkSession, input_dir: str, output_dir: str |
     Writes ``untuned_trees`` and ``unfitted_symbols``.
     """
     output, split = Output(spark, output_dir), materialize(_split(spark, input_dir))
-    trees, _ = concurrently(
-        spark,
-        lambda: output.publish("untuned_trees", forests.fit_forests(split, Setting())),
-        lambda: output.publish("unfitted_symbols", splits.too_short(read_input(spark, input_dir, "stock_prices"), split)),
-    )
+    output.publish("unfitted_symbols", splits.too_short(read_input(spark, input_dir, "stock_prices"), split))
+    trees = output.publish("untuned_trees", forests.fit_forests(split, Setting()))
     return model_store.predict(split, trees, keep=["is_test"]).select(*BAR_KEY, "close", "is_test", "prediction")
 
 
@@ -106,23 +103,34 @@ def grid_search_cv(spark: SparkSession, input_dir: str) -> DataFrame:
     return ranked.select("symbol", "param_id", F.inline("folds"), (F.col("setting_rank") == 1).alias("is_best"))
 
 
+def best_forest_settings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The setting that cross-validation picks for each symbol, spelled out, without refitting anything."""
+    grid = read_grid(spark, input_dir)
+    return forests.best_settings(forests.cross_validate(_split(spark, input_dir), grid), grid)
+
+
+def holdout_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much a shuffled hold-out flatters each forest, against holding out the most recent fifth of the days."""
+    return forests.errors_by_split(read_features(spark, input_dir), read_grid(spark, input_dir))
+
+
 def full_grid_search(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate and rank all 108 default settings for every symbol.
 
     Writes ``grid_scores`` wave by wave. A restart on the same prices scores only the symbols not in it yet.
     """
-    table, split = Output(spark, output_dir).table("grid_scores"), materialize(splits.trainable(_split(spark, input_dir)))
-    label = fingerprint(spark, input_dir, ["stock_prices"])
-    resuming = any(written.startswith(label) for written in table.labels()[-1:])
-    due = split.join(table.read().select("symbol").distinct(), "symbol", "left_anti") if resuming else split
-
-    n_waves = math.ceil(due.select("symbol").distinct().count() / (_SYMBOLS_PER_TASK_AND_WAVE * task_count(spark)))
-    for wave in range(n_waves if resuming else max(n_waves, 1)):
-        scores = _default_grid_scores(due.where(F.pmod(F.xxhash64("symbol"), max(n_waves, 1)) == wave))
-        if resuming or wave:
-            table.append(scores, f"{label}-{len(table.labels())}")
+    table, label = Output(spark, output_dir).table("grid_scores"), fingerprint(spark, input_dir, ["stock_prices"])
+    started = any(written.startswith(label) for written in table.labels()[-1:])
+    due = splits.trainable(_split(spark, input_dir))
+    if started:
+        due = due.join(table.read().select("symbol").distinct(), "symbol", "left_anti")
+
+    for wave in in_waves(materialize(due), ["symbol"], _SYMBOLS_PER_TASK_AND_WAVE):
+        if started:
+            table.append(_default_grid_scores(wave), f"{label}-{len(table.labels())}")
         else:
-            table.replace(scores, label)
+            table.replace(_default_grid_scores(wave), label)
+        started = True
     return table.read()
 
 

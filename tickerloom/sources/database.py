@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR, ORIGIN
 from tickerloom.operators.bars import for_symbols
+from tickerloom.operators.skew import BROADCAST_ROWS, broadcast_lookup
 from tickerloom.runtime import is_local
+from tickerloom.sources.feeds import good_rows
 
 SETTINGS_PREFIX = "spark.tickerloom.jdbc."
 
@@ -42,26 +45,53 @@ class PriceDatabase:
             properties={name: setting(name) for name in ("user", "password", "driver") if setting(name)},
         )
 
-    def append(self, prices: DataFrame) -> None:
-        """Add price rows, creating the table if it is absent. Each connection commits one transaction."""
-        writer = prices.select(*BAR, *ORIGIN).write.options(
-            createTableColumnTypes="symbol VARCHAR(1024)", batchsize=10_000, numPartitions=self.connections
-        )
-        writer.jdbc(self.url, self.table, "append", self.properties)
+    def append(self, lines: DataFrame) -> None:
+        """Add the good ones of stored parsed ``lines``, all or none, creating the table if it is absent.
+
+        A task that is lost just after its commit is run again. So tasks write to a staging table, in
+        which a line's position tells such repeats from real ones, and one statement moves the rows over.
+        """
+        spark, rows = lines.sparkSession, good_rows(lines, "line_no")
+        staging, columns = f"staged_prices_{uuid4().hex[:16]}", ", ".join(self._quoted(spark, *BAR, *ORIGIN))
+        self._write(rows.drop("line_no").limit(0), self.table, "append")
+        self._write(rows, staging, "errorifexists")
+        try:
+            (n_staged,) = self._first(spark, f"SELECT COUNT(*) AS n FROM {staging}")
+            once = staging if n_staged == rows.count() else f"(SELECT DISTINCT * FROM {staging}) once"
+            self._execute(spark, f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {once}")
+        finally:
+            self._execute(spark, f"DROP TABLE {staging}")
 
     def read(self, symbols: DataFrame) -> DataFrame:
         """The stored rows of the given symbols, read in parallel by ranges of the load number."""
         spark = symbols.sparkSession
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        load = dialect.quoteIdentifier("ingest_seq")
-        extent = f"(SELECT MIN({load}) AS lowest, MAX({load}) AS highest FROM {self.table}) extent"
-        lowest, highest = (int(end or 0) for end in spark.read.jdbc(self.url, extent, properties=self.properties).first())
+        (load,) = self._quoted(spark, "ingest_seq")
+        extent = self._first(spark, f"SELECT MIN({load}) AS lowest, MAX({load}) AS highest FROM {self.table}")
+        lowest, highest = (int(end or 0) for end in extent)
         stored = spark.read.jdbc(
             self.url, self.table, "ingest_seq", lowest, highest, self.connections, properties=self.properties
         )
         # A database may ignore case or trailing spaces when it applies the filter; comparing bytes does not.
-        wanted = symbols.select(F.col("symbol").cast("binary").alias("wanted")).distinct()
-        return for_symbols(stored, symbols).join(wanted, F.col("symbol").cast("binary") == F.col("wanted"), "left_semi")
+        exact = F.col("symbol").cast("binary")
+        wanted, found = symbols.select(exact.alias("exact")).distinct(), for_symbols(stored, symbols)
+        matched = broadcast_lookup(found.withColumn("exact", exact), wanted, ["exact"], "left_semi", BROADCAST_ROWS)
+        return matched.select(*BAR, *ORIGIN)
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        options = {"createTableColumnTypes": "symbol VARCHAR(1024)", "numPartitions": self.connections}
+        rows.write.options(**options).jdbc(self.url, table, mode, self.properties)
+
+    def _first(self, spark: SparkSession, query: str) -> Row:
+        return spark.read.jdbc(self.url, f"({query}) answer", properties=self.properties).collect()[0]
+
+    def _quoted(self, spark: SparkSession, *names: str) -> list[str]:
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return [dialect.quoteIdentifier(name) for name in names]
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        login = (self.properties.get(name) for name in ("user", "password"))
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, *login)) as connection:
+            connection.createStatement().execute(statement)
 
 
 def _in_process_url(spark: SparkSession) -> str:

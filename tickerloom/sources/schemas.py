@@ -1,8 +1,6 @@
 """The declared layout of every input table."""
 
-TREE_NODES = (
-    "array<struct<feature: string, threshold: double, left_child: int, right_child: int, value: double, gain: double>>"
-)
+from tickerloom.columns import TREE_NODES
 
 SCHEMAS = {
     "stock_prices": (

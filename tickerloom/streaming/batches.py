@@ -28,7 +28,9 @@ class Pace(NamedTuple):
 CATCH_UP = Pace()
 
 
-def run(stream: DataFrame, handle: Callable[[DataFrame, str], None], output: Output, result: Table, pace: Pace) -> DataFrame:
+def run(
+    stream: DataFrame, handle: Callable[[DataFrame, str], None], output: Output, result: Table, pace: Pace
+) -> DataFrame:
     """Call ``handle(rows, label)`` on each batch, resuming where the last run left off; then read ``result``."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (

@@ -58,7 +58,7 @@ def stream_decisions(
 
     Unusable replies are appended to ``unusable_replies``.
     """
-    output, positions = Output(spark, output_dir), materialize(read_positions(spark, input_dir))
+    output, positions = Output(spark, output_dir), read_positions(spark, input_dir)
     signals, standing = output.table("position_signals", POSITION_KEY), output.table("standing_verdicts", ["symbol"])
 
     def update_signals(rows: DataFrame, label: str) -> None:
@@ -107,8 +107,9 @@ def stream_reply_matching(
             sides = [materialize(lookup(around(side, touched), touched, BAR_KEY, "left_semi")) for side in sides]
         matches.upsert(replies.first_answers(*sides), label)
 
-    news, answered = (stream_input(spark, input_dir, name, pace.files_per_batch) for name in ("headlines", "sentiment_replies"))
-    return run(news.drop("text").unionByName(answered, allowMissingColumns=True), handle, output, matches, pace)
+    headline_stream = stream_input(spark, input_dir, "headlines", pace.files_per_batch).drop("text")
+    reply_stream = stream_input(spark, input_dir, "sentiment_replies", pace.files_per_batch)
+    return run(headline_stream.unionByName(reply_stream, allowMissingColumns=True), handle, output, matches, pace)
 
 
 def _unseen(news: DataFrame, seen: Table) -> DataFrame:
