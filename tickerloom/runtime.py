@@ -52,8 +52,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage whose cost is computation, which Spark cannot tell from its input size."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """Partitions for a stage whose cost is computation, which Spark cannot tell from its input size.
+
+    A cluster may grow to fill ``spark.sql.shuffle.partitions``; a single machine has the cores it has.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
+    return min(wanted, 2 * cores) if is_local(spark) else wanted
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
