@@ -42,6 +42,9 @@ def test_a_label_is_appended_once(spark, tmp_path, rows):
     for label in ["first", "second_try", "first", "second_try"]:
         table.append(rows((label, 1)), label)
     assert content(table) == [("first", 1), ("second_try", 1)]
+    table.compact()
+    assert content(table) == [("first", 1), ("second_try", 1)]
+    assert len(table.live_paths()) == 1 and table.labels()[-1] == "second_try"
 
 
 def test_upserts_replace_whole_keys_and_are_compacted(spark, tmp_path, rows):

@@ -87,7 +87,19 @@ def mean_squared_errors(groves: Sequence[Grove], rows: DataFrame) -> dict[int, f
     """Per ``param_id``: the mean, over the folds of ``rows``, of the mean squared error."""
     squares = F.pow(F.col("prediction") - F.col("close"), 2)
     per_fold = predictions(groves, rows).groupBy("param_id", "fold").agg(F.avg(squares).alias("mse"))
-    return dict(per_fold.groupBy("param_id").avg("mse").collect())
+    return dict(per_fold.groupBy("param_id").avg("mse").dropna().collect())
+
+
+def cross_validate(training: DataFrame, grid: dict[int, Setting]) -> dict[int, float]:
+    """The cross-validated error of each setting, with all forests grown together. It takes at least two folds."""
+    folds = sorted(row.fold for row in training.select("fold").distinct().collect())
+    if len(folds) < 2:
+        return {}
+    # A setting that is listed twice is grown once, so that the two tie exactly.
+    grown_as = {setting: param_id for param_id, setting in grid.items()}
+    trials = [Forest(param_id, setting, fold) for setting, param_id in grown_as.items() for fold in folds]
+    errors = mean_squared_errors(fit_groves(training, trials), training)
+    return {param_id: errors[grown_as[setting]] for param_id, setting in grid.items() if grown_as[setting] in errors}
 
 
 def as_tables(groves: Sequence[Grove]) -> tuple[DataFrame, DataFrame]:

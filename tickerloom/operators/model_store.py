@@ -88,6 +88,7 @@ def predict(
     def walk_block(inputs: pa.Table, block: pa.Table) -> Columns:
         if not len(block):
             return {"symbol": inputs["symbol"][:0]}
+        inputs = inputs.sort_by("date")
         forest, roots = walkable(block.sort_by("tree_id"))
         reached = leaves(forest, matrix(inputs, MODEL_INPUTS), roots[:, None], np.arange(len(inputs)))
         values = np.broadcast_to(forest.value[reached], (len(roots), len(inputs)))

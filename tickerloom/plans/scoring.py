@@ -39,7 +39,8 @@ def retrain_stale_models(spark: SparkSession, input_dir: str, output_dir: str |
     """Train the symbols whose forest is missing or outdated, and upsert their trees into the model store.
 
     The store is ``saved_trees`` in the output folder, which starts as a copy of the input's. All new
-    forests enter it in one commit, so no symbol ever has both old and new trees.
+    forests enter it in one commit, so no symbol ever has both old and new trees. What was done for
+    each symbol is written to ``retraining_report``.
     """
     output, grid = Output(spark, output_dir), read_grid(spark, input_dir)
     store = output.table("saved_trees")
@@ -54,8 +55,9 @@ def retrain_stale_models(spark: SparkSession, input_dir: str, output_dir: str |
     tuned = tune(materialize(split), grid, output.stages(label, prefix="retraining_"))
     if not due.isEmpty():
         store.upsert(tuned.trees, label)
-    return (
+    report = (
         actions.join(tuned.metrics.select("symbol", "param_id", "mse"), "symbol", "left")
         .join(model_store.forest_summaries(store.read()), "symbol", "left")
         .fillna(0, "n_trees")
     )
+    return output.publish("retraining_report", report)

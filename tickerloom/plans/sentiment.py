@@ -86,12 +86,16 @@ def sentiment_as_of_bars(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def sentiment_classifier(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn the chat model's verdict from headline text, and score all news. Saves ``sentiment_classifier``."""
-    days = classifier.daily_words(read_headlines(spark, input_dir))
+    """Learn the chat model's verdict from headline text, and score all news.
+
+    Writes the model ``sentiment_classifier`` and the table ``classified_news``.
+    """
+    output, days = Output(spark, output_dir), classifier.daily_words(read_headlines(spark, input_dir))
     days = classifier.labelled(days, read_verdicts(spark, input_dir))
     model = classifier.fit_classifier(days.where(F.col("subset") == "train"))
-    Output(spark, output_dir).save_model("sentiment_classifier", model)
-    return classifier.classify(model, days).select(*BAR_KEY, "subset", "label", "probability", "predicted")
+    output.save_model("sentiment_classifier", model)
+    scored = classifier.classify(model, days).select(*BAR_KEY, "subset", "label", "probability", "predicted")
+    return output.publish("classified_news", scored)
 
 
 def _lexicon_scores(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from tickerloom.columns import BAR_KEY, MODEL_INPUTS
 from tickerloom.kernels.forests import Setting
 from tickerloom.operators import deep_forest, forests, indicators, model_store, pooled_forest, splits
 from tickerloom.operators.arrow import small_frame, spread
-from tickerloom.operators.deep_forest import Forest
 from tickerloom.operators.forests import DEFAULT_GRID, Grid
 from tickerloom.operators.skew import in_waves
 from tickerloom.plans.inputs import read_features, read_grid
@@ -21,6 +20,7 @@ from tickerloom.sources.folders import Output, Stage, fingerprint, read_input
 
 # The full search commits its scores in waves of about this many symbols per task, which bounds the work a stop loses.
 _SYMBOLS_PER_TASK_AND_WAVE = 100
+_SCORED_ROW = [*BAR_KEY, "close", "is_test"]
 
 
 class Tuned(NamedTuple):
@@ -89,12 +89,13 @@ def tune(split: DataFrame, grid: Grid, stage: Stage) -> Tuned:
 def forest_fit_per_symbol(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit an untuned forest of 100 full trees for every symbol, and score all its rows with the saved trees.
 
-    Writes ``untuned_trees`` and ``unfitted_symbols``.
+    Writes ``untuned_trees``, ``untuned_predictions`` and ``unfitted_symbols``.
     """
     output, split = Output(spark, output_dir), materialize(_split(spark, input_dir))
     output.publish("unfitted_symbols", splits.too_short(read_input(spark, input_dir, "stock_prices"), split))
     trees = output.publish("untuned_trees", forests.fit_forests(split, Setting()))
-    return model_store.predict(split, trees, keep=["is_test"]).select(*BAR_KEY, "close", "is_test", "prediction")
+    scored = model_store.predict(split, trees, keep=["is_test"])
+    return output.publish("untuned_predictions", scored.select(*_SCORED_ROW, "prediction"))
 
 
 def grid_search_cv(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -137,45 +138,41 @@ def full_grid_search(spark: SparkSession, input_dir: str, output_dir: str | None
 def forest_fit_pooled(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit one forest to the training rows of all symbols together, and score every row.
 
-    Writes the model ``pooled_forest`` and the table ``pooled_importances``.
+    Writes the model ``pooled_forest`` and the tables ``pooled_importances`` and ``pooled_predictions``.
     """
     output, split = Output(spark, output_dir), materialize(_split(spark, input_dir))
-    training, shown = split.where(~F.col("is_test")), [*BAR_KEY, "close", "is_test"]
+    training = split.where(~F.col("is_test"))
     if training.isEmpty():
-        return split.select(*shown, F.lit(None).cast("double").alias("prediction"))
-    model = pooled_forest.fit_pooled(training)
-    shares = small_frame(spark, pooled_forest.input_importances(model), "feature string, importance double")
-    concurrently(
-        spark, lambda: output.save_model("pooled_forest", model), lambda: output.publish("pooled_importances", shares)
-    )
-    return model.transform(split).select(*shown, "prediction")
+        scored = split.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        model = pooled_forest.fit_pooled(training)
+        output.save_model("pooled_forest", model)
+        output.publish("pooled_importances", pooled_forest.input_importances(spark, model))
+        scored = model.transform(split)
+    return output.publish("pooled_predictions", scored.select(*_SCORED_ROW, "prediction"))
 
 
 def pooled_grid_search(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tune one market-wide forest by cross-validation, refit the best setting, and measure it on the held-out rows.
 
-    Writes the refitted model as ``pooled_crowns`` and ``pooled_branches``.
+    Writes ``pooled_scores``, and the refitted model as ``pooled_crowns`` and ``pooled_branches``.
     """
-    output, grid, split = Output(spark, output_dir), read_grid(spark, input_dir), materialize(_split(spark, input_dir))
-    training, sizes = split.where(~F.col("is_test")), dict(split.groupBy("fold").count().collect())
-    n_test, n_train = sizes.pop(None, 0), sum(sizes.values())
-
-    cv_mse, test_mse, first_with = {}, {}, {setting: param_id for param_id, setting in reversed(grid.items())}
-    if len(sizes) > 1:
-        trials = [Forest(param_id, setting, fold) for setting, param_id in first_with.items() for fold in sorted(sizes)]
-        errors = deep_forest.mean_squared_errors(deep_forest.fit_groves(training, trials), training)
-        cv_mse = {param_id: errors[first_with[setting]] for param_id, setting in grid.items()}
-    best = min(grid, key=lambda param_id: (cv_mse.get(param_id) is None, cv_mse.get(param_id) or 0, param_id))
+    output, grid = Output(spark, output_dir), read_grid(spark, input_dir)
+    split = materialize(_split(spark, input_dir))
+    training, held_out = split.where(~F.col("is_test")), split.where("is_test")
+    n_train, n_test = training.count(), held_out.count()
+
+    cv_mse, test_mse = deep_forest.cross_validate(training, grid), {}
+    best = min(cv_mse, key=lambda param_id: (cv_mse[param_id], param_id), default=min(grid))
     if n_train:
-        model = deep_forest.fit_groves(training, [Forest(best, grid[best])])
-        for name, rows in zip(("pooled_crowns", "pooled_branches"), deep_forest.as_tables(model)):
-            output.publish(name, rows)
-        test_mse = deep_forest.mean_squared_errors(model, split.where("is_test"))
-    return small_frame(
-        spark,
-        [(key, n_train, n_test, cv_mse.get(key), key == best, test_mse.get(key)) for key in grid],
-        "param_id bigint, n_train bigint, n_test bigint, cv_mse double, is_best boolean, test_mse double",
-    )
+        model = deep_forest.fit_groves(training, [deep_forest.Forest(best, grid[best])])
+        crowns, branches = deep_forest.as_tables(model)
+        output.publish("pooled_branches", branches)
+        output.publish("pooled_crowns", crowns)
+        test_mse = deep_forest.mean_squared_errors(model, held_out)
+    scores = [(key, n_train, n_test, cv_mse.get(key), key == best, test_mse.get(key)) for key in grid]
+    schema = "param_id bigint, n_train bigint, n_test bigint, cv_mse double, is_best boolean, test_mse double"
+    return output.publish("pooled_scores", small_frame(spark, scores, schema))
 
 
 def next_day_return_forecast(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

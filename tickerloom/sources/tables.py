@@ -98,6 +98,10 @@ class Table:
         else:
             self._write(change, _UPSERT, label)
 
+    def compact(self) -> None:
+        """Rewrite a table of many appends as one commit. The last label, which a restart looks for, is kept."""
+        self.replace(self.read(), "".join(self.labels()[-1:]))
+
     def _live(self) -> list[Commit]:
         written = commits.finished(self.spark, self.path)
         for start in reversed(range(len(written))):
