@@ -1,10 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 
 from tests.helpers import write_tables
 from tests.odd_market import odd_tables
+from tickerloom.cli import JOBS
 from tickerloom.runtime import build_session
 from tickerloom.sources.schemas import SCHEMAS
 
@@ -45,6 +48,25 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
 
 
+@pytest.fixture(scope="module")
+def job_result(request, spark):
+    """``job_result(name, folder)`` is a job's DataFrame and its rows.
+
+    Small jobs mostly wait, so the first call for a folder starts all jobs that the module's selected tests name.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests if "job_result" in test.fixturenames)
+
+    def run(name, folder):
+        result = JOBS[name](spark, folder)
+        return result, result.toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        started = cache(lambda folder: {name: pool.submit(run, name, folder) for name in names})
+        yield lambda name, folder: started(folder)[name].result()
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

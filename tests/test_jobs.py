@@ -17,11 +17,11 @@ def plan_of(rows, capsys):
 
 
 @pytest.mark.parametrize("name", cli.JOBS)
-def test_empty_tables_are_no_error_and_no_plan_pairs_all_rows(spark, empty_dir, capsys, name):
-    result = cli.JOBS[name](spark, empty_dir)
+def test_empty_tables_are_no_error_and_no_plan_pairs_all_rows(job_result, empty_dir, capsys, name):
+    result, rows = job_result(name, empty_dir)
     plan = plan_of(result, capsys)
     assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
-    assert len(result.toArrow()) == ROWS_WITHOUT_INPUT.get(name, 0)
+    assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def test_features_take_two_shuffles_and_drop_repeats_before_the_first(spark, sample_dir, capsys):

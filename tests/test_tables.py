@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.helpers import arrow_table, price_rows, write_tables
 from tickerloom.operators.arrow import small_frame
 from tickerloom.plans.prices import scan_prices
+from tickerloom.sources import tables
 from tickerloom.sources.folders import fingerprint, read_input
 from tickerloom.sources.tables import Table
 
@@ -47,15 +48,19 @@ def test_a_label_is_appended_once(spark, tmp_path, rows):
     assert len(table.live_paths()) == 1 and table.labels()[-1] == "second_try"
 
 
-def test_upserts_replace_whole_keys_and_are_compacted(spark, tmp_path, rows):
+@pytest.mark.parametrize("rewrites", [True, False])
+def test_upserts_replace_whole_keys_and_do_not_pile_up(spark, tmp_path, rows, monkeypatch, rewrites):
+    monkeypatch.setattr(tables, "_MAX_PENDING_SHARE", 0 if rewrites else 100)
     table = Table(spark, tmp_path, "t", keys=["key"])
     table.upsert(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)), "start")
+    first = table.live_paths()[0]
     table.upsert(rows(("a", 6), (None, 7)), "change", clearing=rows(("a", 0), ("b", 0)))
     assert content(table) == [("a", 6), ("c", 4), (None, 7)]
     for step in range(9):
         table.upsert(rows(("b", step)), f"step{step}")
         assert content(table) == [("a", 6), ("b", step), ("c", 4), (None, 7)]
-    assert len(table.live_paths()) < 4
+    assert len(table.live_paths()) < 4 and (first not in table.live_paths()) == rewrites
+    assert content(Table(spark, tmp_path, "t")) == content(table)
 
 
 def test_commits_extend_a_plain_parquet_table(spark, tmp_path):

@@ -49,6 +49,11 @@ def daily_bars(prices: DataFrame) -> DataFrame:
     return winning_rows(typed_rows(prices)).select(BAR)
 
 
+def bar_days(prices: DataFrame) -> DataFrame:
+    """Just the symbol and date of each daily bar, which takes no choice between rows."""
+    return prices.select("symbol", calendar_date("date").alias("date")).where(F.isnotnull("date")).distinct()
+
+
 def merge_changes(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     """The fetched bars that a merge writes, with their ``action``: new days, and days from a better feed."""
     incoming = winning_rows(fetched.withColumns({name: finite(name) for name in PRICES}))

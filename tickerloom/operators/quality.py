@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.columns import BAR_KEY, BAR_VALUES, PRICES
 from tickerloom.functions.rolling import history
 from tickerloom.functions.values import any_of, calendar_date
-from tickerloom.operators.bars import typed_rows, winning_rows
+from tickerloom.operators.bars import bar_days, typed_rows, winning_rows
 from tickerloom.operators.ordering import with_previous
 from tickerloom.runtime import materialize
 
@@ -73,7 +73,7 @@ def restatements(prices: DataFrame) -> DataFrame:
 
 def session_gaps(prices: DataFrame) -> DataFrame:
     """The runs of market sessions that are missing between two bars of a symbol."""
-    days = materialize(prices.select("symbol", calendar_date("date").alias("date")).distinct()).dropna()
+    days = materialize(bar_days(prices))
     # There is at most one session per calendar day, which bounds both the set and its broadcast.
     calendar = days.agg(F.array_sort(F.collect_set("date")).alias("dates"))
     sessions = calendar.select("dates", F.posexplode("dates").alias("session", "date")).select(

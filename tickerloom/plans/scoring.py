@@ -43,7 +43,7 @@ def retrain_stale_models(spark: SparkSession, input_dir: str, output_dir: str |
     each symbol is written to ``retraining_report``.
     """
     output, grid = Output(spark, output_dir), read_grid(spark, input_dir)
-    store = output.table("saved_trees")
+    store = output.table("saved_trees", ["symbol"])
     if not store.exists():
         store.replace(read_input(spark, input_dir, "saved_trees"))
     features = materialize(read_features(spark, input_dir).select(*BAR_KEY, "close", *MODEL_INPUTS))

@@ -12,9 +12,10 @@ from tickerloom.columns import BAR_KEY
 from tickerloom.functions.text import passes_gate
 from tickerloom.operators import chat, classifier, headlines, replies
 from tickerloom.operators.arrow import spread
+from tickerloom.operators.bars import bar_days
 from tickerloom.operators.chat import REQUEST_KEY, ChatModel
 from tickerloom.operators.skew import in_waves
-from tickerloom.plans.inputs import read_bars, read_headlines, read_verdicts
+from tickerloom.plans.inputs import read_headlines, read_verdicts
 from tickerloom.runtime import materialize
 from tickerloom.sources.folders import Output, read_input
 
@@ -82,7 +83,8 @@ def gate_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def sentiment_as_of_bars(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every daily bar with the latest sentiment that was known by the end of that day."""
-    return replies.as_of_bars(read_bars(spark, input_dir), read_verdicts(spark, input_dir))
+    days = bar_days(read_input(spark, input_dir, "stock_prices"))
+    return replies.as_of_bars(days, read_verdicts(spark, input_dir))
 
 
 def sentiment_classifier(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -30,6 +30,12 @@ def file_statuses(spark: SparkSession, pattern: str) -> list:
     return list(file_system.globStatus(path) or [])
 
 
+def size(spark: SparkSession, locations: list[str]) -> int:
+    """The bytes in the given files and folders."""
+    resolved = (_resolve(spark, location) for location in locations)
+    return sum(file_system.getContentSummary(path).getLength() for file_system, path in resolved)
+
+
 def make_folder(spark: SparkSession, location: str) -> str:
     """Create a folder unless it exists, and return its full URI."""
     file_system, path = _resolve(spark, location)

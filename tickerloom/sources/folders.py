@@ -62,9 +62,9 @@ class Output:
         self.path = str(path) if path else f"{shared_folder(spark)}/run-{uuid4().hex}"
         self._tables: dict[str, Table] = {}
 
-    def table(self, name: str, keys: Sequence[str] = ()) -> Table:
+    def table(self, name: str, keys: Sequence[str] = (), order: str | None = None) -> Table:
         """The table of this name, which need not exist yet."""
-        return self._tables.setdefault(name, Table(self.spark, self.path, name, keys))
+        return self._tables.setdefault(name, Table(self.spark, self.path, name, keys, order))
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table by ``rows``, and return them as read back."""

@@ -20,6 +20,3 @@ SCHEMAS = {
     "lexicon": "word string, score int",
     "forest_grid": "param_id bigint, n_estimators int, max_depth int, min_samples_split int, min_samples_leaf int",
 }
-
-# Input tables that jobs update in place, with the columns by which rows are replaced.
-UPSERT_KEYS = {"saved_trees": ["symbol"]}

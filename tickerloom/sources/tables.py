@@ -7,14 +7,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tickerloom.sources import commits
-from tickerloom.sources.commits import Commit
-from tickerloom.sources.schemas import UPSERT_KEYS
 
-_REPLACE, _APPEND, _UPSERT = "replace", "append", "upsert"
+# Kinds of commit. A fold is an upsert that also holds all earlier ones.
+_REPLACE, _APPEND, _UPSERT, _FOLD = "replace", "append", "upsert", "fold"
 _MAX_PENDING_UPSERTS = 8
+_MAX_PENDING_SHARE = 0.25
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     # A row group is the unit of a parallel read, and rows that hold whole trees are large.
@@ -25,20 +25,22 @@ _WRITE_OPTIONS = {
 class Table:
     """The table ``name`` in ``folder``: the plain Parquet at ``name.parquet``, if any, plus the commits in ``name/``.
 
-    An upsert stores only the changed rows, which readers lay over the older ones by ``keys``. Every
-    few upserts the table is written out whole, which keeps reads cheap.
+    An upsert stores only the changed rows, which readers lay over the older ones by ``keys``. Pending
+    upserts are folded into one now and then; the whole table is rewritten only once they are a good
+    share of it. Files are sorted by ``order``, so that filters on it skip most of their pages.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, keys: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, folder: str, name: str, keys: Sequence[str] = (), order: str | None = None):
         self.spark = spark
         self.name = name
         self.path = f"{str(folder).rstrip('/')}/{name}"
-        self.keys = list(keys or UPSERT_KEYS.get(name, ()))
+        self.keys = list(keys)
+        self.order = order
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether there is anything to read."""
-        return bool(self._live())
+        return bool(self.live_paths())
 
     def labels(self) -> list[str]:
         """The labels of all finished writes, oldest first."""
@@ -46,22 +48,21 @@ class Table:
 
     def live_paths(self) -> list[str]:
         """The files and folders that make up the table now. A retention job may delete any others."""
-        return [commit.path for commit in self._live()]
+        base, pending = self._layers()
+        return base + pending
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table as of now; later writes do not affect the result. It must have all columns of ``schema``."""
-        live = self._live()
-        if not live:
+        base, pending = self._layers()
+        if not base:
             raise FileNotFoundError(f"No table at {self.path} or {self.path}.parquet")
-        self._schema = self._schema or self.spark.read.parquet(live[0].path).schema
+        self._schema = self._schema or self.spark.read.parquet(base[0]).schema
         schema = schema or self._schema
         missing = [name for name in schema.names if name not in self._schema.names]
         if missing:
             raise ValueError(f"The table at {self.path} lacks the columns {missing}")
-
-        rows = self.spark.read.schema(schema).parquet(*(commit.path for commit in live if commit.kind != _UPSERT))
-        reader = self.spark.read.schema(StructType([*schema, StructField("_removed", BooleanType())]))
-        return self._overlay(rows, [reader.parquet(commit.path) for commit in live if commit.kind == _UPSERT])
+        rows = self.spark.read.schema(schema).parquet(*base)
+        return _overlay(rows, _folded(self._changes(pending))) if pending else rows
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
@@ -84,45 +85,65 @@ class Table:
 
         The keys in ``clearing`` lose their stored rows even if ``rows`` has none for them.
         """
+        if not self.keys:
+            raise ValueError(f"The table at {self.path} needs keys for an upsert")
         if label in self.labels():
             return
-        live = self._live()
-        change = rows.withColumn("_removed", F.lit(False))
+        # As one struct, a key with a null in it matches itself, and readers need not be told its columns.
+        key = F.struct(*self.keys).alias("_key")
+        change = rows.select("*", key, F.lit(False).alias("_removed"))
         if clearing is not None:
-            removals = clearing.select(*self.keys, F.lit(True).alias("_removed"))
-            change = change.unionByName(removals, allowMissingColumns=True)
-        if not live:
+            change = change.unionByName(clearing.select(key, F.lit(True).alias("_removed")), allowMissingColumns=True)
+
+        base, pending = self._layers()
+        if not base:
             self._write(rows, _REPLACE, label)
-        elif len(live) > _MAX_PENDING_UPSERTS:
-            self._write(self._overlay(self.read(), [change]), _REPLACE, label)
-        else:
+        elif len(pending) < _MAX_PENDING_UPSERTS:
             self._write(change, _UPSERT, label)
+        elif commits.size(self.spark, pending) < _MAX_PENDING_SHARE * commits.size(self.spark, base):
+            self._write(_folded([*self._changes(pending), change]), _FOLD, label)
+        else:
+            self._write(_overlay(self.read(), change), _REPLACE, label)
 
     def compact(self) -> None:
-        """Rewrite a table of many appends as one commit. The last label, which a restart looks for, is kept."""
+        """Rewrite the table as one commit. The last label, which a restart looks for, is kept."""
         self.replace(self.read(), "".join(self.labels()[-1:]))
 
-    def _live(self) -> list[Commit]:
-        written = commits.finished(self.spark, self.path)
-        for start in reversed(range(len(written))):
-            if written[start].kind == _REPLACE:
-                return written[start:]
+    def _layers(self) -> tuple[list[str], list[str]]:
+        """The paths of the plain rows, and those of the upserts over them, oldest first."""
         plain = f"{self.path}.parquet"
-        return [Commit(0, _REPLACE, "", plain), *written] if commits.file_statuses(self.spark, plain) else written
+        base, pending = [plain] if commits.file_statuses(self.spark, plain) else [], []
+        for commit in commits.finished(self.spark, self.path):
+            if commit.kind == _REPLACE:
+                base, pending = [commit.path], []
+            elif commit.kind == _APPEND:
+                base.append(commit.path)
+            elif commit.kind == _FOLD:
+                pending = [commit.path]
+            else:
+                pending.append(commit.path)
+        return base, pending
+
+    def _changes(self, paths: list[str]) -> list[DataFrame]:
+        reader = self.spark.read.schema(self.spark.read.parquet(paths[0]).schema)
+        return [reader.parquet(path) for path in paths]
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        rows.write.options(**_WRITE_OPTIONS).parquet(commits.next_folder(self.spark, self.path, kind, label))
-        self._schema = rows.drop("_removed").schema
-
-    def _overlay(self, rows: DataFrame, changes: list[DataFrame]) -> DataFrame:
-        if not changes:
-            return rows
-        # Comparing keys as one struct lets a null in a key match itself.
-        key = F.struct(*self.keys)
-        numbered = (change.withColumns({"_key": key, "_age": F.lit(age)}) for age, change in enumerate(changes[::-1]))
-        changed = reduce(DataFrame.unionByName, numbered)
-        newest = changed.groupBy("_key").agg(F.min("_age").alias("_age"))
-        if len(changes) > 1:
-            changed = changed.join(newest, ["_key", "_age"], "left_semi")
-        untouched = rows.withColumn("_key", key).join(newest, "_key", "left_anti")
-        return untouched.select(rows.columns).unionByName(changed.where(~F.col("_removed")).select(rows.columns))
+        ordered = rows.sortWithinPartitions(self.order) if self.order else rows
+        ordered.write.options(**_WRITE_OPTIONS).parquet(commits.next_folder(self.spark, self.path, kind, label))
+        self._schema = rows.drop("_key", "_removed").schema
+
+
+def _folded(changes: list[DataFrame]) -> DataFrame:
+    """Several upserts as one: each key keeps the rows of the last that names it."""
+    if len(changes) == 1:
+        return changes[0]
+    numbered = reduce(DataFrame.unionByName, (rows.withColumn("_step", F.lit(n)) for n, rows in enumerate(changes)))
+    last = numbered.groupBy("_key").agg(F.max("_step").alias("_step"))
+    return numbered.join(last, ["_key", "_step"], "left_semi").drop("_step")
+
+
+def _overlay(rows: DataFrame, change: DataFrame) -> DataFrame:
+    keys = change.schema["_key"].dataType.names
+    untouched = rows.join(change.select("_key").distinct(), F.struct(*keys) == F.col("_key"), "left_anti")
+    return untouched.unionByName(change.where(~F.col("_removed")).select(rows.columns))

@@ -12,7 +12,6 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickerloom.sources.folders import Output
 from tickerloom.sources.tables import Table
@@ -46,9 +45,3 @@ def run(
     if not result.exists():
         handle(output.spark.createDataFrame([], stream.schema), f"{result.name}-empty")
     return result.read()
-
-
-def around(stored: DataFrame, batch: DataFrame, date: str = "date") -> DataFrame:
-    """The stored rows within the batch's range of dates, by a filter that lets the scan skip the others."""
-    first, last = batch.agg(F.unix_date(F.min(date)), F.unix_date(F.max(date))).first()
-    return stored.where(F.col(date).between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last))))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, POSITION_KEY
 from tickerloom.operators import headlines, replies
+from tickerloom.operators.pruning import near
 from tickerloom.operators.skew import lookup
 from tickerloom.plans.inputs import read_positions
 from tickerloom.runtime import concurrently, materialize
 from tickerloom.sources.folders import Output, read_input, stream_input
 from tickerloom.sources.tables import Table
-from tickerloom.streaming.batches import CATCH_UP, Pace, around, run
+from tickerloom.streaming.batches import CATCH_UP, Pace, run
 
 _WINDOW_DAYS = 7
 _LATE_AFTER_DAYS = 2
@@ -27,14 +28,15 @@ def stream_headline_sentiment(
     Redeliveries count once. Headlines received more than two days after their date go to ``late_headlines``.
     """
     output, lexicon = Output(spark, output_dir), read_input(spark, input_dir, "lexicon")
-    windows, seen = output.table("weekly_sentiment", _WINDOW_KEY), output.table("weekly_sentiment_headlines")
+    windows = output.table("weekly_sentiment", _WINDOW_KEY, order="window_start")
+    seen = output.table("weekly_sentiment_headlines", order="date")
     late = F.datediff(F.col("received_at").cast("date"), "date") > _LATE_AFTER_DAYS
 
     def add_to_windows(timely: DataFrame, label: str) -> None:
         totals = headlines.sliding_totals(headlines.lexicon_scores(timely, lexicon), _WINDOW_DAYS)
         if windows.exists():
             totals, key = materialize(totals), F.struct(*_WINDOW_KEY)
-            stored = around(windows.read(), totals, "window_start")
+            stored = near(windows.read(), totals, _WINDOW_KEY, "window_start")
             so_far = stored.join(totals.select(key.alias("touched")), key == F.col("touched"), "left_semi")
             totals = headlines.window_sums(totals.unionByName(so_far))
         windows.upsert(totals, label)
@@ -92,7 +94,8 @@ def stream_reply_matching(
     """
     output = Output(spark, output_dir)
     matches = output.table("reply_matches", ["headline_id"])
-    arrivals, answers = output.table("reply_matches_headlines"), output.table("reply_matches_verdicts")
+    arrivals = output.table("reply_matches_headlines", order="date")
+    answers = output.table("reply_matches_verdicts", order="date")
 
     def handle(rows: DataFrame, label: str) -> None:
         news = rows.select("headline_id", *BAR_KEY, "received_at").dropna().distinct()
@@ -104,7 +107,7 @@ def stream_reply_matching(
         sides = [arrivals.read(), answers.read()]
         if matches.exists():
             touched = materialize(rows.select(BAR_KEY).distinct())
-            sides = [materialize(lookup(around(side, touched), touched, BAR_KEY, "left_semi")) for side in sides]
+            sides = [materialize(lookup(near(side, touched, BAR_KEY), touched, BAR_KEY, "left_semi")) for side in sides]
         matches.upsert(replies.first_answers(*sides), label)
 
     headline_stream = stream_input(spark, input_dir, "headlines", pace.files_per_batch).drop("text")
@@ -115,4 +118,6 @@ def stream_reply_matching(
 def _unseen(news: DataFrame, seen: Table) -> DataFrame:
     """The headlines that no earlier batch has brought."""
     news = materialize(news)
-    return materialize(news.join(around(seen.read(), news), "headline_id", "left_anti")) if seen.exists() else news
+    if not seen.exists():
+        return news
+    return materialize(news.join(near(seen.read(), news, ["headline_id"]), "headline_id", "left_anti"))

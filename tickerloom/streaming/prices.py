@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY
 from tickerloom.operators import bars, indicators
+from tickerloom.operators.pruning import near
 from tickerloom.plans.loading import LOAD_LOG, append_load
 from tickerloom.runtime import concurrently, materialize
 from tickerloom.sources.folders import Output, stream_input
 from tickerloom.sources.tables import Table
-from tickerloom.streaming.batches import CATCH_UP, Pace, around, run
+from tickerloom.streaming.batches import CATCH_UP, Pace, run
 
 
 def stream_collect_prices(
@@ -30,7 +31,7 @@ def stream_bar_upserts(
     Rows with invalid dates are appended to ``live_undated_prices``.
     """
     output = Output(spark, output_dir)
-    table = output.table("live_bars", BAR_KEY)
+    table = output.table("live_bars", BAR_KEY, order="date")
 
     def handle(prices: DataFrame, label: str) -> None:
         concurrently(
@@ -51,7 +52,8 @@ def stream_indicators(
     from their whole history, which is kept in ``live_indicator_bars``.
     """
     output = Output(spark, output_dir)
-    history, snapshot = output.table("live_indicator_bars", BAR_KEY), output.table("live_indicators", ["symbol"])
+    history = output.table("live_indicator_bars", BAR_KEY)
+    snapshot = output.table("live_indicators", ["symbol"])
 
     def handle(prices: DataFrame, label: str) -> None:
         _upsert_bars(prices, history, label)
@@ -67,5 +69,5 @@ def _upsert_bars(prices: DataFrame, table: Table, label: str) -> None:
     incoming = bars.winning_rows(bars.typed_rows(prices))
     if table.exists():
         incoming = materialize(incoming)
-        incoming = bars.displacing(incoming, around(table.read(), incoming))
+        incoming = bars.displacing(incoming, near(table.read(), incoming, BAR_KEY))
     table.upsert(incoming, label)
