@@ -46,7 +46,12 @@ def _prices():
 
     first, halted, holed = closes(1, 0.003), closes(0, 0.02), closes(0, 0.02)
     halted[75:150] = [halted[75]] * 75
-    holed[0], holed[3], holed[30], holed[31], holed[140], holed[150] = None, INF, NAN, None, 0.0, -1.0
+    holed[0] = None
+    holed[3] = INF
+    holed[30] = NAN
+    holed[31] = None
+    holed[140] = 0.0
+    holed[150] = -1.0
     rows = price_rows("AAA", first) + price_rows("TWIN", first) + price_rows("ANTI", closes(-1, 0.005))
     rows += price_rows("ＡＢ", closes(1, 0.008)) + price_rows("😀", closes(1, 0.008)) + price_rows("HALT", halted)
     rows += price_rows("GAPS", holed) + price_rows("FLAT", [7.1] * 100) + price_rows("SHORT", [5.0])

@@ -81,7 +81,9 @@ def test_solvers_reach_the_optimum_however_badly_conditioned(seed, size, digits,
     axes = np.linalg.qr(random.normal(size=(size, size))).Q
     cov = axes * 10 ** (-digits * random.random(size)) @ axes.T
     matrix, excess, cap = DenseCovariance(cov), random.normal(drift, 0.05, size), 2 / size
-    best, safest, capped = max_sharpe(matrix, excess), min_variance(matrix), capped_max_sharpe(matrix, excess, cap)
+    best = max_sharpe(matrix, excess)
+    safest = min_variance(matrix)
+    capped = capped_max_sharpe(matrix, excess, cap)
     assert best.converged and safest.converged and capped.converged
     assert_optimal(best.weights, cov, excess)
     assert_optimal(safest.weights, cov, np.ones(size))
@@ -136,7 +138,8 @@ def test_a_search_that_does_not_end_is_reported(spark, odd_dir, tmp_path, monkey
 
 def test_a_wide_portfolio_is_solved_by_the_cluster(spark):
     random, symbols = np.random.default_rng(2), list("FBDACE")
-    cov, mu = 0.04 * np.eye(6) + 0.002 * np.cov(random.normal(size=(6, 9))), [0.3, 0.05, 0.02, 0.0, 0.04, -0.2]
+    cov = 0.04 * np.eye(6) + 0.002 * np.cov(random.normal(size=(6, 9)))
+    mu = [0.3, 0.05, 0.02, 0.0, 0.04, -0.2]
     members = small_frame(spark, zip([1] * 6, symbols, mu), "portfolio_id long, symbol string, mu double")
     cells = small_frame(
         spark,
@@ -149,7 +152,9 @@ def test_a_wide_portfolio_is_solved_by_the_cluster(spark):
 
 
 def test_risk_report(spark, data_dir, tmp_path):
-    report, output, unsolved = by_portfolio(reports.risk_report(spark, data_dir, tmp_path)), Output(spark, tmp_path), []
+    report = by_portfolio(reports.risk_report(spark, data_dir, tmp_path))
+    output = Output(spark, tmp_path)
+    unsolved = []
     for portfolio, weights, cov, mu in problems(data_dir, "return_covariance", "expected_returns"):
         rows, excess = report[portfolio], mu - RISK_FREE
         assert rows["hhi"].to_numpy() == pytest.approx(weights @ weights)
@@ -171,7 +176,8 @@ def test_walk_forward_allocation(spark, data_dir):
     for portfolio, rows in frame(expected(data_dir, "shared_returns")).groupby("portfolio_id"):
         returns = rows.pivot(index="date", columns="symbol", values="ret")
         for start, ahead in returns.groupby(pd.PeriodIndex(returns.index, freq="Q").start_time.date):
-            past, equal = returns[returns.index < start], np.full(returns.shape[1], 1 / returns.shape[1])
+            past = returns[returns.index < start]
+            equal = np.full(returns.shape[1], 1 / returns.shape[1])
             if len(past) >= 60:
                 cov, excess = 252 * past.cov().to_numpy(), 252 * past.mean().to_numpy() - RISK_FREE
                 weights = max_sharpe(DenseCovariance(cov), excess).weights if is_definite(cov) else equal

@@ -17,7 +17,9 @@ def barely_linked_dir(tmp_path_factory):
     for pair in range(100):
         shared = np.linalg.qr(np.column_stack([np.ones(60), random.normal(size=(60, 2))])).Q[:, 1:] * 0.15
         partner = (-1) ** pair * shared @ [0.81, np.sqrt(1 - 0.81**2)]
-        before, after, start = random.normal(0, 0.02, 100), random.normal(0, 0.02, 100), random.integers(150)
+        before = random.normal(0, 0.02, 100)
+        after = random.normal(0, 0.02, 100)
+        start = random.integers(150)
         for name, returns, first in (("A", [*before, *shared[:, 0]], start), ("B", [*partner, *after], start + 100)):
             closes = 100 * np.cumprod(np.append(1, 1 + np.array(returns)))
             rows += price_rows(f"{name}{pair}", closes.tolist(), days[first:])

@@ -70,7 +70,8 @@ def test_components_of_long_chains(spark, edges_per_task):
 
 
 def test_watchlists_in_several_tiles(spark, odd_dir):
-    watchlists, returns = read_input(spark, odd_dir, "watchlists"), read_returns(spark, odd_dir)
+    watchlists = read_input(spark, odd_dir, "watchlists")
+    returns = read_returns(spark, odd_dir)
     pairs = correlation.watchlist_correlations(watchlists, returns, block_size=2)
     assert_same(pairs, expected(odd_dir, "asset_correlation"))
     months = correlation.monthly_correlations(watchlists, returns, block_size=2)

@@ -23,7 +23,8 @@ def echo_model(tag, failing_on=None):
 
 
 def test_summaries_resume_with_failed_and_changed_digests_only(spark, odd_dir, tmp_path):
-    folder, output = write_tables(tmp_path / "in", headlines=read_table(odd_dir, "headlines")), tmp_path / "out"
+    folder = write_tables(tmp_path / "in", headlines=read_table(odd_dir, "headlines"))
+    output = tmp_path / "out"
     first = frame(sentiment.hosted_sentiment_summaries(spark, folder, output, echo_model("first", "weak market")))
     (failed,) = first[first["error"].notna()].itertuples()
     assert (failed.symbol, failed.summary, failed.error) == (None, None, "TimeoutError: no answer")

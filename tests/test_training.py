@@ -74,7 +74,8 @@ def test_forecast_and_decide_resumes_and_follows_new_data(spark, odd_dir, tmp_pa
     decided = decisions.forecast_and_decide(spark, folder, output.path)
     assert len(output.table("tuned_trees").labels()) == 1
 
-    result, history = frame(decided).set_index("symbol"), frame(expected(odd_dir, "feature_table")).groupby("symbol")
+    result = frame(decided).set_index("symbol")
+    history = frame(expected(odd_dir, "feature_table")).groupby("symbol")
     flags = frame(expected(odd_dir, "latest_verdicts")).set_index("symbol")["increase_weights"]
     for symbol, row in result.iterrows():
         rows = history.get_group(symbol)
@@ -110,7 +111,8 @@ def test_full_search_ranks_all_settings_and_keeps_finished_symbols(spark, odd_di
     with patch.object(training, "_SYMBOLS_PER_TASK_AND_WAVE", 1), stopping_at("grid_scores", after=1):
         training.full_grid_search(spark, odd_dir, tmp_path)
     finished, n_finished = table.live_paths(), table.read().count()
-    scores, counts = frame(training.full_grid_search(spark, odd_dir, tmp_path)), row_counts(odd_dir)
+    scores = frame(training.full_grid_search(spark, odd_dir, tmp_path))
+    counts = row_counts(odd_dir)
     assert table.live_paths()[:1] == finished and 0 < n_finished < len(scores)
     assert set(scores["symbol"]) == set(counts[counts >= 7].index)
     order = ["cv_mse", "max_depth", "min_samples_leaf", "min_samples_split", "n_estimators"]
@@ -136,7 +138,8 @@ def test_next_day_forecasts_come_from_earlier_rows_only(spark, data_dir, tmp_pat
 
 def test_walk_forward_covers_every_quarter_with_enough_past(spark, data_dir):
     result = frame(training.walk_forward_forecast(spark, data_dir)).groupby(["symbol", "quarter_start"])
-    matrix, n_quarters = frame(expected(data_dir, "training_matrix")).dropna(subset="next_close"), 0
+    matrix = frame(expected(data_dir, "training_matrix")).dropna(subset="next_close")
+    n_quarters = 0
     quarters = pd.PeriodIndex(matrix["date"], freq="Q").start_time.date
     for (symbol, start), rows in matrix.groupby(["symbol", quarters]):
         past = matrix.loc[(matrix["symbol"] == symbol) & (matrix["date"] < start), "next_close"]
@@ -151,7 +154,8 @@ def test_walk_forward_covers_every_quarter_with_enough_past(spark, data_dir):
 
 
 def test_a_shuffled_hold_out_flatters_the_forests(spark, sample_dir):
-    result, counts = frame(training.holdout_comparison(spark, sample_dir)), row_counts(sample_dir)
+    result = frame(training.holdout_comparison(spark, sample_dir))
+    counts = row_counts(sample_dir)
     assert len(result) == 2 * (counts >= 7).sum() * len(read_grid(spark, sample_dir))
     assert (result["n_test"] == -(-result["symbol"].map(counts) // 5)).all()
     typical = result.groupby("split")["r2"].median()
@@ -168,7 +172,8 @@ def test_pooled_forest_learns_and_reloads(spark, sample_dir, split, tmp_path):
 
 
 def test_pooled_search_refits_and_saves_the_best_setting(spark, sample_dir, split, tmp_path):
-    result, output = frame(training.pooled_grid_search(spark, sample_dir, tmp_path)), Output(spark, tmp_path)
+    result = frame(training.pooled_grid_search(spark, sample_dir, tmp_path))
+    output = Output(spark, tmp_path)
     (best,) = result[result["is_best"]].itertuples()
     assert best.cv_mse == result["cv_mse"].min() and result["test_mse"].notna().equals(result["is_best"])
     assert best.n_train + best.n_test == split.count() and best.test_mse < frame(split)["close"].var() / 2

@@ -32,7 +32,8 @@ def best_gain(x, y, weight, min_leaf):
 )
 def test_every_node_takes_the_best_cut(seed, n_rows, decimals, max_depth, min_split, min_leaf):
     random = np.random.default_rng(seed)
-    x, y = random.normal(size=(n_rows, 3)).round(decimals), random.normal(size=n_rows).round(decimals)
+    x = random.normal(size=(n_rows, 3)).round(decimals)
+    y = random.normal(size=n_rows).round(decimals)
     draws = random.multinomial(n_rows, np.full(n_rows, 1 / n_rows), size=3)
     trees = grow(x, y, draws, max_depth, min_split, min_leaf)
 
@@ -64,7 +65,8 @@ def test_an_extreme_label_does_not_blur_the_others():
 def test_settings_that_share_trees_predict_as_if_fitted_alone():
     random = np.random.default_rng(1)
     x = random.normal(size=(120, 4))
-    y, asked = x[:, 0] * x[:, 1] + random.normal(size=120), np.arange(120) % 3 == np.arange(3)[:, None]
+    y = x[:, 0] * x[:, 1] + random.normal(size=120)
+    asked = np.arange(120) % 3 == np.arange(3)[:, None]
     grid = [Setting(*choice) for choice in product((2, 7), (None, 3), (2, 9), (1, 3))]
     together = predict_unseen(x, y, ~asked, asked, grid)
     for predictions, setting in zip(together, grid):

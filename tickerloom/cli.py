@@ -69,7 +69,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tickerloom", description="Daily market data, forecasts and portfolio risk.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in JOBS.items():
-        purpose, parameters = inspect.getdoc(job), inspect.signature(job).parameters
+        purpose = inspect.getdoc(job)
+        parameters = inspect.signature(job).parameters
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--input", dest="input_dir", required=True, help="folder of the input tables")
         command.add_argument("--output", dest="output_dir", required=True, help="folder for the job's tables")

@@ -46,27 +46,11 @@ def predict_unseen(
     the same leaf size share their trees: a smaller forest is the start of a larger one, and a limit on
     depth or split size only cuts a tree short.
     """
-    sums = np.zeros((len(settings), len(y)))
+    predictions = np.empty((len(settings), len(y)))
     for leaf in {setting.min_samples_leaf for setting in settings}:
-        family = {place: setting for place, setting in enumerate(settings) if setting.min_samples_leaf == leaf}
-        counts, _, splits, _ = zip(*family.values())
-        deepest = max(family.values(), key=lambda setting: setting.depth)
-        largest = Setting(max(counts), deepest.max_depth, min(splits), leaf)
-        for trial, number, trees in _grow_trials(x, y, seen, largest):
-            tree, row = np.nonzero(asked[trial])
-            paths = np.array(list(descend(trees, x, tree, row)))
-            sizes, walk = trees.size[paths[:-1]], np.arange(len(row))
-            stops = {split: (sizes >= split).sum(axis=0) for split in set(splits)}
-            values = {
-                (depth, split): trees.value[paths[np.minimum(stops[split], min(depth, len(paths))), walk]]
-                for depth, split in {(setting.depth, setting.min_samples_split) for setting in family.values()}
-            }
-            in_forest = {count: number[tree] < count for count in set(counts)}
-            for place, setting in family.items():
-                votes = values[setting.depth, setting.min_samples_split] * in_forest[setting.n_estimators]
-                sums[place] += np.bincount(row, votes, len(y))
-
-    predictions = sums / [[setting.n_estimators] for setting in settings]
+        places = [place for place, setting in enumerate(settings) if setting.min_samples_leaf == leaf]
+        predictions[places] = _predict_with_shared_trees(x, y, seen, asked, [settings[place] for place in places])
+
     # Rounding must not carry a mean of labels beyond the labels.
     for known, wanted in zip(seen, asked):
         predictions[:, wanted] = predictions[:, wanted].clip(y[known].min(), y[known].max())
@@ -79,6 +63,31 @@ def poisson_draws(hashes: np.ndarray, tree: int) -> np.ndarray:
     return np.searchsorted(_POISSON_STEPS, (hashes.view(np.uint64) * multiplier) / 2.0**64)
 
 
+def _predict_with_shared_trees(
+    x: np.ndarray, y: np.ndarray, seen: np.ndarray, asked: np.ndarray, settings: list[Setting]
+) -> np.ndarray:
+    """Grow the largest forest that settings of one leaf size ask for, and read the others off its paths."""
+    counts, _, splits, (leaf, *_) = zip(*settings)
+    deepest = max(settings, key=lambda setting: setting.depth)
+    limits = {(setting.depth, setting.min_samples_split) for setting in settings}
+
+    sums = np.zeros((len(settings), len(y)))
+    for trial, number, trees in _grow_trials(x, y, seen, Setting(max(counts), deepest.max_depth, min(splits), leaf)):
+        tree, row = np.nonzero(asked[trial])
+        paths = np.array(list(descend(trees, x, tree, row)))
+        # Nodes shrink along a path, so a walk stops after as many steps as it has nodes large enough to split.
+        steps = {split: (trees.size[paths[:-1]] >= split).sum(axis=0) for split in set(splits)}
+        values = {
+            (depth, split): trees.value[paths[np.minimum(steps[split], min(depth, len(paths))), np.arange(len(row))]]
+            for depth, split in limits
+        }
+        in_forest = {count: number[tree] < count for count in set(counts)}
+        for total, setting in zip(sums, settings):
+            votes = values[setting.depth, setting.min_samples_split] * in_forest[setting.n_estimators]
+            total += np.bincount(row, votes, len(y))
+    return sums / np.array(counts)[:, None]
+
+
 def _grow_trials(
     x: np.ndarray, y: np.ndarray, seen: np.ndarray, setting: Setting
 ) -> Iterator[tuple[np.ndarray, np.ndarray, Trees]]:

@@ -60,11 +60,17 @@ def row_moments(a: np.ndarray, b: np.ndarray) -> Moments:
 
 def cross_correlations(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Shared days and correlation of every row of ``a`` with every row of ``b``, by matrix products."""
-    has_a, has_b = (~np.isnan(a)).astype(float), (~np.isnan(b)).astype(float).T
+    has_a = (~np.isnan(a)).astype(float)
+    has_b = (~np.isnan(b)).astype(float).T
     x, y = np.nan_to_num(a), np.nan_to_num(b).T
-    n_days, sum_x, sum_y, squares_x, squares_y = has_a @ has_b, x @ has_b, has_a @ y, x**2 @ has_b, has_a @ y**2
+    n_days = has_a @ has_b
+    sum_x = x @ has_b
+    sum_y = has_a @ y
+    squares_x = x**2 @ has_b
+    squares_y = has_a @ y**2
     with np.errstate(divide="ignore", invalid="ignore"):
-        spread_x, spread_y = squares_x - sum_x**2 / n_days, squares_y - sum_y**2 / n_days
+        spread_x = squares_x - sum_x**2 / n_days
+        spread_y = squares_y - sum_y**2 / n_days
         corr = (x @ y - sum_x * sum_y / n_days) / np.sqrt(spread_x * spread_y)
     corr[n_days < 2] = np.nan
 

@@ -58,9 +58,13 @@ def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: float, min_
     """
     # A sample is a (tree, row) pair. `samples` lists those of the current level node by node.
     n_trees, n_rows = draws.shape
-    weight, label, inputs = draws.ravel(), np.tile(y, n_trees), np.tile(x.T, n_trees)
-    samples, sizes = np.flatnonzero(weight), np.count_nonzero(draws, axis=1)
-    tally, node_side = np.zeros(weight.size, np.int64), np.full(n_trees, _LEFT, np.int8)
+    weight = draws.ravel()
+    label = np.tile(y, n_trees)
+    inputs = np.tile(x.T, n_trees)
+    samples = np.flatnonzero(weight)
+    sizes = np.count_nonzero(draws, axis=1)
+    tally = np.zeros(weight.size, np.int64)
+    node_side = np.full(n_trees, _LEFT, np.int8)
 
     # Per input, `order` lists the samples node by node in rising value. It is sorted only once.
     rising = np.argsort(x.T, kind="stable")
@@ -81,19 +85,22 @@ def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: float, min_
         nodes = np.concatenate([np.flatnonzero(node_side == half) for half in (_LEFT, _RIGHT)])
         if not nodes.size:
             break
-        order, sizes = _regroup(order, samples, np.repeat(node_side, sizes), weight.size), sizes[nodes]
+        order = _regroup(order, samples, np.repeat(node_side, sizes), weight.size)
+        sizes = sizes[nodes]
         feature, cut, merit = _best_cuts(order, sizes, tally, repeating, min_leaf, turns[level.tree[nodes]])
         found = merit > 0
         if not found.any():
             break
 
         by_choice = order.take(np.repeat(feature * order.shape[1], sizes) + np.arange(order.shape[1]))
-        samples, n_right = by_choice[np.repeat(found, sizes)], np.cumsum(sizes) - cut - 1
+        samples = by_choice[np.repeat(found, sizes)]
+        n_right = np.cumsum(sizes) - cut - 1
         sizes = np.column_stack([(sizes - n_right)[found], n_right[found]]).ravel()
         nodes, feature, cut = nodes[found], feature[found], cut[found]
         node_side = np.tile(np.int8([_LEFT, _RIGHT]), len(nodes))
 
-        below, above = inputs[feature, by_choice[cut]], inputs[feature, by_choice[cut + 1]]
+        below = inputs[feature, by_choice[cut]]
+        above = inputs[feature, by_choice[cut + 1]]
         level.feature[nodes] = feature
         level.threshold[nodes] = below + _NEARLY_HALF * (above - below)
         level.left[nodes] = n_nodes + 2 * np.arange(len(nodes))
@@ -102,13 +109,14 @@ def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: float, min_
     return Trees(*(np.concatenate(field) for field in zip(*levels)))
 
 
-def _as_leaves(first, tree, value, sizes):
+def _as_leaves(first: int, tree: np.ndarray, value: np.ndarray, sizes: np.ndarray) -> Trees:
     """New nodes, numbered from ``first``."""
-    own, blank = first + np.arange(len(sizes)), np.full(len(sizes), np.nan)
+    own = first + np.arange(len(sizes))
+    blank = np.full(len(sizes), np.nan)
     return Trees(tree, np.full_like(own, LEAF), blank, own, own.copy(), value, blank.copy(), sizes)
 
 
-def _regroup(order, samples, their_sides, n_samples):
+def _regroup(order: np.ndarray, samples: np.ndarray, their_sides: np.ndarray, n_samples: int) -> np.ndarray:
     """Drop the finished samples, and put all left children before all right ones. Each node stays sorted."""
     side = np.full(n_samples, _FINISHED, np.int8)
     side[samples] = their_sides
@@ -116,12 +124,12 @@ def _regroup(order, samples, their_sides, n_samples):
     return np.hstack([order.compress(sides == half).reshape(len(order), -1) for half in (_LEFT, _RIGHT)])
 
 
-def _steps_up(values):
+def _steps_up(values: np.ndarray) -> np.ndarray:
     """Where the next value is greater by more than a rounding error."""
     return np.diff(values) > _ROUNDING * np.abs(values[1:])
 
 
-def _summarize(label, weight, starts, sizes):
+def _summarize(label: np.ndarray, weight: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each node's mean and summed absolute residual, and each sample's tally.
 
     A tally packs the sample's weighted residual, as a fixed-point share of its node's spread, above
@@ -136,7 +144,14 @@ def _summarize(label, weight, starts, sizes):
     return label[starts] + mean, spread, (np.rint(share * _FIXED_POINT).astype(np.int64) << 32) + weight
 
 
-def _best_cuts(order, sizes, tally, repeating, min_leaf, turn):
+def _best_cuts(
+    order: np.ndarray,
+    sizes: np.ndarray,
+    tally: np.ndarray,
+    repeating: dict[int, np.ndarray],
+    min_leaf: int,
+    turn: np.ndarray,
+) -> tuple[np.ndarray, ...]:
     """Per node: the best input, the position of the last sample going left, and the drop in squared error.
 
     With residuals summing to r on the left, and weights a and b on the two sides, the drop is

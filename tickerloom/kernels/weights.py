@@ -130,12 +130,14 @@ def _active_set(cells: np.ndarray, reward: np.ndarray, cap: float) -> Solution:
         if short.size:
             reach = y[short] / (y[short] - target[short])
             blocked = short[reach == reach.min()]
-            y, leap = np.maximum(y + reach.min() * (target - y), 0), nearest_allowed(target, cap)
+            y = np.maximum(y + reach.min() * (target - y), 0)
+            leap = nearest_allowed(target, cap)
             y[blocked], held[blocked] = 0, False
             if objective(leap) < objective(y):
                 y, held = leap, leap > 0
         else:
-            y, helpful = target, ~held & (reward + bonus - cells @ target > _ROUNDING * (target.sum() + bonus))
+            y = target
+            helpful = ~held & (reward + bonus - cells @ target > _ROUNDING * (target.sum() + bonus))
             if not helpful.any():
                 return Solution(y)
             held |= helpful

@@ -125,12 +125,13 @@ def _solve_all(members: DataFrame, pairs: DataFrame, objective: Objective, membe
     return reduce(DataFrame.union, (solve_on_cluster(row.portfolio_id) for row in complete.toLocalIterator()), solved)
 
 
-def _pair_count(n_members):
+def _pair_count(n_members: int | Column) -> float | Column:
     return n_members * (n_members + 1) / 2
 
 
 def _solution(own: pa.Table, cov: DenseCovariance | WideCovariance, objective: Objective) -> Columns:
-    mu, definite = own["mu"].to_numpy(), positive_definite(cov.smallest, cov.largest)
+    mu = own["mu"].to_numpy()
+    definite = positive_definite(cov.smallest, cov.largest)
     figures = {
         "symbol": own["symbol_a"],
         "min_eigenvalue": cov.smallest,

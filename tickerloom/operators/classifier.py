@@ -30,12 +30,14 @@ def daily_words(headlines: DataFrame) -> DataFrame:
 def labelled(days: DataFrame, verdict_rows: DataFrame) -> DataFrame:
     """Add each day's latest verdict as ``label``, and its ``subset``. The last fifth by date and symbol is the test."""
     labels = latest(verdict_rows, BAR_KEY).select(*BAR_KEY, F.col("increase_weights").alias("label"))
-    rows, day = materialize(days.join(labels, BAR_KEY, "left")), F.unix_date("date")
+    rows = materialize(days.join(labels, BAR_KEY, "left"))
+    day = F.unix_date("date")
     known = rows.where(F.isnotnull("label"))
 
     # Counts per day, which the calendar bounds, locate the cut; only the symbols of that day are ranked.
     counts = sorted(known.groupBy(day).count().collect())
-    n_train, is_test = sum(count for _, count in counts) * 4 // 5, F.lit(False)
+    n_train = sum(count for _, count in counts) * 4 // 5
+    is_test = F.lit(False)
     for cut_day, count in counts:
         if count > n_train:
             ranked = with_ranks(known.where(day == cut_day).select(BAR_KEY), ["date"], ["symbol"])

@@ -72,7 +72,8 @@ def watchlist_correlations(watchlists: DataFrame, returns: DataFrame, block_size
         return tile.pairs(np.ones_like(tile.corr, bool))
 
     blocks = in_blocks(watchlists.distinct(), ["watchlist_id"], "symbol", block_size)
-    tiles, key = in_tiles(with_series(blocks, pack(returns), "left")), ["watchlist_id", "tile"]
+    tiles = in_tiles(with_series(blocks, pack(returns), "left"))
+    key = ["watchlist_id", "tile"]
     return per_group(spread(tiles, key), key, every_pair, PAIR_SCHEMA).drop("tile")
 
 
@@ -89,7 +90,8 @@ def monthly_correlations(
         closes_month[:-1] = (pair[:-1] != pair[1:]) | (month[:-1] != month[1:])
         ends = np.flatnonzero(closes_month)
         ends = ends[ends - np.searchsorted(pair, pair[ends]) >= window - 1]
-        rows, days = pair[ends], day[ends[:, None] + np.arange(1 - window, 1)]
+        rows = pair[ends]
+        days = day[ends[:, None] + np.arange(1 - window, 1)]
         return {
             "symbol_a": pairs["symbol_a"].take(rows),
             "symbol_b": pairs["symbol_b"].take(rows),
@@ -129,8 +131,10 @@ def closest_peers(returns: DataFrame, n_peers: int = 5, min_days: int = MIN_SHAR
         a, b = tile.left[rows], tile.right[columns]
         if not tile.is_diagonal:
             more_columns, more_rows = best(score.T)
-            a, b = np.append(a, tile.right[more_columns]), np.append(b, tile.left[more_rows])
-            rows, columns = np.append(rows, more_rows), np.append(columns, more_columns)
+            a = np.append(a, tile.right[more_columns])
+            b = np.append(b, tile.left[more_rows])
+            rows = np.append(rows, more_rows)
+            columns = np.append(columns, more_columns)
         return tile.cells(rows, columns, a, b) | {"score": score[rows, columns]}
 
     nominees = scan_market(returns, min_days, nominate, f"{PAIR_SCHEMA}, score double")

@@ -1,0 +1,135 @@
+"""The top levels of trees whose training rows are spread over the cluster.
+
+Crowns are a small pandas table with one row per node, roots first. Besides the fields of ``Trees``, a node
+has those of its tree (``param_id``, the ``fold`` that it must not see, its ``number`` in its forest,
+``min_split`` and ``min_leaf``) and the ``levels_left`` below it. A leaf is ``open`` while it is large and
+may still be split, and ``small`` if a single task can grow the rest of it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickerloom.columns import MODEL_INPUTS
+from tickerloom.kernels.forests import poisson_draws
+from tickerloom.kernels.trees import LEAF, Trees, leaves
+from tickerloom.operators.arrow import Columns, matrix, per_batch
+
+ROWS_PER_BATCH = 100_000
+
+_BINS = 128
+# What a histogram adds up: distinct rows, their bootstrap weights, and their weighted closes.
+_SUMS = ["size", "weight", "total"]
+
+
+def bin_edges(rows: DataFrame) -> np.ndarray:
+    """Per model input, the quantiles at which a crown may split."""
+    return np.array(rows.approxQuantile(MODEL_INPUTS, [step / _BINS for step in range(1, _BINS)], 1e-3))
+
+
+def grow_crowns(rows: DataFrame, roots: pd.DataFrame, edges: np.ndarray, rows_per_branch: int) -> pd.DataFrame:
+    """Split nodes, with one pass over the rows per level, until none is open."""
+    crowns = _as_leaves(roots, 0, rows_per_branch)
+    while crowns["open"].any():
+        crowns = _with_splits(crowns, _best_splits(_histograms(rows, crowns, edges)), edges, rows_per_branch)
+    return crowns
+
+
+def routed(batch: pa.Table, crowns: pd.DataFrame, unseen: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per tree: its number, the rows that it may see (or only those it may not), and the crown leaf of each."""
+    inputs, folds = matrix(batch, MODEL_INPUTS), batch["fold"].to_numpy()
+    trees = Trees(*(crowns[name].to_numpy() for name in ("tree", "feature", "threshold", "left", "right", "value")))
+    for root in crowns.iloc[: trees.tree.max() + 1].itertuples():
+        row = np.flatnonzero((folds == root.fold) == unseen)
+        if row.size:
+            yield root.number, row, leaves(trees, inputs, np.full_like(row, root.Index), row)
+
+
+def drawn(batch: pa.Table, crowns: pd.DataFrame, kind: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per tree: the rows of its bootstrap sample that end in an ``open`` or ``small`` leaf, that leaf, their weight."""
+    wanted, hashes = crowns[kind].to_numpy(), batch["hash"].to_numpy()
+    for number, row, node in routed(batch, crowns, unseen=False):
+        weight = poisson_draws(hashes[row], number)
+        kept = np.flatnonzero(wanted[node] & (weight > 0))
+        if kept.size:
+            yield row[kept], node[kept], weight[kept].astype(float)
+
+
+def _histograms(rows: DataFrame, crowns: pd.DataFrame, edges: np.ndarray) -> DataFrame:
+    """The sums per open node, input and bin."""
+    shared = rows.sparkSession.sparkContext.broadcast(crowns)
+
+    def count_batch(batch: pa.Table) -> Iterator[Columns]:
+        closes = batch["close"].to_numpy()
+        bins = [np.searchsorted(own, batch[name].to_numpy()) for own, name in zip(edges, MODEL_INPUTS)]
+        for row, node, weight in drawn(batch, shared.value, "open"):
+            place, nodes = pd.factorize(node)
+            cells = [place * _BINS + own[row] for own in bins]
+            measures = (None, weight, weight * closes[row])
+            sums = np.array([[np.bincount(at, measure, len(nodes) * _BINS) for at in cells] for measure in measures])
+            feature, cell = np.nonzero(sums[0])
+            owner = nodes[cell // _BINS]
+            yield {
+                "node": owner,
+                "min_leaf": shared.value["min_leaf"].to_numpy()[owner],
+                "feature": feature,
+                "bin": cell % _BINS,
+                **dict(zip(_SUMS, sums[:, feature, cell])),
+            }
+
+    schema = "node bigint, min_leaf int, feature int, bin int, size double, weight double, total double"
+    partial = per_batch(rows, count_batch, schema, ROWS_PER_BATCH)
+    return partial.groupBy("node", "min_leaf", "feature", "bin").agg(*(F.sum(name).alias(name) for name in _SUMS))
+
+
+def _best_splits(histograms: DataFrame) -> pd.DataFrame:
+    """One row per open node: its sums, the input and bin at which it splits best, and the sums to the left."""
+    by_bin = Window.partitionBy("node", "feature").orderBy("bin")
+    whole = by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    left_sums = {f"left_{name}": F.sum(name).over(by_bin) for name in _SUMS}
+    node_sums = {name: F.sum(name).over(whole) for name in _SUMS}
+
+    surplus = F.col("left_total") - F.col("left_weight") * F.col("total") / F.col("weight")
+    gain = F.try_divide(surplus * surplus, F.col("left_weight") * (F.col("weight") - F.col("left_weight")))
+    allowed = F.least("left_size", F.col("size") - F.col("left_size")) >= F.col("min_leaf")
+    best = (
+        histograms.withColumns(left_sums | node_sums)
+        .withColumn("gain", F.when(allowed, gain).otherwise(0.0))
+        .withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("gain"), "feature", "bin")))
+        .where(F.col("place") == 1)
+    )
+    return best.toArrow().sort_by("node").to_pandas()
+
+
+def _with_splits(crowns: pd.DataFrame, found: pd.DataFrame, edges: np.ndarray, rows_per_branch: int) -> pd.DataFrame:
+    """Close the open nodes, giving two children to those that have a split."""
+    crowns = crowns.assign(open=False)
+    crowns.loc[found["node"], "value"] = (found["total"] / found["weight"]).to_numpy()
+    splits = found[(found["gain"] > 0) & (found["size"] >= crowns.loc[found["node"], "min_split"].to_numpy())]
+
+    parents = crowns.loc[splits["node"]]
+    left = splits[[f"left_{name}" for name in _SUMS]].to_numpy()
+    size, weight, total = np.vstack([left, splits[_SUMS].to_numpy() - left]).T
+    children = pd.concat([parents, parents]).assign(size=size, value=total / weight)
+    children = _as_leaves(children.assign(levels_left=children["levels_left"] - 1), len(crowns), rows_per_branch)
+
+    crowns.loc[parents.index, "feature"] = splits["feature"].to_numpy()
+    crowns.loc[parents.index, "threshold"] = edges[splits["feature"], splits["bin"]]
+    crowns.loc[parents.index, ["left", "right"]] = children.index.to_numpy().reshape(2, -1).T
+    return pd.concat([crowns, children])
+
+
+def _as_leaves(nodes: pd.DataFrame, first: int, rows_per_branch: int) -> pd.DataFrame:
+    """New nodes, numbered from ``first``."""
+    nodes = nodes.set_axis(first + np.arange(len(nodes)))
+    growing = nodes["levels_left"] > 0
+    fits = nodes["size"] <= rows_per_branch
+    return nodes.assign(
+        feature=LEAF, threshold=np.nan, left=nodes.index, right=nodes.index, small=growing & fits, open=growing & ~fits
+    )

@@ -17,25 +17,22 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, MODEL_INPUTS, TREE_NODES
-from tickerloom.kernels.forests import Setting, poisson_draws
-from tickerloom.kernels.trees import LEAF, Trees, grow, leaves
+from tickerloom.kernels.forests import Setting
+from tickerloom.kernels.trees import grow, leaves
 from tickerloom.operators.arrow import Columns, matrix, per_batch, per_cogroup, per_group, spread
+from tickerloom.operators.crowns import ROWS_PER_BATCH, bin_edges, drawn, grow_crowns, routed
 from tickerloom.operators.model_store import node_fields, stored_nodes, walkable
 from tickerloom.runtime import materialize
 
 NO_FOLD = -1
 ROWS_PER_BRANCH = 100_000
 
-_BINS = 128
-_ROWS_PER_BATCH = 100_000
 # Trees are grown in groves of about this many branches, which bounds the crowns that are broadcast.
 _BRANCHES_PER_GROVE = 250_000
-_HISTOGRAM_SCHEMA = "node bigint, min_leaf int, feature int, bin int, size double, weight double, total double"
 
 
 class Forest(NamedTuple):
@@ -58,21 +55,20 @@ def fit_groves(training: DataFrame, forests: Sequence[Forest], rows_per_branch:
     n_rows = training.count()
     rows_per_branch = max(rows_per_branch, n_rows // _BRANCHES_PER_GROVE)
     per_grove = max(1, _BRANCHES_PER_GROVE // math.ceil(n_rows / rows_per_branch))
-    roots = [
-        {"param_id": param_id, "fold": fold, "number": number, "levels_left": float(setting.depth)}
-        | {"min_split": setting.min_samples_split, "min_leaf": setting.min_samples_leaf}
-        for param_id, setting, fold in forests
-        for number in range(setting.n_estimators)
-    ]
+    roots = pd.DataFrame(
+        [
+            (param_id, fold, number, float(setting.depth), setting.min_samples_split, setting.min_samples_leaf)
+            for param_id, setting, fold in forests
+            for number in range(setting.n_estimators)
+        ],
+        columns=["param_id", "fold", "number", "levels_left", "min_split", "min_leaf"],
+    ).assign(size=float(n_rows), value=np.nan)
     rows = training.select(*MODEL_INPUTS, "close", "fold", _row_hash())
-    cuts = np.array(training.approxQuantile(MODEL_INPUTS, [step / _BINS for step in range(1, _BINS)], 1e-3))
+    edges = bin_edges(rows)
 
     groves = []
-    for start in range(0, len(roots), per_grove):
-        crowns = pd.DataFrame(roots[start : start + per_grove]).rename_axis("tree").reset_index()
-        crowns = _as_leaves(crowns.assign(size=float(n_rows), value=np.nan), 0, rows_per_branch)
-        while crowns["open"].any():
-            crowns = _with_splits(crowns, _best_splits(rows, crowns, cuts), cuts, rows_per_branch)
+    for _, planted in roots.groupby(roots.index // per_grove):
+        crowns = grow_crowns(rows, planted.assign(tree=range(len(planted))), edges, rows_per_branch)
         groves.append(Grove(crowns, materialize(_grow_branches(rows, crowns))))
     return groves
 
@@ -116,76 +112,13 @@ def from_tables(crowns: DataFrame, branches: DataFrame) -> list[Grove]:
     return [Grove(crowns.where(part).orderBy("node").toArrow().to_pandas(), branches.where(part)) for part in parts]
 
 
-def _as_leaves(nodes: pd.DataFrame, first: int, rows_per_branch: int) -> pd.DataFrame:
-    """Number new crown nodes. Each gets a branch if it is small, stays open if it is large, or is final."""
-    nodes = nodes.set_axis(first + np.arange(len(nodes)))
-    small = nodes["size"] <= rows_per_branch
-    is_open = ~small & (nodes["levels_left"] > 0)
-    return nodes.assign(feature=LEAF, threshold=np.nan, left=nodes.index, right=nodes.index, small=small, open=is_open)
-
-
-def _with_splits(crowns: pd.DataFrame, found: pd.DataFrame, cuts: np.ndarray, rows_per_branch: int) -> pd.DataFrame:
-    """Close the open nodes, giving two children to those that have a split."""
-    crowns = crowns.assign(open=False)
-    crowns.loc[found["node"], "value"] = (found["total"] / found["weight"]).to_numpy()
-    splits = found[(found["gain"] > 0) & (found["size"] >= crowns.loc[found["node"], "min_split"].to_numpy())]
-    parents = crowns.loc[splits["node"]]
-    left = splits[["left_size", "left_weight", "left_total"]].to_numpy()
-    size, weight, total = np.vstack([left, splits[["size", "weight", "total"]].to_numpy() - left]).T
-    children = pd.concat([parents, parents]).assign(size=size, value=total / weight)
-    children = _as_leaves(children.assign(levels_left=children["levels_left"] - 1), len(crowns), rows_per_branch)
-
-    crowns.loc[parents.index, "feature"] = splits["feature"].to_numpy()
-    crowns.loc[parents.index, "threshold"] = cuts[splits["feature"], splits["bin"]]
-    crowns.loc[parents.index, ["left", "right"]] = children.index.to_numpy().reshape(2, -1).T
-    return pd.concat([crowns, children])
-
-
-def _best_splits(rows: DataFrame, crowns: pd.DataFrame, cuts: np.ndarray) -> pd.DataFrame:
-    """One row per open node: its totals, and the input and bin at which it splits best."""
-    shared = rows.sparkSession.sparkContext.broadcast(crowns)
-
-    def histograms(batch: pa.Table) -> Iterator[Columns]:
-        x, labels = matrix(batch, MODEL_INPUTS), batch["close"].to_numpy()
-        bins = [np.searchsorted(own_cuts, values) for own_cuts, values in zip(cuts, x.T)]
-        for row, node, weight in _drawn(batch, x, shared, "open"):
-            place, nodes = pd.factorize(node)
-            cells = [place * _BINS + own_bins[row] for own_bins in bins]
-            measures = (None, weight, weight * labels[row])
-            sums = np.array([[np.bincount(at, measure, len(nodes) * _BINS) for at in cells] for measure in measures])
-            feature, cell = np.nonzero(sums[0])
-            owner = nodes[cell // _BINS]
-            where = {"node": owner, "min_leaf": shared.value["min_leaf"].to_numpy()[owner], "feature": feature}
-            yield where | {"bin": cell % _BINS} | dict(zip(("size", "weight", "total"), sums[:, feature, cell]))
-
-    names, by_bin = ["size", "weight", "total"], Window.partitionBy("node", "feature").orderBy("bin")
-    whole = by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    surplus = F.col("left_total") - F.col("left_weight") * F.col("total") / F.col("weight")
-    allowed = F.least("left_size", F.col("size") - F.col("left_size")) >= F.col("min_leaf")
-    gain = F.try_divide(surplus * surplus, F.col("left_weight") * (F.col("weight") - F.col("left_weight")))
-    best = (
-        per_batch(rows, histograms, _HISTOGRAM_SCHEMA, _ROWS_PER_BATCH)
-        .groupBy("node", "min_leaf", "feature", "bin")
-        .agg(*(F.sum(name).alias(name) for name in names))
-        .withColumns(
-            {f"left_{name}": F.sum(name).over(by_bin) for name in names}
-            | {name: F.sum(name).over(whole) for name in names}
-        )
-        .withColumn("gain", F.when(allowed, gain).otherwise(0.0))
-        .withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("gain"), "feature", "bin")))
-        .where(F.col("place") == 1)
-        .toArrow()
-    )
-    shared.destroy()
-    return best.sort_by("node").to_pandas()
-
-
 def _grow_branches(rows: DataFrame, crowns: pd.DataFrame) -> DataFrame:
+    """The subtree below each small crown leaf. Rows travel in parcels, one per batch and leaf."""
     shared = rows.sparkSession.sparkContext.broadcast(crowns)
 
     def parcels(batch: pa.Table) -> Iterator[Columns]:
         known = matrix(batch, [*MODEL_INPUTS, "close"])
-        for row, node, weight in _drawn(batch, matrix(batch, MODEL_INPUTS), shared, "small"):
+        for row, node, weight in drawn(batch, shared.value, "small"):
             order, nodes, offsets = _by_node(node)
             numbers = np.column_stack([known[row[order]], weight[order]])
             yield {"node": nodes, "numbers": pa.array([part.tobytes() for part in np.split(numbers, offsets[1:-1])])}
@@ -193,10 +126,12 @@ def _grow_branches(rows: DataFrame, crowns: pd.DataFrame) -> DataFrame:
     def branch(parts: pa.Table) -> Columns:
         node = shared.value.iloc[parts["node"][0].as_py()]
         numbers = np.frombuffer(b"".join(parts["numbers"].to_pylist())).reshape(-1, len(MODEL_INPUTS) + 2)
-        x, labels, draws = numbers[:, :-2], numbers[:, -2], numbers[None, :, -1].astype(np.int64)
+        x = numbers[:, :-2]
+        labels = numbers[:, -2]
+        draws = numbers[None, :, -1].astype(np.int64)
         return {"nodes": stored_nodes(grow(x, labels, draws, node["levels_left"], node["min_split"], node["min_leaf"]))}
 
-    dealt = spread(per_batch(rows, parcels, "node bigint, numbers binary", _ROWS_PER_BATCH), ["node"])
+    dealt = spread(per_batch(rows, parcels, "node bigint, numbers binary", ROWS_PER_BATCH), ["node"])
     return per_group(dealt, ["node"], branch, f"nodes {TREE_NODES}")
 
 
@@ -208,9 +143,9 @@ def _votes(grove: Grove, rows: DataFrame) -> DataFrame:
 
     def parcels(batch: pa.Table) -> Iterator[Columns]:
         records = batch.select(carried).to_struct_array().combine_chunks()
-        for _, row, node in _routed(batch, matrix(batch, MODEL_INPUTS), shared, unseen=True):
+        for _, row, node in routed(batch, shared.value, unseen=True):
             order, nodes, offsets = _by_node(node)
-            # The rows of a large leaf need no branch, so each batch keeps its own apart.
+            # A leaf without a branch may hold any number of rows, so each batch keeps its own apart.
             part = np.where(shared.value["small"].to_numpy()[nodes], 0, batch["hash"][0].as_py())
             yield {"node": nodes, "part": part, "rows": pa.ListArray.from_arrays(offsets, records.take(row[order]))}
 
@@ -226,7 +161,7 @@ def _votes(grove: Grove, rows: DataFrame) -> DataFrame:
         return forest | {name: records[name] for name in shown} | {"vote": values}
 
     schema = f"node bigint, part bigint, rows array<{rows.select(carried).schema.simpleString()}>"
-    dealt = per_batch(rows.select(*carried, "fold", _row_hash()), parcels, schema, _ROWS_PER_BATCH)
+    dealt = per_batch(rows.select(*carried, "fold", _row_hash()), parcels, schema, ROWS_PER_BATCH)
     branches = grove.branches.select("node", F.lit(0).cast("bigint").alias("part"), *node_fields())
     result = "param_id bigint, fold int, symbol string, date date, close double, vote double"
     return per_cogroup(spread(dealt, key), spread(branches, key), key, vote, result)
@@ -234,30 +169,3 @@ def _votes(grove: Grove, rows: DataFrame) -> DataFrame:
 
 def _row_hash() -> Column:
     return F.xxhash64(F.lit("bootstrap"), *BAR_KEY).alias("hash")
-
-
-def _routed(batch: pa.Table, x: np.ndarray, crowns: Broadcast, unseen: bool) -> Iterator[tuple]:
-    """Per tree: its number, the rows that it may see (or only those it may not), and the crown leaf of each."""
-    nodes, folds = crowns.value, batch["fold"].to_numpy()
-    trees = Trees(*(nodes[name].to_numpy() for name in ("tree", "feature", "threshold", "left", "right", "value")))
-    for root in nodes.iloc[: trees.tree.max() + 1].itertuples():
-        row = np.flatnonzero((folds == root.fold) == unseen)
-        if row.size:
-            yield root.number, row, leaves(trees, x, np.full_like(row, root.Index), row)
-
-
-def _drawn(batch: pa.Table, x: np.ndarray, crowns: Broadcast, kind: str) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per tree: the rows of its bootstrap sample that end in a leaf of this kind, with that leaf and their weight."""
-    wanted, hashes = crowns.value[kind].to_numpy(), batch["hash"].to_numpy()
-    for number, row, node in _routed(batch, x, crowns, unseen=False):
-        weight = poisson_draws(hashes[row], number)
-        kept = np.flatnonzero(wanted[node] & (weight > 0))
-        if kept.size:
-            yield row[kept], node[kept], weight[kept].astype(float)
-
-
-def _by_node(node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that groups rows by node, the nodes that occur, and the bounds of their groups."""
-    order = np.argsort(node, kind="stable")
-    starts = np.flatnonzero(np.diff(node[order], prepend=-1))
-    return order, node[order[starts]], np.append(starts, len(node))

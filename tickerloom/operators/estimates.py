@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.columns import POSITION_KEY
@@ -64,7 +64,9 @@ def estimated_risk(
     """
     weightings = weightings or {"": "weight"}
     mirrored = F.when(F.col("symbol_a") == F.col("symbol_b"), 0.0).otherwise(F.col("lower"))
-    sums, products, figures = [F.count("*").alias("n_members")], [_cell_count()], []
+    sums = [F.count("*").alias("n_members")]
+    products = [_cell_count()]
+    figures = []
     for prefix, weight in weightings.items():
         expected, variance = f"{prefix}expected_return", f"{prefix}variance"
         sums.append(complete_sum(F.col(weight) * F.col("mu")).alias(expected))
@@ -78,6 +80,6 @@ def estimated_risk(
     return returns.join(variances, "portfolio_id", "left").select("portfolio_id", *figures)
 
 
-def _cell_count():
+def _cell_count() -> Column:
     off_diagonal = F.when(F.col("symbol_a") != F.col("symbol_b"), F.col("lower"))
     return (F.count("upper") + F.count(off_diagonal)).alias("n_cells")

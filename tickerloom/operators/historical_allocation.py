@@ -73,7 +73,8 @@ def quarterly_backtest(
     def optimize_quarters(members: pa.Table) -> Columns:
         calendar, series = align(members.sort_by("symbol")["series"])
         shared = ~np.isnan(series).any(axis=0)
-        series, months = series[:, shared], calendar[shared].astype("datetime64[M]")
+        series = series[:, shared]
+        months = calendar[shared].astype("datetime64[M]")
         quarters, starts, lengths = np.unique(months - months.astype(int) % 3, return_index=True, return_counts=True)
         hhi, earned = np.full((2, len(quarters)), np.nan)
         for place in np.flatnonzero((starts >= min_days) & (starts > len(series))):
@@ -81,7 +82,8 @@ def quarterly_backtest(
             cov = _covariance(past, periods_per_year)
             if cov is not None:
                 weights = max_sharpe(cov, periods_per_year * past.mean(axis=1) - risk_free_rate).weights
-                hhi[place], earned[place] = weights @ weights, np.prod(1 + weights @ ahead[:, : lengths[place]]) - 1
+                hhi[place] = weights @ weights
+                earned[place] = np.prod(1 + weights @ ahead[:, : lengths[place]]) - 1
         return {"quarter_start": quarters.astype("datetime64[D]"), "hhi": hhi, "optimal_return": earned}
 
     n_train = F.sum("n_days").over(Window.partitionBy("portfolio_id").orderBy("quarter_start")) - F.col("n_days")

@@ -54,7 +54,8 @@ def walkable(part: pa.Table) -> tuple[Trees, np.ndarray]:
     lengths = pc.list_value_length(part["value"]).fill_null(0).to_numpy()
     name, threshold, left, right, value = (pc.list_flatten(part[field]) for field in _WALKED_FIELDS)
     ends, dead_end = np.cumsum(lengths), lengths.sum()
-    node, tree = np.arange(dead_end), np.repeat(np.arange(len(lengths)), lengths)
+    node = np.arange(dead_end)
+    tree = np.repeat(np.arange(len(lengths)), lengths)
 
     feature = pc.index_in(name, pa.array(MODEL_INPUTS)).fill_null(LEAF).to_numpy()
     threshold, value = threshold.to_numpy(), value.to_numpy()
@@ -109,7 +110,8 @@ def predict(
     if not has_group_over(trees, ["symbol"], trees_per_task):
         votes = vote(asked, trees, ["symbol"])
     else:
-        blocks, key = in_blocks(trees, ["symbol"], "tree_id", trees_per_task), ["symbol", "block"]
+        blocks = in_blocks(trees, ["symbol"], "tree_id", trees_per_task)
+        key = ["symbol", "block"]
         copies = lookup(blocks.select(key).distinct(), asked, ["symbol"], rows_per_task=HISTORIES_PER_TASK)
         merges = {"n_trees": F.sum, "total": F.sum, "lowest": F.min, "highest": F.max}
         votes = vote(copies, blocks, key).groupBy(carried).agg(*(how(name).alias(name) for name, how in merges.items()))
@@ -134,7 +136,8 @@ def with_model_age(rows: DataFrame, trees: DataFrame) -> DataFrame:
 def maintenance_actions(features: DataFrame, trees: DataFrame, stale_after: int = _STALE_AFTER_ROWS) -> DataFrame:
     """Per symbol: its ``n_new`` rows since training, and whether its forest is created, replaced, kept or skipped."""
     unseen = F.isnotnull("date") & (F.isnull("trained_through") | (F.col("date") > F.col("trained_through")))
-    n_new, has_trees = F.count_if(unseen), F.isnotnull("trained_through")
+    n_new = F.count_if(unseen)
+    has_trees = F.isnotnull("trained_through")
     action = F.when(has_trees, F.when(n_new >= stale_after, "replaced").otherwise("kept")).otherwise(
         F.when(n_new >= MIN_ROWS, "created").otherwise("skipped")
     )

@@ -24,7 +24,9 @@ def medians(rows: DataFrame, periods: Sequence[str], column: str, name: str) ->
     for each. A quantile sketch first finds a narrow band around each median. Values outside the band
     are only counted, so that about one value in a thousand reaches the task that finishes a period.
     """
-    periods, value, infinity = list(periods), F.col(column), float("inf")
+    periods = list(periods)
+    value = F.col(column)
+    infinity = float("inf")
     known = rows.select(*periods, column).where(value.isNotNull())
     bands = known.groupBy(periods).agg(F.percentile_approx(value, _MEDIAN_BAND, _SKETCH_ACCURACY).alias("band"))
     banded = F.when(value < F.col("band")[0], -infinity).when(value > F.col("band")[1], infinity).otherwise(value)

@@ -92,7 +92,8 @@ def _alike(threshold: float) -> Column:
     n_opposed = bit_count("a.moved_{0} & b.moved_{0} & (a.rose_{0} ^ b.rose_{0})")
 
     agreement = _agreement(threshold)
-    edge, closeness = agreement - 0.5, F.abs(n_parted - _BITS // 2) / _BITS
+    edge = agreement - 0.5
+    closeness = F.abs(n_parted - _BITS // 2) / _BITS
     in_step = F.abs(n_opposed - n_days * 0.5) >= n_days * edge - _MARGIN * F.sqrt(n_days * agreement * (1 - agreement))
     return (closeness >= edge * 2 / 3) & ((closeness >= edge) | in_step)
 

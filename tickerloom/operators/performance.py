@@ -105,7 +105,8 @@ def covariance_cells(
         limits = [members["shared"][:1]] if members["is_large"][0].as_py() else []
         _, series, *limit = align(members["series"], *limits)
         series = series[:, ~np.isnan(np.vstack([series, *limit])).any(axis=0)]
-        on_left, on_right = members["on_left"].to_numpy(), members["on_right"].to_numpy()
+        on_left = members["on_left"].to_numpy()
+        on_right = members["on_right"].to_numpy()
         a, b = np.nonzero(np.outer(on_left, on_right) | np.outer(on_right, on_left))
         n_days, cov = series.shape[1], None
         if n_days > 1:
@@ -116,11 +117,13 @@ def covariance_cells(
 
     blocks = in_blocks(positions.select(POSITION_KEY), ["portfolio_id"], "symbol", block_size)
     blocks = blocks.withColumn("is_large", F.col("n_blocks") > 1)
-    members, of_large = with_series(blocks, packed, "left"), blocks.where("is_large").select(POSITION_KEY)
+    members = with_series(blocks, packed, "left")
+    of_large = blocks.where("is_large").select(POSITION_KEY)
     if not of_large.isEmpty():
         shared = pack(shared_days(of_large, packed, F.avg("ret").alias("ret")), "portfolio_id")
         members = lookup(members, shared.toDF("portfolio_id", "shared"), ["portfolio_id"], "left", HISTORIES_PER_TASK)
-    key, schema = ["portfolio_id", "tile"], "symbol_a string, symbol_b string, n_days bigint, cov double"
+    key = ["portfolio_id", "tile"]
+    schema = "symbol_a string, symbol_b string, n_days bigint, cov double"
     return per_group(spread(in_tiles(members), key), key, cells, schema).drop("tile")
 
 

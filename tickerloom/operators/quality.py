@@ -39,7 +39,8 @@ def fault_counts(prices: DataFrame) -> DataFrame:
 
 def feed_differences(prices: DataFrame) -> DataFrame:
     """Per symbol: the days that each of the two feeds covers, and how far their closes disagree."""
-    from_a, from_b = F.col("source_rank") == 0, F.col("source_rank") == 1
+    from_a = F.col("source_rank") == 0
+    from_b = F.col("source_rank") == 1
     close_a, close_b = (F.max(F.when(feed, F.col("close"))) for feed in (from_a, from_b))
     days = (
         winning_rows(typed_rows(prices.where(from_a | from_b)), [*BAR_KEY, "source_rank"])

@@ -82,7 +82,8 @@ def unanswered(headlines: DataFrame, replies: DataFrame) -> DataFrame:
 
 def monthly_agreement(scores: DataFrame, verdict_rows: DataFrame) -> DataFrame:
     """Per month: how often the word list's daily ``scores`` and the chat model say to increase weights."""
-    by_lexicon, by_model = passes_gate(F.col("summary")), F.col("increase_weights")
+    by_lexicon = passes_gate(F.col("summary"))
+    by_model = F.col("increase_weights")
     return (
         scores.join(latest(verdict_rows, BAR_KEY), BAR_KEY)
         .groupBy(F.trunc("date", "month").alias("month_start"))

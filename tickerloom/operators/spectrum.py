@@ -72,5 +72,6 @@ def eigenpairs(
             kept = mixes[:, nearest[: len(values) // 2]]
             basis, images = basis @ kept, images @ kept
         block = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]
-        basis, images = np.hstack([basis, block]), np.hstack([images, multiply(block)])
+        basis = np.hstack([basis, block])
+        images = np.hstack([images, multiply(block)])
     raise ArithmeticError(f"Eigenvalues of a matrix of size {size} did not converge")

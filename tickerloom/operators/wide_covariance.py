@@ -45,7 +45,8 @@ class WideCovariance:
         momentum = 1 - 2 / (np.sqrt(condition) + 1)
         y = ahead = nearest_allowed(reward / self.largest, cap)
         for _ in range(int(100 * np.sqrt(condition))):
-            previous, y = y, nearest_allowed(ahead - (self._times(ahead) - reward) / self.largest, cap)
+            previous = y
+            y = nearest_allowed(ahead - (self._times(ahead) - reward) / self.largest, cap)
             if condition * np.linalg.norm(y - ahead) <= _TOLERANCE * y.sum():
                 return Solution(y)
             ahead = y + momentum * (y - previous)

@@ -23,7 +23,8 @@ def max_sharpe_weights(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, risk_free_rate: float = RISK_FREE_RATE
 ) -> DataFrame:
     """The long-only weights with the highest Sharpe ratio for every portfolio, from the supplied estimates."""
-    objective, output = allocation.best_sharpe(risk_free_rate), Output(spark, output_dir)
+    objective = allocation.best_sharpe(risk_free_rate)
+    output = Output(spark, output_dir)
     solved = _optimize(_members(spark, input_dir), objective, input_dir, output, "max_sharpe")
     solvable = F.isnotnull("optimal_weight").alias("solvable")
     return solved.select(*POSITION_KEY, solvable, "optimal_weight", reached_sharpe(risk_free_rate).alias("sharpe"))
@@ -37,7 +38,8 @@ def hhi_capped_weights(
     hhi_multiple: float = 2.0,
 ) -> DataFrame:
     """The highest-Sharpe weights whose concentration is at most ``hhi_multiple`` times the least possible."""
-    objective, output = allocation.best_sharpe_within(hhi_multiple, risk_free_rate), Output(spark, output_dir)
+    objective = allocation.best_sharpe_within(hhi_multiple, risk_free_rate)
+    output = Output(spark, output_dir)
     solved = _optimize(_members(spark, input_dir), objective, input_dir, output, "hhi_capped")
     return solved.select(*POSITION_KEY, "optimal_weight", "hhi", reached_sharpe(risk_free_rate).alias("sharpe"))
 
@@ -56,7 +58,8 @@ def walk_forward_allocation(
     periods_per_year: int = PERIODS_PER_YEAR,
 ) -> DataFrame:
     """What re-optimizing each portfolio every quarter on past returns would have earned, against equal weights."""
-    positions, packed = read_positions(spark, input_dir), read_histories(spark, input_dir)
+    positions = read_positions(spark, input_dir)
+    packed = read_histories(spark, input_dir)
     return historical_allocation.quarterly_backtest(positions, packed, risk_free_rate, periods_per_year)
 
 

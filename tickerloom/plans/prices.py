@@ -16,7 +16,8 @@ def scan_prices(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def dedup_bars(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """One bar per symbol and day. Writes ``bars``, and the rows with invalid dates to ``undated_prices``."""
-    prices, output = read_input(spark, input_dir, "stock_prices"), Output(spark, output_dir)
+    prices = read_input(spark, input_dir, "stock_prices")
+    output = Output(spark, output_dir)
     clean, _ = concurrently(
         spark,
         lambda: output.publish("bars", bars.daily_bars(prices)),

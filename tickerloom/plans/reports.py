@@ -27,8 +27,10 @@ def risk_report(
 
     Writes ``risk_report``, ``feature_correlation``, and ``unsolved_portfolios`` with the reason for each.
     """
-    output, rates = Output(spark, output_dir), (risk_free_rate, periods_per_year)
-    bars, positions = materialize(read_bars(spark, input_dir)), read_positions(spark, input_dir)
+    output = Output(spark, output_dir)
+    rates = (risk_free_rate, periods_per_year)
+    bars = materialize(read_bars(spark, input_dir))
+    positions = read_positions(spark, input_dir)
 
     def report() -> DataFrame:
         packed = materialize(pack(indicators.known_returns(bars)))
@@ -57,7 +59,8 @@ def portfolio_review(
     Writes the tables of ``forecast_and_decide``, ``feature_correlation``, ``recommended_weights``,
     ``optimal_weights`` and ``portfolio_review``. A restart reuses those that are complete.
     """
-    output, rates = Output(spark, output_dir), (risk_free_rate, periods_per_year)
+    output = Output(spark, output_dir)
+    rates = (risk_free_rate, periods_per_year)
     label = fingerprint(spark, input_dir, ["stock_prices", "forest_grid", "sentiment_replies", "holdings"], *rates)
     stage = output.stages(label)
 

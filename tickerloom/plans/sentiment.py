@@ -55,7 +55,8 @@ def hosted_sentiment_summaries(
     if table.exists():
         due = chat.same_requests(requests, table.read().where(F.isnull("error")), "left_anti")
     for wave in in_waves(due, REQUEST_KEY, _REQUESTS_PER_TASK_AND_WAVE):
-        answers, label = materialize(chat.ask(spread(wave, REQUEST_KEY), model)), uuid4().hex
+        answers = materialize(chat.ask(spread(wave, REQUEST_KEY), model))
+        label = uuid4().hex
         if model is not chat.dry_run_model:
             output.table("sentiment_replies").append(chat.as_replies(answers), label)
         table.upsert(answers, label)
@@ -92,7 +93,8 @@ def sentiment_classifier(spark: SparkSession, input_dir: str, output_dir: str |
 
     Writes the model ``sentiment_classifier`` and the table ``classified_news``.
     """
-    output, days = Output(spark, output_dir), classifier.daily_words(read_headlines(spark, input_dir))
+    output = Output(spark, output_dir)
+    days = classifier.daily_words(read_headlines(spark, input_dir))
     days = classifier.labelled(days, read_verdicts(spark, input_dir))
     model = classifier.fit_classifier(days.where(F.col("subset") == "train"))
     output.save_model("sentiment_classifier", model)

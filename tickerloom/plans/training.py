@@ -91,7 +91,8 @@ def forest_fit_per_symbol(spark: SparkSession, input_dir: str, output_dir: str |
 
     Writes ``untuned_trees``, ``untuned_predictions`` and ``unfitted_symbols``.
     """
-    output, split = Output(spark, output_dir), materialize(_split(spark, input_dir))
+    output = Output(spark, output_dir)
+    split = materialize(_split(spark, input_dir))
     output.publish("unfitted_symbols", splits.too_short(read_input(spark, input_dir, "stock_prices"), split))
     trees = output.publish("untuned_trees", forests.fit_forests(split, Setting()))
     scored = model_store.predict(split, trees, keep=["is_test"])
@@ -120,7 +121,8 @@ def full_grid_search(spark: SparkSession, input_dir: str, output_dir: str | None
 
     Writes ``grid_scores`` wave by wave. A restart on the same prices scores only the symbols not in it yet.
     """
-    table, label = Output(spark, output_dir).table("grid_scores"), fingerprint(spark, input_dir, ["stock_prices"])
+    table = Output(spark, output_dir).table("grid_scores")
+    label = fingerprint(spark, input_dir, ["stock_prices"])
     started = any(written.startswith(label) for written in table.labels()[-1:])
     due = splits.trainable(_split(spark, input_dir))
     if started:
@@ -140,7 +142,8 @@ def forest_fit_pooled(spark: SparkSession, input_dir: str, output_dir: str | Non
 
     Writes the model ``pooled_forest`` and the tables ``pooled_importances`` and ``pooled_predictions``.
     """
-    output, split = Output(spark, output_dir), materialize(_split(spark, input_dir))
+    output = Output(spark, output_dir)
+    split = materialize(_split(spark, input_dir))
     training = split.where(~F.col("is_test"))
     if training.isEmpty():
         scored = split.withColumn("prediction", F.lit(None).cast("double"))
@@ -157,9 +160,11 @@ def pooled_grid_search(spark: SparkSession, input_dir: str, output_dir: str | No
 
     Writes ``pooled_scores``, and the refitted model as ``pooled_crowns`` and ``pooled_branches``.
     """
-    output, grid = Output(spark, output_dir), read_grid(spark, input_dir)
+    output = Output(spark, output_dir)
+    grid = read_grid(spark, input_dir)
     split = materialize(_split(spark, input_dir))
-    training, held_out = split.where(~F.col("is_test")), split.where("is_test")
+    training = split.where(~F.col("is_test"))
+    held_out = split.where("is_test")
     n_train, n_test = training.count(), held_out.count()
 
     cv_mse, test_mse = deep_forest.cross_validate(training, grid), {}

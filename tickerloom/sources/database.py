@@ -52,7 +52,8 @@ class PriceDatabase:
         which a line's position tells such repeats from real ones, and one statement moves the rows over.
         """
         spark, rows = lines.sparkSession, good_rows(lines, "line_no")
-        staging, columns = f"staged_prices_{uuid4().hex[:16]}", ", ".join(self._quoted(spark, *BAR, *ORIGIN))
+        staging = f"staged_prices_{uuid4().hex[:16]}"
+        columns = ", ".join(self._quoted(spark, *BAR, *ORIGIN))
         self._write(rows.drop("line_no").limit(0), self.table, "append")
         self._write(rows, staging, "errorifexists")
         try:
@@ -73,7 +74,8 @@ class PriceDatabase:
         )
         # A database may ignore case or trailing spaces when it applies the filter; comparing bytes does not.
         exact = F.col("symbol").cast("binary")
-        wanted, found = symbols.select(exact.alias("exact")).distinct(), for_symbols(stored, symbols)
+        wanted = symbols.select(exact.alias("exact")).distinct()
+        found = for_symbols(stored, symbols)
         matched = broadcast_lookup(found.withColumn("exact", exact), wanted, ["exact"], "left_semi", BROADCAST_ROWS)
         return matched.select(*BAR, *ORIGIN)
 

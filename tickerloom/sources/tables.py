@@ -12,7 +12,10 @@ from pyspark.sql.types import StructType
 from tickerloom.sources import commits
 
 # Kinds of commit. A fold is an upsert that also holds all earlier ones.
-_REPLACE, _APPEND, _UPSERT, _FOLD = "replace", "append", "upsert", "fold"
+_REPLACE = "replace"
+_APPEND = "append"
+_UPSERT = "upsert"
+_FOLD = "fold"
 _MAX_PENDING_UPSERTS = 8
 _MAX_PENDING_SHARE = 0.25
 _WRITE_OPTIONS = {
@@ -112,7 +115,8 @@ class Table:
     def _layers(self) -> tuple[list[str], list[str]]:
         """The paths of the plain rows, and those of the upserts over them, oldest first."""
         plain = f"{self.path}.parquet"
-        base, pending = [plain] if commits.file_statuses(self.spark, plain) else [], []
+        base = [plain] if commits.file_statuses(self.spark, plain) else []
+        pending = []
         for commit in commits.finished(self.spark, self.path):
             if commit.kind == _REPLACE:
                 base, pending = [commit.path], []

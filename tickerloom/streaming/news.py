@@ -27,7 +27,8 @@ def stream_headline_sentiment(
 
     Redeliveries count once. Headlines received more than two days after their date go to ``late_headlines``.
     """
-    output, lexicon = Output(spark, output_dir), read_input(spark, input_dir, "lexicon")
+    output = Output(spark, output_dir)
+    lexicon = read_input(spark, input_dir, "lexicon")
     windows = output.table("weekly_sentiment", _WINDOW_KEY, order="window_start")
     seen = output.table("weekly_sentiment_headlines", order="date")
     late = F.datediff(F.col("received_at").cast("date"), "date") > _LATE_AFTER_DAYS
@@ -60,8 +61,10 @@ def stream_decisions(
 
     Unusable replies are appended to ``unusable_replies``.
     """
-    output, positions = Output(spark, output_dir), read_positions(spark, input_dir)
-    signals, standing = output.table("position_signals", POSITION_KEY), output.table("standing_verdicts", ["symbol"])
+    output = Output(spark, output_dir)
+    positions = read_positions(spark, input_dir)
+    signals = output.table("position_signals", POSITION_KEY)
+    standing = output.table("standing_verdicts", ["symbol"])
 
     def update_signals(rows: DataFrame, label: str) -> None:
         newer = replies.latest(replies.verdicts(rows))

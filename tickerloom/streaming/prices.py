@@ -19,7 +19,8 @@ def stream_collect_prices(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Load feed responses as they arrive into the tables of ``collect_prices``, and return the load log."""
-    output, stream = Output(spark, output_dir), stream_input(spark, input_dir, "feed_responses", pace.files_per_batch)
+    output = Output(spark, output_dir)
+    stream = stream_input(spark, input_dir, "feed_responses", pace.files_per_batch)
     return run(stream, lambda rows, label: append_load(rows, output, label), output, output.table(LOAD_LOG), pace)
 
 
