@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same, expected
 from tickerloom.operators import bars, correlation, headlines, model_store, ordering, performance
 from tickerloom.operators.arrow import small_frame
-from tickerloom.operators.clusters import connected_components
+from tickerloom.operators.components import connected_components
 from tickerloom.operators.skew import lookup
 from tickerloom.plans.inputs import read_features, read_headlines, read_histories, read_positions, read_returns
 from tickerloom.runtime import task_count

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.statistics import herfindahl
-from tickerloom.operators.arrow import Columns, per_slice
+from tickerloom.operators.arrow import Columns
+from tickerloom.operators.components import connected_components, stars
 from tickerloom.operators.correlation import MIN_SHARED_DAYS, STRONG, Tile, scan_market
-from tickerloom.operators.skew import ROWS_PER_TASK, lookup
+from tickerloom.operators.skew import lookup
 from tickerloom.runtime import materialize
 
 _EDGE = "larger string, smaller string"
@@ -26,30 +25,11 @@ def linked_symbols(returns: DataFrame, threshold: float = STRONG, min_days: int
 
     def spanning_edges(tile: Tile) -> Columns:
         rows, columns = np.nonzero((tile.n_days >= min_days) & (tile.corr >= threshold))
-        return _stars(tile.symbols, tile.left[rows], tile.right[columns])
+        return stars(tile.symbols, tile.left[rows], tile.right[columns])
 
     return connected_components(scan_market(returns, min_days, spanning_edges, _EDGE)).toDF("symbol", "cluster_symbol")
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Rewire edges from ``larger`` to ``smaller`` nodes until each points at the smallest of its component.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which shorten chains geometrically. Few enough edges are finished in a task.
-    """
-
-    def finish(rows: pa.Table) -> Columns:
-        nodes = pa.chunked_array(rows["larger"].chunks + rows["smaller"].chunks).unique().sort()
-        return _stars(nodes, *(pc.index_in(rows[end], nodes).to_numpy() for end in ("larger", "smaller")))
-
-    edges = materialize(edges.select("larger", "smaller").distinct())
-    while edges.count() > edges_per_task:
-        if _are_stars(edges):
-            return edges
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return materialize(per_slice(edges.coalesce(1), finish, _EDGE, edges_per_task))
-
-
 def with_cluster(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add the ``cluster_symbol`` of each row's symbol; an unlinked symbol is its own."""
     return lookup(rows, links, ["symbol"], "left").withColumn("cluster_symbol", F.coalesce("cluster_symbol", "symbol"))
@@ -76,36 +56,3 @@ def concentration_by_cluster(positions: DataFrame, links: DataFrame) -> DataFram
         herfindahl("stake").alias("cluster_hhi"),
         F.max("stake").alias("max_cluster_weight"),
     )
-
-
-def _stars(nodes: pa.Array, a: np.ndarray, b: np.ndarray) -> Columns:
-    """An edge from each of the sorted ``nodes`` to the smallest that the links ``a``-``b`` connect it with."""
-    smallest = np.arange(len(nodes))
-    while (smallest[a] != smallest[b]).any():
-        np.minimum.at(smallest, np.maximum(smallest[a], smallest[b]), np.minimum(smallest[a], smallest[b]))
-        while (smallest != smallest[smallest]).any():
-            smallest = smallest[smallest]
-    linked = np.flatnonzero(smallest != np.arange(len(nodes)))
-    return {"larger": nodes.take(linked), "smaller": nodes.take(smallest[linked])}
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points somewhere has no other edge."""
-    ends = edges.unpivot([], ["larger", "smaller"], "end", "node")
-    nodes = ends.groupBy("node").agg(F.bool_or(F.col("end") == "larger").alias("points"), F.count("*").alias("degree"))
-    return nodes.where(F.col("points") & (F.col("degree") > 1)).isEmpty()
-
-
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("larger").agg(F.min("smaller").alias("smallest"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    onward = lookup(edges, _smallest_neighbours(edges).toDF("smaller", "smallest"), ["smaller"], "left")
-    return onward.select("larger", F.coalesce("smallest", "smaller").alias("smaller")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    node = F.when(F.col("smaller") == F.col("smallest"), F.col("larger")).otherwise(F.col("smaller"))
-    gathered = lookup(edges, _smallest_neighbours(edges), ["larger"])
-    return gathered.select(node.alias("larger"), F.col("smallest").alias("smaller")).distinct()

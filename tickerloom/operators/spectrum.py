@@ -12,10 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickerloom.operators.arrow import Columns, per_group, slices
+from tickerloom.operators.arrow import slices
+from tickerloom.operators.totals import vector_total
 
 _NUMBERS_PER_PASS = 2**20
-_NUMBERS_PER_PIECE = 2**14
 _PASSES_PER_RESTART = 8
 _MAX_PASSES = 2_000
 _RESIDUAL = 1e-10
@@ -24,28 +24,15 @@ _RESIDUAL = 1e-10
 def distributed_product(
     rows: DataFrame, add_part: Callable[[pa.Table, np.ndarray, np.ndarray], None], vectors: np.ndarray
 ) -> np.ndarray:
-    """The matrix times ``vectors``, where ``add_part(rows, vectors, total)`` adds the share of some rows.
+    """The matrix times ``vectors``, where ``add_part(rows, vectors, total)`` adds the share of some rows."""
 
-    Each task sums its own rows. The sums are cut into pieces that are added up in parallel.
-    """
-    shared = rows.sparkSession.sparkContext.broadcast(vectors)
-
-    def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shared.value.shape)
+    def task_total(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(vectors.shape)
         for part in slices(batches, 512):
-            add_part(part, shared.value, total)
-        starts = np.arange(0, total.size, _NUMBERS_PER_PIECE)
-        pieces = pa.ListArray.from_arrays(np.append(starts, total.size), total.ravel())
-        yield pa.record_batch({"start": starts, "numbers": pieces})
-
-    def add_up(pieces: pa.Table) -> Columns:
-        numbers = pieces["numbers"].combine_chunks().flatten().to_numpy()
-        return {"numbers": numbers.reshape(len(pieces), -1).sum(axis=0, keepdims=True)}
+            add_part(part, vectors, total)
+        return total
 
-    pieces = rows.mapInArrow(task_total, "start bigint, numbers array<double>")
-    product = per_group(pieces, ["start"], add_up, "numbers array<double>").toArrow().sort_by("start")
-    shared.destroy()
-    return product["numbers"].combine_chunks().flatten().to_numpy().reshape(vectors.shape)
+    return vector_total(rows, task_total, vectors.size).reshape(vectors.shape)
 
 
 def eigenpairs(
