@@ -20,12 +20,9 @@ from tokenizers import Tokenizer
 
 from tickerloom.llm import frames
 from tickerloom.llm.merge_tree import Merges
-from tickerloom.llm.words import Words, bounds_of, list_bounds, split_words
+from tickerloom.llm.words import Memo, Words, bounds_of, list_bounds, split_words
 from tickerloom.operators.arrow import Columns
 
-# A task remembers the ids of this many short words, and then starts afresh.
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 64
 # The split pattern of vocabularies with word ends. None of its pieces holds white space.
 _SPACELESS_SPLIT = {
     "type": "Split",
@@ -97,30 +94,22 @@ class _Encoder:
         without_model = settings | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self.splitter = Tokenizer.from_str(json.dumps(without_model))
         self.word_by_word = _splits_at_white_space(settings)
-        self.remembered: dict[str, bytes] = {}
+        self.packed_ids = Memo(self._pack)
 
     def encode(self, texts: pa.Array) -> Columns:
         """The ``ids`` of each text."""
         whole = Words(texts, np.arange(len(texts)), np.arange(len(texts) + 1))
         chunks = split_words(texts) if self.word_by_word else whole
-        packed = self._packed_ids(chunks.distinct.to_numpy(zero_copy_only=False).tolist())
+        packed = self.packed_ids.of(chunks.distinct)
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         lists = pa.ListArray.from_arrays(bounds_of(sizes), np.frombuffer(b"".join(packed), np.int32))
         return {"ids": pa.ListArray.from_arrays(bounds_of(chunks.sum_by_text(sizes)), lists.take(chunks.codes).values)}
 
-    def _packed_ids(self, chunks: list[str]) -> list[bytes]:
+    def _pack(self, chunks: list[str]) -> list[bytes]:
         """The ids of each chunk of text, as the bytes of 32-bit integers."""
-        if len(self.remembered) > _REMEMBERED_WORDS:
-            self.remembered.clear()
-        packed = list(map(self.remembered.get, chunks))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        tokens, bounds = self._tokens([chunks[place] for place in new])
+        tokens, bounds = self._tokens(chunks)
         data, cuts = tokens.astype(np.int32).tobytes(), (4 * bounds).tolist()
-        for place, start, end in zip(new, cuts, cuts[1:]):
-            packed[place] = data[start:end]
-            if len(chunks[place]) <= _LONGEST_REMEMBERED:
-                self.remembered[chunks[place]] = packed[place]
-        return packed
+        return [data[start:end] for start, end in zip(cuts, cuts[1:])]
 
     def _tokens(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all chunks in one array, and the bounds of each chunk in it."""

@@ -105,17 +105,16 @@ def fetch(documents: DataFrame, chosen: DataFrame, *carried: str, broadcast_keys
     return found.select("*", *(F.col(match)[name].alias(name) for name in carried)).drop(match)
 
 
-def label_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """``doc_id`` and ``label`` of at most ``size`` labelled documents, drawn by a hash of their ids."""
-    present = labels.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-    return materialize(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size))
+def agreed_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """One ``label``, 0 or 1, per ``doc_id`` of the documents. Other values and conflicting labels are left out."""
+    shares = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))
+    agreed = shares.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int"))
+    return agreed.join(documents.select("doc_id").distinct(), "doc_id")
 
 
-def agreed_labels(labels: DataFrame) -> DataFrame:
-    """One ``label``, 0 or 1, per ``doc_id``. Nulls, other values and ids with conflicting labels are left out."""
-    valid = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-    shares = valid.groupBy("doc_id").agg(F.avg("label").alias("label"))
-    return shares.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int"))
+def drawn_by_id(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows, drawn by a hash of their ``doc_id``."""
+    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:

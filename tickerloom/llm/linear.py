@@ -44,14 +44,16 @@ def squared_hinge_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return short**2, -2 * short, 2.0 * (short > 0)
 
 
-def fit_linear(features: np.ndarray, labels: np.ndarray, loss: Loss, penalty: float) -> Linear:
-    """Minimize the total loss plus ``penalty`` times half the squared weights. Without rows, all weights are zero."""
+def fit_linear(
+    features: np.ndarray, labels: np.ndarray, loss: Loss, penalty: float, counts: np.ndarray | float = 1.0
+) -> Linear:
+    """Minimize the loss, with each row taken ``counts`` times, plus ``penalty`` times half the squared weights."""
     rows = np.hstack([features, np.ones((len(features), 1))], dtype=np.float32)
     rows[np.asarray(labels) == 0] *= -1
     penalties = np.append(np.full(features.shape[1], penalty), _BIAS_PENALTY)
 
     def measure(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        losses, slopes, curvatures = loss((rows @ weights.astype(np.float32)).astype(float))
+        losses, slopes, curvatures = counts * np.array(loss((rows @ weights.astype(np.float32)).astype(float)))
         return losses.sum() + penalties @ weights**2 / 2, slopes.astype(np.float32), curvatures.astype(np.float32)
 
     weights = np.zeros(rows.shape[1])

@@ -69,7 +69,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, plan: CoTraining = CoTr
     def describe(*columns: pa.Array) -> Columns:
         return {view: pa.array([row.tobytes() for row in rows]) for view, rows in _features(*columns).items()}
 
-    sample = frames.label_sample(documents, frames.agreed_labels(labels), plan.max_labelled)
+    sample = frames.drawn_by_id(frames.agreed_labels(documents, labels), plan.max_labelled)
     described = frames.with_computed(documents, describe, _inputs(), "content binary, page binary")
     described = described.select("doc_id", *_WIDTHS).join(F.broadcast(sample), "doc_id", "left")
     described = frames.stored(described.withColumn("row", F.xxhash64("doc_id", *_WIDTHS)))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm import frames
-from tickerloom.llm.words import Words, bounds_of, list_bounds, mixed, owners, run_starts, run_sums, split_words
+from tickerloom.llm.words import Words, list_bounds, mixed, owners, run_starts, run_sums, split_words
 from tickerloom.operators.arrow import Columns
 from tickerloom.runtime import materialize
 
@@ -48,10 +48,10 @@ class Limits:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    min_judged_chars: int = 100
+    min_judged_chars: int = 200
     min_judged_words: int = 50
-    max_char_distance: float = 0.2
-    max_word_distance: float = 0.35
+    max_char_distance: float = 0.25
+    max_word_distance: float = 0.3
     noise_allowance: float = 1.0
     n_common_words: int = 32
     n_languages: int = 1_000
@@ -67,22 +67,27 @@ class Reference(NamedTuple):
 
 
 def fit_references(documents: DataFrame, limits: Limits = Limits()) -> dict[str, Reference]:
-    """The reference of each ``lang``, from exact counts over all its documents that pass the base rules."""
+    """The reference of each ``lang``, from exact counts over all its documents that pass the base rules.
+
+    Character shares are averaged as square roots, so that classes which only junk uses stay near zero.
+    """
     classes = _class_table()
 
     def count(texts: pa.Array, langs: pa.Array) -> Columns:
-        words = split_words(texts)
+        words, langs = split_words(texts), langs.dictionary_encode()
         passed = ~_fails_base(words.counts(), _repeat_words(words), limits)
-        chars, folded, owner = _char_histograms(texts, classes), _folded(words), words.owners()
-        tables = [pa.table({"lang": langs[:0], "word": texts[:0], "char_class": [0][:0], "count": [0][:0]})]
-        for lang, members in _by_language(langs):
-            totals = np.bincount(folded.codes[(members & passed)[owner]])
-            seen, by_class = np.flatnonzero(totals), chars[members & passed].sum(axis=0)
-            for part in ({"word": folded.distinct.take(seen)}, {"char_class": np.arange(_N_CLASSES)}):
-                counts = totals[seen] if "word" in part else by_class
-                tables.append(pa.table(part | {"lang": pa.repeat(lang, len(counts)), "count": counts}))
-        found = pa.concat_tables(tables, promote_options="permissive")
-        return dict(zip(found.column_names, found.columns))
+        folded, owner, lang = _folded(words), words.owners(), langs.indices.to_numpy().astype(np.int64)
+        pairs, by_word = np.unique((lang[owner] << 32 | folded.codes)[passed[owner]], return_counts=True)
+        chars, by_class = _char_histograms(texts, classes)[passed], np.zeros((len(langs.dictionary), _N_CLASSES), int)
+        np.add.at(by_class, lang[passed], np.sqrt(chars * chars.sum(axis=1, keepdims=True)).astype(int))
+        # A row is about either a word or a class of characters.
+        class_langs, class_numbers = np.divmod(np.arange(by_class.size), _N_CLASSES)
+        return {
+            "lang": langs.dictionary.take(np.append(pairs >> 32, class_langs)),
+            "word": pa.concat_arrays([folded.distinct.take(pairs % 2**32), pa.nulls(by_class.size, texts.type)]),
+            "char_class": np.append(np.full(len(pairs), np.nan), class_numbers),
+            "count": np.append(by_word, by_class),
+        }
 
     texts = documents.where(F.col("lang").isNotNull()).select(frames.whole_text(), F.col("lang").cast("string"))
     partial = frames.summarize(texts, count, "lang string, word string, char_class int, count bigint")
@@ -98,7 +103,7 @@ def fit_references(documents: DataFrame, limits: Limits = Limits()) -> dict[str,
     for row in sorted(ranked.where(F.col("place") <= limits.n_common_words).collect(), key=lambda row: row.place):
         common[row.lang][row.word] = row["count"]
     for row in counts.where(wanted & F.col("word").isNull()).collect():
-        chars[row.lang][row.char_class] = row["count"]
+        chars[row.lang][row.char_class] = row["count"] ** 2
 
     def reference(lang: str) -> Reference:
         listed = list(common[lang].values())

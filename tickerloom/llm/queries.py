@@ -18,7 +18,6 @@ from tickerloom.runtime import materialize
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4_096
-TOXIC_SCORE = 0.3
 # Half of all tokens: sources in equal parts, languages by fixed weights, and rare topics a little more often.
 MIXTURE_BUDGET = 0.5
 MIXTURE_MARGINS = (
@@ -121,7 +120,7 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's toxicity from 0 to 1 and the verdict on it; the labels of a quarter are held out."""
     documents, held_out = read_table(spark, input_dir, "documents"), _held_out(fold=2, n_folds=4)
     model = toxicity.fit_toxicity(documents, read_labels(spark, input_dir, "toxic").where(~held_out))
-    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    predicted = (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted")
     return toxicity.with_toxicity(documents, model).select("doc_id", held_out, "score", predicted)
 
 

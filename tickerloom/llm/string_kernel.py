@@ -23,8 +23,8 @@ class Subsequences:
     """The kernel: the cosine between two words' weighted subsequences, to the power ``degree``."""
 
     length: int = 4
-    max_gaps: int = 2
-    decay: float = 0.7
+    max_gaps: int = 3
+    decay: float = 0.8
     degree: int = 2
 
     def vectors(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,24 +68,31 @@ class Landmarks:
     def similarities(self, words: Sequence[str]) -> np.ndarray:
         """The kernel, with one row per word and one column per landmark."""
         matrix = np.zeros((len(words), len(self.words)), np.float32)
-        for word, landmark, values in self._entries(words):
+        for word, landmark, values in self.entries(words):
             matrix[word, landmark] = values
         return matrix
 
     def weighted_sums(self, words: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
         """``similarities(words) @ coefficients``, without building the matrix."""
         sums = np.zeros(len(words))
-        for word, landmark, values in self._entries(words):
+        for word, landmark, values in self.entries(words):
             np.add.at(sums, word, values * coefficients[landmark])
         return sums
 
+    def closest(self, words: Sequence[str]) -> np.ndarray:
+        """Each word's largest kernel value."""
+        largest = np.zeros(len(words))
+        for word, _, values in self.entries(words):
+            np.maximum.at(largest, word, values)
+        return largest
+
     def whitening(self) -> np.ndarray:
         """The Nystrom map: similarities times this matrix are features whose products approximate the kernel."""
         values, vectors = np.linalg.eigh(self.similarities(self.words).astype(float))
         kept = values > 1e-4
         return (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
 
-    def _entries(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def entries(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The non-zero kernel values with their word and landmark, for a few words at a time."""
         maybe = np.zeros(2**_FILTER_BITS, bool)
         maybe[self.hashes >> _HASH_BITS - _FILTER_BITS] = True

@@ -1,15 +1,16 @@
 """Finding insults with a support vector machine over a subsequence string kernel.
 
-The kernel between two sentences is the sum of the word kernel of ``string_kernel`` over their distinct words.
-It is approximated through a few hundred landmark words (Williams and Seeger, "Using the Nystrom Method to Speed
-Up Kernel Machines", 2001). A document is as toxic as its worst sentence.
+The machine judges sentences. The kernel between two of them is the sum of the word kernel of ``string_kernel``
+over their distinct words, approximated through a few hundred landmark words (Williams and Seeger, "Using the
+Nystrom Method to Speed Up Kernel Machines", 2001). Inserted letters only weaken that kernel; inserted digits,
+punctuation and spaces between all letters are taken off before it.
 
-Inserted letters only weaken the kernel. Digits and punctuation inside a word are ignored, and letters that are
-spaced out are read as one word.
+A text's evidence is the mean margin of its two worst sentences, so one plain insult or two doubtful ones tell.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,171 +21,172 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm import frames
-from tickerloom.llm.linear import Linear, fit_linear, sigmoid, squared_hinge_loss
+from tickerloom.llm.landmarks import count_texts, look_alikes, suspects
+from tickerloom.llm.linear import Linear, fit_linear, squared_hinge_loss
+from tickerloom.llm.sentences import split_sentences
 from tickerloom.llm.string_kernel import Landmarks, Subsequences
-from tickerloom.llm.words import Words, bounds_of, list_bounds, ranges, run_starts, sorted_distinct, split_words
-from tickerloom.operators.arrow import Columns, spread
+from tickerloom.llm.words import Memo, list_bounds, mixed, owners
+from tickerloom.operators.arrow import Columns
 from tickerloom.runtime import materialize
 
-# Text that runs on for longer without a sentence mark is read as several sentences.
-_WORDS_PER_SENTENCE = 32
-_FEWEST_SPACED_LETTERS = 3
-_LONGEST_LANDMARK = 40
-_CANDIDATES_PER_LANDMARK = 4
+# The score from which a text counts as toxic, and how steeply the log-odds of the score follow the evidence.
+TOXIC_SCORE = 0.3
+_STEEPNESS = 3.0
+_SAMPLE_PARTITIONS = 12
+# Sentences that resemble no landmark all teach the same, so they are drawn at only this relative rate.
+_PLAIN_SENTENCE_RATE = 0.02
+# A word in this many toxic texts, and in at most this share as many clean ones, is also taught misspelled.
+_SURE_TOXIC_TEXTS, _SURE_CLEAN_SHARE = 10, 0.02
+_ANY_OTHER_LETTER = "\0"
 
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of the fit: at most ``rows_per_label`` toxic and as many clean texts, and ``n_landmarks`` words."""
+    """The bounds and aims of the fit.
+
+    It reads at most ``rows_per_label`` toxic and as many clean texts, weighted as if ``toxic_share`` of all were
+    toxic, and fits the machine on at most ``n_sentences`` of their sentences. The threshold is the machine's
+    boundary, raised if more than ``false_alarm_rate`` of the clean texts would cross it.
+    """
 
     rows_per_label: int = 4_000
-    n_landmarks: int = 256
-    rounds: int = 3
-    penalty: float = 1.0
+    n_sentences: int = 24_000
+    n_suspects: int = 256
+    n_look_alikes: int = 128
+    toxic_share: float = 0.1
+    penalty: float = 2.0
+    false_alarm_rate: float = 0.002
     kernel: Subsequences = Subsequences()
 
 
 class ToxicityModel(NamedTuple):
-    """The landmarks, and the machine's margin as a function of a sentence's kernel values with them."""
+    """The landmarks, a sentence's margin as a function of its kernel values with them, and the toxic evidence."""
 
     landmarks: Landmarks
     machine: Linear
+    threshold: float
 
 
-class _Sentences(NamedTuple):
-    """The distinct words of each sentence, and the first sentence of each text. Every text has at least one."""
-
-    words: Words
-    firsts: np.ndarray
+class _Examples(NamedTuple):
+    kernels: np.ndarray
+    toxic: np.ndarray
+    weights: np.ndarray
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Train on ``documents`` and their ``labels`` (``doc_id``, ``label``), where 1 is toxic. Only texts are inputs.
 
-    A labelled text may be one sentence or many. Every sentence of a clean text is clean, while a toxic text is
-    represented by its worst sentence (Andrews et al., "Support Vector Machines for Multiple-Instance Learning",
-    2002). Each round finds those anew, adds each clean text's most misleading sentence, and fits again.
+    A labelled text may be one sentence or many. At first its sentences all take its label. The second fit
+    leaves out those of toxic texts that the first found harmless, and adds misspellings of the surest insults.
 
     Null or conflicting labels and those of unknown documents are ignored, and a repeated text counts once per
     label. With no toxic examples, the model finds nothing toxic.
     """
-    labels = materialize(frames.agreed_labels(labels))
-    clean, toxic = (
-        frames.label_sample(documents, labels.where(F.col("label") == label), training.rows_per_label)
-        for label in (0, 1)
-    )
-    texts = documents.select("doc_id", frames.whole_text().alias("text"))
-    texts = texts.join(F.broadcast(clean.union(toxic)), "doc_id").groupBy("doc_id", "label")
-    texts = texts.agg(F.min("text").alias("text")).withColumn("example", F.xxhash64("text", "label")).drop("doc_id")
-    sample = materialize(spread(texts, ["example"]).dropDuplicates(["example"]).select("example", "label", "text"))
-
-    landmarks, strengths = _choose_landmarks(sample, training)
-    model, whitening = ToxicityModel(landmarks, Linear(strengths, 0.0)), landmarks.whitening()
+    sample = _labelled_texts(documents, labels, training.rows_per_label)
+    n_texts = {0: 1, 1: 1} | dict(sample.groupBy("label").count().collect())
+    clean_weight = (1 / training.toxic_share - 1) * n_texts[1] / n_texts[0]
+    counts = count_texts(sample)
+    suspected = suspects(sample, counts, clean_weight, training.n_suspects)
+    landmarks = Landmarks(suspected["word"].to_pylist(), training.kernel)
+    if not landmarks.words:
+        return ToxicityModel(landmarks, Linear(np.zeros(0), -1.0), 0.0)
+    landmarks = Landmarks(landmarks.words + look_alikes(counts, landmarks, training.n_look_alikes), training.kernel)
+    whitening = landmarks.whitening()
+
+    def fit(*examples: _Examples) -> Linear:
+        kernels, toxic, weights = map(np.concatenate, zip(*examples))
+        fitted = fit_linear(kernels @ whitening, toxic, squared_hinge_loss, training.penalty, weights)
+        return Linear(whitening @ fitted.weights, fitted.bias)
+
+    drawn = _draw_sentences(sample, landmarks, clean_weight, training.n_sentences)
     # The empty sentence is clean, whatever the labels.
-    negatives = np.zeros((1, whitening.shape[1]), np.float32)
-    for _ in range(training.rounds):
-        kernels, is_toxic = _worst_sentences(sample, model)
-        negatives = np.vstack([negatives, kernels[~is_toxic] @ whitening])
-        features = np.vstack([negatives, kernels[is_toxic] @ whitening])
-        fitted = fit_linear(features, np.arange(len(features)) >= len(negatives), squared_hinge_loss, training.penalty)
-        model = ToxicityModel(landmarks, Linear(whitening @ fitted.weights, fitted.bias))
-    return model
+    empty = _Examples(np.zeros((1, len(landmarks.words)), np.float16), [False], [clean_weight])
+    harmless = drawn.toxic & (fit(drawn, empty).margins(drawn.kernels) <= 0)
+    machine = fit(drawn._replace(weights=drawn.weights * ~harmless), empty, _misspelled(suspected, landmarks))
+
+    clean = _with_evidence(sample.where(F.col("label") == 0), landmarks, machine)
+    alarming = clean.agg(F.percentile("score", 1 - training.false_alarm_rate)).first()[0] or 0.0
+    return ToxicityModel(landmarks, machine, max(0.0, alarming + 1e-6))
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add or replace ``score``, from 0 to 1: the logistic function of twice the margin of the worst sentence.
+    """Add or replace ``score``, which rises from 0 to 1 with the evidence and is ``TOXIC_SCORE`` at the threshold.
 
-    It is 0.5 on the machine's boundary. All sentences of a text of any length are scored, and a null or
-    empty text scores as the empty sentence. Rows are scored on their own, in a map-only job.
+    All sentences of a text of any length are judged, and a null or empty text is one empty sentence. Equal
+    texts score the same, since rows are scored on their own, in a map-only job.
     """
-
-    def score(texts: pa.Array) -> Columns:
-        sentences = split_sentences(texts)
-        return {"score": sigmoid(2 * np.maximum.reduceat(_margins(sentences.words, model), sentences.firsts))}
-
-    return frames.with_computed(documents, score, [frames.whole_text()], "score double")
-
-
-def split_sentences(texts: pa.Array) -> _Sentences:
-    """Split texts at line breaks and sentence marks, and reduce their words to lower-case letters."""
-    closed = pc.binary_join_element_wise(pc.replace_substring(texts, "\n", " . "), ".", " ")
-    raw = split_words(closed)
-    ends = np.any([pc.ends_with(raw.distinct, mark) for mark in ".!?"], axis=0)[raw.codes]
-    letters = pc.utf8_lower(pc.utf8_rtrim(raw.distinct, ".,!?"))
-    mixed = pc.invert(pc.utf8_is_alpha(letters))
-    letters = pc.replace_with_mask(letters, mixed, pc.replace_substring_regex(letters.filter(mixed), r"\PL+", ""))
-
-    single = (pc.utf8_length(letters).to_numpy() == 1)[raw.codes]
-    starts, stops = np.flatnonzero(np.diff(single, prepend=False, append=False)).reshape(-1, 2).T
-    starts, lengths = np.array([starts, stops - starts])[:, stops - starts >= _FEWEST_SPACED_LETTERS]
-    spaced = pa.ListArray.from_arrays(bounds_of(lengths), letters.take(raw.codes[ranges(starts, lengths)]))
-    codes = raw.codes.copy()
-    codes[starts] = len(letters) + np.arange(len(starts))
-    encoded = pa.concat_arrays([letters, pc.binary_join(spaced, "")]).dictionary_encode()
-
-    opens = np.append(True, ends[:-1])
-    places = np.arange(len(codes)) - np.flatnonzero(opens)[np.cumsum(opens) - 1]
-    sentence = np.cumsum(places % _WORDS_PER_SENTENCE == 0) - 1
-    pairs = sorted_distinct(sentence << 32 | encoded.indices.to_numpy()[codes])
-    words = Words(encoded.dictionary, pairs & 2**32 - 1, bounds_of(np.bincount(pairs >> 32)))
-    return _Sentences(words, sentence[raw.bounds[:-1]])
+    odds = TOXIC_SCORE / (1 - TOXIC_SCORE)
+    score = 1 / (1 + F.exp(-_STEEPNESS * (F.col("score") - model.threshold) - math.log(odds)))
+    return _with_evidence(documents, model.landmarks, model.machine).withColumn("score", score)
 
 
-def _margins(sentences: Words, model: ToxicityModel) -> np.ndarray:
-    words = sentences.distinct.to_numpy(zero_copy_only=False).tolist()
-    return sentences.sum_by_text(model.landmarks.weighted_sums(words, model.machine.weights)) + model.machine.bias
+def _with_evidence(documents: DataFrame, landmarks: Landmarks, machine: Linear) -> DataFrame:
+    """Add each text's evidence as ``score``. A sentence counts as no cleaner than a margin of -1."""
+    # The margin is a sum over words, so each word's part is worked out once.
+    parts = Memo(lambda words: landmarks.weighted_sums(words, machine.weights).tolist())
 
+    def weigh(texts: pa.Array) -> Columns:
+        words, bounds = split_sentences(texts)
+        margins = np.maximum(words.sum_by_text(np.array(parts.of(words.distinct))) + machine.bias, -1)
+        rising = margins[np.lexsort([margins, owners(bounds)])]
+        return {"score": (rising[bounds[1:] - 1] + rising[np.maximum(bounds[1:] - 2, bounds[:-1])]) / 2}
 
-def _worst_sentences(sample: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
-    """The kernel values of each text's highest-scoring sentence, and whether the text is toxic."""
+    return frames.with_computed(documents, weigh, [frames.whole_text()], "score double")
 
-    def worst(examples: pa.Array, labels: pa.Array, texts: pa.Array) -> Columns:
-        words, firsts = split_sentences(texts)
-        chosen = firsts + [margins.argmax() for margins in np.split(_margins(words, model), firsts[1:])]
-        lengths = words.counts()[chosen]
-        used = words.distinct.take(words.codes[ranges(words.bounds[chosen], lengths)]).to_pylist()
-        kernels = np.add.reduceat(model.landmarks.similarities(used), bounds_of(lengths)[:-1])
-        return {"example": examples, "label": labels, "kernels": kernels}
 
-    found = frames.summarize(sample, worst, "example long, label int, kernels array<float>").toArrow()
-    found = found.sort_by("example")
-    kernels = pc.list_flatten(found["kernels"]).to_numpy().reshape(len(found), len(model.landmarks.words))
-    return kernels, found["label"].to_numpy() == 1
+def _labelled_texts(documents: DataFrame, labels: DataFrame, rows_per_label: int) -> DataFrame:
+    """The sample: distinct rows of ``label`` and ``text``, led by a hash of both as ``example``."""
+    labels = materialize(frames.agreed_labels(documents, labels))
+    clean, toxic = (frames.drawn_by_id(labels.where(F.col("label") == label), rows_per_label) for label in (0, 1))
+    texts = documents.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
+    texts = texts.groupBy("doc_id", "label").agg(F.min(frames.whole_text()).alias("text"))
+    examples = texts.select(F.xxhash64("text", "label").alias("example"), "label", "text")
+    return materialize(examples.repartition(_SAMPLE_PARTITIONS, "example").dropDuplicates(["example"]))
 
 
-def _choose_landmarks(sample: DataFrame, training: Training) -> tuple[Landmarks, np.ndarray]:
-    """Words that lean towards toxic texts, and a first guess at their weights.
+def _draw_sentences(sample: DataFrame, landmarks: Landmarks, clean_weight: float, most: int) -> _Examples:
+    """A priority sample (Duffield, Lund and Thorup, 2007) that favours sentences close to the landmarks.
 
-    They are taken one by one, and each lessens the worth of the toxic texts that hold it. So the words of a
-    much-copied text do not crowd out the insults of rarer ones.
+    Its weights undo that favour, so that the loss stays an unbiased estimate of the loss on all sentences.
     """
 
-    def distinct_words(examples: pa.Array, labels: pa.Array, texts: pa.Array) -> Columns:
-        words, firsts = split_sentences(texts)
-        owner = np.repeat(np.arange(len(texts)), np.diff(words.bounds[firsts], append=len(words.codes)))
-        owner, codes = np.divmod(sorted_distinct(owner << 32 | words.codes), 2**32)
-        return {"word": words.distinct.take(codes), "example": examples.take(owner), "label": labels.take(owner)}
-
-    n_texts, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    prior = (n_toxic + 1) / (n_texts + 2)
-    uses = frames.summarize(sample, distinct_words, "word string, example long, label int")
-    uses = uses.where(F.length("word").between(training.kernel.length - 2, _LONGEST_LANDMARK))
-    counts = uses.groupBy("word").agg(F.count("*").alias("n"), F.avg("label").alias("share"))
-    counts = counts.withColumn("purity", (F.col("share") - prior) / (1 - prior)).where(F.col("purity") > 0)
-    leading = counts.orderBy(F.desc(F.col("purity") ** 4 * F.col("n")), "word")
-    leading = leading.limit(_CANDIDATES_PER_LANDMARK * training.n_landmarks)
-    holders = uses.where(F.col("label") == 1).join(F.broadcast(leading), "word").groupBy("word", "purity")
-    candidates = holders.agg(F.collect_list("example").alias("examples")).toArrow().sort_by("word")
-
-    lists = candidates["examples"].combine_chunks()
-    examples, codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    held, purity = Words(examples, codes, list_bounds(lists)), candidates["purity"].to_numpy() ** 4
-    worth, strengths = np.ones(len(examples)), {}
-    for _ in range(min(training.n_landmarks, len(candidates))):
-        gains = purity * held.sum_by_text(worth)
-        gains[list(strengths)] = -1
-        best = int(gains.argmax())
-        strengths[best] = np.log1p(gains[best])
-        worth[codes[held.bounds[best] : held.bounds[best + 1]]] *= 0.7
-    words = [candidates["word"][best].as_py() for best in strengths]
-    return Landmarks(words, training.kernel), np.array(list(strengths.values()))
+    def offer(examples: pa.Array, labels: pa.Array, texts: pa.Array) -> Columns:
+        words, bounds = split_sentences(texts)
+        rates = words.sum_by_text(landmarks.closest(words.distinct.to_pylist()) ** 2) + _PLAIN_SENTENCE_RATE
+        text = owners(bounds)
+        place = (np.arange(len(text)) - bounds[text]).astype(np.uint64)
+        draws = mixed(mixed(examples.to_numpy().view(np.uint64)[text], place), place) / 2.0**64
+        listed = pa.ListArray.from_arrays(words.bounds, words.distinct.take(words.codes))
+        return {"rank": draws / rates, "rate": rates, "label": labels.take(text), "words": listed}
+
+    def compare(sentences: pa.ListArray) -> Columns:
+        return {"kernels": pa.array([row.tobytes() for row in _kernel_sums(sentences, landmarks)])}
+
+    offered = frames.summarize(sample, offer, "rank double, rate double, label int, words array<string>")
+    chosen = offered.orderBy("rank").limit(most + 1).repartition(_SAMPLE_PARTITIONS)
+    found = frames.with_computed(chosen, compare, [F.col("words")], "kernels binary").drop("words").toArrow()
+    found = found.sort_by("rank")
+    cut, found = found["rank"][most].as_py() if len(found) > most else math.inf, found[:most]
+    kernels = np.frombuffer(b"".join(found["kernels"].to_pylist()), np.float16).reshape(len(found), -1)
+    toxic, chances = found["label"].to_numpy() == 1, np.minimum(found["rate"].to_numpy() * cut, 1)
+    return _Examples(kernels, toxic, np.where(toxic, 1, clean_weight) / chances)
+
+
+def _kernel_sums(sentences: pa.ListArray, landmarks: Landmarks) -> np.ndarray:
+    sums, sentence = np.zeros((len(sentences), len(landmarks.words)), np.float32), owners(list_bounds(sentences))
+    for word, landmark, values in landmarks.entries(sentences.flatten().to_pylist()):
+        np.add.at(sums.ravel(), sentence[word] * sums.shape[1] + landmark, values.astype(np.float32))
+    return sums.astype(np.float16)
+
+
+def _misspelled(suspected: pa.Table, landmarks: Landmarks) -> _Examples:
+    """Each sure insult with a letter put in at every inner place; together these weigh as much as its texts."""
+    toxic = pc.field("toxic")
+    sure = suspected.filter((toxic >= _SURE_TOXIC_TEXTS) & (pc.field("clean") <= toxic * _SURE_CLEAN_SHARE))
+    weights = {
+        word[:place] + _ANY_OTHER_LETTER + word[place:]: n_texts / (len(word) - 1)
+        for word, n_texts in zip(sure["word"].to_pylist(), sure["toxic"].to_pylist())
+        for place in range(1, len(word))
+    }
+    kernels = landmarks.similarities(list(weights)).astype(np.float16)
+    return _Examples(kernels, np.ones(len(weights), bool), np.array(list(weights.values())))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,8 @@ import xxhash
 
 # An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_REMEMBERED_WORDS = 500_000
+_LONGEST_REMEMBERED = 64
 
 
 class Words(NamedTuple):
@@ -42,6 +45,26 @@ class Words(NamedTuple):
         return pc.index_in(self.distinct, vocabulary).fill_null(len(vocabulary)).to_numpy()
 
 
+class Memo:
+    """Remembers, within a task, what ``compute`` gave for a bounded number of short words."""
+
+    def __init__(self, compute: Callable[[list[str]], list]):
+        self.compute, self.known = compute, {}
+
+    def of(self, words: pa.Array) -> list:
+        """The result for each word; only the new ones are computed, all in one call."""
+        if len(self.known) > _REMEMBERED_WORDS:
+            self.known.clear()
+        words = words.to_numpy(zero_copy_only=False).tolist()
+        results = list(map(self.known.get, words))
+        new = [place for place, result in enumerate(results) if result is None]
+        for place, result in zip(new, self.compute([words[place] for place in new])):
+            results[place] = result
+            if len(words[place]) <= _LONGEST_REMEMBERED:
+                self.known[words[place]] = result
+        return results
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split non-null texts into words."""
     pieces = pc.ascii_split_whitespace(texts)
