@@ -26,10 +26,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents without a toxic sentence, null and empty texts among them; repeated rows fare alike."""
+    """Keep the documents that are not toxic, null and empty texts among them; repeated rows fare alike."""
     corpus, labels = queries.read_table(spark, sf_dir, "documents"), queries.read_labels(spark, sf_dir, "toxic")
-    model = toxicity.fit_toxicity(corpus, labels)
-    return _filtered(docs, lambda rows: toxicity.with_toxicity(rows, model).where(F.col("score") < queries.TOXIC_SCORE))
+    model, harmless = toxicity.fit_toxicity(corpus, labels), F.col("score") < toxicity.TOXIC_SCORE
+    return _filtered(docs, lambda rows: toxicity.with_toxicity(rows, model).where(harmless))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
