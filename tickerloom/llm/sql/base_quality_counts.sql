@@ -1,7 +1,9 @@
 -- uses: document_words
-WITH windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 3)) AS place, unnest([words[i:i + 4] FOR i IN range(1, len(words) - 3)]) AS run
-    FROM document_words),
+WITH placed AS (
+    SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM document_words),
+windows AS (
+    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS run
+    FROM placed QUALIFY place <= n_words - 4),
 repeated AS (SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
 covered AS (SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(5) steps(step) GROUP BY ALL),
 lined AS (SELECT *, [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines FROM document_words)

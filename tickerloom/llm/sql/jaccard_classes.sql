@@ -1,7 +1,10 @@
 -- uses: document_words
-WITH RECURSIVE shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(lowered[i:i + 2], ' ') FOR i IN range(1, greatest(len(lowered) - 1, 2))]) AS shingle
-    FROM document_words WHERE len(lowered) > 0),
+WITH RECURSIVE placed AS (
+    SELECT doc_id, len(lowered) AS n_words, generate_subscripts(lowered, 1) AS place, unnest(lowered) AS word
+    FROM document_words),
+shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER onward, lead(word, 2) OVER onward) AS shingle
+    FROM placed WINDOW onward AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n_words - 2, 1)),
 sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY ALL),
 common AS (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS (
