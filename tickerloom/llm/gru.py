@@ -71,6 +71,8 @@ class Network:
         weights.embedding[:] = random.normal(0, 0.5, weights.embedding.shape)
         for matrix in (weights.from_input, weights.from_state):
             matrix[:] = random.normal(0, 0.5 / math.sqrt(self.units), matrix.shape)
+        # Update gates start out spread, from units that keep almost nothing to units that keep almost all.
+        weights.gate_bias[: self.units, 0] = np.linspace(-1.5, 1.5, self.units)
         weights.classes[:, -1] = np.log(class_priors)
         weights.members[:, -1] = np.log(self.priors / class_priors[self.class_of])
         return flat

@@ -193,7 +193,7 @@ def _train_round(
             state = np.zeros((network.units, n_lanes), weights.dtype)
             for step in range(0, n_steps, window):
                 _, gradient, state = network.gradient(optimizer.weights, grid[step : step + window + 1], state)
-                optimizer.step(gradient / (window * n_lanes), rate * math.sqrt(n_lanes / _MOST_LANES))
+                optimizer.step(gradient / (window * n_lanes), rate)
             n_tokens += len(symbols)
         return n_tokens * np.append(optimizer.weights, 1.0)
 
