@@ -98,7 +98,7 @@ class PivotTable:
         """Two rows, the ids and the scores of the best ``k`` candidates that score at least ``floor``."""
         square = np.square(query, dtype=float).sum()
         gaps = np.abs(self.distances - distances[:, None]).max(axis=0, initial=0)
-        caps = (square + self.squares - gaps**2) / 2 + _ROUNDING * (square + self.scale)
+        caps = np.maximum((square + self.squares - gaps**2) / 2 + _ROUNDING * (square + self.scale), _LOWEST)
         waiting = np.flatnonzero((caps >= floor) & (self.ids != own_id))
         waiting = waiting[np.argsort(-caps[waiting])]
 
