@@ -65,8 +65,9 @@ def test_sentences_end_at_marks_lines_and_texts():
 
 def test_gapped_and_padded_insults_are_found(spark, sentence_model):
     disguises = ["IDIOT!!", "i.d.i.o.t", "m o r o n", "stu_p1id", "idiiot", "idixot", "stuuupid", "patxhetic", "wortth-less"]
-    assert all(flagged(spark, sentence_model, [f"bade {word} fa" for word in disguises]))
-    assert not any(flagged(spark, sentence_model, [None, "", "ba idiom", "good morning", "worthy", prose(-1, 3_000)]))
+    assert flagged(spark, sentence_model, [f"bade {word} fa" for word in disguises]) == [True] * len(disguises)
+    harmless = [None, "", "ba idiom", "good morning", "worthy", prose(-1, 3_000)]
+    assert flagged(spark, sentence_model, harmless) == [False] * len(harmless)
 
 
 def test_one_insult_at_the_end_of_a_very_long_text_is_found(spark, sentence_model):

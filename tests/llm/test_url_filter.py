@@ -23,7 +23,7 @@ def test_hosts_paths_and_rules_equal_their_sql(spark, corpus):
 
 def test_scores_solve_the_pagerank_equations_along_and_against_the_links(spark):
     hosts = ["a.org", "b.org", "casino.net", "banned.com", *(f"h{number}.net" for number in range(16))]
-    linked = (np.random.default_rng(3).random((20, 20)) < 0.12) & ~np.eye(20, dtype=bool)
+    linked = (np.random.default_rng(3).random((20, 20)) < 0.2) & ~np.eye(20, dtype=bool)
     links = [(f"http://{host}/", [f"//{hosts[to]}/x" for to in np.flatnonzero(row)] * 2) for host, row in zip(hosts, linked)]
     rules, propagation = [Rule(ALLOW, "org"), Rule(BLOCK, "banned.com")], Propagation(damping=0.4, tolerance=1e-4)
     found = {row.site: row for row in host_scores(pages(spark, links), rules, propagation).collect()}

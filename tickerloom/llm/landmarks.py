@@ -23,7 +23,7 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 # Every word is credited with this many clean texts, so that a rare one cannot look purely toxic.
 _ASSUMED_CLEAN_TEXTS = 2
 # A suspect has at least this share of the purity of the purest.
-_LEAST_RELATIVE_PURITY = 0.7
+_LEAST_RELATIVE_PURITY = 0.5
 _CANDIDATES_PER_SUSPECT = 4
 _WORTH_ONCE_EXPLAINED = 0.7
 
@@ -44,7 +44,7 @@ def suspects(sample: DataFrame, counts: DataFrame, clean_weight: float, most: in
     """
 
     def purity(toxic: Column, clean: Column) -> Column:
-        return (toxic / (toxic + clean_weight * clean + _ASSUMED_CLEAN_TEXTS)).alias("purity")
+        return (toxic / (toxic + clean_weight * (clean + _ASSUMED_CLEAN_TEXTS))).alias("purity")
 
     stems = F.array_distinct(F.array([F.substring("word", 1, length) for length in _STEM_LENGTHS]))
     stemmed = counts.withColumn("stem", F.explode(stems))
