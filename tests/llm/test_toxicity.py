@@ -72,8 +72,8 @@ def test_gapped_and_padded_insults_are_found(spark, sentence_model):
 
 def test_one_insult_at_the_end_of_a_very_long_text_is_found(spark, sentence_model):
     text = prose(-2, 100_000)
-    texts = [text, f"{text} moron", text.replace(".", "").replace("\n", " ") + " moron"]
-    assert flagged(spark, sentence_model, texts) == [False, True, True]
+    texts = [text, f"{text} moron", text.replace(".", "").replace("\n", " ") + " moron", "ba" * 2**20 + "moron"]
+    assert flagged(spark, sentence_model, texts) == [False, True, True, True]
 
 
 def test_without_toxic_labels_nothing_is_toxic(spark):

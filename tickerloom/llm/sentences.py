@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 
 from tickerloom.llm.words import Words, bounds_of, ranges, sorted_distinct, split_words
 
-# Text that runs on for longer without a sentence mark is read as several sentences.
+# Text that runs on for longer without a mark or a space is read as several sentences or words.
 _WORDS_PER_SENTENCE = 32
+_LETTERS_PER_WORD = 128
 _FEWEST_SPACED_LETTERS = 3
 
 
@@ -27,7 +28,10 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
     Words are reduced to their letters, in lower case, and letters that are spaced out are read as one word.
     """
-    raw = split_words(pc.binary_join_element_wise(pc.replace_substring(texts, "\n", " . "), ".", " "))
+    closed = pc.binary_join_element_wise(pc.replace_substring(texts, "\n", " . "), ".", " ")
+    raw = split_words(closed)
+    if pc.max(pc.binary_length(raw.distinct)).as_py() > _LETTERS_PER_WORD:
+        raw = split_words(pc.replace_substring_regex(closed, rf"[^ \t-\r]{{{_LETTERS_PER_WORD}}}", r"\0 "))
     closes = np.any([pc.ends_with(raw.distinct, mark) for mark in ".!?"], axis=0)[raw.codes]
     letters = pc.utf8_lower(pc.utf8_rtrim(raw.distinct, ".,!?"))
     impure = pc.invert(pc.utf8_is_alpha(letters))
