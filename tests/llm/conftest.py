@@ -41,11 +41,12 @@ def unruly_corpus(tmp_path_factory):
     """Nulls in every column, repeated rows and ids, and further columns with clashing names."""
     twice = (900, prose(900, 80), None, None, None)
     unruly = [twice, twice, (900, prose(901, 80), "xx", "s0", 5), (None, prose(902, 80), "en", "s1", 1), (None,) * 5]
+    plain_labels = [(doc_id, int(doc_id > 12), int(doc_id % 9 == 0)) for doc_id in range(50)]
     page, vector = (1, "http://a.org/", "<a href='//b.net'>"), (0, [1.0, 2.0])
     return write_corpus(
         tmp_path_factory.mktemp("unruly"),
         docs=pa.concat_tables([document_table(odd_texts()), table(unruly, DOCUMENT)]),
-        labels=[*((n, int(n > 12), int(n % 9 == 0)) for n in range(50)), (900, 1, 0), (3, 1, 1), (60, None, 7), (None, 0, 0)],
+        labels=[*plain_labels, (900, 1, 0), (3, 1, 1), (60, None, 7), (None, 0, 0)],
         pages=[page, page, (None, None, None), (2, "http://b.net/", "<a " * 50_000)],
         embeddings=[vector, vector, (None, [1.0]), (1, []), (2, [3.0]), (2, [3.0]), (3, [1e30, 0.0]), (4, None)],
         change=with_clashes,

@@ -9,18 +9,19 @@ import pyarrow as pa
 
 from tests.helpers import write_tables
 
-DOCUMENT = pa.schema(dict(doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string(), n_chars=pa.int64()))
-LABEL = pa.schema(dict(doc_id=pa.int64(), quality=pa.int32(), toxic=pa.int32()))
-PAGE = pa.schema(dict(page_id=pa.int64(), url=pa.string(), html=pa.string()))
-EMBEDDING = pa.schema(dict(vec_id=pa.int64(), embedding=pa.list_(pa.float32())))
+_ID, _TEXT = pa.int64(), pa.string()
+DOCUMENT = pa.schema(dict(doc_id=_ID, text=_TEXT, lang=_TEXT, source=_TEXT, n_chars=pa.int64()))
+LABEL = pa.schema(dict(doc_id=_ID, quality=pa.int32(), toxic=pa.int32()))
+PAGE = pa.schema(dict(page_id=_ID, url=_TEXT, html=_TEXT))
+EMBEDDING = pa.schema(dict(vec_id=_ID, embedding=pa.list_(pa.float32())))
 
 SYLLABLES = ["ba", "de", "fa", "ge", "ha", "je", "ka", "le", "na", "ve", "wa", "ze"]
 VOCABULARY = ["".join(parts) for size in (1, 2, 3) for parts in itertools.product(SYLLABLES, repeat=size)]
 _WEIGHTS = list(itertools.accumulate(1 / rank for rank in range(1, len(VOCABULARY) + 1)))
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = """key row digest content label score kept n_tokens topic ids decoded count first repeated band signature site
-    host rule vector pivot original word example a.b""".split()
+CLASHING = """key row digest content label score kept n_tokens topic ids decoded count first repeated band signature
+    site host rule vector pivot original word example a.b""".split()
 
 ODD_TEXTS = [
     None,
@@ -56,8 +57,8 @@ def table(rows, schema):
 
 def document_table(texts, ids=None):
     ids = range(len(texts)) if ids is None else ids
-    rows = [(doc_id, text, "en", f"s{place % 3}", len(text or "")) for place, (doc_id, text) in enumerate(zip(ids, texts))]
-    return table(rows, DOCUMENT)
+    numbered = enumerate(zip(ids, texts))
+    return table([(doc_id, text, "en", f"s{n % 3}", len(text or "")) for n, (doc_id, text) in numbered], DOCUMENT)
 
 
 def documents(spark, texts, ids=None):
@@ -80,6 +81,7 @@ def odd_texts():
 
 def write_corpus(folder, docs=(), labels=(), pages=(), embeddings=(), change=lambda rows: rows):
     """Store the four tables, each given as rows or as an Arrow table."""
-    given = dict(documents=(docs, DOCUMENT), labels=(labels, LABEL), pages=(pages, PAGE), embeddings=(embeddings, EMBEDDING))
-    tables = {name: rows if isinstance(rows, pa.Table) else table(rows, kind) for name, (rows, kind) in given.items()}
-    return write_tables(folder, **{name: change(rows) for name, rows in tables.items()})
+    kinds = dict(documents=DOCUMENT, labels=LABEL, pages=PAGE, embeddings=EMBEDDING)
+    for name, rows in zip(kinds, (docs, labels, pages, embeddings)):
+        write_tables(folder, **{name: change(rows if isinstance(rows, pa.Table) else table(rows, kinds[name]))})
+    return str(folder)

@@ -22,7 +22,8 @@ def drifting_texts():
         for _ in range(30 if size == 60 else 9):
             texts.append(" ".join(words))
             place = draw.choice([draw.randrange(len(words)), len(words)])
-            words[place : place + draw.randrange(2)] = [f"n{draw.random()}" for _ in range(draw.randrange(2 + size // 25))]
+            new_words = [f"n{draw.random()}" for _ in range(draw.randrange(2 + size // 25))]
+            words[place : place + draw.randrange(2)] = new_words
     draw.shuffle(texts)
     return texts
 
@@ -49,7 +50,8 @@ def test_classes_and_pairs_equal_brute_force(spark, width, threshold, tasks):
     ]
     assert sorted(map(tuple, similarity_classes(documents(spark, texts), similarity).collect())) == wanted
 
-    between_firsts = [(a, b, float(value)) for (a, b), value in links.items() if wanted[a][4] == a and wanted[b][4] == b]
+    firsts = {row[-1] for row in wanted}
+    between_firsts = [(*pair, float(value)) for pair, value in links.items() if firsts.issuperset(pair)]
     assert sorted(map(tuple, similar_pairs(documents(spark, texts), similarity).collect())) == between_firsts != []
 
 
@@ -61,7 +63,8 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     base = " ".join(f"w{number}" for number in range(60))
-    rows = [(7, base), (3, f"{base} more"), (3, f"{base} more"), (None, base), (None, "unnamed"), (3, "other"), (8, None), (9, " ")]
+    rows = [(7, base), (3, f"{base} more"), (3, f"{base} more"), (None, base)]
+    rows += [(None, "unnamed"), (3, "other"), (8, None), (9, " ")]
     given_rows = spark.createDataFrame(with_clashes(document_table(*reversed(list(zip(*rows))))))
     kept = without_near_duplicates(given_rows)
     assert kept.dtypes == given_rows.dtypes

@@ -44,8 +44,8 @@ def test_the_gradient_equals_finite_differences(network):
     draw = np.random.default_rng(1)
     flat, window, state = draw.normal(0, 0.7, network.size), draw.integers(0, 12, (9, 4)), draw.normal(size=(3, 4))
     steps = 1e-6 * np.eye(network.size)
-    rises = [network.gradient(flat + step, window, state)[0] - network.gradient(flat - step, window, state)[0] for step in steps]
-    assert network.gradient(flat, window, state)[1] == pytest.approx(np.array(rises) / 2e-6, abs=1e-6)
+    above, below = ([network.gradient(flat + sign * step, window, state)[0] for step in steps] for sign in (1, -1))
+    assert network.gradient(flat, window, state)[1] == pytest.approx(np.subtract(above, below) / 2e-6, abs=1e-6)
 
 
 def test_an_untrained_network_scores_as_the_counts_wherever_those_are_looked_up(spark):
@@ -61,7 +61,7 @@ def test_the_state_remembers_a_word_from_several_steps_back(spark):
     draw = random.Random(0)
     texts = [" ".join(f"open{k} so and so close{k}" for k in draw.choices("ab", k=100)) for _ in range(800)]
     model = fit_language_model(documents(spark, texts).coalesce(1), Settings())
-    probes = documents(spark, ["opena so and so closea openb so and so closeb", "opena so and so closeb openb so and so closea"])
+    probes = documents(spark, [f"opena so and so close{a} openb so and so close{b}" for a, b in ("ab", "ba")])
     matched, crossed = sorted(score_documents(probes, model).collect())
     assert matched.base_score == pytest.approx(crossed.base_score) and matched.score > crossed.score + 2
 

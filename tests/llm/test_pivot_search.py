@@ -3,6 +3,8 @@ import pytest
 
 from tickerloom.llm.pivot_search import Layout, PivotTable, distances_to, top_matches
 
+SMALL_BLOCKS = Layout(n_pivots=4, pivot_sample=20, rows_per_block=25, queries_per_block=15)
+
 
 def clustered(n_rows, spread):
     draw = np.random.default_rng(0)
@@ -14,7 +16,7 @@ def vector_frame(spark, vectors):
     return spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, vector array<bigint>")
 
 
-@pytest.mark.parametrize("layout", [Layout(), Layout(n_pivots=4, pivot_sample=20, rows_per_block=25, queries_per_block=15)])
+@pytest.mark.parametrize("layout", [Layout(), SMALL_BLOCKS])
 def test_results_equal_brute_force_with_ties_and_unequal_norms(spark, layout):
     vectors = clustered(300, 40) * np.random.default_rng(1).integers(0, 4, (300, 1))
     vectors[::3] = vectors[1]

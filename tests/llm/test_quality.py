@@ -37,7 +37,7 @@ def test_co_training_is_accurate_and_calibrated_on_held_out_labels(spark, larger
 def test_without_labels_all_texts_with_words_are_kept(spark):
     rows = documents(spark, [None, " ", "text"])
     model = fit_quality(rows, spark.createDataFrame([(2, 0), (2, 1), (77, 0)], "doc_id bigint, label int"))
-    assert [(row.score, row.kept) for row in with_quality(rows, model).collect()] == [(0, False), (0, False), (0.5, True)]
+    assert with_quality(rows, model).select("score", "kept").collect() == [(0, False), (0, False), (0.5, True)]
 
 
 def test_jensen_shannon_distances():

@@ -55,5 +55,6 @@ def test_unruly_vectors(spark, unruly_corpus):
 
 
 def test_unruly_pages(spark, unruly_corpus):
-    found = Counter((row.page_id, row.rule, row.trust > 0) for row in queries.url_verdicts(spark, unruly_corpus).collect())
+    rows = queries.url_verdicts(spark, unruly_corpus).collect()
+    found = Counter((row.page_id, row.rule, row.trust > 0) for row in rows)
     assert found == {(1, "org/", True): 2, (2, None, True): 1, (None, None, False): 1}

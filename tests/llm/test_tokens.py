@@ -100,7 +100,7 @@ def test_texts_share_an_entry_only_if_their_tokenizer_cannot_tell_them_apart(spa
     for name in JSON_TOKENIZERS:
         library = Tokenizer.from_file(tokenizer_file(name))
         found = sorted(count_tokens(documents(spark, texts), tokenizer_file(name), tmp_path).collect())
-        assert [row.n_tokens for row in found] == [len(library.encode(text, add_special_tokens=False)) for text in texts]
+        assert [row.n_tokens for row in found] == list(map(len, library.encode_batch(texts, add_special_tokens=False)))
     entries = Table(spark, tmp_path, CACHE_TABLE).read().groupBy("tokenizer").count().collect()
     assert sorted(row["count"] for row in entries) == [3, 4]
 

@@ -35,7 +35,7 @@ def sentence_model(spark):
     draw = random.Random(0)
     sentences = [prose(seed, 8).replace(".", "").replace("\n", " ") for seed in range(2_000)]
     sentences[:600] = [f"{sentence} {draw.choice(INSULTS)}" for sentence in sentences[:600]]
-    sentences[600:700] = [f"{sentence} {draw.choice(['idiom', 'morning', 'worthy'])}" for sentence in sentences[600:700]]
+    sentences[600:700] = [f"{start} {draw.choice(['idiom', 'morning', 'worthy'])}" for start in sentences[600:700]]
     return fit_toxicity(documents(spark, sentences), label_frame(spark, [1] * 600 + [0] * 1_400))
 
 
@@ -64,7 +64,8 @@ def test_sentences_end_at_marks_lines_and_texts():
 
 
 def test_gapped_and_padded_insults_are_found(spark, sentence_model):
-    disguises = ["IDIOT!!", "i.d.i.o.t", "m o r o n", "stu_p1id", "idiiot", "idixot", "stuuupid", "patxhetic", "wortth-less"]
+    disguises = ["IDIOT!!", "i.d.i.o.t", "m o r o n", "stu_p1id"]
+    disguises += ["idiiot", "idixot", "stuuupid", "patxhetic", "wortth-less"]
     assert flagged(spark, sentence_model, [f"bade {word} fa" for word in disguises]) == [True] * len(disguises)
     harmless = [None, "", "ba idiom", "good morning", "worthy", prose(-1, 3_000)]
     assert flagged(spark, sentence_model, harmless) == [False] * len(harmless)

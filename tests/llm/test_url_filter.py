@@ -24,7 +24,8 @@ def test_hosts_paths_and_rules_equal_their_sql(spark, corpus):
 def test_scores_solve_the_pagerank_equations_along_and_against_the_links(spark):
     hosts = ["a.org", "b.org", "casino.net", "banned.com", *(f"h{number}.net" for number in range(16))]
     linked = (np.random.default_rng(3).random((20, 20)) < 0.2) & ~np.eye(20, dtype=bool)
-    links = [(f"http://{host}/", [f"//{hosts[to]}/x" for to in np.flatnonzero(row)] * 2) for host, row in zip(hosts, linked)]
+    urls = np.array([f"http://{host}/x" for host in hosts], object)
+    links = [(url, 2 * urls[row].tolist()) for url, row in zip(urls, linked)]
     rules, propagation = [Rule(ALLOW, "org"), Rule(BLOCK, "banned.com")], Propagation(damping=0.4, tolerance=1e-4)
     found = {row.site: row for row in host_scores(pages(spark, links), rules, propagation).collect()}
     for name, edges, seeds in (("trust", linked, [0, 1]), ("distrust", linked.T, [2, 3])):
@@ -38,7 +39,7 @@ def test_linking_to_spam_blocks_a_host_but_being_linked_from_it_does_not(spark):
     verdicts = {
         ("http://guest@Casino-Win.net:8080/", ("http://victim.net/",)): BLOCK,
         ("http://farm.net/", ("HTTPS://CASINO-WIN.NET./play", "/relative")): BLOCK,
-        ("http://feeder.net/", ("http://farm.net",)): BLOCK,
+        ("http://feeder.net/", ("//farm.net",)): BLOCK,
         ("http://feeder.net/pardoned/", ()): ALLOW,
         ("http://victim.net/", ()): ALLOW,
         ("http://uni.org/", ("http://news.net/",)): ALLOW,
@@ -46,4 +47,5 @@ def test_linking_to_spam_blocks_a_host_but_being_linked_from_it_does_not(spark):
         ("http://roads.net/", ()): ALLOW,
     }
     rules = [Rule(ALLOW, "org"), Rule(ALLOW, "feeder.net", "/pardoned/"), Rule(BLOCK, "feeder.net", "/pardoned/")]
-    assert [row.verdict for row in sorted(judge_urls(pages(spark, verdicts), rules).collect())] == list(verdicts.values())
+    judged = sorted(judge_urls(pages(spark, verdicts), rules).collect())
+    assert [row.verdict for row in judged] == list(verdicts.values())

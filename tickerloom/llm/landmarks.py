@@ -29,7 +29,7 @@ _WORTH_ONCE_EXPLAINED = 0.7
 
 
 def count_texts(sample: DataFrame) -> DataFrame:
-    """Each ``word`` of the sample (``example``, ``label``, ``text``) with the ``toxic`` and ``clean`` texts it is in."""
+    """Each ``word`` of the sample (``example``, ``label``, ``text``) with its ``toxic`` and ``clean`` texts."""
     toxic = F.col("label") == 1
     counts = _uses(sample).groupBy("word").agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
     return materialize(counts)
