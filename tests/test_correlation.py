@@ -1,9 +1,12 @@
+from itertools import product
+
 import numpy as np
 import pytest
 
 from tests.helpers import assert_same, expected, frame, price_rows, weekdays, write_tables
 from tickerloom.columns import PAIR_KEY
 from tickerloom.kernels.moments import cross_correlations
+from tickerloom.operators.correlation import market_tiles
 from tickerloom.operators.pair_search import candidate_pairs
 from tickerloom.operators.spectrum import eigenpairs
 from tickerloom.plans import correlations
@@ -26,6 +29,39 @@ def barely_linked_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("linked"), stock_prices=rows)
 
 
+THINNINGS = {
+    "third": range(0, 243, 3),
+    "fifth": range(0, 405, 5),
+    "late": [*range(250), *range(250, 412, 2)],
+    "few": [day for day in range(100, 190) if day % 15],
+}
+
+
+def test_the_search_finds_pairs_of_both_signs_where_one_side_trades_thinly(spark, tmp_path):
+    random, days, rows = np.random.default_rng(9), np.array(weekdays(420)), []
+    for (kind, traded), pair in product(THINNINGS.items(), range(20)):
+        daily, traded = random.normal(0, 0.02, 420), list(traded)
+        thin = (-1) ** pair * 0.9 * daily + random.normal(0, 0.0087, 420)
+        listed = slice(250 if kind == "late" else 0, None)
+        rows += price_rows(f"{kind} {pair} A", (100 * np.cumprod(1 + daily[listed])).tolist(), list(days[listed]))
+        rows += price_rows(f"{kind} {pair} B", (100 * np.cumprod(1 + thin[traded])).tolist(), list(days[traded]))
+    for filler in range(40):
+        rows += price_rows(f"daily {filler}", (100 * np.cumprod(1 + random.normal(0, 0.02, 420))).tolist())
+    folder = write_tables(tmp_path, stock_prices=rows)
+    exact = expected(folder, "hidden_correlations")
+    assert_same(correlations.hidden_correlations(spark, folder), exact)
+    both = frame(correlations.approx_hidden_correlations(spark, folder)), frame(exact)
+    found, exact = (pairs.groupby([pairs["symbol_a"].str[:3], pairs["corr"] > 0]).size() for pairs in both)
+    assert len(exact) == 8 and (found >= 0.9 * exact).all()
+
+
+def test_histories_are_not_sent_to_blocks_of_another_time(spark, tmp_path):
+    closes, days = [100.0 + bar % 7 for bar in range(70)], weekdays(200)
+    rows = [row for number in range(40) for row in price_rows(f"S{number}", closes, days[number % 2 * 100 :])]
+    tiles = frame(market_tiles(read_histories(spark, write_tables(tmp_path, stock_prices=rows)), 60).drop("series"))
+    assert (tiles["symbol"].str[1:].astype(int) % 2).groupby(tiles["tile"]).nunique().max() == 1
+
+
 @pytest.mark.parametrize("fixture", ["larger_dir", "odd_dir", "barely_linked_dir"])
 def test_the_search_finds_nine_in_ten_strong_pairs_and_no_others(spark, request, fixture):
     folder = request.getfixturevalue(fixture)

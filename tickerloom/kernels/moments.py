@@ -59,15 +59,15 @@ def row_moments(a: np.ndarray, b: np.ndarray) -> Moments:
 
 
 def cross_correlations(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shared days and correlation of every row of ``a`` with every row of ``b``, by matrix products."""
-    has_a = (~np.isnan(a)).astype(float)
-    has_b = (~np.isnan(b)).astype(float).T
+    """Shared days and correlation of every row of ``a`` with every row of ``b``, by matrix products.
+
+    Sums over shared days are taken once per distinct set of days. Without gaps, only one full product is left.
+    """
+    (has_a, days_a), (has_b, days_b) = _day_sets(a), _day_sets(b)
     x, y = np.nan_to_num(a), np.nan_to_num(b).T
-    n_days = has_a @ has_b
-    sum_x = x @ has_b
-    sum_y = has_a @ y
-    squares_x = x**2 @ has_b
-    squares_y = has_a @ y**2
+    n_days = (has_a @ has_b.T)[np.ix_(days_a, days_b)]
+    sum_x, squares_x = ((values @ has_b.T).take(days_b, axis=1) for values in (x, x**2))
+    sum_y, squares_y = ((has_a @ values)[days_a] for values in (y, y**2))
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x = squares_x - sum_x**2 / n_days
         spread_y = squares_y - sum_y**2 / n_days
@@ -81,3 +81,11 @@ def cross_correlations(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.nda
         i, j = rows[start : start + step], columns[start : start + step]
         corr[i, j] = row_moments(a[i], b[j]).corr
     return n_days.astype(np.int64), corr.clip(-1, 1)
+
+
+def _day_sets(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct sets of days on which rows have values, as rows of 0 and 1, and the set of each row."""
+    present = ~np.isnan(values)
+    keys = np.array([row.tobytes() for row in np.packbits(present, axis=1)], object)
+    _, firsts, sets = np.unique(keys, return_index=True, return_inverse=True)
+    return present[firsts].astype(float), sets

@@ -10,6 +10,7 @@ from tickerloom.functions.statistics import herfindahl
 from tickerloom.operators.arrow import Columns
 from tickerloom.operators.components import connected_components, stars
 from tickerloom.operators.correlation import MIN_SHARED_DAYS, STRONG, Tile, scan_market
+from tickerloom.operators.series import pack
 from tickerloom.operators.skew import lookup
 from tickerloom.runtime import materialize
 
@@ -27,7 +28,8 @@ def linked_symbols(returns: DataFrame, threshold: float = STRONG, min_days: int
         rows, columns = np.nonzero((tile.n_days >= min_days) & (tile.corr >= threshold))
         return stars(tile.symbols, tile.left[rows], tile.right[columns])
 
-    return connected_components(scan_market(returns, min_days, spanning_edges, _EDGE)).toDF("symbol", "cluster_symbol")
+    edges = scan_market(pack(returns), min_days, spanning_edges, _EDGE)
+    return connected_components(edges).toDF("symbol", "cluster_symbol")
 
 
 def with_cluster(rows: DataFrame, links: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickerloom.kernels.moments import align, cross_correlations, row_moments
 from tickerloom.operators.arrow import Columns, per_group, per_slice, spread
 from tickerloom.operators.series import MEMBERS_PER_BLOCK, pack, with_pair_series, with_series
-from tickerloom.operators.skew import in_blocks, in_tiles, matching_pairs, with_block
+from tickerloom.operators.skew import in_blocks, in_tiles, matching_pairs
 from tickerloom.runtime import materialize, task_count
 
 STRONG = 0.8
@@ -108,11 +108,12 @@ def monthly_correlations(
 
 def strong_pairs(returns: DataFrame, threshold: float = STRONG, min_days: int = MIN_SHARED_DAYS) -> DataFrame:
     """All pairs in the market whose correlation reaches ``threshold`` in either direction."""
+    return scan_market(pack(returns), min_days, strong_cells(threshold, min_days), PAIR_SCHEMA)
 
-    def select(tile: Tile) -> Columns:
-        return tile.pairs((tile.n_days >= min_days) & (np.abs(tile.corr) >= threshold))
 
-    return scan_market(returns, min_days, select, PAIR_SCHEMA)
+def strong_cells(threshold: float, min_days: int) -> Callable[[Tile], Columns]:
+    """Picks the rows of ``strong_pairs`` from a tile."""
+    return lambda tile: tile.pairs((tile.n_days >= min_days) & (np.abs(tile.corr) >= threshold))
 
 
 def closest_peers(returns: DataFrame, n_peers: int = 5, min_days: int = MIN_SHARED_DAYS) -> DataFrame:
@@ -137,7 +138,7 @@ def closest_peers(returns: DataFrame, n_peers: int = 5, min_days: int = MIN_SHAR
             columns = np.append(columns, more_columns)
         return tile.cells(rows, columns, a, b) | {"score": score[rows, columns]}
 
-    nominees = scan_market(returns, min_days, nominate, f"{PAIR_SCHEMA}, score double")
+    nominees = scan_market(pack(returns), min_days, nominate, f"{PAIR_SCHEMA}, score double")
     place = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("score"), "peer"))
     return (
         nominees.withColumnsRenamed({"symbol_a": "symbol", "symbol_b": "peer"})
@@ -146,15 +147,38 @@ def closest_peers(returns: DataFrame, n_peers: int = 5, min_days: int = MIN_SHAR
     )
 
 
-def scan_market(returns: DataFrame, min_days: int, select: Callable[[Tile], Columns], schema: str) -> DataFrame:
-    """Let ``select`` pick rows from every tile of the whole market's correlation matrix.
+def scan_market(
+    packed: DataFrame, min_days: int, select: Callable[[Tile], Columns], schema: str, focus: Column | None = None
+) -> DataFrame:
+    """Let ``select`` pick rows from the tiles of ``market_tiles``."""
+    tiles = spread(market_tiles(packed, min_days, focus), ["tile"])
+    return per_group(tiles, ["tile"], lambda members: select(Tile.of(members)), schema).drop("tile")
+
+
+def market_tiles(packed: DataFrame, min_days: int, focus: Column | None = None) -> DataFrame:
+    """The histories in tiles that hold every pair which can share ``min_days`` and has a symbol in ``focus``.
 
-    Blocks are as large as a task's memory allows, since each history is copied once per block, but
-    small enough to give every core a tile.
+    Blocks are as large as a task's memory allows, since each history is copied once per block, but small
+    enough to give every core a tile. A block holds histories of a like span, and a history is not sent to
+    the blocks that it hardly overlaps.
     """
-    packed = materialize(pack(returns).where(F.size("series.dates") >= min_days))
-    n_symbols, longest = packed.agg(F.count("*"), F.max(F.size("series.dates"))).first()
+    dates = F.col("series.dates")
+    span = {"first": F.unix_date(F.array_min(dates)), "last": F.unix_date(F.array_max(dates))}
+    described = packed.withColumns(span | {"focus": F.lit(True) if focus is None else focus})
+    described = materialize(described.where(F.size(dates) >= min_days))
+    n_symbols, longest = described.agg(F.count("*"), F.max(F.size(dates))).first()
     block_size = min(_MAX_BLOCK_SYMBOLS, _MAX_BLOCK_RETURNS // (longest or 1))
-    n_blocks = max(math.ceil(n_symbols / block_size), math.isqrt(2 * task_count(returns.sparkSession)))
-    tiles = spread(in_tiles(with_block(packed, "symbol", F.lit(n_blocks))), ["tile"])
-    return per_group(tiles, ["tile"], lambda members: select(Tile.of(members)), schema).drop("tile")
+    n_blocks = max(math.ceil(n_symbols / block_size), math.isqrt(2 * task_count(packed.sparkSession)))
+
+    # The bounds of the ranges come from a sample, so the blocks are fixed on disk.
+    ranged = described.repartitionByRange(n_blocks, "focus", "first", "last", "symbol")
+    blocks = materialize(ranged.withColumns({"block": F.spark_partition_id(), "n_blocks": F.lit(n_blocks)}))
+    extents = blocks.groupBy("block").agg(F.min("first"), F.max("last"), F.bool_or("focus")).collect()
+    extents = dict.fromkeys(range(n_blocks), (0, 0, False)) | {block: extent for block, *extent in extents}
+    firsts, lasts, focused = (F.lit(list(values)) for values in zip(*extents.values()))
+
+    def meets(other: Column) -> Column:
+        overlap = F.least("last", lasts[other]) - F.greatest("first", firsts[other]) + 1
+        return (overlap >= min_days) & (F.col("focus") | focused[other])
+
+    return in_tiles(blocks, meets).select("tile", "symbol", "series", "on_left", "on_right")

@@ -112,7 +112,7 @@ def quarterly_backtest(
 def _gathered(positions: DataFrame, packed: DataFrame, estimable: DataFrame) -> DataFrame:
     chosen = estimable.select("portfolio_id").distinct()
     members = lookup(positions.select(POSITION_KEY), chosen, ["portfolio_id"], "left_semi")
-    return spread(with_series(members, packed), ["portfolio_id"])
+    return spread(with_series(members, packed, keys=positions), ["portfolio_id"])
 
 
 def _covariance(series: np.ndarray, periods_per_year: int) -> DenseCovariance | None:

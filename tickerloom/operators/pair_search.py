@@ -3,6 +3,9 @@
 Histories overlap only in part, so each is hashed in short windows: a pair that is correlated over its
 shared days is so in some window too. Symbols whose hashes agree in a band meet in a bucket, a few bit
 counts discard the chance meetings, and the remaining pairs are measured exactly.
+
+A hash stands for a pair's shared days only if both trade on nearly the same days. Symbols that stray from
+the market's calendar anywhere in their history are therefore compared with all others exactly, in tiles.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from tickerloom.columns import PAIR_KEY
 from tickerloom.kernels.moments import align, row_moments
 from tickerloom.operators.arrow import Columns, per_slice, spread
-from tickerloom.operators.correlation import MIN_SHARED_DAYS, PAIR_SCHEMA, STRONG
+from tickerloom.operators.correlation import MIN_SHARED_DAYS, PAIR_SCHEMA, STRONG, scan_market, strong_cells
 from tickerloom.operators.series import pack, with_pair_series
 from tickerloom.operators.skew import in_blocks, matching_pairs
 from tickerloom.runtime import materialize
@@ -27,17 +30,17 @@ _WINDOW_DAYS = 84
 _STRIDE_DAYS = 28
 _WORDS = 4
 _BITS = 64 * _WORDS
-_BAND_BITS = (6, 18)
+_FEWEST_BAND_BITS = 6
 _SYMBOLS_PER_BLOCK = 1_000
 
-# Windows with a smaller share of a symbol's usual days look alike by chance too often to be hashed.
-_LEAST_FILL = 0.6
-# In the worst case, a pair's best window shows this share of its correlation.
+# A symbol is hashed if it never misses or adds more sessions than this within the length of a window.
+_STRAY_DAYS = 5
+# In the worst case, the best window of two such symbols shows this share of their correlation.
 _DILUTION = 0.9
 # Standard errors by which a true pair may fall short of the expected agreement in direction.
 _MARGIN = 3.0
 _BITMAP_WORDS = [f"{name}_{word}" for name in ("sides", "moved", "rose") for word in range(_WORDS)]
-_SKETCH_SCHEMA = "symbol string, buckets array<bigint>, " + ", ".join(f"{name} bigint" for name in _BITMAP_WORDS)
+_SKETCH_SCHEMA = "symbol string, window int, buckets array<bigint>, " + ", ".join(f"{w} bigint" for w in _BITMAP_WORDS)
 
 
 def likely_strong_pairs(
@@ -45,31 +48,75 @@ def likely_strong_pairs(
 ) -> DataFrame:
     """Nearly all rows of ``strong_pairs``, and no others.
 
-    ``recall`` is the chance that the weakest and shortest qualifying pair meets in a bucket; stronger
-    and longer ones are more likely to.
+    ``recall`` is the chance that the weakest hashed pair with 60 shared days meets in a bucket; stronger
+    and longer ones are more likely to. No pair with an irregularly traded symbol is missed.
     """
 
     def measure(pairs: pa.Table) -> Columns:
         moments = row_moments(*align(pairs["series_a"], pairs["series_b"])[1:])
         return {name: pairs[name] for name in PAIR_KEY} | moments._asdict()
 
-    packed = materialize(pack(returns).where(F.size("series.dates") >= min_days))
-    candidates = materialize(spread(candidate_pairs(packed, threshold, recall, seed), PAIR_KEY))
-    measured = per_slice(with_pair_series(candidates, packed), measure, PAIR_SCHEMA)
-    return measured.where((F.col("n_days") >= min_days) & (F.abs("corr") >= threshold))
+    packed = with_regularity(materialize(pack(returns).where(F.size("series.dates") >= min_days)))
+    regular = packed.where("regular")
+    candidates = materialize(spread(candidate_pairs(regular, threshold, recall, seed), PAIR_KEY))
+    measured = per_slice(with_pair_series(candidates, regular), measure, PAIR_SCHEMA)
+    hashed = measured.where((F.col("n_days") >= min_days) & (F.abs("corr") >= threshold))
+    exact = scan_market(packed, min_days, strong_cells(threshold, min_days), PAIR_SCHEMA, focus=~F.col("regular"))
+    return hashed.union(exact).dropDuplicates(PAIR_KEY)
+
+
+def with_regularity(packed: DataFrame) -> DataFrame:
+    """Add whether each stored history is ``regular``: at least a window long, and always close to the calendar.
+
+    A day is a session if most symbols whose history spans it have a return on it.
+    """
+    days = packed.select(F.transform("series.dates", lambda day: F.unix_date(day)).alias("days"))
+    days = days.select(F.array_min("days").alias("first"), F.array_max("days").alias("last"), "days")
+    day = F.col("day")
+    counts = [F.count("*"), F.count_if(day == F.col("first")), F.count_if(day == F.col("last"))]
+    by_day = days.withColumn("day", F.explode("days")).groupBy("day").agg(*counts).toArrow().sort_by("day")
+    calendar, trading, starting, ending = (column.to_numpy() for column in by_day.columns)
+    sessions = calendar[2 * trading > np.cumsum(starting - ending) + ending]
+
+    def is_regular(own: np.ndarray) -> bool:
+        strays = np.setxor1d(own, sessions[(sessions >= own.min()) & (sessions <= own.max())])
+        crowded = strays[_STRAY_DAYS:] - strays[:-_STRAY_DAYS] < _WINDOW_DAYS
+        return np.ptp(own) >= _WINDOW_DAYS and not crowded.any()
+
+    def judge(rows: pa.Table) -> Columns:
+        histories = (series["dates"].values.cast(pa.int32()).to_numpy() for series in rows["series"])
+        return dict(zip(rows.column_names, rows.columns)) | {"regular": np.array(list(map(is_regular, histories)))}
+
+    return materialize(per_slice(packed, judge, f"{packed.schema.toNullable().toDDL()}, regular boolean"))
 
 
 def candidate_pairs(packed: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
-    """The pairs worth measuring. Bands widen with the market, so that buckets stay small."""
-    band_bits = int(np.clip(packed.count().bit_length() - 1, *_BAND_BITS))
+    """The pairs of regular symbols that are worth measuring. Bands widen with the market, so buckets stay small.
+
+    Bucket rows carry only the sides of the planes. The few pairs that are roughly alike by those must be close, as
+    with a few large common moves, or move in step around the window, as when they share only a part of it.
+    """
+    band_bits = max(packed.count().bit_length() - 1, _FEWEST_BAND_BITS)
     n_bands = math.ceil(-math.log(1 - recall) / _agreement(_DILUTION * threshold) ** band_bits)
     random = np.random.default_rng(seed)
     planes = random.normal(size=(_WINDOW_DAYS, _BITS))
     bands = np.array([random.choice(_BITS, band_bits, replace=False) for _ in range(n_bands)])
 
+    agreement = _agreement(threshold)
+    edge = agreement - 0.5
+    closeness = F.abs(_bit_count("a.sides_{0} ^ b.sides_{0}") - _BITS // 2) / _BITS
+    n_days = _bit_count("a.moved_{0} & b.moved_{0}")
+    n_opposed = _bit_count("a.moved_{0} & b.moved_{0} & (a.rose_{0} ^ b.rose_{0})")
+    in_step = F.abs(n_opposed - n_days * 0.5) >= n_days * edge - _MARGIN * F.sqrt(n_days * agreement * (1 - agreement))
+
     sketches = materialize(per_slice(packed, lambda rows: _sketch(rows, planes, bands), _SKETCH_SCHEMA, slice_rows=64))
-    bucketed = sketches.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    return matching_pairs(in_blocks(bucketed, ["bucket"], "symbol", _SYMBOLS_PER_BLOCK), ["bucket"], _alike(threshold))
+    bucketed = sketches.select("symbol", "window", *_BITMAP_WORDS[:_WORDS], F.explode("buckets").alias("bucket"))
+    blocks = in_blocks(bucketed, ["bucket"], "symbol", _SYMBOLS_PER_BLOCK)
+    pairs = matching_pairs(blocks, ["bucket"], closeness >= edge * 2 / 3, keep=["window"]).alias("pair")
+    for side in "ab":
+        own = F.expr(f"{side}.symbol = pair.symbol_{side} AND {side}.window = pair.window")
+        pairs = pairs.join(sketches.alias(side), own)
+    return pairs.where((closeness >= edge) | in_step).select(PAIR_KEY).distinct()
 
 
 def _agreement(corr: float) -> float:
@@ -77,25 +124,8 @@ def _agreement(corr: float) -> float:
     return 1 - math.acos(corr) / math.pi
 
 
-def _alike(threshold: float) -> Column:
-    """Whether two sketches are close in their window, or move in step on the days around it.
-
-    The first test finds pairs that owe their correlation to a few large moves, the second pairs whose
-    shared days fill only a part of the window. Both accept opposites as well.
-    """
-
-    def bit_count(bits: str) -> Column:
-        return F.expr(" + ".join(f"bit_count({bits.format(word)})" for word in range(_WORDS)))
-
-    n_parted = bit_count("a.sides_{0} ^ b.sides_{0}")
-    n_days = bit_count("a.moved_{0} & b.moved_{0}")
-    n_opposed = bit_count("a.moved_{0} & b.moved_{0} & (a.rose_{0} ^ b.rose_{0})")
-
-    agreement = _agreement(threshold)
-    edge = agreement - 0.5
-    closeness = F.abs(n_parted - _BITS // 2) / _BITS
-    in_step = F.abs(n_opposed - n_days * 0.5) >= n_days * edge - _MARGIN * F.sqrt(n_days * agreement * (1 - agreement))
-    return (closeness >= edge * 2 / 3) & ((closeness >= edge) | in_step)
+def _bit_count(bits: str) -> Column:
+    return F.expr(" + ".join(f"bit_count({bits.format(word)})" for word in range(_WORDS)))
 
 
 def _sketch(rows: pa.Table, planes: np.ndarray, bands: np.ndarray) -> Columns:
@@ -108,10 +138,11 @@ def _sketch(rows: pa.Table, planes: np.ndarray, bands: np.ndarray) -> Columns:
     places = np.searchsorted(days, around).clip(max=len(days) - 1)
     nearby = np.where(days[places] == around, returns[:, places], np.nan)
 
+    # A symbol's windows run from the stride of its first day to that of its last, and so cover all its days.
     inside = nearby[:, :, margin : margin + _WINDOW_DAYS]
-    n_present = np.isfinite(inside).sum(axis=2)
-    well_filled = n_present >= _LEAST_FILL * n_present.max(axis=1, keepdims=True)
-    symbol, window = np.nonzero(well_filled & (np.abs(inside) > 0).any(axis=2))
+    traded = np.isfinite(inside)
+    within = traded[:, :, :_STRIDE_DAYS].any(axis=2) & traded[:, :, -_STRIDE_DAYS:].any(axis=2)
+    symbol, window = np.nonzero(within & (np.abs(inside) > 0).any(axis=2))
     nearby, inside = nearby[symbol, window], inside[symbol, window]
     sides = np.nan_to_num(inside - np.nanmean(inside, axis=1, keepdims=True)) @ planes > 0
 
@@ -120,4 +151,5 @@ def _sketch(rows: pa.Table, planes: np.ndarray, bands: np.ndarray) -> Columns:
     buckets = ((windows[window, None] * len(bands) + np.arange(len(bands))) << bands.shape[1]) + band_keys
     bitmaps = np.hstack([sides, np.abs(nearby) > 0, nearby > 0])
     words = np.packbits(bitmaps.ravel()).view(np.int64).reshape(-1, len(_BITMAP_WORDS))
-    return {"symbol": rows["symbol"].take(symbol), "buckets": buckets} | dict(zip(_BITMAP_WORDS, words.T))
+    found = {"symbol": rows["symbol"].take(symbol), "window": windows[window], "buckets": buckets}
+    return found | dict(zip(_BITMAP_WORDS, words.T))

@@ -81,7 +81,7 @@ def buy_and_hold_concentration(positions: DataFrame, bars: DataFrame) -> DataFra
 
     total = F.sum("worth")
     return (
-        lookup(with_series(held, closes), calendars, ["portfolio_id"], rows_per_task=HISTORIES_PER_TASK)
+        lookup(with_series(held, closes), calendars, ["portfolio_id"], "inner", HISTORIES_PER_TASK, held)
         .withColumn("date", F.explode("month_ends"))
         .withColumn("worth", F.col("weight") * close_on("date") / close_on("bought_on"))
         .groupBy(_PORTFOLIO_DAY)
@@ -141,7 +141,7 @@ def variance_shares(positions: DataFrame, packed: DataFrame, periods_per_year: i
 
     whole = pack(shared_days(positions, packed, weighted_return().alias("ret")), "portfolio_id")
     own = with_series(positions, packed, "left")
-    both = lookup(own, whole.toDF("portfolio_id", "whole"), ["portfolio_id"], "left", HISTORIES_PER_TASK)
+    both = lookup(own, whole.toDF("portfolio_id", "whole"), ["portfolio_id"], "left", HISTORIES_PER_TASK, positions)
     schema = "portfolio_id bigint, symbol string, weight double, contribution double"
     parts = with_totals(materialize(per_slice(both, contributions, schema)), variance=F.sum("contribution"))
     share = F.when(F.col("variance") > NO_VARIANCE, F.try_divide("contribution", "variance"))

@@ -13,6 +13,7 @@ from tickerloom.columns import POSITION_KEY
 from tickerloom.functions.statistics import herfindahl
 from tickerloom.functions.values import finite
 from tickerloom.operators.skew import lookup
+from tickerloom.runtime import materialize
 
 NO_WEIGHT = 1e-9
 _SUM_TOLERANCE = 1e-6
@@ -54,7 +55,7 @@ def rule_violations(holdings: DataFrame, prices: DataFrame) -> DataFrame:
     )
     priced = prices.select("symbol", F.lit(True).alias("priced")).distinct()
     checks = (
-        lookup(positions, priced, ["symbol"], "left")
+        lookup(materialize(positions), priced, ["symbol"], "left")
         .groupBy("portfolio_id")
         .agg(
             F.sum("n_rows").alias("n_rows"),

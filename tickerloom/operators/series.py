@@ -26,12 +26,14 @@ def unpack(rows: DataFrame) -> DataFrame:
     return days.withColumn("ret", F.get("series.values", "place")).drop("series", "place")
 
 
-def with_series(rows: DataFrame, packed: DataFrame, how: str = "inner", suffix: str = "") -> DataFrame:
-    """Add the packed history of ``symbol<suffix>`` as ``series<suffix>``."""
+def with_series(
+    rows: DataFrame, packed: DataFrame, how: str = "inner", suffix: str = "", keys: DataFrame | None = None
+) -> DataFrame:
+    """Add the packed history of ``symbol<suffix>`` as ``series<suffix>``. ``keys`` is as in ``lookup``."""
     named = packed.select(F.col("symbol").alias(f"symbol{suffix}"), F.col("series").alias(f"series{suffix}"))
-    return lookup(rows, named, [f"symbol{suffix}"], how, HISTORIES_PER_TASK)
+    return lookup(rows, named, [f"symbol{suffix}"], how, HISTORIES_PER_TASK, keys)
 
 
 def with_pair_series(pairs: DataFrame, packed: DataFrame) -> DataFrame:
-    """Add ``series_a`` and ``series_b`` to pairs of symbols, dropping pairs that lack either."""
-    return with_series(with_series(pairs, packed, suffix="_a"), packed, suffix="_b")
+    """Add ``series_a`` and ``series_b`` to stored pairs of symbols, dropping pairs that lack either."""
+    return with_series(with_series(pairs, packed, suffix="_a"), packed, suffix="_b", keys=pairs)

@@ -22,19 +22,25 @@ _SALTS_PER_TASK = 8
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    rows_per_task: int = ROWS_PER_TASK,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with a bounded number of rows per key.
 
-    The keys of ``rows`` are counted first, so pass rows that are stored or cheap to compute. The rows
-    of a hot key are dealt out over several tasks, and each of those gets a copy of its table rows.
+    The keys are counted first, so pass stored rows, or as ``keys`` the stored rows that they derive from.
+    The rows of a hot key are dealt out over several tasks, and each of those gets a copy of its table rows.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     on, spark = list(on), rows.sparkSession
     tasks = task_count(spark)
     needed = F.least(F.ceil(F.col("_rows") / rows_per_task), F.lit(_SALTS_PER_TASK * tasks))
     frequent = (
-        rows.groupBy(on)
+        (rows if keys is None else keys)
+        .groupBy(on)
         .agg(F.count("*").alias("_rows"))
         .where(F.col("_rows") > rows_per_task)
         .orderBy(F.desc("_rows"))
@@ -87,15 +93,17 @@ def with_block(rows: DataFrame, member: str, n_blocks: Column) -> DataFrame:
     return rows.withColumns({"n_blocks": n_blocks, "block": F.pmod(F.xxhash64(member), n_blocks).cast("int")})
 
 
-def in_tiles(blocks: DataFrame) -> DataFrame:
+def in_tiles(blocks: DataFrame, meets: Callable[[Column], Column] | None = None) -> DataFrame:
     """Copy each member to every ``tile`` in which its block meets a block of its group, itself included.
 
     Any two members of a group meet on opposite sides of exactly one tile, and no tile holds more than
     two blocks. Work on pairs can thus be split into tasks of bounded size without listing the pairs.
+    Given the number of a block, ``meets`` can say that a member has no business with it.
     """
     block, other = F.col("block"), F.col("_other")
     return (
         blocks.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .where(meets(other) if meets else F.lit(True))
         .withColumns(
             {
                 "tile": F.least(block, other).cast("bigint") * F.col("n_blocks") + F.greatest(block, other),
@@ -107,14 +115,18 @@ def in_tiles(blocks: DataFrame) -> DataFrame:
     )
 
 
-def matching_pairs(blocks: DataFrame, group: Sequence[str], condition: Column | None = None) -> DataFrame:
+def matching_pairs(
+    blocks: DataFrame, group: Sequence[str], condition: Column | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """The distinct pairs of symbols that share a group and meet ``condition`` on their rows ``a`` and ``b``.
 
     The join runs tile by tile and tests the condition as it goes, so other pairs are never emitted.
+    The ``keep`` columns, which must not vary within a group, come with each pair.
     """
     tiles = in_tiles(blocks)
     a, b = F.col("a.symbol"), F.col("b.symbol")
     meeting = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in [*group, "tile"]]
     meeting += [~F.col("a.on_right") | (a < b), F.lit(True) if condition is None else condition]
     met = tiles.where("on_left").alias("a").join(tiles.where("on_right").alias("b").hint("merge"), meeting)
-    return met.select(F.least(a, b).alias("symbol_a"), F.greatest(a, b).alias("symbol_b")).distinct()
+    ends = F.least(a, b).alias("symbol_a"), F.greatest(a, b).alias("symbol_b")
+    return met.select(*ends, *(f"a.{name}" for name in keep)).distinct()
