@@ -10,6 +10,7 @@ from tickerloom.operators import bars, correlation, headlines, model_store, orde
 from tickerloom.operators.arrow import small_frame
 from tickerloom.operators.components import connected_components
 from tickerloom.operators.skew import lookup
+from tickerloom.operators.totals import vector_total
 from tickerloom.plans.inputs import read_features, read_headlines, read_histories, read_positions, read_returns
 from tickerloom.runtime import task_count
 from tickerloom.sources.folders import read_input
@@ -69,6 +70,14 @@ def test_components_of_long_chains(spark, edges_per_task):
     assert sorted(found.collect()) == sorted((name, min(chain)) for chain in chains for name in sorted(chain)[1:])
 
 
+@pytest.mark.parametrize(("n_tasks", "fan_in"), [(1, 2), (9, 2), (9, 100)])
+def test_task_vectors_add_up_over_any_number_of_levels(spark, n_tasks, fan_in):
+    def task_total(batches):
+        return sum(batch["id"].to_numpy().sum() for batch in batches) * np.arange(40_000)
+
+    assert (vector_total(spark.range(0, 6, 1, n_tasks), task_total, 40_000, fan_in) == 15 * np.arange(40_000)).all()
+
+
 def test_watchlists_in_several_tiles(spark, odd_dir):
     watchlists = read_input(spark, odd_dir, "watchlists")
     returns = read_returns(spark, odd_dir)

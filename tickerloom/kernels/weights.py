@@ -2,6 +2,9 @@
 
 All objectives reduce to one convex problem: minimize y'Sy/2 - e'y over a cone, then scale y to sum
 to 1. With e the excess returns that maximizes the Sharpe ratio; with e all ones it minimizes variance.
+
+An asset may stand for a basket of assets, held in fixed shares whose squares sum to 1. ``sums`` then gives
+the total of each basket's shares; that of a plain asset is 1.
 """
 
 from __future__ import annotations
@@ -10,7 +13,10 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 
+NO_BASKET = -1
+
 _SINGULAR = 1e-8
+_NO_SLOPE = 1e-10
 _NO_EXCESS = 1e-6
 _ROUNDING = 1e-14
 
@@ -27,9 +33,6 @@ class Covariance(Protocol):
 
     diagonal: np.ndarray
 
-    def variance(self, weights: np.ndarray) -> float:
-        """w'Sw."""
-
     def minimize(self, reward: np.ndarray, cap: float) -> Solution:
         """The y >= 0 with the least y'Sy/2 - reward'y among those whose shares have squares summing to at most cap."""
 
@@ -58,31 +61,60 @@ def capped_max_sharpe(cov: Covariance, excess: np.ndarray, cap: float) -> Soluti
     return _as_shares(cov.minimize(excess, cap))
 
 
-def best_aligned(values: np.ndarray, cap: float) -> np.ndarray:
+def best_aligned(values: np.ndarray, cap: float, sums: np.ndarray | None = None) -> np.ndarray:
     """The weights with the greatest weighted mean of ``values``, given squares that sum to at most ``cap``.
 
     They are proportional to the excess of the values over some level, which follows in closed form
-    once it is known how many values lie above it.
+    once it is known how many values lie above it. A basket counts as the square of its sum in equal assets.
     """
-    values = values - values.max()
-    if np.count_nonzero(values == 0) * cap >= 1:
-        return (values == 0) / np.count_nonzero(values == 0)
-    falling, held = np.sort(values)[::-1], np.arange(1, len(values) + 1)
-    means = np.cumsum(falling) / held
-    with np.errstate(divide="ignore", invalid="ignore"):
-        levels = means - np.sqrt((np.cumsum(falling**2) / held - means**2) / (held * cap - 1))
-    consistent = (held * cap > 1) & (levels >= np.append(falling[1:], -np.inf))
-    weights = np.maximum(values - levels[np.argmax(consistent)], 0)
-    return weights / weights.sum()
-
-
-def nearest_allowed(point: np.ndarray, cap: float) -> np.ndarray:
-    """The nearest non-negative vector whose shares have squares that sum to at most ``cap``."""
-    clipped = np.maximum(point, 0)
-    if _within(clipped, cap):
-        return clipped
-    direction = best_aligned(point, cap)
-    return direction * max(direction @ point, 0) / (direction @ direction)
+    sums = np.ones(len(values)) if sums is None else sums
+    values = values / sums - (values / sums).max()
+    weights = sums * (values == 0)
+    if weights @ sums * cap < 1:
+        order = np.argsort(-values)
+        falling, counts = values[order], sums[order] ** 2
+        held = np.cumsum(counts)
+        means = np.cumsum(counts * falling) / held
+        with np.errstate(divide="ignore", invalid="ignore"):
+            levels = means - np.sqrt((np.cumsum(counts * falling**2) / held - means**2) / (held * cap - 1))
+        consistent = (held * cap > 1) & (levels >= np.append(falling[1:], -np.inf))
+        weights = sums * np.maximum(values - levels[np.argmax(consistent)], 0)
+    return weights / (weights @ sums)
+
+
+def is_optimal(y: np.ndarray, slope: np.ndarray, reward: np.ndarray, largest_eigenvalue: float) -> bool:
+    """Whether no held asset gains from a change and no other from being added, up to rounding."""
+    noise = max(_NO_SLOPE * np.abs(reward).max(), 10 * _ROUNDING * largest_eigenvalue * np.linalg.norm(y))
+    return bool(np.where(y > 0, np.abs(slope), slope).max() <= noise)
+
+
+def in_baskets(y: np.ndarray, wish: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each asset's basket, out of at most ``most``, and its share in it. ``wish`` is the step it would take alone.
+
+    Of the assets that are held or wish to be, the keenest stand alone. Other held ones are grouped by their
+    relative wish and keep their proportions, so ``y`` itself stays within reach.
+    """
+    candidates = np.flatnonzero((y > 0) | (wish > 0))
+    alone = candidates if len(candidates) <= most else candidates[np.argsort(-np.abs(wish[candidates]))[: most // 2]]
+    grouped = np.setdiff1d(np.flatnonzero(y > 0), alone)
+    basket = np.full(len(y), NO_BASKET)
+    basket[alone] = np.arange(len(alone))
+    numbers = np.arange(len(grouped)) * min(len(grouped), most - len(alone)) // max(len(grouped), 1)
+    basket[grouped[np.argsort(wish[grouped] / y[grouped])]] = len(alone) + numbers
+    amounts = np.where(y > 0, y, basket != NO_BASKET)
+    lengths = np.sqrt(np.bincount(basket - NO_BASKET, amounts**2))[basket - NO_BASKET]
+    return basket, np.divide(amounts, lengths, out=np.zeros(len(y)), where=lengths > 0)
+
+
+def best_in_baskets(
+    cells: np.ndarray, basket: np.ndarray, share: np.ndarray, reward: np.ndarray, cap: float
+) -> tuple[np.ndarray, float]:
+    """The optimal y if assets move only with their baskets, whose covariances are ``cells``; and the cap's price."""
+    sums, rewards = (np.bincount(basket - NO_BASKET, values)[1:] for values in (share, share * reward))
+    risk_unit, reward_unit = np.linalg.norm(cells), rewards.max()
+    solution, bonus = _minimize(cells / risk_unit, rewards / reward_unit, cap, sums)
+    price = risk_unit * bonus / (cap * solution.weights @ sums)
+    return share * solution.weights[basket] * reward_unit / risk_unit, price
 
 
 class DenseCovariance:
@@ -98,62 +130,76 @@ class DenseCovariance:
         return weights @ self.cells @ weights
 
     def minimize(self, reward: np.ndarray, cap: float) -> Solution:
-        """Solve without the cap first, which is cheaper and often enough."""
-        cells, reward = self.cells / self.largest, reward / reward.max()
-        free = _active_set(cells, reward, cap=1.0)
-        return free if _within(free.weights, cap) else _active_set(cells, reward, cap)
+        """Solve exactly, on a scale at which the largest eigenvalue and reward are 1."""
+        return _minimize(self.cells / self.largest, reward / reward.max(), cap, np.ones(len(reward)))[0]
+
+
+def _minimize(cells: np.ndarray, reward: np.ndarray, cap: float, sums: np.ndarray) -> tuple[Solution, float]:
+    """Solve without the cap first, which is cheaper and often enough."""
+    free = _active_set(cells, reward, 1.0, sums)
+    return free if _within(free[0].weights, cap, sums) else _active_set(cells, reward, cap, sums)
+
+
+def _within(y: np.ndarray, cap: float, sums: np.ndarray) -> bool:
+    return np.linalg.norm(y) <= (1 + _ROUNDING) * np.sqrt(cap) * (y @ sums)
 
 
-def _within(y: np.ndarray, cap: float) -> bool:
-    return np.linalg.norm(y) <= (1 + _ROUNDING) * np.sqrt(cap) * y.sum()
+def _nearest_allowed(point: np.ndarray, cap: float, sums: np.ndarray) -> np.ndarray:
+    """The nearest non-negative vector whose shares have squares that sum to at most ``cap``."""
+    clipped = np.maximum(point, 0)
+    if _within(clipped, cap, sums):
+        return clipped
+    direction = best_aligned(point, cap, sums)
+    return direction * max(direction @ point, 0) / (direction @ direction)
 
 
 def _as_shares(solution: Solution) -> Solution:
     return Solution(solution.weights / solution.weights.sum(), solution.converged)
 
 
-def _active_set(cells: np.ndarray, reward: np.ndarray, cap: float) -> Solution:
+def _active_set(cells: np.ndarray, reward: np.ndarray, cap: float, sums: np.ndarray) -> tuple[Solution, float]:
     """Solve for the held assets alone, then drop those that went short or add those that would help.
 
     As in Lawson and Hanson's method (1974) the objective never rises, so the search ends at the optimum.
+    Also returns the last extra reward of ``_with_short_sales``.
     """
 
     def objective(point: np.ndarray) -> float:
         return point @ (cells @ point / 2 - reward)
 
-    y, held = best_aligned(reward, cap), np.ones(len(reward), bool)
+    y, held = best_aligned(reward, cap, sums), np.ones(len(reward), bool)
     y *= (y @ reward) / (y @ cells @ y)
     for _ in range(100 + 20 * len(reward)):
         target = np.zeros_like(y)
-        target[held], bonus = _with_short_sales(cells[held][:, held], reward[held], cap)
+        target[held], bonus = _with_short_sales(cells[held][:, held], reward[held], cap, sums[held])
         short = np.flatnonzero(target < 0)
         if short.size:
             reach = y[short] / (y[short] - target[short])
             blocked = short[reach == reach.min()]
             y = np.maximum(y + reach.min() * (target - y), 0)
-            leap = nearest_allowed(target, cap)
+            leap = _nearest_allowed(target, cap, sums)
             y[blocked], held[blocked] = 0, False
             if objective(leap) < objective(y):
                 y, held = leap, leap > 0
         else:
             y = target
-            helpful = ~held & (reward + bonus - cells @ target > _ROUNDING * (target.sum() + bonus))
+            helpful = ~held & (reward + bonus * sums - cells @ target > _ROUNDING * (target.sum() + bonus))
             if not helpful.any():
-                return Solution(y)
+                return Solution(y), bonus
             held |= helpful
-    return Solution(y, converged=False)
+    return Solution(y, converged=False), bonus
 
 
-def _with_short_sales(cells: np.ndarray, reward: np.ndarray, cap: float) -> tuple[np.ndarray, float]:
+def _with_short_sales(cells: np.ndarray, reward: np.ndarray, cap: float, sums: np.ndarray) -> tuple[np.ndarray, float]:
     """The optimum if weights may be negative, and the extra reward that a new asset earns by easing the cap."""
     y = np.linalg.solve(cells, reward)
-    if cap >= 1 or _within(y, cap):
+    if cap >= 1 or _within(y, cap, sums):
         return y, 0.0
     # In this basis the risk is the squared length, and the cap is an elliptic cone around the last axis.
     whitening = np.linalg.inv(np.linalg.cholesky(cells))
-    shape, axes = np.linalg.eigh(whitening @ (cap - np.eye(len(y))) @ whitening.T)
+    shape, axes = np.linalg.eigh(whitening @ (cap * np.outer(sums, sums) - np.eye(len(y))) @ whitening.T)
     basis = whitening.T @ axes
-    basis[:, -1] *= np.sign(basis[:, -1].sum())
+    basis[:, -1] *= np.sign(basis[:, -1] @ sums)
     free = reward @ basis
 
     # The price of the cap is the root of a falling function; narrow it down on ever finer grids.
@@ -166,4 +212,4 @@ def _with_short_sales(cells: np.ndarray, reward: np.ndarray, cap: float) -> tupl
         root = np.clip(np.count_nonzero(along * (1 - prices * shape[-1]) > free[-1]), 1, len(grid) - 1)
         low, high = grid[root - 1], grid[root]
     y = basis @ np.append(across[root], along[root])
-    return y, prices[root] * cap * y.sum()
+    return y, prices[root] * cap * (y @ sums)

@@ -1,13 +1,12 @@
 """Optimal long-only weights for many portfolios at once, from supplied estimates.
 
 Spark reduces the data to one covariance matrix per portfolio, and tasks solve the portfolios side by
-side. A portfolio whose matrix is too large for a task is solved by the whole cluster instead.
+side. Matrices that are too large for a task stay spread out, and ``wide_allocation`` finds the same optimum.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +18,11 @@ from tickerloom.columns import POSITION_KEY
 from tickerloom.functions.statistics import RISK_FREE_RATE, sharpe_ratio
 from tickerloom.kernels import weights
 from tickerloom.kernels.weights import Covariance, DenseCovariance, Solution, positive_definite
-from tickerloom.operators.arrow import Columns, as_frame, per_group, spread
+from tickerloom.operators.arrow import Columns, per_group, spread
 from tickerloom.operators.estimates import gaps_in, member_pairs
 from tickerloom.operators.portfolios import with_totals
-from tickerloom.operators.wide_covariance import WideCovariance
+from tickerloom.operators.skew import BROADCAST_ROWS, broadcast_lookup
+from tickerloom.operators.wide_allocation import solve_wide
 from tickerloom.runtime import materialize
 
 # An objective turns a positive definite matrix and the expected returns into weights, or declines with None.
@@ -105,12 +105,6 @@ def _solve_all(members: DataFrame, pairs: DataFrame, objective: Objective, membe
         matrix[a, b] = matrix[b, a] = cells["cov"].to_numpy()
         return _solution(own, DenseCovariance(matrix), objective)
 
-    def solve_on_cluster(portfolio_id: int) -> DataFrame:
-        cells = wide.where(F.col("portfolio_id") == portfolio_id)
-        own = cells.where(F.col("symbol_a") == F.col("symbol_b")).select("symbol_a", "mu").toArrow()
-        solution = _solution(own.sort_by("symbol_a"), WideCovariance(cells), objective)
-        return as_frame(members.sparkSession, {"portfolio_id": portfolio_id} | solution, solved.schema)
-
     cov = (F.col("upper") / 2 + F.col("lower") / 2).alias("cov")
     symmetric = pairs.select("portfolio_id", "symbol_a", "symbol_b", "a.mu", "a.n_members", cov).dropna(subset="cov")
     fits = F.col("n_members") <= members_per_task
@@ -122,14 +116,15 @@ def _solve_all(members: DataFrame, pairs: DataFrame, objective: Objective, membe
     wide = materialize(symmetric.where(~fits))
     sizes = wide.groupBy("portfolio_id", "n_members").count()
     complete = sizes.where(F.col("count") == _pair_count(F.col("n_members")))
-    return reduce(DataFrame.union, (solve_on_cluster(row.portfolio_id) for row in complete.toLocalIterator()), solved)
+    wide = broadcast_lookup(wide, complete.select("portfolio_id"), ["portfolio_id"], "left_semi", BROADCAST_ROWS)
+    return solved.union(solve_wide(wide, objective, members_per_task).select(solved.columns))
 
 
 def _pair_count(n_members: int | Column) -> float | Column:
     return n_members * (n_members + 1) / 2
 
 
-def _solution(own: pa.Table, cov: DenseCovariance | WideCovariance, objective: Objective) -> Columns:
+def _solution(own: pa.Table, cov: DenseCovariance, objective: Objective) -> Columns:
     mu = own["mu"].to_numpy()
     definite = positive_definite(cov.smallest, cov.largest)
     figures = {

@@ -7,6 +7,7 @@ are held in one place.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,22 @@ _MAX_PASSES = 2_000
 _RESIDUAL = 1e-10
 
 
+class Search(NamedTuple):
+    """A restarted block Lanczos search: the vectors to multiply next, the earlier ones, and their products."""
+
+    block: np.ndarray
+    basis: np.ndarray
+    images: np.ndarray
+    passes: int
+
+
+class Eigenpairs(NamedTuple):
+    """Eigenvalues, with their vectors as columns."""
+
+    values: np.ndarray
+    vectors: np.ndarray
+
+
 def distributed_product(
     rows: DataFrame, add_part: Callable[[pa.Table, np.ndarray, np.ndarray], None], vectors: np.ndarray
 ) -> np.ndarray:
@@ -37,28 +54,35 @@ def distributed_product(
 
 def eigenpairs(
     multiply: Callable[[np.ndarray], np.ndarray], size: int, wanted: Sequence[int], width: int | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The eigenvalues at the places ``wanted`` in rising order (0 is the smallest, -1 the largest), with vectors.
-
-    Restarted block Lanczos, with ``width`` vectors per call of ``multiply``. Up to a size of about a
-    thousand, the first block spans the whole space and one call is enough.
-    """
-    width = min(size, width or max(4 * len(wanted), _NUMBERS_PER_PASS // size))
-    basis = np.linalg.qr(np.random.default_rng(0).normal(size=(size, width))).Q
-    images = multiply(basis)
-    for _ in range(_MAX_PASSES):
-        values, mixes = np.linalg.eigh(basis.T @ images)
-        places = np.arange(len(values))
-        nearest = np.argsort(np.abs(places[:, None] - places[list(wanted)]).min(axis=1), kind="stable")
-        residuals = images @ mixes[:, nearest[:width]] - basis @ (mixes * values)[:, nearest[:width]]
-        error = np.linalg.norm(residuals[:, : len(wanted)], axis=0).max()
-        if len(values) == size or error <= _RESIDUAL * np.abs(values).max():
-            return values[list(wanted)], basis @ mixes[:, list(wanted)]
-
-        if len(values) >= _PASSES_PER_RESTART * width:
-            kept = mixes[:, nearest[: len(values) // 2]]
-            basis, images = basis @ kept, images @ kept
-        block = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]
-        basis = np.hstack([basis, block])
-        images = np.hstack([images, multiply(block)])
-    raise ArithmeticError(f"Eigenvalues of a matrix of size {size} did not converge")
+) -> Eigenpairs:
+    """The eigenvalues at the places ``wanted`` in rising order (0 is the smallest, -1 the largest), with vectors."""
+    search = start_search(size, len(wanted), width)
+    while isinstance(search, Search):
+        search = advance_search(search, multiply(search.block), wanted)
+    return search
+
+
+def start_search(size: int, n_wanted: int, width: int | None = None) -> Search:
+    """A search with ``width`` vectors per product. Up to a size of about a thousand, one product is enough."""
+    width = min(size, width or max(4 * n_wanted, _NUMBERS_PER_PASS // size))
+    block = np.linalg.qr(np.random.default_rng(0).normal(size=(size, width))).Q
+    return Search(block, block[:, :0], block[:, :0], 0)
+
+
+def advance_search(search: Search, product: np.ndarray, wanted: Sequence[int]) -> Search | Eigenpairs:
+    """Take in the matrix times ``search.block``; gives the result if it is accurate, and else the next step."""
+    if search.passes == _MAX_PASSES:
+        raise ArithmeticError(f"Eigenvalues of a matrix of size {len(product)} did not converge")
+    basis, images = np.hstack([search.basis, search.block]), np.hstack([search.images, product])
+    (size, width), (values, mixes) = product.shape, np.linalg.eigh(basis.T @ images)
+    places = np.arange(len(values))
+    nearest = np.argsort(np.abs(places[:, None] - places[list(wanted)]).min(axis=1), kind="stable")
+    residuals = images @ mixes[:, nearest[:width]] - basis @ (mixes * values)[:, nearest[:width]]
+    error = np.linalg.norm(residuals[:, : len(wanted)], axis=0).max()
+    if len(values) == size or error <= _RESIDUAL * np.abs(values).max():
+        return Eigenpairs(values[list(wanted)], basis @ mixes[:, list(wanted)])
+
+    if len(values) >= _PASSES_PER_RESTART * width:
+        kept = mixes[:, nearest[: len(values) // 2]]
+        basis, images = basis @ kept, images @ kept
+    return Search(np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :], basis, images, search.passes + 1)

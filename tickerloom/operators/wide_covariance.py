@@ -1,61 +1,111 @@
-"""The covariance matrix of a portfolio with so many members that it cannot be gathered in one task.
+"""Covariance matrices with so many members that none of them can be gathered in one task.
 
-The cells stay spread over the cluster. Only vectors, with one number per member, are held in one place.
+A matrix stays a table with one row per member, and is multiplied with a few vectors strip by strip. Whatever
+has one value per member is worked on in a task per portfolio. All portfolios advance in the same jobs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.kernels.weights import Solution, nearest_allowed
-from tickerloom.operators.arrow import Columns, per_group
-from tickerloom.operators.spectrum import distributed_product, eigenpairs
+from tickerloom.operators import spectrum
+from tickerloom.operators.arrow import Columns, per_cogroup, per_group, spread
 from tickerloom.runtime import materialize
 
-_TOLERANCE = 1e-8
-
-
-class WideCovariance:
-    """A complete matrix, given as ``cov`` for every ``symbol_a <= symbol_b``. Members are in symbol order."""
-
-    def __init__(self, pairs: DataFrame):
-        def as_row(cells: pa.Table) -> Columns:
-            cells = cells.sort_by("other")
-            place = cells["other"].index(cells["symbol"][0]).as_py()
-            return {"place": place, "cells": cells["cov"].to_numpy()[None]}
-
-        upper = pairs.select("symbol_a", "symbol_b", "cov")
-        lower = pairs.where(F.col("symbol_a") != F.col("symbol_b")).select("symbol_b", "symbol_a", "cov")
-        both = upper.union(lower).toDF("symbol", "other", "cov")
-        self._rows = materialize(per_group(both, ["symbol"], as_row, "place int, cells array<double>").drop("symbol"))
-        own = self._rows.select("place", F.get("cells", "place").alias("cov")).toArrow()
-        self.diagonal = own.sort_by("place")["cov"].to_numpy()
-        (self.smallest, self.largest), _ = eigenpairs(self._times, len(self.diagonal), [0, -1])
-
-    def variance(self, weights: np.ndarray) -> float:
-        """w'Sw."""
-        return weights @ self._times(weights)
-
-    def minimize(self, reward: np.ndarray, cap: float) -> Solution:
-        """Nesterov's accelerated projected gradient method, with one pass over the matrix per step."""
-        condition = self.largest / self.smallest
-        momentum = 1 - 2 / (np.sqrt(condition) + 1)
-        y = ahead = nearest_allowed(reward / self.largest, cap)
-        for _ in range(int(100 * np.sqrt(condition))):
-            previous = y
-            y = nearest_allowed(ahead - (self._times(ahead) - reward) / self.largest, cap)
-            if condition * np.linalg.norm(y - ahead) <= _TOLERANCE * y.sum():
-                return Solution(y)
-            ahead = y + momentum * (y - previous)
-        return Solution(y, converged=False)
-
-    def _times(self, vectors: np.ndarray) -> np.ndarray:
-        return distributed_product(self._rows, _add_rows, vectors)
-
-
-def _add_rows(rows: pa.Table, vectors: np.ndarray, total: np.ndarray) -> None:
-    cells = rows["cells"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    total[rows["place"].to_numpy()] = cells @ vectors
+PORTFOLIO = ["portfolio_id"]
+MEMBER = ["portfolio_id", "place"]
+
+_STRIP = ["portfolio_id", "strip"]
+_CELLS_PER_STRIP = 2_000_000
+
+
+def matrix_rows(pairs: DataFrame) -> DataFrame:
+    """Per member: its ``symbol``, ``mu``, ``place`` in symbol order, ``strip``, row of ``cells``, and ``diagonal``.
+
+    ``pairs`` has the ``cov`` of every ``symbol_a <= symbol_b`` of each portfolio, and the ``mu`` of ``symbol_a``.
+    """
+
+    def as_row(cells: pa.Table) -> Columns:
+        cells = cells.sort_by("other")
+        place = cells["other"].index(cells["symbol"][0]).as_py()
+        own = {"place": place, "mu": cells["mu"][place], "diagonal": cells["cov"][place]}
+        return own | {"strip": place * len(cells) // _CELLS_PER_STRIP, "cells": cells["cov"].to_numpy()[None]}
+
+    key, off_diagonal = ["portfolio_id", "symbol"], F.col("symbol_a") != F.col("symbol_b")
+    upper = pairs.select("portfolio_id", "symbol_a", "symbol_b", "cov", "mu")
+    lower = pairs.where(off_diagonal).select("portfolio_id", "symbol_b", "symbol_a", "cov", "mu")
+    both = spread(upper.union(lower).toDF(*key, "other", "cov", "mu"), key)
+    schema = "place int, mu double, diagonal double, strip int, cells array<double>"
+    return materialize(per_group(both, key, as_row, schema))
+
+
+def times(matrices: DataFrame, vectors: DataFrame, multiply: Callable[[np.ndarray, pa.Table], np.ndarray]) -> DataFrame:
+    """Each member's ``image``: its row of ``multiply(rows of a strip, the portfolio's vectors by place)``."""
+
+    def run(strip: pa.Table, members: pa.Table) -> Columns:
+        image = multiply(stacked(strip["cells"]), members.sort_by("place"))
+        return {name: strip[name] for name in MEMBER} | {"image": image}
+
+    active = matrices.join(vectors.select(PORTFOLIO).distinct(), PORTFOLIO, "left_semi")
+    copies = vectors.join(matrices.select(_STRIP).distinct(), PORTFOLIO)
+    sides = spread(active.select(*_STRIP, "place", "cells"), _STRIP), spread(copies, _STRIP)
+    return per_cogroup(*sides, _STRIP, run, "portfolio_id bigint, place int, image array<double>")
+
+
+def per_portfolio(members: DataFrame, routine: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    """Run ``routine`` on each portfolio's members in the order of their places. What it does not return is kept."""
+
+    def run(rows: pa.Table) -> Columns:
+        rows = rows.sort_by("place")
+        return dict(zip(rows.column_names, rows.columns)) | routine(rows)
+
+    return per_group(spread(members, PORTFOLIO), PORTFOLIO, run, f"place int, {schema}")
+
+
+def until_done(state: DataFrame, advance: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``advance`` to the rows that are not ``done`` until all are. Every step is stored."""
+    finished = []
+    while True:
+        state = materialize(state)
+        finished.append(state.where("done"))
+        if state.where(~F.col("done")).isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+        state = advance(state.where(~F.col("done")))
+
+
+def extreme_eigenvalues(matrices: DataFrame) -> DataFrame:
+    """Each portfolio's ``min_eigenvalue`` and ``max_eigenvalue``, with one product per step of the search."""
+    ends = [0, -1]
+    schema = """block array<double>, basis array<double>, images array<double>, passes int, done boolean,
+        min_eigenvalue double, max_eigenvalue double"""
+
+    def start(members: pa.Table) -> Columns:
+        return spectrum.start_search(len(members), len(ends))._asdict() | {"done": False}
+
+    def step(members: pa.Table) -> Columns:
+        block, basis, images, image = (stacked(members[name]) for name in ("block", "basis", "images", "image"))
+        search = spectrum.Search(block, basis, images, members["passes"][0].as_py())
+        found = spectrum.advance_search(search, image, ends)
+        if isinstance(found, spectrum.Search):
+            return found._asdict()
+        figures = dict(zip(["min_eigenvalue", "max_eigenvalue"], found.values))
+        return figures | dict.fromkeys(spectrum.Search._fields) | {"done": True}
+
+    def advance(state: DataFrame) -> DataFrame:
+        images = times(matrices, state.select(*MEMBER, "block"), lambda rows, members: rows @ stacked(members["block"]))
+        return per_portfolio(state.join(images, MEMBER), step, schema)
+
+    found = until_done(per_portfolio(matrices.select(MEMBER), start, schema), advance)
+    return found.select("portfolio_id", "min_eigenvalue", "max_eigenvalue").distinct()
+
+
+def stacked(arrays: pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long arrays as the rows of a matrix."""
+    return pc.list_flatten(arrays).to_numpy().reshape(len(arrays), len(arrays[0]))
