@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def words(text: Column | str) -> Column:
     """The runs of letters in the lower-cased text."""
@@ -20,20 +22,27 @@ def tone(score: Column) -> Column:
 
 
 def sealed_json(body: Column | str) -> Column:
-    """``body`` parsed as the first element of a JSON array whose second element is its hash.
+    """``body`` parsed as the first element of a JSON array whose second element holds its hash.
 
     Spark's parser stops after one value and ignores what follows. Finding the hash right after that
-    value proves that the value was the whole body.
+    value proves that the value was the whole body. The choices stay text, so later ones may have any shape.
     """
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), F.md5(body), F.lit('"]')))
+    sealed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), F.md5(body), F.lit('"}]'))
+    return F.from_json(sealed, "array<struct<choices: array<string>, seal: string>>", _STRICT_JSON)
 
 
 def reply_summary(body: Column | str, sealed: Column | str) -> Column:
-    """The stripped text of a chat reply's first choice; null unless the body is valid JSON that has one."""
-    content = F.try_variant_get(sealed, "$[0].choices[0].message.content", "variant")
-    whole = F.try_variant_get(sealed, "$[1]", "string") == F.md5(body)
+    """The stripped text of a chat reply's first choice; null unless the body is valid JSON that has one.
+
+    Keys may repeat, and then the last one counts.
+    """
+    first_choice = F.get(F.get(sealed, 0)["choices"], 0)
+    content = F.from_json(first_choice, "message struct<content: variant>", _STRICT_JSON)["message"]["content"]
+    whole = F.get(sealed, 1)["seal"] == F.md5(body)
+    # As text, an object cannot be told from a string that spells one.
+    is_object = F.get_json_object(body, "$.choices[0].message").isNotNull()
     is_text = F.schema_of_variant(content) == "STRING"
-    return F.when(whole & is_text, F.btrim(content.cast("string"), F.lit(WHITE_SPACE)))
+    return F.when(whole & is_text & is_object, F.btrim(content.cast("string"), F.lit(WHITE_SPACE)))
 
 
 def passes_gate(summary: Column) -> Column:
