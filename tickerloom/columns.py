@@ -11,6 +11,7 @@ ORIGIN = ["source_rank", "ingest_seq"]
 
 MODEL_INPUTS = ["sma_20", "ema_20", "volatility", "sma_50", "rsi", "macd", "macd_signal"]
 INDICATORS = ["ret", *MODEL_INPUTS]
+FEATURE_VALUES = (*BAR_VALUES, *INDICATORS)
 
 # The type of a stored tree. The root comes first, and a leaf has only a value.
 TREE_NODES = (

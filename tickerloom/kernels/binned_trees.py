@@ -1,0 +1,82 @@
+"""Regression trees whose inputs are numbers of bins, so that a split can be chosen from sums alone.
+
+The same rule serves nodes whose sums come from the whole cluster and nodes whose rows are in one task.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+from tickerloom.kernels.trees import LEAF, Trees
+
+# Gains and means that differ by less than this share are equal, since the order of adding decides the rest.
+_ROUNDING = 1e-9
+
+
+class Histogram(NamedTuple):
+    """The filled bins in the order of node, input and bin. ``sums`` has distinct rows, weights and weighted labels."""
+
+    node: np.ndarray
+    feature: np.ndarray
+    bin: np.ndarray
+    sums: np.ndarray
+
+
+class Splits(NamedTuple):
+    """Per node: its sums, and the input, last bin and sums of its left side. The input is ``LEAF`` if none helps."""
+
+    sums: np.ndarray
+    feature: np.ndarray
+    bin: np.ndarray
+    left_sums: np.ndarray
+
+
+def best_splits(cells: Histogram, min_split: int, min_leaf: int) -> Splits:
+    """The split of each node that most lowers the squared error; the first input and bin on a tie."""
+    opens_node = np.diff(cells.node, prepend=-1) != 0
+    opens_run = opens_node | (np.diff(cells.feature, prepend=-1) != 0)
+    node, run = np.cumsum(opens_node) - 1, np.cumsum(opens_run) - 1
+    node_starts, run_starts = np.flatnonzero(opens_node), np.flatnonzero(opens_run)
+
+    def running(values: np.ndarray) -> np.ndarray:
+        totals = np.cumsum(values, axis=-1)
+        return totals - (totals - values)[..., run_starts[run]]
+
+    sums = np.add.reduceat(cells.sums, run_starts, axis=1)[:, run[node_starts]]
+    (size, weight, total), left = sums[:, node], running(cells.sums)
+    mean = total / weight
+    surplus = running(cells.sums[2] - cells.sums[1] * mean)
+    allowed = (size >= min_split) & (np.minimum(left[0], size - left[0]) >= min_leaf)
+    allowed &= np.abs(surplus) > _ROUNDING * np.abs(mean) * left[1]
+    gain = np.divide(surplus**2, left[1] * (weight - left[1]), out=np.zeros(len(node)), where=allowed)
+
+    peaks = np.flatnonzero(gain >= (1 - _ROUNDING) * np.maximum.reduceat(gain, node_starts)[node])
+    best = peaks[np.searchsorted(peaks, node_starts)]
+    return Splits(sums, np.where(gain[best] > 0, cells.feature[best], LEAF), cells.bin[best], left[:, best])
+
+
+def grow_binned(
+    bins: np.ndarray, labels: np.ndarray, weights: np.ndarray, max_depth: float, min_split: int, min_leaf: int
+) -> Trees:
+    """One tree on rows that are all at hand, level by level. Its thresholds are numbers of bins."""
+    n_inputs, n_bins = bins.shape[1], bins.max() + 1
+    cells, measures = bins + n_bins * np.arange(n_inputs), np.array([np.ones(len(labels)), weights, weights * labels])
+    node, levels, n_nodes = np.zeros(len(labels), np.int64), [], 0
+    while len(node):
+        keys, cell = np.unique((cells + node[:, None] * n_inputs * n_bins).ravel(), return_inverse=True)
+        sums = np.array([np.bincount(cell, np.repeat(measure, n_inputs)) for measure in measures])
+        found = best_splits(Histogram(*np.divmod(keys // n_bins, n_inputs), keys % n_bins, sums), min_split, min_leaf)
+
+        feature = found.feature if len(levels) < max_depth else np.full_like(found.feature, LEAF)
+        splits, own = feature != LEAF, n_nodes + np.arange(len(feature))
+        n_nodes, first_child = n_nodes + len(own), 2 * (np.cumsum(splits) - 1)
+        left, right = (np.where(splits, n_nodes + first_child + side, own) for side in (0, 1))
+        value, no_gain = found.sums[2] / found.sums[1], np.full(len(own), np.nan)
+        levels.append((np.zeros_like(own), feature, found.bin.astype(float), left, right, value, no_gain))
+
+        going_on = np.flatnonzero(splits[node])
+        node, bins, cells, measures = node[going_on], bins[going_on], cells[going_on], measures[:, going_on]
+        node = first_child[node] + (bins[np.arange(len(node)), feature[node]] > found.bin[node])
+    return Trees(*map(np.concatenate, zip(*levels)))

@@ -49,6 +49,13 @@ def daily_bars(prices: DataFrame) -> DataFrame:
     return winning_rows(typed_rows(prices)).select(BAR)
 
 
+def without_copies(prices: DataFrame) -> DataFrame:
+    """Each different row that a feed sent, once, under its first load; ``n_copies`` (null for 1) adds up."""
+    first = F.min(F.struct("ingest_seq", "loaded_at")).alias("first")
+    copies = prices.groupBy(*BAR, "source_rank").agg(first, F.sum(F.coalesce("n_copies", F.lit(1))).alias("n_copies"))
+    return copies.select(*BAR, "source_rank", "first.*", "n_copies")
+
+
 def bar_days(prices: DataFrame) -> DataFrame:
     """Just the symbol and date of each daily bar, which takes no choice between rows."""
     return prices.select("symbol", calendar_date("date").alias("date")).where(F.isnotnull("date")).distinct()

@@ -1,62 +1,105 @@
-"""Asking a chat model, supplied by the caller, for sentiment summaries of headlines."""
+"""Asking a chat model, supplied by the caller, for one sentiment summary per symbol and day.
+
+A day with more news than fits in a request is sent in parts. Their answers are put to the model again, a
+few at a time, until one is left. So every headline has a say in the summary, and no request grows with the day.
+"""
 
 from __future__ import annotations
 
 import re
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY
 from tickerloom.operators.arrow import Columns, per_slice
 from tickerloom.operators.headlines import digests
-from tickerloom.operators.skew import in_blocks
+from tickerloom.operators.skew import lookup
+from tickerloom.runtime import materialize
 
 # Takes chat messages, each with a role and content, and returns the text of the answer. It runs on the executors.
 ChatModel = Callable[[list[dict[str, str]]], str]
 
-# The role in which the model is asked to answer.
+# The role in which the model is asked to answer, and the instruction that opens a request to combine answers.
 SYSTEM_PROMPT = "You are a financial analyst."
-REQUEST_KEY = [*BAR_KEY, "part"]
+COMBINING_OPENING = "Each of these summaries covers a part of one day's news. Give one market sentiment summary of all:"
 
 _HEADLINES_PER_REQUEST = 500
-_GOOD_NEWS = re.compile(r"\b(?:beats|gains?|growth|profit|rally|rebound|strong|upgrade)\b", re.IGNORECASE)
-_BAD_NEWS = re.compile(r"\b(?:default|downgrade|lawsuit|loss|misses|recall|slump|weak)\b", re.IGNORECASE)
+_BYTES_PER_REQUEST = 100_000
+_ANSWERS_PER_REQUEST = 16
 
 
-def dry_run_model(messages: list[dict[str, str]]) -> str:
-    """An offline stand-in that counts a few telling words, for trying the job without a hosted model."""
-    n_good, n_bad = (len(news.findall(messages[-1]["content"])) for news in (_GOOD_NEWS, _BAD_NEWS))
-    mood = "positive" if n_good > n_bad else "negative" if n_good < n_bad else "neutral"
-    return f"Dry run: the tone is {mood}, with {n_good} favourable and {n_bad} adverse words."
+class DryRunModel:
+    """An offline stand-in that adds up the scores of a word list, for trying the jobs without a hosted model."""
 
+    __name__ = "dry_run_model"
 
-def chat_requests(headlines: DataFrame, model: ChatModel, per_request: int = _HEADLINES_PER_REQUEST) -> DataFrame:
-    """One ``request`` to the named ``model`` per symbol and day. A very busy day is sent in several parts."""
-    # As a struct, the key of market-wide news, whose symbol is null, joins like any other.
-    parts = in_blocks(headlines.withColumn("day", F.struct(*BAR_KEY)), ["day"], "headline_id", per_request)
-    name = getattr(model, "__name__", type(model).__name__)
-    requests = digests(parts.withColumnRenamed("block", "part"), REQUEST_KEY)
-    return requests.withColumns({"request_hash": F.sha2("request", 256), "model": F.lit(name)})
+    def __init__(self, scores: Mapping[str, int]):
+        self.scores = scores
 
+    def __call__(self, messages: list[dict[str, str]]) -> str:
+        opening, _, news = messages[-1]["content"].partition("\n")
+        if opening == COMBINING_OPENING:
+            score = sum(map(int, re.findall(r"-?\d+", news)))
+        else:
+            words = ("".join(run) for is_word, run in groupby(news.lower(), str.isalpha) if is_word)
+            score = sum(self.scores.get(word, 0) for word in words)
+        return f"Dry run: the tone is {'positive' if score > 0 else 'negative' if score else 'neutral'}, score {score}."
 
-def same_requests(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    """Semi- or anti-join on having put the same text for the same symbol and day to the same model."""
-    identity = F.struct(*REQUEST_KEY, "request_hash", "model")
-    return rows.join(others.select(identity.alias("other")), identity == F.col("other"), how)
 
+def summarize_days(
+    headlines: DataFrame,
+    model_name: str,
+    answer: Callable[[DataFrame], DataFrame],
+    per_request: int = _HEADLINES_PER_REQUEST,
+) -> DataFrame:
+    """Per symbol and day of the stored headlines: ``n_headlines``, and the columns of ``ask`` for its last call.
+
+    ``answer`` takes rows of ``call`` and ``request``, and returns the rows of ``ask`` for at least those calls.
+    A ``call`` is a digest of the model, the day and all that went into the request. If any call of a day
+    fails, the day has an ``error`` and no ``summary``.
+    """
 
-def as_replies(answers: DataFrame) -> DataFrame:
-    """The summaries of single symbols, as rows of the ``sentiment_replies`` table."""
+    def call(*sources: Column | str) -> Column:
+        return F.sha2(F.to_json(F.struct(F.lit(model_name), *BAR_KEY, "part", *sources)), 256)
+
+    part_key = [*BAR_KEY, "part", "n_parts"]
+    requests = digests(_in_parts(headlines, per_request), part_key)
+    requests = requests.withColumns({"call": call("request"), "earlier_error": F.lit(None).cast("string")})
+    finished = []
+    while True:
+        requests = materialize(requests)
+        answers = answer(requests.where(F.isnull("earlier_error")).select("call", "request"))
+        answered = requests.drop("request").join(answers, "call", "left")
+        answered = materialize(answered.withColumn("error", F.coalesce("earlier_error", "error")))
+        finished.append(answered.where(F.col("n_parts") == 1).drop("part", "n_parts", "earlier_error"))
+        unfinished = answered.where(F.col("n_parts") > 1)
+        if unfinished.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+
+        parts = F.array_sort(F.collect_list(F.struct("call", "summary")))
+        fewer = F.ceil(F.col("n_parts") / _ANSWERS_PER_REQUEST)
+        grouped = unfinished.withColumns({"part": F.col("part") % fewer, "n_parts": fewer}).groupBy(part_key)
+        combined = grouped.agg(
+            F.sum("n_headlines").alias("n_headlines"), F.min("error").alias("earlier_error"), parts.alias("parts")
+        )
+        request = F.concat_ws("\n", F.lit(COMBINING_OPENING), "parts.summary")
+        requests = combined.withColumns({"request": request, "call": call("parts")}).drop("parts")
+
+
+def as_replies(summaries: DataFrame) -> DataFrame:
+    """The summaries of single symbols as rows of ``sentiment_replies``. A summary always gives the same row."""
     choice = F.struct(F.struct(F.col("summary").alias("content")).alias("message"))
-    return answers.dropna(subset=["symbol", "summary"]).select(
-        F.shiftrightunsigned(F.xxhash64(*REQUEST_KEY, F.localtimestamp()), 1).alias("reply_id"),
+    return summaries.dropna(subset=["symbol", "summary"]).select(
+        F.shiftrightunsigned(F.xxhash64("call"), 1).alias("reply_id"),
         *BAR_KEY,
-        F.localtimestamp().alias("replied_at"),
+        F.col("answered_at").alias("replied_at"),
         F.to_json(F.struct("model", F.array(choice).alias("choices"))).alias("body"),
     )
 
@@ -64,11 +107,10 @@ def as_replies(answers: DataFrame) -> DataFrame:
 def ask(
     requests: DataFrame, model: ChatModel, attempts: int = 3, pause: float = 1.0, calls_per_task: int = 4
 ) -> DataFrame:
-    """Replace each ``request`` by the model's stripped ``summary``, or by the ``error`` of its last attempt.
+    """Per ``call``: the model's stripped ``summary`` or the ``error`` of its last attempt, and ``answered_at``.
 
     The ``pause`` in seconds between attempts doubles each time. A failure never stops the other requests.
     """
-    kept = requests.drop("request").schema
 
     def answer(request: str) -> tuple[str | None, str | None]:
         messages = [{"role": "system", "content": SYSTEM_PROMPT}, {"role": "user", "content": request}]
@@ -84,7 +126,17 @@ def ask(
     def answer_all(rows: pa.Table) -> Columns:
         with ThreadPoolExecutor(calls_per_task) as pool:
             summaries, errors = zip(*pool.map(answer, rows["request"].to_pylist()))
-        answers = {"summary": pa.array(summaries, pa.string()), "error": pa.array(errors, pa.string())}
-        return {name: rows[name] for name in kept.names} | answers
+        return {"call": rows["call"], "summary": pa.array(summaries), "error": pa.array(errors)}
+
+    answers = per_slice(requests, answer_all, "call string, summary string, error string")
+    return answers.withColumn("answered_at", F.localtimestamp())
 
-    return per_slice(requests, answer_all, f"{kept.toNullable().toDDL()}, summary string, error string")
+
+def _in_parts(headlines: DataFrame, per_request: int) -> DataFrame:
+    """Deal each day's headlines into ``n_parts`` parts of about the allowed number and size, numbered by ``part``."""
+    # As a struct, the key of market-wide news, whose symbol is null, joins like any other.
+    keyed, count = headlines.withColumn("day", F.struct(*BAR_KEY)), F.count("*")
+    needed = F.ceil(F.greatest(count / per_request, F.sum(F.octet_length("text")) / _BYTES_PER_REQUEST))
+    busy = keyed.groupBy("day").agg(F.least(needed, count).alias("n_parts")).where(F.col("n_parts") > 1)
+    counted = lookup(keyed, busy, ["day"], "left").fillna(1, "n_parts")
+    return counted.withColumn("part", F.pmod(F.xxhash64("headline_id"), F.col("n_parts")))

@@ -13,24 +13,31 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.columns import MODEL_INPUTS
+from tickerloom.kernels.binned_trees import Histogram, best_splits
 from tickerloom.kernels.forests import poisson_draws
 from tickerloom.kernels.trees import LEAF, Trees, leaves
-from tickerloom.operators.arrow import Columns, matrix, per_batch
+from tickerloom.operators.arrow import Columns, matrix, per_batch, per_group
 
 ROWS_PER_BATCH = 100_000
 
-_BINS = 128
+_BINS = 512
 # What a histogram adds up: distinct rows, their bootstrap weights, and their weighted closes.
 _SUMS = ["size", "weight", "total"]
+_LIMITS = ["min_split", "min_leaf"]
 
 
 def bin_edges(rows: DataFrame) -> np.ndarray:
-    """Per model input, the quantiles at which a crown may split."""
-    return np.array(rows.approxQuantile(MODEL_INPUTS, [step / _BINS for step in range(1, _BINS)], 1e-3))
+    """Per model input, the quantiles at which a node of any size may split."""
+    return np.array(rows.approxQuantile(MODEL_INPUTS, [step / _BINS for step in range(1, _BINS)], 0.1 / _BINS))
+
+
+def binned(batch: pa.Table, edges: np.ndarray) -> np.ndarray:
+    """The model inputs as numbers of bins."""
+    return np.column_stack([np.searchsorted(own, batch[name].to_numpy()) for own, name in zip(edges, MODEL_INPUTS)])
 
 
 def grow_crowns(rows: DataFrame, roots: pd.DataFrame, edges: np.ndarray, rows_per_branch: int) -> pd.DataFrame:
@@ -67,7 +74,7 @@ def _histograms(rows: DataFrame, crowns: pd.DataFrame, edges: np.ndarray) -> Dat
 
     def count_batch(batch: pa.Table) -> Iterator[Columns]:
         closes = batch["close"].to_numpy()
-        bins = [np.searchsorted(own, batch[name].to_numpy()) for own, name in zip(edges, MODEL_INPUTS)]
+        bins = binned(batch, edges).T
         for row, node, weight in drawn(batch, shared.value, "open"):
             place, nodes = pd.factorize(node)
             cells = [place * _BINS + own[row] for own in bins]
@@ -77,33 +84,28 @@ def _histograms(rows: DataFrame, crowns: pd.DataFrame, edges: np.ndarray) -> Dat
             owner = nodes[cell // _BINS]
             yield {
                 "node": owner,
-                "min_leaf": shared.value["min_leaf"].to_numpy()[owner],
+                **{limit: shared.value[limit].to_numpy()[owner] for limit in _LIMITS},
                 "feature": feature,
                 "bin": cell % _BINS,
                 **dict(zip(_SUMS, sums[:, feature, cell])),
             }
 
-    schema = "node bigint, min_leaf int, feature int, bin int, size double, weight double, total double"
+    schema = "node bigint, min_split int, min_leaf int, feature int, bin int, size double, weight double, total double"
     partial = per_batch(rows, count_batch, schema, ROWS_PER_BATCH)
-    return partial.groupBy("node", "min_leaf", "feature", "bin").agg(*(F.sum(name).alias(name) for name in _SUMS))
+    return partial.groupBy("node", *_LIMITS, "feature", "bin").agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
 def _best_splits(histograms: DataFrame) -> pd.DataFrame:
     """One row per open node: its sums, the input and bin at which it splits best, and the sums to the left."""
-    by_bin = Window.partitionBy("node", "feature").orderBy("bin")
-    whole = by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    left_sums = {f"left_{name}": F.sum(name).over(by_bin) for name in _SUMS}
-    node_sums = {name: F.sum(name).over(whole) for name in _SUMS}
-
-    surplus = F.col("left_total") - F.col("left_weight") * F.col("total") / F.col("weight")
-    gain = F.try_divide(surplus * surplus, F.col("left_weight") * (F.col("weight") - F.col("left_weight")))
-    allowed = F.least("left_size", F.col("size") - F.col("left_size")) >= F.col("min_leaf")
-    best = (
-        histograms.withColumns(left_sums | node_sums)
-        .withColumn("gain", F.when(allowed, gain).otherwise(0.0))
-        .withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("gain"), "feature", "bin")))
-        .where(F.col("place") == 1)
-    )
+
+    def choose(cells: pa.Table) -> Columns:
+        cells = cells.sort_by([("feature", "ascending"), ("bin", "ascending")])
+        places = (cells[name].to_numpy() for name in ("node", "feature", "bin"))
+        found = best_splits(Histogram(*places, matrix(cells, _SUMS).T), *(cells[name][0].as_py() for name in _LIMITS))
+        return {"feature": found.feature, "bin": found.bin} | dict(zip(names, [*found.sums, *found.left_sums]))
+
+    names = [*_SUMS, *(f"left_{name}" for name in _SUMS)]
+    best = per_group(histograms, ["node"], choose, "feature int, bin int, " + ", ".join(f"{n} double" for n in names))
     return best.toArrow().sort_by("node").to_pandas()
 
 
@@ -111,7 +113,7 @@ def _with_splits(crowns: pd.DataFrame, found: pd.DataFrame, edges: np.ndarray, r
     """Close the open nodes, giving two children to those that have a split."""
     crowns = crowns.assign(open=False)
     crowns.loc[found["node"], "value"] = (found["total"] / found["weight"]).to_numpy()
-    splits = found[(found["gain"] > 0) & (found["size"] >= crowns.loc[found["node"], "min_split"].to_numpy())]
+    splits = found[found["feature"] != LEAF]
 
     parents = crowns.loc[splits["node"]]
     left = splits[[f"left_{name}" for name in _SUMS]].to_numpy()

@@ -1,9 +1,10 @@
-"""Market-wide random forests of any depth, as in PLANET (Panda et al., 2009).
+"""Market-wide random forests that are too deep for MLlib, as in PLANET (Panda et al., 2009).
 
 MLlib holds a whole model in one process, and a tree without a depth limit is as large as its data.
 Here only each tree's crown is held there. It grows level by level from histograms that Spark sums over
 all rows, until the rows of a node fit in a task. Those rows are then shuffled to that task, which
-grows the rest of the branch. The branches stay in a table.
+grows the rest of the branch. The branches stay in a table. Crowns and branches choose among the same
+cuts by the same rule, so the trees do not depend on where the one ends and the other begins.
 """
 
 from __future__ import annotations
@@ -21,18 +22,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, MODEL_INPUTS, TREE_NODES
+from tickerloom.kernels.binned_trees import grow_binned
 from tickerloom.kernels.forests import Setting
-from tickerloom.kernels.trees import grow, leaves
+from tickerloom.kernels.trees import LEAF, leaves
 from tickerloom.operators.arrow import Columns, matrix, per_batch, per_cogroup, per_group, spread
-from tickerloom.operators.crowns import ROWS_PER_BATCH, bin_edges, drawn, grow_crowns, routed
+from tickerloom.operators.crowns import ROWS_PER_BATCH, binned, drawn, grow_crowns, routed
 from tickerloom.operators.model_store import node_fields, stored_nodes, walkable
 from tickerloom.runtime import materialize
 
 NO_FOLD = -1
-ROWS_PER_BRANCH = 100_000
+ROWS_PER_BRANCH = 250_000
 
 # Trees are grown in groves of about this many branches, which bounds the crowns that are broadcast.
 _BRANCHES_PER_GROVE = 250_000
+_DRAWN_ROW = np.dtype([("bins", np.uint16, len(MODEL_INPUTS)), ("close", float), ("weight", np.uint8)])
 
 
 class Forest(NamedTuple):
@@ -50,10 +53,11 @@ class Grove(NamedTuple):
     branches: DataFrame
 
 
-def fit_groves(training: DataFrame, forests: Sequence[Forest], rows_per_branch: int = ROWS_PER_BRANCH) -> list[Grove]:
-    """Grow the forests on stored rows that have the model inputs, ``close`` and ``fold``."""
+def fit_groves(
+    training: DataFrame, forests: Sequence[Forest], edges: np.ndarray, rows_per_branch: int = ROWS_PER_BRANCH
+) -> list[Grove]:
+    """Grow the forests on stored rows that have the model inputs, ``close`` and ``fold``, cutting at ``edges``."""
     n_rows = training.count()
-    rows_per_branch = max(rows_per_branch, n_rows // _BRANCHES_PER_GROVE)
     per_grove = max(1, _BRANCHES_PER_GROVE // math.ceil(n_rows / rows_per_branch))
     roots = pd.DataFrame(
         [
@@ -64,12 +68,11 @@ def fit_groves(training: DataFrame, forests: Sequence[Forest], rows_per_branch:
         columns=["param_id", "fold", "number", "levels_left", "min_split", "min_leaf"],
     ).assign(size=float(n_rows), value=np.nan)
     rows = training.select(*MODEL_INPUTS, "close", "fold", _row_hash())
-    edges = bin_edges(rows)
 
     groves = []
     for _, planted in roots.groupby(roots.index // per_grove):
         crowns = grow_crowns(rows, planted.assign(tree=range(len(planted))), edges, rows_per_branch)
-        groves.append(Grove(crowns, materialize(_grow_branches(rows, crowns))))
+        groves.append(Grove(crowns, materialize(_grow_branches(rows, crowns, edges))))
     return groves
 
 
@@ -86,18 +89,6 @@ def mean_squared_errors(groves: Sequence[Grove], rows: DataFrame) -> dict[int, f
     return dict(per_fold.groupBy("param_id").avg("mse").dropna().collect())
 
 
-def cross_validate(training: DataFrame, grid: dict[int, Setting]) -> dict[int, float]:
-    """The cross-validated error of each setting, with all forests grown together. It takes at least two folds."""
-    folds = sorted(row.fold for row in training.select("fold").distinct().collect())
-    if len(folds) < 2:
-        return {}
-    # A setting that is listed twice is grown once, so that the two tie exactly.
-    grown_as = {setting: param_id for param_id, setting in grid.items()}
-    trials = [Forest(param_id, setting, fold) for setting, param_id in grown_as.items() for fold in folds]
-    errors = mean_squared_errors(fit_groves(training, trials), training)
-    return {param_id: errors[grown_as[setting]] for param_id, setting in grid.items() if grown_as[setting] in errors}
-
-
 def as_tables(groves: Sequence[Grove]) -> tuple[DataFrame, DataFrame]:
     """The crowns and the branches of a model, as two tables to store."""
     crowns = pd.concat([grove.crowns for grove in groves], keys=range(len(groves)), names=["grove", "node"])
@@ -112,24 +103,25 @@ def from_tables(crowns: DataFrame, branches: DataFrame) -> list[Grove]:
     return [Grove(crowns.where(part).orderBy("node").toArrow().to_pandas(), branches.where(part)) for part in parts]
 
 
-def _grow_branches(rows: DataFrame, crowns: pd.DataFrame) -> DataFrame:
+def _grow_branches(rows: DataFrame, crowns: pd.DataFrame, edges: np.ndarray) -> DataFrame:
     """The subtree below each small crown leaf. Rows travel in parcels, one per batch and leaf."""
     shared = rows.sparkSession.sparkContext.broadcast(crowns)
 
     def parcels(batch: pa.Table) -> Iterator[Columns]:
-        known = matrix(batch, [*MODEL_INPUTS, "close"])
+        known = np.empty(len(batch), _DRAWN_ROW)
+        known["bins"], known["close"] = binned(batch, edges), batch["close"].to_numpy()
         for row, node, weight in drawn(batch, shared.value, "small"):
             order, nodes, offsets = _by_node(node)
-            numbers = np.column_stack([known[row[order]], weight[order]])
+            numbers = known[row[order]]
+            numbers["weight"] = weight[order]
             yield {"node": nodes, "numbers": pa.array([part.tobytes() for part in np.split(numbers, offsets[1:-1])])}
 
     def branch(parts: pa.Table) -> Columns:
-        node = shared.value.iloc[parts["node"][0].as_py()]
-        numbers = np.frombuffer(b"".join(parts["numbers"].to_pylist())).reshape(-1, len(MODEL_INPUTS) + 2)
-        x = numbers[:, :-2]
-        labels = numbers[:, -2]
-        draws = numbers[None, :, -1].astype(np.int64)
-        return {"nodes": stored_nodes(grow(x, labels, draws, node["levels_left"], node["min_split"], node["min_leaf"]))}
+        limits = shared.value.iloc[parts["node"][0].as_py()][["levels_left", "min_split", "min_leaf"]]
+        known = np.frombuffer(b"".join(parts["numbers"].to_pylist()), _DRAWN_ROW)
+        tree = grow_binned(known["bins"].astype(np.int64), known["close"], known["weight"].astype(float), *limits)
+        cuts = edges[tree.feature, np.where(tree.feature == LEAF, 0, tree.threshold).astype(int)]
+        return {"nodes": stored_nodes(tree._replace(threshold=cuts))}
 
     dealt = spread(per_batch(rows, parcels, "node bigint, numbers binary", ROWS_PER_BATCH), ["node"])
     return per_group(dealt, ["node"], branch, f"nodes {TREE_NODES}")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.columns import BAR_KEY, BAR_VALUES, INDICATORS, MODEL_INPUTS
+from tickerloom.columns import BAR_KEY, FEATURE_VALUES, MODEL_INPUTS
 from tickerloom.functions.statistics import correlation_from, pearson, varies
 from tickerloom.operators.bars import latest_rows
 from tickerloom.operators.indicators import TOUCHING
@@ -59,29 +59,38 @@ def rank_correlations(training: DataFrame) -> DataFrame:
     )
 
 
-def column_correlations(features: DataFrame, columns: Sequence[str] = (*BAR_VALUES, *INDICATORS)) -> DataFrame:
-    """The Pearson matrix of numeric columns without nulls, one row per cell, from a single pass.
+def column_correlations(
+    features: DataFrame, by: Sequence[str] = (), columns: Sequence[str] = FEATURE_VALUES
+) -> DataFrame:
+    """The Pearson matrix of numeric columns without nulls, one row per cell and ``by`` group, from a single pass.
 
-    Each row of the matrix is a group. All cells in one aggregate would be too much code for the JVM to compile.
+    All cells in one aggregate would be too much code for the JVM to compile. So each column is a group of its
+    own, and meets itself and the half of the others that follow it in a circle.
     """
-    names = F.lit(list(columns))
-    own = F.posexplode(F.array(*(F.col(name).cast("double") for name in columns))).alias("a", "own")
-    covariances = F.when(varies("own"), F.array(*(F.covar_pop("own", name) for name in columns)))
+    size, names = len(columns), F.lit(list(columns))
+    steps = [f"step_{step}" for step in range(size // 2 + 1)]
+    turns = [
+        F.struct(F.lit(a).alias("a"), *(F.col(name).cast("double").alias(step) for name, step in zip(circle, steps)))
+        for a, circle in ((a, [*columns[a:], *columns[:a]]) for a in range(size))
+    ]
+    covariances = F.when(varies(steps[0]), F.array(*(F.covar_pop(steps[0], step) for step in steps)))
     matrix = (
-        features.select(*columns, own)
-        .groupBy("a")
+        features.select(*by, F.inline(F.array(*turns)))
+        .groupBy(*by, "a")
         .agg(F.count("*").alias("n_rows"), covariances.alias("row"))
+        .groupBy(*by)
         .agg(F.max("n_rows").alias("n_rows"), F.map_from_entries(F.collect_list(F.struct("a", "row"))).alias("rows"))
     )
 
-    def cell(row: Column | str, column: Column | str) -> Column:
-        return F.get(F.try_element_at("rows", row), column)
+    def cell(row: Column, column: Column) -> Column:
+        return F.get(F.try_element_at("rows", row), F.pmod(column - row, size))
 
-    corr = correlation_from(cell(F.least("a", "b"), F.greatest("a", "b")), cell("a", "a"), cell("b", "b"))
+    low, high = F.least("a", "b"), F.greatest("a", "b")
+    corr = correlation_from(F.coalesce(cell(low, high), cell(high, low)), cell(low, low), cell(high, high))
     return (
         matrix.select("*", F.posexplode(names).alias("a", "col_a"))
         .select("*", F.posexplode(names).alias("b", "col_b"))
-        .select("col_a", "col_b", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), corr.alias("corr"))
+        .select(*by, "col_a", "col_b", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), corr.alias("corr"))
     )
 
 

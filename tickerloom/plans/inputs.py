@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import indicators, replies
@@ -13,26 +11,26 @@ from tickerloom.operators.headlines import usable_headlines
 from tickerloom.operators.portfolios import positions_of
 from tickerloom.operators.series import pack
 from tickerloom.runtime import materialize
-from tickerloom.sources.folders import read_input
+from tickerloom.sources.folders import Symbols, read_input
 from tickerloom.sources.tables import Table
 
 
-def read_bars(spark: SparkSession, input_dir: str, symbols: Sequence[str] | None = None) -> DataFrame:
+def read_bars(spark: SparkSession, input_dir: str, symbols: Symbols = None) -> DataFrame:
     """One bar per symbol and day."""
     return daily_bars(read_input(spark, input_dir, "stock_prices", symbols))
 
 
-def read_returns(spark: SparkSession, input_dir: str) -> DataFrame:
+def read_returns(spark: SparkSession, input_dir: str, symbols: Symbols = None) -> DataFrame:
     """The daily returns that are defined."""
-    return indicators.known_returns(read_bars(spark, input_dir))
+    return indicators.known_returns(read_bars(spark, input_dir, symbols))
 
 
-def read_histories(spark: SparkSession, input_dir: str) -> DataFrame:
+def read_histories(spark: SparkSession, input_dir: str, symbols: Symbols = None) -> DataFrame:
     """Each symbol's daily returns packed into one row, and stored for repeated use."""
-    return materialize(pack(read_returns(spark, input_dir)))
+    return materialize(pack(read_returns(spark, input_dir, symbols)))
 
 
-def read_features(spark: SparkSession, input_dir: str, symbols: Sequence[str] | None = None) -> DataFrame:
+def read_features(spark: SparkSession, input_dir: str, symbols: Symbols = None) -> DataFrame:
     """The bars on which all indicators are defined, with those indicators."""
     return indicators.features(read_bars(spark, input_dir, symbols))
 
@@ -42,17 +40,21 @@ def read_positions(spark: SparkSession, input_dir: str) -> DataFrame:
     return materialize(positions_of(read_input(spark, input_dir, "holdings")))
 
 
-def read_headlines(spark: SparkSession, input_dir: str) -> DataFrame:
+def read_headlines(spark: SparkSession, input_dir: str, symbols: Symbols = None) -> DataFrame:
     """The dated headlines with a text, each once."""
-    return usable_headlines(read_input(spark, input_dir, "headlines"))
+    return usable_headlines(read_input(spark, input_dir, "headlines", symbols))
 
 
-def read_verdicts(spark: SparkSession, input_dir: str, symbols: Sequence[str] | None = None) -> DataFrame:
+def read_verdicts(spark: SparkSession, input_dir: str, symbols: Symbols = None) -> DataFrame:
     """What the usable sentiment replies say."""
     return replies.verdicts(read_input(spark, input_dir, "sentiment_replies", symbols))
 
 
 def read_grid(spark: SparkSession, input_dir: str) -> Grid:
-    """The settings in ``forest_grid``, or the 108 default ones if that table is absent or empty."""
-    given = Table(spark, input_dir, "forest_grid").exists() and grid_of(read_input(spark, input_dir, "forest_grid"))
-    return given or DEFAULT_GRID
+    """The settings in ``forest_grid``, which may be none."""
+    return grid_of(read_input(spark, input_dir, "forest_grid"))
+
+
+def read_tuning_grid(spark: SparkSession, input_dir: str) -> Grid:
+    """The settings for a job that must end with a model: those in ``forest_grid``, or else the 108 default ones."""
+    return Table(spark, input_dir, "forest_grid").exists() and read_grid(spark, input_dir) or DEFAULT_GRID

@@ -28,13 +28,13 @@ def pending_loads(responses: DataFrame, output: Output, last_written: Table) ->
     claims = output.table(f"{last_written.name}_claims")
 
     def claimed(label: str) -> tuple[str, DataFrame]:
-        return label, responses.join(claims.read().where(F.col("load") == label), "response_id", "left_semi")
+        return label, responses.join(claims.read().where(F.col("load") == label), feeds.RESPONSE_KEY, "left_semi")
 
-    fresh, earlier = responses.select("response_id"), claims.labels()
+    fresh, earlier = responses.select(feeds.RESPONSE_KEY), claims.labels()
     if earlier:
         if earlier[-1] not in last_written.labels():
             yield claimed(earlier[-1])
-        fresh = fresh.join(claims.read(), "response_id", "left_anti")
+        fresh = fresh.join(claims.read(), feeds.RESPONSE_KEY, "left_anti")
         if fresh.isEmpty():
             return
     label = f"load-{uuid4().hex}"

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.columns import BAR_KEY
 from tickerloom.operators import bars, quality
 from tickerloom.runtime import concurrently
 from tickerloom.sources.folders import Output, read_input
+from tickerloom.sources.schemas import SCHEMAS
+from tickerloom.sources.tables import Table
 
 
 def scan_prices(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -26,6 +29,18 @@ def dedup_bars(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     return clean
 
 
+def compact_prices(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rewrite the price table without repeats, keeping every different row and counting its copies.
+
+    With the input folder as the output folder, the result takes the place of all appended pieces in one step.
+    Nothing is cleaned, so the daily bars stay the same, and later loads append to it as before.
+    """
+    source = Table(spark, input_dir, "stock_prices")
+    target = Output(spark, output_dir).table("stock_prices", BAR_KEY, order="symbol")
+    compacted = bars.without_copies(source.read(SCHEMAS["stock_prices"], optional="n_copies bigint"))
+    return target.rewrite(compacted) if target.path == source.path else target.replace(compacted)
+
+
 def price_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Repeats, invalid dates, missing values and impossible bars per symbol and feed."""
     return quality.fault_counts(read_input(spark, input_dir, "stock_prices"))

@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.columns import POSITION_KEY
+from tickerloom.columns import FEATURE_VALUES, POSITION_KEY
 from tickerloom.functions.statistics import PERIODS_PER_YEAR, RISK_FREE_RATE
 from tickerloom.operators import decisions, historical_allocation, indicators, market, performance
+from tickerloom.operators.portfolios import with_totals
 from tickerloom.operators.series import pack
-from tickerloom.operators.skew import lookup
-from tickerloom.plans.decisions import forecast_and_decide
+from tickerloom.operators.skew import HISTORIES_PER_TASK, lookup
+from tickerloom.plans.decisions import decide_market
 from tickerloom.plans.inputs import read_bars, read_histories, read_positions
+from tickerloom.plans.training import Market
 from tickerloom.runtime import concurrently, materialize
-from tickerloom.sources.folders import Output, fingerprint
+from tickerloom.sources.folders import Output, Symbols, fingerprint, read_input, symbol_table
+
+_REVIEWED = [
+    *("symbol", "n_pooled", "predicted_return", "increase_weights", "weight", "recommended_weight"),
+    *("hhi", "sharpe", "optimal_weight", "optimal_hhi", "optimal_sharpe"),
+]
 
 
 def risk_report(
@@ -53,21 +60,24 @@ def portfolio_review(
     output_dir: str | None = None,
     risk_free_rate: float = RISK_FREE_RATE,
     periods_per_year: int = PERIODS_PER_YEAR,
+    symbols: Symbols = None,
 ) -> DataFrame:
     """Forecast and decide for every symbol, and report each portfolio's risk now, as recommended and at the optimum.
 
+    With ``symbols``, only those are tuned and decided on; other positions still count in the risk figures.
     Writes the tables of ``forecast_and_decide``, ``feature_correlation``, ``recommended_weights``,
     ``optimal_weights`` and ``portfolio_review``. A restart reuses those that are complete.
     """
     output = Output(spark, output_dir)
     rates = (risk_free_rate, periods_per_year)
-    label = fingerprint(spark, input_dir, ["stock_prices", "forest_grid", "sentiment_replies", "holdings"], *rates)
+    tuned_on, held = Market.of(spark, input_dir, symbols), read_input(spark, input_dir, "holdings")
+    label = fingerprint(spark, input_dir, ["forest_grid", "sentiment_replies", "holdings"], tuned_on.label, *rates)
     stage = output.stages(label)
 
     decided, packed = concurrently(
         spark,
-        lambda: forecast_and_decide(spark, input_dir, output.path),
-        lambda: stage("return_histories", lambda: read_histories(spark, input_dir)),
+        lambda: decide_market(tuned_on, input_dir, output, symbols, FEATURE_VALUES),
+        lambda: stage("return_histories", lambda: read_histories(spark, input_dir, held)),
     )
     weights, _ = concurrently(
         spark,
@@ -80,6 +90,55 @@ def portfolio_review(
     return stage("portfolio_review", lambda: _review(weights, decided, risk, optima))
 
 
+def watchlist_review(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    risk_free_rate: float = RISK_FREE_RATE,
+    periods_per_year: int = PERIODS_PER_YEAR,
+    symbols: Symbols = None,
+) -> DataFrame:
+    """Treat each watchlist as a portfolio in equal parts, with decisions, recommended and maximum-Sharpe weights.
+
+    ``symbols`` is a single list to review instead, under the id 0. Only listed symbols are tuned. Writes the
+    tables of ``forecast_and_decide``, of which ``untrained_symbols`` names those that were skipped, each list's
+    matrix of correlations in ``watchlist_correlations``, and ``watchlist_review``.
+    """
+    output, rates = Output(spark, output_dir), (risk_free_rate, periods_per_year)
+    if symbols is None:
+        lists = read_input(spark, input_dir, "watchlists")
+    else:
+        lists = symbol_table(spark, symbols).select(F.lit(0).cast("bigint"), "symbol")
+    lists = materialize(lists.toDF(*POSITION_KEY).distinct())
+    listed = materialize(lists.select("symbol").distinct())
+    decided, packed = concurrently(
+        spark,
+        lambda: decide_market(Market.of(spark, input_dir, listed), input_dir, output, listed, FEATURE_VALUES),
+        lambda: read_histories(spark, input_dir, listed),
+    )
+    features = output.table("split_features").read()
+    facts = decided.join(features.where("is_latest").select("symbol", "n_rows"), "symbol")
+    members = materialize(lookup(lists, facts, ["symbol"]))
+    members = materialize(with_totals(members, weight=1 / F.count("*"), n_pooled=F.sum("n_rows")))
+
+    def correlate() -> DataFrame:
+        pooled = lookup(members.select(POSITION_KEY), features, ["symbol"], rows_per_task=HISTORIES_PER_TASK)
+        matrices = market.column_correlations(pooled, ["portfolio_id"])
+        return output.publish("watchlist_correlations", matrices.withColumnRenamed("portfolio_id", "watchlist_id"))
+
+    def review() -> DataFrame:
+        positions = members.select(*POSITION_KEY, "weight")
+        risk = materialize(performance.historical_risk(positions, packed, {"": "weight"}, *rates))
+        rows = (
+            lookup(members, risk, ["portfolio_id"])
+            .join(decisions.recommend(positions, decided).drop("weight"), POSITION_KEY)
+            .join(historical_allocation.optimal_weights(positions, packed, risk, *rates), POSITION_KEY, "left")
+        )
+        return output.publish("watchlist_review", rows.select(F.col("portfolio_id").alias("watchlist_id"), *_REVIEWED))
+
+    return concurrently(spark, review, correlate)[0]
+
+
 def _review(positions: DataFrame, decided: DataFrame, risk: DataFrame, optima: DataFrame) -> DataFrame:
     counts = (
         lookup(positions, decided, ["symbol"], "left")

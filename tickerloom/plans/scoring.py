@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, MODEL_INPUTS
 from tickerloom.operators import model_store, splits
-from tickerloom.plans.inputs import read_features, read_grid
+from tickerloom.plans.inputs import read_features, read_tuning_grid
 from tickerloom.plans.training import tune
 from tickerloom.runtime import materialize
 from tickerloom.sources.folders import Output, fingerprint, read_input
@@ -43,7 +43,7 @@ def retrain_stale_models(spark: SparkSession, input_dir: str, output_dir: str |
     each symbol is written to ``retraining_report``.
     """
     output = Output(spark, output_dir)
-    grid = read_grid(spark, input_dir)
+    grid = read_tuning_grid(spark, input_dir)
     store = output.table("saved_trees", ["symbol"])
     if not store.exists():
         store.replace(read_input(spark, input_dir, "saved_trees"))
@@ -52,7 +52,7 @@ def retrain_stale_models(spark: SparkSession, input_dir: str, output_dir: str |
 
     due = actions.where(F.col("action").isin("created", "replaced"))
     label = fingerprint(spark, input_dir, ["stock_prices"], grid, store.live_paths())
-    split = splits.with_shuffled_split(features.join(due, "symbol", "left_semi"))
+    split = splits.with_latest_flag(splits.with_shuffled_split(features.join(due, "symbol", "left_semi")))
     tuned = tune(materialize(split), grid, output.stages(label, prefix="retraining_"))
     if not due.isEmpty():
         store.upsert(tuned.trees, label)

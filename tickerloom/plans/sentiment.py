@@ -2,28 +2,18 @@
 
 from __future__ import annotations
 
-from pkgutil import resolve_name
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY
-from tickerloom.functions.text import passes_gate
 from tickerloom.operators import chat, classifier, headlines, replies
-from tickerloom.operators.arrow import spread
 from tickerloom.operators.bars import bar_days
-from tickerloom.operators.chat import REQUEST_KEY, ChatModel
-from tickerloom.operators.skew import in_waves
+from tickerloom.operators.chat import ChatModel
+from tickerloom.plans.asking import append_replies, chosen_model, summarize
 from tickerloom.plans.inputs import read_headlines, read_verdicts
 from tickerloom.runtime import materialize
 from tickerloom.sources.folders import Output, read_input
 
-CHAT_MODEL_SETTING = "spark.tickerloom.chat.model"
-
-# Answers are committed in waves of about this many requests per task, which bounds the calls that a stop wastes.
-_REQUESTS_PER_TASK_AND_WAVE = 2_000
-
 
 def headline_digest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each symbol's headlines of a day, gathered into one request for sentiment analysis."""
@@ -38,31 +28,18 @@ def headline_sentiment(spark: SparkSession, input_dir: str, output_dir: str | No
 def hosted_sentiment_summaries(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, chat_model: ChatModel | None = None
 ) -> DataFrame:
-    """Send every headline digest to a chat model, and store its summaries in ``sentiment_summaries``.
+    """Send every headline digest to a chat model, and store one summary of each in ``sentiment_summaries``.
 
-    The model is ``chat_model``, or the ``module:function`` named by ``spark.tickerloom.chat.model``. Its
-    answers are also appended to ``sentiment_replies``, which the decision jobs read. Without a model the
-    job is a dry run: an offline stand-in answers, and no replies are appended. A rerun asks only for the
-    digests that the model has not answered: new ones, failed ones, and those whose headlines have changed.
+    The model is ``chat_model``, or the ``module:function`` named by ``spark.tickerloom.chat.model``. The
+    summaries are also appended, each once, to ``sentiment_replies``, which the decision jobs read. Without a
+    model the job is a dry run: a stand-in adds up the word list's scores, and no replies are appended. Every
+    call is kept in ``chat_calls``, so a rerun makes only those that are new or have failed.
     """
-    configured = spark.conf.get(CHAT_MODEL_SETTING, None)
-    model = chat_model or (resolve_name(configured) if configured else chat.dry_run_model)
-    requests = materialize(chat.chat_requests(materialize(read_headlines(spark, input_dir)), model))
-    output = Output(spark, output_dir)
-    table = output.table("sentiment_summaries", REQUEST_KEY)
-
-    due = requests
-    if table.exists():
-        due = chat.same_requests(requests, table.read().where(F.isnull("error")), "left_anti")
-    for wave in in_waves(due, REQUEST_KEY, _REQUESTS_PER_TASK_AND_WAVE):
-        answers = materialize(chat.ask(spread(wave, REQUEST_KEY), model))
-        label = uuid4().hex
-        if model is not chat.dry_run_model:
-            output.table("sentiment_replies").append(chat.as_replies(answers), label)
-        table.upsert(answers, label)
-    current = chat.same_requests(table.read(), requests, "left_semi")
-    increase = passes_gate(F.col("summary")).alias("increase_weights")
-    return current.select(*REQUEST_KEY, "n_headlines", "model", "summary", increase, "error")
+    output, model = Output(spark, output_dir), chosen_model(spark, input_dir, chat_model)
+    summaries = output.publish("sentiment_summaries", summarize(read_headlines(spark, input_dir), model, output))
+    if not isinstance(model, chat.DryRunModel):
+        append_replies(summaries, output)
+    return summaries.select(*BAR_KEY, "n_headlines", "model", "summary", "increase_weights", "error")
 
 
 def sentiment_gate(spark: SparkSession, input_dir: str) -> DataFrame:

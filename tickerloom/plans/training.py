@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,25 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, MODEL_INPUTS
 from tickerloom.kernels.forests import Setting
-from tickerloom.operators import deep_forest, forests, indicators, model_store, pooled_forest, splits
+from tickerloom.operators import (
+    bars,
+    deep_forest,
+    forests,
+    indicators,
+    model_store,
+    pooled_forest,
+    pooled_search,
+    splits,
+)
 from tickerloom.operators.arrow import small_frame, spread
+from tickerloom.operators.crowns import bin_edges
 from tickerloom.operators.forests import DEFAULT_GRID, Grid
 from tickerloom.operators.skew import in_waves
-from tickerloom.plans.inputs import read_features, read_grid
+from tickerloom.plans.inputs import read_features, read_grid, read_tuning_grid
 from tickerloom.runtime import concurrently, materialize
-from tickerloom.sources.folders import Output, Stage, fingerprint, read_input
+from tickerloom.sources.folders import Output, Stage, Symbols, fingerprint, read_input, symbol_table
+
+TRAINED_COLUMNS = ("close", *MODEL_INPUTS)
 
 # The full search commits its scores in waves of about this many symbols per task, which bounds the work a stop loses.
 _SYMBOLS_PER_TASK_AND_WAVE = 100
@@ -24,10 +37,26 @@ _SCORED_ROW = [*BAR_KEY, "close", "is_test"]
 
 
 class Tuned(NamedTuple):
-    """The stored results of tuning: each symbol's trees, and its setting with the held-out errors."""
+    """The stored results of tuning: each symbol's trees, its setting with the held-out errors, and its forecast."""
 
     trees: DataFrame
     metrics: DataFrame
+    forecasts: DataFrame
+
+
+class Market(NamedTuple):
+    """What to train on: raw prices, the symbols that were asked for, and a label that changes with either."""
+
+    prices: DataFrame
+    symbols: DataFrame
+    label: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, input_dir: str, symbols: Symbols = None) -> Market:
+        """The price table of a folder, for all symbols or for the listed ones."""
+        prices = read_input(spark, input_dir, "stock_prices", symbols)
+        asked = prices if symbols is None else symbol_table(spark, symbols)
+        return cls(prices, asked.select("symbol"), fingerprint(spark, input_dir, ["stock_prices"], symbols))
 
 
 def training_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -41,49 +70,50 @@ def split_and_folds(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def train_and_evaluate(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, symbols: Sequence[str] | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, symbols: Symbols = None
 ) -> DataFrame:
     """Per symbol: pick a forest setting by cross-validation, refit it, and measure it on the held-out rows.
 
     Writes the tables of ``train_market``.
     """
-    _, tuned = train_market(input_dir, Output(spark, output_dir), symbols)
+    market, grid = Market.of(spark, input_dir, symbols), read_tuning_grid(spark, input_dir)
+    tuned = train_market(market, grid, Output(spark, output_dir))
     return tuned.metrics.select("symbol", "n_train", "n_test", "param_id", "cv_mse", "mse", "mae", "r2")
 
 
-def train_market(input_dir: str, output: Output, symbols: Sequence[str] | None = None) -> tuple[DataFrame, Tuned]:
-    """The split feature rows and the tuned forests of all symbols, or of the listed ones.
+def train_market(market: Market, grid: Grid, output: Output, columns: Sequence[str] = TRAINED_COLUMNS) -> Tuned:
+    """Tune a forest for every symbol of the market.
 
-    Writes ``split_features``, ``untrained_symbols``, ``forest_importances`` and the tables of ``tune``.
-    As long as prices, grid and symbols are the same, a table that is already complete is reused.
+    Writes ``split_features`` with the given ``columns``, ``untrained_symbols``, ``forest_importances`` and the
+    tables of ``tune``. As long as prices, grid and symbols are the same, a table that is complete is reused.
     """
-    spark, grid = output.spark, read_grid(output.spark, input_dir)
-    stage = output.stages(fingerprint(spark, input_dir, ["stock_prices"], grid, symbols))
-    split = stage("split_features", lambda: splits.with_shuffled_split(read_features(spark, input_dir, symbols)))
+    stage = output.stages(fingerprint(output.spark, output.path, [], market.label, grid, columns))
+
+    def split_features() -> DataFrame:
+        features = indicators.features(bars.daily_bars(market.prices)).select(*BAR_KEY, *columns)
+        return splits.with_latest_flag(splits.with_shuffled_split(features))
 
     def tune_and_explain() -> Tuned:
         tuned = tune(split, grid, stage)
         stage("forest_importances", lambda: model_store.importances(tuned.trees))
         return tuned
 
-    def untrained() -> DataFrame:
-        if symbols is None:
-            return splits.too_short(read_input(spark, input_dir, "stock_prices"), split)
-        return splits.too_short(small_frame(spark, [(symbol,) for symbol in symbols], "symbol string"), split)
-
-    tuned, _ = concurrently(spark, tune_and_explain, lambda: stage("untrained_symbols", untrained))
-    return split, tuned
+    split = stage("split_features", split_features)
+    untrained = partial(stage, "untrained_symbols", lambda: splits.too_short(market.symbols, split))
+    return concurrently(output.spark, tune_and_explain, untrained)[0]
 
 
 def tune(split: DataFrame, grid: Grid, stage: Stage) -> Tuned:
-    """Choose, refit and evaluate each symbol's forest.
+    """Choose and refit each symbol's forest, and score its held-out rows and its latest row in one pass.
 
-    The stages are ``forest_settings``, ``tuned_trees``, ``held_out_predictions`` and ``forest_metrics``.
+    The stages are ``forest_settings``, ``tuned_trees``, ``forest_predictions`` and ``forest_metrics``.
     """
+    flags = ["is_test", "is_latest"]
     settings = stage("forest_settings", lambda: forests.best_settings(forests.cross_validate(split, grid), grid))
     trees = stage("tuned_trees", lambda: forests.fit_forests(split, settings))
-    scored = stage("held_out_predictions", lambda: model_store.predict(split.where("is_test"), trees))
-    return Tuned(trees, stage("forest_metrics", lambda: settings.join(forests.held_out_errors(scored), "symbol")))
+    scored = stage("forest_predictions", lambda: model_store.predict(split.where(" OR ".join(flags)), trees, flags))
+    metrics = stage("forest_metrics", lambda: settings.join(forests.held_out_errors(scored.where("is_test")), "symbol"))
+    return Tuned(trees, metrics, scored.where("is_latest"))
 
 
 def forest_fit_per_symbol(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -158,7 +188,8 @@ def forest_fit_pooled(spark: SparkSession, input_dir: str, output_dir: str | Non
 def pooled_grid_search(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tune one market-wide forest by cross-validation, refit the best setting, and measure it on the held-out rows.
 
-    Writes ``pooled_scores``, and the refitted model as ``pooled_crowns`` and ``pooled_branches``.
+    Writes ``pooled_scores``, and the refitted forest: as the model ``tuned_pooled_forest``, or if it is too deep
+    for MLlib, as the tables ``pooled_crowns`` and ``pooled_branches``.
     """
     output = Output(spark, output_dir)
     grid = read_grid(spark, input_dir)
@@ -167,10 +198,14 @@ def pooled_grid_search(spark: SparkSession, input_dir: str, output_dir: str | No
     held_out = split.where("is_test")
     n_train, n_test = training.count(), held_out.count()
 
-    cv_mse, test_mse = deep_forest.cross_validate(training, grid), {}
-    best = min(cv_mse, key=lambda param_id: (cv_mse[param_id], param_id), default=min(grid))
-    if n_train:
-        model = deep_forest.fit_groves(training, [deep_forest.Forest(best, grid[best])])
+    cv_mse, test_mse = pooled_search.cross_validate(training, grid), {}
+    best = min(cv_mse, key=lambda param_id: (cv_mse[param_id], param_id), default=min(grid, default=None))
+    if grid and n_train and pooled_forest.is_bounded(grid[best]):
+        model = pooled_forest.fit_pooled(training, grid[best])
+        output.save_model("tuned_pooled_forest", model)
+        test_mse = {best: pooled_search.mean_squared_error(model, held_out)}
+    elif grid and n_train:
+        model = deep_forest.fit_groves(training, [deep_forest.Forest(best, grid[best])], bin_edges(training))
         crowns, branches = deep_forest.as_tables(model)
         output.publish("pooled_branches", branches)
         output.publish("pooled_crowns", crowns)
@@ -197,7 +232,7 @@ def walk_forward_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, input_dir: str) -> DataFrame:
-    rows = read_features(spark, input_dir).select(*BAR_KEY, "close", *MODEL_INPUTS)
+    rows = read_features(spark, input_dir).select(*BAR_KEY, *TRAINED_COLUMNS)
     return splits.with_shuffled_split(spread(rows, ["symbol"]))
 
 

@@ -1,17 +1,21 @@
 """All-or-nothing writes on any file system that Spark can reach.
 
 Every write goes to a new numbered folder, and counts only once its ``_SUCCESS`` marker exists. A job
-that stops halfway leaves a folder that readers ignore. Nothing is renamed, overwritten or deleted, so
+that stops halfway leaves a folder that readers ignore. No data is renamed, overwritten or deleted, so
 this also holds on object stores. One job at a time may write under a given path.
 """
 
 from __future__ import annotations
 
+from contextlib import closing
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folder, beside the commits, that holds a notice of each finished one for streams to follow.
+NOTICES = "notices"
+
 _MARKER = "_SUCCESS"
 
 
@@ -65,6 +69,15 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     file_system.create(marker, False).close()
 
 
+def announce(spark: SparkSession, folder: str) -> None:
+    """Leave a notice of a finished write. It holds the write's name, and appears whole or not at all."""
+    path, _, name = folder.rpartition("/")
+    file_system, draft = _resolve(spark, f"{path}/{NOTICES}/.{uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.writeBytes(name)
+    file_system.rename(draft, _resolve(spark, f"{path}/{NOTICES}/{name}")[1])
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

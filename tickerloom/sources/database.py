@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.columns import BAR, ORIGIN
-from tickerloom.operators.bars import for_symbols
+from tickerloom.columns import PRICES
+from tickerloom.functions.values import finite
 from tickerloom.operators.skew import BROADCAST_ROWS, broadcast_lookup
-from tickerloom.runtime import is_local
-from tickerloom.sources.feeds import good_rows
+from tickerloom.runtime import is_local, materialize
 
 SETTINGS_PREFIX = "spark.tickerloom.jdbc."
 
+_SYMBOLS_PER_QUERY = 500
+_TEXT_TYPE = "VARCHAR(1024)"
+
 
 @dataclass(frozen=True)
 class PriceDatabase:
@@ -45,50 +48,81 @@ class PriceDatabase:
             properties={name: setting(name) for name in ("user", "password", "driver") if setting(name)},
         )
 
-    def append(self, lines: DataFrame) -> None:
-        """Add the good ones of stored parsed ``lines``, all or none, creating the table if it is absent.
+    @classmethod
+    def as_source_of(cls, spark: SparkSession, table: str) -> PriceDatabase | None:
+        """The configured database, if this is the price table and ``spark.tickerloom.jdbc.source`` is true."""
+        wanted = table == cls.table and spark.conf.get(SETTINGS_PREFIX + "source", "false").lower() == "true"
+        return cls.from_settings(spark) if wanted else None
+
+    def append(self, prices: DataFrame) -> None:
+        """Add price rows, all or none, creating the table if it is absent. Prices that are not finite become null.
 
         A task that is lost just after its commit is run again. So tasks write to a staging table, in
-        which a line's position tells such repeats from real ones, and one statement moves the rows over.
+        which a row's number tells such repeats from real ones, and one statement moves the rows over.
         """
-        spark, rows = lines.sparkSession, good_rows(lines, "line_no")
-        staging = f"staged_prices_{uuid4().hex[:16]}"
-        columns = ", ".join(self._quoted(spark, *BAR, *ORIGIN))
-        self._write(rows.drop("line_no").limit(0), self.table, "append")
-        self._write(rows, staging, "errorifexists")
+        spark, staging = prices.sparkSession, f"staged_prices_{uuid4().hex[:16]}"
+        storable = prices.withColumns({name: finite(name) for name in PRICES})
+        rows = materialize(storable.withColumn("row_no", F.monotonically_increasing_id()))
+        columns = ", ".join(self._quoted(spark, *prices.columns))
+        self._write(rows.drop("row_no").limit(0), self.table, "append")
+        self._write(rows.limit(0), staging, "errorifexists")
         try:
+            # Spark gives a null text a type that some databases refuse for VARCHAR, so such dates are left unsaid.
+            self._write(rows.where(F.isnotnull("date")), staging, "append")
+            self._write(rows.where(F.isnull("date")).drop("date"), staging, "append")
             (n_staged,) = self._first(spark, f"SELECT COUNT(*) AS n FROM {staging}")
             once = staging if n_staged == rows.count() else f"(SELECT DISTINCT * FROM {staging}) once"
             self._execute(spark, f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {once}")
         finally:
             self._execute(spark, f"DROP TABLE {staging}")
 
-    def read(self, symbols: DataFrame) -> DataFrame:
-        """The stored rows of the given symbols, read in parallel by ranges of the load number."""
-        spark = symbols.sparkSession
+    def read(self, spark: SparkSession, symbols: DataFrame | None = None) -> DataFrame:
+        """The stored rows, with dates as text: all by ranges of the load number, or the given symbols' by filters."""
+        if symbols is None:
+            lowest, highest, _ = (int(figure or 0) for figure in self._extent(spark))
+            ranges = ("ingest_seq", lowest, highest, self.connections)
+            stored = spark.read.jdbc(self.url, self.table, *ranges, properties=self.properties)
+        else:
+            stored = spark.read.jdbc(self.url, self.table, predicates=self.filters(symbols), properties=self.properties)
+            # A database may ignore case or trailing spaces when it applies a filter; comparing bytes does not.
+            exact = F.col("symbol").cast("binary").alias("exact")
+            fetched, wanted = stored.coalesce(self.connections).select("*", exact), symbols.select(exact).distinct()
+            stored = broadcast_lookup(fetched, wanted, ["exact"], "left_semi", BROADCAST_ROWS).select(stored.columns)
+        return stored.withColumns({name: F.col(name).cast("string") for name in ("symbol", "date")})
+
+    def filters(self, symbols: DataFrame) -> list[str]:
+        """SQL conditions that together select the symbols, a few hundred each, and no row twice."""
+        # Spellings that a database may take for the same stay in one condition.
+        alike = F.collate("symbol", "UNICODE_CI_AI_RTRIM")
+        groups = symbols.groupBy(alike).agg(F.collect_set("symbol").alias("spellings")).toArrow()["spellings"]
+        dialect, conditions = self._dialect(symbols.sparkSession), []
+        for start in range(0, len(groups), _SYMBOLS_PER_QUERY):
+            spellings = chain.from_iterable(groups[start : start + _SYMBOLS_PER_QUERY].to_pylist())
+            literals = ", ".join(map(dialect.compileValue, spellings))
+            conditions.append(f"{dialect.quoteIdentifier('symbol')} IN ({literals})")
+        return conditions or ["1 = 0"]
+
+    def version(self, spark: SparkSession) -> tuple:
+        """Figures that change whenever rows are appended to this table."""
+        return self.url, self.table, *self._extent(spark)
+
+    def _extent(self, spark: SparkSession) -> Row:
         (load,) = self._quoted(spark, "ingest_seq")
-        extent = self._first(spark, f"SELECT MIN({load}) AS lowest, MAX({load}) AS highest FROM {self.table}")
-        lowest, highest = (int(end or 0) for end in extent)
-        stored = spark.read.jdbc(
-            self.url, self.table, "ingest_seq", lowest, highest, self.connections, properties=self.properties
-        )
-        # A database may ignore case or trailing spaces when it applies the filter; comparing bytes does not.
-        exact = F.col("symbol").cast("binary")
-        wanted = symbols.select(exact.alias("exact")).distinct()
-        found = for_symbols(stored, symbols)
-        matched = broadcast_lookup(found.withColumn("exact", exact), wanted, ["exact"], "left_semi", BROADCAST_ROWS)
-        return matched.select(*BAR, *ORIGIN)
+        return self._first(spark, f"SELECT MIN({load}) AS low, MAX({load}) AS high, COUNT(*) AS n FROM {self.table}")
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        options = {"createTableColumnTypes": "symbol VARCHAR(1024)", "numPartitions": self.connections}
+        texts = ", ".join(f"{name} {_TEXT_TYPE}" for name, kind in rows.dtypes if kind == "string")
+        options = {"createTableColumnTypes": texts, "numPartitions": self.connections}
         rows.write.options(**options).jdbc(self.url, table, mode, self.properties)
 
     def _first(self, spark: SparkSession, query: str) -> Row:
         return spark.read.jdbc(self.url, f"({query}) answer", properties=self.properties).collect()[0]
 
     def _quoted(self, spark: SparkSession, *names: str) -> list[str]:
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        return [dialect.quoteIdentifier(name) for name in names]
+        return [self._dialect(spark).quoteIdentifier(name) for name in names]
+
+    def _dialect(self, spark: SparkSession):
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
     def _execute(self, spark: SparkSession, statement: str) -> None:
         login = (self.properties.get(name) for name in ("user", "password"))

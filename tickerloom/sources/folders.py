@@ -4,54 +4,95 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 from uuid import uuid4
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tickerloom.operators.arrow import small_frame
+from tickerloom.operators.bars import for_symbols
 from tickerloom.runtime import shared_folder
 from tickerloom.sources import commits
+from tickerloom.sources.database import PriceDatabase
 from tickerloom.sources.schemas import SCHEMAS
 from tickerloom.sources.tables import Table
 
 # Takes a table's name and a function that builds its rows, and returns the stored table.
 Stage = Callable[[str, Callable[[], DataFrame]], DataFrame]
+# A list of symbols, a table with a ``symbol`` column, or None for all.
+Symbols = Sequence[str] | DataFrame | None
 
+_APPEND = "_append"
 
-def read_input(spark: SparkSession, folder: str, name: str, symbols: Sequence[str] | None = None) -> DataFrame:
+
+def read_input(spark: SparkSession, folder: str, name: str, symbols: Symbols = None) -> DataFrame:
     """Read an input table against its declared schema; one that is absent or lacks a column is an error.
 
-    ``symbols`` narrows the read with a filter that reaches the Parquet scan.
+    ``symbols`` narrows the read with a filter that reaches the source. The price table comes from the
+    configured database instead of the folder if ``spark.tickerloom.jdbc.source`` is true.
     """
-    rows = Table(spark, folder, name).read(StructType.fromDDL(SCHEMAS[name]))
+    if database := PriceDatabase.as_source_of(spark, name):
+        return database.read(spark, symbol_table(spark, symbols))
+    rows = Table(spark, folder, name).read(SCHEMAS[name])
+    if isinstance(symbols, DataFrame):
+        return for_symbols(rows, symbols)
     return rows if symbols is None else rows.where(F.col("symbol").isin(list(symbols)))
 
 
+def symbol_table(spark: SparkSession, symbols: Symbols) -> DataFrame | None:
+    """The listed symbols as a table; None stands for all."""
+    if symbols is None or isinstance(symbols, DataFrame):
+        return symbols
+    return small_frame(spark, zip(symbols), "symbol string")
+
+
 def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """Follow the Parquet files that appear at ``folder/name.parquet``, against the declared schema."""
-    path = f"{folder}/{name}.parquet"
-    found = commits.file_statuses(spark, path)
-    if not found:
-        raise FileNotFoundError(f"No table at {path}")
-    # A file stream takes a folder or a pattern, but not the name of a single file.
-    source = path if found[0].isDirectory() else f"{folder}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    """Follow a table: the Parquet files that appear at ``folder/name.parquet``, and the appends that jobs finish.
+
+    An append comes as a single row that names it. Pass each batch to ``with_appended_rows``.
+    """
+    table = Table(spark, folder, name)
+    if not table.exists():
+        raise FileNotFoundError(f"No table at {table.path} or {table.path}.parquet")
+    if not table.only_grows():
+        raise ValueError(f"Rows of the table at {table.path} were changed or removed, which a stream cannot follow")
+    # As patterns, the paths may name a single file, or nothing yet.
+    limit = {"maxFilesPerTrigger": files_per_batch}
+    plain = spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(f"{folder}/{{{name}.parquet}}")
+    notices = spark.readStream.options(**limit).text(f"{table.path}/{{{commits.NOTICES}}}")
+    appends = notices.select(F.concat(F.lit(f"{table.path}/"), "value").alias(_APPEND))
+    return plain.unionByName(appends, allowMissingColumns=True)
+
+
+def with_appended_rows(batch: DataFrame) -> DataFrame:
+    """A batch of ``stream_input`` with the rows of the appends that it names. The batch's size bounds their number."""
+    named, plain = F.col(_APPEND).isNotNull(), batch.where(F.col(_APPEND).isNull()).drop(_APPEND)
+    paths = [row[_APPEND] for row in batch.where(named).select(_APPEND).collect()]
+    return plain.union(batch.sparkSession.read.schema(plain.schema).parquet(*paths)) if paths else plain
 
 
 def fingerprint(spark: SparkSession, folder: str, names: Sequence[str], *parameters: object) -> str:
-    """A label that changes with the files of these input tables and with the parameters.
+    """A label that changes with any file of these input tables and with the parameters, which may be DataFrames.
 
     A job labels its stages with it, so that a restart reuses them and a run on new data does not.
     """
-    digest = hashlib.sha256(repr(parameters).encode())
+    parts, paths = list(parameters), []
     for name in names:
-        for path in Table(spark, folder, name).live_paths():
-            files = sorted(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
-            stamps = [(found.getLen(), found.getModificationTime()) for found in commits.file_statuses(spark, path)]
-            digest.update(repr((files, stamps)).encode())
-    return digest.hexdigest()[:16]
+        if database := PriceDatabase.as_source_of(spark, name):
+            parts.append(database.version(spark))
+        else:
+            paths += Table(spark, folder, name).live_paths()
+    if paths:
+        files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        parts.append(files.select("path", "length", "modificationTime"))
+    parts = [_checksum(part) if isinstance(part, DataFrame) else part for part in parts]
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+
+
+def _checksum(rows: DataFrame) -> Decimal | None:
+    return rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(20)"))).first()[0]
 
 
 class Output:

@@ -45,13 +45,14 @@ def land(responses: DataFrame, folder: str) -> DataFrame:
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty landed files as feed responses, with feed and symbol taken from their folders.
 
-    A file that is not named by a number gets a load number from the hash of its path.
+    A file that is not named by a plain number, without leading zeros, gets a load number from the hash of its path.
     """
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
     path = F.col("_metadata.file_path")
     source, symbol, stem = (_unescape(F.regexp_extract(_unescape(path), _LAYOUT, part)) for part in (1, 2, 3))
+    number = F.when(stem.try_cast("bigint").cast("string") == stem, stem.try_cast("bigint"))
     return files.select(
-        F.coalesce(stem.try_cast("bigint"), F.shiftrightunsigned(F.xxhash64(path), 1)).alias("response_id"),
+        F.coalesce(number, F.shiftrightunsigned(F.xxhash64(path), 1)).alias("response_id"),
         source.alias("source"),
         symbol.alias("symbol"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),

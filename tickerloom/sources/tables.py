@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from tickerloom.sources import commits
 
-# Kinds of commit. A fold is an upsert that also holds all earlier ones.
+# Kinds of commit. A rewrite is a replacement that brings nothing new, and a fold an upsert with all earlier ones.
 _REPLACE = "replace"
+_REWRITE = "rewrite"
 _APPEND = "append"
 _UPSERT = "upsert"
 _FOLD = "fold"
@@ -30,7 +31,8 @@ class Table:
 
     An upsert stores only the changed rows, which readers lay over the older ones by ``keys``. Pending
     upserts are folded into one now and then; the whole table is rewritten only once they are a good
-    share of it. Files are sorted by ``order``, so that filters on it skip most of their pages.
+    share of it. Files are sorted by ``order``, and those of a whole table hold ranges of it, so that filters on
+    it skip most of the data.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, keys: Sequence[str] = (), order: str | None = None):
@@ -54,17 +56,21 @@ class Table:
         base, pending = self._layers()
         return base + pending
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The table as of now; later writes do not affect the result. It must have all columns of ``schema``."""
+    def read(self, required: str = "", optional: str = "") -> DataFrame:
+        """The table as of now; later writes do not affect the result.
+
+        By default it has its own columns. Otherwise it must have the ``required`` ones, and the ``optional``
+        ones are null in files that lack them.
+        """
         base, pending = self._layers()
         if not base:
             raise FileNotFoundError(f"No table at {self.path} or {self.path}.parquet")
         self._schema = self._schema or self.spark.read.parquet(base[0]).schema
-        schema = schema or self._schema
+        schema = StructType.fromDDL(required) if required else self._schema
         missing = [name for name in schema.names if name not in self._schema.names]
         if missing:
             raise ValueError(f"The table at {self.path} lacks the columns {missing}")
-        rows = self.spark.read.schema(schema).parquet(*base)
+        rows = self.spark.read.schema(f"{schema.toDDL()}, {optional}" if optional else schema).parquet(*base)
         return _overlay(rows, _folded(self._changes(pending))) if pending else rows
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
@@ -72,6 +78,11 @@ class Table:
         self._write(rows, _REPLACE, label)
         return self.read()
 
+    def rewrite(self, rows: DataFrame) -> DataFrame:
+        """Replace the table by ``rows`` that say the same. The last label, which a restart looks for, is kept."""
+        self._write(rows, _REWRITE, "".join(self.labels()[-1:]))
+        return self.read()
+
     def ensure(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table if its last write has this label; otherwise replace it by ``build()`` first."""
         return self.read() if self.labels()[-1:] == [label] else self.replace(build(), label)
@@ -82,6 +93,19 @@ class Table:
             raise ValueError(f"The table at {self.path} has keys; use upsert")
         if label not in self.labels():
             self._write(rows, _APPEND, label)
+        self.announce()
+
+    def announce(self) -> None:
+        """Tell streams of all finished appends, also of one whose job was stopped before it could."""
+        noticed = commits.file_statuses(self.spark, f"{self.path}/{commits.NOTICES}/*")
+        noticed = {notice.getPath().getName() for notice in noticed}
+        for commit in commits.finished(self.spark, self.path):
+            if commit.kind == _APPEND and commit.path.rpartition("/")[2] not in noticed:
+                commits.announce(self.spark, commit.path)
+
+    def only_grows(self) -> bool:
+        """Whether no write has changed or removed rows, which a stream could not follow."""
+        return all(commit.kind in (_APPEND, _REWRITE) for commit in commits.finished(self.spark, self.path))
 
     def upsert(self, rows: DataFrame, label: str, clearing: DataFrame | None = None) -> None:
         """Let ``rows`` replace all stored rows with their keys. Does nothing if ``label`` was written before.
@@ -109,8 +133,8 @@ class Table:
             self._write(_overlay(self.read(), change), _REPLACE, label)
 
     def compact(self) -> None:
-        """Rewrite the table as one commit. The last label, which a restart looks for, is kept."""
-        self.replace(self.read(), "".join(self.labels()[-1:]))
+        """Rewrite the table as one commit."""
+        self.rewrite(self.read())
 
     def _layers(self) -> tuple[list[str], list[str]]:
         """The paths of the plain rows, and those of the upserts over them, oldest first."""
@@ -118,7 +142,7 @@ class Table:
         base = [plain] if commits.file_statuses(self.spark, plain) else []
         pending = []
         for commit in commits.finished(self.spark, self.path):
-            if commit.kind == _REPLACE:
+            if commit.kind in (_REPLACE, _REWRITE):
                 base, pending = [commit.path], []
             elif commit.kind == _APPEND:
                 base.append(commit.path)
@@ -133,6 +157,8 @@ class Table:
         return [reader.parquet(path) for path in paths]
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+        if self.order and kind in (_REPLACE, _REWRITE):
+            rows = rows.repartitionByRange(self.order, *self.keys)
         ordered = rows.sortWithinPartitions(self.order) if self.order else rows
         ordered.write.options(**_WRITE_OPTIONS).parquet(commits.next_folder(self.spark, self.path, kind, label))
         self._schema = rows.drop("_key", "_removed").schema

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tickerloom.sources.folders import Output
+from tickerloom.sources.folders import Output, with_appended_rows
 from tickerloom.sources.tables import Table
 
 
@@ -32,8 +32,12 @@ def run(
 ) -> DataFrame:
     """Call ``handle(rows, label)`` on each batch, resuming where the last run left off; then read ``result``."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+
+    def take(rows: DataFrame, number: int | str) -> None:
+        handle(with_appended_rows(rows), f"{result.name}-{number}")
+
     query = (
-        stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"{result.name}-{number}"))
+        stream.writeStream.foreachBatch(take)
         .option("checkpointLocation", f"{output.path}/{result.name}_progress")
         .trigger(**trigger)
         .start()
@@ -43,5 +47,5 @@ def run(
     finally:
         query.stop()
     if not result.exists():
-        handle(output.spark.createDataFrame([], stream.schema), f"{result.name}-empty")
+        take(output.spark.createDataFrame([], stream.schema), "empty")
     return result.read()

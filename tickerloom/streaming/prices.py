@@ -50,25 +50,26 @@ def stream_indicators(
     """Keep each symbol's latest indicators current in ``live_indicators`` as price rows stream in.
 
     A late bar moves every later exponential average, so a batch recomputes the symbols that it touches
-    from their whole history, which is kept in ``live_indicator_bars``.
+    from their whole history, which is kept by symbol in ``live_indicator_bars``. It reads no other symbol's.
     """
     output = Output(spark, output_dir)
-    history = output.table("live_indicator_bars", BAR_KEY)
+    history = output.table("live_indicator_bars", BAR_KEY, order="symbol")
     snapshot = output.table("live_indicators", ["symbol"])
 
     def handle(prices: DataFrame, label: str) -> None:
-        _upsert_bars(prices, history, label)
         touched = materialize(prices.select("symbol").distinct())
-        features = indicators.features(history.read().join(touched, "symbol", "left_semi"))
+        _upsert_bars(prices, history, label, touched)
+        features = indicators.features(bars.for_symbols(history.read(), touched))
         counted = features.withColumn("n_feature_rows", F.count("*").over(Window.partitionBy("symbol")))
         snapshot.upsert(bars.latest_rows(counted), label, clearing=touched)
 
     return run(stream_input(spark, input_dir, "stock_prices", pace.files_per_batch), handle, output, snapshot, pace)
 
 
-def _upsert_bars(prices: DataFrame, table: Table, label: str) -> None:
+def _upsert_bars(prices: DataFrame, table: Table, label: str, symbols: DataFrame | None = None) -> None:
     incoming = bars.winning_rows(bars.typed_rows(prices))
     if table.exists():
         incoming = materialize(incoming)
-        incoming = bars.displacing(incoming, near(table.read(), incoming, BAR_KEY))
+        stored = table.read() if symbols is None else bars.for_symbols(table.read(), symbols)
+        incoming = bars.displacing(incoming, near(stored, incoming, BAR_KEY))
     table.upsert(incoming, label)
