@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import write_tables
+from tests.helpers import JOB_PROPERTY, recorded_plans, write_tables
 from tests.odd_market import odd_tables
 from tickerloom.cli import JOBS
 from tickerloom.runtime import build_session
@@ -50,7 +50,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def job_result(request, spark):
-    """``job_result(name, folder)`` is a job's DataFrame and its rows.
+    """``job_result(name, folder)`` is the text of all plans that a job runs, and the rows of its result.
 
     Small jobs mostly wait, so the first call for a folder starts all jobs that the module's selected tests name.
     """
@@ -58,10 +58,11 @@ def job_result(request, spark):
     names = dict.fromkeys(test.callspec.params["name"] for test in tests if "job_result" in test.fixturenames)
 
     def run(name, folder):
-        result = JOBS[name](spark, folder)
-        return result, result.toArrow()
+        spark.sparkContext.setLocalProperty(JOB_PROPERTY, name)
+        rows = JOBS[name](spark, folder).toArrow()
+        return "\n".join(plans[name]), rows
 
-    with ThreadPoolExecutor(4) as pool:
+    with recorded_plans() as plans, ThreadPoolExecutor(4) as pool:
         started = cache(lambda folder: {name: pool.submit(run, name, folder) for name in names})
         yield lambda name, folder: started(folder)[name].result()
         pool.shutdown(cancel_futures=True)

@@ -1,5 +1,6 @@
 """Building small tables, asking DuckDB for expected results, and comparing."""
 
+from collections import defaultdict
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -11,10 +12,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tickerloom.plans import sql
 from tickerloom.sources.tables import Table
 
+JOB_PROPERTY = "tested.job"
+
 _TEXT, _NUMBER, _ID, _INT = pa.string(), pa.float64(), pa.int64(), pa.int32()
 _DAY, _TIME = pa.date32(), pa.timestamp("us")
 _NODE = pa.struct(
@@ -113,3 +117,24 @@ def stopping_at(table_name, after=0):
 
     with patch.object(Table, "_write", write_or_stop), pytest.raises(Exception, match="stopped for the test"):
         yield
+
+
+@contextmanager
+def recorded_plans():
+    """The physical plans of all that is stored or fetched inside, by the thread's ``JOB_PROPERTY``."""
+    plans = defaultdict(list)
+
+    def recording(owner, name):
+        original = getattr(owner, name)
+
+        def record(*arguments):
+            rows = next(argument for argument in arguments if isinstance(argument, DataFrame))
+            job = rows.sparkSession.sparkContext.getLocalProperty(JOB_PROPERTY)
+            explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+            plans[job].append(explain(rows._jdf.queryExecution(), "formatted"))
+            return original(*arguments)
+
+        return patch.object(owner, name, record)
+
+    with recording(Table, "_write"), recording(DataFrame, "checkpoint"), recording(DataFrame, "toArrow"):
+        yield plans

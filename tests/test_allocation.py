@@ -6,10 +6,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import assert_same, expected, frame, stopping_at
-from tickerloom.columns import POSITION_KEY
-from tickerloom.kernels.weights import DenseCovariance, Solution, capped_max_sharpe, max_sharpe, min_variance
+from tests.helpers import assert_same, expected, frame, read_table, stopping_at, write_tables
+from tickerloom.columns import FEATURE_VALUES, POSITION_KEY
+from tickerloom.kernels.weights import (
+    DenseCovariance,
+    Solution,
+    best_aligned,
+    best_in_baskets,
+    capped_max_sharpe,
+    in_baskets,
+    max_sharpe,
+    min_variance,
+)
 from tickerloom.operators import allocation as operators
+from tickerloom.operators import spectrum, wide_covariance
 from tickerloom.operators.arrow import small_frame
 from tickerloom.plans import allocation, reports
 from tickerloom.sources.folders import Output
@@ -136,21 +146,45 @@ def test_a_search_that_does_not_end_is_reported(spark, odd_dir, tmp_path, monkey
     assert Output(spark, tmp_path).table("min_variance_unconverged").read().collect() == [(2,)]
 
 
-def test_a_wide_portfolio_is_solved_by_the_cluster(spark):
-    random, symbols = np.random.default_rng(2), list("FBDACE")
-    cov = 0.04 * np.eye(6) + 0.002 * np.cov(random.normal(size=(6, 9)))
-    mu = [0.3, 0.05, 0.02, 0.0, 0.04, -0.2]
-    members = small_frame(spark, zip([1] * 6, symbols, mu), "portfolio_id long, symbol string, mu double")
-    cells = small_frame(
-        spark,
-        [(1, symbols[a], symbols[b], cov[a, b]) for a, b in np.ndindex(6, 6)],
-        "portfolio_id long, symbol_a string, symbol_b string, cov double",
+def supplied(spark, problems_by_id):
+    """The members and cells of portfolios that are given as a covariance matrix and expected returns."""
+    members, cells = [], []
+    for portfolio, (cov, mu) in problems_by_id.items():
+        members += [(portfolio, f"S{place}", value) for place, value in enumerate(mu)]
+        cells += [(portfolio, f"S{a}", f"S{b}", cov[a, b]) for a, b in np.ndindex(cov.shape)]
+    return (
+        small_frame(spark, members, "portfolio_id long, symbol string, mu double"),
+        small_frame(spark, cells, "portfolio_id long, symbol_a string, symbol_b string, cov double"),
     )
-    objective = operators.best_sharpe_within(2.0)
-    wide = operators.allocate(members, cells, objective, members_per_task=3)
+
+
+@pytest.mark.parametrize("objective", [operators.best_sharpe_within(2.0), operators.least_variance()])
+def test_wide_portfolios_are_solved_side_by_side_as_in_a_task(spark, monkeypatch, objective):
+    monkeypatch.setattr(wide_covariance, "_CELLS_PER_STRIP", 200)
+    monkeypatch.setattr(spectrum, "_NUMBERS_PER_PASS", 400)
+    random = np.random.default_rng(2)
+    cov, mu = 0.04 * np.eye(24) + 0.002 * np.cov(random.normal(size=(24, 40))), random.normal(0.02, 0.1, 24)
+    indefinite, incomplete, narrow = (cov - 0.05 * np.eye(24), mu), (cov[:23], mu), (cov[:3, :3], mu[:3])
+    cases = [(cov, mu), (np.cov(random.normal(size=(24, 30))), mu), (cov, -abs(mu)), indefinite, incomplete, narrow]
+    members, cells = supplied(spark, dict(enumerate(cases)))
+    wide = operators.allocate(members, cells, objective, members_per_task=23)
     assert_same(wide, operators.allocate(members, cells, objective), tolerance=1e-7)
 
 
+@pytest.mark.parametrize("cap", [1.0, 2 / 80])
+def test_baskets_reach_the_optimum_when_far_more_assets_are_held_than_fit(cap):
+    random = np.random.default_rng(3)
+    cov, excess = np.cov(random.normal(size=(80, 240))), random.normal(0.01, 0.05, 80)
+    y, price = best_aligned(excess, cap), 0.0
+    for _ in range(100):
+        wish = (excess - cov @ y - price * (y - cap * y.sum())) / (cov.diagonal() + price)
+        basket, share = in_baskets(y, wish, most=24)
+        shares = (basket[:, None] == np.arange(basket.max() + 1)) * share[:, None]
+        y, price = best_in_baskets(shares.T @ cov @ shares, basket, share, excess, cap)
+    assert basket.max() < 24 < np.count_nonzero(y)
+    assert_optimal(y / y.sum(), cov, excess, cap)
+
+
 def test_risk_report(spark, data_dir, tmp_path):
     report = by_portfolio(reports.risk_report(spark, data_dir, tmp_path))
     output = Output(spark, tmp_path)
@@ -206,3 +240,33 @@ def test_portfolio_review_survives_a_stop(spark, odd_dir, tmp_path):
         now, optimal, after = (sharpe_of(chosen, cov, mu) for chosen in (weights, best, advised))
         wanted = [len(rows), (up | down).sum(), up.sum(), weights @ weights, now, optimal, advised @ advised, after]
         assert review.loc[portfolio].tolist() == pytest.approx(wanted, nan_ok=True)
+
+
+def test_portfolio_review_tunes_only_the_listed_symbols(spark, odd_dir, tmp_path):
+    review = reports.portfolio_review(spark, odd_dir, tmp_path, symbols=["AAA"])
+    assert set(frame(Output(spark, tmp_path).table("tuned_trees").read())["symbol"]) == {"AAA"}
+    figures = ["portfolio_id", "hhi", "sharpe", "optimal_sharpe"]
+    assert_same(review.select(figures), reports.risk_report(spark, odd_dir).select(figures).distinct())
+
+
+def test_watchlists_are_reviewed_as_portfolios_in_equal_parts(spark, data_dir, tmp_path):
+    review, output = reports.watchlist_review(spark, data_dir, tmp_path / "out"), Output(spark, tmp_path / "out")
+    features, lists = frame(expected(data_dir, "feature_table")), frame(read_table(data_dir, "watchlists"))
+    trainable = lists["symbol"].map(features.groupby("symbol").size()) >= 7
+    assert set(frame(output.table("untrained_symbols").read())["symbol"]) == set(lists["symbol"][~trainable])
+    assert set(frame(output.table("decisions").read())["symbol"]) == set(lists["symbol"][trainable])
+
+    members = lists[trainable].drop_duplicates()
+    holdings = members.assign(weight=1 / members.groupby("watchlist_id").transform("size")).itertuples(index=False)
+    folder = write_tables(tmp_path / "in", holdings=holdings, stock_prices=read_table(data_dir, "stock_prices"))
+    report = reports.risk_report(spark, folder).withColumnRenamed("portfolio_id", "watchlist_id")
+    assert_same(review.select(report.columns), report, tolerance=1e-7)
+
+    matrices = frame(output.table("watchlist_correlations").read()).groupby("watchlist_id")
+    for watchlist, rows in frame(review).groupby("watchlist_id"):
+        pooled = features.loc[features["symbol"].isin(rows["symbol"]), sorted(FEATURE_VALUES)]
+        matrix = matrices.get_group(watchlist).pivot(index="col_a", columns="col_b", values="corr")
+        assert matrix.to_numpy() == pytest.approx(pooled.corr().to_numpy(), abs=1e-7, nan_ok=True)
+        factors = np.where(rows["increase_weights"], np.where(rows["predicted_return"] > 1e-9, 1.1, 1), 0.9)
+        assert rows["recommended_weight"].to_numpy() == pytest.approx(factors / factors.sum())
+        assert (rows["n_pooled"] == len(pooled)).all()

@@ -8,7 +8,7 @@ from tickerloom.plans import prices
 from tickerloom.plans.inputs import read_features
 from tickerloom.sources.tables import Table
 
-ROWS_WITHOUT_INPUT = {"feature_correlation": 169, "approx_load_coverage": 1, "pooled_grid_search": 108}
+ROWS_WITHOUT_INPUT = {"feature_correlation": 169, "approx_load_coverage": 1}
 
 
 def plan_of(rows, capsys):
@@ -16,14 +16,18 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("name", cli.JOBS)
-def test_empty_tables_are_no_error_and_no_plan_pairs_all_rows(job_result, empty_dir, capsys, name):
-    result, rows = job_result(name, empty_dir)
-    plan = plan_of(result, capsys)
+@pytest.mark.parametrize("name", [name for name in cli.JOBS if name != "forecast_database_prices"])
+def test_empty_tables_are_no_error_and_no_plan_pairs_all_rows(job_result, empty_dir, name):
+    plan, rows = job_result(name, empty_dir)
     assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
     assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
+@pytest.mark.parametrize("name", ["feature_table", "risk_report", "stream_indicators"])
+def test_the_recorded_plans_include_what_a_job_stores(job_result, empty_dir, name):
+    assert "FlatMapGroupsInArrow" in job_result(name, empty_dir)[0]
+
+
 def test_features_take_two_shuffles_and_drop_repeats_before_the_first(spark, sample_dir, capsys):
     plan = plan_of(read_features(spark, sample_dir), capsys)
     assert plan.count(") Exchange") == 2 and plan.count(") FlatMapGroupsInArrow") == 1

@@ -1,13 +1,15 @@
 """The chat models and their answers in these tests are made up."""
 
+from uuid import uuid4
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same, expected, frame, read_table, write_tables
+from tests.helpers import assert_same, expected, frame, read_table, stopping_at, write_tables
 from tests.odd_market import NOON
 from tickerloom.columns import BAR_KEY
 from tickerloom.operators import chat, classifier
-from tickerloom.plans import sentiment
+from tickerloom.plans import decisions, sentiment
 from tickerloom.plans.inputs import read_headlines
 from tickerloom.sources.folders import Output
 
@@ -46,12 +48,69 @@ def test_without_a_model_the_summaries_say_that_they_are_a_dry_run(spark, odd_di
     assert (result["model"] == "dry_run_model").all() and result["summary"].str.startswith("Dry run").all()
 
 
-def test_a_busy_day_is_sent_whole_in_several_requests(spark, tmp_path):
-    news = [(number, None, NOON.date(), NOON, f"item {number}") for number in range(40)]
-    folder = write_tables(tmp_path, headlines=news)
-    requests = frame(chat.chat_requests(read_headlines(spark, folder), chat.dry_run_model, per_request=10))
-    sent = [line for request in requests["request"] for line in request.splitlines()[1:]]
-    assert len(requests) == 4 and sorted(sent) == sorted(row[-1] for row in news)
+def alarmed_model(log, failing_on=None):
+    """Finds all news good unless it hears of fraud, and leaves every request in a file of its own."""
+    log.mkdir(exist_ok=True)
+
+    def alarmed(messages):
+        request = messages[-1]["content"]
+        if failing_on and failing_on in request:
+            raise TimeoutError("no answer")
+        (log / uuid4().hex).write_text(request)
+        return "negative, because of fraud" if "fraud" in request else "positive"
+
+    return alarmed
+
+
+@pytest.fixture
+def busy_dir(odd_dir, tmp_path):
+    """Two symbols with 1,500 headlines on one day. A single one, about the first symbol, is bad."""
+    news = [(number, ["AAA", "TWIN"][number % 2], NOON.date(), NOON, f"item {number}") for number in range(1, 3_000)]
+    market = {name: read_table(odd_dir, name) for name in ("stock_prices", "saved_trees")}
+    return write_tables(tmp_path / "in", headlines=[*news, (0, "AAA", NOON.date(), NOON, "fraud")], **market)
+
+
+def flags(decided):
+    return {row.symbol: row.increase_weights for row in decided.collect() if row.symbol in ("AAA", "TWIN")}
+
+
+def test_one_headline_of_a_busy_day_decides_despite_a_failure_and_a_stop(spark, busy_dir, tmp_path):
+    log, replies = tmp_path / "log", Output(spark, busy_dir).table("sentiment_replies")
+    failed = sentiment.hosted_sentiment_summaries(spark, busy_dir, busy_dir, alarmed_model(log, failing_on="fraud"))
+    assert sorted(failed.select("symbol", "n_headlines", "summary", "error").collect()) == [
+        ("AAA", 1_500, None, "TimeoutError: no answer"),
+        ("TWIN", 1_500, "positive", None),
+    ]
+    with stopping_at("sentiment_replies"):
+        sentiment.hosted_sentiment_summaries(spark, busy_dir, busy_dir, alarmed_model(log))
+    assert frame(replies.read())["symbol"].tolist() == ["TWIN"]
+    sentiment.hosted_sentiment_summaries(spark, busy_dir, busy_dir, alarmed_model(log))
+
+    assert replies.read().count() == 2 and len(list(log.iterdir())) == 2 * (3 + 1)
+    assert flags(decisions.portfolio_decision(spark, busy_dir)) == {"AAA": False, "TWIN": True}
+
+
+def test_from_headlines_to_decisions_in_one_run(spark, busy_dir, tmp_path):
+    log, output = tmp_path / "log", Output(spark, tmp_path / "out")
+    first = decisions.decide_from_headlines(spark, busy_dir, output.path, chat_model=alarmed_model(log, "fraud"))
+    assert flags(first) == {"TWIN": True} and output.table("failed_decisions").read().first().symbol == "AAA"
+    second = decisions.decide_from_headlines(spark, busy_dir, output.path, ["AAA", "TWIN"], alarmed_model(log))
+    assert flags(second) == {"AAA": False, "TWIN": True} and second.count() == 2
+
+
+@pytest.mark.parametrize(("padding", "per_request", "n_levels"), [(20_000, 500, 2), (0, 1, 3)])
+def test_a_busy_day_is_sent_whole_in_bounded_requests(spark, tmp_path, padding, per_request, n_levels):
+    news = [(number, None, NOON.date(), NOON, f"good {number}" + "!" * padding) for number in range(40)]
+    sizes = []
+
+    def answer(requests):
+        sizes.append(frame(requests)["request"].str.len().max())
+        return chat.ask(requests, chat.DryRunModel({"good": 1}))
+
+    headlines = read_headlines(spark, write_tables(tmp_path, headlines=news))
+    (day,) = chat.summarize_days(headlines, "any", answer, per_request).collect()
+    assert day.summary.endswith("score 40.") and day.n_headlines == 40
+    assert len(sizes) == n_levels and max(sizes) < 250_000
 
 
 @pytest.mark.parametrize("fixture", ["larger_dir", "odd_dir"])

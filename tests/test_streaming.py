@@ -1,10 +1,14 @@
 """Batch boundaries, arrival order and restarts must not change what a stream ends with."""
 
+import re
+
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same, expected, price_rows, read_table, stopping_at, write_tables
+from tests.helpers import assert_same, expected, price_rows, read_table, recorded_plans, stopping_at, write_tables
 from tickerloom.cli import JOBS
+from tickerloom.sources import commits
+from tickerloom.sources.folders import read_input
 from tickerloom.sources.tables import Table
 from tickerloom.streaming.batches import Pace
 from tickerloom.streaming.prices import stream_indicators
@@ -45,3 +49,43 @@ def test_a_late_bar_can_take_a_symbol_out_of_the_snapshot(spark, tmp_path):
     assert stream_indicators(spark, folder, tmp_path / "out").count() == 1
     write_tables(folder, stock_prices=price_rows("A", [None]))
     assert stream_indicators(spark, folder, tmp_path / "out").isEmpty()
+
+
+def test_a_batch_of_one_symbol_filters_every_scan_of_the_history(spark, odd_dir, tmp_path):
+    folder = write_tables(tmp_path / "in", stock_prices=read_table(odd_dir, "stock_prices"))
+    stream_indicators(spark, folder, tmp_path / "out")
+    write_tables(folder, stock_prices=price_rows("TWIN", [1.0], load=0))
+    with recorded_plans() as plans:
+        stream_indicators(spark, folder, tmp_path / "out")
+    scans = re.findall(r"live_indicator_bars/\d+_replace.*\n(.*)", "\n".join(sum(plans.values(), [])))
+    assert len(scans) >= 2 and all("EqualTo(symbol,TWIN)" in filters for filters in scans)
+
+
+def test_collected_prices_reach_the_stream_once_and_unfinished_writes_never(spark, odd_dir, tmp_path):
+    tables = {name: read_table(odd_dir, name) for name in ("stock_prices", "feed_responses")}
+    folder, output = write_tables(tmp_path / "in", **tables), tmp_path / "out"
+    before = JOBS["stream_bar_upserts"](spark, folder, output).count()
+    JOBS["collect_prices"](spark, folder, folder)
+    JOBS["compact_prices"](spark, folder, folder)
+    unfinished = read_input(spark, odd_dir, "stock_prices").replace("AAA", "HALF").write
+    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished.parquet(commits.next_folder(spark, f"{folder}/stock_prices", "append"))
+
+    wanted, streamed = JOBS["dedup_bars"](spark, folder), JOBS["stream_bar_upserts"](spark, folder, output)
+    assert_same(streamed.select(wanted.columns), wanted)
+    assert wanted.count() > before and Table(spark, output, "live_undated_prices").read().count() == 16
+
+
+@pytest.mark.parametrize("name", ["stream_decisions", "stream_reply_matching"])
+def test_appended_replies_reach_the_stream(spark, odd_dir, tmp_path, name):
+    folder = write_tables(tmp_path, **{table: read_table(odd_dir, table) for table in ("headlines", "holdings")})
+    replies = read_input(spark, odd_dir, "sentiment_replies")
+    for half in "01":
+        Table(spark, folder, "sentiment_replies").append(replies.where(f"reply_id % 2 = {half}"), half)
+    assert_same(JOBS[name](spark, folder), expected(odd_dir, name))
+
+
+def test_a_stream_refuses_a_table_whose_rows_were_replaced(spark, odd_dir, tmp_path):
+    Table(spark, tmp_path, "stock_prices").replace(read_input(spark, odd_dir, "stock_prices"))
+    with pytest.raises(ValueError, match="cannot follow"):
+        stream_indicators(spark, tmp_path)

@@ -89,3 +89,10 @@ def test_fingerprint_follows_files_and_parameters(spark, tmp_path):
     assert first == fingerprint(spark, tmp_path, ["watchlists"], 1) != fingerprint(spark, tmp_path, ["watchlists"], 2)
     write_tables(tmp_path, watchlists=[(1, "B")])
     assert first != fingerprint(spark, tmp_path, ["watchlists"], 1)
+
+
+def test_fingerprint_follows_a_file_that_is_rewritten_in_place(spark, tmp_path):
+    write_tables(tmp_path, watchlists=[(1, "A")])
+    first = fingerprint(spark, tmp_path, ["watchlists"])
+    pq.write_table(arrow_table("watchlists", [(1, "B")]), tmp_path / "watchlists.parquet" / "part-0.parquet")
+    assert first != fingerprint(spark, tmp_path, ["watchlists"])

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same, expected, frame, price_rows, read_table, stopping_at, write_tables
 from tickerloom.columns import BAR_KEY, MODEL_INPUTS
 from tickerloom.kernels.forests import Setting, predict_unseen
-from tickerloom.operators import deep_forest, forests, splits
+from tickerloom.operators import deep_forest, forests, pooled_search, splits
+from tickerloom.operators.crowns import bin_edges
 from tickerloom.operators.deep_forest import Forest
 from tickerloom.plans import decisions, scoring, training
-from tickerloom.plans.inputs import read_features, read_grid
+from tickerloom.plans.inputs import read_features, read_grid, read_tuning_grid
 from tickerloom.runtime import materialize
 from tickerloom.sources.folders import Output, read_input
 
@@ -40,7 +41,7 @@ def test_tuning_picks_refits_and_measures(spark, data_dir, tmp_path):
     assert folds["is_best"].equals(folds["param_id"] == folds["symbol"].map(result["param_id"]))
     assert_same(training.best_forest_settings(spark, data_dir), output.table("forest_settings").read())
 
-    held_out = frame(output.table("held_out_predictions").read())
+    held_out = frame(output.table("forest_predictions").read().where("is_test"))
     errors = (held_out["prediction"] - held_out["close"]).groupby(held_out["symbol"])
     assert result["mse"].to_numpy() == pytest.approx(errors.apply(lambda e: (e**2).mean()).to_numpy())
     assert result["mae"].to_numpy() == pytest.approx(errors.apply(lambda e: e.abs().mean()).to_numpy())
@@ -62,10 +63,18 @@ def test_the_default_grid_is_used_without_a_grid_table(spark, tmp_path):
     closes = (100 + np.random.default_rng(0).normal(size=75).cumsum()).tolist()
     folder = write_tables(tmp_path, stock_prices=price_rows("SEVEN", closes) + price_rows("SIX", closes[:74]))
     (row,) = training.train_and_evaluate(spark, folder).collect()
-    assert len(read_grid(spark, folder)) == 108
+    assert len(read_tuning_grid(spark, folder)) == 108
     assert (row.symbol, row.n_train, row.n_test) == ("SEVEN", 5, 2)
 
 
+def test_an_empty_grid_compares_nothing_but_tuning_keeps_its_default(spark, odd_dir, tmp_path):
+    folder = write_tables(tmp_path, stock_prices=read_table(odd_dir, "stock_prices"), forest_grid=[])
+    comparisons = [training.grid_search_cv, training.walk_forward_forecast, training.pooled_grid_search]
+    for job in [*comparisons, training.best_forest_settings, training.holdout_comparison]:
+        assert job(spark, folder).collect() == []
+    assert read_tuning_grid(spark, folder) == forests.DEFAULT_GRID
+
+
 def test_forecast_and_decide_resumes_and_follows_new_data(spark, odd_dir, tmp_path):
     tables = {name: read_table(odd_dir, name) for name in ("stock_prices", "forest_grid", "sentiment_replies")}
     folder, output = write_tables(tmp_path / "in", **tables), Output(spark, tmp_path / "out")
@@ -76,7 +85,9 @@ def test_forecast_and_decide_resumes_and_follows_new_data(spark, odd_dir, tmp_pa
 
     result = frame(decided).set_index("symbol")
     history = frame(expected(odd_dir, "feature_table")).groupby("symbol")
-    flags = frame(expected(odd_dir, "latest_verdicts")).set_index("symbol")["increase_weights"]
+    verdicts = frame(expected(odd_dir, "latest_verdicts")).set_index("symbol")
+    flags = verdicts["increase_weights"]
+    assert result["reply_id"].dropna().to_dict() == verdicts["reply_id"].filter(result.index).to_dict() != {}
     for symbol, row in result.iterrows():
         rows = history.get_group(symbol)
         assert row["date"] == rows["date"].max() and rows["close"].min() <= row["prediction"] <= rows["close"].max()
@@ -171,28 +182,38 @@ def test_pooled_forest_learns_and_reloads(spark, sample_dir, split, tmp_path):
     assert frame(output.table("pooled_importances").read())["importance"].sum() == pytest.approx(1)
 
 
-def test_pooled_search_refits_and_saves_the_best_setting(spark, sample_dir, split, tmp_path):
-    result = frame(training.pooled_grid_search(spark, sample_dir, tmp_path))
-    output = Output(spark, tmp_path)
+@pytest.mark.parametrize("depth", [6, None])
+def test_pooled_search_refits_and_saves_the_best_setting(spark, sample_dir, split, tmp_path, depth):
+    grid = [(1, 4, 1, 2, 1), (2, 4, depth, 2, 2), (3, 4, depth, 2, 2)]
+    folder = write_tables(tmp_path / "in", stock_prices=read_table(sample_dir, "stock_prices"), forest_grid=grid)
+    result, output = frame(training.pooled_grid_search(spark, folder, tmp_path)), Output(spark, tmp_path)
     (best,) = result[result["is_best"]].itertuples()
-    assert best.cv_mse == result["cv_mse"].min() and result["test_mse"].notna().equals(result["is_best"])
+    assert best.param_id == 2 and best.cv_mse == result["cv_mse"].min()
+    assert result["test_mse"].notna().equals(result["is_best"])
     assert best.n_train + best.n_test == split.count() and best.test_mse < frame(split)["close"].var() / 2
-    model = deep_forest.from_tables(output.table("pooled_crowns").read(), output.table("pooled_branches").read())
-    reloaded = deep_forest.mean_squared_errors(model, split.where("is_test"))
-    assert reloaded == {best.param_id: pytest.approx(best.test_mse)}
+    if depth:
+        reloaded = pooled_search.mean_squared_error(output.load_model("tuned_pooled_forest"), split.where("is_test"))
+    else:
+        model = deep_forest.from_tables(output.table("pooled_crowns").read(), output.table("pooled_branches").read())
+        reloaded = deep_forest.mean_squared_errors(model, split.where("is_test"))[2]
+    assert reloaded == pytest.approx(best.test_mse)
 
 
-def test_crowns_grown_from_histograms_are_as_good_as_exact_trees(split):
+def test_deep_trees_are_the_same_wherever_tasks_take_over(split):
     known, unseen = split.where("NOT is_test"), split.where("is_test")
     wanted = [Forest(1, Setting(8)), Forest(2, Setting(1, max_depth=2)), Forest(3, Setting(1, min_samples_leaf=400))]
-    exact = deep_forest.mean_squared_errors(deep_forest.fit_groves(known, wanted), unseen)
-    with patch.object(deep_forest, "_BRANCHES_PER_GROVE", 30):
-        model = deep_forest.fit_groves(known, wanted, rows_per_branch=300)
-    assert len(model) == 2 and all(grove.crowns.loc[grove.crowns["small"], "size"].max() <= 300 for grove in model)
-    errors = deep_forest.mean_squared_errors(model, unseen)
-    assert all(errors[key] < 2 * exact[key] for key in exact)
-    n_values = frame(deep_forest.predictions(model, unseen)).groupby("param_id")["prediction"].agg(["nunique", "count"])
-    assert n_values["nunique"].tolist()[1:] == [4, 2] and (n_values["count"] == unseen.count()).all()
+    edges = bin_edges(known)
+    in_tasks = deep_forest.fit_groves(known, wanted, edges)
+    with patch.object(deep_forest, "_BRANCHES_PER_GROVE", 60):
+        model = deep_forest.fit_groves(known, wanted, edges, rows_per_branch=150)
+    assert len(model) == 2 and all(grove.crowns.loc[grove.crowns["small"], "size"].max() <= 150 for grove in model)
+
+    every_row = split.withColumn("fold", F.lit(None).cast("int"))
+    predicted = deep_forest.predictions(model, every_row).toArrow()
+    assert_same(predicted, deep_forest.predictions(in_tasks, every_row))
+    n_values = frame(predicted).round(9).groupby("param_id")["prediction"].agg(["nunique", "count"])
+    assert n_values["nunique"].tolist()[1:] == [4, 2] and (n_values["count"] == split.count()).all()
+    assert deep_forest.mean_squared_errors(model, unseen)[1] < frame(split)["close"].var() / 100
 
 
 def test_retraining_replaces_whole_stale_forests_once(spark, data_dir, tmp_path):
