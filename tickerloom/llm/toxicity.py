@@ -6,11 +6,13 @@ Nystrom Method to Speed Up Kernel Machines", 2001). Inserted letters only weaken
 punctuation and spaces between all letters are taken off before it.
 
 A text's evidence is the mean margin of its two worst sentences, so one plain insult or two doubtful ones tell.
+Chance likenesses pile up in a long text, so the evidence that it takes grows with the logarithm of its length.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,8 +24,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm import frames
 from tickerloom.llm.landmarks import count_texts, look_alikes, suspects
-from tickerloom.llm.linear import Linear, fit_linear, squared_hinge_loss
+from tickerloom.llm.linear import Linear, fit_linear, sigmoid, squared_hinge_loss
 from tickerloom.llm.sentences import split_sentences
+from tickerloom.llm.shingles import shingle_sets
 from tickerloom.llm.string_kernel import Landmarks, Subsequences
 from tickerloom.llm.words import Memo, list_bounds, mixed, owners
 from tickerloom.operators.arrow import Columns
@@ -33,6 +36,7 @@ from tickerloom.runtime import materialize
 TOXIC_SCORE = 0.3
 _STEEPNESS = 3.0
 _SAMPLE_PARTITIONS = 12
+_COPY_SHINGLE = 5
 # Sentences that resemble no landmark all teach the same, so they are drawn at only this relative rate.
 _PLAIN_SENTENCE_RATE = 0.02
 # A word in this many toxic texts, and in at most this share as many clean ones, is also taught misspelled.
@@ -45,8 +49,8 @@ class Training:
     """The bounds and aims of the fit.
 
     It reads at most ``rows_per_label`` toxic and as many clean texts, weighted as if ``toxic_share`` of all were
-    toxic, and fits the machine on at most ``n_sentences`` of their sentences. The threshold is the machine's
-    boundary, raised if more than ``false_alarm_rate`` of the clean texts would cross it.
+    toxic, and fits the machine on at most ``n_sentences`` of their sentences. A quarter of the clean texts
+    is kept aside, to set the allowance for length so that ``false_alarm_rate`` of them would count as toxic.
     """
 
     rows_per_label: int = 4_000
@@ -60,11 +64,14 @@ class Training:
 
 
 class ToxicityModel(NamedTuple):
-    """The landmarks, a sentence's margin as a function of its kernel values with them, and the toxic evidence."""
+    """The landmarks, a sentence's margin as a function of its kernel values with them, and an allowance.
+
+    A text is toxic if its evidence reaches ``allowance`` times the binary logarithm of one more than its sentences.
+    """
 
     landmarks: Landmarks
     machine: Linear
-    threshold: float
+    allowance: float
 
 
 class _Examples(NamedTuple):
@@ -79,10 +86,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     A labelled text may be one sentence or many. At first its sentences all take its label. The second fit
     leaves out those of toxic texts that the first found harmless, and adds misspellings of the surest insults.
 
-    Null or conflicting labels and those of unknown documents are ignored, and a repeated text counts once per
-    label. With no toxic examples, the model finds nothing toxic.
+    Null or conflicting labels and those of unknown documents are ignored, and a text counts once per label,
+    together with most of its near copies. With no toxic examples, the model finds nothing toxic.
     """
-    sample = _labelled_texts(documents, labels, training.rows_per_label)
+    texts = _labelled_texts(documents, labels, training.rows_per_label)
+    aside = (F.col("label") == 0) & (F.col("example") % 4 == 0)
+    sample = texts.where(~aside)
     n_texts = {0: 1, 1: 1} | dict(sample.groupBy("label").count().collect())
     clean_weight = (1 / training.toxic_share - 1) * n_texts[1] / n_texts[0]
     counts = count_texts(sample)
@@ -104,9 +113,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     harmless = drawn.toxic & (fit(drawn, empty).margins(drawn.kernels) <= 0)
     machine = fit(drawn._replace(weights=drawn.weights * ~harmless), empty, _misspelled(suspected, landmarks))
 
-    clean = _with_evidence(sample.where(F.col("label") == 0), landmarks, machine)
-    alarming = clean.agg(F.percentile("score", 1 - training.false_alarm_rate)).first()[0] or 0.0
-    return ToxicityModel(landmarks, machine, max(0.0, alarming + 1e-6))
+    weigh = _weigher(landmarks, machine)
+    ratios = frames.summarize(texts.where(aside).select("text"), lambda own: {"r": np.divide(*weigh(own))}, "r double")
+    allowance = ratios.agg(F.percentile("r", 1 - training.false_alarm_rate)).first()[0]
+    return ToxicityModel(landmarks, machine, max(0.0, allowance or 0.0))
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -115,33 +125,47 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     All sentences of a text of any length are judged, and a null or empty text is one empty sentence. Equal
     texts score the same, since rows are scored on their own, in a map-only job.
     """
-    odds = TOXIC_SCORE / (1 - TOXIC_SCORE)
-    score = 1 / (1 + F.exp(-_STEEPNESS * (F.col("score") - model.threshold) - math.log(odds)))
-    return _with_evidence(documents, model.landmarks, model.machine).withColumn("score", score)
+    weigh, at_threshold = _weigher(model.landmarks, model.machine), math.log(TOXIC_SCORE / (1 - TOXIC_SCORE))
+
+    def score(texts: pa.Array) -> Columns:
+        evidence, doublings = weigh(texts)
+        return {"score": sigmoid(at_threshold + _STEEPNESS * (evidence - model.allowance * doublings))}
+
+    return frames.with_computed(documents, score, [frames.whole_text()], "score double")
 
 
-def _with_evidence(documents: DataFrame, landmarks: Landmarks, machine: Linear) -> DataFrame:
-    """Add each text's evidence as ``score``. A sentence counts as no cleaner than a margin of -1."""
+def _weigher(landmarks: Landmarks, machine: Linear) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """Gives each text's evidence and the logarithm of its length. No sentence counts as cleaner than a margin of -1."""
     # The margin is a sum over words, so each word's part is worked out once.
     parts = Memo(lambda words: landmarks.weighted_sums(words, machine.weights).tolist())
 
-    def weigh(texts: pa.Array) -> Columns:
+    def weigh(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, bounds = split_sentences(texts)
         margins = np.maximum(words.sum_by_text(np.array(parts.of(words.distinct))) + machine.bias, -1)
         rising = margins[np.lexsort([margins, owners(bounds)])]
-        return {"score": (rising[bounds[1:] - 1] + rising[np.maximum(bounds[1:] - 2, bounds[:-1])]) / 2}
+        worst, next_worst = rising[bounds[1:] - 1], rising[np.maximum(bounds[1:] - 2, bounds[:-1])]
+        return (worst + next_worst) / 2, np.log2(1 + np.diff(bounds))
 
-    return frames.with_computed(documents, weigh, [frames.whole_text()], "score double")
+    return weigh
 
 
 def _labelled_texts(documents: DataFrame, labels: DataFrame, rows_per_label: int) -> DataFrame:
-    """The sample: distinct rows of ``label`` and ``text``, led by a hash of both as ``example``."""
+    """The sample: rows of ``example``, ``label`` and ``text``.
+
+    Every rare word of a much-copied toxic text would look like an insult. So ``example`` hashes the label and
+    the text's smallest shingle, which its near copies mostly share, and only one text of each is kept.
+    """
+
+    def sketch(texts: pa.Array) -> Columns:
+        return {"example": pa.array([shingles[:1].tobytes() for shingles in shingle_sets(texts, _COPY_SHINGLE)])}
+
     labels = materialize(frames.agreed_labels(documents, labels))
     clean, toxic = (frames.drawn_by_id(labels.where(F.col("label") == label), rows_per_label) for label in (0, 1))
     texts = documents.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     texts = texts.groupBy("doc_id", "label").agg(F.min(frames.whole_text()).alias("text"))
-    examples = texts.select(F.xxhash64("text", "label").alias("example"), "label", "text")
-    return materialize(examples.repartition(_SAMPLE_PARTITIONS, "example").dropDuplicates(["example"]))
+    examples = frames.with_computed(texts, sketch, [F.col("text")], "example binary")
+    examples = examples.withColumn("example", F.xxhash64("example", "label")).repartition(_SAMPLE_PARTITIONS, "example")
+    return materialize(examples.groupBy("example", "label").agg(F.min("text").alias("text")))
 
 
 def _draw_sentences(sample: DataFrame, landmarks: Landmarks, clean_weight: float, most: int) -> _Examples:
