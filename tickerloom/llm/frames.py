@@ -18,6 +18,8 @@ from tickerloom.sources.folders import Output
 # The most document keys that are broadcast; beyond it, the documents are shuffled to their keys.
 BROADCAST_KEYS = 500_000
 
+# The bitmap of more keys than that has 8 bits for each, in at most this many 64-bit words.
+_KEYS_PER_WORD, _MOST_WORDS = 8, 2**21
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 3 * 2**20
 
@@ -89,16 +91,19 @@ def representatives(keyed: DataFrame, *group: str) -> DataFrame:
 def fetch(documents: DataFrame, chosen: DataFrame, *carried: str, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
     """One row of ``documents`` for each of the ``chosen`` representatives, with their ``carried`` columns.
 
-    The texts do not move if there are at most ``broadcast_keys`` representatives. Otherwise they are shuffled
-    once, unsorted, by a key that spreads the copies of a text.
+    The texts do not move if there are at most ``broadcast_keys`` representatives. Otherwise those that pass a
+    bitmap of the keys are shuffled once, unsorted, by a key that spreads the copies of a text.
     """
     chosen, match = materialize(chosen.select("key", "repeated", *carried)), unused_name()
     sizes = dict(chosen.groupBy("repeated").count().collect())
 
     def rows_of(repeated: bool) -> DataFrame:
         keys = chosen.where(F.col("repeated") == repeated).select(F.struct("key", *carried).alias(match))
-        keys = keys.hint("broadcast" if sizes.get(repeated, 0) <= broadcast_keys else "shuffle_hash")
-        found = documents.join(keys, document_key() == F.col(match)["key"])
+        if sizes.get(repeated, 0) <= broadcast_keys:
+            rows, keys = documents, F.broadcast(keys)
+        else:
+            rows, keys = _maybe_among(documents, chosen, sum(sizes.values())), keys.hint("shuffle_hash")
+        found = rows.join(keys, document_key() == F.col(match)["key"])
         return found.dropDuplicates([match]) if repeated else found
 
     found = rows_of(False).union(rows_of(True)) if True in sizes else rows_of(False)
@@ -123,3 +128,16 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     if settings.get(_BATCH_SETTING, None) is None:
         settings.set(_BATCH_SETTING, _BATCH_BYTES)
     return rows
+
+
+def _maybe_among(documents: DataFrame, chosen: DataFrame, n_keys: int) -> DataFrame:
+    """The documents whose key hashes to the same bit as a chosen ``key``. The bitmap is of bounded size."""
+    n_words, word, bits = min(n_keys // _KEYS_PER_WORD + 1, _MOST_WORDS), unused_name(), unused_name()
+
+    def place(key: Column) -> tuple[Column, Column]:
+        return F.pmod(F.xxhash64(key), n_words), F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(key))
+
+    (their_word, their_bit), (our_word, our_bit) = place(F.col("key")), place(document_key())
+    bitmap = chosen.groupBy(their_word.alias(word)).agg(F.bit_or(their_bit).alias(bits))
+    is_set = (our_word == F.col(word)) & (our_bit.bitwiseAND(F.col(bits)) != 0)
+    return documents.join(F.broadcast(bitmap), is_set, "left_semi")
