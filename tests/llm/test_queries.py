@@ -6,6 +6,9 @@ import pytest
 
 from tests.helpers import assert_same, expected, read_table
 from tickerloom.llm import queries
+from tickerloom.llm.__main__ import main
+from tickerloom.llm.token_counts import CACHE_TABLE
+from tickerloom.sources.tables import Table
 
 PER_DOCUMENT = [
     queries.jaccard_classes,
@@ -34,7 +37,7 @@ def test_leading_columns_equal_their_sql(spark, corpus, job, statement):
     assert_same(found.select(range(wanted.num_columns)), wanted)
 
 
-@pytest.mark.parametrize("job", [*PER_DOCUMENT, queries.nearest_embeddings, queries.url_verdicts])
+@pytest.mark.parametrize("job", queries.JOBS.values())
 def test_empty_tables_give_no_rows(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
 
@@ -58,3 +61,12 @@ def test_unruly_pages(spark, unruly_corpus):
     rows = queries.url_verdicts(spark, unruly_corpus).collect()
     found = Counter((row.page_id, row.rule, row.trust > 0) for row in rows)
     assert found == {(1, "org/", True): 2, (2, None, True): 1, (None, None, False): 1}
+
+
+def test_the_command_line_stores_the_result_and_keeps_the_cache(spark, odd_corpus, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    for _ in range(2):
+        main(["token_counts", "--input", odd_corpus, "--output", str(tmp_path)])
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    assert Table(spark, tmp_path, "token_counts").read().count() == len(read_table(odd_corpus, "documents"))
+    assert len(Table(spark, tmp_path, CACHE_TABLE).labels()) == 1

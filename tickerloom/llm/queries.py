@@ -130,6 +130,15 @@ def quality_rule_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality_rules.with_rule_verdicts(documents, quality_rules.fit_references(documents)).drop("text", "lang")
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        *(quality_scores, quality_rule_verdicts, toxicity_scores, url_verdicts, jaccard_classes),
+        *(source_mixture, token_counts, bpe_round_trip, language_model_scores, nearest_embeddings),
+    )
+}
+
+
 def _held_out(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of a document's id falls into ``fold``. A null id is never learned from."""
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
