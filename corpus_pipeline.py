@@ -8,12 +8,13 @@ further columns there are and whatever those are called. No documents give no ro
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.llm import bpe, jaccard, mixing, quality_classifier, queries, toxicity
-from tickerloom.sources.folders import Output
+from tickerloom.sources.folders import Output, fingerprint
 
 _DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -63,11 +64,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to the folder's documents, and return the last one's rows.
 
     Each result is stored as a Parquet table under its stage's name in ``output_dir``, by default a new folder in
-    the cluster's shared one, and is read from there by the next stage.
+    the cluster's shared one, and is read from there by the next stage. A restart on the same input and output
+    reuses the stages that are complete.
     """
-    output, docs = Output(spark, output_dir), queries.read_table(spark, sf_dir, "documents")
+    stored = Output(spark, output_dir).stages(fingerprint(spark, sf_dir, ["documents", "labels"]))
+    docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = output.publish(name, stage(spark, docs, sf_dir))
+        docs = stored(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
