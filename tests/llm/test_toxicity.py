@@ -58,7 +58,7 @@ def test_the_kernel_equals_listing_all_subsequences(words, length, max_gaps):
 
 
 def test_sentences_end_at_marks_lines_and_texts():
-    words, bounds = split_sentences(pa.array(["Go, GO on! N-o\nw8ay a b", "c", ""]))
+    words, bounds = split_sentences(pa.array(["Go, GOOO on! N-o\nw8ay a b", "c", ""]))
     found = [set(words.distinct.take(codes).to_pylist()) - {""} for codes in np.split(words.codes, words.bounds[1:-1])]
     assert found == [{"go", "on"}, {"no"}, {"way", "a", "b"}, {"c"}, set()] and bounds.tolist() == [0, 3, 4, 5]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import string
 from typing import NamedTuple
 
 import numpy as np
@@ -26,16 +28,14 @@ class Sentences(NamedTuple):
 def split_sentences(texts: pa.Array) -> Sentences:
     """Split texts at line breaks and sentence marks.
 
-    Words are reduced to their letters, in lower case, and letters that are spaced out are read as one word.
+    Words are reduced to their letters, in lower case and unstretched, and spaced-out letters are read as one word.
     """
     closed = pc.binary_join_element_wise(pc.replace_substring(texts, "\n", " . "), ".", " ")
     raw = split_words(closed)
     if pc.max(pc.binary_length(raw.distinct)).as_py() > _LETTERS_PER_WORD:
         raw = split_words(pc.replace_substring_regex(closed, rf"[^ \t-\r]{{{_LETTERS_PER_WORD}}}", r"\0 "))
     closes = np.any([pc.ends_with(raw.distinct, mark) for mark in ".!?"], axis=0)[raw.codes]
-    letters = pc.utf8_lower(pc.utf8_rtrim(raw.distinct, ".,!?"))
-    impure = pc.invert(pc.utf8_is_alpha(letters))
-    letters = pc.replace_with_mask(letters, impure, pc.replace_substring_regex(letters.filter(impure), r"\PL+", ""))
+    letters = _bare(raw.distinct)
     lengths = pc.utf8_length(letters).to_numpy()[raw.codes]
     encoded, codes = _join_spaced(letters, raw.codes, lengths == 1)
 
@@ -49,6 +49,16 @@ def split_sentences(texts: pa.Array) -> Sentences:
     return Sentences(words, np.append(sentence[raw.bounds[:-1]], sentence[-1] + 1))
 
 
+def _bare(words: pa.Array) -> pa.Array:
+    """The lower-case letters of each word, with stretched ones cut back. The slow steps see only a few words."""
+    words = pc.utf8_lower(pc.utf8_rtrim(words, ".,!?"))
+    impure = pc.invert(pc.utf8_is_alpha(words))
+    words = pc.replace_with_mask(words, impure, pc.replace_substring_regex(words.filter(impure), r"\PL+", ""))
+    stretched = pc.match_substring_regex(words, "|".join(3 * letter for letter in string.ascii_lowercase))
+    plain = [re.sub(r"([a-z])\1{2,}", r"\1", word) for word in words.filter(stretched).to_pylist()]
+    return pc.replace_with_mask(words, stretched, pa.array(plain, words.type))
+
+
 def _join_spaced(letters: pa.Array, codes: np.ndarray, single: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Add each run of single letters to the words, and let its first place refer to it."""
     starts, stops = np.flatnonzero(np.diff(single, prepend=False, append=False)).reshape(-1, 2).T
