@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.arrow import Columns, per_slice
 from tickerloom.operators.skew import ROWS_PER_TASK, lookup
-from tickerloom.runtime import materialize
+from tickerloom.runtime import materialize, stored
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = ROWS_PER_TASK)
     while edges.count() > edges_per_task:
         if _are_stars(edges):
             return edges
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = stored(_small_star(materialize(_large_star(edges))))
     return materialize(per_slice(edges.coalesce(1), finish, edges.schema.toDDL(), edges_per_task))
 
 

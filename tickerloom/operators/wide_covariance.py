@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators import spectrum
 from tickerloom.operators.arrow import Columns, per_cogroup, per_group, spread
-from tickerloom.runtime import materialize
+from tickerloom.runtime import materialize, stored
 
 PORTFOLIO = ["portfolio_id"]
 MEMBER = ["portfolio_id", "place"]
@@ -73,7 +73,7 @@ def until_done(state: DataFrame, advance: Callable[[DataFrame], DataFrame]) -> D
     """Apply ``advance`` to the rows that are not ``done`` until all are. Every step is stored."""
     finished = []
     while True:
-        state = materialize(state)
+        state = stored(state)
         finished.append(state.where("done"))
         if state.where(~F.col("done")).isEmpty():
             return reduce(DataFrame.unionByName, finished)

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# A row group is the unit of a parallel read, and rows that hold whole trees or texts are large.
+ROW_GROUP_BYTES = 32 * 2**20
 
 
 def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
@@ -51,6 +54,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, but as Parquet: a reader takes only its columns, and Spark learns the true size.
+
+    Loops that join their state with itself need this. A checkpoint keeps the estimate of its plan, which such
+    joins multiply until the number alone takes minutes to compute.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/rows-{uuid4().hex}"
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose cost is computation, which Spark cannot tell from its input size.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickerloom.runtime import ROW_GROUP_BYTES
 from tickerloom.sources import commits
 
 # Kinds of commit. A rewrite is a replacement that brings nothing new, and a fold an upsert with all earlier ones.
@@ -19,11 +20,7 @@ _UPSERT = "upsert"
 _FOLD = "fold"
 _MAX_PENDING_UPSERTS = 8
 _MAX_PENDING_SHARE = 0.25
-_WRITE_OPTIONS = {
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-    # A row group is the unit of a parallel read, and rows that hold whole trees are large.
-    "parquet.block.size": str(32 * 2**20),
-}
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "parquet.block.size": ROW_GROUP_BYTES}
 
 
 class Table:
