@@ -11,7 +11,7 @@ from tests.llm.corpora import ODD_TEXTS, document_table, documents, with_clashes
 from tickerloom.llm.jaccard import Similarity, similar_pairs, similarity_classes, without_near_duplicates
 from tickerloom.llm.shingles import LinkRule, Strip, folded, signature
 
-SMALL_TASKS = dict(shingles_per_block=900, sets_per_block=12, sets_per_strip=5)
+SMALL_TASKS = dict(sets_per_block=12, signature_bytes_per_block=200, sets_per_strip=5, shingles_per_strip=900)
 
 
 def drifting_texts():

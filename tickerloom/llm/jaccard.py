@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from statistics import fmean
 from typing import NamedTuple
 
 import numpy as np
@@ -43,9 +44,10 @@ class Similarity:
 
     width: int = 5
     threshold: float = 0.8
-    shingles_per_block: int = 4_000_000
-    sets_per_block: int = 16_384
+    sets_per_block: int = 65_536
+    signature_bytes_per_block: int = 2**23
     sets_per_strip: int = 256
+    shingles_per_strip: int = 2**21
 
 
 class _Links(NamedTuple):
@@ -183,7 +185,7 @@ def _candidate_places(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     def search(tile: pa.Table) -> Columns:
         places = [np.zeros((3, 0), np.int64)]
-        for cell, (ours, theirs, same) in enumerate(_candidate_cells(tile, rule, similarity.sets_per_strip)):
+        for cell, (ours, theirs, same) in enumerate(_candidate_cells(tile, rule, similarity)):
             for side, members in [(_BOTH, np.append(ours, theirs))] if same else [(_LEFT, ours), (_RIGHT, theirs)]:
                 places.append(np.broadcast_arrays(cell, side, sorted_distinct(members)))
         cells, sides, members = np.hstack(places)
@@ -198,10 +200,11 @@ def _candidate_places(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _in_tiles(sets: DataFrame, rule: LinkRule, similarity: Similarity) -> DataFrame:
     """Copy each set to the tiles in which its block meets the blocks of its own and of the neighbouring bands."""
-    blocks, n_blocks = {}, 0
-    # Bands grow geometrically, so there are a few hundred at most.
-    for band, n_sets in sorted(sets.groupBy("band").count().collect()):
-        room = max(1, min(similarity.sets_per_block, similarity.shingles_per_block // rule.largest(band)))
+    # Bands grow geometrically, so there are a few hundred at most. One that is crowded is split, however small.
+    sizes, blocks, n_blocks = dict(sets.groupBy("band").count().collect()), {}, 0
+    for band, n_sets in sorted(sizes.items()):
+        by_bytes = math.ceil(8 * similarity.signature_bytes_per_block / rule.signature_bits(band))
+        room = min(similarity.sets_per_block, by_bytes, 2 * fmean(sizes.values()))
         blocks[band] = range(n_blocks, n_blocks + math.ceil(n_sets / room))
         n_blocks = blocks[band].stop
     reach = [
@@ -222,13 +225,16 @@ def _in_tiles(sets: DataFrame, rule: LinkRule, similarity: Similarity) -> DataFr
     )
 
 
-def _candidate_cells(tile: pa.Table, rule: LinkRule, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+def _candidate_cells(
+    tile: pa.Table, rule: LinkRule, similarity: Similarity
+) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
     """Cut both sides of a tile into strips by size; a cell is two strips whose sizes allow a link.
 
     Yields the rows of the candidate pairs of each cell that has any, and whether its two strips are the same.
     """
     sizes = tile["n_shingles"].to_numpy()
     n_bits = rule.signature_bits(tile["band"].to_numpy().min())
+    length = min(similarity.sets_per_strip, math.ceil(similarity.shingles_per_strip / sizes.max()))
 
     def strips(side: str) -> list[tuple[np.ndarray, Strip]]:
         members = np.flatnonzero(tile[side].to_numpy())
