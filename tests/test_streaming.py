@@ -1,6 +1,7 @@
 """Batch boundaries, arrival order and restarts must not change what a stream ends with."""
 
 import re
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -80,8 +81,10 @@ def test_collected_prices_reach_the_stream_once_and_unfinished_writes_never(spar
 def test_appended_replies_reach_the_stream(spark, odd_dir, tmp_path, name):
     folder = write_tables(tmp_path, **{table: read_table(odd_dir, table) for table in ("headlines", "holdings")})
     replies = read_input(spark, odd_dir, "sentiment_replies")
-    for half in "01":
-        Table(spark, folder, "sentiment_replies").append(replies.where(f"reply_id % 2 = {half}"), half)
+    # The first append is stopped after its commit, before it can tell the streams.
+    with patch.object(commits, "announce", side_effect=OSError), pytest.raises(OSError):
+        Table(spark, folder, "sentiment_replies").append(replies.where("reply_id % 2 = 0"), "even")
+    Table(spark, folder, "sentiment_replies").append(replies.where("reply_id % 2 = 1"), "odd")
     assert_same(JOBS[name](spark, folder), expected(odd_dir, name))
 
 

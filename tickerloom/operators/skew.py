@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickerloom.runtime import task_count
@@ -19,6 +20,7 @@ BROADCAST_ROWS = 1_000_000
 _SALTED_KEYS = 1_000
 # Salts are hashed to tasks, and it takes several per task for them to fall evenly.
 _SALTS_PER_TASK = 8
+_KEY_COUNTS: WeakKeyDictionary[DataFrame, dict[tuple, list[Row]]] = WeakKeyDictionary()
 
 
 def lookup(
@@ -36,22 +38,13 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     on, spark = list(on), rows.sparkSession
-    tasks = task_count(spark)
-    needed = F.least(F.ceil(F.col("_rows") / rows_per_task), F.lit(_SALTS_PER_TASK * tasks))
-    frequent = (
-        (rows if keys is None else keys)
-        .groupBy(on)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > rows_per_task)
-        .orderBy(F.desc("_rows"))
-        .limit(_SALTED_KEYS)
-        .select(*on, needed.cast("int").alias("_copies"))
-    )
-    found = frequent.collect()
+    found = _frequent_keys(rows if keys is None else keys, on, rows_per_task)
     if not found:
         return rows.join(table, on, how)
 
-    hot = F.broadcast(spark.createDataFrame(found, frequent.schema))
+    tasks = task_count(spark)
+    salts = [(*key, min(math.ceil(n_rows / rows_per_task), _SALTS_PER_TASK * tasks)) for *key, n_rows in found]
+    hot = F.broadcast(spark.createDataFrame(salts, rows.select(*on, F.lit(1).alias("_copies")).schema))
     copies = F.coalesce("_copies", F.lit(1))
     dealt = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), copies))
     copied = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
@@ -60,6 +53,15 @@ def lookup(
     return dealt.drop("_copies").join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def _frequent_keys(rows: DataFrame, on: list[str], more_than: int) -> list[Row]:
+    """The keys with more than so many rows, each followed by its count. A DataFrame's keys are counted only once."""
+    known, floor = _KEY_COUNTS.setdefault(rows, {}), min(more_than, HISTORIES_PER_TASK)
+    if (floor, *on) not in known:
+        counts = rows.groupBy(on).agg(F.count("*").alias("_rows")).where(F.col("_rows") > floor)
+        known[floor, *on] = counts.orderBy(F.desc("_rows")).limit(_SALTED_KEYS).collect()
+    return [key for key in known[floor, *on] if key[-1] > more_than]
+
+
 def broadcast_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, max_rows: int) -> DataFrame:
     """Join without moving ``rows`` if the narrow ``table`` has at most ``max_rows``; otherwise as ``lookup``."""
     if table.limit(max_rows + 1).count() <= max_rows:

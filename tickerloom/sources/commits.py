@@ -7,6 +7,7 @@ this also holds on object stores. One job at a time may write under a given path
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import closing
 from typing import NamedTuple
 from uuid import uuid4
@@ -47,19 +48,28 @@ def make_folder(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
-def finished(spark: SparkSession, path: str) -> list[Commit]:
-    """The finished writes under ``path``, oldest first."""
-    commits = []
-    for marker in file_statuses(spark, f"{path}/[0-9]*_*_*_*/{_MARKER}"):
-        folder = marker.getPath().getParent().toString()
-        number, kind, _, label = folder.rpartition("/")[2].split("_", 3)
-        commits.append(Commit(int(number), kind, label, folder))
-    return sorted(commits)
+def finished(spark: SparkSession, path: str, known: Sequence[Commit] = ()) -> list[Commit]:
+    """The finished writes under ``path``, oldest first. Given an earlier answer, only newer ones are looked up."""
 
+    def numbered(pattern: str) -> list[Commit]:
+        commits = []
+        for marker in file_statuses(spark, f"{path}/{pattern}_*_*_*/{_MARKER}"):
+            folder = marker.getPath().getParent().toString()
+            number, kind, _, label = folder.rpartition("/")[2].split("_", 3)
+            commits.append(Commit(int(number), kind, label, folder))
+        return sorted(commits)
 
-def next_folder(spark: SparkSession, path: str, kind: str, label: str = "") -> str:
+    if not known:
+        return numbered("[0-9]*")
+    commits = list(known)
+    while newer := numbered(f"{commits[-1].number + 1:08d}"):
+        commits += newer
+    return commits
+
+
+def next_folder(spark: SparkSession, path: str, kind: str, label: str = "", known: Sequence[Commit] = ()) -> str:
     """An unused folder for the next write under ``path``."""
-    number = max((commit.number for commit in finished(spark, path)), default=0) + 1
+    number = max((commit.number for commit in finished(spark, path, known)), default=0) + 1
     return f"{path}/{number:08d}_{kind}_{uuid4().hex[:8]}_{label}"
 
 
@@ -70,12 +80,14 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
 
 
 def announce(spark: SparkSession, folder: str) -> None:
-    """Leave a notice of a finished write. It holds the write's name, and appears whole or not at all."""
+    """Leave a notice of a finished write, unless there is one. It holds the write's name, and appears whole."""
     path, _, name = folder.rpartition("/")
-    file_system, draft = _resolve(spark, f"{path}/{NOTICES}/.{uuid4().hex}")
-    with closing(file_system.create(draft, False)) as stream:
-        stream.writeBytes(name)
-    file_system.rename(draft, _resolve(spark, f"{path}/{NOTICES}/{name}")[1])
+    file_system, notice = _resolve(spark, f"{path}/{NOTICES}/{name}")
+    if not file_system.exists(notice):
+        draft = _resolve(spark, f"{path}/{NOTICES}/.{uuid4().hex}")[1]
+        with closing(file_system.create(draft, False)) as stream:
+            stream.writeBytes(name)
+        file_system.rename(draft, notice)
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -39,6 +39,7 @@ class Table:
         self.keys = list(keys)
         self.order = order
         self._schema: StructType | None = None
+        self._known: list[commits.Commit] = []
 
     def exists(self) -> bool:
         """Whether there is anything to read."""
@@ -46,7 +47,7 @@ class Table:
 
     def labels(self) -> list[str]:
         """The labels of all finished writes, oldest first."""
-        return [commit.label for commit in commits.finished(self.spark, self.path)]
+        return [commit.label for commit in self._commits()]
 
     def live_paths(self) -> list[str]:
         """The files and folders that make up the table now. A retention job may delete any others."""
@@ -88,21 +89,15 @@ class Table:
         """Add ``rows``, creating the table if needed. Does nothing if ``label`` was written before."""
         if self.keys:
             raise ValueError(f"The table at {self.path} has keys; use upsert")
+        # The append before may have been stopped between its commit and its notice.
+        self._announce()
         if label not in self.labels():
             self._write(rows, _APPEND, label)
-        self.announce()
-
-    def announce(self) -> None:
-        """Tell streams of all finished appends, also of one whose job was stopped before it could."""
-        noticed = commits.file_statuses(self.spark, f"{self.path}/{commits.NOTICES}/*")
-        noticed = {notice.getPath().getName() for notice in noticed}
-        for commit in commits.finished(self.spark, self.path):
-            if commit.kind == _APPEND and commit.path.rpartition("/")[2] not in noticed:
-                commits.announce(self.spark, commit.path)
+            self._announce()
 
     def only_grows(self) -> bool:
         """Whether no write has changed or removed rows, which a stream could not follow."""
-        return all(commit.kind in (_APPEND, _REWRITE) for commit in commits.finished(self.spark, self.path))
+        return all(commit.kind in (_APPEND, _REWRITE) for commit in self._commits())
 
     def upsert(self, rows: DataFrame, label: str, clearing: DataFrame | None = None) -> None:
         """Let ``rows`` replace all stored rows with their keys. Does nothing if ``label`` was written before.
@@ -133,12 +128,21 @@ class Table:
         """Rewrite the table as one commit."""
         self.rewrite(self.read())
 
+    def _commits(self) -> list[commits.Commit]:
+        self._known = commits.finished(self.spark, self.path, self._known)
+        return self._known
+
+    def _announce(self) -> None:
+        """Tell streams of the last finished append."""
+        for commit in [commit for commit in self._commits() if commit.kind == _APPEND][-1:]:
+            commits.announce(self.spark, commit.path)
+
     def _layers(self) -> tuple[list[str], list[str]]:
         """The paths of the plain rows, and those of the upserts over them, oldest first."""
         plain = f"{self.path}.parquet"
         base = [plain] if commits.file_statuses(self.spark, plain) else []
         pending = []
-        for commit in commits.finished(self.spark, self.path):
+        for commit in self._commits():
             if commit.kind in (_REPLACE, _REWRITE):
                 base, pending = [commit.path], []
             elif commit.kind == _APPEND:
@@ -157,7 +161,8 @@ class Table:
         if self.order and kind in (_REPLACE, _REWRITE):
             rows = rows.repartitionByRange(self.order, *self.keys)
         ordered = rows.sortWithinPartitions(self.order) if self.order else rows
-        ordered.write.options(**_WRITE_OPTIONS).parquet(commits.next_folder(self.spark, self.path, kind, label))
+        folder = commits.next_folder(self.spark, self.path, kind, label, self._known)
+        ordered.write.options(**_WRITE_OPTIONS).parquet(folder)
         self._schema = rows.drop("_key", "_removed").schema
 
 
