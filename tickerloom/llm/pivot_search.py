@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm import frames
@@ -132,7 +132,7 @@ def _complete(rows: DataFrame) -> DataFrame:
     return rows.where(known).select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
 
 
-def _each_below(count: int):
+def _each_below(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
 
 
