@@ -68,9 +68,9 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     columns are ignored. Shingles are compared as 64-bit hashes.
     """
     rows, sets = _sketch(documents, similarity)
-    classes = _classes(documents, sets, similarity)
-    firsts = classes.groupBy("root").agg(F.min("key.doc_id").alias("component_id"))
-    shared = lookup(classes, firsts, ["root"]).where(F.col("n_links") > 0)
+    linked = _classes(documents, sets, similarity).where(F.col("n_links") > 0)
+    firsts = materialize(linked.groupBy("root").agg(F.min("key.doc_id").alias("component_id")))
+    shared = lookup(linked, firsts, ["root"])
     shared = shared.select("digest", "component_id", "n_links", F.col("key.doc_id").alias("representative_id"))
     return lookup(rows.select("key.doc_id", "n_shingles", "digest"), shared, ["digest"], "left").select(
         "doc_id",
