@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -54,7 +55,24 @@ def with_decoded_text(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     Null ``ids`` give the empty text; null and unknown ids are skipped. A file without a decoder gives
     the tokens' spellings with spaces between them.
     """
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array().cast("array<int>"))
+    return frames.with_computed(rows, _decoder(_read_settings(tokenizer_file)), [ids], "decoded string")
+
+
+def with_round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``with_token_ids`` and then ``with_decoded_text``, with one Python worker per task instead of two."""
     settings = _read_settings(tokenizer_file)
+    encoder, decode = _Encoder(settings), _decoder(settings)
+
+    def both(texts: pa.Array) -> Columns:
+        encoded = encoder.encode(texts)
+        return encoded | decode(encoded["ids"])
+
+    return frames.with_computed(documents, both, [frames.whole_text()], "ids array<int>, decoded string")
+
+
+def _decoder(settings: dict) -> Callable[[pa.ListArray], Columns]:
+    """Decodes batches of ids."""
     by_id = {number: token for token, number in (settings["model"]["vocab"] | _special_ids(settings)).items()}
     spellings = [by_id.get(number) for number in range(max(by_id) + 2)]
     as_bytes = settings["decoder"] is not None
@@ -72,8 +90,7 @@ def with_decoded_text(rows: DataFrame, tokenizer_file: str) -> DataFrame:
             joined = pa.array([text.decode(errors="replace") for text in joined.to_pylist()])
         return {"decoded": joined}
 
-    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array().cast("array<int>"))
-    return frames.with_computed(rows, decode, [ids], "decoded string")
+    return decode
 
 
 class _Encoder:
