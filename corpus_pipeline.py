@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row: its id, language and source, its token ``ids`` (none for a null text), and their text."""
     tokenizer = queries.tokenizer_file(queries.TRAINING_TOKENIZER)
-    coded = bpe.with_decoded_text(bpe.with_token_ids(docs.select(_DOCUMENT), tokenizer), tokenizer)
+    coded = bpe.with_round_trip(docs.select(_DOCUMENT), tokenizer)
     return coded.select("doc_id", "lang", "source", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "decoded")
 
 
