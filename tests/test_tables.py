@@ -48,6 +48,35 @@ def test_a_label_is_appended_once(spark, tmp_path, rows):
     assert len(table.live_paths()) == 1 and table.labels()[-1] == "second_try"
 
 
+@pytest.mark.parametrize("order", [None, "key"])
+def test_small_appends_are_merged_in_tiers_and_announced_once(spark, tmp_path, rows, monkeypatch, order):
+    monkeypatch.setattr(tables, "_PIECES_PER_MERGE", 3)
+    labels, n_pieces = [f"batch{step:02d}" for step in range(11)], []
+    for label in labels:
+        table = Table(spark, tmp_path, "t", order=order)
+        table.append(rows((label, 1), (label, 1)), label)
+        n_pieces.append(len(table.live_paths()))
+    table.append(rows(("again", 1)), labels[0])
+    assert n_pieces == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert content(table) == [(label, 1) for label in sorted(2 * labels)]
+    assert table.labels() == labels and table.only_grows()
+    assert len(list((tmp_path / "t" / "notices").glob("[0-9]*"))) == len(labels)
+
+
+def test_large_appends_stay_as_they_are_and_a_merge_keeps_all_columns(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(tables, "_PIECES_PER_MERGE", 2)
+    table = Table(spark, tmp_path, "t")
+    with monkeypatch.context() as limited:
+        limited.setattr(tables, "_MAX_MERGED_BYTES", 100)
+        table.append(rows(("a", 1)), "a")
+        table.append(rows(("b", 1)), "b")
+        table.append(rows(("c", 1)).withColumn("note", F.lit("kept")), "c")
+    before = table.live_paths()
+    table.append(rows(("d", 1)), "d")
+    assert len(before) == 3 and [path in before for path in table.live_paths()] == [True, False, False]
+    assert dict(table.read("key string", "note string").collect()) == {"a": None, "b": None, "c": "kept", "d": None}
+
+
 @pytest.mark.parametrize("rewrites", [True, False])
 def test_upserts_replace_whole_keys_and_do_not_pile_up(spark, tmp_path, rows, monkeypatch, rewrites):
     monkeypatch.setattr(tables, "_MAX_PENDING_SHARE", 0 if rewrites else 100)

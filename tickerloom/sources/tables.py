@@ -13,11 +13,15 @@ from tickerloom.runtime import ROW_GROUP_BYTES
 from tickerloom.sources import commits
 
 # Kinds of commit. A rewrite is a replacement that brings nothing new, and a fold an upsert with all earlier ones.
+# A merge stands for the last ``_PIECES_PER_MERGE`` pieces before it, so that number is part of the stored layout.
 _REPLACE = "replace"
 _REWRITE = "rewrite"
 _APPEND = "append"
+_MERGE = "merge"
 _UPSERT = "upsert"
 _FOLD = "fold"
+_PIECES_PER_MERGE = 8
+_MAX_MERGED_BYTES = 2**30
 _MAX_PENDING_UPSERTS = 8
 _MAX_PENDING_SHARE = 0.25
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "parquet.block.size": ROW_GROUP_BYTES}
@@ -28,8 +32,9 @@ class Table:
 
     An upsert stores only the changed rows, which readers lay over the older ones by ``keys``. Pending
     upserts are folded into one now and then; the whole table is rewritten only once they are a good
-    share of it. Files are sorted by ``order``, and those of a whole table hold ranges of it, so that filters on
-    it skip most of the data.
+    share of it. Small appends are merged in tiers, so a reader opens few folders however many batches there
+    were. Files are sorted by ``order``, and those of a whole table or a merge hold ranges of it, so that filters
+    on it skip most of the data.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, keys: Sequence[str] = (), order: str | None = None):
@@ -46,13 +51,13 @@ class Table:
         return bool(self.live_paths())
 
     def labels(self) -> list[str]:
-        """The labels of all finished writes, oldest first."""
-        return [commit.label for commit in self._commits()]
+        """The labels of all finished writes that a job asked for, oldest first."""
+        return [commit.label for commit in self._commits() if commit.kind != _MERGE]
 
     def live_paths(self) -> list[str]:
         """The files and folders that make up the table now. A retention job may delete any others."""
         base, pending = self._layers()
-        return base + pending
+        return [*base, *pending]
 
     def read(self, required: str = "", optional: str = "") -> DataFrame:
         """The table as of now; later writes do not affect the result.
@@ -63,7 +68,7 @@ class Table:
         base, pending = self._layers()
         if not base:
             raise FileNotFoundError(f"No table at {self.path} or {self.path}.parquet")
-        self._schema = self._schema or self.spark.read.parquet(base[0]).schema
+        self._schema = self._schema or self.spark.read.parquet(next(iter(base))).schema
         schema = StructType.fromDDL(required) if required else self._schema
         missing = [name for name in schema.names if name not in self._schema.names]
         if missing:
@@ -92,12 +97,13 @@ class Table:
         # The append before may have been stopped between its commit and its notice.
         self._announce()
         if label not in self.labels():
+            self._merge_small_pieces()
             self._write(rows, _APPEND, label)
             self._announce()
 
     def only_grows(self) -> bool:
         """Whether no write has changed or removed rows, which a stream could not follow."""
-        return all(commit.kind in (_APPEND, _REWRITE) for commit in self._commits())
+        return all(commit.kind in (_APPEND, _MERGE, _REWRITE) for commit in self._commits())
 
     def upsert(self, rows: DataFrame, label: str, clearing: DataFrame | None = None) -> None:
         """Let ``rows`` replace all stored rows with their keys. Does nothing if ``label`` was written before.
@@ -119,7 +125,7 @@ class Table:
             self._write(rows, _REPLACE, label)
         elif len(pending) < _MAX_PENDING_UPSERTS:
             self._write(change, _UPSERT, label)
-        elif commits.size(self.spark, pending) < _MAX_PENDING_SHARE * commits.size(self.spark, base):
+        elif commits.size(self.spark, pending) < _MAX_PENDING_SHARE * commits.size(self.spark, list(base)):
             self._write(_folded([*self._changes(pending), change]), _FOLD, label)
         else:
             self._write(_overlay(self.read(), change), _REPLACE, label)
@@ -137,16 +143,31 @@ class Table:
         for commit in [commit for commit in self._commits() if commit.kind == _APPEND][-1:]:
             commits.announce(self.spark, commit.path)
 
-    def _layers(self) -> tuple[list[str], list[str]]:
-        """The paths of the plain rows, and those of the upserts over them, oldest first."""
+    def _merge_small_pieces(self) -> None:
+        """While the last pieces are small and of one tier, write them as one piece of the next."""
+        while True:
+            tiers = self._layers()[0]
+            last = list(tiers)[-_PIECES_PER_MERGE:]
+            is_due = len(last) == _PIECES_PER_MERGE and len({tiers[path] for path in last}) == 1
+            if not is_due or commits.size(self.spark, last) > _MAX_MERGED_BYTES:
+                return
+            self._write(self.spark.read.parquet(*last, mergeSchema=True), _MERGE, "")
+
+    def _layers(self) -> tuple[dict[str, int | None], list[str]]:
+        """The paths of the plain rows, and those of the upserts over them, oldest first.
+
+        Appended rows come with their tier: how often they were merged.
+        """
         plain = f"{self.path}.parquet"
-        base = [plain] if commits.file_statuses(self.spark, plain) else []
+        base = {plain: None} if commits.file_statuses(self.spark, plain) else {}
         pending = []
         for commit in self._commits():
             if commit.kind in (_REPLACE, _REWRITE):
-                base, pending = [commit.path], []
+                base, pending = {commit.path: None}, []
             elif commit.kind == _APPEND:
-                base.append(commit.path)
+                base[commit.path] = 0
+            elif commit.kind == _MERGE:
+                base[commit.path] = 1 + max(base.popitem()[1] for _ in range(_PIECES_PER_MERGE))
             elif commit.kind == _FOLD:
                 pending = [commit.path]
             else:
@@ -158,7 +179,7 @@ class Table:
         return [reader.parquet(path) for path in paths]
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if self.order and kind in (_REPLACE, _REWRITE):
+        if self.order and kind in (_REPLACE, _REWRITE, _MERGE):
             rows = rows.repartitionByRange(self.order, *self.keys)
         ordered = rows.sortWithinPartitions(self.order) if self.order else rows
         folder = commits.next_folder(self.spark, self.path, kind, label, self._known)
