@@ -194,7 +194,8 @@ def test_pooled_search_refits_and_saves_the_best_setting(spark, sample_dir, spli
     if depth:
         reloaded = pooled_search.mean_squared_error(output.load_model("tuned_pooled_forest"), split.where("is_test"))
     else:
-        model = deep_forest.from_tables(output.table("pooled_crowns").read(), output.table("pooled_branches").read())
+        tables = {name: output.table(f"pooled_{name}").read() for name in ("branches", "crowns", "forests")}
+        model = deep_forest.from_tables(**tables)
         reloaded = deep_forest.mean_squared_errors(model, split.where("is_test"))[2]
     assert reloaded == pytest.approx(best.test_mse)
 
@@ -203,10 +204,11 @@ def test_deep_trees_are_the_same_wherever_tasks_take_over(split):
     known, unseen = split.where("NOT is_test"), split.where("is_test")
     wanted = [Forest(1, Setting(8)), Forest(2, Setting(1, max_depth=2)), Forest(3, Setting(1, min_samples_leaf=400))]
     edges = bin_edges(known)
-    in_tasks = deep_forest.fit_groves(known, wanted, edges)
+    in_tasks = deep_forest.fit_forests(known, wanted, edges)
     with patch.object(deep_forest, "_BRANCHES_PER_GROVE", 60):
-        model = deep_forest.fit_groves(known, wanted, edges, rows_per_branch=150)
-    assert len(model) == 2 and all(grove.crowns.loc[grove.crowns["small"], "size"].max() <= 150 for grove in model)
+        model = deep_forest.fit_forests(known, wanted, edges, rows_per_branch=150)
+    assert len(model.groves) == 2
+    assert all(grove.crowns.loc[grove.crowns["small"], "size"].max() <= 150 for grove in model.groves)
 
     every_row = split.withColumn("fold", F.lit(None).cast("int"))
     predicted = deep_forest.predictions(model, every_row).toArrow()
@@ -216,6 +218,19 @@ def test_deep_trees_are_the_same_wherever_tasks_take_over(split):
     assert deep_forest.mean_squared_errors(model, unseen)[1] < frame(split)["close"].var() / 100
 
 
+def test_deep_forests_that_share_trees_predict_as_if_grown_alone(split):
+    known = split.where("NOT is_test")
+    settings = [Setting(*one) for one in [(2,), (3, 1), (3, 6), (2, None, 12), (1, None, 250), (1, 9, 2, 3)]]
+    wanted, edges = [Forest(key, setting, fold=key % 2) for key, setting in enumerate(settings)], bin_edges(known)
+    together = deep_forest.fit_forests(known, wanted, edges, rows_per_branch=150)
+    assert together.groves[0].crowns["tree"].nunique() == 7
+    predicted = materialize(deep_forest.predictions(together, known))
+    for forest in wanted:
+        alone = deep_forest.predictions(deep_forest.fit_forests(known, [forest], edges), known).toArrow()
+        assert len(alone) == known.where(F.col("fold") == forest.fold).count() > 0
+        assert_same(alone, predicted.where(F.col("param_id") == forest.param_id))
+
+
 def test_retraining_replaces_whole_stale_forests_once(spark, data_dir, tmp_path):
     with stopping_at("saved_trees", after=1):
         scoring.retrain_stale_models(spark, data_dir, tmp_path)

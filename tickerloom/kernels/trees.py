@@ -7,7 +7,7 @@ level rather than Python code per node.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import count
 from typing import NamedTuple
 
@@ -50,6 +50,19 @@ def leaves(trees: Trees, x: np.ndarray, nodes: np.ndarray, rows: np.ndarray) ->
     return deque(descend(trees, x, nodes, rows), maxlen=1).pop()
 
 
+def values_within(steps: Iterable[tuple[Trees, np.ndarray]], limits: Sequence[tuple[float, int]]) -> np.ndarray:
+    """Per walk and limit: the value at which it would end in a tree of that greatest depth and least split size.
+
+    ``steps`` are the nodes that the walks reach at every depth, each with the trees that they belong to.
+    """
+    max_depths, min_splits = np.transpose(limits)
+    values, going_on = np.nan, True
+    for depth, (trees, nodes) in enumerate(steps):
+        values = np.where(going_on, trees.value[nodes, None], values)
+        going_on = going_on & (depth < max_depths) & (trees.size[nodes, None] >= min_splits)
+    return np.broadcast_to(values, going_on.shape)
+
+
 def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: float, min_split: int, min_leaf: int) -> Trees:
     """Grow one least-squares tree per row of ``draws``, which says how often each row of ``x`` was drawn.
 

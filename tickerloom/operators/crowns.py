@@ -1,9 +1,9 @@
 """The top levels of trees whose training rows are spread over the cluster.
 
 Crowns are a small pandas table with one row per node, roots first. Besides the fields of ``Trees``, a node
-has those of its tree (``param_id``, the ``fold`` that it must not see, its ``number`` in its forest,
-``min_split`` and ``min_leaf``) and the ``levels_left`` below it. A leaf is ``open`` while it is large and
-may still be split, and ``small`` if a single task can grow the rest of it.
+has those of its tree (the ``fold`` that it must not see, its ``number`` in a forest, ``min_split`` and
+``min_leaf``) and the ``levels_left`` below it. A leaf is ``open`` while it is large and may still be
+split, and ``small`` if a single task can grow the rest of it.
 """
 
 from __future__ import annotations
@@ -48,10 +48,15 @@ def grow_crowns(rows: DataFrame, roots: pd.DataFrame, edges: np.ndarray, rows_pe
     return crowns
 
 
+def as_trees(crowns: pd.DataFrame) -> Trees:
+    """The crowns as arrays to walk. Node ``t`` is the root of tree ``t``."""
+    return Trees(**{name: crowns[name].to_numpy() for name in Trees._fields if name in crowns})
+
+
 def routed(batch: pa.Table, crowns: pd.DataFrame, unseen: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per tree: its number, the rows that it may see (or only those it may not), and the crown leaf of each."""
     inputs, folds = matrix(batch, MODEL_INPUTS), batch["fold"].to_numpy()
-    trees = Trees(*(crowns[name].to_numpy() for name in ("tree", "feature", "threshold", "left", "right", "value")))
+    trees = as_trees(crowns)
     for root in crowns.iloc[: trees.tree.max() + 1].itertuples():
         row = np.flatnonzero((folds == root.fold) == unseen)
         if row.size:
@@ -113,6 +118,7 @@ def _with_splits(crowns: pd.DataFrame, found: pd.DataFrame, edges: np.ndarray, r
     """Close the open nodes, giving two children to those that have a split."""
     crowns = crowns.assign(open=False)
     crowns.loc[found["node"], "value"] = (found["total"] / found["weight"]).to_numpy()
+    crowns.loc[found["node"], "size"] = found["size"].to_numpy()
     splits = found[found["feature"] != LEAF]
 
     parents = crowns.loc[splits["node"]]

@@ -5,6 +5,9 @@ Here only each tree's crown is held there. It grows level by level from histogra
 all rows, until the rows of a node fit in a task. Those rows are then shuffled to that task, which
 grows the rest of the branch. The branches stay in a table. Crowns and branches choose among the same
 cuts by the same rule, so the trees do not depend on where the one ends and the other begins.
+
+Forests with the same leaf size and left-out fold share their trees: a smaller forest is the start of a
+larger one, and a limit on depth or split size only cuts a tree short.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -21,13 +25,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.columns import BAR_KEY, MODEL_INPUTS, TREE_NODES
+from tickerloom.columns import BAR_KEY, MODEL_INPUTS
 from tickerloom.kernels.binned_trees import grow_binned
 from tickerloom.kernels.forests import Setting
-from tickerloom.kernels.trees import LEAF, leaves
-from tickerloom.operators.arrow import Columns, matrix, per_batch, per_cogroup, per_group, spread
-from tickerloom.operators.crowns import ROWS_PER_BATCH, binned, drawn, grow_crowns, routed
-from tickerloom.operators.model_store import node_fields, stored_nodes, walkable
+from tickerloom.kernels.trees import LEAF, Trees, descend, values_within
+from tickerloom.operators.arrow import Columns, matrix, per_batch, per_cogroup, per_group, small_frame, spread
+from tickerloom.operators.crowns import ROWS_PER_BATCH, as_trees, binned, drawn, grow_crowns, routed
 from tickerloom.runtime import materialize
 
 NO_FOLD = -1
@@ -36,6 +39,8 @@ ROWS_PER_BRANCH = 250_000
 # Trees are grown in groves of about this many branches, which bounds the crowns that are broadcast.
 _BRANCHES_PER_GROVE = 250_000
 _DRAWN_ROW = np.dtype([("bins", np.uint16, len(MODEL_INPUTS)), ("close", float), ("weight", np.uint8)])
+_BRANCH = {"feature": "int", "threshold": "double", "left": "int", "right": "int", "value": "double", "size": "int"}
+_FOREST = "param_id bigint, fold int, n_estimators int, max_depth int, min_split int, min_leaf int"
 
 
 class Forest(NamedTuple):
@@ -53,54 +58,79 @@ class Grove(NamedTuple):
     branches: DataFrame
 
 
-def fit_groves(
+class Model(NamedTuple):
+    """Fitted forests, and the groves that hold their trees."""
+
+    forests: Sequence[Forest]
+    groves: Sequence[Grove]
+
+
+def fit_forests(
     training: DataFrame, forests: Sequence[Forest], edges: np.ndarray, rows_per_branch: int = ROWS_PER_BRANCH
-) -> list[Grove]:
+) -> Model:
     """Grow the forests on stored rows that have the model inputs, ``close`` and ``fold``, cutting at ``edges``."""
     n_rows = training.count()
     per_grove = max(1, _BRANCHES_PER_GROVE // math.ceil(n_rows / rows_per_branch))
-    roots = pd.DataFrame(
-        [
-            (param_id, fold, number, float(setting.depth), setting.min_samples_split, setting.min_samples_leaf)
-            for param_id, setting, fold in forests
-            for number in range(setting.n_estimators)
-        ],
-        columns=["param_id", "fold", "number", "levels_left", "min_split", "min_leaf"],
-    ).assign(size=float(n_rows), value=np.nan)
+    roots = _shared_roots(forests).assign(size=float(n_rows), value=np.nan)
     rows = training.select(*MODEL_INPUTS, "close", "fold", _row_hash())
 
     groves = []
     for _, planted in roots.groupby(roots.index // per_grove):
         crowns = grow_crowns(rows, planted.assign(tree=range(len(planted))), edges, rows_per_branch)
         groves.append(Grove(crowns, materialize(_grow_branches(rows, crowns, edges))))
-    return groves
+    return Model(forests, groves)
 
 
-def predictions(groves: Sequence[Grove], rows: DataFrame) -> DataFrame:
+def predictions(model: Model, rows: DataFrame) -> DataFrame:
     """Per row and ``param_id``: the ``prediction`` of the forest that left out the row's ``fold``."""
-    votes = reduce(DataFrame.union, (_votes(grove, rows.fillna(NO_FOLD, "fold")) for grove in groves))
-    return votes.groupBy("param_id", "fold", *BAR_KEY, "close").agg(F.avg("vote").alias("prediction"))
-
-
-def mean_squared_errors(groves: Sequence[Grove], rows: DataFrame) -> dict[int, float]:
+    limits, listed = {}, []
+    for param_id, setting, fold in model.forests:
+        place = limits.setdefault((setting.depth, setting.min_samples_split), len(limits))
+        listed.append((param_id, fold, *setting, place))
+    # One row per setting and fold, so the grid bounds the broadcast.
+    forests = F.broadcast(small_frame(rows.sparkSession, listed, f"{_FOREST}, place int"))
+    votes = reduce(DataFrame.union, (_votes(grove, rows.fillna(NO_FOLD, "fold"), [*limits]) for grove in model.groves))
+    counted = votes.join(forests, ["fold", "min_leaf"]).where(F.col("number") < F.col("n_estimators"))
+    # A tree that drew no rows has no value.
+    vote = F.nanvl(F.get("votes", "place"), F.lit(None))
+    return counted.groupBy("param_id", "fold", *BAR_KEY, "close").agg(F.avg(vote).alias("prediction"))
+
+
+def mean_squared_errors(model: Model, rows: DataFrame) -> dict[int, float]:
     """Per ``param_id``: the mean, over the folds of ``rows``, of the mean squared error."""
     squares = F.pow(F.col("prediction") - F.col("close"), 2)
-    per_fold = predictions(groves, rows).groupBy("param_id", "fold").agg(F.avg(squares).alias("mse"))
+    per_fold = predictions(model, rows).groupBy("param_id", "fold").agg(F.avg(squares).alias("mse"))
     return dict(per_fold.groupBy("param_id").avg("mse").dropna().collect())
 
 
-def as_tables(groves: Sequence[Grove]) -> tuple[DataFrame, DataFrame]:
-    """The crowns and the branches of a model, as two tables to store."""
-    crowns = pd.concat([grove.crowns for grove in groves], keys=range(len(groves)), names=["grove", "node"])
-    numbered = (grove.branches.withColumn("grove", F.lit(number)) for number, grove in enumerate(groves))
-    branches = reduce(DataFrame.union, numbered)
-    return branches.sparkSession.createDataFrame(pa.Table.from_pandas(crowns.reset_index())), branches
+def as_tables(model: Model) -> dict[str, DataFrame]:
+    """The ``branches``, ``crowns`` and ``forests`` of a model, as tables to store."""
+    spark, groves = model.groves[0].branches.sparkSession, dict(enumerate(model.groves))
+    crowns = pd.concat({number: grove.crowns for number, grove in groves.items()}, names=["grove", "node"])
+    branches = (grove.branches.withColumn("grove", F.lit(number)) for number, grove in groves.items())
+    return {
+        "branches": reduce(DataFrame.union, branches),
+        "crowns": spark.createDataFrame(pa.Table.from_pandas(crowns.reset_index())),
+        "forests": small_frame(spark, [(key, fold, *setting) for key, setting, fold in model.forests], _FOREST),
+    }
 
 
-def from_tables(crowns: DataFrame, branches: DataFrame) -> list[Grove]:
+def from_tables(branches: DataFrame, crowns: DataFrame, forests: DataFrame) -> Model:
     """The model that ``as_tables`` stored."""
     parts = [F.col("grove") == number for number in range(crowns.agg(F.max("grove")).first()[0] + 1)]
-    return [Grove(crowns.where(part).orderBy("node").toArrow().to_pandas(), branches.where(part)) for part in parts]
+    groves = [Grove(crowns.where(part).orderBy("node").toArrow().to_pandas(), branches.where(part)) for part in parts]
+    return Model([Forest(key, Setting(*setting), fold) for key, fold, *setting in forests.collect()], groves)
+
+
+def _shared_roots(forests: Sequence[Forest]) -> pd.DataFrame:
+    """One row per tree to grow, with the loosest limits of the forests that it is part of."""
+    loosest = {}
+    for _, setting, fold in forests:
+        for tree in ((fold, setting.min_samples_leaf, number) for number in range(setting.n_estimators)):
+            depth, split = loosest.get(tree, (0.0, math.inf))
+            loosest[tree] = max(depth, float(setting.depth)), min(split, setting.min_samples_split)
+    roots = [(*tree, *limits) for tree, limits in loosest.items()]
+    return pd.DataFrame(roots, columns=["fold", "min_leaf", "number", "levels_left", "min_split"])
 
 
 def _grow_branches(rows: DataFrame, crowns: pd.DataFrame, edges: np.ndarray) -> DataFrame:
@@ -121,14 +151,14 @@ def _grow_branches(rows: DataFrame, crowns: pd.DataFrame, edges: np.ndarray) ->
         known = np.frombuffer(b"".join(parts["numbers"].to_pylist()), _DRAWN_ROW)
         tree = grow_binned(known["bins"].astype(np.int64), known["close"], known["weight"].astype(float), *limits)
         cuts = edges[tree.feature, np.where(tree.feature == LEAF, 0, tree.threshold).astype(int)]
-        return {"nodes": stored_nodes(tree._replace(threshold=cuts))}
+        return {name: getattr(tree._replace(threshold=cuts), name)[None] for name in _BRANCH}
 
     dealt = spread(per_batch(rows, parcels, "node bigint, numbers binary", ROWS_PER_BATCH), ["node"])
-    return per_group(dealt, ["node"], branch, f"nodes {TREE_NODES}")
+    return per_group(dealt, ["node"], branch, ", ".join(f"`{name}` array<{kind}>" for name, kind in _BRANCH.items()))
 
 
-def _votes(grove: Grove, rows: DataFrame) -> DataFrame:
-    """Each row's value in each tree that left out its fold."""
+def _votes(grove: Grove, rows: DataFrame, limits: Sequence[tuple[float, int]]) -> DataFrame:
+    """Each row's ``votes`` in each tree that left out its fold: one for each limit on depth and split size."""
     shared = rows.sparkSession.sparkContext.broadcast(grove.crowns)
     shown, key = [*BAR_KEY, "close"], ["node", "part"]
     carried = [*shown, *MODEL_INPUTS]
@@ -142,20 +172,24 @@ def _votes(grove: Grove, rows: DataFrame) -> DataFrame:
             yield {"node": nodes, "part": part, "rows": pa.ListArray.from_arrays(offsets, records.take(row[order]))}
 
     def vote(parts: pa.Table, branch: pa.Table) -> Columns:
+        if not len(parts):
+            return {"close": np.zeros(0)}
         records = pa.Table.from_struct_array(pc.list_flatten(parts["rows"]).combine_chunks())
-        node = shared.value.iloc[(parts if len(parts) else branch)["node"][0].as_py()]
-        values = node["value"]
+        inputs, every = matrix(records, MODEL_INPUTS), np.arange(len(records))
+        crowns, node = as_trees(shared.value), shared.value.iloc[parts["node"][0].as_py()]
+        # All these rows took the same way through the crown.
+        steps = list(zip(repeat(crowns), descend(crowns, inputs, np.array([node["tree"]]), every[:1])))
         if len(branch):
-            tree, (root,) = walkable(branch)
-            every = np.arange(len(records))
-            values = tree.value[leaves(tree, matrix(records, MODEL_INPUTS), np.full_like(every, root), every)]
-        forest = {"param_id": node["param_id"], "fold": node["fold"]}
-        return forest | {name: records[name] for name in shown} | {"vote": values}
+            below = Trees(tree=None, **{name: branch[name][0].values.to_numpy() for name in _BRANCH})
+            steps = chain(steps[:-1], zip(repeat(below), descend(below, inputs, np.zeros_like(every), every)))
+        votes = np.broadcast_to(values_within(steps, limits), (len(records), len(limits)))
+        tree = {name: node[name] for name in ("fold", "min_leaf", "number")}
+        return tree | {name: records[name] for name in shown} | {"votes": votes}
 
     schema = f"node bigint, part bigint, rows array<{rows.select(carried).schema.simpleString()}>"
     dealt = per_batch(rows.select(*carried, "fold", _row_hash()), parcels, schema, ROWS_PER_BATCH)
-    branches = grove.branches.select("node", F.lit(0).cast("bigint").alias("part"), *node_fields())
-    result = "param_id bigint, fold int, symbol string, date date, close double, vote double"
+    branches = grove.branches.select("node", F.lit(0).cast("bigint").alias("part"), *_BRANCH)
+    result = "fold int, min_leaf int, number int, symbol string, date date, close double, votes array<double>"
     return per_cogroup(spread(dealt, key), spread(branches, key), key, vote, result)
 
 

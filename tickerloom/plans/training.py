@@ -189,7 +189,7 @@ def pooled_grid_search(spark: SparkSession, input_dir: str, output_dir: str | No
     """Tune one market-wide forest by cross-validation, refit the best setting, and measure it on the held-out rows.
 
     Writes ``pooled_scores``, and the refitted forest: as the model ``tuned_pooled_forest``, or if it is too deep
-    for MLlib, as the tables ``pooled_crowns`` and ``pooled_branches``.
+    for MLlib, as the tables ``pooled_branches``, ``pooled_crowns`` and ``pooled_forests``.
     """
     output = Output(spark, output_dir)
     grid = read_grid(spark, input_dir)
@@ -205,10 +205,9 @@ def pooled_grid_search(spark: SparkSession, input_dir: str, output_dir: str | No
         output.save_model("tuned_pooled_forest", model)
         test_mse = {best: pooled_search.mean_squared_error(model, held_out)}
     elif grid and n_train:
-        model = deep_forest.fit_groves(training, [deep_forest.Forest(best, grid[best])], bin_edges(training))
-        crowns, branches = deep_forest.as_tables(model)
-        output.publish("pooled_branches", branches)
-        output.publish("pooled_crowns", crowns)
+        model = deep_forest.fit_forests(training, [deep_forest.Forest(best, grid[best])], bin_edges(training))
+        for name, rows in deep_forest.as_tables(model).items():
+            output.publish(f"pooled_{name}", rows)
         test_mse = deep_forest.mean_squared_errors(model, held_out)
     scores = [(key, n_train, n_test, cv_mse.get(key), key == best, test_mse.get(key)) for key in grid]
     schema = "param_id bigint, n_train bigint, n_test bigint, cv_mse double, is_best boolean, test_mse double"
