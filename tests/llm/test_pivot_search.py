@@ -1,7 +1,9 @@
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from tickerloom.llm.pivot_search import Layout, PivotTable, distances_to, top_matches
+from tickerloom.llm.pivot_search import Layout, PivotTable, Regions, distances_to, top_matches
 
 SMALL_BLOCKS = Layout(n_pivots=4, pivot_sample=20, rows_per_block=25, queries_per_block=15)
 
@@ -39,6 +41,30 @@ def test_bounds_spare_most_clustered_candidates():
     assert table.n_scored < 0.15 * 20 * 3_000
 
 
+def test_queries_visit_few_regions_of_clustered_vectors_and_miss_nothing(spark):
+    vectors = clustered(600, 30)
+    distances = distances_to(np.vstack([0 * vectors[0], vectors[:12]]), vectors)
+    nearest, scores = distances.argmin(axis=1), vectors[:40] @ vectors.T
+    table = spark.createDataFrame(zip(nearest.tolist(), distances.tolist()), "pivot int, distances array<double>")
+    floors = np.sort(scores)[:, -10]
+    visited = Regions.of(table, 13).in_reach(distances[:40], floors)
+    assert visited[:, nearest][scores >= floors[:, None]].all() and visited.mean() < 0.2
+
+    rows = vector_frame(spark, vectors.tolist())
+    found = sorted(top_matches(rows.where("vec_id < 40"), rows, 60, Layout(rows_per_block=70)).collect())
+    wanted = [score for query, own in enumerate(scores) for score in sorted(np.delete(own, query))[:-61:-1]]
+    assert [row.score for row in found] == wanted
+
+
+@given(st.lists(st.lists(st.integers(-(2**30), 2**30), min_size=2, max_size=2), min_size=3, max_size=8))
+def test_a_region_is_in_reach_of_its_own_best_score(points):
+    query, pivot, members = np.split(np.array(points), [1, 2])
+    pivots = np.vstack([0 * pivot, pivot])
+    distances = distances_to(pivots, members)
+    region = Regions(np.array([len(members)]), distances.min(axis=0)[None], distances.max(axis=0)[None])
+    assert region.in_reach(distances_to(pivots, query), (query @ members.T).max(axis=1)).all()
+
+
 def test_large_scores_are_exact_and_those_beyond_64_bits_stay_at_the_end(spark):
     rows = vector_frame(spark, [[2**31, 1], [2**31, 1], [2**31, 2], [2**40, 0], [-(2**40), 0]])
     found = sorted(top_matches(rows.where("vec_id = 0"), rows).collect())

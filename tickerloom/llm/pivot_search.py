@@ -3,6 +3,7 @@
 For every pivot p, |d(q, p) - d(x, p)| is at most the distance d(q, x). The largest of these lower bounds
 caps the inner product, which is (|q|^2 + |x|^2 - d(q, x)^2) / 2. Candidates are scored in the order of
 their caps until no cap reaches the k-th best score, as in Mico, Oncina and Vidal's LAESA (1994).
+The same bound on the whole region around a pivot keeps a query from being sent there at all.
 How much this saves depends on the data: clustered vectors gain most, evenly spread ones nothing.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm import frames
-from tickerloom.llm.words import list_bounds
+from tickerloom.llm.words import bounds_of, list_bounds
 from tickerloom.operators.arrow import Columns, per_cogroup, spread
 from tickerloom.runtime import materialize
 
-_TILE = ["block", "query_block"]
+_TILE = ["pivot", "block", "query_block"]
 # Caps are widened by this share of the squared norms, far more than rounding can take from them.
 _ROUNDING = 1e-9
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
@@ -61,27 +63,60 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 10, layout:
     table = materialize(_with_distances(candidates, pivots))
     asked = materialize(_with_distances(queries.distinct(), pivots))
 
-    # A block holds neighbours of one pivot, and a crowded pivot has many blocks.
-    firsts, counts, n_blocks = {}, {}, 0
-    for pivot, n_rows in sorted(table.groupBy("pivot").count().collect()):
-        firsts[pivot], counts[pivot] = n_blocks, math.ceil(n_rows / layout.rows_per_block)
-        n_blocks += counts[pivot]
-    pivot, n_query_blocks = F.col("pivot"), max(1, math.ceil(asked.count() / layout.queries_per_block))
-    block = frames.translated(pivot, firsts, 0) + F.pmod(F.xxhash64("row"), frames.translated(pivot, counts, 1))
-    table = table.withColumn("block", block).withColumn("query_block", _each_below(n_query_blocks))
-    asked = asked.withColumn("query_block", F.pmod(F.xxhash64("row", "vec_id"), n_query_blocks))
-
-    def best(queries_in_tiles: DataFrame) -> DataFrame:
-        sides = spread(queries_in_tiles, _TILE), spread(table, _TILE)
+    # A block holds part of the region of one pivot, and a crowded region has many blocks.
+    regions, pivot = Regions.of(table, len(pivots)), F.col("pivot")
+    blocks = {number: max(1, math.ceil(size / layout.rows_per_block)) for number, size in enumerate(regions.sizes)}
+    n_blocks = frames.translated(pivot, blocks, 1)
+    own_block = F.pmod(F.xxhash64("row"), n_blocks)
+
+    def best(visits: DataFrame) -> DataFrame:
+        """Search the blocks that queries visit. A block is copied only as often as its visitors fill a tile."""
+        counts = visits.groupBy("pivot").count().collect()
+        copies = {number: math.ceil(count / (blocks[number] * layout.queries_per_block)) for number, count in counts}
+        n_copies = frames.translated(pivot, copies, 1)
+        visitors = visits.withColumn("query_block", F.pmod(F.xxhash64("row", "vec_id"), n_copies))
+        visited = table.where(pivot.isin(list(copies))).withColumn("block", own_block)
+        sides = spread(visitors, _TILE), spread(visited.withColumn("query_block", _each_below(n_copies)), _TILE)
         schema = "query_id bigint, vec_id bigint, score bigint"
         found = per_cogroup(*sides, _TILE, lambda ours, theirs: _search_tile(ours, theirs, k), schema)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
+    def reach(distances: pa.ListArray, floors: pa.Array) -> Columns:
+        promising = regions.in_reach(_matrix(distances), floors.fill_null(_LOWEST).to_numpy())
+        return {"pivot": pa.ListArray.from_arrays(bounds_of(promising.sum(axis=1)), np.nonzero(promising)[1])}
+
     # The k-th score in a block near the query is a floor that spares most of the work in distant blocks.
-    nearby = best(asked.withColumns({"block": block, "floor": F.lit(_LOWEST)}))
+    nearby = best(asked.withColumns({"block": own_block, "floor": F.lit(_LOWEST)}))
     floors = nearby.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
-    return best(asked.join(materialize(floors), "vec_id", "left").withColumn("block", _each_below(max(n_blocks, 1))))
+    floored = asked.join(floors, "vec_id", "left")
+    routed = materialize(frames.with_computed(floored, reach, [F.col("distances"), F.col("floor")], "pivot array<int>"))
+    return best(routed.withColumn("pivot", F.explode(pivot)).withColumn("block", _each_below(n_blocks)))
+
+
+class Regions(NamedTuple):
+    """Per pivot: how many candidates are nearest to it, and their least and greatest distances to every pivot."""
+
+    sizes: np.ndarray
+    least: np.ndarray
+    greatest: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame, n_pivots: int) -> Regions:
+        """Summarize all rows of a table of ``distances`` and nearest ``pivot``."""
+        cells = table.select("pivot", F.posexplode("distances").alias("other", "distance")).groupBy("pivot", "other")
+        figures = np.zeros((3, n_pivots, n_pivots))
+        for pivot, other, *found in cells.agg(F.count("*"), F.min("distance"), F.max("distance")).collect():
+            figures[:, pivot, other] = found
+        return cls(figures[0, :, 0], figures[1], figures[2])
+
+    def in_reach(self, distances: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """Per query and region: whether a candidate there may score the query's floor. Pivot 0 is the origin."""
+        caps = []
+        for least, greatest in zip(self.least, self.greatest):
+            gaps = np.maximum(least - distances, distances - greatest).max(axis=1, initial=0)
+            caps.append(_caps(distances[:, 0] ** 2, greatest[0] ** 2, gaps, 2 * greatest.max() ** 2))
+        return (np.column_stack(caps) >= floors[:, None]) & (self.sizes > 0)
 
 
 class PivotTable:
@@ -98,7 +133,7 @@ class PivotTable:
         """Two rows, the ids and the scores of the best ``k`` candidates that score at least ``floor``."""
         square = np.square(query, dtype=float).sum()
         gaps = np.abs(self.distances - distances[:, None]).max(axis=0, initial=0)
-        caps = np.maximum((square + self.squares - gaps**2) / 2 + _ROUNDING * (square + self.scale), _LOWEST)
+        caps = _caps(square, self.squares, gaps, self.scale)
         waiting = np.flatnonzero((caps >= floor) & (self.ids != own_id))
         waiting = waiting[np.argsort(-caps[waiting])]
 
@@ -127,13 +162,18 @@ def distances_to(pivots: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([np.linalg.norm(vectors - pivot, axis=1) for pivot in pivots])
 
 
+def _caps(query_squares: np.ndarray, squares: np.ndarray, gaps: np.ndarray, scale: float) -> np.ndarray:
+    """The highest scores of vectors with these squared norms that are at least ``gaps`` apart."""
+    return np.maximum((query_squares + squares - gaps**2) / 2 + _ROUNDING * (query_squares + scale), _LOWEST)
+
+
 def _complete(rows: DataFrame) -> DataFrame:
     known = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
     return rows.where(known).select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
 
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))
 
 
 def _far_apart(candidates: DataFrame, layout: Layout) -> np.ndarray:
