@@ -1,3 +1,4 @@
+from datetime import date
 from itertools import product
 
 import numpy as np
@@ -19,8 +20,9 @@ from tickerloom.kernels.weights import (
     min_variance,
 )
 from tickerloom.operators import allocation as operators
-from tickerloom.operators import spectrum, wide_covariance
+from tickerloom.operators import historical_allocation, spectrum, wide_covariance
 from tickerloom.operators.arrow import small_frame
+from tickerloom.operators.series import pack
 from tickerloom.plans import allocation, reports
 from tickerloom.sources.folders import Output
 
@@ -205,6 +207,22 @@ def test_risk_report(spark, data_dir, tmp_path):
     assert_same(output.table("feature_correlation").read(), expected(data_dir, "feature_correlation"))
 
 
+def test_large_unsolvable_portfolios_get_the_same_risk_without_being_gathered(spark):
+    returns = np.random.default_rng(0).normal(0.01, 0.02, (7, 5))
+    rows = [(f"S{member}", date(2024, 1, 1 + day), ret) for (member, day), ret in np.ndenumerate(returns)]
+    packed = pack(small_frame(spark, rows, "symbol string, date date, ret double"))
+    held = [(size, f"S{member}", 1 / size, None) for size in (2, 7, 8) for member in range(size)] + [(1, "X", 1.0, 1.0)]
+    positions = small_frame(spark, held, "portfolio_id bigint, symbol string, weight double, advised double")
+    weightings = {"": "weight", "advised_": "advised"}
+    whole, in_blocks = (historical_allocation.assess(positions, packed, weightings, block_size=n) for n in (8, 1))
+    assert_same(whole.risk, in_blocks.risk)
+    assert_same(whole.optima, in_blocks.optima)
+    sharpe = sharpe_of(np.full(7, 1 / 7), 252 * np.cov(returns), 252 * returns.mean(axis=1))
+    assert in_blocks.risk.where("portfolio_id = 7").first().sharpe == pytest.approx(sharpe)
+    reasons = {1: "member_without_returns", 7: "too_few_shared_days", 8: "member_without_returns"}
+    assert dict(historical_allocation.unsolved(*in_blocks).collect()) == reasons
+
+
 def test_walk_forward_allocation(spark, data_dir):
     wanted = []
     for portfolio, rows in frame(expected(data_dir, "shared_returns")).groupby("portfolio_id"):

@@ -1,59 +1,94 @@
-"""Maximum-Sharpe weights with returns and covariances estimated from the price history.
+"""Risk and maximum-Sharpe weights with returns and covariances estimated from the price history.
 
-A sample covariance matrix is singular unless it rests on more days than it has members. Portfolios
-that fail this test are unsolvable and are never gathered, so the calendar bounds every group.
+A sample covariance matrix is singular unless it rests on more days than it has members. Large portfolios
+that fail this test are unsolvable and are never gathered, so a block or the calendar bounds every group.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.columns import POSITION_KEY
-from tickerloom.functions.statistics import PERIODS_PER_YEAR, RISK_FREE_RATE
+from tickerloom.functions.statistics import PERIODS_PER_YEAR, RISK_FREE_RATE, sharpe_ratio
 from tickerloom.kernels.moments import align, centered
 from tickerloom.kernels.weights import DenseCovariance, max_sharpe, positive_definite
 from tickerloom.operators.arrow import Columns, per_group, spread
 from tickerloom.operators.correlation import MIN_SHARED_DAYS
-from tickerloom.operators.performance import shared_days
-from tickerloom.operators.series import with_series
+from tickerloom.operators.performance import daily_variances, shared_days, weighted_means
+from tickerloom.operators.series import MEMBERS_PER_BLOCK, with_series
 from tickerloom.operators.skew import lookup
 from tickerloom.runtime import materialize
 
+_OPTIMUM = ["optimal_weight", "optimal_hhi", "optimal_sharpe"]
 
-def optimal_weights(
-    positions: DataFrame, packed: DataFrame, risk: DataFrame, risk_free_rate: float, periods_per_year: int
-) -> DataFrame:
-    """The best weights of the solvable portfolios, given each portfolio's row of ``historical_risk``."""
 
-    def optimize(members: pa.Table) -> Columns:
+class Assessment(NamedTuple):
+    """The ``risk`` of every portfolio, and the ``optima``: one row for each position of the solvable ones."""
+
+    risk: DataFrame
+    optima: DataFrame
+
+
+def assess(
+    positions: DataFrame,
+    packed: DataFrame,
+    weightings: dict[str, str],
+    risk_free_rate: float = RISK_FREE_RATE,
+    periods_per_year: int = PERIODS_PER_YEAR,
+    block_size: int = MEMBERS_PER_BLOCK,
+) -> Assessment:
+    """Each portfolio's ``<prefix>hhi`` and ``<prefix>sharpe`` under the ``weightings``, and its best weights.
+
+    ``weightings`` maps prefixes to weight columns. A position's history travels once: to the task that both
+    measures and optimizes its portfolio, or, if that is large and unsolvable, to the block that adds it up.
+    """
+
+    def measure(members: pa.Table) -> Columns:
         members = members.sort_by("symbol")
         _, series = align(members["series"])
-        cov = _covariance(series[:, ~np.isnan(series).any(axis=0)], periods_per_year)
-        if cov is None:
-            return {"symbol": members["symbol"][:0]}
-        excess = periods_per_year * np.nanmean(series, axis=1) - risk_free_rate
-        weights, converged = max_sharpe(cov, excess)
-        return {
-            "symbol": members["symbol"],
-            "optimal_weight": weights,
-            "optimal_hhi": weights @ weights,
-            "optimal_sharpe": weights @ excess / np.sqrt(cov.variance(weights)),
-            "converged": converged,
-        }
-
-    members = _gathered(positions, packed, risk.where(F.col("n_members") < F.col("n_days")))
-    schema = "symbol string, optimal_weight double, optimal_hhi double, optimal_sharpe double, converged boolean"
-    return per_group(members, ["portfolio_id"], optimize, schema)
+        shared = series[:, ~np.isnan(series).any(axis=0)]
+        found = {"symbol": members["symbol"], "n_days": shared.shape[1]}
+        if found["n_days"] > 1:
+            for prefix, name in weightings.items():
+                found[f"{prefix}variance"] = periods_per_year * np.var(members[name].to_numpy() @ shared, ddof=1)
+        if found["n_days"] > len(members) and (cov := _covariance(shared, periods_per_year)) is not None:
+            excess = periods_per_year * np.nanmean(series, axis=1) - risk_free_rate
+            best, found["converged"] = max_sharpe(cov, excess)
+            found.update(zip(_OPTIMUM, [best, best @ best, best @ excess / np.sqrt(cov.variance(best))]))
+        return found
+
+    means = materialize(weighted_means(positions, packed, weightings, periods_per_year))
+    large = means.where(F.col("n_members") > F.greatest("fewest_returns", F.lit(block_size))).select("portfolio_id")
+    any_large = not large.isEmpty()
+    gathered = lookup(positions, large, ["portfolio_id"], "left_anti") if any_large else positions
+    members = with_series(gathered.select(*POSITION_KEY, *weightings.values()), packed, "left", keys=positions)
+
+    variances = [f"{prefix}variance" for prefix in weightings]
+    schema = "symbol string, n_days bigint, converged boolean" + "".join(f", {n} double" for n in variances + _OPTIMUM)
+    measured = materialize(per_group(spread(members, ["portfolio_id"]), ["portfolio_id"], measure, schema))
+    moments = measured.select("portfolio_id", "n_days", *variances).distinct()
+    if any_large:
+        others = materialize(lookup(positions, large, ["portfolio_id"], "left_semi"))
+        moments = moments.unionByName(daily_variances(others, packed, weightings, periods_per_year))
+
+    ratios = {
+        f"{prefix}sharpe": sharpe_ratio(F.col(f"{prefix}return"), F.col(f"{prefix}variance"), risk_free_rate)
+        for prefix in weightings
+    }
+    risk = means.join(moments, "portfolio_id", "left").fillna(0, "n_days").withColumns(ratios)
+    return Assessment(risk, measured.dropna(subset="converged").select(*POSITION_KEY, *_OPTIMUM, "converged"))
 
 
 def unsolved(risk: DataFrame, optima: DataFrame) -> DataFrame:
-    """The portfolios for which ``optimal_weights`` found no optimum, each with the ``reason``."""
+    """The portfolios for which ``assess`` found no optimum, each with the ``reason``."""
     outcomes = optima.groupBy("portfolio_id").agg(F.bool_and("converged").alias("converged"))
     reason = (
-        F.when(F.col("n_without_returns") > 0, "member_without_returns")
+        F.when(F.col("fewest_returns") == 0, "member_without_returns")
         .when(F.col("n_days") <= F.col("n_members"), "too_few_shared_days")
         .when(F.isnull("converged"), "singular_covariance")
         .when(~F.col("converged"), "not_converged")
@@ -94,7 +129,9 @@ def quarterly_backtest(
         .withColumn("n_train", n_train)
         .where(F.col("n_train") >= min_days)
     )
-    members = _gathered(positions, packed, quarters.where(F.col("n_members") < F.col("n_train")))
+    estimable = quarters.where(F.col("n_members") < F.col("n_train")).select("portfolio_id").distinct()
+    gathered = lookup(positions.select(POSITION_KEY), estimable, ["portfolio_id"], "left_semi")
+    members = spread(with_series(gathered, packed, keys=positions), ["portfolio_id"])
     schema = "quarter_start date, hhi double, optimal_return double"
     optimized = per_group(members, ["portfolio_id"], optimize_quarters, schema)
     return quarters.join(optimized, ["portfolio_id", "quarter_start"], "left").select(
@@ -109,12 +146,6 @@ def quarterly_backtest(
     )
 
 
-def _gathered(positions: DataFrame, packed: DataFrame, estimable: DataFrame) -> DataFrame:
-    chosen = estimable.select("portfolio_id").distinct()
-    members = lookup(positions.select(POSITION_KEY), chosen, ["portfolio_id"], "left_semi")
-    return spread(with_series(members, packed, keys=positions), ["portfolio_id"])
-
-
 def _covariance(series: np.ndarray, periods_per_year: int) -> DenseCovariance | None:
     """The yearly sample covariance of complete series, if it is positive definite."""
     deviations = centered(series)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.columns import POSITION_KEY
-from tickerloom.functions.statistics import NO_VARIANCE, PERIODS_PER_YEAR, herfindahl, sharpe_ratio
+from tickerloom.functions.statistics import NO_VARIANCE, PERIODS_PER_YEAR, herfindahl
 from tickerloom.kernels.moments import align, centered, row_moments
 from tickerloom.operators.arrow import Columns, per_group, per_slice, spread
 from tickerloom.operators.portfolios import NO_WEIGHT, member_counts, with_totals
@@ -148,31 +148,35 @@ def variance_shares(positions: DataFrame, packed: DataFrame, periods_per_year: i
     return parts.withColumn("risk_share", share).drop("variance")
 
 
-def historical_risk(
-    positions: DataFrame, packed: DataFrame, weightings: dict[str, str], risk_free_rate: float, periods_per_year: int
+def weighted_means(
+    positions: DataFrame, packed: DataFrame, weightings: dict[str, str], periods_per_year: int
 ) -> DataFrame:
-    """Per portfolio: ``n_members``, shared ``n_days``, and ``<prefix>hhi`` and ``<prefix>sharpe`` for each weighting.
+    """Per portfolio: ``n_members``, and ``<prefix>hhi`` and the yearly ``<prefix>return`` for each weighting.
 
-    ``weightings`` maps prefixes to weight columns. Mean returns come from each symbol's whole history
-    and the variance from the portfolio's own daily return, so no covariance matrix is needed.
+    ``weightings`` maps prefixes to weight columns. Mean returns come from each symbol's whole history, and
+    ``fewest_returns`` is the length of the shortest.
     """
-    daily = shared_days(positions, packed, *(weighted_return(name).alias(name) for name in weightings.values()))
-    variances = daily.groupBy("portfolio_id").agg(
-        F.count("*").alias("n_days"),
-        *((periods_per_year * F.var_samp(name)).alias(f"{prefix}variance") for prefix, name in weightings.items()),
-    )
-    sums = (
+    return (
         lookup(positions, yearly_moments(unpack(packed), periods_per_year), ["symbol"], "left")
         .groupBy("portfolio_id")
         .agg(
             F.count("*").alias("n_members"),
-            F.count_if(F.isnull("mu")).alias("n_without_returns"),
+            F.min(F.coalesce("n_returns", F.lit(0))).alias("fewest_returns"),
             *(herfindahl(name).alias(f"{prefix}hhi") for prefix, name in weightings.items()),
             *(F.sum(F.col(name) * F.col("mu")).alias(f"{prefix}return") for prefix, name in weightings.items()),
         )
     )
-    ratios = {
-        f"{prefix}sharpe": sharpe_ratio(F.col(f"{prefix}return"), F.col(f"{prefix}variance"), risk_free_rate)
-        for prefix in weightings
-    }
-    return sums.join(variances, "portfolio_id", "left").fillna(0, "n_days").withColumns(ratios)
+
+
+def daily_variances(
+    positions: DataFrame, packed: DataFrame, weightings: dict[str, str], periods_per_year: int
+) -> DataFrame:
+    """Per portfolio of any size with shared days: their number ``n_days``, and each yearly ``<prefix>variance``.
+
+    That is the variance of the portfolio's own daily return, so no covariance matrix is needed.
+    """
+    daily = shared_days(positions, packed, *(weighted_return(name).alias(name) for name in weightings.values()))
+    return daily.groupBy("portfolio_id").agg(
+        F.count("*").alias("n_days"),
+        *((periods_per_year * F.var_samp(name)).alias(f"{prefix}variance") for prefix, name in weightings.items()),
+    )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.columns import FEATURE_VALUES, POSITION_KEY
 from tickerloom.functions.statistics import PERIODS_PER_YEAR, RISK_FREE_RATE
-from tickerloom.operators import decisions, historical_allocation, indicators, market, performance
+from tickerloom.operators import decisions, historical_allocation, indicators, market
 from tickerloom.operators.portfolios import with_totals
 from tickerloom.operators.series import pack
 from tickerloom.operators.skew import HISTORIES_PER_TASK, lookup
@@ -41,8 +43,7 @@ def risk_report(
 
     def report() -> DataFrame:
         packed = materialize(pack(indicators.known_returns(bars)))
-        risk = materialize(performance.historical_risk(positions, packed, {"": "weight"}, *rates))
-        optima = historical_allocation.optimal_weights(positions, packed, risk, *rates)
+        risk, optima = historical_allocation.assess(positions, packed, {"": "weight"}, *rates)
         current = lookup(positions, risk.select("portfolio_id", "hhi", "sharpe"), ["portfolio_id"])
         rows = output.publish("risk_report", current.join(optima, POSITION_KEY, "left"))
         output.publish("unsolved_portfolios", historical_allocation.unsolved(risk, rows))
@@ -85,8 +86,9 @@ def portfolio_review(
         lambda: stage("feature_correlation", lambda: market.column_correlations(output.table("split_features").read())),
     )
     weightings = {"": "weight", "recommended_": "recommended_weight"}
-    risk = stage("portfolio_risk", lambda: performance.historical_risk(weights, packed, weightings, *rates))
-    optima = stage("optimal_weights", lambda: historical_allocation.optimal_weights(weights, packed, risk, *rates))
+    assessed = cache(lambda: historical_allocation.assess(weights, packed, weightings, *rates))
+    risk = stage("portfolio_risk", lambda: assessed().risk)
+    optima = stage("optimal_weights", lambda: assessed().optima)
     return stage("portfolio_review", lambda: _review(weights, decided, risk, optima))
 
 
@@ -128,11 +130,11 @@ def watchlist_review(
 
     def review() -> DataFrame:
         positions = members.select(*POSITION_KEY, "weight")
-        risk = materialize(performance.historical_risk(positions, packed, {"": "weight"}, *rates))
+        risk, optima = historical_allocation.assess(positions, packed, {"": "weight"}, *rates)
         rows = (
             lookup(members, risk, ["portfolio_id"])
             .join(decisions.recommend(positions, decided).drop("weight"), POSITION_KEY)
-            .join(historical_allocation.optimal_weights(positions, packed, risk, *rates), POSITION_KEY, "left")
+            .join(optima, POSITION_KEY, "left")
         )
         return output.publish("watchlist_review", rows.select(F.col("portfolio_id").alias("watchlist_id"), *_REVIEWED))
 
