@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from tickerloom.operators.arrow import Columns, as_table
 from tickerloom.runtime import materialize
-from tickerloom.sources.folders import Output
 
 # The most document keys that are broadcast; beyond it, the documents are shuffled to their keys.
 BROADCAST_KEYS = 500_000
@@ -57,11 +56,6 @@ def summarize(rows: DataFrame, routine: Callable[..., Columns], schema: str) ->
     return in_small_batches(rows).mapInArrow(run, schema)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute wide ``rows`` once, as Parquet in the shared folder, so that each reader takes only its columns."""
-    return Output(rows.sparkSession).publish("rows", rows)
-
-
 def unused_name() -> str:
     """A column name that no input has."""
     return f"_{uuid4().hex}"

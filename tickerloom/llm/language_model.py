@@ -26,6 +26,7 @@ from tickerloom.llm.gru import END, Adam, Network
 from tickerloom.llm.words import Words, bounds_of, run_sums, split_words
 from tickerloom.operators.arrow import Columns
 from tickerloom.operators.totals import vector_total
+from tickerloom.runtime import stored
 
 _RARE, _FIRST_WORD = END + 1, END + 2
 # No word is empty, so the empty string can stand for the end in the table of counts.
@@ -83,7 +84,7 @@ def fit_language_model(documents: DataFrame, settings: Settings = Settings()) ->
     A null text is empty and so has one token, and repeated rows count as often as they occur. The counts are
     exact, whereas the weights depend a little on how the documents are partitioned.
     """
-    counts = frames.stored(_count_tokens(documents))
+    counts = stored(_count_tokens(documents))
     vocabulary = _frequent_words(counts, settings.shipped_words)
     listed = np.append(vocabulary.n_ends, vocabulary.counts[: settings.shortlist]) + settings.smoothing
     masses = np.insert(listed, _RARE, max(_smoothed_total(vocabulary, settings) - listed.sum(), settings.smoothing))
@@ -129,7 +130,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     schema = "n_tokens bigint, n_known bigint, gain double, context double, others array<string>"
     scored = frames.with_computed(documents.select("doc_id", "text"), score, [frames.whole_text()], schema)
-    scored = frames.stored(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    scored = stored(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
     uses = scored.select("row", F.explode("others").alias("token")).join(counts, "token")
     gain = F.log10(1 + F.col("count") / smoothing)
     found = uses.groupBy("row").agg(F.count("*").alias("more_known"), F.sum(gain).alias("more_gain"))

@@ -21,7 +21,7 @@ from tickerloom.llm import frames
 from tickerloom.llm.linear import Linear, fit_linear, logistic_loss, sigmoid
 from tickerloom.llm.quality_views import CONTENT_WIDTH, PAGE_WIDTH, content_features, page_features
 from tickerloom.operators.arrow import Columns, small_frame
-from tickerloom.runtime import materialize
+from tickerloom.runtime import materialize, stored
 
 _WIDTHS = {"content": CONTENT_WIDTH, "page": PAGE_WIDTH}
 _PENALTIES = {"content": 0.01, "page": 1.0}
@@ -72,7 +72,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, plan: CoTraining = CoTr
     sample = frames.drawn_by_id(frames.agreed_labels(documents, labels), plan.max_labelled)
     described = frames.with_computed(documents, describe, _inputs(), "content binary, page binary")
     described = described.select("doc_id", *_WIDTHS).join(F.broadcast(sample), "doc_id", "left")
-    described = frames.stored(described.withColumn("row", F.xxhash64("doc_id", *_WIDTHS)))
+    described = stored(described.withColumn("row", F.xxhash64("doc_id", *_WIDTHS)))
     labelled = described.dropna(subset="label").groupBy("doc_id").agg(F.min(F.struct("label", *_WIDTHS)).alias("one"))
     labelled = labelled.select("doc_id", "one.*").toArrow().sort_by("doc_id")
     truth = {view: _examples(labelled, view) for view in _WIDTHS}
