@@ -73,8 +73,8 @@ def grow_binned(
         splits, own = feature != LEAF, n_nodes + np.arange(len(feature))
         n_nodes, first_child = n_nodes + len(own), 2 * (np.cumsum(splits) - 1)
         left, right = (np.where(splits, n_nodes + first_child + side, own) for side in (0, 1))
-        value, no_gain = found.sums[2] / found.sums[1], np.full(len(own), np.nan)
-        levels.append((np.zeros_like(own), feature, found.bin.astype(float), left, right, value, no_gain, found.sums[0]))
+        size, value, no_gain = found.sums[0], found.sums[2] / found.sums[1], np.full(len(own), np.nan)
+        levels.append((np.zeros_like(own), feature, found.bin.astype(float), left, right, value, no_gain, size))
 
         going_on = np.flatnonzero(splits[node])
         node, bins, cells, measures = node[going_on], bins[going_on], cells[going_on], measures[:, going_on]
