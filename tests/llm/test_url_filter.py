@@ -49,3 +49,12 @@ def test_linking_to_spam_blocks_a_host_but_being_linked_from_it_does_not(spark):
     rules = [Rule(ALLOW, "org"), Rule(ALLOW, "feeder.net", "/pardoned/"), Rule(BLOCK, "feeder.net", "/pardoned/")]
     judged = sorted(judge_urls(pages(spark, verdicts), rules).collect())
     assert [row.verdict for row in judged] == list(verdicts.values())
+
+
+def test_thousands_of_unrelated_seeds_change_no_score_and_no_verdict(spark):
+    chain = ["http://casino.net/", *(f"http://hop{number}.net/" for number in range(1, 19))]
+    links = [(url, chain[:place][-1:]) for place, url in enumerate(chain)]
+    unrelated = [(f"http://h{number}.{domain}/", ()) for number in range(2_000) for domain in ("org", "ads.net")]
+    judged = sorted(judge_urls(pages(spark, links + unrelated), queries.URL_RULES).collect())[: len(chain)]
+    assert [row.distrust for row in judged] == pytest.approx([0.15 * 0.85**hops for hops in range(len(chain))])
+    assert [row.verdict for row in judged] == [BLOCK] * 17 + [ALLOW] * 2

@@ -31,6 +31,8 @@ _URL = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 _BROADCAST_HOSTS = 200_000
 _LONGEST_HOST_NAME = 253
+# Waves are added up once there are so many, since a graph with cycles sends out a hundred or more.
+_WAVES_PER_SUM = 16
 
 
 class Rule(NamedTuple):
@@ -45,14 +47,14 @@ class Rule(NamedTuple):
 class Propagation:
     """How seeds are chosen, how far their scores spread, and when a host is blocked.
 
-    Each seed starts with a score of 1, of which ``damping`` moves on in every round. Rounds end once less than
-    ``tolerance`` of the seeds' total is still moving. A host that is no seed is blocked if its distrust reaches
-    ``min_distrust`` and exceeds its trust.
+    Each seed starts with a score of 1, of which ``damping`` moves on in every step. Trust and distrust each spread
+    until at most ``tolerance`` is still moving, so no score falls short by more, however many seeds there are.
+    A host that is no seed is blocked if its distrust reaches ``min_distrust`` and exceeds its trust.
     """
 
     blocked_words: Sequence[str] = BLOCKED_WORDS
     damping: float = 0.85
-    tolerance: float = 1e-3
+    tolerance: float = 1e-6
     min_distrust: float = 0.01
 
 
@@ -107,15 +109,23 @@ def personalised_ranks(seeds: DataFrame, edges: DataFrame, propagation: Propagat
     end goes no further. Each round passes on only what arrived in the one before, and all signals share it.
     """
     node, damping = ["signal", "site"], propagation.damping
+
+    def moving(wave: DataFrame) -> list[str]:
+        totals = wave.groupBy("signal").sum("score").collect()
+        return [signal for signal, score in totals if score > propagation.tolerance]
+
+    def summed(waves: Sequence[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, waves).groupBy(node).agg(F.sum("score").alias("score"))
+
     wave = materialize(seeds.withColumn("score", F.lit(1.0)))
-    waves, least = [wave], propagation.tolerance * wave.count()
-    degrees = materialize(edges.groupBy(node).agg(F.count("*").alias("degree")))
-    while (wave.agg(F.sum("score")).first()[0] or 0) > least:
-        shares = wave.join(degrees, node).select(*node, (damping * F.col("score") / F.col("degree")).alias("score"))
+    waves, degrees = [wave], materialize(edges.groupBy(node).agg(F.count("*").alias("degree")))
+    while signals := moving(wave):
+        senders = wave.where(F.col("signal").isin(signals)).join(degrees, node)
+        shares = senders.select(*node, (damping * F.col("score") / F.col("degree")).alias("score"))
         arrived = lookup(edges, shares, node).groupBy("signal", F.col("onward").alias("site"))
         wave = materialize(arrived.agg(F.sum("score").alias("score")))
-        waves.append(wave)
-    return reduce(DataFrame.unionByName, waves).groupBy(node).agg(((1 - damping) * F.sum("score")).alias("score"))
+        waves = [*waves, wave] if len(waves) < _WAVES_PER_SUM else [materialize(summed(waves)), wave]
+    return summed(waves).withColumn("score", (1 - damping) * F.col("score"))
 
 
 def _lower(text: Column) -> Column:
