@@ -41,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample to the target weights. Null sources and languages keep their share, and equal ids get equal draws."""
     mixture = mixing.fit_mixture(mixing.with_topics(docs), queries.MIXTURE_MARGINS, queries.MIXTURE_BUDGET)
-    return _filtered(docs, lambda rows: mixing.with_topics(rows).where(mixture.is_sampled()))
+    return _filtered(docs, lambda rows: mixture.with_draws(mixing.with_topics(rows)).where("sampled"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

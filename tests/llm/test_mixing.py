@@ -4,6 +4,7 @@ import pytest
 
 from tests.helpers import frame
 from tests.llm.corpora import documents
+from tickerloom.llm import mixing, queries
 from tickerloom.llm.mixing import Margin, fit_mixture, rake, with_topics
 
 
@@ -19,7 +20,7 @@ def skewed(spark):
 
 
 def drawn(rows, mixture):
-    result = frame(rows.withColumns({"p": mixture.probability(), "sampled": mixture.is_sampled()}))
+    result = frame(mixture.with_draws(rows).withColumnRenamed("probability", "p"))
     return result.assign(expected=result["p"] * result["n_tokens"], taken=result["sampled"] * result["n_tokens"])
 
 
@@ -51,6 +52,29 @@ def test_values_beyond_the_largest_keep_their_share(skewed):
     assert result.query("source in ('c', 'tiny')")["p"].to_numpy() == pytest.approx(0.2)
 
 
+@pytest.mark.parametrize("n_sources", [1_000, 260_000])
+def test_every_source_gets_an_equal_part_however_many_there_are(spark, monkeypatch, n_sources):
+    """The larger case is raked in Spark, and its hot source is salted despite a column that cannot be hashed."""
+    monkeypatch.setattr(mixing, "_BROADCAST_FACTORS", 10_000)
+    source = f"if(id < {n_sources}, id, 0) as source"
+    fixed = "'en' as lang", "'general' as topic", "10 as n_tokens", "map('k', 1) as extra"
+    rows = spark.range(n_sources * 3 // 2).selectExpr("id as doc_id", source, *fixed)
+    result = fit_mixture(rows, queries.MIXTURE_MARGINS, queries.MIXTURE_BUDGET).with_draws(rows)
+    assert result.columns == [*rows.columns, "probability", "sampled"]
+    parts = result.groupBy("source").sum("probability").toArrow()[1].to_numpy()
+    assert len(parts) == n_sources and np.allclose(parts, 0.75)
+
+
+def test_raking_in_spark_equals_raking_in_memory(skewed, monkeypatch):
+    """The two take the same steps, so they agree even before they converge."""
+    monkeypatch.setattr(mixing, "_MOST_SWEEPS", 3)
+    margins = [Margin("topic", exponent=0.9), Margin("lang", {"en": 3, "de": 1, "fr": 1}), Margin("source", exponent=0)]
+    grid, table = fit_mixture(skewed, margins, 0.5), fit_mixture(skewed, margins, 0.5, grid_cells=0)
+    wanted, found = (drawn(skewed, mixture).sort_values("doc_id") for mixture in (grid, table))
+    assert np.allclose(found["p"], wanted["p"], rtol=1e-9) and found["sampled"].tolist() == wanted["sampled"].tolist()
+    assert table.error == pytest.approx(grid.error)
+
+
 def test_raking_keeps_odds_ratios_and_reports_targets_that_contradict():
     tokens = np.array([[400.0, 100], [200, 300]])
     factors, error = rake(tokens, [np.array([50, 50]), np.array([30, 70])])

@@ -2,7 +2,8 @@
 
 Iterative proportional fitting (Deming and Stephan, 1940) finds one factor per source, language, topic or other
 value. A document's probability is the product of its factors, or 1 if that is less. Only the token totals of
-a bounded grid of cells reach the fit, and the documents are never shuffled.
+the cells reach the fit: a small grid of them is raked in memory, and a larger one by the same steps in Spark.
+The documents are shuffled only to meet factors that are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import math
 import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,8 @@ from pyspark.sql import functions as F
 from tickerloom.llm import frames
 from tickerloom.llm.words import split_words
 from tickerloom.operators.arrow import Columns
-from tickerloom.runtime import materialize
+from tickerloom.operators.skew import lookup
+from tickerloom.runtime import materialize, stored
 
 GENERAL_TOPIC = "general"
 # Telling words of a few broad topics, for corpora that come without topic labels.
@@ -32,7 +35,11 @@ TOPIC_KEYWORDS = {
     "software": ("api", "compiler", "database", "function", "password", "secret", "server", "software", "token"),
 }
 
-_MOST_CELLS = 1_000_000
+# These sizes choose between plans that give the same results.
+_GRID_CELLS = 1_000_000
+_FACTORS_IN_PLAN = 256
+_BROADCAST_FACTORS = 500_000
+
 _MOST_SWEEPS = 1_000
 _TOLERANCE = 1e-9
 # Factors stay within this range when the targets contradict each other.
@@ -43,38 +50,59 @@ _LARGEST_FACTOR = 1e30
 class Margin:
     """The target for the values of one column.
 
-    With ``weights``, the named values are mixed in that proportion. Without, the ``n_values`` largest are mixed
-    in proportion to their tokens to the power ``exponent``: 1 changes nothing, and 0 makes them equal. All
-    other values, null among them, form one group that keeps its present share.
+    With ``weights``, the named values are mixed in that proportion. Without, all values are mixed in proportion
+    to their tokens to the power ``exponent``: 1 changes nothing, and 0 makes them equal. Set ``n_values`` to mix
+    only so many of the largest. Null and any values left out form one group that keeps its present share.
     """
 
     column: str
     weights: Mapping[str, float] | None = None
     exponent: float = 1.0
-    n_values: int = 256
+    n_values: int | None = None
 
     def value(self) -> Column:
         """The column, as text."""
         return F.col(self.column).cast("string")
 
 
+class Factors(NamedTuple):
+    """A margin's factors. Many ``named`` ones are a table of two columns, the value and its factor."""
+
+    named: Mapping[str, float] | DataFrame
+    others: float
+
+    def of(self, value: Column) -> Column:
+        """The factor of a value. A table must have been joined to the rows."""
+        if isinstance(self.named, DataFrame):
+            return F.coalesce(self.named.columns[1], F.lit(self.others))
+        return frames.translated(value, self.named, self.others)
+
+
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted factors: per margin, those of its named ``values`` and last that of all others.
+    """The fitted factors of each margin.
 
     ``error`` is the largest gap between an expected and a target total, as a share of the budget. It is above
     zero if no sample can meet all margins together.
     """
 
     margins: Sequence[Margin]
-    values: Sequence[Sequence[str]]
-    factors: Sequence[Sequence[float]]
+    factors: Sequence[Factors]
     error: float
 
+    def with_draws(self, documents: DataFrame, seed: int = 0) -> DataFrame:
+        """Add or replace each document's ``probability`` and whether it is ``sampled``."""
+        added = []
+        for margin, (table, _) in zip(self.margins, self.factors):
+            if isinstance(table, DataFrame):
+                keyed = documents.withColumn(table.columns[0], margin.value())
+                documents = _joined(keyed, table, table.count(), spread_by=["doc_id"])
+                added += table.columns
+        return documents.withColumns({"probability": self.probability(), "sampled": self.is_sampled(seed)}).drop(*added)
+
     def probability(self) -> Column:
-        """A document's chance to be sampled."""
-        parts = zip(self.margins, self.values, self.factors)
-        each = [frames.translated(margin.value(), dict(zip(values, own)), own[-1]) for margin, values, own in parts]
+        """A document's chance to be sampled. Factors that are tables need the joins of ``with_draws``."""
+        each = [factors.of(margin.value()) for margin, factors in zip(self.margins, self.factors)]
         return F.least(math.prod(each), F.lit(1.0))
 
     def is_sampled(self, seed: int = 0) -> Column:
@@ -104,33 +132,27 @@ def with_topics(documents: DataFrame, keywords: Mapping[str, Sequence[str]] = TO
     return frames.with_computed(documents, describe, [frames.whole_text()], "n_tokens bigint, topic string")
 
 
-def fit_mixture(documents: DataFrame, margins: Sequence[Margin], budget: float) -> Mixture:
+def fit_mixture(
+    documents: DataFrame, margins: Sequence[Margin], budget: float, grid_cells: int = _GRID_CELLS
+) -> Mixture:
     """Rake the ``n_tokens`` of all documents to the margins, for a sample of the share ``budget`` of all tokens.
 
     No document is drawn twice, so a value with too few tokens gives all it has, and the others make up for it.
     Null and negative counts are zero, repeated rows count as often as they occur, ties for the largest values
-    go to the smaller name, and without any tokens every probability is 1.
+    go to the smaller name, and without any tokens every probability is 1. Margins that span at most
+    ``grid_cells`` cells are raked in memory.
     """
     if not 0 < budget <= 1:
         raise ValueError("The budget is a share of the tokens, above 0 and at most 1.")
     axes = [f"axis_{number}" for number in range(len(margins))]
     cells = documents.groupBy([margin.value().alias(axis) for margin, axis in zip(margins, axes)])
     cells = materialize(cells.agg(F.sum(F.greatest("n_tokens", F.lit(0))).alias("tokens")))
-    values = [_named_values(cells, axis, margin) for axis, margin in zip(axes, margins)]
-    shape = [len(named) + 1 for named in values]
-    if math.prod(shape) > _MOST_CELLS:
-        raise ValueError(f"The margins span more than {_MOST_CELLS} cells; name fewer values.")
-
-    places = [
-        frames.translated(F.col(axis), {value: place for place, value in enumerate(named)}, len(named)).alias(axis)
-        for axis, named in zip(axes, values)
-    ]
-    tokens = np.zeros(shape)
-    for *place, total in cells.select(*places, "tokens").groupBy(axes).sum("tokens").collect():
-        tokens[tuple(place)] = total
-    targets = [_targets(_totals(tokens, axis), margins[axis], named, budget) for axis, named in enumerate(values)]
-    factors, error = rake(tokens, targets)
-    return Mixture(margins, values, [own.tolist() for own in factors], error)
+    groups = [_group(cells, axis, margin).alias(axis) for axis, margin in zip(axes, margins)]
+    cells = materialize(cells.groupBy(groups).agg(F.sum("tokens").alias("tokens")))
+    shape = [n_named + 1 for n_named in cells.agg(*map(F.count_distinct, axes)).first()]
+    if math.prod(shape) <= grid_cells:
+        return _fit_grid(cells, margins, budget)
+    return _fit_table(cells, margins, budget, shape)
 
 
 def rake(tokens: np.ndarray, targets: Sequence[np.ndarray]) -> tuple[list[np.ndarray], float]:
@@ -156,11 +178,106 @@ def _totals(tokens: np.ndarray, axis: int) -> np.ndarray:
     return tokens.sum(axis=tuple(other for other in range(tokens.ndim) if other != axis))
 
 
-def _named_values(cells: DataFrame, axis: str, margin: Margin) -> list[str]:
+def _group(cells: DataFrame, axis: str, margin: Margin) -> Column:
+    """A cell's value if it has a target of its own, and otherwise null."""
     if margin.weights is not None:
-        return list(margin.weights)
-    totals = cells.dropna(subset=axis).groupBy(axis).agg(F.sum("tokens").alias("tokens"))
-    return [row[axis] for row in totals.orderBy(F.desc("tokens"), axis).limit(margin.n_values).collect()]
+        named = list(margin.weights)
+    elif margin.n_values is not None:
+        totals = cells.dropna(subset=axis).groupBy(axis).agg(F.sum("tokens").alias("tokens"))
+        named = [row[axis] for row in totals.orderBy(F.desc("tokens"), axis).limit(margin.n_values).collect()]
+    else:
+        return F.col(axis)
+    return F.when(F.col(axis).isin(named), F.col(axis))
+
+
+def _joined(rows: DataFrame, table: DataFrame, size: int, **salting: object) -> DataFrame:
+    """The rows with what a ``table`` of ``size`` rows has for them, by its first column."""
+    on = table.columns[:1]
+    if size <= _BROADCAST_FACTORS:
+        return rows.join(F.broadcast(table), on, "left")
+    return lookup(rows, table, on, "left", **salting)
+
+
+def _fit_grid(cells: DataFrame, margins: Sequence[Margin], budget: float) -> Mixture:
+    *axes, totals = cells.toArrow().columns
+    values = [pc.unique(axis).drop_null().sort() for axis in axes]
+    places = [pc.index_in(axis, named).fill_null(len(named)).to_numpy() for axis, named in zip(axes, values)]
+    tokens = np.zeros([len(named) + 1 for named in values])
+    tokens[tuple(places)] = totals.to_numpy()
+    targets = [_targets(_totals(tokens, n), margins[n], named.to_pylist(), budget) for n, named in enumerate(values)]
+    factors, error = rake(tokens, targets)
+
+    def packed(named: pa.Array, own: np.ndarray) -> Factors:
+        if len(named) <= _FACTORS_IN_PLAN:
+            return Factors(dict(zip(named.to_pylist(), own.tolist())), own[-1].item())
+        table = pa.table({frames.unused_name(): named, frames.unused_name(): own[:-1]})
+        return Factors(cells.sparkSession.createDataFrame(table), own[-1].item())
+
+    return Mixture(margins, list(map(packed, values, factors)), error)
+
+
+def _fit_table(cells: DataFrame, margins: Sequence[Margin], budget: float, shape: Sequence[int]) -> Mixture:
+    """The steps of ``rake`` on one table per margin: each value's target, its factor, and its factor a sweep ago."""
+    axes = cells.columns[:-1]
+    # Null keys do not join, so values get a prefix and the group of all others gets the empty key.
+    cells = cells.withColumns({axis: F.coalesce(F.concat(F.lit("="), axis), F.lit("")) for axis in axes})
+    tables = {}
+    for axis, margin in zip(axes, margins):
+        ones = {f"{axis}_factor": F.lit(1.0), f"{axis}_before": F.lit(1.0)}
+        tables[axis] = stored(_target_table(cells, axis, margin, budget).withColumns(ones))
+    after, before = (
+        F.col("tokens") * F.least(math.prod(F.col(f"{axis}_{kind}") for axis in axes), F.lit(1.0))
+        for kind in ("factor", "before")
+    )
+
+    def weighted() -> DataFrame:
+        rows = cells
+        for table, size in zip(tables.values(), shape):
+            rows = _joined(rows, table, size, keys=cells)
+        return rows
+
+    def totals(axis: str) -> DataFrame:
+        groups = weighted().groupBy(axis, f"{axis}_target", f"{axis}_factor")
+        return groups.agg(F.sum(after)).toDF(axis, "target", "factor", "now")
+
+    target, factor, now = F.col("target"), F.col("factor"), F.col("now")
+    corrected = F.least(factor * F.when(now > 0, target / now).otherwise(1.0), F.lit(_LARGEST_FACTOR))
+    wanted = max(totals(axes[0]).agg(F.sum(target)).first()[0] or 0, 1)
+    for _ in range(_MOST_SWEEPS):
+        for axis in axes:
+            tables[axis] = stored(totals(axis).select(axis, target, corrected, factor).toDF(*tables[axis].columns))
+        if (weighted().agg(F.sum(F.abs(after - before))).first()[0] or 0) <= _TOLERANCE * wanted:
+            break
+    error = max(totals(axis).agg(F.max(F.abs(now - target))).first()[0] or 0 for axis in axes) / wanted
+
+    def packed(axis: str) -> Factors:
+        table, is_named = tables[axis], F.col(axis) != ""
+        named = table.where(is_named).select(F.substr(axis, F.lit(2)), f"{axis}_factor")
+        others = table.where(~is_named).select(f"{axis}_factor").first()
+        return Factors(named.toDF(frames.unused_name(), frames.unused_name()), others[0] if others else 1.0)
+
+    return Mixture(margins, list(map(packed, axes)), error)
+
+
+def _target_table(cells: DataFrame, axis: str, margin: Margin, budget: float) -> DataFrame:
+    """As ``_targets``, for each key of an axis: a common level of tokens per weight rises until the budget is met."""
+    tokens, is_named = F.col("tokens"), F.col(axis) != ""
+    totals = materialize(cells.groupBy(axis).agg(F.sum(tokens).cast("double").alias("tokens")))
+    if margin.weights is None:
+        weight = tokens ** float(margin.exponent)
+    else:
+        weight = frames.translated(F.col(axis), {f"={name}": float(own) for name, own in margin.weights.items()}, 0.0)
+    gives = is_named & (weight > 0) & (tokens > 0)
+    wanted, level, n_settled = budget * (totals.where(is_named).agg(F.sum(tokens)).first()[0] or 0), 0.0, -1
+    while True:
+        exhausted = level * weight > tokens
+        sums = F.count_if(exhausted), F.sum(F.when(exhausted, tokens)), F.sum(F.when(~exhausted, weight))
+        n_exhausted, given, open_weight = totals.where(gives).agg(*sums).first()
+        if n_exhausted <= n_settled or not open_weight:
+            break
+        level, n_settled = (wanted - (given or 0)) / open_weight, n_exhausted
+    target = F.when(gives, F.least(level * weight, tokens)).when(is_named, 0.0).otherwise(budget * tokens)
+    return totals.select(axis, target.alias(f"{axis}_target"))
 
 
 def _targets(available: np.ndarray, margin: Margin, values: Sequence[str], budget: float) -> np.ndarray:

@@ -59,8 +59,7 @@ def source_mixture(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's calibrated sampling probability, and whether it is drawn for the target mixture."""
     described = mixing.with_topics(read_table(spark, input_dir, "documents"))
     described = materialize(described.select("doc_id", "source", "lang", "topic", "n_tokens"))
-    mixture = mixing.fit_mixture(described, MIXTURE_MARGINS, MIXTURE_BUDGET)
-    return described.withColumns({"probability": mixture.probability(), "sampled": mixture.is_sampled()})
+    return mixing.fit_mixture(described, MIXTURE_MARGINS, MIXTURE_BUDGET).with_draws(described)
 
 
 def bpe_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -30,11 +30,13 @@ def lookup(
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
     keys: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with a bounded number of rows per key.
 
     The keys are counted first, so pass stored rows, or as ``keys`` the stored rows that they derive from.
     The rows of a hot key are dealt out over several tasks, and each of those gets a copy of its table rows.
+    They are dealt by a hash of the columns ``spread_by``, by default of all.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     on, spark = list(on), rows.sparkSession
@@ -46,7 +48,7 @@ def lookup(
     salts = [(*key, min(math.ceil(n_rows / rows_per_task), _SALTS_PER_TASK * tasks)) for *key, n_rows in found]
     hot = F.broadcast(spark.createDataFrame(salts, rows.select(*on, F.lit(1).alias("_copies")).schema))
     copies = F.coalesce("_copies", F.lit(1))
-    dealt = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), copies))
+    dealt = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.hash(*(spread_by or rows.columns)), copies))
     copied = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     # Without this shuffle the copies would stay in one task whenever Spark broadcasts the other side.
     copied = copied.drop("_copies").repartition(tasks, *on, "_salt")
