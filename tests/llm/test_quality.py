@@ -61,8 +61,11 @@ def test_references_count_all_passing_texts_and_divergent_texts_go(spark):
         (plain.replace(" ", "### "), "en"): False,
         (plain.replace("a", "o").replace("e", "u"), "en"): False,
         (prose(52, 20).upper(), "en"): True,
-        (plain.upper(), "unknown"): True,
-        (plain.upper(), None): True,
+        (plain.upper(), "unknown"): False,
+        (plain.upper(), None): False,
+        (plain.replace(" ", "### "), None): False,
+        (plain, None): True,
+        (plain.translate({ord("a") + n: ord("\u05d0") + n for n in range(26)}), "caseless"): True,
         (prose(53, 9), "en"): False,
         (" ".join(f"w{number % 45}" for number in range(50)), None): True,
         (" ".join(f"w{number % 44}" for number in range(49)), None): False,
@@ -71,6 +74,15 @@ def test_references_count_all_passing_texts_and_divergent_texts_go(spark):
     assert [row.kept for row in judged.collect()] == list(cases.values())
 
 
+def test_each_of_very_many_languages_is_judged_by_its_own_words(spark):
+    plain, langs = prose(0, 2_000), [f"l{number:04}" for number in range(1_010)]
+    corpus = spark.createDataFrame([(plain, lang) for lang in langs], "text string, lang string")
+    foreign = prose(1, 300).replace("a", "o").replace("e", "u")
+    rows = spark.createDataFrame([(plain, langs[-1]), *((foreign, lang) for lang in langs)], corpus.schema)
+    judged = with_rule_verdicts(rows, fit_references(corpus)).select("kept").collect()
+    assert [row.kept for row in judged] == [True] + [False] * len(langs)
+
+
 def test_divergence_agrees_with_labels_that_it_never_saw(spark, larger_dir):
     judged = frame(queries.quality_rule_verdicts(spark, larger_dir)).merge(frame(read_table(larger_dir, "labels")))
     kept = judged.query("not base_failed").groupby("quality")["kept"].mean()

@@ -2,14 +2,15 @@
 
 Likeness is the Jensen-Shannon distance, from 0 to 1, between a document's histogram and its language's: once
 over classes of characters, and once over the language's most common words and a bin for all other words.
+Where the language is unknown or too small to tell, the characters are compared with those of the whole corpus.
 """
 
 from __future__ import annotations
 
+import json
 import sys
 import unicodedata
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
@@ -21,8 +22,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm import frames
-from tickerloom.llm.words import Words, list_bounds, mixed, owners, run_starts, run_sums, split_words
+from tickerloom.llm.words import Words, list_bounds, mixed, owners, ranges, run_starts, run_sums, split_words
 from tickerloom.operators.arrow import Columns
+from tickerloom.operators.skew import lookup
 from tickerloom.runtime import materialize
 
 SYMBOLS = "#*$%&|<>"
@@ -30,6 +32,9 @@ SYMBOLS = "#*$%&|<>"
 _LISTED_CLASSES = (SYMBOLS, " ", "\n", ".,;:", "!?")
 _CATEGORY_CLASSES = ("Ll", "Lu", "L", "M", "N", "P", "S", "Z", "C")
 _N_CLASSES = len(_LISTED_CLASSES) + len(_CATEGORY_CLASSES)
+# Scripts differ in case, marks, spacing and punctuation, so across languages these classes count as another.
+_ALIKE_CLASSES = {"L": "Ll", "M": "Ll", " ": "Ll", "P": ".,;:"}
+_BROADCAST_LANGUAGES = 20_000
 _REPEAT_WINDOW = 5
 _LONGEST_COMMON_WORD = 64
 _RESULT = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
@@ -43,7 +48,7 @@ class Limits:
     The base rules ask for ``min_words`` words, at most ``max_repeat_percent`` of them in repeated windows.
     A histogram is judged only from ``min_judged_chars`` characters or ``min_judged_words`` words on, and its
     greatest distance is widened by ``noise_allowance`` times the divergence that chance gives at its length.
-    Up to ``n_languages`` languages get a reference, if they have ``min_reference_words`` words.
+    Every language with ``min_reference_words`` words gets a reference of its own.
     """
 
     min_words: int = 10
@@ -54,7 +59,6 @@ class Limits:
     max_word_distance: float = 0.3
     noise_allowance: float = 1.0
     n_common_words: int = 32
-    n_languages: int = 1_000
     min_reference_words: int = 2_000
 
 
@@ -66,15 +70,29 @@ class Reference(NamedTuple):
     word_shares: np.ndarray
 
 
-def fit_references(documents: DataFrame, limits: Limits = Limits()) -> dict[str, Reference]:
-    """The reference of each ``lang``, from exact counts over all its documents that pass the base rules.
+@dataclass(frozen=True)
+class References:
+    """A table of each ``lang`` and its ``packed`` counts, and the corpus's character shares if any text passed."""
+
+    table: DataFrame
+    corpus_char_shares: np.ndarray | None
+
+    def __getitem__(self, lang: str) -> Reference:
+        found = self.table.where(F.col("lang") == lang).first()
+        if found is None:
+            raise KeyError(lang)
+        return _unpacked(found.packed)
+
+
+def fit_references(documents: DataFrame, limits: Limits = Limits()) -> References:
+    """The references of each ``lang`` and of the corpus, from exact counts over all texts that pass the base rules.
 
     Character shares are averaged as square roots, so that classes which only junk uses stay near zero.
     """
     classes = _class_table()
 
     def count(texts: pa.Array, langs: pa.Array) -> Columns:
-        words, langs = split_words(texts), langs.dictionary_encode()
+        words, langs = split_words(texts), langs.dictionary_encode(null_encoding="encode")
         passed = ~_fails_base(words.counts(), _repeat_words(words), limits)
         folded, owner, lang = _folded(words), words.owners(), langs.indices.to_numpy().astype(np.int64)
         pairs, by_word = np.unique((lang[owner] << 32 | folded.codes)[passed[owner]], return_counts=True)
@@ -89,65 +107,61 @@ def fit_references(documents: DataFrame, limits: Limits = Limits()) -> dict[str,
             "count": np.append(by_word, by_class),
         }
 
-    texts = documents.where(F.col("lang").isNotNull()).select(frames.whole_text(), F.col("lang").cast("string"))
+    texts = documents.select(frames.whole_text(), F.col("lang").cast("string"))
     partial = frames.summarize(texts, count, "lang string, word string, char_class int, count bigint")
     counts = materialize(partial.groupBy("lang", "word", "char_class").agg(F.sum("count").alias("count")))
     of_words = counts.where(F.col("word").isNotNull())
     sizes = of_words.groupBy("lang").agg(F.sum("count").alias("n")).where(F.col("n") >= limits.min_reference_words)
-    sizes = dict(sizes.orderBy(F.desc("n"), "lang").limit(limits.n_languages).collect())
 
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    wanted = F.col("lang").isin(list(sizes))
-    ranked = of_words.where(wanted & (F.length("word") <= _LONGEST_COMMON_WORD)).withColumn("place", place)
-    common, chars = defaultdict(dict), defaultdict(lambda: np.zeros(_N_CLASSES))
-    for row in sorted(ranked.where(F.col("place") <= limits.n_common_words).collect(), key=lambda row: row.place):
-        common[row.lang][row.word] = row["count"]
-    for row in counts.where(wanted & F.col("word").isNull()).collect():
-        chars[row.lang][row.char_class] = row["count"] ** 2
-
-    def reference(lang: str) -> Reference:
-        listed = list(common[lang].values())
-        word_shares = np.array([*listed, sizes[lang] - sum(listed)]) / sizes[lang]
-        return Reference(chars[lang] / chars[lang].sum(), list(common[lang]), word_shares)
+    ranked = of_words.where(F.length("word") <= _LONGEST_COMMON_WORD).withColumn("place", place)
+    common = ranked.where(F.col("place") <= limits.n_common_words).groupBy("lang")
+    common = common.agg(F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("common"))
+    of_chars = counts.where(F.col("word").isNull())
+    chars = of_chars.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("char_class", "count"))).alias("chars"))
+    parts = {"n": "n", "chars": "chars.count", "words": "common.word", "counts": "common.count"}
+    packed = F.to_json(F.struct(*(F.col(part).alias(name) for name, part in parts.items())))
+    table = sizes.join(chars, "lang").join(common, "lang", "left").select("lang", packed.alias("packed"))
 
-    return {lang: reference(lang) for lang in sizes}
+    overall = [total for _, total in sorted(of_chars.groupBy("char_class").sum("count").collect())]
+    return References(materialize(table), _char_shares(overall) if any(overall) else None)
 
 
-def with_rule_verdicts(
-    documents: DataFrame, references: Mapping[str, Reference], limits: Limits = Limits()
-) -> DataFrame:
+def with_rule_verdicts(documents: DataFrame, references: References, limits: Limits = Limits()) -> DataFrame:
     """Add the measures of each whole text and the verdict ``kept``, replacing columns of the same names.
 
     ``word_chars`` counts the code points in words, ``n_symbols`` the characters in ``SYMBOLS``, ``n_dup_lines``
     the lines with a word that equal an earlier line, and ``n_repeat_words`` the words in 5-word windows that
     occur twice or more. A null or empty text has no words and so is ``base_failed``. A distance is null, and
-    does not count, if the text is too short for it or its ``lang`` is null or has no reference. A measure
-    exactly at its limit passes. Rows are judged on their own, in a map-only job.
+    does not count, if the text is too short for it. If ``lang`` is null or has no reference, the characters are
+    judged against the corpus and there is no word distance. A measure exactly at its limit passes. Rows are
+    judged on their own, and move only if the references are too many to broadcast.
     """
-    classes = _class_table()
+    classes, corpus_shares = _class_table(), references.corpus_char_shares
 
-    def judge(texts: pa.Array, langs: pa.Array) -> Columns:
+    def judge(texts: pa.Array, packed: pa.Array) -> Columns:
         words, chars = split_words(texts), _char_histograms(texts, classes)
         n_words, n_repeats = words.counts(), _repeat_words(words)
         failed = _fails_base(n_words, n_repeats, limits)
-        folded, owner, kept = _folded(words), words.owners(), ~failed
+        folded, n_chars, kept = _folded(words), chars.sum(axis=1), ~failed
         char_distance, word_distance = np.full((2, len(texts)), np.nan)
 
         def compare(histograms: np.ndarray, shares: np.ndarray, rows: np.ndarray, greatest: float) -> np.ndarray:
-            distances = jensen_shannon(histograms[rows], shares)
-            by_chance = (len(shares) - 1) / (8 * np.log(2) * histograms[rows].sum(axis=1))
+            distances = jensen_shannon(histograms, shares)
+            by_chance = (len(shares) - 1) / (8 * np.log(2) * histograms.sum(axis=1))
             kept[rows] &= distances**2 <= greatest**2 + limits.noise_allowance * by_chance
             return distances
 
-        for lang, members in _by_language(langs):
-            if reference := references.get(lang):
-                rows = members & (chars.sum(axis=1) >= max(limits.min_judged_chars, 1))
-                char_distance[rows] = compare(chars, reference.char_shares, rows, limits.max_char_distance)
-                n_bins = len(reference.word_shares)
-                bins = folded.places_in(pa.array(reference.common_words, pa.string()))[folded.codes]
-                common = np.bincount(owner * n_bins + bins, minlength=len(texts) * n_bins).reshape(-1, n_bins)
-                rows = members & (n_words >= max(limits.min_judged_words, 1))
+        for reference, members in _by_reference(packed):
+            rows = members[n_chars[members] >= max(limits.min_judged_chars, 1)]
+            if reference is not None:
+                char_distance[rows] = compare(chars[rows], reference.char_shares, rows, limits.max_char_distance)
+                rows = members[n_words[members] >= max(limits.min_judged_words, 1)]
+                common = _word_histograms(folded, rows, reference.common_words)
                 word_distance[rows] = compare(common, reference.word_shares, rows, limits.max_word_distance)
+            elif corpus_shares is not None:
+                own, shares = _across_scripts(chars[rows]), _across_scripts(corpus_shares)
+                char_distance[rows] = compare(own, shares, rows, limits.max_char_distance)
         return {
             "n_words": n_words,
             "word_chars": words.sum_by_text(pc.utf8_length(words.distinct).to_numpy()),
@@ -160,7 +174,13 @@ def with_rule_verdicts(
             "word_distance": word_distance,
         }
 
-    return frames.with_computed(documents, judge, [frames.whole_text(), F.col("lang").cast("string")], _RESULT)
+    key, packed = frames.unused_name(), frames.unused_name()
+    keyed, table = documents.withColumn(key, F.col("lang").cast("string")), references.table.toDF(key, packed)
+    if table.count() <= _BROADCAST_LANGUAGES:
+        joined = keyed.join(F.broadcast(table), key, "left")
+    else:
+        joined = lookup(keyed, table, [key], "left", spread_by=["text"])
+    return frames.with_computed(joined, judge, [frames.whole_text(), F.col(packed)], _RESULT).drop(key, packed)
 
 
 def jensen_shannon(histograms: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -189,10 +209,37 @@ def _char_histograms(texts: pa.Array, classes: np.ndarray) -> np.ndarray:
     return np.array([np.bincount(classes.take(one), minlength=_N_CLASSES) for one in points])
 
 
-def _by_language(langs: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
-    encoded = langs.dictionary_encode()
-    codes = encoded.indices.fill_null(-1).to_numpy()
-    return ((lang, codes == code) for code, lang in enumerate(encoded.dictionary.to_pylist()))
+def _word_histograms(words: Words, rows: np.ndarray, common_words: list[str]) -> np.ndarray:
+    """For the texts ``rows``, the count of each common word and last that of all others."""
+    lengths, n_bins = words.counts()[rows], len(common_words) + 1
+    spellings = words.distinct.take(words.codes[ranges(words.bounds[rows], lengths)])
+    bins = pc.index_in(spellings, pa.array(common_words, pa.string())).fill_null(n_bins - 1).to_numpy()
+    cells = np.repeat(np.arange(len(rows)) * n_bins, lengths) + bins
+    return np.bincount(cells, minlength=len(rows) * n_bins).reshape(-1, n_bins)
+
+
+def _across_scripts(by_class: np.ndarray) -> np.ndarray:
+    """Counts or shares of the classes, with those added up that only tell scripts apart."""
+    names = np.array([_ALIKE_CLASSES.get(name, name) for name in _LISTED_CLASSES + _CATEGORY_CLASSES])
+    return by_class @ (names[:, None] == np.unique(names))
+
+
+def _char_shares(roots: list[int]) -> np.ndarray:
+    squares = np.array(roots, float) ** 2
+    return squares / squares.sum()
+
+
+def _unpacked(packed: str) -> Reference:
+    parts = {"words": [], "counts": []} | json.loads(packed)
+    word_shares = np.array([*parts["counts"], parts["n"] - sum(parts["counts"])]) / parts["n"]
+    return Reference(_char_shares(parts["chars"]), parts["words"], word_shares)
+
+
+def _by_reference(packed: pa.Array) -> Iterator[tuple[Reference | None, np.ndarray]]:
+    encoded = packed.dictionary_encode(null_encoding="encode")
+    codes = encoded.indices.to_numpy()
+    for code, own in enumerate(encoded.dictionary.to_pylist()):
+        yield None if own is None else _unpacked(own), np.flatnonzero(codes == code)
 
 
 def _folded(words: Words) -> Words:
