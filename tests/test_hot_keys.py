@@ -6,10 +6,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, expected
-from tickerloom.operators import bars, correlation, headlines, model_store, ordering, performance
+from tickerloom.operators import bars, correlation, headlines, model_store, ordering, performance, skew
 from tickerloom.operators.arrow import small_frame
 from tickerloom.operators.components import connected_components
-from tickerloom.operators.skew import lookup
+from tickerloom.operators.skew import counted_lookup, lookup
 from tickerloom.operators.totals import vector_total
 from tickerloom.plans.inputs import read_features, read_headlines, read_histories, read_positions, read_returns
 from tickerloom.runtime import task_count
@@ -31,6 +31,12 @@ def test_salted_lookup_equals_a_join(spark, skewed, how):
     assert_same(lookup(rows, table, ["key"], how, rows_per_task=1_000), rows.join(table, "key", how))
 
 
+def test_known_counts_salt_the_same_keys_and_no_column_is_lost(skewed, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1_000)
+    rows, table = skewed.withColumns({"_salt": F.col("id"), "_copies": F.lit("x")}), skewed.groupBy("key").count()
+    assert_same(counted_lookup(rows, table, ["key"], "count"), rows.join(table, "key"))
+
+
 @pytest.fixture
 def without_broadcasts(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

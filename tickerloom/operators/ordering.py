@@ -73,7 +73,7 @@ def with_previous(
     if largest_group <= rows_per_task:
         return rows.withColumn("previous", F.lag(row).over(Window.partitionBy(group).orderBy(order)))
 
-    sliced = _sorted_slices(rows, [*group, order])
+    sliced = sorted_slices(rows, [*group, order])
     handed_on = (
         sliced.groupBy(*group, "slice")
         .agg(F.max(row).alias("last"))
@@ -85,14 +85,14 @@ def with_previous(
     )
 
 
-def _sorted_slices(rows: DataFrame, order: list[str]) -> DataFrame:
+def sorted_slices(rows: DataFrame, order: list[str]) -> DataFrame:
     """Number evenly sized ranges of the sort order. Their bounds come from a sample, so they are fixed on disk."""
     ranged = rows.repartitionByRange(task_count(rows.sparkSession), *order)
     return materialize(ranged.withColumn("slice", F.spark_partition_id()))
 
 
 def _ranks_of_values(rows: DataFrame, group: list[str], column: str) -> DataFrame:
-    sliced = _sorted_slices(rows.groupBy(*group, column).agg(F.count("*").alias("ties")), [*group, column])
+    sliced = sorted_slices(rows.groupBy(*group, column).agg(F.count("*").alias("ties")), [*group, column])
     earlier = F.sum("size").over(Window.partitionBy(group).orderBy("slice")) - F.col("size")
     offsets = sliced.groupBy(*group, "slice").agg(F.sum("ties").alias("size")).withColumn("earlier", earlier)
     last = F.col("earlier") + F.sum("ties").over(Window.partitionBy(*group, "slice").orderBy(column))

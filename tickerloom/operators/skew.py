@@ -9,6 +9,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tickerloom.columns import unused_name
 from tickerloom.runtime import task_count
 
 # Rows of one key that a task takes: when each meets one row, and when each meets a whole price history.
@@ -39,31 +40,53 @@ def lookup(
     They are dealt by a hash of the columns ``spread_by``, by default of all.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    on, spark = list(on), rows.sparkSession
-    found = _frequent_keys(rows if keys is None else keys, on, rows_per_task)
-    if not found:
+    frequent = _frequent_keys(rows if keys is None else keys, list(on), rows_per_task)
+    return _salted_join(rows, table, list(on), how, frequent, rows_per_task, spread_by)
+
+
+def counted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], count: str) -> DataFrame:
+    """An inner ``lookup`` in a stored table whose column ``count`` says how many of the rows have each key."""
+    frequent = _largest(table.select(*on, count), ROWS_PER_TASK)
+    return _salted_join(rows, table, list(on), "inner", frequent, ROWS_PER_TASK, ())
+
+
+def _salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: list[str],
+    how: str,
+    frequent: list[Row],
+    rows_per_task: int,
+    spread_by: Sequence[str],
+) -> DataFrame:
+    if not frequent:
         return rows.join(table, on, how)
 
+    spark, salt, n_salts = rows.sparkSession, unused_name(), unused_name()
     tasks = task_count(spark)
-    salts = [(*key, min(math.ceil(n_rows / rows_per_task), _SALTS_PER_TASK * tasks)) for *key, n_rows in found]
-    hot = F.broadcast(spark.createDataFrame(salts, rows.select(*on, F.lit(1).alias("_copies")).schema))
-    copies = F.coalesce("_copies", F.lit(1))
-    dealt = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.hash(*(spread_by or rows.columns)), copies))
-    copied = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    salts = [(*key, min(math.ceil(n_rows / rows_per_task), _SALTS_PER_TASK * tasks)) for *key, n_rows in frequent]
+    hot = F.broadcast(spark.createDataFrame(salts, rows.select(*on, F.lit(1).alias(n_salts)).schema))
+    copies = F.coalesce(n_salts, F.lit(1))
+    dealt = rows.join(hot, on, "left").withColumn(salt, F.pmod(F.hash(*(spread_by or rows.columns)), copies))
+    copied = table.join(hot, on, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), copies - 1)))
     # Without this shuffle the copies would stay in one task whenever Spark broadcasts the other side.
-    copied = copied.drop("_copies").repartition(tasks, *on, "_salt")
-    return dealt.drop("_copies").join(copied, [*on, "_salt"], how).drop("_salt")
+    copied = copied.drop(n_salts).repartition(tasks, *on, salt)
+    return dealt.drop(n_salts).join(copied, [*on, salt], how).drop(salt)
 
 
 def _frequent_keys(rows: DataFrame, on: list[str], more_than: int) -> list[Row]:
     """The keys with more than so many rows, each followed by its count. A DataFrame's keys are counted only once."""
     known, floor = _KEY_COUNTS.setdefault(rows, {}), min(more_than, HISTORIES_PER_TASK)
     if (floor, *on) not in known:
-        counts = rows.groupBy(on).agg(F.count("*").alias("_rows")).where(F.col("_rows") > floor)
-        known[floor, *on] = counts.orderBy(F.desc("_rows")).limit(_SALTED_KEYS).collect()
+        known[floor, *on] = _largest(rows.groupBy(on).agg(F.count("*").alias(unused_name())), floor)
     return [key for key in known[floor, *on] if key[-1] > more_than]
 
 
+def _largest(counts: DataFrame, more_than: int) -> list[Row]:
+    count = F.col(counts.columns[-1])
+    return counts.where(count > more_than).orderBy(count.desc()).limit(_SALTED_KEYS).collect()
+
+
 def broadcast_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, max_rows: int) -> DataFrame:
     """Join without moving ``rows`` if the narrow ``table`` has at most ``max_rows``; otherwise as ``lookup``."""
     if table.limit(max_rows + 1).count() <= max_rows:
