@@ -14,6 +14,7 @@ DOCUMENT = pa.schema(dict(doc_id=_ID, text=_TEXT, lang=_TEXT, source=_TEXT, n_ch
 LABEL = pa.schema(dict(doc_id=_ID, quality=pa.int32(), toxic=pa.int32()))
 PAGE = pa.schema(dict(page_id=_ID, url=_TEXT, html=_TEXT))
 EMBEDDING = pa.schema(dict(vec_id=_ID, embedding=pa.list_(pa.float32())))
+CONVERSATION = pa.schema(dict(conv_id=_ID, turn=_ID, role=_TEXT, text=_TEXT))
 
 SYLLABLES = ["ba", "de", "fa", "ge", "ha", "je", "ka", "le", "na", "ve", "wa", "ze"]
 VOCABULARY = ["".join(parts) for size in (1, 2, 3) for parts in itertools.product(SYLLABLES, repeat=size)]
@@ -21,7 +22,8 @@ _WEIGHTS = list(itertools.accumulate(1 / rank for rank in range(1, len(VOCABULAR
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = """key row digest content label score kept n_tokens topic ids decoded count first repeated band signature
-    site host rule vector pivot original word example a.b""".split()
+    site host rule vector pivot original word example id part prefix sketch set_id values piece rows seen conversation
+    _salt _copies a.b""".split()
 
 ODD_TEXTS = [
     None,
@@ -79,9 +81,9 @@ def odd_texts():
     return [*ODD_TEXTS, *plain, *plain[:4], *near, prose(99, 30_000), "xy" * 10_000]
 
 
-def write_corpus(folder, docs=(), labels=(), pages=(), embeddings=(), change=lambda rows: rows):
-    """Store the four tables, each given as rows or as an Arrow table."""
-    kinds = dict(documents=DOCUMENT, labels=LABEL, pages=PAGE, embeddings=EMBEDDING)
-    for name, rows in zip(kinds, (docs, labels, pages, embeddings)):
+def write_corpus(folder, docs=(), labels=(), pages=(), embeddings=(), conversations=(), change=lambda rows: rows):
+    """Store the five tables, each given as rows or as an Arrow table."""
+    kinds = dict(documents=DOCUMENT, labels=LABEL, pages=PAGE, embeddings=EMBEDDING, conversations=CONVERSATION)
+    for name, rows in zip(kinds, (docs, labels, pages, embeddings, conversations)):
         write_tables(folder, **{name: change(rows if isinstance(rows, pa.Table) else table(rows, kinds[name]))})
     return str(folder)

@@ -12,6 +12,7 @@ from tickerloom.sources.tables import Table
 
 PER_DOCUMENT = [
     queries.jaccard_classes,
+    queries.minhash_classes,
     queries.source_mixture,
     queries.bpe_round_trip,
     queries.language_model_scores,
@@ -27,6 +28,8 @@ MAY_BE_NULL = {"doc_id", "component_id", "representative_id", "source", "lang",
     ("job", "statement"),
     [
         (queries.jaccard_classes, "jaccard_classes"),
+        (queries.minhash_classes, "minhash_classes"),
+        (queries.filter_interactions, "filter_interactions"),
         (queries.language_model_scores, "word_count_scores"),
         (queries.nearest_embeddings, "nearest_embeddings"),
         (queries.quality_rule_verdicts, "base_quality_counts"),

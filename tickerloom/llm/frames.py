@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickerloom.columns import unused_name
 from tickerloom.operators.arrow import Columns, as_table
 from tickerloom.runtime import materialize
 
 # The most document keys that are broadcast; beyond it, the documents are shuffled to their keys.
 BROADCAST_KEYS = 500_000
+WORD = r"[^\x20\x09-\x0D]+"
 
 # The bitmap of more keys than that has 8 bits for each, in at most this many 64-bit words.
 _KEYS_PER_WORD, _MOST_WORDS = 8, 2**21
@@ -56,11 +57,6 @@ def summarize(rows: DataFrame, routine: Callable[..., Columns], schema: str) ->
     return in_small_batches(rows).mapInArrow(run, schema)
 
 
-def unused_name() -> str:
-    """A column name that no input has."""
-    return f"_{uuid4().hex}"
-
-
 def translated(value: Column, table: Mapping, default: object) -> Column:
     """``table[value]`` for a table that is small enough to be part of the plan."""
     if not table:

@@ -9,7 +9,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.llm import bpe, jaccard, language_model, mixing, pivot_search, quality_rules, toxicity
+from tickerloom.llm import (
+    bpe,
+    filter_audit,
+    frames,
+    jaccard,
+    language_model,
+    minhash,
+    mixing,
+    pivot_search,
+    quality_rules,
+    toxicity,
+)
+from tickerloom.llm.conversations import Repair
+from tickerloom.llm.filter_audit import Filter
 from tickerloom.llm.quality_classifier import fit_quality, with_quality
 from tickerloom.llm.token_counts import count_tokens
 from tickerloom.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -129,11 +142,45 @@ def quality_rule_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality_rules.with_rule_verdicts(documents, quality_rules.fit_references(documents)).drop("text", "lang")
 
 
+def minhash_classes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, linked at 85% of 3-word shingles, and whether it is the one kept."""
+    documents = read_table(spark, input_dir, "documents")
+    return minhash.duplicate_classes(documents, minhash.MinHash(width=3, threshold=0.85))
+
+
+def filter_interactions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per source, what five cleaning filters remove at each step of each order. Failing ids go to ``output_dir``."""
+    text = frames.whole_text()
+    words = F.regexp_extract_all(text, F.lit(frames.WORD), 0)
+    filters = [
+        Filter("A", F.size(words) < 200),
+        Filter("B", F.size(F.array_distinct(words)) < F.size(words) / 2),
+        Filter("C", F.regexp_count(text, F.lit("[A-Z]")).cast("bigint") * 50 > F.length(text)),
+        Filter("D", text.rlike("[#$%&*|]")),
+        filter_audit.copy_filter("E", text),
+    ]
+    documents, labels = read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "labels")
+    relations = filter_audit.store_failures(documents, filters, F.col("source"), output_dir)
+    labelled = {"good": labels.where("quality = 1"), "toxic": labels.where("toxic = 1")}
+    return filter_audit.audit_orders(relations, labelled)
+
+
+def repaired_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The turns of all conversations after the cheapest edits that make user and assistant alternate."""
+    return Repair(read_table(spark, input_dir, "conversations")).turns()
+
+
+def conversation_faults(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each conversation's gaps and faulty turns, with the cost, the edits and the digest of its repair."""
+    return Repair(read_table(spark, input_dir, "conversations")).report()
+
+
 JOBS = {
     job.__name__: job
     for job in (
         *(quality_scores, quality_rule_verdicts, toxicity_scores, url_verdicts, jaccard_classes),
         *(source_mixture, token_counts, bpe_round_trip, language_model_scores, nearest_embeddings),
+        *(minhash_classes, filter_interactions, repaired_conversations, conversation_faults),
     )
 }
 
