@@ -52,13 +52,13 @@ def test_a_late_bar_can_take_a_symbol_out_of_the_snapshot(spark, tmp_path):
     assert stream_indicators(spark, folder, tmp_path / "out").isEmpty()
 
 
-def test_a_batch_of_one_symbol_filters_every_scan_of_the_history(spark, odd_dir, tmp_path):
+def test_a_new_bar_of_one_symbol_filters_every_scan_of_the_history(spark, odd_dir, tmp_path):
     folder = write_tables(tmp_path / "in", stock_prices=read_table(odd_dir, "stock_prices"))
     stream_indicators(spark, folder, tmp_path / "out")
-    write_tables(folder, stock_prices=price_rows("TWIN", [1.0], load=0))
+    write_tables(folder, stock_prices=price_rows("TWIN", [1.0], ["2030-01-02"]))
     with recorded_plans() as plans:
         stream_indicators(spark, folder, tmp_path / "out")
-    scans = re.findall(r"live_indicator_bars/\d+_replace.*\n(.*)", "\n".join(sum(plans.values(), [])))
+    scans = re.findall(r"live_indicator_bars/\d+_snapshot.*\n(.*)", "\n".join(sum(plans.values(), [])))
     assert len(scans) >= 2 and all("EqualTo(symbol,TWIN)" in filters for filters in scans)
 
 
@@ -68,9 +68,8 @@ def test_collected_prices_reach_the_stream_once_and_unfinished_writes_never(spar
     before = JOBS["stream_bar_upserts"](spark, folder, output).count()
     JOBS["collect_prices"](spark, folder, folder)
     JOBS["compact_prices"](spark, folder, folder)
-    unfinished = read_input(spark, odd_dir, "stock_prices").replace("AAA", "HALF").write
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unfinished.parquet(commits.next_folder(spark, f"{folder}/stock_prices", "append"))
+    with patch.object(commits, "rename", side_effect=OSError), pytest.raises(OSError):
+        Table(spark, folder, "stock_prices").append(read_input(spark, odd_dir, "stock_prices").replace("AAA", "X"), "x")
 
     wanted, streamed = JOBS["dedup_bars"](spark, folder), JOBS["stream_bar_upserts"](spark, folder, output)
     assert_same(streamed.select(wanted.columns), wanted)
@@ -81,10 +80,12 @@ def test_collected_prices_reach_the_stream_once_and_unfinished_writes_never(spar
 def test_appended_replies_reach_the_stream(spark, odd_dir, tmp_path, name):
     folder = write_tables(tmp_path, **{table: read_table(odd_dir, table) for table in ("headlines", "holdings")})
     replies = read_input(spark, odd_dir, "sentiment_replies")
-    # The first append is stopped after its commit, before it can tell the streams.
-    with patch.object(commits, "announce", side_effect=OSError), pytest.raises(OSError):
-        Table(spark, folder, "sentiment_replies").append(replies.where("reply_id % 2 = 0"), "even")
-    Table(spark, folder, "sentiment_replies").append(replies.where("reply_id % 2 = 1"), "odd")
+    table, halves = Table(spark, folder, "sentiment_replies"), [replies.where(f"reply_id % 2 = {n}") for n in (0, 1)]
+    # The first append is stopped when its files are written but not yet in place, and is then repeated.
+    with patch.object(commits, "rename", side_effect=OSError), pytest.raises(OSError):
+        table.append(halves[0], "even")
+    table.append(halves[0], "even")
+    table.append(halves[1], "odd")
     assert_same(JOBS[name](spark, folder), expected(odd_dir, name))
 
 

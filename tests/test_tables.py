@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,7 +8,6 @@ from pyspark.sql import functions as F
 from tests.helpers import arrow_table, price_rows, write_tables
 from tickerloom.operators.arrow import small_frame
 from tickerloom.plans.prices import scan_prices
-from tickerloom.sources import tables
 from tickerloom.sources.folders import fingerprint, read_input
 from tickerloom.sources.tables import Table
 
@@ -48,48 +48,38 @@ def test_a_label_is_appended_once(spark, tmp_path, rows):
     assert len(table.live_paths()) == 1 and table.labels()[-1] == "second_try"
 
 
-@pytest.mark.parametrize("order", [None, "key"])
-def test_small_appends_are_merged_in_tiers_and_announced_once(spark, tmp_path, rows, monkeypatch, order):
-    monkeypatch.setattr(tables, "_PIECES_PER_MERGE", 3)
-    labels, n_pieces = [f"batch{step:02d}" for step in range(11)], []
-    for label in labels:
-        table = Table(spark, tmp_path, "t", order=order)
-        table.append(rows((label, 1), (label, 1)), label)
-        n_pieces.append(len(table.live_paths()))
-    table.append(rows(("again", 1)), labels[0])
-    assert n_pieces == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
-    assert content(table) == [(label, 1) for label in sorted(2 * labels)]
-    assert table.labels() == labels and table.only_grows()
-    assert len(list((tmp_path / "t" / "notices").glob("[0-9]*"))) == len(labels)
-
-
-def test_large_appends_stay_as_they_are_and_a_merge_keeps_all_columns(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(tables, "_PIECES_PER_MERGE", 2)
+def test_a_failed_append_is_never_visible_and_can_be_repeated(spark, tmp_path, rows):
     table = Table(spark, tmp_path, "t")
-    with monkeypatch.context() as limited:
-        limited.setattr(tables, "_MAX_MERGED_BYTES", 100)
-        table.append(rows(("a", 1)), "a")
-        table.append(rows(("b", 1)), "b")
-        table.append(rows(("c", 1)).withColumn("note", F.lit("kept")), "c")
-    before = table.live_paths()
-    table.append(rows(("d", 1)), "d")
-    assert len(before) == 3 and [path in before for path in table.live_paths()] == [True, False, False]
-    assert dict(table.read("key string", "note string").collect()) == {"a": None, "b": None, "c": "kept", "d": None}
-
-
-@pytest.mark.parametrize("rewrites", [True, False])
-def test_upserts_replace_whole_keys_and_do_not_pile_up(spark, tmp_path, rows, monkeypatch, rewrites):
-    monkeypatch.setattr(tables, "_MAX_PENDING_SHARE", 0 if rewrites else 100)
-    table = Table(spark, tmp_path, "t", keys=["key"])
+    with pytest.raises(Exception, match="lost"):
+        table.append(rows(("a", 1)).repartition(2).withColumn("value", F.raise_error("lost").cast("int")), "load")
+    assert not table.exists()
+    table.append(rows(("a", 1)), "load")
+    table.append(rows(("b", 1)).withColumn("note", F.lit("kept")), "wider")
+    assert dict(table.read("key string", "note string").collect()) == {"a": None, "b": "kept"}
+
+
+@pytest.mark.parametrize("order", [None, "key"])
+def test_upserts_replace_whole_keys_and_leave_plain_parquet(spark, tmp_path, rows, order):
+    table = Table(spark, tmp_path, "t", ["key"], order)
     table.upsert(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)), "start")
-    first = table.live_paths()[0]
-    table.upsert(rows(("a", 6), (None, 7)), "change", clearing=rows(("a", 0), ("b", 0)))
+    table.upsert(rows(("a", 6)), "change", clearing=rows(("a", 0), ("b", 0)))
+    table.upsert(rows((None, 7)), "unnamed")
     assert content(table) == [("a", 6), ("c", 4), (None, 7)]
-    for step in range(9):
+    for step in [0, 1, 2, 1]:
         table.upsert(rows(("b", step)), f"step{step}")
-        assert content(table) == [("a", 6), ("b", step), ("c", 4), (None, 7)]
-    assert len(table.live_paths()) < 4 and (first not in table.live_paths()) == rewrites
-    assert content(Table(spark, tmp_path, "t")) == content(table)
+    table.upsert(rows(), "nothing")
+    table.upsert(rows(), "clear", clearing=rows(("c", 0)))
+    assert content(Table(spark, tmp_path, "t")) == [("a", 6), ("b", 2), (None, 7)]
+    (snapshot,) = table.live_paths()
+    assert sorted((tuple(row.values()) for row in pq.read_table(snapshot).to_pylist()), key=str) == content(table)
+
+
+def test_new_days_are_appended_and_only_a_correction_copies_the_table(spark, tmp_path):
+    table, n_folders = Table(spark, tmp_path, "t", ["date"], order="date"), []
+    for step, day in enumerate([1, 3, 2, 3]):
+        table.upsert(small_frame(spark, [(date(2024, 1, day), step)], "date date, value int"), f"step{step}")
+        n_folders.append(len(table.live_paths()))
+    assert n_folders == [1, 2, 3, 1] and [value for _, value in content(table)] == [0, 2, 3]
 
 
 def test_commits_extend_a_plain_parquet_table(spark, tmp_path):

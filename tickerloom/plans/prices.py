@@ -38,7 +38,7 @@ def compact_prices(spark: SparkSession, input_dir: str, output_dir: str | None =
     source = Table(spark, input_dir, "stock_prices")
     target = Output(spark, output_dir).table("stock_prices", BAR_KEY, order="symbol")
     compacted = bars.without_copies(source.read(SCHEMAS["stock_prices"], optional="n_copies bigint"))
-    return target.rewrite(compacted) if target.path == source.path else target.replace(compacted)
+    return target.compact(compacted) if target.path == source.path else target.replace(compacted)
 
 
 def price_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:

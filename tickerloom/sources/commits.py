@@ -1,22 +1,18 @@
 """All-or-nothing writes on any file system that Spark can reach.
 
 Every write goes to a new numbered folder, and counts only once its ``_SUCCESS`` marker exists. A job
-that stops halfway leaves a folder that readers ignore. No data is renamed, overwritten or deleted, so
-this also holds on object stores. One job at a time may write under a given path.
+that stops halfway leaves a folder that readers ignore. Nothing is overwritten or deleted. One job at a
+time may write under a given path.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import closing
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-# The folder, beside the commits, that holds a notice of each finished one for streams to follow.
-NOTICES = "notices"
-
 _MARKER = "_SUCCESS"
 
 
@@ -35,12 +31,6 @@ def file_statuses(spark: SparkSession, pattern: str) -> list:
     return list(file_system.globStatus(path) or [])
 
 
-def size(spark: SparkSession, locations: list[str]) -> int:
-    """The bytes in the given files and folders."""
-    resolved = (_resolve(spark, location) for location in locations)
-    return sum(file_system.getContentSummary(path).getLength() for file_system, path in resolved)
-
-
 def make_folder(spark: SparkSession, location: str) -> str:
     """Create a folder unless it exists, and return its full URI."""
     file_system, path = _resolve(spark, location)
@@ -73,21 +63,22 @@ def next_folder(spark: SparkSession, path: str, kind: str, label: str = "", know
     return f"{path}/{number:08d}_{kind}_{uuid4().hex[:8]}_{label}"
 
 
+def pattern(kind: str) -> str:
+    """A glob pattern for the names of all folders of one kind."""
+    return f"????????_{kind}_*"
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Commit a folder whose writer does not leave a marker of its own."""
     file_system, marker = _resolve(spark, f"{folder}/{_MARKER}")
     file_system.create(marker, False).close()
 
 
-def announce(spark: SparkSession, folder: str) -> None:
-    """Leave a notice of a finished write, unless there is one. It holds the write's name, and appears whole."""
-    path, _, name = folder.rpartition("/")
-    file_system, notice = _resolve(spark, f"{path}/{NOTICES}/{name}")
-    if not file_system.exists(notice):
-        draft = _resolve(spark, f"{path}/{NOTICES}/.{uuid4().hex}")[1]
-        with closing(file_system.create(draft, False)) as stream:
-            stream.writeBytes(name)
-        file_system.rename(draft, notice)
+def rename(spark: SparkSession, draft: str, folder: str) -> None:
+    """Give a folder that was just written its final name."""
+    file_system, path = _resolve(spark, draft)
+    if not file_system.rename(path, _resolve(spark, folder)[1]):
+        raise OSError(f"Could not rename {draft} to {folder}")
 
 
 def _resolve(spark: SparkSession, location: str):

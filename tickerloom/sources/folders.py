@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 from uuid import uuid4
 
@@ -17,15 +18,13 @@ from tickerloom.runtime import shared_folder
 from tickerloom.sources import commits
 from tickerloom.sources.database import PriceDatabase
 from tickerloom.sources.schemas import SCHEMAS
-from tickerloom.sources.tables import Table
+from tickerloom.sources.tables import APPEND, Table
 
 # Takes a table's name and a function that builds its rows, and returns the stored table.
 Stage = Callable[[str, Callable[[], DataFrame]], DataFrame]
 # A list of symbols, a table with a ``symbol`` column, or None for all.
 Symbols = Sequence[str] | DataFrame | None
 
-_APPEND = "_append"
-
 
 def read_input(spark: SparkSession, folder: str, name: str, symbols: Symbols = None) -> DataFrame:
     """Read an input table against its declared schema; one that is absent or lacks a column is an error.
@@ -49,28 +48,14 @@ def symbol_table(spark: SparkSession, symbols: Symbols) -> DataFrame | None:
 
 
 def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """Follow a table: the Parquet files that appear at ``folder/name.parquet``, and the appends that jobs finish.
-
-    An append comes as a single row that names it. Pass each batch to ``with_appended_rows``.
-    """
+    """Follow a table: the Parquet files that appear at ``folder/name.parquet``, and the appends that jobs finish."""
     table = Table(spark, folder, name)
     if not table.exists():
         raise FileNotFoundError(f"No table at {table.path} or {table.path}.parquet")
     if not table.only_grows():
         raise ValueError(f"Rows of the table at {table.path} were changed or removed, which a stream cannot follow")
-    # As patterns, the paths may name a single file, or nothing yet.
-    limit = {"maxFilesPerTrigger": files_per_batch}
-    plain = spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(f"{folder}/{{{name}.parquet}}")
-    notices = spark.readStream.options(**limit).text(f"{table.path}/{{{commits.NOTICES}}}")
-    appends = notices.select(F.concat(F.lit(f"{table.path}/"), "value").alias(_APPEND))
-    return plain.unionByName(appends, allowMissingColumns=True)
-
-
-def with_appended_rows(batch: DataFrame) -> DataFrame:
-    """A batch of ``stream_input`` with the rows of the appends that it names. The batch's size bounds their number."""
-    named, plain = F.col(_APPEND).isNotNull(), batch.where(F.col(_APPEND).isNull()).drop(_APPEND)
-    paths = [row[_APPEND] for row in batch.where(named).select(_APPEND).collect()]
-    return plain.union(batch.sparkSession.read.schema(plain.schema).parquet(*paths)) if paths else plain
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder}/{{{name}.parquet,{name}/{commits.pattern(APPEND)}}}")
 
 
 def fingerprint(spark: SparkSession, folder: str, names: Sequence[str], *parameters: object) -> str:
@@ -115,15 +100,25 @@ class Output:
         """A function that stores the steps of a job under ``label``, and reuses those that are stored already."""
         return lambda name, build: self.table(prefix + name).ensure(label, build)
 
-    def save_model(self, name: str, model: PipelineModel) -> None:
-        """Store a new version of an MLlib model."""
+    @contextmanager
+    def new_version(self, name: str) -> Iterator[str]:
+        """A new folder for a model, which becomes its latest version if the block ends without an error."""
         folder = commits.next_folder(self.spark, f"{self.path}/{name}", "model")
-        model.save(folder)
+        yield folder
         commits.mark_finished(self.spark, folder)
 
-    def load_model(self, name: str) -> PipelineModel:
-        """The newest completely stored version of an MLlib model."""
+    def latest_version(self, name: str) -> str:
+        """The folder of the newest completely stored version of a model."""
         versions = commits.finished(self.spark, f"{self.path}/{name}")
         if not versions:
             raise FileNotFoundError(f"No model at {self.path}/{name}")
-        return PipelineModel.load(versions[-1].path)
+        return versions[-1].path
+
+    def save_model(self, name: str, model: PipelineModel) -> None:
+        """Store a new version of an MLlib model."""
+        with self.new_version(name) as folder:
+            model.save(folder)
+
+    def load_model(self, name: str) -> PipelineModel:
+        """The latest version of an MLlib model."""
+        return PipelineModel.load(self.latest_version(name))

@@ -3,38 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerloom.runtime import ROW_GROUP_BYTES
+from tickerloom.columns import unused_name
+from tickerloom.runtime import ROW_GROUP_BYTES, materialize
 from tickerloom.sources import commits
 
-# Kinds of commit. A rewrite is a replacement that brings nothing new, and a fold an upsert with all earlier ones.
-# A merge stands for the last ``_PIECES_PER_MERGE`` pieces before it, so that number is part of the stored layout.
-_REPLACE = "replace"
-_REWRITE = "rewrite"
-_APPEND = "append"
-_MERGE = "merge"
-_UPSERT = "upsert"
-_FOLD = "fold"
-_PIECES_PER_MERGE = 8
-_MAX_MERGED_BYTES = 2**30
-_MAX_PENDING_UPSERTS = 8
-_MAX_PENDING_SHARE = 0.25
+# A folder holds rows to add, or the whole table. A compacted table has the same content as the one before it.
+APPEND, _SNAPSHOT, _COMPACTED = "append", "snapshot", "compacted"
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "parquet.block.size": ROW_GROUP_BYTES}
 
 
 class Table:
-    """The table ``name`` in ``folder``: the plain Parquet at ``name.parquet``, if any, plus the commits in ``name/``.
+    """The table ``name`` in ``folder``: its last snapshot, at first ``name.parquet``, and the appends since then.
 
-    An upsert stores only the changed rows, which readers lay over the older ones by ``keys``. Pending
-    upserts are folded into one now and then; the whole table is rewritten only once they are a good
-    share of it. Small appends are merged in tiers, so a reader opens few folders however many batches there
-    were. Files are sorted by ``order``, and those of a whole table or a merge hold ranges of it, so that filters
-    on it skip most of the data.
+    Each of those is a folder of plain Parquet, so any tool can read ``live_paths()`` as they are. Files are sorted
+    by ``order``, and those of a replaced or compacted table hold ranges of it, so that filters on it skip most data.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, keys: Sequence[str] = (), order: str | None = None):
@@ -51,13 +39,22 @@ class Table:
         return bool(self.live_paths())
 
     def labels(self) -> list[str]:
-        """The labels of all finished writes that a job asked for, oldest first."""
-        return [commit.label for commit in self._commits() if commit.kind != _MERGE]
+        """The labels of all finished writes, oldest first."""
+        return [commit.label for commit in self._commits()]
 
     def live_paths(self) -> list[str]:
-        """The files and folders that make up the table now. A retention job may delete any others."""
-        base, pending = self._layers()
-        return [*base, *pending]
+        """The files and folders that make up the table now."""
+        paths = []
+        for commit in reversed(self._commits()):
+            paths.append(commit.path)
+            if commit.kind != APPEND:
+                return paths[::-1]
+        plain = f"{self.path}.parquet"
+        return [plain, *paths[::-1]] if commits.file_statuses(self.spark, plain) else paths[::-1]
+
+    def only_grows(self) -> bool:
+        """Whether no write has changed or removed rows, which a stream could not follow."""
+        return all(commit.kind != _SNAPSHOT for commit in self._commits())
 
     def read(self, required: str = "", optional: str = "") -> DataFrame:
         """The table as of now; later writes do not affect the result.
@@ -65,138 +62,86 @@ class Table:
         By default it has its own columns. Otherwise it must have the ``required`` ones, and the ``optional``
         ones are null in files that lack them.
         """
-        base, pending = self._layers()
-        if not base:
+        paths = self.live_paths()
+        if not paths:
             raise FileNotFoundError(f"No table at {self.path} or {self.path}.parquet")
-        self._schema = self._schema or self.spark.read.parquet(next(iter(base))).schema
+        self._schema = self._schema or self.spark.read.parquet(paths[0]).schema
         schema = StructType.fromDDL(required) if required else self._schema
         missing = [name for name in schema.names if name not in self._schema.names]
         if missing:
             raise ValueError(f"The table at {self.path} lacks the columns {missing}")
-        rows = self.spark.read.schema(f"{schema.toDDL()}, {optional}" if optional else schema).parquet(*base)
-        return _overlay(rows, _folded(self._changes(pending))) if pending else rows
+        return self.spark.read.schema(f"{schema.toDDL()}, {optional}" if optional else schema).parquet(*paths)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        self._write(rows, _REPLACE, label)
-        return self.read()
-
-    def rewrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the table by ``rows`` that say the same. The last label, which a restart looks for, is kept."""
-        self._write(rows, _REWRITE, "".join(self.labels()[-1:]))
+        self._write(self._in_ranges(rows), _SNAPSHOT, label)
         return self.read()
 
     def ensure(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table if its last write has this label; otherwise replace it by ``build()`` first."""
         return self.read() if self.labels()[-1:] == [label] else self.replace(build(), label)
 
+    def compact(self, rows: DataFrame | None = None) -> DataFrame:
+        """Rewrite the table as one folder, or as ``rows`` that say the same. The last label is kept for restarts."""
+        self._write(self._in_ranges(self.read() if rows is None else rows), _COMPACTED, "".join(self.labels()[-1:]))
+        return self.read()
+
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, creating the table if needed. Does nothing if ``label`` was written before."""
         if self.keys:
             raise ValueError(f"The table at {self.path} has keys; use upsert")
-        # The append before may have been stopped between its commit and its notice.
-        self._announce()
         if label not in self.labels():
-            self._merge_small_pieces()
-            self._write(rows, _APPEND, label)
-            self._announce()
-
-    def only_grows(self) -> bool:
-        """Whether no write has changed or removed rows, which a stream could not follow."""
-        return all(commit.kind in (_APPEND, _MERGE, _REWRITE) for commit in self._commits())
+            self._write(rows, APPEND, label)
 
     def upsert(self, rows: DataFrame, label: str, clearing: DataFrame | None = None) -> None:
         """Let ``rows`` replace all stored rows with their keys. Does nothing if ``label`` was written before.
 
-        The keys in ``clearing`` lose their stored rows even if ``rows`` has none for them.
+        The keys in ``clearing`` lose their stored rows even if ``rows`` has none for them. If all keys are new,
+        as with the bars of a new day, the rows are just appended. Otherwise the table is copied with the change.
         """
         if not self.keys:
             raise ValueError(f"The table at {self.path} needs keys for an upsert")
         if label in self.labels():
             return
-        # As one struct, a key with a null in it matches itself, and readers need not be told its columns.
-        key = F.struct(*self.keys).alias("_key")
-        change = rows.select("*", key, F.lit(False).alias("_removed"))
+        if not self.exists():
+            self.replace(rows, label)
+            return
+
+        rows, stored = materialize(rows), self.read()
+        touched = rows.select(self.keys)
         if clearing is not None:
-            change = change.unionByName(clearing.select(key, F.lit(True).alias("_removed")), allowMissingColumns=True)
-
-        base, pending = self._layers()
-        if not base:
-            self._write(rows, _REPLACE, label)
-        elif len(pending) < _MAX_PENDING_UPSERTS:
-            self._write(change, _UPSERT, label)
-        elif commits.size(self.spark, pending) < _MAX_PENDING_SHARE * commits.size(self.spark, list(base)):
-            self._write(_folded([*self._changes(pending), change]), _FOLD, label)
+            touched = touched.union(clearing.select(self.keys))
+        # As one struct, a key with a null in it matches itself.
+        key, other = F.struct(*self.keys), unused_name()
+        touched_keys, is_touched = touched.select(key.alias(other)).distinct(), key == F.col(other)
+        if self._within(stored, touched).join(touched_keys, is_touched, "left_semi").isEmpty():
+            self._write(rows.select(stored.columns), APPEND, label)
         else:
-            self._write(_overlay(self.read(), change), _REPLACE, label)
+            self._write(stored.join(touched_keys, is_touched, "left_anti").unionByName(rows), _SNAPSHOT, label)
+
+    def _within(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """At least the stored rows with these keys, by a filter on ``order`` that reaches the scan."""
+        if self.order not in self.keys:
+            return stored
+        order, kind = F.col(self.order), keys.schema[self.order].dataType
+        has_null, *ends = keys.agg(F.some(order.isNull()), *(f(order).cast("string") for f in (F.min, F.max))).first()
+        return stored if has_null else stored.where(order.between(*(F.lit(end).cast(kind) for end in ends)))
 
-    def compact(self) -> None:
-        """Rewrite the table as one commit."""
-        self.rewrite(self.read())
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(self.order, *self.keys) if self.order else rows
 
     def _commits(self) -> list[commits.Commit]:
         self._known = commits.finished(self.spark, self.path, self._known)
         return self._known
 
-    def _announce(self) -> None:
-        """Tell streams of the last finished append."""
-        for commit in [commit for commit in self._commits() if commit.kind == _APPEND][-1:]:
-            commits.announce(self.spark, commit.path)
-
-    def _merge_small_pieces(self) -> None:
-        """While the last pieces are small and of one tier, write them as one piece of the next."""
-        while True:
-            tiers = self._layers()[0]
-            last = list(tiers)[-_PIECES_PER_MERGE:]
-            is_due = len(last) == _PIECES_PER_MERGE and len({tiers[path] for path in last}) == 1
-            if not is_due or commits.size(self.spark, last) > _MAX_MERGED_BYTES:
-                return
-            self._write(self.spark.read.parquet(*last, mergeSchema=True), _MERGE, "")
-
-    def _layers(self) -> tuple[dict[str, int | None], list[str]]:
-        """The paths of the plain rows, and those of the upserts over them, oldest first.
-
-        Appended rows come with their tier: how often they were merged.
-        """
-        plain = f"{self.path}.parquet"
-        base = {plain: None} if commits.file_statuses(self.spark, plain) else {}
-        pending = []
-        for commit in self._commits():
-            if commit.kind in (_REPLACE, _REWRITE):
-                base, pending = {commit.path: None}, []
-            elif commit.kind == _APPEND:
-                base[commit.path] = 0
-            elif commit.kind == _MERGE:
-                base[commit.path] = 1 + max(base.popitem()[1] for _ in range(_PIECES_PER_MERGE))
-            elif commit.kind == _FOLD:
-                pending = [commit.path]
-            else:
-                pending.append(commit.path)
-        return base, pending
-
-    def _changes(self, paths: list[str]) -> list[DataFrame]:
-        reader = self.spark.read.schema(self.spark.read.parquet(paths[0]).schema)
-        return [reader.parquet(path) for path in paths]
-
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if self.order and kind in (_REPLACE, _REWRITE, _MERGE):
-            rows = rows.repartitionByRange(self.order, *self.keys)
-        ordered = rows.sortWithinPartitions(self.order) if self.order else rows
+        writer = (rows.sortWithinPartitions(self.order) if self.order else rows).write.options(**_WRITE_OPTIONS)
         folder = commits.next_folder(self.spark, self.path, kind, label, self._known)
-        ordered.write.options(**_WRITE_OPTIONS).parquet(folder)
-        self._schema = rows.drop("_key", "_removed").schema
-
-
-def _folded(changes: list[DataFrame]) -> DataFrame:
-    """Several upserts as one: each key keeps the rows of the last that names it."""
-    if len(changes) == 1:
-        return changes[0]
-    numbered = reduce(DataFrame.unionByName, (rows.withColumn("_step", F.lit(n)) for n, rows in enumerate(changes)))
-    last = numbered.groupBy("_key").agg(F.max("_step").alias("_step"))
-    return numbered.join(last, ["_key", "_step"], "left_semi").drop("_step")
-
-
-def _overlay(rows: DataFrame, change: DataFrame) -> DataFrame:
-    keys = change.schema["_key"].dataType.names
-    untouched = rows.join(change.select("_key").distinct(), F.struct(*keys) == F.col("_key"), "left_anti")
-    return untouched.unionByName(change.where(~F.col("_removed")).select(rows.columns))
+        if kind == APPEND:
+            # A stream takes files as they appear and heeds no marker, so an append gets its name once it is whole.
+            draft = f"{self.path}/draft-{uuid4().hex}"
+            writer.parquet(draft)
+            commits.rename(self.spark, draft, folder)
+        else:
+            writer.parquet(folder)
+        self._schema = rows.schema

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tickerloom.sources.folders import Output, with_appended_rows
+from tickerloom.sources.folders import Output
 from tickerloom.sources.tables import Table
 
 
@@ -34,7 +34,7 @@ def run(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
 
     def take(rows: DataFrame, number: int | str) -> None:
-        handle(with_appended_rows(rows), f"{result.name}-{number}")
+        handle(rows, f"{result.name}-{number}")
 
     query = (
         stream.writeStream.foreachBatch(take)

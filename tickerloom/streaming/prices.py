@@ -50,7 +50,7 @@ def stream_indicators(
     """Keep each symbol's latest indicators current in ``live_indicators`` as price rows stream in.
 
     A late bar moves every later exponential average, so a batch recomputes the symbols that it touches
-    from their whole history, which is kept by symbol in ``live_indicator_bars``. It reads no other symbol's.
+    from their whole history, which is kept by symbol in ``live_indicator_bars``.
     """
     output = Output(spark, output_dir)
     history = output.table("live_indicator_bars", BAR_KEY, order="symbol")
