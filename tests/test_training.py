@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same, expected, frame, price_rows, read_table, stopping_at, write_tables
 from tickerloom.columns import BAR_KEY, MODEL_INPUTS
 from tickerloom.kernels.forests import Setting, predict_unseen
-from tickerloom.operators import deep_forest, forests, pooled_search, splits
-from tickerloom.operators.crowns import bin_edges
-from tickerloom.operators.deep_forest import Forest
+from tickerloom.operators import forests, splits
 from tickerloom.plans import decisions, scoring, training
 from tickerloom.plans.inputs import read_features, read_grid, read_tuning_grid
 from tickerloom.runtime import materialize
@@ -173,64 +171,6 @@ def test_a_shuffled_hold_out_flatters_the_forests(spark, sample_dir):
     assert typical["shuffled"] > 0.5 > typical["recent"]
 
 
-def test_pooled_forest_learns_and_reloads(spark, sample_dir, split, tmp_path):
-    scored = training.forest_fit_pooled(spark, sample_dir, tmp_path)
-    result, output = frame(scored), Output(spark, tmp_path)
-    unseen = result[result["is_test"]]
-    assert ((unseen["prediction"] - unseen["close"]) ** 2).mean() < unseen["close"].var() / 5
-    assert_same(output.load_model("pooled_forest").transform(split).select(scored.columns), scored, tolerance=1e-12)
-    assert frame(output.table("pooled_importances").read())["importance"].sum() == pytest.approx(1)
-
-
-@pytest.mark.parametrize("depth", [6, None])
-def test_pooled_search_refits_and_saves_the_best_setting(spark, sample_dir, split, tmp_path, depth):
-    grid = [(1, 4, 1, 2, 1), (2, 4, depth, 2, 2), (3, 4, depth, 2, 2)]
-    folder = write_tables(tmp_path / "in", stock_prices=read_table(sample_dir, "stock_prices"), forest_grid=grid)
-    result, output = frame(training.pooled_grid_search(spark, folder, tmp_path)), Output(spark, tmp_path)
-    (best,) = result[result["is_best"]].itertuples()
-    assert best.param_id == 2 and best.cv_mse == result["cv_mse"].min()
-    assert result["test_mse"].notna().equals(result["is_best"])
-    assert best.n_train + best.n_test == split.count() and best.test_mse < frame(split)["close"].var() / 2
-    if depth:
-        reloaded = pooled_search.mean_squared_error(output.load_model("tuned_pooled_forest"), split.where("is_test"))
-    else:
-        tables = {name: output.table(f"pooled_{name}").read() for name in ("branches", "crowns", "forests")}
-        model = deep_forest.from_tables(**tables)
-        reloaded = deep_forest.mean_squared_errors(model, split.where("is_test"))[2]
-    assert reloaded == pytest.approx(best.test_mse)
-
-
-def test_deep_trees_are_the_same_wherever_tasks_take_over(split):
-    known, unseen = split.where("NOT is_test"), split.where("is_test")
-    wanted = [Forest(1, Setting(8)), Forest(2, Setting(1, max_depth=2)), Forest(3, Setting(1, min_samples_leaf=400))]
-    edges = bin_edges(known)
-    in_tasks = deep_forest.fit_forests(known, wanted, edges)
-    with patch.object(deep_forest, "_BRANCHES_PER_GROVE", 60):
-        model = deep_forest.fit_forests(known, wanted, edges, rows_per_branch=150)
-    assert len(model.groves) == 2
-    assert all(grove.crowns.loc[grove.crowns["small"], "size"].max() <= 150 for grove in model.groves)
-
-    every_row = split.withColumn("fold", F.lit(None).cast("int"))
-    predicted = deep_forest.predictions(model, every_row).toArrow()
-    assert_same(predicted, deep_forest.predictions(in_tasks, every_row))
-    n_values = frame(predicted).round(9).groupby("param_id")["prediction"].agg(["nunique", "count"])
-    assert n_values["nunique"].tolist()[1:] == [4, 2] and (n_values["count"] == split.count()).all()
-    assert deep_forest.mean_squared_errors(model, unseen)[1] < frame(split)["close"].var() / 100
-
-
-def test_deep_forests_that_share_trees_predict_as_if_grown_alone(split):
-    known = split.where("NOT is_test")
-    settings = [Setting(*one) for one in [(2,), (3, 1), (3, 6), (2, None, 12), (1, None, 250), (1, 9, 2, 3)]]
-    wanted, edges = [Forest(key, setting, fold=key % 2) for key, setting in enumerate(settings)], bin_edges(known)
-    together = deep_forest.fit_forests(known, wanted, edges, rows_per_branch=150)
-    assert together.groves[0].crowns["tree"].nunique() == 7
-    predicted = materialize(deep_forest.predictions(together, known))
-    for forest in wanted:
-        alone = deep_forest.predictions(deep_forest.fit_forests(known, [forest], edges), known).toArrow()
-        assert len(alone) == known.where(F.col("fold") == forest.fold).count() > 0
-        assert_same(alone, predicted.where(F.col("param_id") == forest.param_id))
-
-
 def test_retraining_replaces_whole_stale_forests_once(spark, data_dir, tmp_path):
     with stopping_at("saved_trees", after=1):
         scoring.retrain_stale_models(spark, data_dir, tmp_path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -14,8 +13,6 @@ SEED = 42
 
 # Trees times rows that are grown together: enough to hide Python's overhead, few enough to stay in cache.
 _SAMPLES_PER_BATCH = 80_000
-# The cumulative Poisson distribution with mean 1.
-_POISSON_STEPS = np.cumsum([1 / (math.e * math.factorial(draws)) for draws in range(16)])
 
 
 class Setting(NamedTuple):
@@ -57,12 +54,6 @@ def predict_unseen(
     return predictions
 
 
-def poisson_draws(hashes: np.ndarray, tree: int) -> np.ndarray:
-    """How often each row is in a tree's bootstrap sample, from the row's hash alone (Oza and Russell, 2001)."""
-    multiplier = np.random.SeedSequence([SEED, tree]).generate_state(1, np.uint64) | np.uint64(1)
-    return np.searchsorted(_POISSON_STEPS, (hashes.view(np.uint64) * multiplier) / 2.0**64)
-
-
 def _predict_with_shared_trees(
     x: np.ndarray, y: np.ndarray, seen: np.ndarray, asked: np.ndarray, settings: list[Setting]
 ) -> np.ndarray:

@@ -11,19 +11,10 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, MODEL_INPUTS
 from tickerloom.kernels.forests import Setting
-from tickerloom.operators import (
-    bars,
-    deep_forest,
-    forests,
-    indicators,
-    model_store,
-    pooled_forest,
-    pooled_search,
-    splits,
-)
+from tickerloom.operators import bars, forests, indicators, model_store, pooled_search, splits
 from tickerloom.operators.arrow import small_frame, spread
-from tickerloom.operators.crowns import bin_edges
 from tickerloom.operators.forests import DEFAULT_GRID, Grid
+from tickerloom.operators.pooled_forest import PooledForest, prepared
 from tickerloom.operators.skew import in_waves
 from tickerloom.plans.inputs import read_features, read_grid, read_tuning_grid
 from tickerloom.runtime import concurrently, materialize
@@ -168,7 +159,7 @@ def full_grid_search(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def forest_fit_pooled(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit one forest to the training rows of all symbols together, and score every row.
+    """Fit one forest of 100 trees of depth 10 to the training rows of all symbols together, and score every row.
 
     Writes the model ``pooled_forest`` and the tables ``pooled_importances`` and ``pooled_predictions``.
     """
@@ -178,37 +169,29 @@ def forest_fit_pooled(spark: SparkSession, input_dir: str, output_dir: str | Non
     if training.isEmpty():
         scored = split.withColumn("prediction", F.lit(None).cast("double"))
     else:
-        model = pooled_forest.fit_pooled(training)
-        output.save_model("pooled_forest", model)
-        output.publish("pooled_importances", pooled_forest.input_importances(spark, model))
-        scored = model.transform(split)
+        with output.new_version("pooled_forest") as folder:
+            forest = PooledForest.fit(*prepared(training), Setting(max_depth=10), folder)
+        output.publish("pooled_importances", forest.importances())
+        scored = forest.predict(split)
     return output.publish("pooled_predictions", scored.select(*_SCORED_ROW, "prediction"))
 
 
 def pooled_grid_search(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tune one market-wide forest by cross-validation, refit the best setting, and measure it on the held-out rows.
 
-    Writes ``pooled_scores``, and the refitted forest: as the model ``tuned_pooled_forest``, or if it is too deep
-    for MLlib, as the tables ``pooled_branches``, ``pooled_crowns`` and ``pooled_forests``.
+    Writes ``pooled_scores`` and the model ``tuned_pooled_forest``. Unlimited depth is 30, and split sizes are ignored.
     """
-    output = Output(spark, output_dir)
-    grid = read_grid(spark, input_dir)
+    output, grid = Output(spark, output_dir), read_grid(spark, input_dir)
     split = materialize(_split(spark, input_dir))
-    training = split.where(~F.col("is_test"))
-    held_out = split.where("is_test")
+    (training, bins), held_out = prepared(split.where(~F.col("is_test"))), split.where("is_test")
     n_train, n_test = training.count(), held_out.count()
 
     cv_mse, test_mse = pooled_search.cross_validate(training, grid), {}
     best = min(cv_mse, key=lambda param_id: (cv_mse[param_id], param_id), default=min(grid, default=None))
-    if grid and n_train and pooled_forest.is_bounded(grid[best]):
-        model = pooled_forest.fit_pooled(training, grid[best])
-        output.save_model("tuned_pooled_forest", model)
-        test_mse = {best: pooled_search.mean_squared_error(model, held_out)}
-    elif grid and n_train:
-        model = deep_forest.fit_forests(training, [deep_forest.Forest(best, grid[best])], bin_edges(training))
-        for name, rows in deep_forest.as_tables(model).items():
-            output.publish(f"pooled_{name}", rows)
-        test_mse = deep_forest.mean_squared_errors(model, held_out)
+    if grid and n_train:
+        with output.new_version("tuned_pooled_forest") as folder:
+            forest = PooledForest.fit(training, bins, grid[best], folder)
+        test_mse[best] = forest.predict(held_out).agg(pooled_search.mean_squared_error()).first()[0]
     scores = [(key, n_train, n_test, cv_mse.get(key), key == best, test_mse.get(key)) for key in grid]
     schema = "param_id bigint, n_train bigint, n_test bigint, cv_mse double, is_best boolean, test_mse double"
     return output.publish("pooled_scores", small_frame(spark, scores, schema))

@@ -76,8 +76,8 @@ def task_count(spark: SparkSession) -> int:
     return min(wanted, 2 * cores) if is_local(spark) else wanted
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+    """Run independent Spark actions side by side, by default all at once, and return their results in order."""
+    with ThreadPoolExecutor(at_once or len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
