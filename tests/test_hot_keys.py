@@ -104,6 +104,21 @@ def test_forests_scored_tree_by_tree(spark, odd_dir):
     assert_same(scored, expected(odd_dir, "score_saved_models"))
 
 
+@pytest.mark.parametrize("bytes_per_task", [0, 60])
+def test_digests_from_ordered_pieces(spark, data_dir, bytes_per_task):
+    found = headlines.daily_digests(read_input(spark, data_dir, "headlines"), bytes_per_task)
+    assert_same(found, expected(data_dir, "headline_digest"))
+
+
+def test_a_hot_day_of_market_wide_news_is_sorted_in_even_pieces(spark):
+    day = {"symbol": F.lit(None).cast("string"), "date": F.lit("2024-01-02").cast("date")}
+    news = spark.range(20_000).withColumns(day | {"headline_id": F.xxhash64("id"), "text": F.col("id").cast("string")})
+    sizes = [row.n_headlines for row in headlines.ordered_pieces(news).collect()]
+    assert len(sizes) == task_count(spark) and max(sizes) < 2 * min(sizes)
+    (digest,) = headlines.daily_digests(news.union(news), bytes_per_task=1_000).collect()
+    assert digest.request.split("\n")[1:] == [row.text for row in news.orderBy("headline_id").collect()]
+
+
 def test_sides_too_large_to_push_or_broadcast(spark, odd_dir):
     names = ("stock_prices", "watchlists", "lexicon")
     prices, watchlists, lexicon = (read_input(spark, odd_dir, name) for name in names)

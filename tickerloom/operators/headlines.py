@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY
 from tickerloom.functions.text import tone, words
+from tickerloom.operators.arrow import spread
+from tickerloom.operators.ordering import sorted_slices
 from tickerloom.operators.skew import BROADCAST_ROWS, broadcast_lookup
+from tickerloom.runtime import materialize
 
 # The instruction that opens every request for a sentiment summary.
 REQUEST_OPENING = "Analyze the following news headlines and provide a market sentiment summary:"
 
+# A day with more news than this is sorted by several tasks.
+_SORTED_BYTES_PER_TASK = 16 * 2**20
+
 
 def usable_headlines(headlines: DataFrame) -> DataFrame:
     """The dated headlines that have a text, without redeliveries."""
@@ -21,13 +27,36 @@ def usable_headlines(headlines: DataFrame) -> DataFrame:
 
 
 def digests(headlines: DataFrame, key: Sequence[str] = tuple(BAR_KEY)) -> DataFrame:
-    """Per key, one ``request`` that holds all the given headlines in the order of their ids.
+    """Per key, one ``request`` with all its headlines in the order of their ids. Each group must fit in a task."""
+    return headlines.groupBy(*key).agg(F.count("*").alias("n_headlines"), _request("headline_id"))
+
+
+def daily_digests(headlines: DataFrame, bytes_per_task: int = _SORTED_BYTES_PER_TASK) -> DataFrame:
+    """The ``digests`` of the usable ones among raw headlines, per symbol and day, however busy a day is.
 
-    A request is one string, so it is the one result here that is as large as its group.
+    A busy day is built from ``ordered_pieces``. Its request is one string, so one task still has to lay those
+    end to end, and Spark limits it to 2 GB. ``chat.summarize_days`` sends such a day in parts instead.
     """
-    texts = F.array_sort(F.collect_list(F.struct("headline_id", "text")))["text"]
-    request = F.concat_ws("\n", F.lit(REQUEST_OPENING), texts)
-    return headlines.groupBy(*key).agg(F.count("*").alias("n_headlines"), request.alias("request"))
+    # As a struct, the key of market-wide news matches itself.
+    keyed = headlines.withColumn("day", F.struct(*BAR_KEY))
+    sizes = keyed.groupBy("day").agg(F.sum(F.octet_length("text")).alias("n_bytes"))
+    busy_days = materialize(sizes.where(F.col("n_bytes") > bytes_per_task))
+    if busy_days.isEmpty():
+        return digests(usable_headlines(headlines.repartition(*BAR_KEY)))
+
+    busy = broadcast_lookup(keyed, busy_days, ["day"], "left_semi", BROADCAST_ROWS).drop("day")
+    quiet = broadcast_lookup(keyed, busy_days, ["day"], "left_anti", BROADCAST_ROWS).drop("day")
+    pieces = ordered_pieces(materialize(usable_headlines(busy)))
+    joined = pieces.groupBy(BAR_KEY).agg(F.sum("n_headlines").alias("n_headlines"), _request("slice"))
+    return digests(usable_headlines(quiet.repartition(*BAR_KEY))).union(joined)
+
+
+def ordered_pieces(headlines: DataFrame) -> DataFrame:
+    """Stored headlines cut into even ranges of their order: per symbol, day and ``slice``, their joined ``text``."""
+    key = [*BAR_KEY, "slice"]
+    sliced = sorted_slices(headlines.select(*BAR_KEY, "headline_id", "text"), [*BAR_KEY, "headline_id"])
+    text = F.concat_ws("\n", _texts_by("headline_id"))
+    return spread(sliced, key).groupBy(key).agg(F.count("*").alias("n_headlines"), text.alias("text"))
 
 
 def lexicon_scores(headlines: DataFrame, lexicon: DataFrame, max_broadcast: int = BROADCAST_ROWS) -> DataFrame:
@@ -53,3 +82,11 @@ def window_sums(parts: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("n_headlines", "score"))
     totals = parts.groupBy("symbol", "window_start").agg(*sums)
     return totals.withColumn("summary", tone(F.col("score")))
+
+
+def _texts_by(order: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(order, "text")))["text"]
+
+
+def _request(order: str) -> Column:
+    return F.concat_ws("\n", F.lit(REQUEST_OPENING), _texts_by(order)).alias("request")

@@ -17,7 +17,7 @@ from tickerloom.sources.folders import Output, read_input
 
 def headline_digest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each symbol's headlines of a day, gathered into one request for sentiment analysis."""
-    return headlines.digests(read_headlines(spark, input_dir))
+    return headlines.daily_digests(read_input(spark, input_dir, "headlines"))
 
 
 def headline_sentiment(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
