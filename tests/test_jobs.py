@@ -8,6 +8,7 @@ from tickerloom.plans import prices
 from tickerloom.plans.inputs import read_features
 from tickerloom.sources.tables import Table
 
+ON_A_DATABASE = ["forecast_database_prices", "database_features"]
 ROWS_WITHOUT_INPUT = {"feature_correlation": 169, "approx_load_coverage": 1}
 
 
@@ -16,7 +17,7 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("name", [name for name in cli.JOBS if name != "forecast_database_prices"])
+@pytest.mark.parametrize("name", [name for name in cli.JOBS if name not in ON_A_DATABASE])
 def test_empty_tables_are_no_error_and_no_plan_pairs_all_rows(job_result, empty_dir, name):
     plan, rows = job_result(name, empty_dir)
     assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))

@@ -49,7 +49,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for module in _MODULES
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-    if list(inspect.signature(job).parameters)[:2] == ["spark", "input_dir"]
+    if list(inspect.signature(job).parameters)[:2] in (["spark", "input_dir"], ["spark", "output_dir"])
 }
 
 _OPTIONS = {
@@ -72,7 +72,8 @@ def build_parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(job)
         parameters = inspect.signature(job).parameters
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("--input", dest="input_dir", required=True, help="folder of the input tables")
+        if "input_dir" in parameters:
+            command.add_argument("--input", dest="input_dir", required=True, help="folder of the input tables")
         command.add_argument("--output", dest="output_dir", required=True, help="folder for the job's tables")
         for option in _OPTIONS:
             if option in parameters:

@@ -1,38 +1,52 @@
-"""The price table in a relational database, over JDBC."""
+"""The price table in a relational database, over JDBC.
+
+The table may be one that this library filled, or any table with a symbol, a date, the four prices and a volume.
+Rows and symbol lists move between the executors and the database; the session only sends a few statements.
+"""
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import pairwise
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tickerloom.columns import PRICES
-from tickerloom.functions.values import finite
+from tickerloom.columns import BAR, ORIGIN, PRICES
+from tickerloom.functions.values import calendar_date, finite
 from tickerloom.operators.skew import BROADCAST_ROWS, broadcast_lookup
-from tickerloom.runtime import is_local, materialize
+from tickerloom.runtime import is_local, materialize, stored
+from tickerloom.sources.schemas import SCHEMAS
 
 SETTINGS_PREFIX = "spark.tickerloom.jdbc."
 
-_SYMBOLS_PER_QUERY = 500
 _TEXT_TYPE = "VARCHAR(1024)"
+# Types of text that a database can neither compare nor group.
+_LARGE_TEXT_TYPES = ("CLOB", "NCLOB", "LONG VARCHAR")
+# Some JDBC drivers hold a whole result in memory unless they are told otherwise.
+_ROWS_PER_FETCH = 10_000
 
 
 @dataclass(frozen=True)
 class PriceDatabase:
-    """Where the price table is, and how many connections the database may be given at once."""
+    """Where the price table is, and how many connections the database may be given at once.
+
+    Appends and reads of listed symbols create a table for as long as they run, in ``scratch_schema`` if that is set.
+    """
 
     url: str = field(repr=False)
     table: str = "stock_prices"
     connections: int = 8
     properties: dict[str, str] = field(default_factory=dict, repr=False)
+    scratch_schema: str | None = None
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> PriceDatabase:
-        """Read ``spark.tickerloom.jdbc.`` ``url``, ``table``, ``connections``, ``user``, ``password`` and ``driver``.
+        """Read the fields, and ``user``, ``password`` and ``driver``, from the settings ``spark.tickerloom.jdbc.*``.
 
         A local session without a URL gets a new in-memory Derby database. It lives inside the Spark
         process, where no other process can see it, so a cluster must name a real one.
@@ -46,6 +60,7 @@ class PriceDatabase:
             table=setting("table") or cls.table,
             connections=int(setting("connections") or cls.connections),
             properties={name: setting(name) for name in ("user", "password", "driver") if setting(name)},
+            scratch_schema=setting("scratch_schema"),
         )
 
     @classmethod
@@ -57,72 +72,109 @@ class PriceDatabase:
     def append(self, prices: DataFrame) -> None:
         """Add price rows, all or none, creating the table if it is absent. Prices that are not finite become null.
 
-        A task that is lost just after its commit is run again. So tasks write to a staging table, in
-        which a row's number tells such repeats from real ones, and one statement moves the rows over.
+        An existing table gets the columns that it has. A task that is lost just after its commit is run again. So
+        tasks write to a staging table, in which a row's number tells such repeats from real ones, and one statement
+        moves the rows over.
         """
-        spark, staging = prices.sparkSession, f"staged_prices_{uuid4().hex[:16]}"
-        storable = prices.withColumns({name: finite(name) for name in PRICES})
-        rows = materialize(storable.withColumn("row_no", F.monotonically_increasing_id()))
-        columns = ", ".join(self._quoted(spark, *prices.columns))
-        self._write(rows.drop("row_no").limit(0), self.table, "append")
-        self._write(rows.limit(0), staging, "errorifexists")
-        try:
+        spark, prices = prices.sparkSession, prices.withColumns({name: finite(name) for name in PRICES})
+        self._write(prices.limit(0), self.table, "ignore")
+        targets = {name: column for name, column in self._columns(spark).items() if name in prices.columns}
+        values = [F.col(name).cast(column.dataType) for name, column in targets.items()]
+        rows = materialize(prices.select(*values, F.monotonically_increasing_id().alias("row_no")))
+        ours = ", ".join(self._quoted(spark, name) for name in targets)
+        theirs = ", ".join(self._quoted(spark, column.name) for column in targets.values())
+        with self._scratch_table(rows, "staged_prices") as staging:
             # Spark gives a null text a type that some databases refuse for VARCHAR, so such dates are left unsaid.
             self._write(rows.where(F.isnotnull("date")), staging, "append")
             self._write(rows.where(F.isnull("date")).drop("date"), staging, "append")
-            (n_staged,) = self._first(spark, f"SELECT COUNT(*) AS n FROM {staging}")
+            (n_staged,) = self._query(spark, f"SELECT COUNT(*) AS n FROM {staging}").collect()[0]
             once = staging if n_staged == rows.count() else f"(SELECT DISTINCT * FROM {staging}) once"
-            self._execute(spark, f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {once}")
-        finally:
-            self._execute(spark, f"DROP TABLE {staging}")
+            self._execute(spark, f"INSERT INTO {self.table} ({theirs}) SELECT {ours} FROM {once}")
 
     def read(self, spark: SparkSession, symbols: DataFrame | None = None) -> DataFrame:
-        """The stored rows, with dates as text: all by ranges of the load number, or the given symbols' by filters."""
+        """All rows, or those of the given symbols, fetched once into the shared folder and with dates as text.
+
+        The symbols go to a key table that the database joins itself, so a list may be of any length. Where the
+        table has no ``source_rank`` or ``ingest_seq`` they are 0, and columns of other names stay behind.
+        """
+        columns = {name: self._comparable(spark, column) for name, column in self._columns(spark).items()}
+        selected = ", ".join(f"{value} AS {self._quoted(spark, name)}" for name, value in columns.items())
+        query = f"SELECT {selected} FROM {self.table}"
         if symbols is None:
-            lowest, highest, _ = (int(figure or 0) for figure in self._extent(spark))
-            ranges = ("ingest_seq", lowest, highest, self.connections)
-            stored = spark.read.jdbc(self.url, self.table, *ranges, properties=self.properties)
-        else:
-            stored = spark.read.jdbc(self.url, self.table, predicates=self.filters(symbols), properties=self.properties)
-            # A database may ignore case or trailing spaces when it applies a filter; comparing bytes does not.
-            exact = F.col("symbol").cast("binary").alias("exact")
-            fetched, wanted = stored.coalesce(self.connections).select("*", exact), symbols.select(exact).distinct()
-            stored = broadcast_lookup(fetched, wanted, ["exact"], "left_semi", BROADCAST_ROWS).select(stored.columns)
-        return stored.withColumns({name: F.col(name).cast("string") for name in ("symbol", "date")})
-
-    def filters(self, symbols: DataFrame) -> list[str]:
-        """SQL conditions that together select the symbols, a few hundred each, and no row twice."""
-        # Spellings that a database may take for the same stay in one condition.
-        alike = F.collate("symbol", "UNICODE_CI_AI_RTRIM")
-        groups = symbols.groupBy(alike).agg(F.collect_set("symbol").alias("spellings")).toArrow()["spellings"]
-        dialect, conditions = self._dialect(symbols.sparkSession), []
-        for start in range(0, len(groups), _SYMBOLS_PER_QUERY):
-            spellings = chain.from_iterable(groups[start : start + _SYMBOLS_PER_QUERY].to_pylist())
-            literals = ", ".join(map(dialect.compileValue, spellings))
-            conditions.append(f"{dialect.quoteIdentifier('symbol')} IN ({literals})")
-        return conditions or ["1 = 0"]
+            return self._fetch(spark, query)
 
-    def version(self, spark: SparkSession) -> tuple:
-        """Figures that change whenever rows are appended to this table."""
-        return self.url, self.table, *self._extent(spark)
+        wanted, symbol = materialize(symbols.select("symbol").dropna().distinct()), self._quoted(spark, "symbol")
+        with self._scratch_table(wanted, "wanted_symbols") as keys:
+            self._write(wanted, keys, "append")
+            self._execute(spark, f"CREATE INDEX by_symbol_{uuid4().hex[:16]} ON {keys} ({symbol})")
+            fetched = self._fetch(spark, f"{query} WHERE {columns['symbol']} IN (SELECT k.{symbol} FROM {keys} k)")
+        # A database may ignore case or trailing spaces when it compares texts.
+        return broadcast_lookup(fetched, wanted, ["symbol"], "left_semi", BROADCAST_ROWS)
 
-    def _extent(self, spark: SparkSession) -> Row:
-        (load,) = self._quoted(spark, "ingest_seq")
-        return self._first(spark, f"SELECT MIN({load}) AS low, MAX({load}) AS high, COUNT(*) AS n FROM {self.table}")
+    def version(self, spark: SparkSession) -> tuple:
+        """Figures that change whenever rows are appended to this table, or a close in it is corrected."""
+        close = self._quoted(spark, self._columns(spark)["close"].name)
+        figures = self._query(spark, f"SELECT COUNT(*) AS n, SUM({close}) AS total FROM {self.table}")
+        return self.url, self.table, *figures.collect()[0]
+
+    def _fetch(self, spark: SparkSession, query: str) -> DataFrame:
+        rows = self._query(spark, query, self._date_ranges(spark, query))
+        declared = StructType.fromDDL(SCHEMAS["stock_prices"])
+        typed = {name: F.col(name).try_cast(declared[name].dataType) for name in rows.columns}
+        for name in ORIGIN:
+            typed[name] = F.coalesce(typed.get(name, F.lit(None)), F.lit(0).cast(declared[name].dataType))
+        # The metadata would make Spark go on treating a text as the database's CHAR or VARCHAR.
+        return stored(rows.select([typed[name].alias(name, metadata={}) for name in declared.names if name in typed]))
+
+    def _date_ranges(self, spark: SparkSession, query: str) -> list[str]:
+        """Conditions that deal every row of a query to one connection, about evenly however busy one symbol is."""
+        date = self._quoted(spark, "date")
+        days = self._query(spark, f"SELECT {date}, COUNT(*) AS n FROM ({query}) q GROUP BY {date}").toDF("date", "n")
+        day = F.unix_date(calendar_date(F.col("date").cast("string")))
+        shares = F.lit([part / self.connections for part in range(self.connections)])
+        starts = F.percentile(day, shares, F.col("n").cast("bigint")).cast("array<int>")
+        (texts,) = days.agg(F.transform(starts, lambda start: F.date_from_unix_date(start).cast("string"))).first()
+        cuts = sorted(set(texts or []))[1:]
+        if not cuts:
+            return ["1 = 1"]
+        between = [f"{date} >= '{low}' AND {date} < '{high}'" for low, high in pairwise(cuts)]
+        return [f"{date} < '{cuts[0]}' OR {date} IS NULL", *between, f"{date} >= '{cuts[-1]}'"]
+
+    def _columns(self, spark: SparkSession) -> dict[str, StructField]:
+        """The table's price columns under their usual names, whatever their order and case there."""
+        found = {column.name.lower(): column for column in self._query(spark, f"SELECT * FROM {self.table}").schema}
+        if missing := [name for name in BAR if name not in found]:
+            raise ValueError(f"The table {self.table} lacks the columns {missing}")
+        return {name: found[name] for name in StructType.fromDDL(SCHEMAS["stock_prices"]).names if name in found}
+
+    def _comparable(self, spark: SparkSession, column: StructField) -> str:
+        name = self._quoted(spark, column.name)
+        if column.metadata.get("jdbcClientType", "").upper() in _LARGE_TEXT_TYPES:
+            return f"CAST({name} AS {_TEXT_TYPE})"
+        has_time = column.name.lower() == "date" and column.dataType.typeName().startswith("timestamp")
+        return f"CAST({name} AS DATE)" if has_time else name
+
+    @contextmanager
+    def _scratch_table(self, like: DataFrame, purpose: str) -> Iterator[str]:
+        """The name of a new, empty table, which is dropped afterwards."""
+        name = ".".join(filter(None, [self.scratch_schema, f"{purpose}_{uuid4().hex[:16]}"]))
+        self._write(like.limit(0), name, "errorifexists")
+        try:
+            yield name
+        finally:
+            self._execute(like.sparkSession, f"DROP TABLE {name}")
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         texts = ", ".join(f"{name} {_TEXT_TYPE}" for name, kind in rows.dtypes if kind == "string")
         options = {"createTableColumnTypes": texts, "numPartitions": self.connections}
         rows.write.options(**options).jdbc(self.url, table, mode, self.properties)
 
-    def _first(self, spark: SparkSession, query: str) -> Row:
-        return spark.read.jdbc(self.url, f"({query}) answer", properties=self.properties).collect()[0]
-
-    def _quoted(self, spark: SparkSession, *names: str) -> list[str]:
-        return [self._dialect(spark).quoteIdentifier(name) for name in names]
+    def _query(self, spark: SparkSession, query: str, parts: list[str] | None = None) -> DataFrame:
+        properties = {"fetchsize": str(_ROWS_PER_FETCH), "preferTimestampNTZ": "true"} | self.properties
+        return spark.read.jdbc(self.url, f"({query}) answer", predicates=parts, properties=properties)
 
-    def _dialect(self, spark: SparkSession):
-        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+    def _quoted(self, spark: SparkSession, name: str) -> str:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(name)
 
     def _execute(self, spark: SparkSession, statement: str) -> None:
         login = (self.properties.get(name) for name in ("user", "password"))
