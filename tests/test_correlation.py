@@ -6,7 +6,7 @@ import pytest
 from tests.helpers import assert_same, expected, frame, price_rows, weekdays, write_tables
 from tickerloom.columns import PAIR_KEY
 from tickerloom.kernels.moments import cross_correlations
-from tickerloom.operators.correlation import market_tiles
+from tickerloom.operators.market_tiles import Histories
 from tickerloom.operators.pair_search import candidate_pairs
 from tickerloom.operators.spectrum import eigenpairs
 from tickerloom.plans import correlations
@@ -58,7 +58,8 @@ def test_the_search_finds_pairs_of_both_signs_where_one_side_trades_thinly(spark
 def test_histories_are_not_sent_to_blocks_of_another_time(spark, tmp_path):
     closes, days = [100.0 + bar % 7 for bar in range(70)], weekdays(200)
     rows = [row for number in range(40) for row in price_rows(f"S{number}", closes, days[number % 2 * 100 :])]
-    tiles = frame(market_tiles(read_histories(spark, write_tables(tmp_path, stock_prices=rows)), 60).drop("series"))
+    histories = Histories.of(read_histories(spark, write_tables(tmp_path, stock_prices=rows)), 60)
+    tiles = frame(histories.tiles().drop("series"))
     assert (tiles["symbol"].str[1:].astype(int) % 2).groupby(tiles["tile"]).nunique().max() == 1
 
 
@@ -72,8 +73,8 @@ def test_the_search_finds_nine_in_ten_strong_pairs_and_no_others(spark, request,
 
 
 def test_the_search_measures_few_pairs(spark, barely_linked_dir):
-    candidates = candidate_pairs(read_histories(spark, barely_linked_dir), threshold=0.8, recall=0.95, seed=1)
-    assert candidates.count() < 0.02 * 200 * 199 / 2
+    candidates, unhashed = candidate_pairs(Histories.of(read_histories(spark, barely_linked_dir), 60), threshold=0.8)
+    assert candidates.count() < 0.02 * 200 * 199 / 2 and unhashed.count() < 20
 
 
 def test_a_series_that_is_constant_on_the_shared_days_has_no_correlation():

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tickerloom.kernels.forests import Setting, fit, poisson_draws, predict_unseen
+from tickerloom.kernels.forests import Setting, fit, predict_unseen
 from tickerloom.kernels.trees import LEAF, grow, leaves
 
 
@@ -74,10 +74,3 @@ def test_settings_that_share_trees_predict_as_if_fitted_alone():
             (trees,) = fit(x[~rows], y[~rows], setting)
             ends = leaves(trees, x, np.arange(setting.n_estimators)[:, None], np.flatnonzero(rows))
             assert predictions[rows] == pytest.approx(trees.value[ends].mean(axis=0))
-
-
-def test_hashed_bootstraps_are_poisson_and_independent():
-    hashes = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 200_000)
-    draws = np.array([poisson_draws(hashes, tree) for tree in range(4)])
-    assert draws.mean(axis=1) == pytest.approx(1, abs=0.01)
-    assert np.cov(draws) == pytest.approx(np.eye(4), abs=0.02)

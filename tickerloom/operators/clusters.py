@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tickerloom.functions.statistics import herfindahl
 from tickerloom.operators.arrow import Columns
 from tickerloom.operators.components import connected_components, stars
-from tickerloom.operators.correlation import MIN_SHARED_DAYS, STRONG, Tile, scan_market
+from tickerloom.operators.correlation import MIN_SHARED_DAYS, STRONG
+from tickerloom.operators.market_tiles import Histories, Tile
 from tickerloom.operators.series import pack
 from tickerloom.operators.skew import lookup
 from tickerloom.runtime import materialize
@@ -28,7 +29,7 @@ def linked_symbols(returns: DataFrame, threshold: float = STRONG, min_days: int
         rows, columns = np.nonzero((tile.n_days >= min_days) & (tile.corr >= threshold))
         return stars(tile.symbols, tile.left[rows], tile.right[columns])
 
-    edges = scan_market(pack(returns), min_days, spanning_edges, _EDGE)
+    edges = Histories.of(pack(returns), min_days).with_families(threshold).scan(spanning_edges, _EDGE)
     return connected_components(edges).toDF("symbol", "cluster_symbol")
 
 

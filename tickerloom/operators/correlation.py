@@ -6,62 +6,28 @@ them as matrices, and returns only the pairs that belong in the result.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.kernels.moments import align, cross_correlations, row_moments
+from tickerloom.columns import PAIR_KEY
+from tickerloom.kernels.moments import align, row_moments
 from tickerloom.operators.arrow import Columns, per_group, per_slice, spread
+from tickerloom.operators.market_tiles import SYMBOLS_PER_BLOCK, Histories, Tile
 from tickerloom.operators.series import MEMBERS_PER_BLOCK, pack, with_pair_series, with_series
 from tickerloom.operators.skew import in_blocks, in_tiles, matching_pairs
-from tickerloom.runtime import materialize, task_count
+from tickerloom.runtime import materialize
 
 STRONG = 0.8
 MIN_SHARED_DAYS = 60
 PAIR_SCHEMA = "symbol_a string, symbol_b string, n_days bigint, corr double"
 
-_MAX_BLOCK_SYMBOLS = 1_500
-_MAX_BLOCK_RETURNS = 4_000_000
 _PEER_DECIMALS = 9
-
-
-class Tile(NamedTuple):
-    """The correlations in one tile. ``left`` and ``right`` place its rows and columns in the sorted ``symbols``."""
-
-    symbols: pa.ChunkedArray
-    left: np.ndarray
-    right: np.ndarray
-    n_days: np.ndarray
-    corr: np.ndarray
-
-    @classmethod
-    def of(cls, members: pa.Table) -> Tile:
-        """Correlate the two sides of a tile."""
-        members = members.sort_by("symbol")
-        left, right = (np.flatnonzero(members[side].to_numpy()) for side in ("on_left", "on_right"))
-        _, returns = align(members["series"])
-        return cls(members["symbol"], left, right, *cross_correlations(returns[left], returns[right]))
-
-    @property
-    def is_diagonal(self) -> bool:
-        """Whether a block meets itself here, so that every pair has two cells."""
-        return np.array_equal(self.left, self.right)
-
-    def cells(self, rows: np.ndarray, columns: np.ndarray, a: np.ndarray, b: np.ndarray) -> Columns:
-        """The given cells, under the symbols at the places ``a`` and ``b``."""
-        names = {"symbol_a": self.symbols.take(a), "symbol_b": self.symbols.take(b)}
-        return names | {"n_days": self.n_days[rows, columns], "corr": self.corr[rows, columns]}
-
-    def pairs(self, chosen: np.ndarray) -> Columns:
-        """The chosen pairs, each once and with the smaller symbol first."""
-        rows, columns = np.nonzero(np.triu(chosen, 1) if self.is_diagonal else chosen)
-        a, b = self.left[rows], self.right[columns]
-        return self.cells(rows, columns, np.minimum(a, b), np.maximum(a, b))
+# A symbol with enough peers this close among the families in its reach need not be compared with the other families.
+_CLOSE_PEER = 0.75
 
 
 def watchlist_correlations(watchlists: DataFrame, returns: DataFrame, block_size: int = MEMBERS_PER_BLOCK) -> DataFrame:
@@ -106,9 +72,12 @@ def monthly_correlations(
     return per_slice(with_pair_series(watched, materialize(pack(returns))), month_ends, schema)
 
 
-def strong_pairs(returns: DataFrame, threshold: float = STRONG, min_days: int = MIN_SHARED_DAYS) -> DataFrame:
+def strong_pairs(
+    returns: DataFrame, threshold: float = STRONG, min_days: int = MIN_SHARED_DAYS, block_size: int = SYMBOLS_PER_BLOCK
+) -> DataFrame:
     """All pairs in the market whose correlation reaches ``threshold`` in either direction."""
-    return scan_market(pack(returns), min_days, strong_cells(threshold, min_days), PAIR_SCHEMA)
+    histories = Histories.of(pack(returns), min_days, block_size).with_families(threshold)
+    return histories.scan(strong_cells(threshold, min_days), PAIR_SCHEMA)
 
 
 def strong_cells(threshold: float, min_days: int) -> Callable[[Tile], Columns]:
@@ -116,8 +85,14 @@ def strong_cells(threshold: float, min_days: int) -> Callable[[Tile], Columns]:
     return lambda tile: tile.pairs((tile.n_days >= min_days) & (np.abs(tile.corr) >= threshold))
 
 
-def closest_peers(returns: DataFrame, n_peers: int = 5, min_days: int = MIN_SHARED_DAYS) -> DataFrame:
-    """Each symbol's most correlated others. Every tile nominates its best few, and the best of those win."""
+def closest_peers(
+    returns: DataFrame, n_peers: int = 5, min_days: int = MIN_SHARED_DAYS, block_size: int = SYMBOLS_PER_BLOCK
+) -> DataFrame:
+    """Each symbol's most correlated others. Every tile nominates its best few, and the best of those win.
+
+    If the market has families, their members look for close peers first. Two symbols that both found enough there
+    cannot improve each other's lists, and are not compared again.
+    """
 
     def best(score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # A stable sort leaves equal scores in symbol order, and NaN last.
@@ -138,47 +113,18 @@ def closest_peers(returns: DataFrame, n_peers: int = 5, min_days: int = MIN_SHAR
             columns = np.append(columns, more_columns)
         return tile.cells(rows, columns, a, b) | {"score": score[rows, columns]}
 
-    nominees = scan_market(pack(returns), min_days, nominate, f"{PAIR_SCHEMA}, score double")
+    histories, schema = Histories.of(pack(returns), min_days, block_size), f"{PAIR_SCHEMA}, score double"
+    related = histories.with_families(_CLOSE_PEER)
+    if related.n_families:
+        close = materialize(related.in_families().scan(nominate, schema).where(F.col("score") >= _CLOSE_PEER))
+        served = close.groupBy(F.col("symbol_a").alias("symbol")).count().where(F.col("count") >= n_peers)
+        others = histories.scan(nominate, schema, focus=histories.rows.join(served, "symbol", "left_anti"))
+        nominees = close.union(others).dropDuplicates(PAIR_KEY)
+    else:
+        nominees = histories.scan(nominate, schema)
     place = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("score"), "peer"))
     return (
         nominees.withColumnsRenamed({"symbol_a": "symbol", "symbol_b": "peer"})
         .select("symbol", place.alias("peer_rank"), "peer", "n_days", "corr")
         .where(F.col("peer_rank") <= n_peers)
     )
-
-
-def scan_market(
-    packed: DataFrame, min_days: int, select: Callable[[Tile], Columns], schema: str, focus: Column | None = None
-) -> DataFrame:
-    """Let ``select`` pick rows from the tiles of ``market_tiles``."""
-    tiles = spread(market_tiles(packed, min_days, focus), ["tile"])
-    return per_group(tiles, ["tile"], lambda members: select(Tile.of(members)), schema).drop("tile")
-
-
-def market_tiles(packed: DataFrame, min_days: int, focus: Column | None = None) -> DataFrame:
-    """The histories in tiles that hold every pair which can share ``min_days`` and has a symbol in ``focus``.
-
-    Blocks are as large as a task's memory allows, since each history is copied once per block, but small
-    enough to give every core a tile. A block holds histories of a like span, and a history is not sent to
-    the blocks that it hardly overlaps.
-    """
-    dates = F.col("series.dates")
-    span = {"first": F.unix_date(F.array_min(dates)), "last": F.unix_date(F.array_max(dates))}
-    described = packed.withColumns(span | {"focus": F.lit(True) if focus is None else focus})
-    described = materialize(described.where(F.size(dates) >= min_days))
-    n_symbols, longest = described.agg(F.count("*"), F.max(F.size(dates))).first()
-    block_size = min(_MAX_BLOCK_SYMBOLS, _MAX_BLOCK_RETURNS // (longest or 1))
-    n_blocks = max(math.ceil(n_symbols / block_size), math.isqrt(2 * task_count(packed.sparkSession)))
-
-    # The bounds of the ranges come from a sample, so the blocks are fixed on disk.
-    ranged = described.repartitionByRange(n_blocks, "focus", "first", "last", "symbol")
-    blocks = materialize(ranged.withColumns({"block": F.spark_partition_id(), "n_blocks": F.lit(n_blocks)}))
-    extents = blocks.groupBy("block").agg(F.min("first"), F.max("last"), F.bool_or("focus")).collect()
-    extents = dict.fromkeys(range(n_blocks), (0, 0, False)) | {block: extent for block, *extent in extents}
-    firsts, lasts, focused = (F.lit(list(values)) for values in zip(*extents.values()))
-
-    def meets(other: Column) -> Column:
-        overlap = F.least("last", lasts[other]) - F.greatest("first", firsts[other]) + 1
-        return (overlap >= min_days) & (F.col("focus") | focused[other])
-
-    return in_tiles(blocks, meets).select("tile", "symbol", "series", "on_left", "on_right")

@@ -1,155 +1,158 @@
-"""Strongly correlated pairs without comparing every pair, by random hyperplanes (Charikar, 2002).
+"""Strongly correlated pairs without comparing every pair.
 
-Histories overlap only in part, so each is hashed in short windows: a pair that is correlated over its
-shared days is so in some window too. Symbols whose hashes agree in a band meet in a bucket, a few bit
-counts discard the chance meetings, and the remaining pairs are measured exactly.
+Histories overlap only in part, so each is hashed in short windows: a pair that is correlated over its shared days
+is so in some window too. A hash stands for those days only if both symbols trade on them. So the trading calendars
+of each window are found first, and a history is hashed once for each, on the days that its own has in common with it.
 
-A hash stands for a pair's shared days only if both trade on nearly the same days. Symbols that stray from
-the market's calendar anywhere in their history are therefore compared with all others exactly, in tiles.
+The sketches of one window and two calendars are searched in cells of bounded size, and the few pairs that they
+suggest are measured exactly. Symbols that follow no calendar, or that lie in a crowd of near-equal histories, are
+compared with all others in exact tiles instead.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.columns import PAIR_KEY
+from tickerloom.kernels import hyperplanes
+from tickerloom.kernels.calendars import WINDOW_DAYS, Calendars, Windows
+from tickerloom.kernels.hyperplanes import N_PLANES
 from tickerloom.kernels.moments import align, row_moments
-from tickerloom.operators.arrow import Columns, per_slice, spread
-from tickerloom.operators.correlation import MIN_SHARED_DAYS, PAIR_SCHEMA, STRONG, scan_market, strong_cells
+from tickerloom.operators.arrow import Columns, per_batch, per_group, per_slice, spread
+from tickerloom.operators.correlation import MIN_SHARED_DAYS, PAIR_SCHEMA, STRONG, strong_cells
+from tickerloom.operators.market_tiles import Histories
 from tickerloom.operators.series import pack, with_pair_series
-from tickerloom.operators.skew import in_blocks, matching_pairs
+from tickerloom.operators.skew import in_blocks, in_tiles
 from tickerloom.runtime import materialize
 
-# Twelve weeks hold 60 sessions, and a window starts every four.
-_WINDOW_DAYS = 84
-_STRIDE_DAYS = 28
-_WORDS = 4
-_BITS = 64 * _WORDS
+# In the worst case, the best window of two hashed symbols shows this share of their correlation.
+_DILUTION = 0.9
 _FEWEST_BAND_BITS = 6
-_SYMBOLS_PER_BLOCK = 1_000
+# The share of a cell's pairs that its bands find, where a pair has several cells to meet in.
+_RECALL_PER_CELL = 0.6
+_HISTORIES_AT_ONCE = 64
 
-# A symbol is hashed if it never misses or adds more sessions than this within the length of a window.
-_STRAY_DAYS = 5
-# In the worst case, the best window of two such symbols shows this share of their correlation.
-_DILUTION = 0.9
-# Standard errors by which a true pair may fall short of the expected agreement in direction.
-_MARGIN = 3.0
-_BITMAP_WORDS = [f"{name}_{word}" for name in ("sides", "moved", "rose") for word in range(_WORDS)]
-_SKETCH_SCHEMA = "symbol string, window int, buckets array<bigint>, " + ", ".join(f"{w} bigint" for w in _BITMAP_WORDS)
+
+@dataclass(frozen=True)
+class Search:
+    """``recall`` is the chance that the weakest pair with 60 shared days meets in a bucket; others are likelier to.
+
+    A window has up to ``most_calendars``: its commonest pattern of trading days, and others that at least
+    ``symbols_per_calendar`` show. ``sketches_per_cell`` and ``sketches_per_bucket`` bound the work of a task.
+    """
+
+    recall: float = 0.95
+    seed: int = 42
+    most_calendars: int = 16
+    symbols_per_calendar: int = 20
+    sketches_per_cell: int = 2**18
+    sketches_per_bucket: int = 2**10
 
 
 def likely_strong_pairs(
-    returns: DataFrame, threshold: float = STRONG, min_days: int = MIN_SHARED_DAYS, recall: float = 0.95, seed: int = 42
+    returns: DataFrame, threshold: float = STRONG, min_days: int = MIN_SHARED_DAYS, search: Search = Search()
 ) -> DataFrame:
-    """Nearly all rows of ``strong_pairs``, and no others.
-
-    ``recall`` is the chance that the weakest hashed pair with 60 shared days meets in a bucket; stronger
-    and longer ones are more likely to. No pair with an irregularly traded symbol is missed.
-    """
+    """Nearly all rows of ``strong_pairs``, and no others."""
 
     def measure(pairs: pa.Table) -> Columns:
         moments = row_moments(*align(pairs["series_a"], pairs["series_b"])[1:])
         return {name: pairs[name] for name in PAIR_KEY} | moments._asdict()
 
-    packed = with_regularity(materialize(pack(returns).where(F.size("series.dates") >= min_days)))
-    regular = packed.where("regular")
-    candidates = materialize(spread(candidate_pairs(regular, threshold, recall, seed), PAIR_KEY))
-    measured = per_slice(with_pair_series(candidates, regular), measure, PAIR_SCHEMA)
+    histories = Histories.of(pack(returns), min_days)
+    candidates, unhashed = candidate_pairs(histories, threshold, search)
+    measured = per_slice(with_pair_series(candidates, histories.rows), measure, PAIR_SCHEMA)
     hashed = measured.where((F.col("n_days") >= min_days) & (F.abs("corr") >= threshold))
-    exact = scan_market(packed, min_days, strong_cells(threshold, min_days), PAIR_SCHEMA, focus=~F.col("regular"))
+    if unhashed.isEmpty():
+        return hashed
+    exact = histories.scan(strong_cells(threshold, min_days), PAIR_SCHEMA, focus=unhashed)
     return hashed.union(exact).dropDuplicates(PAIR_KEY)
 
 
-def with_regularity(packed: DataFrame) -> DataFrame:
-    """Add whether each stored history is ``regular``: at least a window long, and always close to the calendar.
-
-    A day is a session if most symbols whose history spans it have a return on it.
+def trading_calendars(histories: Histories, search: Search = Search()) -> Calendars:
+    """The calendars of each window, from a count of the patterns of trading days in all histories."""
+
+    def patterns(rows: pa.Table) -> Columns:
+        windows = Windows.of(*align(rows["series"]))
+        found = pa.table({"number": windows.number, "pattern": pa.array(windows.patterns(), pa.binary())})
+        counted = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
+        return {"number": counted["number"], "pattern": counted["pattern"], "n": counted["count_all"]}
+
+    schema = "number int, pattern binary, n bigint"
+    counts = per_slice(histories.rows.select("series"), patterns, schema, _HISTORIES_AT_ONCE)
+    place = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("n"), F.desc("pattern")))
+    ranked = counts.groupBy("number", "pattern").agg(F.sum("n").alias("n")).withColumn("place", place)
+    is_common = (F.col("place") == 1) | (F.col("n") >= search.symbols_per_calendar)
+    common = ranked.where((F.col("place") <= search.most_calendars) & is_common).select("place", "number", "pattern")
+    return Calendars.of(row[1:] for row in sorted(common.collect()))
+
+
+def candidate_pairs(histories: Histories, threshold: float, search: Search = Search()) -> tuple[DataFrame, DataFrame]:
+    """The stored pairs that are worth measuring, and the symbols whose pairs hashing leaves to the exact tiles."""
+    random = np.random.default_rng(search.seed)
+    planes = random.normal(size=(WINDOW_DAYS, N_PLANES))
+    cell_bands, bands = _bands(histories.n_symbols, hyperplanes.agreement(_DILUTION * threshold), search, random)
+
+    def search_cell(cell: pa.Table) -> Columns:
+        bitmaps = cell["bitmaps"].combine_chunks().flatten().to_numpy().reshape(len(cell), -1)
+        jumpy, own, other = (cell[name].to_numpy() for name in ("jumpy", "calendar", "other_calendar"))
+        a, b, crowded = hyperplanes.likely_pairs(bitmaps, jumpy, bands, threshold, search.sketches_per_bucket)
+        meant = own[a] == other[b]
+        return {name: cell["symbol"].take(np.append(ends[meant], crowded)) for name, ends in (("a", a), ("b", b))}
+
+    sketches = _sketches(histories, trading_calendars(histories, search), planes, cell_bands)
+    cells = in_blocks(sketches.withColumn("cell", F.explode("cells")), ["cell"], "symbol", 2 * search.sketches_per_cell)
+    tiles, key = in_tiles(cells).drop("cells", "on_left", "on_right"), ["cell", "tile"]
+    found = per_group(spread(tiles, key), key, search_cell, "a string, b string")
+    pairs = found.select(F.least("a", "b"), F.greatest("a", "b")).toDF(*PAIR_KEY)
+    pairs = materialize(spread(pairs, PAIR_KEY).distinct())
+    # A symbol in a crowd is reported as a pair with itself.
+    in_crowds = pairs.where(F.col("symbol_a") == F.col("symbol_b")).select("symbol_a")
+    unhashed = sketches.where(F.isnull("cells")).select("symbol").union(in_crowds)
+    return pairs.where(F.col("symbol_a") != F.col("symbol_b")), materialize(unhashed)
+
+
+def _bands(n_symbols: int, chance: float, search: Search, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """The bands of planes that deal sketches to cells, and to buckets in a cell. They widen as the market grows.
+
+    ``chance`` is that of the weakest wanted pair to lie on the same side of a plane.
     """
-    days = packed.select(F.transform("series.dates", lambda day: F.unix_date(day)).alias("days"))
-    days = days.select(F.array_min("days").alias("first"), F.array_max("days").alias("last"), "days")
-    day = F.col("day")
-    counts = [F.count("*"), F.count_if(day == F.col("first")), F.count_if(day == F.col("last"))]
-    by_day = days.withColumn("day", F.explode("days")).groupBy("day").agg(*counts).toArrow().sort_by("day")
-    calendar, trading, starting, ending = (column.to_numpy() for column in by_day.columns)
-    sessions = calendar[2 * trading > np.cumsum(starting - ending) + ending]
-
-    def is_regular(own: np.ndarray) -> bool:
-        strays = np.setxor1d(own, sessions[(sessions >= own.min()) & (sessions <= own.max())])
-        crowded = strays[_STRAY_DAYS:] - strays[:-_STRAY_DAYS] < _WINDOW_DAYS
-        return np.ptp(own) >= _WINDOW_DAYS and not crowded.any()
-
-    def judge(rows: pa.Table) -> Columns:
-        histories = (series["dates"].values.cast(pa.int32()).to_numpy() for series in rows["series"])
-        return dict(zip(rows.column_names, rows.columns)) | {"regular": np.array(list(map(is_regular, histories)))}
-
-    return materialize(per_slice(packed, judge, f"{packed.schema.toNullable().toDDL()}, regular boolean"))
 
-
-def candidate_pairs(packed: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
-    """The pairs of regular symbols that are worth measuring. Bands widen with the market, so buckets stay small.
-
-    Bucket rows carry only the sides of the planes. The few pairs that are roughly alike by those must be close, as
-    with a few large common moves, or move in step around the window, as when they share only a part of it.
-    """
-    band_bits = max(packed.count().bit_length() - 1, _FEWEST_BAND_BITS)
-    n_bands = math.ceil(-math.log(1 - recall) / _agreement(_DILUTION * threshold) ** band_bits)
-    random = np.random.default_rng(seed)
-    planes = random.normal(size=(_WINDOW_DAYS, _BITS))
-    bands = np.array([random.choice(_BITS, band_bits, replace=False) for _ in range(n_bands)])
-
-    agreement = _agreement(threshold)
-    edge = agreement - 0.5
-    closeness = F.abs(_bit_count("a.sides_{0} ^ b.sides_{0}") - _BITS // 2) / _BITS
-    n_days = _bit_count("a.moved_{0} & b.moved_{0}")
-    n_opposed = _bit_count("a.moved_{0} & b.moved_{0} & (a.rose_{0} ^ b.rose_{0})")
-    in_step = F.abs(n_opposed - n_days * 0.5) >= n_days * edge - _MARGIN * F.sqrt(n_days * agreement * (1 - agreement))
-
-    sketches = materialize(per_slice(packed, lambda rows: _sketch(rows, planes, bands), _SKETCH_SCHEMA, slice_rows=64))
-    bucketed = sketches.select("symbol", "window", *_BITMAP_WORDS[:_WORDS], F.explode("buckets").alias("bucket"))
-    blocks = in_blocks(bucketed, ["bucket"], "symbol", _SYMBOLS_PER_BLOCK)
-    pairs = matching_pairs(blocks, ["bucket"], closeness >= edge * 2 / 3, keep=["window"]).alias("pair")
-    for side in "ab":
-        own = F.expr(f"{side}.symbol = pair.symbol_{side} AND {side}.window = pair.window")
-        pairs = pairs.join(sketches.alias(side), own)
-    return pairs.where((closeness >= edge) | in_step).select(PAIR_KEY).distinct()
-
-
-def _agreement(corr: float) -> float:
-    """How often two normal variables with this correlation have the same sign."""
-    return 1 - math.acos(corr) / math.pi
-
-
-def _bit_count(bits: str) -> Column:
-    return F.expr(" + ".join(f"bit_count({bits.format(word)})" for word in range(_WORDS)))
-
-
-def _sketch(rows: pa.Table, planes: np.ndarray, bands: np.ndarray) -> Columns:
-    """Per symbol and window: its buckets, its side of each plane, and its moves on the days around it."""
-    calendar, returns = align(rows["series"])
-    days = calendar.astype(np.int64)
-    windows = np.unique(days[:, None] // _STRIDE_DAYS - np.arange(_WINDOW_DAYS // _STRIDE_DAYS))
-    margin = (_BITS - _WINDOW_DAYS) // 2
-    around = windows[:, None] * _STRIDE_DAYS - margin + np.arange(_BITS)
-    places = np.searchsorted(days, around).clip(max=len(days) - 1)
-    nearby = np.where(days[places] == around, returns[:, places], np.nan)
-
-    # A symbol's windows run from the stride of its first day to that of its last, and so cover all its days.
-    inside = nearby[:, :, margin : margin + _WINDOW_DAYS]
-    traded = np.isfinite(inside)
-    within = traded[:, :, :_STRIDE_DAYS].any(axis=2) & traded[:, :, -_STRIDE_DAYS:].any(axis=2)
-    symbol, window = np.nonzero(within & (np.abs(inside) > 0).any(axis=2))
-    nearby, inside = nearby[symbol, window], inside[symbol, window]
-    sides = np.nan_to_num(inside - np.nanmean(inside, axis=1, keepdims=True)) @ planes > 0
-
-    # Bits are taken relative to the band's first, so that a series and its opposite share a bucket.
-    band_keys = (sides[:, bands] ^ sides[:, bands[:, :1]]) @ (1 << np.arange(bands.shape[1]))
-    buckets = ((windows[window, None] * len(bands) + np.arange(len(bands))) << bands.shape[1]) + band_keys
-    bitmaps = np.hstack([sides, np.abs(nearby) > 0, nearby > 0])
-    words = np.packbits(bitmaps.ravel()).view(np.int64).reshape(-1, len(_BITMAP_WORDS))
-    found = {"symbol": rows["symbol"].take(symbol), "window": windows[window], "buckets": buckets}
-    return found | dict(zip(_BITMAP_WORDS, words.T))
+    def draw(n_planes: int, hit_rate: float, recall: float) -> np.ndarray:
+        n_bands = math.ceil(math.log(1 - recall) / math.log(1 - hit_rate * chance**n_planes))
+        return np.array([random.choice(N_PLANES, n_planes, replace=False) for _ in range(n_bands)])
+
+    n_planes = max(min(n_symbols, search.sketches_per_cell).bit_length(), _FEWEST_BAND_BITS)
+    if n_symbols <= search.sketches_per_cell:
+        return np.zeros((1, 1), int), draw(n_planes, 1, search.recall)
+    n_splits = math.ceil(math.log2(n_symbols / search.sketches_per_cell))
+    return draw(n_splits + 1, _RECALL_PER_CELL, search.recall), draw(n_planes, 1, _RECALL_PER_CELL)
+
+
+def _sketches(histories: Histories, calendars: Calendars, planes: np.ndarray, cell_bands: np.ndarray) -> DataFrame:
+    """A sketch per symbol, window and other calendar, with its ``cells``. A symbol that strays has one row without."""
+
+    def sketch(rows: pa.Table) -> list[Columns]:
+        windows = Windows.of(*align(rows["series"]))
+        sessions, followed = calendars.in_windows(windows), calendars.followed(windows)
+        regular = np.setdiff1d(windows.history, windows.history[followed < 0])
+        hashed = np.isin(windows.history, regular) & (np.abs(windows.returns) > 0).any(axis=1)
+        window, other = np.nonzero(sessions.any(axis=2) & hashed[:, None])
+        own, n_calendars = followed[window], sessions.shape[1]
+
+        shared = np.where(sessions[window, own] & sessions[window, other], windows.returns[window], np.nan)
+        bitmaps, jumpy = hyperplanes.sketch(shared, windows.around[window], planes)
+        meeting = (windows.number[window] * n_calendars + np.minimum(own, other)) * n_calendars + np.maximum(own, other)
+        rounds = meeting[:, None] * len(cell_bands) + np.arange(len(cell_bands))
+        cells = (rounds << cell_bands.shape[1]) + np.column_stack(list(hyperplanes.band_keys(bitmaps, cell_bands)))
+        described = {"calendar": own, "other_calendar": other, "bitmaps": bitmaps, "jumpy": jumpy, "cells": cells}
+        strays = {"symbol": rows["symbol"].take(np.setdiff1d(np.arange(len(rows)), regular))}
+        return [{"symbol": rows["symbol"].take(windows.history[window])} | described, strays]
+
+    schema = "symbol string, calendar int, other_calendar int, bitmaps array<long>, jumpy boolean, cells array<long>"
+    return materialize(per_batch(histories.rows.select("symbol", "series"), sketch, schema, _HISTORIES_AT_ONCE))
