@@ -50,6 +50,11 @@ class Windows(NamedTuple):
         """The returns inside each window."""
         return self.around[:, _INSIDE]
 
+    def neighbours(self) -> np.ndarray:
+        """How many windows of the same history come before each, and how many after it."""
+        places, history = np.arange(len(self.history)), self.history
+        return np.array([places - history.searchsorted(history), history.searchsorted(history, "right") - places - 1])
+
     def patterns(self) -> list[bytes]:
         """Each window's traded days and listed days, as packed bits."""
         return list(map(bytes, np.packbits(np.hstack([~np.isnan(self.returns), self.listed]), axis=1)))

@@ -1,24 +1,44 @@
 """Finding windows of returns that point the same or the opposite way, by random hyperplanes (Charikar, 2002).
 
-A window's sketch has three bitmaps: its side of each plane, the days around it on which the price moved, and those
-on which it rose. Sketches that agree in a band of planes meet in a bucket, and bit counts discard chance meetings.
+Sketches that lie on the same sides of a band of planes meet in a bucket. Three tests of rising cost then discard the
+chance meetings: the sides of all planes, the directions of the moves around the window, and their rough correlation.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from tickerloom.kernels.calendars import AROUND_DAYS
+from tickerloom.kernels.moments import row_moments
 
-N_PLANES = AROUND_DAYS
+N_PLANES = 256
 
-# Standard errors by which a true pair may fall short of the expected agreement in direction.
+# Standard errors by which a true pair may fall short of what is expected of it.
 _MARGIN = 3.0
 # The mean move around a window is 0.8 of its deviation if returns are normal; below this, a few jumps dominate it.
 _JUMPY = 0.65
+# However many windows a pair shares, it is searched as if they were at most this many: its correlation may be brief.
+_MOST_CHANCES = 12
+_PAIRS_AT_ONCE = 1_024
+# A move is kept in one byte, as the cube root of its share of the largest. The last value stands for no trade.
+_MOVE_OF_BYTE = np.append(np.linspace(-1, 1, 255) ** 3, np.nan).astype(np.float32)
+_NO_MOVE, _NO_TRADE = 127, 255
+_AFTER_ROUNDING = 0.99
+
+
+class Sketches(NamedTuple):
+    """Per window: its ``sides`` of the planes and the ``moves`` around it, both packed into 64-bit words, whether it
+    is ``jumpy``, and how many windows its history has ``before`` and ``after`` it.
+    """
+
+    sides: np.ndarray
+    moves: np.ndarray
+    jumpy: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
 
 
 def agreement(corr: float) -> float:
@@ -26,68 +46,89 @@ def agreement(corr: float) -> float:
     return 1 - math.acos(corr) / math.pi
 
 
-def sketch(returns: np.ndarray, around: np.ndarray, planes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bitmaps of windows as 64-bit words, and whether each is jumpy. A flat window is on no side of any plane."""
+def sketch(returns: np.ndarray, around: np.ndarray, planes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sides, the moves and the jumpiness of windows, from the returns in them and around them."""
     traded = ~np.isnan(returns)
     n_days, filled = np.maximum(traded.sum(axis=1, keepdims=True), 1), np.where(traded, returns, 0)
-    centred, moves = (filled - filled.sum(axis=1, keepdims=True) / n_days) * traded, np.fmax(np.abs(around), 0)
-    mean_move = moves.sum(axis=1) / np.maximum((around == around).sum(axis=1), 1)
-    jumpy = mean_move < _JUMPY * np.linalg.norm(centred / np.sqrt(n_days), axis=1)
-    return np.packbits(np.hstack([centred @ planes > 0, moves > 0, around > 0]), axis=1).view(np.int64), jumpy
+    centred, sizes = (filled - filled.sum(axis=1, keepdims=True) / n_days) * traded, np.fmax(np.abs(around), 0)
+    jumpy = sizes.sum(axis=1) < _JUMPY * np.linalg.norm(centred / np.sqrt(n_days), axis=1) * np.isfinite(around).sum(1)
+    shares = (around / sizes.max(axis=1, keepdims=True)).astype(np.float32)
+    moves = np.fmin(np.rint(_NO_MOVE * (1 + np.cbrt(shares))), _NO_TRADE).astype(np.uint8)
+    return np.packbits(centred @ planes > 0, axis=1).view(np.int64), moves.view(np.int64), jumpy
 
 
-def band_keys(bitmaps: np.ndarray, bands: np.ndarray) -> Iterator[np.ndarray]:
+def band_keys(sides: np.ndarray, bands: np.ndarray) -> Iterator[np.ndarray]:
     """Each sketch's bucket in each band. Sides count relative to the band's first, so opposites share a bucket."""
-    sides = np.unpackbits(bitmaps.view(np.uint8)[:, : N_PLANES // 8].T.copy(), axis=0)
+    by_plane = np.unpackbits(sides.view(np.uint8).T.copy(), axis=0)
     for first, *others in bands:
-        keys = np.zeros(len(bitmaps), np.uint32)
+        keys = np.zeros(len(sides), np.uint32)
         for plane in others:
-            keys += keys + (sides[plane] ^ sides[first])
+            keys += keys + (by_plane[plane] ^ by_plane[first])
         yield keys
 
 
-def likely_pairs(
-    bitmaps: np.ndarray, jumpy: np.ndarray, bands: np.ndarray, threshold: float, crowd: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The positions of the two ends of each pair that is worth measuring, and of the sketches in crowded buckets.
+def likely_pairs(sketches: Sketches, bands: np.ndarray, threshold: float, crowd: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that are worth measuring, as two rows of positions, and the positions of the sketches in crowds.
 
+    A pair that shares many windows has a chance in each, and so needs only its share of the bands in this one.
     A sketch that falls into a bucket of more than ``crowd`` takes no further part, so its pairs are not all listed.
     """
-    count, words = len(bitmaps), bitmaps.view(np.uint64).T.reshape(3, -1, len(bitmaps)).copy()
-    crowded, found = np.zeros(count, bool), np.zeros(0, np.int64)
-    for keys in band_keys(bitmaps, bands):
-        crowded |= np.bincount(keys, ~crowded)[keys] > crowd
-        new = []
-        for pairs in _meetings(keys, np.flatnonzero(~crowded), words, threshold):
-            a, b = _in_step(words, jumpy, pairs, threshold) if pairs.size else pairs
-            new.append(a * count + b)
-        found = np.unique(np.concatenate([found, *new]))
-    return *np.divmod(found, count), np.flatnonzero(crowded)
-
-
-def _meetings(keys: np.ndarray, members: np.ndarray, words: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
-    """The roughly alike pairs of members with equal keys, as two rows, in batches no longer than the members."""
+    count, sides, moves = len(sketches.sides), sketches.sides.view(np.uint64).T.copy(), sketches.moves.view(np.uint8)
+    rose, fell = (moves > _NO_MOVE) & (moves != _NO_TRADE), moves < _NO_MOVE
+    moved, rose = (np.packbits(days, axis=1).view(np.uint64) for days in (rose | fell, rose))
+    # A pair shares few windows only if one of its histories has just begun and one is about to end.
+    if_begun, if_ending = sketches.before + sketches.after.min(), sketches.after + sketches.before.min()
+    edge, crowded, found = agreement(threshold) - 0.5, np.zeros(count, bool), np.zeros(0, np.int64)
+
+    for number, keys in enumerate(band_keys(sketches.sides, bands)):
+        begun, ending = (number * np.minimum(shared, _MOST_CHANCES) < len(bands) for shared in (if_begun, if_ending))
+        if not begun.any():
+            break
+        due = ~crowded & (begun & _shares_bucket(keys, ending) | ending & _shares_bucket(keys, begun))
+        crowded |= due & (np.bincount(keys, due)[keys] > crowd)
+        new = [found]
+        for pairs in _meetings(keys, np.flatnonzero(due & ~crowded)):
+            a, b = pairs[:, _closeness(sides, *pairs) >= edge * 2 / 3]
+            by_jumps = sketches.jumpy[a] & sketches.jumpy[b] & (_closeness(sides, a, b) >= edge)
+            new.append((a * count + b)[by_jumps | _in_step(moved[a] & moved[b], rose[a] ^ rose[b], threshold)])
+        found = np.sort(np.concatenate(new))
+        found = found[np.diff(found, prepend=-1) > 0]
+
+    batches = np.array_split(np.array(np.divmod(found, count)), len(found) // _PAIRS_AT_ONCE + 1, axis=1)
+    return np.hstack([_correlated(moves, pairs, threshold) for pairs in batches]), np.flatnonzero(crowded)
+
+
+def _shares_bucket(keys: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    holds = np.zeros(keys.max() + 1, bool)
+    holds[keys[chosen]] = True
+    return holds[keys]
+
+
+def _meetings(keys: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
+    """The pairs of members with equal keys, as two rows, in batches that are no longer than the members."""
     ordered = np.sort(keys[members].astype(np.int64) << 32 | members)
     keys, members = np.append(ordered >> 32, -1), ordered & (2**32 - 1)
     places, distance = np.flatnonzero(keys[:-1] == keys[1:]), 1
     while len(places):
-        pairs = np.array([members[places], members[places + distance]])
-        yield pairs[:, _closeness(words, *pairs) >= (agreement(threshold) - 0.5) * 2 / 3]
+        yield np.array([members[places], members[places + distance]])
         distance += 1
         places = places[keys[places] == keys[places + distance]]
 
 
-def _closeness(words: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _closeness(sides: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """How far from one half the share of planes is that separate two sketches."""
-    separating = sum(np.bitwise_count(sides[a] ^ sides[b]).astype(np.int16) for sides in words[0])
-    return np.abs(separating / N_PLANES - 0.5)
-
-
-def _in_step(words: np.ndarray, jumpy: np.ndarray, pairs: np.ndarray, threshold: float) -> np.ndarray:
-    """The pairs that move together around the window, or are close within it through a few large common moves."""
-    (a, b), (_, moved, rose), chance = pairs, words, agreement(threshold)
-    both = moved[:, a] & moved[:, b]
-    n_days, n_opposed = (np.bitwise_count(days).sum(axis=0) for days in (both, both & (rose[:, a] ^ rose[:, b])))
-    needed = n_days * (chance - 0.5) - _MARGIN * np.sqrt(n_days * chance * (1 - chance))
-    by_jumps = jumpy[a] & jumpy[b] & (_closeness(words, a, b) >= chance - 0.5)
-    return pairs[:, (np.abs(n_opposed - n_days / 2) >= needed) | by_jumps]
+    return np.abs(sum(np.bitwise_count(word[a] ^ word[b]).astype(np.int16) for word in sides) / N_PLANES - 0.5)
+
+
+def _in_step(both_moved: np.ndarray, one_rose: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether pairs move in the same direction, or in opposite ones, about as often as the threshold implies."""
+    n_days, n_opposed = (np.bitwise_count(days).sum(axis=1) for days in (both_moved, both_moved & one_rose))
+    chance = agreement(threshold)
+    return np.abs(n_opposed - n_days / 2) >= n_days * (chance - 0.5) - _MARGIN * np.sqrt(n_days * chance * (1 - chance))
+
+
+def _correlated(moves: np.ndarray, pairs: np.ndarray, threshold: float) -> np.ndarray:
+    """The pairs whose correlation around the window is within chance of the threshold, on Fisher's scale."""
+    n_days, _, corr = row_moments(*_MOVE_OF_BYTE[moves[pairs]])
+    lowest = math.atanh(_AFTER_ROUNDING * threshold) - _MARGIN / np.sqrt(np.maximum(n_days, 1))
+    return pairs[:, np.abs(corr) >= np.tanh(lowest)]

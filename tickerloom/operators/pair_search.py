@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tickerloom.columns import PAIR_KEY
 from tickerloom.kernels import hyperplanes
 from tickerloom.kernels.calendars import WINDOW_DAYS, Calendars, Windows
-from tickerloom.kernels.hyperplanes import N_PLANES
+from tickerloom.kernels.hyperplanes import N_PLANES, Sketches
 from tickerloom.kernels.moments import align, row_moments
 from tickerloom.operators.arrow import Columns, per_batch, per_group, per_slice, spread
 from tickerloom.operators.correlation import MIN_SHARED_DAYS, PAIR_SCHEMA, STRONG, strong_cells
@@ -37,6 +37,10 @@ _FEWEST_BAND_BITS = 6
 # The share of a cell's pairs that its bands find, where a pair has several cells to meet in.
 _RECALL_PER_CELL = 0.6
 _HISTORIES_AT_ONCE = 64
+_SKETCH_SCHEMA = (
+    "symbol string, calendar int, other_calendar int, cells array<bigint>, "
+    "sides array<bigint>, moves array<bigint>, jumpy boolean, before int, after int"
+)
 
 
 @dataclass(frozen=True)
@@ -51,7 +55,7 @@ class Search:
     seed: int = 42
     most_calendars: int = 16
     symbols_per_calendar: int = 20
-    sketches_per_cell: int = 2**18
+    sketches_per_cell: int = 2**17
     sketches_per_bucket: int = 2**10
 
 
@@ -99,10 +103,10 @@ def candidate_pairs(histories: Histories, threshold: float, search: Search = Sea
     cell_bands, bands = _bands(histories.n_symbols, hyperplanes.agreement(_DILUTION * threshold), search, random)
 
     def search_cell(cell: pa.Table) -> Columns:
-        bitmaps = cell["bitmaps"].combine_chunks().flatten().to_numpy().reshape(len(cell), -1)
-        jumpy, own, other = (cell[name].to_numpy() for name in ("jumpy", "calendar", "other_calendar"))
-        a, b, crowded = hyperplanes.likely_pairs(bitmaps, jumpy, bands, threshold, search.sketches_per_bucket)
-        meant = own[a] == other[b]
+        words = (cell[name].combine_chunks().flatten().to_numpy().reshape(len(cell), -1) for name in ("sides", "moves"))
+        sketches = Sketches(*words, *(cell[name].to_numpy() for name in ("jumpy", "before", "after")))
+        (a, b), crowded = hyperplanes.likely_pairs(sketches, bands, threshold, search.sketches_per_bucket)
+        meant = cell["calendar"].to_numpy()[a] == cell["other_calendar"].to_numpy()[b]
         return {name: cell["symbol"].take(np.append(ends[meant], crowded)) for name, ends in (("a", a), ("b", b))}
 
     sketches = _sketches(histories, trading_calendars(histories, search), planes, cell_bands)
@@ -146,13 +150,12 @@ def _sketches(histories: Histories, calendars: Calendars, planes: np.ndarray, ce
         own, n_calendars = followed[window], sessions.shape[1]
 
         shared = np.where(sessions[window, own] & sessions[window, other], windows.returns[window], np.nan)
-        bitmaps, jumpy = hyperplanes.sketch(shared, windows.around[window], planes)
+        found = Sketches(*hyperplanes.sketch(shared, windows.around[window], planes), *windows.neighbours()[:, window])
         meeting = (windows.number[window] * n_calendars + np.minimum(own, other)) * n_calendars + np.maximum(own, other)
         rounds = meeting[:, None] * len(cell_bands) + np.arange(len(cell_bands))
-        cells = (rounds << cell_bands.shape[1]) + np.column_stack(list(hyperplanes.band_keys(bitmaps, cell_bands)))
-        described = {"calendar": own, "other_calendar": other, "bitmaps": bitmaps, "jumpy": jumpy, "cells": cells}
+        cells = (rounds << cell_bands.shape[1]) + np.column_stack([*hyperplanes.band_keys(found.sides, cell_bands)])
+        described = {"calendar": own, "other_calendar": other, "cells": cells} | found._asdict()
         strays = {"symbol": rows["symbol"].take(np.setdiff1d(np.arange(len(rows)), regular))}
         return [{"symbol": rows["symbol"].take(windows.history[window])} | described, strays]
 
-    schema = "symbol string, calendar int, other_calendar int, bitmaps array<long>, jumpy boolean, cells array<long>"
-    return materialize(per_batch(histories.rows.select("symbol", "series"), sketch, schema, _HISTORIES_AT_ONCE))
+    return materialize(per_batch(histories.rows.select("symbol", "series"), sketch, _SKETCH_SCHEMA, _HISTORIES_AT_ONCE))
