@@ -54,7 +54,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, *partitioned_by: str) -> DataFrame:
     """As ``materialize``, but as Parquet: a reader takes only its columns, and Spark learns the true size.
 
     Loops that join their state with itself need this. A checkpoint keeps the estimate of its plan, which such
@@ -62,7 +62,7 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/rows-{uuid4().hex}"
-    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, partitionBy=partitioned_by or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
