@@ -1,13 +1,16 @@
+import math
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same, frame
-from tests.llm.corpora import documents, prose
+from tests.helpers import assert_same, frame, read_table
+from tests.llm.corpora import documents, prose, words_of
 from tickerloom.llm import queries
 from tickerloom.llm.gru import END, Network
-from tickerloom.llm.language_model import Settings, fit_language_model, score_documents
+from tickerloom.llm.language_model import Settings, fit_language_model, round_starts, score_documents
 from tickerloom.llm.words import bounds_of
 
 
@@ -70,3 +73,37 @@ def test_held_out_documents_are_likelier_than_under_word_counts(spark, larger_di
     held_out = frame(queries.language_model_scores(spark, larger_dir)).query("held_out")
     assert (held_out["score"] - held_out["base_score"]).sum() / held_out["n_tokens"].sum() > 0.1
     assert (held_out["score"] > held_out["base_score"]).mean() > 0.85 and (held_out["score"] < 0).all()
+
+
+def test_partitions_and_row_order_do_not_change_the_scores(spark):
+    rows, settings = documents(spark, [prose(seed, 300) for seed in range(100)]), Settings(lanes=32, steps_per_round=6)
+    results = [score_documents(rows, fit_language_model(rows.repartition(n), settings)).toArrow() for n in (1, 4, 32)]
+    assert_same(results[0], results[1], tolerance=1e-6)
+    assert_same(results[0], results[2], tolerance=1e-6)
+
+
+def test_more_text_gives_more_rounds():
+    assert [len(round_starts(n_shards)) for n_shards in (0, 1, 2, 60, 10**7)] == [0, 1, 2, 6, 311]
+    assert round_starts(60) == [0, 1, 3, 8, 18, 35]
+
+
+def test_rare_words_are_learned_in_order_and_share_one_distribution(spark):
+    chain = "a bé one two three four five six seven eight nine ten".split()
+    model = fit_language_model(documents(spark, [" ".join(["so", "so", *chain])] * 3_000), Settings(shortlist=1))
+    probes = documents(spark, [" ".join(["so", "so", *words]) for words in (chain, chain[::-1])])
+    forwards, backwards = sorted(score_documents(probes, model).collect())
+    assert forwards.base_score == pytest.approx(backwards.base_score) and forwards.score > backwards.score + 10
+    assert -1 < forwards.score <= 0
+
+
+def test_counts_and_base_scores_equal_plain_counting(spark, odd_corpus):
+    rows = read_table(odd_corpus, "documents").to_pylist()
+    tokens = {row["doc_id"]: [*words_of(row["text"], lower=True), None] for row in rows}
+    held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % 10 == 0 for doc_id in tokens}
+    counts = Counter(token for doc_id, own in tokens.items() if not held_out[doc_id] for token in own)
+    n_trained, found = counts.total(), queries.language_model_scores(spark, odd_corpus).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        seen = [counts[token] for token in tokens[row.doc_id]]
+        base = sum(math.log10((count + 0.1) / (n_trained + 0.1 * (len(counts) + 1))) for count in seen)
+        assert row[1:6] == (held_out[row.doc_id], len(seen), sum(map(bool, seen)), n_trained, pytest.approx(base))

@@ -1,18 +1,21 @@
 """Scoring whole documents with a gated recurrent language model that is trained on the cluster.
 
-Tokens are the words of a text, A-Z lower-cased, and one end. The network predicts the end, each word of a
-shortlist, and one symbol for all rarer words. That symbol's probability is shared out by exact, smoothed
-corpus counts, so the model is a distribution over every training token and one unknown token.
+Tokens are the words of a text, A-Z lower-cased, and one end. The network reads and predicts the end, each word of
+a shortlist, and hashed classes of all other words. A class's probability is shared out by exact, smoothed corpus
+counts, so the model is a distribution over all training tokens. An unseen word is scored as one more of its class.
 
-Training covers every training document. Each round takes its own share of them: all tasks start from the
-same weights, run truncated backpropagation over their texts, and their weights are averaged by tokens.
+Training covers every training document. Their passages are dealt by hash to shards of bounded size, and the shards
+to rounds that grow in width. All shards of a round start from the same weights and run truncated backpropagation,
+and their weights are averaged. So more text means more steps, and the input's partitions play no part.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,37 +27,41 @@ from pyspark.sql import functions as F
 from tickerloom.llm import frames
 from tickerloom.llm.gru import END, Adam, Network
 from tickerloom.llm.words import Words, bounds_of, run_sums, split_words
-from tickerloom.operators.arrow import Columns
+from tickerloom.operators.arrow import Columns, spread
 from tickerloom.operators.totals import vector_total
 from tickerloom.runtime import stored
 
-_RARE, _FIRST_WORD = END + 1, END + 2
+_FIRST_WORD = END + 1
 # No word is empty, so the empty string can stand for the end in the table of counts.
 _END_TOKEN = ""
-_LONGEST_SHIPPED_WORD = 64
 _LEVELS_PER_DOUBLING = 8
-# A batch of texts is spread over so many lanes that it gives about this many updates.
-_UPDATES_PER_BATCH = 64
-_FEWEST_LANES, _MOST_LANES = 32, 512
+_FEWEST_LANES = 32
+_TOKENS_PER_PASSAGE = 4_096
+# A rare word's ending tells most about its language and role. The rest of it picks one of a few neighbouring classes.
+_ENDING_BYTES, _CLASSES_PER_ENDING = 3, 2
 
 
 @dataclass(frozen=True)
 class Settings:
     """The model and its training.
 
-    ``round_sizes`` are the proportions in which the documents are dealt to the rounds, and backpropagation is
-    truncated after ``window`` tokens. The counts of at most ``shipped_words`` frequent words travel with the
-    tasks. All other words meet theirs in a join, so that bound does not affect results above the shortlist.
+    Words outside the ``shortlist`` fall into ``hashed_classes``. Backpropagation is truncated after ``window`` tokens,
+    and a shard is about ``steps_per_round`` such windows in ``lanes`` lanes. The counts of at most ``shipped_words``
+    frequent words of up to ``longest_shipped_word`` bytes travel with the tasks, and the shortlist is their head. All
+    other words meet their counts in a join, so above the shortlist those two bounds do not affect results.
     """
 
     units: int = 16
     shortlist: int = 2_048
-    n_classes: int = 32
+    hashed_classes: int = 2_048
+    n_classes: int = 48
     window: int = 16
-    learning_rate: float = 0.02
-    round_sizes: tuple[int, ...] = (1, 3, 4)
+    lanes: int = 512
+    steps_per_round: int = 256
+    learning_rate: float = 0.03
     smoothing: float = 0.1
     shipped_words: int = 250_000
+    longest_shipped_word: int = 64
     seed: int = 0
 
 
@@ -68,35 +75,67 @@ class _Vocabulary(NamedTuple):
     n_distinct: int
 
 
+class _Alphabet(NamedTuple):
+    """The network's symbols: the end, the first ``n_listed`` words of the vocabulary, and those ``of_class``."""
+
+    n_listed: int
+    of_class: np.ndarray
+
+    @property
+    def dtype(self) -> np.dtype:
+        """The smallest type that holds every symbol."""
+        return np.min_scalar_type(self.of_class.max())
+
+    def spell(self, words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of all texts, each closed by the end, and the bounds of the texts."""
+        spellings = words.distinct.cast(pa.binary())
+        endings = pc.binary_slice(spellings, -_ENDING_BYTES).dictionary_encode()
+        hashes = _crc32(endings.dictionary)[endings.indices.to_numpy()] + _crc32(spellings) % _CLASSES_PER_ENDING
+        of_word = np.where(places < self.n_listed, _FIRST_WORD + places, self.of_class[hashes % len(self.of_class)])
+        symbols = np.insert(of_word.astype(self.dtype)[words.codes], words.bounds[1:], END)
+        return symbols, words.bounds + np.arange(len(words.bounds))
+
+
 class LanguageModel(NamedTuple):
     """A trained model. ``counts`` is the stored table of every training ``token`` with its ``count``."""
 
     settings: Settings
     counts: DataFrame
     vocabulary: _Vocabulary
+    alphabet: _Alphabet
     network: Network
     weights: np.ndarray
 
 
 def fit_language_model(documents: DataFrame, settings: Settings = Settings()) -> LanguageModel:
-    """Learn from the whole ``text`` of all documents; ``doc_id`` only deals them to the rounds.
+    """Learn from the whole ``text`` of all documents; ``doc_id`` only deals them to the shards.
 
-    A null text is empty and so has one token, and repeated rows count as often as they occur. The counts are
-    exact, whereas the weights depend a little on how the documents are partitioned.
+    A null text is empty and so has one token, and repeated rows count as often as they occur. Neither the order
+    of the documents nor their partitions affect the model.
     """
     counts = stored(_count_tokens(documents))
-    vocabulary = _frequent_words(counts, settings.shipped_words)
-    listed = np.append(vocabulary.n_ends, vocabulary.counts[: settings.shortlist]) + settings.smoothing
-    masses = np.insert(listed, _RARE, max(_smoothed_total(vocabulary, settings) - listed.sum(), settings.smoothing))
+    vocabulary = _frequent_words(counts, settings)
+    shortlist = pa.concat_arrays([vocabulary.words[: settings.shortlist]])
+    listed = np.append(vocabulary.n_ends, vocabulary.counts[: len(shortlist)]) + settings.smoothing
+    hashed = _class_masses(counts, shortlist, settings)
+    # The classes without any training word are one symbol, that of the unknown token.
+    masses, used = np.concatenate([listed, hashed[hashed > 0], [settings.smoothing]]), hashed > 0
+    alphabet = _Alphabet(len(shortlist), len(listed) + np.where(used, np.cumsum(used) - 1, used.sum()))
     network = Network(masses / masses.sum(), settings.units, settings.n_classes)
 
-    weights, shortlist = network.initial_weights(settings.seed), pa.concat_arrays([vocabulary.words[: len(listed) - 1]])
-    cuts = bounds_of(settings.round_sizes).tolist()
-    for start, end in zip(cuts, cuts[1:]):
-        share = documents.where(F.pmod(F.xxhash64("doc_id"), cuts[-1]).between(start, end - 1))
-        rate = settings.learning_rate * (1 - start / cuts[-1])
-        weights = _train_round(share.select(frames.whole_text()), shortlist, network, weights, rate, settings.window)
-    return LanguageModel(settings, counts, vocabulary, network, weights)
+    n_shards = math.ceil(vocabulary.n_tokens / (settings.steps_per_round * settings.window * settings.lanes))
+    weights, starts = network.initial_weights(settings.seed), round_starts(n_shards)
+    shards = _shards(documents, shortlist, alphabet, n_shards, starts) if n_shards else None
+    for number in range(len(starts)):
+        rates = settings.learning_rate * (1 - np.array([number, number + 1]) / len(starts))
+        weights = _train_round(shards.where(F.col("round") == number), network, weights, alphabet, rates, settings)
+    return LanguageModel(settings, counts, vocabulary, alphabet, network, weights)
+
+
+def round_starts(n_shards: int) -> list[int]:
+    """The first shard of each round. Round r is about r * r shards wide, so that late rounds fill any cluster."""
+    n_rounds = min(math.ceil(math.cbrt(3 * n_shards)), n_shards)
+    return sorted({math.ceil(n_shards * number**3 / n_rounds**3) for number in range(n_rounds)})
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -107,7 +146,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     were seen in training. A null text is empty. Null ids and repeated rows each give a row, and other columns
     are ignored. A model that saw no documents has only the unknown token, and gives every text a score of 0.
     """
-    settings, counts, vocabulary, network, weights = model
+    settings, counts, vocabulary, alphabet, network, weights = model
     smoothing, n_shipped = settings.smoothing, len(vocabulary.words)
     # Scores are kept as gains over the unknown token, so that words which no join finds need no row.
     gains = np.append(np.log10(1 + vocabulary.counts / smoothing), 0)
@@ -115,7 +154,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def score(texts: pa.Array) -> Columns:
         words = split_words(pc.ascii_lower(texts))
         places = words.places_in(vocabulary.words)
-        symbols, bounds = _symbols(words, places, len(network.priors) - _FIRST_WORD)
+        symbols, bounds = alphabet.spell(words, places)
         context = network.log_likelihoods(weights, symbols, bounds) - run_sums(np.log(network.priors)[symbols], bounds)
         unshipped = places == n_shipped
         n_others = words.sum_by_text(unshipped)
@@ -157,46 +196,75 @@ def _count_tokens(documents: DataFrame) -> DataFrame:
     return partial.groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def _frequent_words(counts: DataFrame, most: int) -> _Vocabulary:
-    """The totals, and at most ``most`` words. A histogram of the counts tells which words can be among them."""
+def _frequent_words(counts: DataFrame, settings: Settings) -> _Vocabulary:
+    """The totals, and the words to ship. A histogram of the counts tells which words can be among them."""
     token, count = F.col("token"), F.col("count")
     level = F.floor(F.log2(count) * _LEVELS_PER_DOUBLING)
     totals = [F.count("*").alias("n"), F.sum(count).alias("tokens"), F.sum(F.when(token == _END_TOKEN, count))]
     levels = sorted(counts.groupBy(level.alias("level")).agg(*totals).collect(), reverse=True)
-    n_levels = np.searchsorted(np.cumsum([row.n for row in levels]), most, side="right")
+    n_levels = np.searchsorted(np.cumsum([row.n for row in levels]), settings.shipped_words, side="right")
     lowest = levels[n_levels - 1].level if n_levels else math.inf
-    shipped = counts.where((level >= lowest) & F.octet_length(token).between(1, _LONGEST_SHIPPED_WORD)).toArrow()
-    shipped = shipped.sort_by([("count", "descending"), ("token", "ascending")])
+    shipped = counts.where((level >= lowest) & F.octet_length(token).between(1, settings.longest_shipped_word))
+    shipped = shipped.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
     n_distinct, n_tokens, n_ends = (sum(row[column] or 0 for row in levels) for column in (1, 2, 3))
     return _Vocabulary(shipped["token"].combine_chunks(), shipped["count"].to_numpy(), n_ends, n_tokens, n_distinct)
 
 
-def _symbols(words: Words, places: np.ndarray, n_listed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The network's symbols for all texts, each closed by the end, and the bounds of the texts."""
-    of_word = np.where(places < n_listed, places + _FIRST_WORD, _RARE).astype(np.int32)
-    return np.insert(of_word[words.codes], words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
+def _crc32(spellings: pa.Array) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, spellings.to_numpy(zero_copy_only=False)), np.int64, len(spellings))
+
+
+def _class_masses(counts: DataFrame, shortlist: pa.Array, settings: Settings) -> np.ndarray:
+    """The smoothed count of the words outside the shortlist in each class, which is hashed as in ``spell``."""
+    spelling, masses = F.col("token").cast("binary"), np.zeros(settings.hashed_classes)
+    hashes = F.crc32(F.substring(spelling, -_ENDING_BYTES, _ENDING_BYTES)) + F.crc32(spelling) % _CLASSES_PER_ENDING
+    listed = counts.sparkSession.createDataFrame(pa.table({"token": [_END_TOKEN, *shortlist.to_pylist()]}))
+    rare = counts.join(F.broadcast(listed), "token", "left_anti")
+    for number, n_tokens, n_words in rare.groupBy(hashes % len(masses)).agg(F.sum("count"), F.count("*")).collect():
+        masses[number] = n_tokens + settings.smoothing * n_words
+    return masses
+
+
+def _shards(documents: DataFrame, shortlist: pa.Array, alphabet: _Alphabet, count: int, starts: list[int]) -> DataFrame:
+    """One stored row per shard, with its ``round`` and its ``passages`` of symbols in an order that hashes fix."""
+
+    def cut(texts: pa.Array) -> Columns:
+        words = split_words(pc.ascii_lower(texts))
+        symbols, bounds = alphabet.spell(words, words.places_in(shortlist))
+        cuts = ([*range(start, end, _TOKENS_PER_PASSAGE), end] for start, end in pairwise(bounds))
+        return {"passages": pa.array([[symbols[a:b].tobytes() for a, b in pairwise(own)] for own in cuts])}
+
+    spelled = frames.with_computed(documents, cut, [frames.whole_text()], "passages array<binary>")
+    passages = spelled.select("doc_id", F.posexplode("passages").alias("place", "passage"))
+    drawn = passages.select(F.xxhash64(*passages.columns).alias("draw"), "passage")
+    dealt = spread(drawn.withColumn("shard", F.pmod("draw", count)), ["shard"]).groupBy("shard")
+    shards = dealt.agg(F.sort_array(F.collect_list(F.struct("draw", "passage")))["passage"].alias("passages"))
+    n_begun = F.size(F.filter(F.lit(starts), lambda start: start <= F.col("shard")))
+    return stored(shards.select("passages", (n_begun - 1).alias("round")), "round")
 
 
 def _train_round(
-    texts: DataFrame, shortlist: pa.Array, network: Network, weights: np.ndarray, rate: float, window: int
+    shards: DataFrame, network: Network, weights: np.ndarray, alphabet: _Alphabet, rates: np.ndarray, settings: Settings
 ) -> np.ndarray:
-    """The mean of the weights that the tasks reach from ``weights``, each counted by its tokens."""
+    """The mean of the weights that the shards reach from ``weights``, at a learning rate between the two ``rates``."""
+
+    def descend(symbols: np.ndarray) -> np.ndarray:
+        optimizer, window = Adam(weights.copy()), settings.window
+        n_lanes = max(len(symbols) // (window * settings.steps_per_round), _FEWEST_LANES)
+        length = -(-len(symbols) // n_lanes)
+        # Each lane starts one symbol early; the first wraps around to the end of the last passage.
+        grid = symbols.take(np.arange(-1, length)[:, None] + length * np.arange(n_lanes), mode="wrap")
+        state = np.zeros((network.units, n_lanes), weights.dtype)
+        for step in range(0, length, window):
+            _, gradient, state = network.gradient(optimizer.weights, grid[step : step + window + 1], state)
+            optimizer.step(gradient / (window * n_lanes), np.interp(step, [0, length], rates).item())
+        return optimizer.weights
 
     def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        optimizer, n_tokens = Adam(weights.copy()), 0
-        for batch in batches:
-            words = split_words(pc.ascii_lower(batch[0]))
-            symbols = _symbols(words, words.places_in(shortlist), len(shortlist))[0]
-            n_lanes = int(np.clip(len(symbols) // (window * _UPDATES_PER_BATCH), _FEWEST_LANES, _MOST_LANES))
-            n_steps = -(-len(symbols) // n_lanes)
-            # Each lane starts one symbol early; the first wraps around to the end of the last text.
-            grid = symbols.take(np.arange(-1, n_steps)[:, None] + n_steps * np.arange(n_lanes), mode="wrap")
-            state = np.zeros((network.units, n_lanes), weights.dtype)
-            for step in range(0, n_steps, window):
-                _, gradient, state = network.gradient(optimizer.weights, grid[step : step + window + 1], state)
-                optimizer.step(gradient / (window * n_lanes), rate)
-            n_tokens += len(symbols)
-        return n_tokens * np.append(optimizer.weights, 1.0)
-
-    total = vector_total(frames.in_small_batches(texts), train, network.size + 1)
+        total = np.zeros(network.size + 1)
+        for passages in (shard for batch in batches for shard in batch["passages"]):
+            total += np.append(descend(np.frombuffer(b"".join(passages.as_py()), alphabet.dtype)), 1)
+        return total
+
+    total = vector_total(frames.in_small_batches(shards), train, network.size + 1)
     return (total[:-1] / total[-1]).astype(weights.dtype) if total[-1] else weights
