@@ -71,6 +71,34 @@ def test_gapped_and_padded_insults_are_found(spark, sentence_model):
     assert flagged(spark, sentence_model, harmless) == [False] * len(harmless)
 
 
+def test_insults_are_found_across_and_inside_words(spark, sentence_model):
+    forms = ["Listen here,{},nobody cares.", "You-are-such-a-{}-go-away.", "bade/fa_{}(ka)"]
+    texts = [form.format(word) for form in forms for word in INSULTS]
+    for word, gap in [*itertools.product(INSULTS, [" ", " - "]), *itertools.product(INSULTS[2:], ["x "])]:
+        texts += [f"You are a {word[:cut]}{gap}{word[cut:]}." for cut in range(1, len(word))]
+    texts += ["mo ro n", "pa th et ic", *("ba " * n_before + "id iot" for n_before in range(28, 36))]
+    assert [text for text, found in zip(texts, flagged(spark, sentence_model, texts)) if not found] == []
+    harmless = ["Mo. Ro. N.", "mo", "ro n", "more on that", "good,morning,all", "id iom"]
+    assert not any(flagged(spark, sentence_model, harmless))
+
+
+@pytest.mark.parametrize("padding", ["-", "1", "ka"])
+def test_insults_are_found_at_every_offset_of_a_long_token(spark, sentence_model, padding):
+    token = (300 * padding)[:300]
+    texts = [token[:at] + word + token[at:] for word in INSULTS for at in range(300)]
+    assert all(flagged(spark, sentence_model, texts))
+
+
+def test_a_score_equals_adding_up_kernel_values_sentence_by_sentence(spark, sentence_model):
+    texts = [prose(1, 200), f"{prose(2, 60)} moron. stupid idiom", "worthy idiot idiot"]
+    landmarks, _, machine, allowance = sentence_model
+    for row in with_toxicity(documents(spark, texts), sentence_model).collect():
+        sentences = [list(set(sentence.split())) for sentence in row.text.split(".") if sentence.strip()]
+        margins = sorted(max(machine.margins(landmarks.similarities(words).sum(axis=0)), -1) for words in sentences)
+        excess = np.mean(margins[-2:]) - allowance * math.log2(1 + len(sentences))
+        assert row.score == pytest.approx(1 / (1 + (1 / TOXIC_SCORE - 1) * math.exp(-3 * excess)), abs=1e-5)
+
+
 def test_one_insult_at_the_end_of_a_very_long_text_is_found(spark, sentence_model):
     text = prose(-2, 100_000)
     texts = [text, f"{text} moron", text.replace(".", "").replace("\n", " ") + " moron", "ba" * 2**20 + "moron"]

@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm import frames
-from tickerloom.llm.sentences import split_sentences
+from tickerloom.llm.sentences import LONGEST_WORD, SpanFinder, split_sentences
 from tickerloom.llm.string_kernel import Landmarks
 from tickerloom.llm.words import list_bounds, owners, run_sums, sorted_distinct
 from tickerloom.operators.arrow import Columns
 from tickerloom.runtime import materialize
 
-_WORD_LENGTHS = (2, 40)
+_WORD_LENGTHS = (2, LONGEST_WORD)
 _STEM_LENGTHS = (4, 5, 6, 7)
 # Every word is credited with this many clean texts, so that a rare one cannot look purely toxic.
 _ASSUMED_CLEAN_TEXTS = 2
@@ -79,6 +79,13 @@ def look_alikes(counts: DataFrame, others: Landmarks, most: int) -> list[str]:
     return [row.word for row in ranked.limit(most).collect()]
 
 
+def ordinary_fragments(counts: DataFrame, finder: SpanFinder) -> list[str]:
+    """The words of the sample's clean texts that could also be pieces of one of the finder's suspects."""
+    clean = counts.where(F.col("clean") > 0)
+    tried = frames.with_computed(clean, lambda words: {"fits": finder.fits(words)}, [F.col("word")], "fits boolean")
+    return sorted(row.word for row in tried.where("fits").collect())
+
+
 def _uses(sample: DataFrame) -> DataFrame:
     """One row for each example and distinct word in it."""
 

@@ -4,18 +4,26 @@ from __future__ import annotations
 
 import re
 import string
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickerloom.llm.words import Words, bounds_of, ranges, sorted_distinct, split_words
+from tickerloom.llm.words import Memo, Words, bounds_of, ranges, sorted_distinct, split_words
 
-# Text that runs on for longer without a mark or a space is read as several sentences or words.
+# The machine adds up a sentence's words, so text that runs on without a mark is read as several sentences.
 _WORDS_PER_SENTENCE = 32
-_LETTERS_PER_WORD = 128
+# A longer run of letters is taken for words that were run together. It is searched letter by letter instead.
+LONGEST_WORD = 40
 _FEWEST_SPACED_LETTERS = 3
+_FEWEST_READ_LETTERS = 4
+_LONG_SUSPECT = 6
+_UNLIKE, _PART, _WHOLE = range(3)
+
+# Further words that a text can be read to hold: the place where each starts, and its letters.
+Readings = tuple[np.ndarray, pa.Array]
 
 
 class Sentences(NamedTuple):
@@ -25,45 +33,113 @@ class Sentences(NamedTuple):
     bounds: np.ndarray
 
 
-def split_sentences(texts: pa.Array) -> Sentences:
+class SpanFinder:
+    """Finds the spans of neighbouring fragments that the kernel should also see as one word.
+
+    Those are the spans that spell one of the ``suspects``, however they are cut up. A long suspect may have a letter
+    inserted as well; for a short one, harmless neighbours such as "more on" would do that too often.
+    A span that consists only of ``ordinary`` words is left alone.
+    """
+
+    def __init__(self, suspects: Sequence[str], ordinary: Sequence[str] = ()):
+        whole = {word for word in suspects if len(word) >= _FEWEST_READ_LETTERS}
+        parts = {word[start:end] for word in whole for end in range(len(word) + 1) for start in range(end + 1)}
+
+        def likeness(span: str) -> int:
+            readings = [span, *(span[:place] + span[place + 1 :] for place in range(len(span)))]
+            if whole.intersection(readings if len(span) > _LONG_SUSPECT else [span]):
+                return _WHOLE
+            return _UNLIKE if parts.isdisjoint(readings) else _PART
+
+        self.likeness = Memo(lambda spans: list(map(likeness, spans)))
+        self.ordinary = pa.array(ordinary, pa.string())
+
+    def fits(self, fragments: pa.Array) -> np.ndarray:
+        """Whether each fragment can be part of such a span."""
+        return np.array(self.likeness.of(fragments), int) != _UNLIKE
+
+    def find(self, fragments: pa.Array, codes: np.ndarray, sentences: np.ndarray) -> Iterator[Readings]:
+        """Such spans in the sequence ``fragments[codes]``. None reaches into another sentence."""
+        fits = self.fits(fragments)[codes]
+        n_unusual = bounds_of(~pc.is_in(fragments, self.ordinary).to_numpy(zero_copy_only=False)[codes])
+        goes_on = np.append(fits[1:] & (sentences[1:] == sentences[:-1]), False)
+        firsts = lasts = np.flatnonzero(fits & goes_on)
+        spans = fragments.take(codes[firsts])
+        while len(firsts):
+            lasts = lasts + 1
+            spans = pc.binary_join_element_wise(spans, fragments.take(codes[lasts]), "")
+            distinct = spans.dictionary_encode()
+            likeness = np.array(self.likeness.of(distinct.dictionary))[distinct.indices.to_numpy()]
+            found = (likeness == _WHOLE) & (n_unusual[lasts + 1] > n_unusual[firsts])
+            yield firsts[found], spans.filter(found)
+            growing = (likeness != _UNLIKE) & goes_on[lasts]
+            firsts, lasts, spans = firsts[growing], lasts[growing], spans.filter(growing)
+
+
+def split_sentences(texts: pa.Array, finder: SpanFinder | None = None) -> Sentences:
     """Split texts at line breaks and sentence marks.
 
     Words are reduced to their letters, in lower case and unstretched, and spaced-out letters are read as one word.
+    A sentence also holds the fragments of words with inner punctuation, and the spans that ``finder`` finds.
     """
-    closed = pc.binary_join_element_wise(pc.replace_substring(texts, "\n", " . "), ".", " ")
-    raw = split_words(closed)
-    if pc.max(pc.binary_length(raw.distinct)).as_py() > _LETTERS_PER_WORD:
-        raw = split_words(pc.replace_substring_regex(closed, rf"[^ \t-\r]{{{_LETTERS_PER_WORD}}}", r"\0 "))
+    raw = split_words(pc.binary_join_element_wise(pc.replace_substring(texts, "\n", " . "), ".", " "))
     closes = np.any([pc.ends_with(raw.distinct, mark) for mark in ".!?"], axis=0)[raw.codes]
-    letters = _bare(raw.distinct)
+    letters, fragments = _letters(raw.distinct)
     lengths = pc.utf8_length(letters).to_numpy()[raw.codes]
-    encoded, codes = _join_spaced(letters, raw.codes, lengths == 1)
 
     # A mark that follows another opens no sentence of its own.
     opens = np.append(True, closes[:-1]) & ~(closes & (lengths == 0))
     opens[raw.bounds[:-1]] = True
-    places = np.arange(len(codes)) - np.flatnonzero(opens)[np.cumsum(opens) - 1]
-    sentence = np.cumsum(places % _WORDS_PER_SENTENCE == 0) - 1
-    owner, codes = np.divmod(sorted_distinct(sentence << 32 | encoded.indices.to_numpy()[codes]), 2**32)
+    uncut = np.cumsum(opens) - 1
+    sentence = np.cumsum((np.arange(len(opens)) - np.flatnonzero(opens)[uncut]) % _WORDS_PER_SENTENCE == 0) - 1
+
+    spaced = _spaced_out(letters, raw.codes, lengths == 1)
+    places, readings = zip(spaced, *_in_fragments(fragments, raw.codes, uncut, finder))
+    encoded = pa.concat_arrays([letters, *readings]).dictionary_encode()
+    codes = encoded.indices.to_numpy()[np.append(raw.codes, np.arange(len(letters), len(encoded)))]
+    owner = np.append(sentence, sentence[np.concatenate(places)])
+    owner, codes = np.divmod(sorted_distinct(owner << 32 | codes), 2**32)
     words = Words(encoded.dictionary, codes, bounds_of(np.bincount(owner)))
     return Sentences(words, np.append(sentence[raw.bounds[:-1]], sentence[-1] + 1))
 
 
-def _bare(words: pa.Array) -> pa.Array:
-    """The lower-case letters of each word, with stretched ones cut back. The slow steps see only a few words."""
+def _letters(words: pa.Array) -> tuple[pa.Array, Words]:
+    """Each word's lower-case letters, with stretched ones cut back: joined up, and as the fragments that they form."""
     words = pc.utf8_lower(pc.utf8_rtrim(words, ".,!?"))
     impure = pc.invert(pc.utf8_is_alpha(words))
-    words = pc.replace_with_mask(words, impure, pc.replace_substring_regex(words.filter(impure), r"\PL+", ""))
+    words = _changed(words, impure, lambda few: pc.replace_substring_regex(few, r"\PL+", " "))
     stretched = pc.match_substring_regex(words, "|".join(3 * letter for letter in string.ascii_lowercase))
-    plain = [re.sub(r"([a-z])\1{2,}", r"\1", word) for word in words.filter(stretched).to_pylist()]
-    return pc.replace_with_mask(words, stretched, pa.array(plain, words.type))
+    words = _changed(words, stretched, lambda few: [re.sub(r"([a-z])\1{2,}", r"\1", word) for word in few.to_pylist()])
+    joined = pc.replace_substring(words, " ", "")
+    too_long = pc.greater(pc.utf8_length(joined), LONGEST_WORD)
+
+    def spell_out(word: str) -> str:
+        return " ".join(" ".join(run) if len(run) > LONGEST_WORD else run for run in word.split())
+
+    words = _changed(words, too_long, lambda few: list(map(spell_out, few.to_pylist())))
+    return pc.if_else(too_long, "", joined), split_words(words)
+
+
+def _changed(words: pa.Array, chosen: pa.Array, change: Callable[[pa.Array], Sequence[str]]) -> pa.Array:
+    """The words after a slow ``change`` to the few ``chosen`` ones."""
+    return pc.replace_with_mask(words, chosen, pa.array(change(words.filter(chosen)), words.type))
+
+
+def _in_fragments(
+    parts: Words, codes: np.ndarray, sentences: np.ndarray, finder: SpanFinder | None
+) -> Iterator[Readings]:
+    """The words inside and across those of ``codes``, each of which has the fragments in ``parts``."""
+    n_parts, sizes = parts.counts()[codes], pc.utf8_length(parts.distinct).to_numpy()
+    place, sequence = np.repeat(np.arange(len(codes)), n_parts), parts.codes[ranges(parts.bounds[codes], n_parts)]
+    inner = (n_parts > 1)[place] & (sizes >= _FEWEST_READ_LETTERS)[sequence]
+    yield place[inner], parts.distinct.take(sequence[inner])
+    for firsts, spans in finder.find(parts.distinct, sequence, sentences[place]) if finder else ():
+        yield place[firsts], spans
 
 
-def _join_spaced(letters: pa.Array, codes: np.ndarray, single: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Add each run of single letters to the words, and let its first place refer to it."""
+def _spaced_out(letters: pa.Array, codes: np.ndarray, single: np.ndarray) -> Readings:
+    """The words that runs of single letters spell."""
     starts, stops = np.flatnonzero(np.diff(single, prepend=False, append=False)).reshape(-1, 2).T
     starts, lengths = np.array([starts, stops - starts])[:, stops - starts >= _FEWEST_SPACED_LETTERS]
     runs = pa.ListArray.from_arrays(bounds_of(lengths), letters.take(codes[ranges(starts, lengths)]))
-    codes = codes.copy()
-    codes[starts] = len(letters) + np.arange(len(starts))
-    return pa.concat_arrays([letters, pc.binary_join(runs, "")]).dictionary_encode(), codes
+    return starts, pc.binary_join(runs, "")

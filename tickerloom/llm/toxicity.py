@@ -3,7 +3,8 @@
 The machine judges sentences. The kernel between two of them is the sum of the word kernel of ``string_kernel``
 over their distinct words, approximated through a few hundred landmark words (Williams and Seeger, "Using the
 Nystrom Method to Speed Up Kernel Machines", 2001). Inserted letters only weaken that kernel; inserted digits,
-punctuation and spaces between all letters are taken off before it.
+punctuation and spaces between all letters are taken off before it. Word boundaries hide nothing either: the kernel
+also sees the parts of joined words, and every span of letters across spaces or marks that comes close to a suspect.
 
 A text's evidence is the mean margin of its two worst sentences, so one plain insult or two doubtful ones tell.
 Chance likenesses pile up in a long text, so the evidence that it takes grows with the logarithm of its length.
@@ -14,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm import frames
-from tickerloom.llm.landmarks import count_texts, look_alikes, suspects
+from tickerloom.llm.landmarks import count_texts, look_alikes, ordinary_fragments, suspects
 from tickerloom.llm.linear import Linear, fit_linear, sigmoid, squared_hinge_loss
-from tickerloom.llm.sentences import split_sentences
+from tickerloom.llm.sentences import SpanFinder, split_sentences
 from tickerloom.llm.shingles import shingle_sets
 from tickerloom.llm.string_kernel import Landmarks, Subsequences
 from tickerloom.llm.words import Memo, list_bounds, mixed, owners
@@ -64,12 +66,13 @@ class Training:
 
 
 class ToxicityModel(NamedTuple):
-    """The landmarks, a sentence's margin as a function of its kernel values with them, and an allowance.
+    """The landmarks, the finder of spans, a sentence's margin from its kernel values, and an allowance.
 
     A text is toxic if its evidence reaches ``allowance`` times the binary logarithm of one more than its sentences.
     """
 
     landmarks: Landmarks
+    finder: SpanFinder
     machine: Linear
     allowance: float
 
@@ -96,10 +99,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     clean_weight = (1 / training.toxic_share - 1) * n_texts[1] / n_texts[0]
     counts = count_texts(sample)
     suspected = suspects(sample, counts, clean_weight, training.n_suspects)
-    landmarks = Landmarks(suspected["word"].to_pylist(), training.kernel)
-    if not landmarks.words:
-        return ToxicityModel(landmarks, Linear(np.zeros(0), -1.0), 0.0)
-    landmarks = Landmarks(landmarks.words + look_alikes(counts, landmarks, training.n_look_alikes), training.kernel)
+    words = suspected["word"].to_pylist()
+    landmarks = Landmarks(words, training.kernel)
+    if not words:
+        return ToxicityModel(landmarks, SpanFinder([]), Linear(np.zeros(0), -1.0), 0.0)
+    landmarks = Landmarks(words + look_alikes(counts, landmarks, training.n_look_alikes), training.kernel)
     whitening = landmarks.whitening()
 
     def fit(*examples: _Examples) -> Linear:
@@ -113,10 +117,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     harmless = drawn.toxic & (fit(drawn, empty).margins(drawn.kernels) <= 0)
     machine = fit(drawn._replace(weights=drawn.weights * ~harmless), empty, _misspelled(suspected, landmarks))
 
-    weigh = _weigher(landmarks, machine)
+    # Only a word that would tell on its own is worth looking for across word boundaries.
+    telling = list(compress(words, machine.margins(landmarks.similarities(words)) > 0))
+    finder = SpanFinder(telling, ordinary_fragments(counts, SpanFinder(telling)))
+    model = ToxicityModel(landmarks, finder, machine, allowance=0.0)
+    weigh = _weigher(model)
     ratios = frames.summarize(texts.where(aside).select("text"), lambda own: {"r": np.divide(*weigh(own))}, "r double")
     allowance = ratios.agg(F.percentile("r", 1 - training.false_alarm_rate)).first()[0]
-    return ToxicityModel(landmarks, machine, max(0.0, allowance or 0.0))
+    return model._replace(allowance=max(0.0, allowance or 0.0))
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -125,7 +133,7 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     All sentences of a text of any length are judged, and a null or empty text is one empty sentence. Equal
     texts score the same, since rows are scored on their own, in a map-only job.
     """
-    weigh, at_threshold = _weigher(model.landmarks, model.machine), math.log(TOXIC_SCORE / (1 - TOXIC_SCORE))
+    weigh, at_threshold = _weigher(model), math.log(TOXIC_SCORE / (1 - TOXIC_SCORE))
 
     def score(texts: pa.Array) -> Columns:
         evidence, doublings = weigh(texts)
@@ -134,13 +142,14 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return frames.with_computed(documents, score, [frames.whole_text()], "score double")
 
 
-def _weigher(landmarks: Landmarks, machine: Linear) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+def _weigher(model: ToxicityModel) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """Gives each text's evidence and the logarithm of its length. No sentence counts as cleaner than a margin of -1."""
+    landmarks, finder, machine, _ = model
     # The margin is a sum over words, so each word's part is worked out once.
     parts = Memo(lambda words: landmarks.weighted_sums(words, machine.weights).tolist())
 
     def weigh(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, bounds = split_sentences(texts)
+        words, bounds = split_sentences(texts, finder)
         margins = np.maximum(words.sum_by_text(np.array(parts.of(words.distinct))) + machine.bias, -1)
         rising = margins[np.lexsort([margins, owners(bounds)])]
         worst, next_worst = rising[bounds[1:] - 1], rising[np.maximum(bounds[1:] - 2, bounds[:-1])]
