@@ -1,17 +1,23 @@
 """The two quality filters. The junk texts are made up."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import frame, read_table
-from tests.llm.corpora import documents, prose, words_of
+from tests.llm.corpora import DOCUMENT, documents, prose, table, words_of
 from tickerloom.llm import queries
-from tickerloom.llm.linear import fit_linear, logistic_loss, squared_hinge_loss
+from tickerloom.llm.linear import fit_linear, logistic_loss, sigmoid, squared_hinge_loss
 from tickerloom.llm.quality_classifier import CoTraining, fit_quality, with_quality
 from tickerloom.llm.quality_rules import Limits, fit_references, jensen_shannon, with_rule_verdicts
+from tickerloom.llm.quality_views import content_features, page_features
+
+N_LABELLED = 60
 
 
 @pytest.mark.parametrize("loss", [logistic_loss, squared_hinge_loss])
@@ -28,10 +34,64 @@ def test_co_training_is_accurate_and_calibrated_on_held_out_labels(spark, larger
     rows, labels = queries.read_table(spark, larger_dir, "documents"), queries.read_labels(spark, larger_dir, "quality")
     model = fit_quality(rows, labels.where("doc_id % 2 = 0"), CoTraining(max_labelled=120, labels_per_round=60))
     held_out = frame(with_quality(rows, model).join(labels.where("doc_id % 2 = 1"), "doc_id"))
-    assert all(60 < count <= 180 for count in model.n_pseudo_labels.values())
+    assert 60 < len(model.pseudo_labels["page"]) <= 180
     assert held_out.query("label == 1")["kept"].mean() > 0.98 and held_out.query("label == 0")["kept"].mean() < 0.15
     errors = {name: ((held_out[name] - held_out["label"]) ** 2).mean() for name in ("score", "page_score")}
-    assert errors["score"] < 0.02 and errors["page_score"] < held_out["label"].var()
+    # The metadata of these documents say nothing about quality, and a calibrated view must not pretend otherwise.
+    assert errors["score"] < 0.02 and errors["page_score"] == pytest.approx(held_out["label"].var(), rel=0.1)
+
+
+@pytest.fixture(scope="module")
+def planted(spark):
+    """Odd ids are good. Each class has its own sources and dialects, but only some dialects are ever labelled."""
+    draw, rows = random.Random(0), []
+    for doc_id in range(1_200):
+        dialect = 2 * draw.randrange(2 if doc_id < N_LABELLED else 6) + doc_id % 2
+        letters = "abcdefghijklmnopqrstuvwxyz"[2 * dialect : 2 * dialect + 2]
+        text = " ".join("".join(draw.choices(letters, k=3)) for _ in range(40))
+        rows.append((doc_id, text, "en", f"site{2 * draw.randrange(2) + doc_id % 2}", len(text)))
+    return table(rows, DOCUMENT), spark.range(N_LABELLED).selectExpr("id AS doc_id", "int(id % 2) AS label")
+
+
+def test_three_rounds_teach_the_content_view_what_only_the_metadata_knew(spark, planted):
+    rows, accuracy = spark.createDataFrame(planted[0]), {}
+    for rounds in (0, 3):
+        model = fit_quality(rows, planted[1], CoTraining(rounds=rounds, labels_per_round=40, confidence=0.8))
+        scored = frame(with_quality(rows.withColumn("source", F.lit("unheard of")), model))
+        accuracy[rounds] = (scored["kept"] == scored["doc_id"] % 2).mean()
+    assert accuracy[0] < 0.9 and accuracy[3] == 1
+
+
+def test_pseudo_labels_equal_those_of_a_plain_loop(spark, planted):
+    texts, langs, sources, sizes = (column.combine_chunks() for column in planted[0].columns[1:])
+    views = {"content": content_features(texts), "page": page_features(sources, langs, sizes)}
+    packed = pa.table({"id": planted[0]["doc_id"]} | {view: list(map(bytes, rows)) for view, rows in views.items()})
+    waiting = [row.id for row in spark.createDataFrame(packed[N_LABELLED:]).orderBy(F.xxhash64("id", *views)).collect()]
+    known = {view: [(doc_id, doc_id % 2) for doc_id in range(N_LABELLED)] for view in views}
+    for _ in range(3):
+        lessons = {}
+        for teacher, pupil, penalty in (("content", "page", 0.01), ("page", "content", 1.0)):
+            ids, labels = np.array(known[teacher]).T
+            scores = sigmoid(fit_linear(views[teacher][ids], labels, logistic_loss, penalty).margins(views[teacher]))
+            sure = [[(doc, label) for doc in waiting if abs(scores[doc] - label) <= 0.2][:20] for label in (0, 1)]
+            lessons[pupil] = sure[0] + sure[1]
+        known = {view: known[view] + lessons[view] for view in views}
+        waiting = [doc for doc in waiting if not any(doc in dict(own) for own in lessons.values())]
+    model = fit_quality(spark.createDataFrame(planted[0]), planted[1], CoTraining(labels_per_round=40, confidence=0.8))
+    for view, taught in model.pseudo_labels.items():
+        assert len(taught) == 120 and sorted(taught) == sorted(known[view][N_LABELLED:])
+
+
+def test_base_counts_equal_plain_counting(spark, odd_corpus):
+    found = {row.doc_id: row for row in queries.quality_rule_verdicts(spark, odd_corpus).collect()}
+    for row in read_table(odd_corpus, "documents").to_pylist():
+        text, words = row["text"] or "", words_of(row["text"])
+        lines = [line for line in text.split("\n") if words_of(line)]
+        windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+        uses = Counter(windows)
+        repeated = {start + step for start, window in enumerate(windows) if uses[window] > 1 for step in range(5)}
+        counts = len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
+        assert found[row["doc_id"]][1:7] == (*counts, len(repeated), len(words) < 10 or 5 * len(repeated) > len(words))
 
 
 def test_without_labels_all_texts_with_words_are_kept(spark):

@@ -1,6 +1,6 @@
 """A quality classifier that also learns from unlabelled documents, by co-training (Blum and Mitchell, 1998).
 
-One logistic regression sees the text's content, and one the page's metadata and layout. In each round, both
+One logistic regression sees the text's content, and one only the page's metadata. In each round, both
 score every unlabelled document on the cluster, and each hands documents of which it is confident to the other,
 with its own verdict as their label. At the end, both are calibrated and combined on true labels only.
 """
@@ -46,11 +46,11 @@ class CoTraining:
 
 
 class QualityModel(NamedTuple):
-    """Each view's calibrated log-odds, the log-odds given both, and how many pseudo-labels each view received."""
+    """Each view's calibrated log-odds, the log-odds given both, and the ids and labels that each view was taught."""
 
     views: dict[str, Linear]
     combined: Linear
-    n_pseudo_labels: dict[str, int]
+    pseudo_labels: dict[str, list[tuple[int | None, int]]]
 
 
 class _Examples(NamedTuple):
@@ -78,17 +78,19 @@ def fit_quality(documents: DataFrame, labels: DataFrame, plan: CoTraining = CoTr
     truth = {view: _examples(labelled, view) for view in _WIDTHS}
 
     taught = {view: _examples(labelled[:0], view) for view in _WIDTHS}
+    pseudo_labels = {view: [] for view in _WIDTHS}
     unlabelled = described.where(F.col("label").isNull()).drop("label")
     good_share = truth["page"].labels.sum() / max(len(labelled), 1)
     for _ in range(plan.rounds if 0 < good_share < 1 else 0):
         teachers = {view: _fit_view(view, truth[view], taught[view]) for view in _WIDTHS}
         lessons = _confident_rows(unlabelled, teachers, good_share, plan)
         for teacher, pupil in _PUPILS.items():
-            new = _examples(lessons.filter(pc.field("teacher") == teacher), pupil)
-            taught[pupil] = _Examples(*map(np.concatenate, zip(taught[pupil], new)))
+            new = lessons.filter(pc.field("teacher") == teacher)
+            taught[pupil] = _Examples(*map(np.concatenate, zip(taught[pupil], _examples(new, pupil))))
+            pseudo_labels[pupil] += zip(new["doc_id"].to_pylist(), new["label"].to_pylist())
         used = small_frame(documents.sparkSession, zip(lessons["row"].to_pylist()), "row bigint")
         unlabelled = unlabelled.join(F.broadcast(used), "row", "left_anti")
-    return _calibrated(truth, taught)
+    return QualityModel(*_calibrated(truth, taught), pseudo_labels)
 
 
 def with_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -115,7 +117,7 @@ def _inputs() -> list[Column]:
 
 
 def _features(texts: pa.Array, *metadata: pa.Array) -> dict[str, np.ndarray]:
-    return {"content": content_features(texts), "page": page_features(texts, *metadata)}
+    return {"content": content_features(texts), "page": page_features(*metadata)}
 
 
 def _unpacked(rows: pa.Array | pa.ChunkedArray, view: str) -> np.ndarray:
@@ -147,11 +149,11 @@ def _confident_rows(rows: DataFrame, teachers: dict[str, Linear], good_share: fl
         for teacher in teachers
         for label, share in enumerate([1 - good_share, good_share])
     ]
-    lessons = rows.select("row", *_WIDTHS).join(F.broadcast(reduce(DataFrame.union, picks).distinct()), "row")
+    lessons = rows.join(F.broadcast(reduce(DataFrame.union, picks).distinct()), "row")
     return lessons.distinct().toArrow().sort_by("row")
 
 
-def _calibrated(truth: dict[str, _Examples], taught: dict[str, _Examples]) -> QualityModel:
+def _calibrated(truth: dict[str, _Examples], taught: dict[str, _Examples]) -> tuple[dict[str, Linear], Linear]:
     """Scale each view to log-odds and weigh the two, by margins of true examples that were left out of a fit."""
     labels = truth["page"].labels
     folds = np.arange(len(labels)) % _FOLDS
@@ -165,5 +167,4 @@ def _calibrated(truth: dict[str, _Examples], taught: dict[str, _Examples]) -> Qu
         raw = _fit_view(view, truth[view], taught[view])
         views[view] = Linear(raw.weights * scale.weights[0], raw.bias * scale.weights[0] + scale.bias)
         odds.append(scale.margins(margins))
-    combined = fit_linear(np.column_stack(odds), labels, logistic_loss, _CALIBRATION_PENALTY)
-    return QualityModel(views, combined, {view: len(examples.labels) for view, examples in taught.items()})
+    return views, fit_linear(np.column_stack(odds), labels, logistic_loss, _CALIBRATION_PENALTY)

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.columns import unused_name
 from tickerloom.llm import frames
 from tickerloom.llm.words import Words, list_bounds, mixed, owners, ranges, run_starts, run_sums, split_words
 from tickerloom.operators.arrow import Columns
@@ -174,7 +175,7 @@ def with_rule_verdicts(documents: DataFrame, references: References, limits: Lim
             "word_distance": word_distance,
         }
 
-    key, packed = frames.unused_name(), frames.unused_name()
+    key, packed = unused_name(), unused_name()
     keyed, table = documents.withColumn(key, F.col("lang").cast("string")), references.table.toDF(key, packed)
     if table.count() <= _BROADCAST_LANGUAGES:
         joined = keyed.join(F.broadcast(table), key, "left")

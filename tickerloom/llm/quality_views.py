@@ -1,4 +1,4 @@
-"""Two descriptions of a document that share no feature: what its text says, and what kind of page it is."""
+"""Two descriptions of a document that share no input: what its text is like, and what its metadata say."""
 
 from __future__ import annotations
 
@@ -10,23 +10,16 @@ import pyarrow.compute as pc
 
 from tickerloom.llm.words import list_bounds, run_starts, run_sums, sorted_distinct, split_words
 
-_WORD_BINS, _BYTE_BINS, _SOURCE_BINS, _LANGUAGE_BINS = 128, 129, 64, 16
-# Each measure of a page's layout is cut into bins at these values, so that a linear model can follow any shape.
-_LAYOUT_CUTS = {
-    "stated characters": 2.0 ** np.arange(4, 17),
-    "lines": 2.0 ** np.arange(1, 10),
-    "mean line": 2.0 ** np.arange(3, 13, 0.5),
-    "longest line": 2.0 ** np.arange(4, 15, 0.5),
-    "closed lines": np.linspace(0.1, 1, 10),
-    "spaces": np.linspace(0.05, 0.3, 21),
-}
+_WORD_BINS, _BYTE_BINS, _SOURCE_BINS, _LANGUAGE_BINS = 128, 129, 128, 16
+# Sizes are cut into bins at these values, so that a linear model can follow any shape.
+_SIZE_CUTS = 2.0 ** np.arange(4, 17, 0.5)
 
-CONTENT_WIDTH = _WORD_BINS + _BYTE_BINS + 3
-PAGE_WIDTH = _SOURCE_BINS + _LANGUAGE_BINS + sum(len(cuts) + 1 for cuts in _LAYOUT_CUTS.values())
+CONTENT_WIDTH = _WORD_BINS + _BYTE_BINS + 4
+PAGE_WIDTH = _SOURCE_BINS + _LANGUAGE_BINS + len(_SIZE_CUTS) + 1
 
 
 def content_features(texts: pa.Array) -> np.ndarray:
-    """Roots of the shares of hashed words, of bytes, and of words and word pairs that repeat earlier ones."""
+    """Roots of the shares of hashed words, of bytes, of repeated words and word pairs, and of unfinished lines."""
     words, n_texts = split_words(pc.ascii_lower(texts)), len(texts)
     owner, n_words = words.owners(), np.maximum(words.counts(), 1)
     hashes = words.hashes()[words.codes]
@@ -45,25 +38,17 @@ def content_features(texts: pa.Array) -> np.ndarray:
     previous = np.where(run_starts(owner), 0, np.roll(hashes, 1))
     repeated = [repeats(hashes), repeats(hashes + 3 * previous), run_sums(hashes == previous, words.bounds)]
     of_words = np.column_stack([by_word, *repeated]) / n_words[:, None]
-    return np.sqrt(np.hstack([of_words, by_byte / np.maximum(by_byte.sum(axis=1, keepdims=True), 1)])).astype("f2")
+    of_bytes = by_byte / np.maximum(by_byte.sum(axis=1, keepdims=True), 1)
 
-
-def page_features(texts: pa.Array, sources: pa.Array, langs: pa.Array, stated_chars: pa.Array) -> np.ndarray:
-    """Indicators of the source, the language, the stated size, and the bins of the page's layout."""
     lines = pc.split_pattern(texts, "\n")
-    flat, bounds = lines.flatten(), list_bounds(lines)
-    lengths, n_lines = pc.binary_length(flat).to_numpy(), np.diff(bounds)
-    closed = sum(pc.ends_with(flat, mark).to_numpy(zero_copy_only=False) for mark in ".!?")
-    size = np.maximum(pc.binary_length(texts).to_numpy(), 1)
-    layout = {
-        "stated characters": stated_chars.fill_null(0).to_numpy(),
-        "lines": n_lines,
-        "mean line": size / n_lines,
-        "longest line": np.maximum.reduceat(lengths, bounds[:-1]),
-        "closed lines": run_sums(closed, bounds) / n_lines,
-        "spaces": np.array([text.count(b" ") for text in texts.cast(pa.binary()).to_pylist()]) / size,
-    }
-    bins = [(np.digitize(layout[name], cuts), len(cuts) + 1) for name, cuts in _LAYOUT_CUTS.items()]
+    closed = sum(pc.ends_with(lines.flatten(), mark).to_numpy(zero_copy_only=False) for mark in ".!?")
+    of_lines = 1 - run_sums(closed, list_bounds(lines)) / np.diff(list_bounds(lines))
+    return np.sqrt(np.column_stack([of_words, of_bytes, of_lines])).astype("f2")
+
+
+def page_features(sources: pa.Array, langs: pa.Array, stated_chars: pa.Array) -> np.ndarray:
+    """Indicators of the source, the language and the stated size."""
+    bins = [(np.digitize(stated_chars.fill_null(0).to_numpy(), _SIZE_CUTS), len(_SIZE_CUTS) + 1)]
     for values, n_bins in ((sources, _SOURCE_BINS), (langs, _LANGUAGE_BINS)):
         bins.append(([zlib.crc32(value or b"") % n_bins for value in values.cast(pa.binary()).to_pylist()], n_bins))
     return np.hstack([np.eye(n_bins, dtype="f2")[chosen] for chosen, n_bins in bins])
