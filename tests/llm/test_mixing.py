@@ -3,9 +3,9 @@ import pandas as pd
 import pytest
 
 from tests.helpers import frame
-from tests.llm.corpora import documents
+from tests.llm.corpora import DOCUMENT, table, write_corpus
 from tickerloom.llm import mixing, queries
-from tickerloom.llm.mixing import Margin, fit_mixture, rake, with_topics
+from tickerloom.llm.mixing import Margin, MissedTargets, fit_mixture, rake
 
 
 @pytest.fixture(scope="module")
@@ -65,11 +65,11 @@ def test_every_source_gets_an_equal_part_however_many_there_are(spark, monkeypat
     assert len(parts) == n_sources and np.allclose(parts, 0.75)
 
 
-def test_raking_in_spark_equals_raking_in_memory(skewed, monkeypatch):
+@pytest.mark.filterwarnings("ignore:The mixture misses")
+def test_raking_in_spark_equals_raking_in_memory(skewed):
     """The two take the same steps, so they agree even before they converge."""
-    monkeypatch.setattr(mixing, "_MOST_SWEEPS", 3)
     margins = [Margin("topic", exponent=0.9), Margin("lang", {"en": 3, "de": 1, "fr": 1}), Margin("source", exponent=0)]
-    grid, table = fit_mixture(skewed, margins, 0.5), fit_mixture(skewed, margins, 0.5, grid_cells=0)
+    grid, table = fit_mixture(skewed, margins, 0.5, sweeps=3), fit_mixture(skewed, margins, 0.5, grid_cells=0, sweeps=3)
     wanted, found = (drawn(skewed, mixture).sort_values("doc_id") for mixture in (grid, table))
     assert np.allclose(found["p"], wanted["p"], rtol=1e-9) and found["sampled"].tolist() == wanted["sampled"].tolist()
     assert table.error == pytest.approx(grid.error)
@@ -84,7 +84,19 @@ def test_raking_keeps_odds_ratios_and_reports_targets_that_contradict():
     assert error == pytest.approx(0.2) and np.isfinite(factors).all()
 
 
-def test_the_topic_is_that_with_most_keywords(spark):
-    texts = [None, "nothing here", "Server, SERVER. law", "law server", "word " * 50_000 + "(dividend)"]
-    found = [(row.topic, row.n_tokens) for row in with_topics(documents(spark, texts)).collect()]
-    assert found == [("general", 0), ("general", 2), ("software", 3), ("legal", 2), ("finance", 50_001)]
+def test_probabilities_equal_raking_document_by_document(skewed):
+    shares = {"source": {"hot": 0.4, "b": 0.3, "c": 0.28, "tiny": 0.02}, "lang": {"en": 0.3, "de": 0.7}}
+    rows = skewed.dropna()
+    result = drawn(rows, fit_mixture(rows, [Margin(*margin) for margin in shares.items()], budget=0.1))
+    weights = result["n_tokens"].astype(float)
+    for column, wanted in 200 * list(shares.items()):
+        targets = 0.1 * result["n_tokens"].sum() * result[column].map(wanted)
+        weights *= targets / weights.groupby(result[column]).transform("sum")
+    assert result["expected"].to_numpy() == pytest.approx(weights.to_numpy())
+
+
+def test_given_topics_are_used_and_targets_that_contradict_are_reported(spark, tmp_path):
+    rows = [(n, "some words", ["en", "de", "fr", "es"][n % 4], f"s{n % 4}", n % 3) for n in range(120)]
+    with pytest.warns(MissedTargets, match="25.0%"):
+        result = frame(queries.source_mixture(spark, write_corpus(tmp_path, table(rows, DOCUMENT)), "n_chars"))
+    assert (result["topic"] == result["doc_id"] % 3).all() and result["target_error"].to_numpy() == pytest.approx(0.25)

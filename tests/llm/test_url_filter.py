@@ -1,11 +1,14 @@
 """The hosts and pages in these tests are made up."""
 
+import re
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same, expected
-from tickerloom.llm import queries
+from tests.helpers import assert_same, expected, read_table, write_tables
+from tickerloom.llm import queries, url_filter
 from tickerloom.llm.url_filter import ALLOW, BLOCK, Propagation, Rule, host_scores, judge_urls
 
 
@@ -28,9 +31,9 @@ def test_scores_solve_the_pagerank_equations_along_and_against_the_links(spark):
     links = [(url, 2 * urls[row].tolist()) for url, row in zip(urls, linked)]
     rules, propagation = [Rule(ALLOW, "org"), Rule(BLOCK, "banned.com")], Propagation(damping=0.4, tolerance=1e-4)
     found = {row.site: row for row in host_scores(pages(spark, links), rules, propagation).collect()}
-    for name, edges, seeds in (("trust", linked, [0, 1]), ("distrust", linked.T, [2, 3])):
-        steps = edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)
-        wanted = np.linalg.solve(np.eye(20) - 0.4 * steps.T, 0.6 * np.isin(range(20), seeds))
+    steps = linked / np.maximum(linked.sum(axis=1, keepdims=True), 1)
+    for name, received, seeds in (("trust", steps.T, [0, 1]), ("distrust", steps, [2, 3])):
+        wanted = np.linalg.solve(np.eye(20) - 0.4 * received, 0.6 * np.isin(range(20), seeds))
         assert (wanted > 1e-3).sum() > 5
         assert [found[host][name] if host in found else 0 for host in hosts] == pytest.approx(wanted, abs=2e-4)
 
@@ -58,3 +61,40 @@ def test_thousands_of_unrelated_seeds_change_no_score_and_no_verdict(spark):
     judged = sorted(judge_urls(pages(spark, links + unrelated), queries.URL_RULES).collect())[: len(chain)]
     assert [row.distrust for row in judged] == pytest.approx([0.15 * 0.85**hops for hops in range(len(chain))])
     assert [row.verdict for row in judged] == [BLOCK] * 17 + [ALLOW] * 2
+
+
+def test_hosts_paths_and_rules_equal_plain_matching(spark, odd_corpus):
+    found = {row.page_id: row for row in queries.url_verdicts(spark, odd_corpus).collect()}
+    for page in read_table(odd_corpus, "pages").to_pylist():
+        host, slash, path = re.split("[?#]", (page["url"] or "").partition("://")[2])[0].partition("/")
+        host, path = host.encode().lower().decode(), slash + path
+        fits = [one for one in queries.URL_RULES if f".{host}".endswith(f".{one.host}") and path.startswith(one.path)]
+        rule = max(fits, key=lambda rule: len(rule.host + rule.path), default=None)
+        decided = (rule.host + rule.path, rule.verdict) if rule else (None, ALLOW)
+        assert found[page["page_id"]][1:5] == (host, path, *decided)
+
+
+def test_link_farms_of_any_size_around_listed_seeds_are_blocked(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(url_filter, "ROWS_PER_TASK", 700)
+    farms = [(f"http://f{n}.of{size}.net/", [f"//bad{size}.net"]) for size in (13, 10_000) for n in range(size)]
+    seeds = {"host": ["BAD13.net", "bad10000.net", "bad10000.net", "poker.net", None]}
+    seeds["verdict"] = [BLOCK, BLOCK, ALLOW, ALLOW, BLOCK]
+    rows = pages(spark, [*farms, ("http://poker.net/", ["//bad13.net"])]).toArrow()
+    judged = queries.url_verdicts(spark, write_tables(tmp_path, pages=rows, seed_hosts=pa.table(seeds)))
+    assert [row.host for row in judged.where(F.col("verdict") == ALLOW).collect()] == ["poker.net"]
+
+
+def test_trust_outweighs_a_word_in_the_name(spark):
+    named = [(f"http://{host}/", []) for host in ("ads.college.edu", "ads.nobody.net", "onlinecasino.net")]
+    citing = [(f"http://site{number}.org/", ["//ads.college.edu"]) for number in range(3)]
+    judged = sorted(judge_urls(pages(spark, named + citing), queries.URL_RULES).collect())
+    assert [row.verdict for row in judged[:3]] == [ALLOW, BLOCK, BLOCK]
+
+
+def test_a_cycle_settles_in_a_bounded_number_of_jobs(spark):
+    cycle, context = pages(spark, [("http://a.org/", ["//b.net"]), ("http://b.net/", ["//a.org"])]), spark.sparkContext
+    context.setJobGroup("cycle", "two pages that link to each other")
+    trust = [row.trust for row in sorted(judge_urls(cycle, queries.URL_RULES).collect())]
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert trust == pytest.approx([1 / 1.85, 0.85 / 1.85], abs=Propagation().tolerance)
+    assert len(context.statusTracker().getJobIdsForGroup("cycle")) < 200

@@ -2,24 +2,24 @@
 
 import argparse
 
-from tickerloom.llm.queries import JOBS, token_counts
+from tickerloom.llm.queries import JOBS, filter_interactions, token_counts
 from tickerloom.runtime import build_session
 from tickerloom.sources.folders import Output
 
 
 def main(arguments: list[str] | None = None) -> None:
-    """Run one job, store its result under its name, and show the first rows. The token cache lies beside it."""
+    """Run one job, store its result under its name, and show the first rows. Its other tables lie beside it."""
     parser = argparse.ArgumentParser("tickerloom.llm", description="Prepare a text corpus for language-model training.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in JOBS.items():
-        command = commands.add_parser(name, help=job.__doc__.replace("%", "%%"))
+        command = commands.add_parser(name, help=job.__doc__.splitlines()[0].replace("%", "%%"))
         command.add_argument("--input", required=True, help="folder of the input tables")
         command.add_argument("--output", required=True, help="folder for the job's table")
     options = parser.parse_args(arguments)
 
     job, spark = JOBS[options.job], build_session(f"tickerloom {options.job}")
-    cache = {"cache_dir": options.output} if job is token_counts else {}
-    Output(spark, options.output).publish(options.job, job(spark, options.input, **cache)).show()
+    folders = {token_counts: {"cache_dir": options.output}, filter_interactions: {"output_dir": options.output}}
+    Output(spark, options.output).publish(options.job, job(spark, options.input, **folders.get(job, {}))).show()
 
 
 if __name__ == "__main__":

@@ -9,7 +9,7 @@ The documents are shuffled only to meet factors that are too many to broadcast.
 from __future__ import annotations
 
 import math
-import string
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,32 +20,29 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.columns import unused_name
 from tickerloom.llm import frames
-from tickerloom.llm.words import split_words
-from tickerloom.operators.arrow import Columns
 from tickerloom.operators.skew import lookup
 from tickerloom.runtime import materialize, stored
 
-GENERAL_TOPIC = "general"
-# Telling words of a few broad topics, for corpora that come without topic labels.
-TOPIC_KEYWORDS = {
-    "finance": ("bank", "bond", "dividend", "earnings", "investor", "market", "portfolio", "revenue", "stock"),
-    "legal": ("contract", "copyright", "court", "law", "liability", "license", "licensed", "rights", "warranty"),
-    "science": ("cell", "energy", "equation", "experiment", "hypothesis", "molecule", "research", "theorem"),
-    "software": ("api", "compiler", "database", "function", "password", "secret", "server", "software", "token"),
-}
-
 # These sizes choose between plans that give the same results.
 _GRID_CELLS = 1_000_000
 _FACTORS_IN_PLAN = 256
 _BROADCAST_FACTORS = 500_000
 
-_MOST_SWEEPS = 1_000
+MOST_SWEEPS = 1_000
+# The share of the budget by which a target may be missed without a warning.
+ALLOWED_ERROR = 0.01
+
 _TOLERANCE = 1e-9
 # Factors stay within this range when the targets contradict each other.
 _LARGEST_FACTOR = 1e30
 
 
+class MissedTargets(UserWarning):
+    """No sample was found that meets all margins together."""
+
+
 @dataclass(frozen=True)
 class Margin:
     """The target for the values of one column.
@@ -111,36 +108,20 @@ class Mixture:
         return draw < self.probability()
 
 
-def with_topics(documents: DataFrame, keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS) -> DataFrame:
-    """Add or replace ``n_tokens``, the words of the whole text, and ``topic``, whose keywords occur most in it.
-
-    A tie goes to the earlier topic. A text without keywords, also a null one, has the general topic.
-    """
-    names = pa.array([GENERAL_TOPIC, *keywords])
-    vocabulary = pa.array([word for words in keywords.values() for word in words], pa.string())
-    topics = np.array([number for number, words in enumerate(keywords.values(), 1) for _ in words] + [0])
-
-    def describe(texts: pa.Array) -> Columns:
-        words = split_words(texts)
-        bare = words._replace(distinct=pc.ascii_trim(pc.utf8_lower(words.distinct), string.punctuation))
-        of_word = topics[bare.places_in(vocabulary)][words.codes]
-        hits = np.flatnonzero(of_word)
-        votes = np.zeros((len(texts), len(names)), np.int64)
-        np.add.at(votes, (np.searchsorted(words.bounds, hits, side="right") - 1, of_word[hits]), 1)
-        return {"n_tokens": words.counts(), "topic": names.take(votes.argmax(axis=1))}
-
-    return frames.with_computed(documents, describe, [frames.whole_text()], "n_tokens bigint, topic string")
-
-
 def fit_mixture(
-    documents: DataFrame, margins: Sequence[Margin], budget: float, grid_cells: int = _GRID_CELLS
+    documents: DataFrame,
+    margins: Sequence[Margin],
+    budget: float,
+    grid_cells: int = _GRID_CELLS,
+    sweeps: int = MOST_SWEEPS,
 ) -> Mixture:
     """Rake the ``n_tokens`` of all documents to the margins, for a sample of the share ``budget`` of all tokens.
 
     No document is drawn twice, so a value with too few tokens gives all it has, and the others make up for it.
     Null and negative counts are zero, repeated rows count as often as they occur, ties for the largest values
     go to the smaller name, and without any tokens every probability is 1. Margins that span at most
-    ``grid_cells`` cells are raked in memory.
+    ``grid_cells`` cells are raked in memory. If targets are still missed when the raking has settled or used its
+    ``sweeps``, which happens when they contradict each other, a ``MissedTargets`` warning says by how much.
     """
     if not 0 < budget <= 1:
         raise ValueError("The budget is a share of the tokens, above 0 and at most 1.")
@@ -151,11 +132,17 @@ def fit_mixture(
     cells = materialize(cells.groupBy(groups).agg(F.sum("tokens").alias("tokens")))
     shape = [n_named + 1 for n_named in cells.agg(*map(F.count_distinct, axes)).first()]
     if math.prod(shape) <= grid_cells:
-        return _fit_grid(cells, margins, budget)
-    return _fit_table(cells, margins, budget, shape)
+        mixture = _fit_grid(cells, margins, budget, sweeps)
+    else:
+        mixture = _fit_table(cells, margins, budget, shape, sweeps)
+    if mixture.error > ALLOWED_ERROR:
+        warnings.warn(f"The mixture misses a target by {mixture.error:.1%} of its tokens.", MissedTargets, stacklevel=2)
+    return mixture
 
 
-def rake(tokens: np.ndarray, targets: Sequence[np.ndarray]) -> tuple[list[np.ndarray], float]:
+def rake(
+    tokens: np.ndarray, targets: Sequence[np.ndarray], sweeps: int = MOST_SWEEPS
+) -> tuple[list[np.ndarray], float]:
     """Factors per axis under which the sampled ``tokens`` add up to the targets, and the error that is left."""
     factors = [np.ones(len(target)) for target in targets]
 
@@ -163,7 +150,7 @@ def rake(tokens: np.ndarray, targets: Sequence[np.ndarray]) -> tuple[list[np.nda
         return tokens * np.minimum(math.prod(np.ix_(*factors)), 1)
 
     budget, after = max(targets[0].sum(), 1), tokens
-    for _ in range(_MOST_SWEEPS):
+    for _ in range(sweeps):
         for axis, target in enumerate(targets):
             now = _totals(sampled(), axis)
             correction = np.divide(target, now, out=np.ones(len(now)), where=now > 0)
@@ -198,7 +185,7 @@ def _joined(rows: DataFrame, table: DataFrame, size: int, **salting: object) ->
     return lookup(rows, table, on, "left", **salting)
 
 
-def _fit_grid(cells: DataFrame, margins: Sequence[Margin], budget: float) -> Mixture:
+def _fit_grid(cells: DataFrame, margins: Sequence[Margin], budget: float, sweeps: int) -> Mixture:
     *axes, totals = cells.toArrow().columns
     values = [pc.unique(axis).drop_null().sort() for axis in axes]
     places = [pc.index_in(axis, named).fill_null(len(named)).to_numpy() for axis, named in zip(axes, values)]
@@ -210,13 +197,13 @@ def _fit_grid(cells: DataFrame, margins: Sequence[Margin], budget: float) -> Mix
     def packed(named: pa.Array, own: np.ndarray) -> Factors:
         if len(named) <= _FACTORS_IN_PLAN:
             return Factors(dict(zip(named.to_pylist(), own.tolist())), own[-1].item())
-        table = pa.table({frames.unused_name(): named, frames.unused_name(): own[:-1]})
+        table = pa.table({unused_name(): named, unused_name(): own[:-1]})
         return Factors(cells.sparkSession.createDataFrame(table), own[-1].item())
 
-    return Mixture(margins, list(map(packed, values, factors)), error)
+    return Mixture(margins, list(map(packed, values, factors)), float(error))
 
 
-def _fit_table(cells: DataFrame, margins: Sequence[Margin], budget: float, shape: Sequence[int]) -> Mixture:
+def _fit_table(cells: DataFrame, margins: Sequence[Margin], budget: float, shape: list[int], sweeps: int) -> Mixture:
     """The steps of ``rake`` on one table per margin: each value's target, its factor, and its factor a sweep ago."""
     axes = cells.columns[:-1]
     # Null keys do not join, so values get a prefix and the group of all others gets the empty key.
@@ -243,7 +230,7 @@ def _fit_table(cells: DataFrame, margins: Sequence[Margin], budget: float, shape
     target, factor, now = F.col("target"), F.col("factor"), F.col("now")
     corrected = F.least(factor * F.when(now > 0, target / now).otherwise(1.0), F.lit(_LARGEST_FACTOR))
     wanted = max(totals(axes[0]).agg(F.sum(target)).first()[0] or 0, 1)
-    for _ in range(_MOST_SWEEPS):
+    for _ in range(sweeps):
         for axis in axes:
             tables[axis] = stored(totals(axis).select(axis, target, corrected, factor).toDF(*tables[axis].columns))
         if (weighted().agg(F.sum(F.abs(after - before))).first()[0] or 0) <= _TOLERANCE * wanted:
@@ -254,7 +241,7 @@ def _fit_table(cells: DataFrame, margins: Sequence[Margin], budget: float, shape
         table, is_named = tables[axis], F.col(axis) != ""
         named = table.where(is_named).select(F.substr(axis, F.lit(2)), f"{axis}_factor")
         others = table.where(~is_named).select(f"{axis}_factor").first()
-        return Factors(named.toDF(frames.unused_name(), frames.unused_name()), others[0] if others else 1.0)
+        return Factors(named.toDF(unused_name(), unused_name()), others[0] if others else 1.0)
 
     return Mixture(margins, list(map(packed, axes)), error)
 

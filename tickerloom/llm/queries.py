@@ -19,6 +19,7 @@ from tickerloom.llm import (
     mixing,
     pivot_search,
     quality_rules,
+    topics,
     toxicity,
 )
 from tickerloom.llm.conversations import Repair
@@ -26,7 +27,8 @@ from tickerloom.llm.filter_audit import Filter
 from tickerloom.llm.quality_classifier import fit_quality, with_quality
 from tickerloom.llm.token_counts import count_tokens
 from tickerloom.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
-from tickerloom.runtime import materialize
+from tickerloom.runtime import stored
+from tickerloom.sources.tables import Table
 
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
@@ -68,11 +70,19 @@ def jaccard_classes(spark: SparkSession, input_dir: str) -> DataFrame:
     return jaccard.similarity_classes(documents, jaccard.Similarity(width=3, threshold=0.9))
 
 
-def source_mixture(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's calibrated sampling probability, and whether it is drawn for the target mixture."""
-    described = mixing.with_topics(read_table(spark, input_dir, "documents"))
-    described = materialize(described.select("doc_id", "source", "lang", "topic", "n_tokens"))
-    return mixing.fit_mixture(described, MIXTURE_MARGINS, MIXTURE_BUDGET).with_draws(described)
+def source_mixture(spark: SparkSession, input_dir: str, topic_column: str | None = None) -> DataFrame:
+    """Each document's calibrated sampling probability, and whether it is drawn for the target mixture.
+
+    Topics are learned unless a column gives them. ``target_error`` is the largest share by which a target is missed.
+    """
+    given = [F.col(topic_column).alias("topic")] if topic_column else []
+    documents = read_table(spark, input_dir, "documents").select("doc_id", "source", "lang", "text", *given)
+    described = stored(topics.with_profiles(documents).drop("text"))
+    if not given:
+        described = topics.with_topics(described, topics.fit_topics(described))
+    described = stored(described.select("doc_id", "source", "lang", "topic", "n_tokens"))
+    mixture = mixing.fit_mixture(described, MIXTURE_MARGINS, MIXTURE_BUDGET)
+    return mixture.with_draws(described).withColumn("target_error", F.lit(mixture.error))
 
 
 def bpe_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -124,8 +134,12 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed or blocked, by the rules or else by its host's place in the link graph."""
-    return judge_urls(read_table(spark, input_dir, "pages"), URL_RULES)
+    """Whether each page's URL is allowed or blocked, by the rules or else by its host's place in the link graph.
+
+    The table ``seed_hosts``, if the folder has one, names further trusted and blocked hosts.
+    """
+    seeds = Table(spark, input_dir, "seed_hosts")
+    return judge_urls(read_table(spark, input_dir, "pages"), URL_RULES, seeds=seeds.read() if seeds.exists() else None)
 
 
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Allowing or blocking URLs: by explicit rules first, and otherwise by trust that spreads over links between hosts.
 
 Trust is a personalised PageRank from trusted hosts along their links (Gyongyi et al., "Combating Web Spam
-with TrustRank", 2004). Distrust is the same from blocked hosts against the links, so that it reaches
-those who link to them (Krishnan and Raj, "Web Spam Detection with Anti-Trust Rank", 2006).
+with TrustRank", 2004). Distrust spreads from blocked hosts against the links. A host's distrust is the share of its own
+personalised PageRank that ends at them (Andersen et al., "Local Computation of PageRank Contributions", 2007), so
+it depends on where that host's links lead, and not on how many others link to the same place.
 """
 
 from __future__ import annotations
@@ -11,17 +12,17 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tickerloom.operators.skew import broadcast_lookup, lookup
-from tickerloom.runtime import materialize
+from tickerloom.operators.arrow import spread
+from tickerloom.operators.skew import ROWS_PER_TASK, broadcast_lookup, counted_lookup
+from tickerloom.runtime import materialize, stored
 
 ALLOW, BLOCK = "allow", "block"
-# Words that mark a host name as one of gambling, pornography, drug or link spam, or tracking.
+# Words that hint at a host name as one of gambling, pornography, drug or link spam, or tracking.
 BLOCKED_WORDS = (
     *("ads", "adserver", "adult", "bets", "betting", "casino", "escort"),
     *("malware", "phishing", "pills", "poker", "porn", "spam", "viagra", "xxx"),
@@ -31,8 +32,9 @@ _URL = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 _BROADCAST_HOSTS = 200_000
 _LONGEST_HOST_NAME = 253
-# Waves are added up once there are so many, since a graph with cycles sends out a hundred or more.
-_WAVES_PER_SUM = 16
+# A shorter word must stand alone in a name, or "roads" would be suspected of "ads".
+_TELLING_ANYWHERE = 6
+_NODE = ["signal", "site"]
 
 
 class Rule(NamedTuple):
@@ -47,85 +49,111 @@ class Rule(NamedTuple):
 class Propagation:
     """How seeds are chosen, how far their scores spread, and when a host is blocked.
 
-    Each seed starts with a score of 1, of which ``damping`` moves on in every step. Trust and distrust each spread
-    until at most ``tolerance`` is still moving, so no score falls short by more, however many seeds there are.
-    A host that is no seed is blocked if its distrust reaches ``min_distrust`` and exceeds its trust.
+    Each seed starts with a score of 1, and a host with one of ``blocked_words`` in its name with ``name_prior`` of
+    distrust. A host passes on ``damping`` of what it receives, as soon as more than ``tolerance`` has gathered. So no
+    distrust falls short by more than that, and unrelated hosts change no score. A host that is no seed is blocked if
+    its distrust reaches ``min_distrust`` and exceeds its trust.
     """
 
     blocked_words: Sequence[str] = BLOCKED_WORDS
+    name_prior: float = 1.0
     damping: float = 0.85
-    tolerance: float = 1e-6
+    tolerance: float = 5e-4
     min_distrust: float = 0.01
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], propagation: Propagation = Propagation()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule], propagation: Propagation = Propagation(), seeds: DataFrame | None = None
+) -> DataFrame:
     """For each page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, and its host's ``trust`` and ``distrust``.
 
-    The longest rule that fits decides, and of equal rules the first. Without one, ``rule`` is null and the
-    host's scores decide. A null ``url`` or one without ``://`` has an empty host and path and is allowed.
+    The longest rule that fits decides, and of equal rules the first. Without one, ``rule`` is null and
+    ``host_scores`` decides. A null ``url`` or one without ``://`` has an empty host and path and is allowed.
     Null ``html`` has no links, and long pages are searched whole. Null ids and repeated rows each give a
-    row, a link between two hosts counts once, and other columns are ignored.
+    row, a link between two hosts counts once, other columns are ignored, and no pages give no rows.
     """
     host, path = _host(), F.regexp_extract(F.coalesce("url", F.lit("")), _URL, 2)
     urls = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("site", _site(F.col("host")))
-    scored = broadcast_lookup(urls, host_scores(pages, rules, propagation), ["site"], "left", _BROADCAST_HOSTS)
+    scored = broadcast_lookup(urls, host_scores(pages, rules, propagation, seeds), ["site"], "left", _BROADCAST_HOSTS)
     ruled = scored.withColumn("fit", _longest_fit(rules, F.col("host"), F.col("path")))
     verdict = F.coalesce("fit.verdict", F.when(F.col("blocked"), BLOCK), F.lit(ALLOW))
     judged = ruled.select("page_id", "host", "path", "fit.rule", verdict.alias("verdict"), "trust", "distrust")
     return judged.fillna(0.0, ["trust", "distrust"])
 
 
-def host_scores(pages: DataFrame, rules: Sequence[Rule], propagation: Propagation = Propagation()) -> DataFrame:
-    """``site``, ``trust``, ``distrust`` and ``blocked`` for every host that a seed reaches.
+def host_scores(
+    pages: DataFrame, rules: Sequence[Rule], propagation: Propagation = Propagation(), seeds: DataFrame | None = None
+) -> DataFrame:
+    """``site``, ``trust``, ``distrust`` and ``blocked`` for every host that a seed or a suspect name reaches.
 
-    A site is a host without user, port and final dot. Blocked seeds have a blocked word in their name or a
-    block rule for the whole host; trusted seeds are the other hosts with such an allow rule.
+    A site is a host without user, port and final dot. Seeds keep their verdict. They are the sites in the table
+    ``seeds`` (``host``, ``verdict``), where a block beats an allow, and others with a rule for the whole host.
     """
     linked = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINKED_HOST))
     # Every page also names its own host, so that hosts without links are part of the graph.
     named = pages.select(_host().alias("source"), F.explode(F.array_union(linked, F.array(_host()))).alias("target"))
-    sites = named.select(_site(F.col("source")).alias("source"), _site(_lower(F.col("target"))).alias("target"))
-    mentions = materialize(sites.dropna().distinct())
-    links = mentions.where(F.col("source") != F.col("target"))
-
-    site = F.col("site")
-    words = "|".join(map(re.escape, propagation.blocked_words)) or "(?!)"
-    by_name = F.when(site.rlike(f"(?<![a-z])(?:{words})(?![a-z])"), BLOCK)
-    seed = F.coalesce(by_name, _longest_fit(rules, site, F.lit("/"))["verdict"])
-    seeds = mentions.select(F.col("target").alias("site")).distinct().select(seed.alias("signal"), "site").dropna()
-    edges = links.select(F.lit(ALLOW), "source", "target").union(links.select(F.lit(BLOCK), "target", "source"))
-    ranks = personalised_ranks(seeds, edges.toDF("signal", "site", "onward"), propagation)
+    pairs = named.select(_site(F.col("source")).alias("source"), _site(_lower(F.col("target"))).alias("target"))
+    mentions = materialize(pairs.dropna().distinct())
+
+    site, sites = F.col("site"), mentions.select(F.col("target").alias("site")).distinct()
+    seed = _longest_fit(rules, site, F.lit("/"))["verdict"]
+    if seeds is not None:
+        listed = seeds.where(F.col("verdict").isin(ALLOW, BLOCK)).groupBy(_site(_lower(F.col("host"))).alias("site"))
+        sites = sites.join(listed.agg(F.max("verdict").alias("listed")), "site", "left")
+        seed = F.coalesce("listed", seed)
+    signal = F.coalesce("seed", F.when(site.rlike(_name_pattern(propagation.blocked_words)), BLOCK))
+    starts = materialize(sites.select("site", seed.alias("seed")).withColumn("signal", signal).dropna(subset="signal"))
+    scored = starts.select(*_NODE, F.when(F.isnull("seed"), propagation.name_prior).otherwise(1.0).alias("score"))
+    ranks = personalised_ranks(scored, _edges(mentions.where(F.col("source") != F.col("target"))), propagation)
 
     trust, distrust = (F.sum(F.when(F.col("signal") == kind, F.col("score")).otherwise(0.0)) for kind in (ALLOW, BLOCK))
     tainted = (F.col("distrust") >= propagation.min_distrust) & (F.col("distrust") > F.col("trust"))
-    scores = ranks.groupBy("site").agg(trust.alias("trust"), distrust.alias("distrust"))
-    return materialize(scores.withColumn("blocked", F.coalesce(seed == BLOCK, tainted)))
+    scores = ranks.groupBy("site").agg(trust.alias("trust"), distrust.alias("distrust")).join(starts, "site", "left")
+    blocked = F.coalesce(F.col("seed") == BLOCK, tainted)
+    return materialize(scores.select("site", "trust", "distrust", blocked.alias("blocked")))
 
 
 def personalised_ranks(seeds: DataFrame, edges: DataFrame, propagation: Propagation) -> DataFrame:
-    """The PageRank ``score`` per ``signal`` and ``site``, restarting at that signal's seeds.
+    """The PageRank ``score`` per ``signal`` and ``site``, restarting at the ``score`` of that signal's seeds.
 
-    ``edges`` lead from ``site`` to ``onward``, and a site divides its score evenly among them; that of a dead
-    end goes no further. Each round passes on only what arrived in the one before, and all signals share it.
+    The stored ``edges`` carry a ``share`` of a ``site``'s score to ``onward``. They are partitioned once, those of a
+    hub in several chunks, and in each round only the scores that are still moving are sent to them.
     """
-    node, damping = ["signal", "site"], propagation.damping
-
-    def moving(wave: DataFrame) -> list[str]:
-        totals = wave.groupBy("signal").sum("score").collect()
-        return [signal for signal, score in totals if score > propagation.tolerance]
-
-    def summed(waves: Sequence[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, waves).groupBy(node).agg(F.sum("score").alias("score"))
-
-    wave = materialize(seeds.withColumn("score", F.lit(1.0)))
-    waves, degrees = [wave], materialize(edges.groupBy(node).agg(F.count("*").alias("degree")))
-    while signals := moving(wave):
-        senders = wave.where(F.col("signal").isin(signals)).join(degrees, node)
-        shares = senders.select(*node, (damping * F.col("score") / F.col("degree")).alias("score"))
-        arrived = lookup(edges, shares, node).groupBy("signal", F.col("onward").alias("site"))
-        wave = materialize(arrived.agg(F.sum("score").alias("score")))
-        waves = [*waves, wave] if len(waves) < _WAVES_PER_SUM else [materialize(summed(waves)), wave]
-    return summed(waves).withColumn("score", (1 - damping) * F.col("score"))
+    damping, moving = propagation.damping, F.col("waiting") > propagation.tolerance
+    degrees = stored(edges.groupBy(_NODE).agg(F.count("*").alias("degree")))
+    n_chunks, key = F.ceil(F.col("degree") / ROWS_PER_TASK), [*_NODE, "chunk"]
+    chunks = counted_lookup(edges, degrees, _NODE, "degree").withColumn("chunk", F.pmod(F.xxhash64("onward"), n_chunks))
+    chunks = spread(chunks.drop("degree"), key).sortWithinPartitions(key).persist()
+
+    parts = seeds.withColumn("waiting", F.col("score")).unionByName(degrees, allowMissingColumns=True)
+    totals = F.sum("score").alias("score"), F.sum("waiting").alias("waiting"), F.max("degree").alias("degree")
+    n_senders, sent = F.count_if(moving & F.isnotnull("degree")).alias("n"), damping * F.col("waiting") * F.col("share")
+    while True:
+        progress = Observation()
+        state = stored(parts.groupBy(_NODE).agg(*totals).observe(progress, n_senders))
+        if not progress.get["n"]:
+            break
+        senders = state.where(moving).withColumn("chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
+        arrived = chunks.join(senders.hint("merge"), key).select("signal", "onward", sent, sent, F.lit(None))
+        parts = state.withColumn("waiting", F.when(~moving, F.col("waiting"))).union(arrived)
+    chunks.unpersist()
+    return state.where(F.col("score") > 0).select(*_NODE, ((1 - damping) * F.col("score")).alias("score"))
+
+
+def _edges(links: DataFrame) -> DataFrame:
+    """Each link as an edge for trust and a reversed one for distrust. Both carry its share of its source's links."""
+
+    def edge(signal: str, site: str, onward: str) -> Column:
+        return F.struct(F.lit(signal).alias("signal"), F.col(site).alias("site"), F.col(onward).alias("onward"))
+
+    counted = counted_lookup(links, stored(links.groupBy("source").count()), ["source"], "count")
+    both_ways = F.inline(F.array(edge(ALLOW, "source", "target"), edge(BLOCK, "target", "source")))
+    return stored(counted.select(both_ways, (1 / F.col("count")).alias("share")))
+
+
+def _name_pattern(words: Sequence[str]) -> str:
+    forms = (word if len(word) >= _TELLING_ANYWHERE else f"(?<![a-z]){word}(?![a-z])" for word in map(re.escape, words))
+    return "|".join(forms) or "(?!)"
 
 
 def _lower(text: Column) -> Column:
