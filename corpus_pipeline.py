@@ -7,41 +7,51 @@ further columns there are and whatever those are called. No documents give no ro
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.llm import bpe, jaccard, mixing, quality_classifier, queries, toxicity
+from tickerloom.llm import bpe, jaccard, mixing, quality_classifier, queries, topics, toxicity
+from tickerloom.runtime import stored
 from tickerloom.sources.folders import Output, fingerprint
 
+CO_TRAINING = quality_classifier.CoTraining()
+TOXICITY_TRAINING = toxicity.Training()
+NEAR_DUPLICATES = jaccard.Similarity(width=5, threshold=0.8)
+N_TOPICS = 8
+
 _DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the co-trained classifier finds good. Null and wordless texts go; repeated rows fare alike."""
     corpus, labels = queries.read_table(spark, sf_dir, "documents"), queries.read_labels(spark, sf_dir, "quality")
-    model = quality_classifier.fit_quality(corpus, labels)
+    model = quality_classifier.fit_quality(corpus, labels, CO_TRAINING)
     return _filtered(docs, lambda rows: quality_classifier.with_quality(rows, model).where("kept"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are not toxic, null and empty texts among them; repeated rows fare alike."""
     corpus, labels = queries.read_table(spark, sf_dir, "documents"), queries.read_labels(spark, sf_dir, "toxic")
-    model, harmless = toxicity.fit_toxicity(corpus, labels), F.col("score") < toxicity.TOXIC_SCORE
+    model, harmless = toxicity.fit_toxicity(corpus, labels, TOXICITY_TRAINING), F.col("score") < toxicity.TOXIC_SCORE
     return _filtered(docs, lambda rows: toxicity.with_toxicity(rows, model).where(harmless))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked at 80% of 5-word shingles, once. Wordless texts all stay."""
-    return jaccard.without_near_duplicates(docs, jaccard.Similarity(width=5, threshold=0.8))
+    return jaccard.without_near_duplicates(docs, NEAR_DUPLICATES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample to the target weights. Null sources and languages keep their share, and equal ids get equal draws."""
-    mixture = mixing.fit_mixture(mixing.with_topics(docs), queries.MIXTURE_MARGINS, queries.MIXTURE_BUDGET)
-    return _filtered(docs, lambda rows: mixture.with_draws(mixing.with_topics(rows)).where("sampled"))
+    profiled = stored(topics.with_profiles(docs.select(_DOCUMENT)).drop("text"))
+    with_topics = partial(topics.with_topics, model=topics.fit_topics(profiled, N_TOPICS))
+    mixture = mixing.fit_mixture(with_topics(profiled), queries.MIXTURE_MARGINS, queries.MIXTURE_BUDGET)
+    return _filtered(docs, lambda rows: mixture.with_draws(with_topics(topics.with_profiles(rows))).where("sampled"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,16 +74,29 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to the folder's documents, and return the last one's rows.
 
     Each result is stored as a Parquet table under its stage's name in ``output_dir``, by default a new folder in
-    the cluster's shared one, and is read from there by the next stage. A restart on the same input and output
-    reuses the stages that are complete.
+    the cluster's shared one, and is read from there by the next stage. A restart reuses a complete stage as long
+    as the input, its settings and those of the stages before it are unchanged.
     """
-    stored = Output(spark, output_dir).stages(fingerprint(spark, sf_dir, ["documents", "labels"]))
-    docs = queries.read_table(spark, sf_dir, "documents")
+    output, label = Output(spark, output_dir), fingerprint(spark, sf_dir, ["documents", "labels"])
+    docs, settings = queries.read_table(spark, sf_dir, "documents"), _settings()
     for name, stage in STAGES:
-        docs = stored(name, partial(stage, spark, docs, sf_dir))
+        label = fingerprint(spark, sf_dir, [], label, settings[name])
+        docs = output.table(name).ensure(label, partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def _settings() -> dict[str, object]:
+    """All that decides each stage's result, apart from its input."""
+    tokenizer = Path(queries.tokenizer_file(queries.TRAINING_TOKENIZER))
+    return {
+        "quality_classifier": CO_TRAINING,
+        "toxicity": (TOXICITY_TRAINING, toxicity.TOXIC_SCORE),
+        "near_duplicates": NEAR_DUPLICATES,
+        "source_mixing": (N_TOPICS, queries.MIXTURE_MARGINS, queries.MIXTURE_BUDGET),
+        "bpe_encoding": hashlib.sha256(tokenizer.read_bytes()).hexdigest(),
+    }
+
+
 def _filtered(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that ``choose`` keeps, as they came in: what it adds cannot clash with their further columns."""
     return choose(docs.select(*_DOCUMENT, F.struct("*").alias("original"))).select("original.*")
