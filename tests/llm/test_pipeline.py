@@ -1,7 +1,10 @@
 """The five stages together. The planted junk and insults are made up."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.helpers import frame, read_table
@@ -10,7 +13,7 @@ from tickerloom.llm import queries
 from tickerloom.sources.tables import Table
 
 
-def test_each_stage_removes_what_was_planted_for_it(spark, larger_dir, tmp_path):
+def test_each_stage_removes_what_was_planted_for_it(spark, larger_dir, tmp_path, monkeypatch):
     rows, labels = read_table(larger_dir, "documents").cast(DOCUMENT), read_table(larger_dir, "labels")
     known = frame(rows).merge(frame(labels))
     good = known.query("quality == 1 and toxic == 0 and lang == 'en' and 1500 < n_chars < 3000")["text"]
@@ -29,6 +32,18 @@ def test_each_stage_removes_what_was_planted_for_it(spark, larger_dir, tmp_path)
     assert all(row in given for stage in stages[:4] for row in stage.to_pylist())
     assert (result["n_tokens"] == result["ids"].map(len)).all() and result["decoded"].str.endswith("</w>").all()
 
+    file = Path(queries.tokenizer_file(queries.TRAINING_TOKENIZER))
+    library, texts = Tokenizer.from_file(str(file)), frame(rows).set_index("doc_id")["text"][result["doc_id"]]
+    library.no_truncation()
+    library.no_padding()
+    assert list(map(list, result["ids"])) == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+    # Another tokenizer file under the same name redoes the last stage, and only that.
+    (tmp_path / file.name).write_bytes(file.read_bytes() + b"\n")
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    corpus_pipeline.run(spark, str(tmp_path / "in"), tmp_path / "out")
+    assert [len(Table(spark, tmp_path / "out", name).labels()) for name, _ in corpus_pipeline.STAGES] == [1, 1, 1, 1, 2]
+
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_unruly_rows_and_leaves_their_columns_alone(spark, unruly_corpus, name, stage):

@@ -43,7 +43,7 @@ def with_token_ids(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``ids``, the tokens of the whole ``text``, replacing a column of that name.
 
     A null or empty text has no tokens, and the string of a special token becomes that token. Rows are
-    encoded on their own, so repeated rows and all other columns come through unchanged.
+    encoded on their own, so repeated rows and all other columns come through unchanged, and no rows give none.
     """
     encoder = _Encoder(_read_settings(tokenizer_file))
     return frames.with_computed(documents, encoder.encode, [frames.whole_text()], "ids array<int>")

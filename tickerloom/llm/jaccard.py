@@ -65,7 +65,7 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     directly, and ``representative_id`` is the smallest id with the same set. A null text or one without
     words has the empty set and links with nothing. Every row counts on its own, so a repeated row links
     with its twin. A null id takes part but names no class. Texts of any length are read whole, and other
-    columns are ignored. Shingles are compared as 64-bit hashes.
+    columns are ignored. An empty table gives no rows. Shingles are compared as 64-bit hashes.
     """
     rows, sets = _sketch(documents, similarity)
     linked = _classes(documents, sets, similarity).where(F.col("n_links") > 0)

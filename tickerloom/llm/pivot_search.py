@@ -56,6 +56,7 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 10, layout:
     match its own id, ties go to the smaller id, and with fewer than ``k`` candidates all are returned. Rows
     with a null id, vector or component take no part, and a short vector counts as padded with zeros.
     Repeated candidates each take a rank, while the distinct vectors of one query id share one ranking.
+    If either side is empty, so is the result.
     A score beyond 64 bits stays at the largest or smallest value.
     """
     queries, candidates = (_complete(side) for side in (queries, candidates))

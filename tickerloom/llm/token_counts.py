@@ -31,6 +31,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, cache_dir: str | Non
     digest that the cache lacks, and the new counts are appended in one all-or-nothing write.
 
     A null text counts as empty. Null ids and repeated rows each give a row, and other columns are ignored.
+    An empty table gives no rows and leaves the cache as it is.
     """
     spark, tokenizer = documents.sparkSession, _load(tokenizer_file)
     cache = Output(spark, cache_dir).table(CACHE_TABLE)
