@@ -105,7 +105,9 @@ def candidate_pairs(histories: Histories, threshold: float, search: Search = Sea
     def search_cell(cell: pa.Table) -> Columns:
         words = (cell[name].combine_chunks().flatten().to_numpy().reshape(len(cell), -1) for name in ("sides", "moves"))
         sketches = Sketches(*words, *(cell[name].to_numpy() for name in ("jumpy", "before", "after")))
-        (a, b), crowded = hyperplanes.likely_pairs(sketches, bands, threshold, search.sketches_per_bucket)
+        # With the same planes in its bands, a second cell would only repeat the misses of the first.
+        own_bands = np.random.default_rng(cell["cell"][0].as_py() % 2**63).permutation(N_PLANES)[bands]
+        (a, b), crowded = hyperplanes.likely_pairs(sketches, own_bands, threshold, search.sketches_per_bucket)
         meant = cell["calendar"].to_numpy()[a] == cell["other_calendar"].to_numpy()[b]
         return {name: cell["symbol"].take(np.append(ends[meant], crowded)) for name, ends in (("a", a), ("b", b))}
 
