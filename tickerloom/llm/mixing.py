@@ -192,7 +192,7 @@ def _fit_grid(cells: DataFrame, margins: Sequence[Margin], budget: float, sweeps
     tokens = np.zeros([len(named) + 1 for named in values])
     tokens[tuple(places)] = totals.to_numpy()
     targets = [_targets(_totals(tokens, n), margins[n], named.to_pylist(), budget) for n, named in enumerate(values)]
-    factors, error = rake(tokens, targets)
+    factors, error = rake(tokens, targets, sweeps)
 
     def packed(named: pa.Array, own: np.ndarray) -> Factors:
         if len(named) <= _FACTORS_IN_PLAN:

@@ -20,7 +20,8 @@ LONGEST_WORD = 40
 _FEWEST_SPACED_LETTERS = 3
 _FEWEST_READ_LETTERS = 4
 _LONG_SUSPECT = 6
-_UNLIKE, _PART, _WHOLE = range(3)
+# How much of a suspect some letters can be.
+_UNLIKE, _PART, _START, _WHOLE = range(4)
 
 # Further words that a text can be read to hold: the place where each starts, and its letters.
 Readings = tuple[np.ndarray, pa.Array]
@@ -43,13 +44,14 @@ class SpanFinder:
 
     def __init__(self, suspects: Sequence[str], ordinary: Sequence[str] = ()):
         whole = {word for word in suspects if len(word) >= _FEWEST_READ_LETTERS}
-        parts = {word[start:end] for word in whole for end in range(len(word) + 1) for start in range(end + 1)}
+        starts = {word[:end] for word in whole for end in range(1, len(word) + 1)}
+        parts = {start[first:] for start in starts for first in range(len(start) + 1)}
 
         def likeness(span: str) -> int:
             readings = [span, *(span[:place] + span[place + 1 :] for place in range(len(span)))]
             if whole.intersection(readings if len(span) > _LONG_SUSPECT else [span]):
                 return _WHOLE
-            return _UNLIKE if parts.isdisjoint(readings) else _PART
+            return _UNLIKE if parts.isdisjoint(readings) else _PART if starts.isdisjoint(readings) else _START
 
         self.likeness = Memo(lambda spans: list(map(likeness, spans)))
         self.ordinary = pa.array(ordinary, pa.string())
@@ -60,10 +62,10 @@ class SpanFinder:
 
     def find(self, fragments: pa.Array, codes: np.ndarray, sentences: np.ndarray) -> Iterator[Readings]:
         """Such spans in the sequence ``fragments[codes]``. None reaches into another sentence."""
-        fits = self.fits(fragments)[codes]
+        alone = np.array(self.likeness.of(fragments), np.int8)[codes]
         n_unusual = bounds_of(~pc.is_in(fragments, self.ordinary).to_numpy(zero_copy_only=False)[codes])
-        goes_on = np.append(fits[1:] & (sentences[1:] == sentences[:-1]), False)
-        firsts = lasts = np.flatnonzero(fits & goes_on)
+        goes_on = np.append((alone[1:] >= _PART) & (sentences[1:] == sentences[:-1]), False)
+        firsts = lasts = np.flatnonzero((alone >= _START) & goes_on)
         spans = fragments.take(codes[firsts])
         while len(firsts):
             lasts = lasts + 1
@@ -72,7 +74,7 @@ class SpanFinder:
             likeness = np.array(self.likeness.of(distinct.dictionary))[distinct.indices.to_numpy()]
             found = (likeness == _WHOLE) & (n_unusual[lasts + 1] > n_unusual[firsts])
             yield firsts[found], spans.filter(found)
-            growing = (likeness != _UNLIKE) & goes_on[lasts]
+            growing = (likeness >= _START) & goes_on[lasts]
             firsts, lasts, spans = firsts[growing], lasts[growing], spans.filter(growing)
 
 
