@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tickerloom.llm.words import bounds_of, owners, ranges, run_starts
+from tickerloom.llm.words import bounds_of, run_starts
 
 END = 0
 _SCORING_LANES = 512
@@ -83,10 +83,11 @@ class Network:
         Each text stays in one lane, and the state is carried from window to window, however long the text is.
         """
         lengths = np.diff(bounds)
-        lane, start = _pack(lengths, min(_SCORING_LANES, -(-len(symbols) // lengths.max())))
-        cells = ranges(start, lengths), lane[owners(bounds)]
-        grid = np.full((cells[0].max() + 2, lane.max() + 1), END, symbols.dtype)
-        grid[1:][cells] = symbols
+        lanes, starts = _pack(lengths, min(_SCORING_LANES, -(-len(symbols) // lengths.max())))
+        cells = [(slice(start, end), lane) for start, end, lane in zip(starts, starts + lengths, lanes)]
+        grid = np.full(((starts + lengths).max() + 1, lanes.max() + 1), END, symbols.dtype)
+        for cell, first, last in zip(cells, bounds, bounds[1:]):
+            grid[1:][cell] = symbols[first:last]
 
         weights, scores = self.parts(flat), np.zeros(grid[1:].shape, flat.dtype)
         state, window = np.zeros((self.units, grid.shape[1]), flat.dtype), _SCORED_AT_ONCE // grid.shape[1]
@@ -94,7 +95,7 @@ class Network:
             part = grid[step : step + window + 1]
             states = self._forward(weights, part[:-1], state).after
             scores[step : step + window], state = self._predict(weights, states, part[1:])[0], states[-1]
-        return np.add.reduceat(scores[cells], bounds[:-1], dtype=float)
+        return np.array([scores[cell].sum(dtype=float) for cell in cells])
 
     def gradient(self, flat: np.ndarray, window: np.ndarray, state: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """The loss of predicting ``window[1:]`` from ``window[:-1]``, its gradient, and the state at the end.

@@ -15,7 +15,7 @@ import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +37,8 @@ _END_TOKEN = ""
 _LEVELS_PER_DOUBLING = 8
 _FEWEST_LANES = 32
 _TOKENS_PER_PASSAGE = 4_096
+# A text cannot leave its lane, so one long text leaves a batch only a few. Symbols are small enough to be pooled.
+_BATCHES_SIDE_BY_SIDE = 12
 # A rare word's ending tells most about its language and role. The rest of it picks one of a few neighbouring classes.
 _ENDING_BYTES, _CLASSES_PER_ENDING = 3, 2
 
@@ -151,25 +153,36 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     # Scores are kept as gains over the unknown token, so that words which no join finds need no row.
     gains = np.append(np.log10(1 + vocabulary.counts / smoothing), 0)
 
-    def score(texts: pa.Array) -> Columns:
-        words = split_words(pc.ascii_lower(texts))
+    def count(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+        words = split_words(pc.ascii_lower(batch["text"]))
         places = words.places_in(vocabulary.words)
         symbols, bounds = alphabet.spell(words, places)
-        context = network.log_likelihoods(weights, symbols, bounds) - run_sums(np.log(network.priors)[symbols], bounds)
         unshipped = places == n_shipped
         n_others = words.sum_by_text(unshipped)
         others = words.distinct.take(words.codes[unshipped[words.codes]])
-        return {
+        counted = {
+            "doc_id": batch["doc_id"],
             "n_tokens": np.diff(bounds),
             "n_known": words.counts() - n_others + (vocabulary.n_ends > 0),
             "gain": words.sum_by_text(gains[places]) + math.log10(1 + vocabulary.n_ends / smoothing),
-            "context": context / math.log(10),
             "others": pa.ListArray.from_arrays(bounds_of(n_others), others),
+            "by_priors": run_sums(np.log(network.priors)[symbols], bounds),
         }
-
-    schema = "n_tokens bigint, n_known bigint, gain double, context double, others array<string>"
-    scored = frames.with_computed(documents.select("doc_id", "text"), score, [frames.whole_text()], schema)
-    scored = stored(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
+        return pa.record_batch(counted), symbols
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted = map(count, batches)
+        while waiting := list(islice(counted, _BATCHES_SIDE_BY_SIDE)):
+            rows, symbols = zip(*waiting)
+            rows = pa.concat_batches(rows)
+            found = network.log_likelihoods(weights, np.concatenate(symbols), bounds_of(rows["n_tokens"]))
+            yield rows.append_column("by_network", pa.array(found))
+
+    texts = frames.in_small_batches(documents.select("doc_id", frames.whole_text().alias("text")))
+    schema = "n_tokens bigint, n_known bigint, gain double, others array<string>, by_priors double, by_network double"
+    scored = texts.mapInArrow(score, f"{texts.select('doc_id').schema.toNullable().toDDL()}, {schema}")
+    context = (F.col("by_network") - F.col("by_priors")) / math.log(10)
+    scored = stored(scored.withColumns({"context": context, "row": F.monotonically_increasing_id()}))
     uses = scored.select("row", F.explode("others").alias("token")).join(counts, "token")
     gain = F.log10(1 + F.col("count") / smoothing)
     found = uses.groupBy("row").agg(F.count("*").alias("more_known"), F.sum(gain).alias("more_gain"))
