@@ -80,7 +80,7 @@ def test_link_farms_of_any_size_around_listed_seeds_are_blocked(spark, tmp_path,
     seeds = {"host": ["BAD13.net", "bad10000.net", "bad10000.net", "poker.net", None]}
     seeds["verdict"] = [BLOCK, BLOCK, ALLOW, ALLOW, BLOCK]
     rows = pages(spark, [*farms, ("http://poker.net/", ["//bad13.net"])]).toArrow()
-    judged = queries.url_verdicts(spark, write_tables(tmp_path, pages=rows, seed_hosts=pa.table(seeds)))
+    judged = queries.url_verdicts(spark, write_tables(tmp_path, pages=rows, seeds=pa.table(seeds)), "seeds")
     assert [row.host for row in judged.where(F.col("verdict") == ALLOW).collect()] == ["poker.net"]
 
 

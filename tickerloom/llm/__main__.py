@@ -1,11 +1,14 @@
 """The command line of the corpus jobs: ``python -m tickerloom.llm JOB --input FOLDER --output FOLDER``."""
 
 import argparse
+from inspect import signature
 
-from tickerloom.llm.queries import JOBS, filter_interactions, token_counts
+from tickerloom.llm.queries import JOBS
 from tickerloom.runtime import build_session
 from tickerloom.sources.folders import Output
 
+_OPTIONS = {"seed_table": "input table of trusted and blocked hosts", "topic_column": "column with given topics"}
+
 
 def main(arguments: list[str] | None = None) -> None:
     """Run one job, store its result under its name, and show the first rows. Its other tables lie beside it."""
@@ -15,11 +18,14 @@ def main(arguments: list[str] | None = None) -> None:
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0].replace("%", "%%"))
         command.add_argument("--input", required=True, help="folder of the input tables")
         command.add_argument("--output", required=True, help="folder for the job's table")
+        for option in _OPTIONS.keys() & signature(job).parameters:
+            command.add_argument("--" + option.replace("_", "-"), help=_OPTIONS[option])
     options = parser.parse_args(arguments)
 
     job, spark = JOBS[options.job], build_session(f"tickerloom {options.job}")
-    folders = {token_counts: {"cache_dir": options.output}, filter_interactions: {"output_dir": options.output}}
-    Output(spark, options.output).publish(options.job, job(spark, options.input, **folders.get(job, {}))).show()
+    given = vars(options) | {"cache_dir": options.output, "output_dir": options.output}
+    own = {name: value for name, value in given.items() if name in signature(job).parameters}
+    Output(spark, options.output).publish(options.job, job(spark, options.input, **own)).show()
 
 
 if __name__ == "__main__":

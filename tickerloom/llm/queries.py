@@ -28,7 +28,6 @@ from tickerloom.llm.quality_classifier import fit_quality, with_quality
 from tickerloom.llm.token_counts import count_tokens
 from tickerloom.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from tickerloom.runtime import stored
-from tickerloom.sources.tables import Table
 
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
@@ -133,13 +132,13 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     return scored.select("doc_id", "content_score", "page_score", "score", "kept")
 
 
-def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, input_dir: str, seed_table: str | None = None) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by the rules or else by its host's place in the link graph.
 
-    The table ``seed_hosts``, if the folder has one, names further trusted and blocked hosts.
+    ``seed_table`` names a table in the folder with further trusted and blocked hosts.
     """
-    seeds = Table(spark, input_dir, "seed_hosts")
-    return judge_urls(read_table(spark, input_dir, "pages"), URL_RULES, seeds=seeds.read() if seeds.exists() else None)
+    seeds = read_table(spark, input_dir, seed_table) if seed_table else None
+    return judge_urls(read_table(spark, input_dir, "pages"), URL_RULES, seeds=seeds)
 
 
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
