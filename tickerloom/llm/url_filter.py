@@ -12,9 +12,10 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.arrow import spread
@@ -34,6 +35,8 @@ _BROADCAST_HOSTS = 200_000
 _LONGEST_HOST_NAME = 253
 # A shorter word must stand alone in a name, or "roads" would be suspected of "ads".
 _TELLING_ANYWHERE = 6
+# Looking for senders takes a job of its own, and a round without any changes nothing.
+_ROUNDS_PER_LOOK = 4
 _NODE = ["signal", "site"]
 
 
@@ -127,13 +130,12 @@ def personalised_ranks(seeds: DataFrame, edges: DataFrame, propagation: Propagat
 
     parts = seeds.withColumn("waiting", F.col("score")).unionByName(degrees, allowMissingColumns=True)
     totals = F.sum("score").alias("score"), F.sum("waiting").alias("waiting"), F.max("degree").alias("degree")
-    n_senders, sent = F.count_if(moving & F.isnotnull("degree")).alias("n"), damping * F.col("waiting") * F.col("share")
-    while True:
-        progress = Observation()
-        state = stored(parts.groupBy(_NODE).agg(*totals).observe(progress, n_senders))
-        if not progress.get["n"]:
-            break
+    sent = damping * F.col("waiting") * F.col("share")
+    for number in count():
+        state = stored(parts.groupBy(_NODE).agg(*totals))
         senders = state.where(moving).withColumn("chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
+        if number % _ROUNDS_PER_LOOK == 0 and senders.isEmpty():
+            break
         arrived = chunks.join(senders.hint("merge"), key).select("signal", "onward", sent, sent, F.lit(None))
         parts = state.withColumn("waiting", F.when(~moving, F.col("waiting"))).union(arrived)
     chunks.unpersist()
