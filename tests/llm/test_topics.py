@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import assert_same, frame
 from tests.llm.corpora import DOCUMENT, documents, prose, table
-from tickerloom.llm.topics import fit_topics, with_profiles, with_topics
+from tickerloom.llm.topics import fit_topics, with_profiles, with_text_topics, with_topics
 from tickerloom.runtime import stored
 
 
@@ -19,14 +19,14 @@ def planted(spark):
         filler = prose(doc_id, n_words) if lang else prose(doc_id, n_words).replace("a", "o").replace("e", "u")
         subject = [f"topic{doc_id % 4}word{draw.randrange(15)}" for _ in range(n_words // 4)]
         rows.append((doc_id, " ".join([filler, *subject]), lang, "web", 0))
-    return stored(with_profiles(spark.createDataFrame(table(rows, DOCUMENT))).drop("text"))
+    return stored(with_profiles(spark.createDataFrame(table(rows, DOCUMENT))))
 
 
 def test_planted_topics_are_recovered_across_languages_whatever_the_partitions(planted):
     found = with_topics(planted, fit_topics(planted, n_topics=4)).toArrow()
     counts = pd.crosstab(frame(found)["doc_id"] % 4, frame(found)["topic"])
     assert sorted(counts.idxmax(axis=1)) == [0, 1, 2, 3] and counts.max(axis=1).sum() >= 0.98 * len(found)
-    assert_same(with_topics(planted, fit_topics(planted.repartition(7), n_topics=4)), found)
+    assert_same(with_text_topics(planted, fit_topics(planted.repartition(7), n_topics=4)), found)
 
 
 def test_whole_texts_count_and_odd_ones_get_a_topic(spark):

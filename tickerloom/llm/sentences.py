@@ -20,6 +20,7 @@ LONGEST_WORD = 40
 _FEWEST_SPACED_LETTERS = 3
 _FEWEST_READ_LETTERS = 4
 _LONG_SUSPECT = 6
+_PROBED_LETTERS = 3
 # How much of a suspect some letters can be.
 _UNLIKE, _PART, _START, _WHOLE = range(4)
 
@@ -54,15 +55,16 @@ class SpanFinder:
             return _UNLIKE if parts.isdisjoint(readings) else _PART if starts.isdisjoint(readings) else _START
 
         self.likeness = Memo(lambda spans: list(map(likeness, spans)))
+        self.short_parts = pa.array([part for part in parts if len(part) <= _PROBED_LETTERS], pa.string())
         self.ordinary = pa.array(ordinary, pa.string())
 
     def fits(self, fragments: pa.Array) -> np.ndarray:
         """Whether each fragment can be part of such a span."""
-        return np.array(self.likeness.of(fragments), int) != _UNLIKE
+        return self._rate(fragments) != _UNLIKE
 
     def find(self, fragments: pa.Array, codes: np.ndarray, sentences: np.ndarray) -> Iterator[Readings]:
         """Such spans in the sequence ``fragments[codes]``. None reaches into another sentence."""
-        alone = np.array(self.likeness.of(fragments), np.int8)[codes]
+        alone = self._rate(fragments)[codes]
         n_unusual = bounds_of(~pc.is_in(fragments, self.ordinary).to_numpy(zero_copy_only=False)[codes])
         goes_on = np.append((alone[1:] >= _PART) & (sentences[1:] == sentences[:-1]), False)
         firsts = lasts = np.flatnonzero((alone >= _START) & goes_on)
@@ -71,12 +73,19 @@ class SpanFinder:
             lasts = lasts + 1
             spans = pc.binary_join_element_wise(spans, fragments.take(codes[lasts]), "")
             distinct = spans.dictionary_encode()
-            likeness = np.array(self.likeness.of(distinct.dictionary))[distinct.indices.to_numpy()]
+            likeness = self._rate(distinct.dictionary)[distinct.indices.to_numpy()]
             found = (likeness == _WHOLE) & (n_unusual[lasts + 1] > n_unusual[firsts])
             yield firsts[found], spans.filter(found)
             growing = (likeness >= _START) & goes_on[lasts]
             firsts, lasts, spans = firsts[growing], lasts[growing], spans.filter(growing)
 
+    def _rate(self, spans: pa.Array) -> np.ndarray:
+        """Each span's likeness. One inserted letter spoils at most one of two stretches, which rules out most words."""
+        stretches = (pc.utf8_slice_codeunits(spans, start, start + _PROBED_LETTERS) for start in (0, _PROBED_LETTERS))
+        hopeful, ratings = np.any([pc.is_in(one, self.short_parts) for one in stretches], axis=0), np.zeros(len(spans))
+        ratings[hopeful] = self.likeness.of(spans.filter(hopeful))
+        return ratings.astype(np.int8)
+
 
 def split_sentences(texts: pa.Array, finder: SpanFinder | None = None) -> Sentences:
     """Split texts at line breaks and sentence marks.

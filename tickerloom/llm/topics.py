@@ -50,15 +50,8 @@ def with_profiles(documents: DataFrame) -> DataFrame:
     """
 
     def describe(texts: pa.Array) -> Columns:
-        words = split_words(texts)
-        bare = words._replace(distinct=pc.ascii_trim(pc.utf8_lower(words.distinct), string.punctuation))
-        uses = np.sort(words.owners() << 40 | (bare.hashes() >> 24).astype(np.int64)[words.codes])
-        firsts = np.flatnonzero(run_starts(uses))
-        used, roots = uses[firsts], np.sqrt(np.diff(firsts, append=len(uses)))
-        places, signed = (used >> 40) * _WIDTH + used % _WIDTH, np.where(used & _WIDTH, roots, -roots)
-        sums = np.bincount(places, signed, len(texts) * _WIDTH).reshape(len(texts), _WIDTH)
-        profiles = np.rint(_LARGEST_BYTE * _unit(sums)).astype(np.int8)
-        return {"n_tokens": words.counts(), "profile": pa.array(list(map(bytes, profiles)))}
+        n_tokens, profiles = _profiles(texts)
+        return {"n_tokens": n_tokens, "profile": pa.array(list(map(bytes, profiles)))}
 
     return frames.with_computed(documents, describe, [frames.whole_text()], "n_tokens bigint, profile binary")
 
@@ -76,6 +69,9 @@ def fit_topics(profiled: DataFrame, n_topics: int = 8, rounds: int = 10, seed: i
         np.add.at(totals, encoded.indices.to_numpy(), _unpacked(profiles).astype(np.int64))
         return {"lang": encoded.dictionary, "totals": totals}
 
+    def place(profiles: pa.Array, totals: pa.Array) -> Columns:
+        return {"features": _remainders(_unpacked(profiles), totals).astype(np.float32)}
+
     partial = frames.summarize(profiled.select(_language(), "profile"), add_up, "lang string, totals array<bigint>")
     cells = partial.select("lang", F.posexplode("totals")).groupBy("lang", "pos").agg(F.sum("col").alias("total"))
     totals = cells.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"])
@@ -86,7 +82,7 @@ def fit_topics(profiled: DataFrame, n_topics: int = 8, rounds: int = 10, seed: i
     # MLlib draws its first centres partition by partition, so those are fixed by the rows alone.
     rows = profiled.select("doc_id", "lang", "profile")
     rows = rows.repartition(math.ceil(n_rows / _ROWS_PER_PARTITION), *rows.columns).sortWithinPartitions(rows.columns)
-    points = _with_remainders(rows, languages, lambda rest: {"features": rest.astype("f4")}, "features array<float>")
+    points = _beside_language(rows, languages, place, F.col("profile"), "features array<float>")
     vectors = materialize(points.select("features")).select(array_to_vector(F.col("features")).alias("features"))
     model = KMeans(k=_CLUSTERS_PER_TOPIC * n_topics, maxIter=rounds, seed=seed).fit(vectors)
     return TopicModel(languages, _merged(model.clusterCenters(), model.summary.clusterSizes, n_topics))
@@ -94,12 +90,44 @@ def fit_topics(profiled: DataFrame, n_topics: int = 8, rounds: int = 10, seed: i
 
 def with_topics(profiled: DataFrame, model: TopicModel) -> DataFrame:
     """Add or replace ``topic``, the number of the nearest centre and the lower one on a tie, also for empty texts."""
-    centres = model.centres
+    languages, centres = model
+
+    def assign(profiles: pa.Array, totals: pa.Array) -> Columns:
+        return {"topic": _nearest(centres, _remainders(_unpacked(profiles), totals))}
+
+    return _beside_language(profiled, languages, assign, F.col("profile"), "topic int")
+
+
+def with_text_topics(documents: DataFrame, model: TopicModel) -> DataFrame:
+    """Add or replace ``n_tokens`` and ``topic`` straight from the text, with one Python worker per task and not two."""
+    languages, centres = model
+
+    def assign(texts: pa.Array, totals: pa.Array) -> Columns:
+        n_tokens, profiles = _profiles(texts)
+        return {"n_tokens": n_tokens, "topic": _nearest(centres, _remainders(profiles, totals))}
+
+    return _beside_language(documents, languages, assign, frames.whole_text(), "n_tokens bigint, topic int")
 
-    def nearest(remainders: np.ndarray) -> Columns:
-        return {"topic": ((centres**2).sum(axis=1) / 2 - remainders @ centres.T).argmin(axis=1)}
 
-    return _with_remainders(profiled, model.languages, nearest, "topic int")
+def _profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = split_words(texts)
+    bare = words._replace(distinct=pc.ascii_trim(pc.utf8_lower(words.distinct), string.punctuation))
+    uses = np.sort(words.owners() << 40 | (bare.hashes() >> 24).astype(np.int64)[words.codes])
+    firsts = np.flatnonzero(run_starts(uses))
+    used, roots = uses[firsts], np.sqrt(np.diff(firsts, append=len(uses)))
+    places, signed = (used >> 40) * _WIDTH + used % _WIDTH, np.where(used & _WIDTH, roots, -roots)
+    sums = np.bincount(places, signed, len(texts) * _WIDTH).reshape(len(texts), _WIDTH)
+    return words.counts(), np.rint(_LARGEST_BYTE * _unit(sums)).astype(np.int8)
+
+
+def _remainders(profiles: np.ndarray, totals: pa.Array) -> np.ndarray:
+    """The unit vectors that remain of profiles without the direction of their language's totals."""
+    usual = _unit(totals.flatten().to_numpy().reshape(-1, _WIDTH))
+    return _unit(profiles - (profiles * usual).sum(axis=1, keepdims=True) * usual)
+
+
+def _nearest(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
+    return ((centres**2).sum(axis=1) / 2 - points @ centres.T).argmin(axis=1)
 
 
 def _merged(centres: list[np.ndarray], sizes: list[int], n_topics: int) -> np.ndarray:
@@ -117,15 +145,10 @@ def _merged(centres: list[np.ndarray], sizes: list[int], n_topics: int) -> np.nd
     return np.array([centre for _, centre in clusters])
 
 
-def _with_remainders(
-    rows: DataFrame, languages: DataFrame, use: Callable[[np.ndarray], Columns], schema: str
+def _beside_language(
+    rows: DataFrame, languages: DataFrame, routine: Callable[..., Columns], value: Column, schema: str
 ) -> DataFrame:
-    """Add what ``use`` makes of the unit vectors that remain of the profiles without their language's direction."""
-
-    def run(profiles: pa.Array, totals: pa.Array) -> Columns:
-        own, usual = _unpacked(profiles), _unit(totals.flatten().to_numpy().reshape(-1, _WIDTH))
-        return use(_unit(own - (own * usual).sum(axis=1, keepdims=True) * usual))
-
+    """Add what ``routine`` makes of each row's ``value`` and its language's totals, which are zero for a new one."""
     key, total = languages.columns
     keyed = rows.withColumn(key, _language())
     if languages.count() <= _BROADCAST_LANGUAGES:
@@ -133,7 +156,7 @@ def _with_remainders(
     else:
         joined = lookup(keyed, languages, [key], "left", spread_by=["doc_id"])
     totals = F.coalesce(total, F.array_repeat(F.lit(0), _WIDTH))
-    return frames.with_computed(joined, run, [F.col("profile"), totals], schema).drop(key, total)
+    return frames.with_computed(joined, routine, [value, totals], schema).drop(key, total)
 
 
 def _language() -> Column:
