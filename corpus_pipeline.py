@@ -49,9 +49,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample to the target weights. Null sources and languages keep their share, and equal ids get equal draws."""
     profiled = stored(topics.with_profiles(docs.select(_DOCUMENT)).drop("text"))
-    with_topics = partial(topics.with_topics, model=topics.fit_topics(profiled, N_TOPICS))
-    mixture = mixing.fit_mixture(with_topics(profiled), queries.MIXTURE_MARGINS, queries.MIXTURE_BUDGET)
-    return _filtered(docs, lambda rows: mixture.with_draws(with_topics(topics.with_profiles(rows))).where("sampled"))
+    model = topics.fit_topics(profiled, N_TOPICS)
+    mixture = mixing.fit_mixture(topics.with_topics(profiled, model), queries.MIXTURE_MARGINS, queries.MIXTURE_BUDGET)
+    return _filtered(docs, lambda rows: mixture.with_draws(topics.with_text_topics(rows, model)).where("sampled"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
