@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, document_table, documents, with_clashes, words_of
+from tickerloom.llm import jaccard
 from tickerloom.llm.jaccard import Similarity, similar_pairs, similarity_classes, without_near_duplicates
 from tickerloom.llm.shingles import LinkRule, Strip, folded, signature
 
@@ -55,6 +56,18 @@ def test_classes_and_pairs_equal_brute_force(spark, width, threshold, tasks):
     assert sorted(map(tuple, similar_pairs(documents(spark, texts), similarity).collect())) == between_firsts != []
 
 
+def test_rows_sent_to_tiles_grow_linearly_and_leave_out_sets_without_a_partner(spark):
+    similarity, passage, rows_per_set = Similarity(3, 0.9, sets_per_block=16), "all rights are reserved by us", []
+    for n_texts in (200, 800, 3_200):
+        texts = [" ".join([*(f"w{number}.{place}" for place in range(80)), passage]) for number in range(n_texts)]
+        near_copies = [f"{text} more" for text in texts[: n_texts // 4]]
+        sets = jaccard._sketch(documents(spark, texts + near_copies), similarity)[1]
+        digests = jaccard._in_tiles(sets, similarity).toArrow()["digest"]
+        assert len(digests.unique()) == 2 * len(near_copies)
+        rows_per_set.append(len(digests) / len(digests.unique()))
+    assert max(rows_per_set) < 1.3 * min(rows_per_set) and max(rows_per_set) < 3
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     texts = [" ".join(f"{family}{n}" for n in range(size)) for family, size in zip("aabb", (9, 10, 89, 99))]
     found = sorted(similarity_classes(documents(spark, texts), Similarity(1, 0.9)).collect())

@@ -1,12 +1,13 @@
 """An exact Jaccard self-join on word shingles: size-banded tiles of bitmap signatures, then intersection.
 
-1. One pass reduces each document to its set's size, digest and signature. Equal sets go on as one.
-2. Sets are dealt into blocks within bands of size. A tile is two blocks of one band or of neighbouring
+1. One pass reduces each document to its set's size, digest, signature and prefix. Equal sets go on as one.
+2. The prefixes rule out the sets without a partner, and sort the rest into families. Whole families form pools.
+3. A pool's sets are dealt into blocks within bands of size. A tile is two blocks of one band or of neighbouring
    bands, and holds signatures only. It reports which sets have a candidate in which of its cells.
-3. Only those sets are built again, and intersected cell by cell.
+4. Only those sets are built again, and intersected cell by cell.
 
-No step lists the candidate pairs, and blocks and cells are bounded however many copies a text has. The
-bit counting in step 2 is quadratic in the distinct sets of a band; all else follows the input or the links.
+No step lists the candidate pairs, and blocks and cells are bounded however many copies a text has. The bit
+counting in step 3 is quadratic in the distinct sets of one family and band; all else follows the input or the links.
 """
 
 from __future__ import annotations
@@ -20,19 +21,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm import frames
+from tickerloom.llm.prefix_filter import families, prefix
 from tickerloom.llm.shingles import LinkRule, Strip, folded, overlaps, shingle_sets, signature
-from tickerloom.llm.words import run_starts, sorted_distinct
-from tickerloom.operators.arrow import Columns, per_group, small_frame, spread
+from tickerloom.llm.words import bounds_of, run_starts, sorted_distinct
+from tickerloom.operators.arrow import Columns, per_group, spread
 from tickerloom.operators.components import connected_components, stars
-from tickerloom.operators.skew import lookup
-from tickerloom.runtime import materialize
+from tickerloom.operators.skew import counted_lookup, lookup
+from tickerloom.runtime import materialize, stored
 
 _LEFT, _RIGHT, _BOTH = 1, 2, 3
-_CELL = ["left_block", "right_block", "cell"]
+_TILE = ["pool", "left_block", "right_block"]
+_CELL = [*_TILE, "cell"]
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,7 @@ class Similarity:
 
     width: int = 5
     threshold: float = 0.8
+    sets_per_pool_and_band: int = 1_024
     sets_per_block: int = 65_536
     signature_bytes_per_block: int = 2**23
     sets_per_strip: int = 256
@@ -109,25 +113,33 @@ def without_near_duplicates(documents: DataFrame, similarity: Similarity = Simil
 
 
 def _sketch(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The size, digest and signature of every row's set, and the distinct non-empty sets with a representative."""
+    """The size and digest of every row's set, and the distinct non-empty sets.
+
+    Each of those has a representative, a signature and a ``family``, which is null if the set can have no partner.
+    """
     rule = LinkRule(similarity.threshold)
 
     def sketch(texts: pa.Array) -> Columns:
         sets = shingle_sets(texts, similarity.width)
         sizes = np.array([len(shingles) for shingles in sets])
         bands = rule.band(np.maximum(sizes, 1))
+        tokens, n_needed = zip(*(prefix(shingles, rule) for shingles in sets))
         return {
             "n_shingles": sizes,
             "band": bands,
             "digest": pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets]),
             "signature": pa.array([signature(one, rule.signature_bits(band)) for one, band in zip(sets, bands)]),
+            "tokens": pa.ListArray.from_arrays(bounds_of([len(own) for own in tokens]), np.concatenate(tokens)),
+            "n_needed": np.array(n_needed),
         }
 
-    schema = "n_shingles bigint, band int, digest binary, signature binary"
+    schema = "n_shingles bigint, band int, digest binary, signature binary, tokens array<bigint>, n_needed int"
     keyed = documents.select(frames.document_key().alias("key"), "text")
-    rows = materialize(frames.with_computed(keyed, sketch, [frames.whole_text()], schema).drop("text"))
+    rows = stored(frames.with_computed(keyed, sketch, [frames.whole_text()], schema).drop("text"))
     sets = frames.representatives(rows.where(F.col("n_shingles") > 0), "digest", "n_shingles", "band", "signature")
-    return rows, materialize(sets)
+    set_id = F.xxhash64("digest").alias("set_id")
+    hopeful = families(rows.select(set_id, "tokens", "n_needed"))
+    return rows, stored(sets.select("*", set_id).join(hopeful, "set_id", "left").drop("set_id"))
 
 
 def _classes(documents: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -191,29 +203,41 @@ def _candidate_places(sets: DataFrame, similarity: Similarity) -> DataFrame:
         cells, sides, members = np.hstack(places)
         return {"cell": cells, "side": sides, "digest": tile["digest"].take(members)}
 
-    # A set can only link with a different one if a single extra shingle does not already part them.
-    size = F.col("n_shingles")
-    linkable = sets.where(size * rule.union >= (size + 1) * rule.shared)
-    tiles = _in_tiles(linkable.select("digest", "n_shingles", "band", "signature"), rule, similarity)
-    return per_group(spread(tiles, _CELL[:2]), _CELL[:2], search, "cell int, side int, digest binary")
+    return per_group(spread(_in_tiles(sets, similarity), _TILE), _TILE, search, "cell int, side int, digest binary")
+
 
+def _in_pools(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, Column]:
+    """The sets that have a family, each with its ``pool``; and how many sets fit in a block of a row's band.
 
-def _in_tiles(sets: DataFrame, rule: LinkRule, similarity: Similarity) -> DataFrame:
-    """Copy each set to the tiles in which its block meets the blocks of its own and of the neighbouring bands."""
+    Pools multiply with the input, so that small families fill less than one block of a pool's band.
+    """
+    rule, hopeful = LinkRule(similarity.threshold), sets.where(F.isnotnull("family"))
     # Bands grow geometrically, so there are a few hundred at most. One that is crowded is split, however small.
-    sizes, blocks, n_blocks = dict(sets.groupBy("band").count().collect()), {}, 0
-    for band, n_sets in sorted(sizes.items()):
+    sizes, rooms, n_pools = dict(hopeful.groupBy("band").count().collect()), {}, 1
+    for band, n_sets in sizes.items():
         by_bytes = math.ceil(8 * similarity.signature_bytes_per_block / rule.signature_bits(band))
-        room = min(similarity.sets_per_block, by_bytes, 2 * fmean(sizes.values()))
-        blocks[band] = range(n_blocks, n_blocks + math.ceil(n_sets / room))
-        n_blocks = blocks[band].stop
-    reach = [
-        (band, own[0], len(own), blocks.get(band - 1, own)[0], blocks.get(band + 1, own)[-1])
-        for band, own in blocks.items()
-    ]
-    bands = small_frame(sets.sparkSession, reach, "band int, first long, n_blocks long, lowest long, highest long")
-    block = F.col("first") + F.pmod(F.xxhash64("digest"), F.col("n_blocks"))
-    copies = sets.join(F.broadcast(bands), "band").select(
+        by_share = max(math.ceil(2 * fmean(sizes.values())), similarity.sets_per_strip)
+        rooms[band] = min(similarity.sets_per_block, by_bytes, by_share)
+        n_pools = max(n_pools, math.ceil(n_sets / min(rooms[band] / 2, similarity.sets_per_pool_and_band)))
+    pool = F.pmod(F.xxhash64("family"), F.lit(n_pools)).alias("pool")
+    return hopeful.select(pool, "digest", "n_shingles", "band", "signature"), frames.translated(F.col("band"), rooms, 1)
+
+
+def _in_tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Copy each set to the tiles in which its block meets its pool's blocks of the same and the neighbouring bands."""
+    sets, room = _in_pools(sets, similarity)
+    by_band = Window.partitionBy("pool").orderBy("band")
+    neighbours = by_band.rangeBetween(-1, 1)
+    bands = (
+        sets.groupBy("pool", "band")
+        .agg(F.count("*").alias("n_sets"))
+        .withColumn("n_blocks", F.ceil(F.col("n_sets") / room))
+        .withColumn("last", F.sum("n_blocks").over(by_band) - 1)
+        .withColumn("first", F.col("last") - F.col("n_blocks") + 1)
+        .withColumns({"lowest": F.min("first").over(neighbours), "highest": F.max("last").over(neighbours)})
+    )
+    block = F.col("first") + F.pmod(F.hash("digest"), F.col("n_blocks"))
+    copies = counted_lookup(sets, stored(bands), ["pool", "band"], "n_sets").select(
         *sets.columns, block.alias("block"), F.explode(F.sequence("lowest", "highest")).alias("other")
     )
     return copies.select(

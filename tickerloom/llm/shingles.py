@@ -52,6 +52,10 @@ class LinkRule:
         """The most elements that may be in only one of two linked sets whose sizes add up to this."""
         return total_size * (self.union - self.shared) // (self.union + self.shared)
 
+    def most_differences(self, size: int) -> int:
+        """The most elements that may be in only one of two linked sets, if either has this size."""
+        return size * (self.union - self.shared) // self.shared
+
     def signature_bits(self, band: int) -> int:
         """A power of two at which unrelated sets of a band differ in far more bits than linked ones can."""
         return 1 << (3 * self.allowed_difference(2 * self.largest(band)) + 100).bit_length()
