@@ -24,9 +24,11 @@ def test_empty_tables_are_no_error_and_no_plan_pairs_all_rows(job_result, empty_
     assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
-@pytest.mark.parametrize("name", ["feature_table", "risk_report", "stream_indicators"])
-def test_the_recorded_plans_include_what_a_job_stores(job_result, empty_dir, name):
-    assert "FlatMapGroupsInArrow" in job_result(name, empty_dir)[0]
+@pytest.mark.parametrize(
+    ("name", "step"), [("feature_table", "Groups"), ("risk_report", "Groups"), ("stream_indicators", "CoGroups")]
+)
+def test_the_recorded_plans_include_what_a_job_stores(job_result, empty_dir, name, step):
+    assert f"FlatMap{step}InArrow" in job_result(name, empty_dir)[0]
 
 
 def test_features_take_two_shuffles_and_drop_repeats_before_the_first(spark, sample_dir, capsys):

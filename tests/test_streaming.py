@@ -6,7 +6,16 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same, expected, price_rows, read_table, recorded_plans, stopping_at, write_tables
+from tests.helpers import (
+    assert_same,
+    expected,
+    price_rows,
+    read_table,
+    recorded_plans,
+    stopping_at,
+    weekdays,
+    write_tables,
+)
 from tickerloom.cli import JOBS
 from tickerloom.sources import commits
 from tickerloom.sources.folders import read_input
@@ -52,14 +61,29 @@ def test_a_late_bar_can_take_a_symbol_out_of_the_snapshot(spark, tmp_path):
     assert stream_indicators(spark, folder, tmp_path / "out").isEmpty()
 
 
-def test_a_new_bar_of_one_symbol_filters_every_scan_of_the_history(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize(("day", "is_late"), [("2030-01-02", False), ("2001-01-02", True)])
+def test_one_bar_filters_every_scan_and_only_a_late_one_reads_its_history(spark, odd_dir, tmp_path, day, is_late):
     folder = write_tables(tmp_path / "in", stock_prices=read_table(odd_dir, "stock_prices"))
     stream_indicators(spark, folder, tmp_path / "out")
-    write_tables(folder, stock_prices=price_rows("TWIN", [1.0], ["2030-01-02"]))
+    write_tables(folder, stock_prices=price_rows("TWIN", [1.0], [day]))
     with recorded_plans() as plans:
         stream_indicators(spark, folder, tmp_path / "out")
     scans = re.findall(r"live_indicator_bars/\d+_snapshot.*\n(.*)", "\n".join(sum(plans.values(), [])))
-    assert len(scans) >= 2 and all("EqualTo(symbol,TWIN)" in filters for filters in scans)
+    assert len(scans) == (2 if is_late else 1) and all("EqualTo(symbol,TWIN)" in filters for filters in scans)
+    assert sum(f"GreaterThanOrEqual(date,{day})" not in filters for filters in scans) == is_late
+
+
+@pytest.mark.parametrize("stopped_table", ["live_indicator_states", "live_indicator_bars"])
+def test_new_and_late_bars_in_a_batch_that_is_stopped(spark, tmp_path, stopped_table):
+    closes = np.random.default_rng(0).uniform(5, 50, 90).tolist()
+    punctual, late = price_rows("A", closes), price_rows("B", closes, rank=1)
+    folder = write_tables(tmp_path / "in", stock_prices=punctual[:80] + late[:5] + late[6:80])
+    stream_indicators(spark, folder, tmp_path / "out")
+    correction = price_rows("B", [7.0], weekdays(70)[-1:])
+    write_tables(folder, stock_prices=punctual + late + correction + price_rows("C", closes))
+    with stopping_at(stopped_table):
+        stream_indicators(spark, folder, tmp_path / "out")
+    assert_same(stream_indicators(spark, folder, tmp_path / "out"), expected(folder, "stream_indicators"))
 
 
 def test_collected_prices_reach_the_stream_once_and_unfinished_writes_never(spark, odd_dir, tmp_path):

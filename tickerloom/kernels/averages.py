@@ -5,13 +5,25 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
+# The customary spans of MACD.
+FAST_SPAN, SLOW_SPAN, SIGNAL_SPAN = 12, 26, 9
+
 
 def ema(values: np.ndarray, span: int) -> np.ndarray:
     """The exponential average that starts at the first value. Across a NaN it stands still and loses weight."""
     return pd.Series(values).ewm(span=span, adjust=False).mean().to_numpy()
 
 
-def macd(closes: np.ndarray, fast: int = 12, slow: int = 26, signal: int = 9) -> dict[str, np.ndarray]:
+def resumed_ema(values: np.ndarray, span: int, seen: np.ndarray, average: float | None) -> np.ndarray:
+    """``ema`` from the last known value of a ``seen`` beginning on, where it stood at ``average``; NaN before."""
+    resumed = np.where(seen, np.nan, values)
+    resumed[np.flatnonzero(seen & ~np.isnan(values))[-1:]] = average
+    return ema(resumed, span)
+
+
+def macd(
+    closes: np.ndarray, fast: int = FAST_SPAN, slow: int = SLOW_SPAN, signal: int = SIGNAL_SPAN
+) -> dict[str, np.ndarray]:
     """The gap between a fast and a slow average of the closes, and the average of that gap."""
     gap = ema(closes, fast) - ema(closes, slow)
     return {"macd": gap, "macd_signal": ema(gap, signal)}

@@ -79,7 +79,8 @@ def with_macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9)
 
 def preprocess(bars: DataFrame) -> DataFrame:
     """Add the return and the three 20-bar indicators, and keep the complete rows."""
-    return with_ema(_with_short_windows(bars)).select(*BAR, "ret", "sma_20", "ema_20", "volatility").dropna()
+    short = with_ema(_with_short_windows(bars.select(BAR)))
+    return short.select(*BAR, "ret", "sma_20", "ema_20", "volatility").dropna()
 
 
 def features(bars: DataFrame) -> DataFrame:
@@ -88,18 +89,26 @@ def features(bars: DataFrame) -> DataFrame:
     ``sma_50``, ``rsi`` and MACD see only the rows that ``preprocess`` keeps, while ``ema_20`` sees
     every bar. Marking the other rows, instead of dropping them, lets both steps share one pass.
     """
-    short = _with_short_windows(bars)
-    marked = short.withColumn("kept", F.expr(" AND ".join(f"{name} IS NOT NULL" for name in short.columns)))
-    among_kept = history("kept")
-    long = marked.withColumn("sma_50", trailing(F.avg, "close", LONG_BARS, among_kept))
-    long = with_rsi(long, over=among_kept).drop("avg_gain", "avg_loss")
 
     def extend(series: pa.Table) -> Columns:
         closes, kept = series["close"].to_numpy(), series["kept"].to_numpy()
         ema = averages.ema(closes, SHORT_BARS)
         return _columns(series.filter(kept)) | {"ema_20": ema[kept]} | averages.macd(closes[kept])
 
-    return _per_series(long, extend, ["ema_20", "macd", "macd_signal"]).select(*BAR, *INDICATORS).dropna()
+    windowed = with_feature_windows(bars.select(BAR))
+    return _per_series(windowed, extend, ["ema_20", "macd", "macd_signal"]).select(*BAR, *INDICATORS).dropna()
+
+
+def with_feature_windows(bars: DataFrame) -> DataFrame:
+    """Add the indicators of ``features`` that windows give, and whether a row is ``kept`` by ``preprocess``.
+
+    Rows that come with a value of ``kept``, because their own windows are no longer there, retain it.
+    """
+    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in [*BAR, "ret", "sma_20", "volatility"]))
+    kept = F.coalesce("kept", complete) if "kept" in bars.columns else complete
+    marked, among_kept = _with_short_windows(bars).withColumn("kept", kept), history("kept")
+    long = marked.withColumn("sma_50", trailing(F.avg, "close", LONG_BARS, among_kept))
+    return with_rsi(long, over=among_kept).drop("avg_gain", "avg_loss")
 
 
 def with_next_bar(rows: DataFrame, horizon: int = 1) -> DataFrame:
@@ -132,7 +141,7 @@ def crossovers(feature_rows: DataFrame) -> DataFrame:
 
 
 def _with_short_windows(bars: DataFrame) -> DataFrame:
-    return with_volatility(with_sma(with_returns(bars.select(BAR)), SHORT_BARS)).drop("price_change")
+    return with_volatility(with_sma(with_returns(bars), SHORT_BARS)).drop("price_change")
 
 
 def _per_series(bars: DataFrame, extend: Callable[[pa.Table], Columns], added: Sequence[str]) -> DataFrame:

@@ -120,12 +120,14 @@ class Table:
             self._write(stored.join(touched_keys, is_touched, "left_anti").unionByName(rows), _SNAPSHOT, label)
 
     def _within(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        """At least the stored rows with these keys, by a filter on ``order`` that reaches the scan."""
-        if self.order not in self.keys:
-            return stored
-        order, kind = F.col(self.order), keys.schema[self.order].dataType
-        has_null, *ends = keys.agg(F.some(order.isNull()), *(f(order).cast("string") for f in (F.min, F.max))).first()
-        return stored if has_null else stored.where(order.between(*(F.lit(end).cast(kind) for end in ends)))
+        """At least the stored rows with these keys, by filters on ``order`` and on dates that reach the scan."""
+        for name, kind in keys.dtypes:
+            if name == self.order or kind == "date":
+                ends = (end(name).cast("string") for end in (F.min, F.max))
+                has_null, low, high = keys.agg(F.some(F.isnull(name)), *ends).first()
+                in_range = F.col(name).between(F.lit(low).cast(kind), F.lit(high).cast(kind))
+                stored = stored if has_null else stored.where(in_range)
+        return stored
 
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionByRange(self.order, *self.keys) if self.order else rows

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.columns import BAR_KEY
-from tickerloom.operators import bars, indicators
+from tickerloom.operators import bars, running_indicators
 from tickerloom.operators.pruning import near
 from tickerloom.plans.loading import LOAD_LOG, append_load
 from tickerloom.runtime import concurrently, materialize
@@ -37,7 +36,7 @@ def stream_bar_upserts(
     def handle(prices: DataFrame, label: str) -> None:
         concurrently(
             spark,
-            lambda: _upsert_bars(prices, table, label),
+            lambda: table.upsert(_changed_bars(prices, table), label),
             lambda: output.table("live_undated_prices").append(bars.undated_rows(prices), label),
         )
 
@@ -49,27 +48,39 @@ def stream_indicators(
 ) -> DataFrame:
     """Keep each symbol's latest indicators current in ``live_indicators`` as price rows stream in.
 
-    A late bar moves every later exponential average, so a batch recomputes the symbols that it touches
-    from their whole history, which is kept by symbol in ``live_indicator_bars``.
+    Bars that extend a symbol's history carry on from its state in ``live_indicator_states``. A late or corrected
+    bar moves every later exponential average, so that symbol alone is replayed from ``live_indicator_bars``.
+    Rows that displace no stored bar, as in a reload, cause neither.
     """
     output = Output(spark, output_dir)
     history = output.table("live_indicator_bars", BAR_KEY, order="symbol")
+    states = output.table("live_indicator_states", ["symbol"])
     snapshot = output.table("live_indicators", ["symbol"])
 
     def handle(prices: DataFrame, label: str) -> None:
-        touched = materialize(prices.select("symbol").distinct())
-        _upsert_bars(prices, history, label, touched)
-        features = indicators.features(bars.for_symbols(history.read(), touched))
-        counted = features.withColumn("n_feature_rows", F.count("*").over(Window.partitionBy("symbol")))
-        snapshot.upsert(bars.latest_rows(counted), label, clearing=touched)
+        changes = materialize(_changed_bars(prices, history))
+        touched, due, resumed = changes.select("symbol").distinct(), changes, running_indicators.no_states(spark)
+        if states.exists():
+            resumed = materialize(running_indicators.resumable(states.read(), changes))
+        if history.exists():
+            replayed = bars.for_symbols(history.read(), touched.join(resumed, "symbol", "left_anti"))
+            due = replayed.join(changes, BAR_KEY, "left_anti").unionByName(changes)
+        advanced = materialize(running_indicators.advance(resumed, due))
+        concurrently(
+            spark,
+            lambda: snapshot.upsert(running_indicators.latest_features(advanced), label, clearing=advanced),
+            lambda: states.upsert(advanced, label),
+        )
+        history.upsert(changes, label)
 
     return run(stream_input(spark, input_dir, "stock_prices", pace.files_per_batch), handle, output, snapshot, pace)
 
 
-def _upsert_bars(prices: DataFrame, table: Table, label: str, symbols: DataFrame | None = None) -> None:
+def _changed_bars(prices: DataFrame, table: Table) -> DataFrame:
+    """The bars among the raw rows that are new to the table, or that displace one of its bars."""
     incoming = bars.winning_rows(bars.typed_rows(prices))
-    if table.exists():
-        incoming = materialize(incoming)
-        stored = table.read() if symbols is None else bars.for_symbols(table.read(), symbols)
-        incoming = bars.displacing(incoming, near(stored, incoming, BAR_KEY))
-    table.upsert(incoming, label)
+    if not table.exists():
+        return incoming
+    incoming = materialize(incoming)
+    stored = bars.for_symbols(table.read(), incoming) if table.order == "symbol" else table.read()
+    return bars.displacing(incoming, near(stored, incoming, BAR_KEY))
