@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same, expected, frame, price_rows, read_table, stopping_at, write_tables
 from tickerloom.columns import BAR_KEY, MODEL_INPUTS
 from tickerloom.kernels.forests import Setting, predict_unseen
-from tickerloom.operators import forests, splits
+from tickerloom.operators import forests, model_store, splits
 from tickerloom.plans import decisions, scoring, training
 from tickerloom.plans.inputs import read_features, read_grid, read_tuning_grid
 from tickerloom.runtime import materialize
@@ -57,6 +57,23 @@ def test_held_out_rows_and_partitioning_do_not_affect_tuning_or_fitting(spark, s
     assert first == second
 
 
+def test_one_pass_equals_choosing_refitting_and_scoring_in_turn(spark, data_dir):
+    split = materialize(splits.with_latest_flag(splits.with_shuffled_split(read_features(spark, data_dir))))
+    grid = {9: Setting(3, 4), 2: Setting(3, 4), 5: Setting(2, 5)}
+    one_pass = forests.tuned_forests(split, grid)
+    assert one_pass._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+    tuned = materialize(one_pass)
+    settings, trees = forests.tuned_settings(tuned, grid), forests.tuned_trees(tuned)
+    assert set(frame(settings)["param_id"]) == {2, 5}
+    assert_same(settings, forests.best_settings(forests.cross_validate(split, grid), grid), tolerance=1e-15)
+    chosen = split.join(settings.where("param_id = 5"), "symbol", "left_semi")
+    refitted = forests.tuned_trees(tuned.where("param_id = 5"))
+    assert sorted(refitted.collect()) == sorted(forests.fit_forests(chosen, grid[5]).collect())
+    scored = model_store.predict(split.where("is_test OR is_latest"), trees, ["is_test", "is_latest"])
+    assert_same(forests.tuned_predictions(tuned), scored, tolerance=1e-15)
+
+
 def test_the_default_grid_is_used_without_a_grid_table(spark, tmp_path):
     closes = (100 + np.random.default_rng(0).normal(size=75).cumsum()).tolist()
     folder = write_tables(tmp_path, stock_prices=price_rows("SEVEN", closes) + price_rows("SIX", closes[:74]))

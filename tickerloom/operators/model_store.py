@@ -21,6 +21,7 @@ from tickerloom.operators.splits import MIN_ROWS
 from tickerloom.runtime import materialize
 
 TREES_PER_TASK = 512
+VOTES = "n_trees bigint, total double, lowest double, highest double"
 _AGE_BAND_DAYS = 30
 _STALE_AFTER_ROWS = 20
 _WALKED_FIELDS = ["feature", "threshold", "left_child", "right_child", "value"]
@@ -49,6 +50,12 @@ def node_fields() -> list[Column]:
     return [F.col("nodes")[field].alias(field) for field in _WALKED_FIELDS]
 
 
+def fields_of(nodes: pa.ListArray) -> pa.Table:
+    """The ``node_fields`` of trees that are still in the task that grew them."""
+    fields = {field: nodes.values.field(field) for field in _WALKED_FIELDS}
+    return pa.table({field: pa.ListArray.from_arrays(nodes.offsets, values) for field, values in fields.items()})
+
+
 def walkable(part: pa.Table) -> tuple[Trees, np.ndarray]:
     """Node arrays and roots of trees given by their ``node_fields``. Every fault leads to a leaf worth NaN."""
     lengths = pc.list_value_length(part["value"]).fill_null(0).to_numpy()
@@ -77,6 +84,27 @@ def walkable(part: pa.Table) -> tuple[Trees, np.ndarray]:
     return forest, np.where(lengths > 0, ends - lengths, dead_end)
 
 
+def votes_of(trees: pa.Table, inputs: pa.Table) -> Columns:
+    """The ``VOTES`` on each row of ``inputs`` of trees given by their ``node_fields``."""
+    forest, roots = walkable(trees)
+    reached = leaves(forest, matrix(inputs, MODEL_INPUTS), roots[:, None], np.arange(len(inputs)))
+    values = np.broadcast_to(forest.value[reached], (len(roots), len(inputs)))
+    return {
+        "n_trees": np.isfinite(values).sum(axis=0),
+        "total": np.nansum(values, axis=0),
+        "lowest": np.fmin.reduce(values),
+        "highest": np.fmax.reduce(values),
+    }
+
+
+def mean_of_votes(votes: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """The ``carried`` columns, ``n_trees``, ``prediction`` and ``predicted_return`` of rows with all their votes."""
+    # Rounding must not carry a mean of leaves beyond the leaves.
+    mean = F.least(F.greatest(F.try_divide("total", "n_trees"), "lowest"), "highest")
+    scored = votes.select(*carried, "n_trees", mean.alias("prediction"))
+    return scored.withColumn("predicted_return", F.try_divide("prediction", "close") - 1)
+
+
 def predict(
     rows: DataFrame, trees: DataFrame, keep: Sequence[str] = (), trees_per_task: int = TREES_PER_TASK
 ) -> DataFrame:
@@ -90,18 +118,10 @@ def predict(
         if not len(block):
             return {"symbol": inputs["symbol"][:0]}
         inputs = inputs.sort_by("date")
-        forest, roots = walkable(block.sort_by("tree_id"))
-        reached = leaves(forest, matrix(inputs, MODEL_INPUTS), roots[:, None], np.arange(len(inputs)))
-        values = np.broadcast_to(forest.value[reached], (len(roots), len(inputs)))
-        return {name: inputs[name] for name in carried} | {
-            "n_trees": np.isfinite(values).sum(axis=0),
-            "total": np.nansum(values, axis=0),
-            "lowest": np.fmin.reduce(values),
-            "highest": np.fmax.reduce(values),
-        }
+        return {name: inputs[name] for name in carried} | votes_of(block.sort_by("tree_id"), inputs)
 
     def vote(inputs: DataFrame, voters: DataFrame, key: list[str]) -> DataFrame:
-        schema = f"{rows.select(carried).schema.toDDL()}, n_trees bigint, total double, lowest double, highest double"
+        schema = f"{rows.select(carried).schema.toDDL()}, {VOTES}"
         voters = voters.select(*key, "tree_id", *node_fields())
         return per_cogroup(spread(inputs, key), spread(voters, key), key, walk_block, schema)
 
@@ -115,11 +135,7 @@ def predict(
         copies = lookup(blocks.select(key).distinct(), asked, ["symbol"], rows_per_task=HISTORIES_PER_TASK)
         merges = {"n_trees": F.sum, "total": F.sum, "lowest": F.min, "highest": F.max}
         votes = vote(copies, blocks, key).groupBy(carried).agg(*(how(name).alias(name) for name, how in merges.items()))
-
-    # Rounding must not carry a mean of leaves beyond the leaves.
-    mean = F.least(F.greatest(F.try_divide("total", "n_trees"), "lowest"), "highest")
-    scored = votes.select(*carried, "n_trees", mean.alias("prediction"))
-    return scored.withColumn("predicted_return", F.try_divide("prediction", "close") - 1)
+    return mean_of_votes(votes, carried)
 
 
 def forest_summaries(trees: DataFrame) -> DataFrame:

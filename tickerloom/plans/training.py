@@ -97,14 +97,19 @@ def train_market(market: Market, grid: Grid, output: Output, columns: Sequence[s
 def tune(split: DataFrame, grid: Grid, stage: Stage) -> Tuned:
     """Choose and refit each symbol's forest, and score its held-out rows and its latest row in one pass.
 
-    The stages are ``forest_settings``, ``tuned_trees``, ``forest_predictions`` and ``forest_metrics``.
+    That pass is the stage ``tuned_trees``. The stages ``forest_settings``, ``forest_predictions`` and
+    ``forest_metrics`` read only its small columns.
     """
-    flags = ["is_test", "is_latest"]
-    settings = stage("forest_settings", lambda: forests.best_settings(forests.cross_validate(split, grid), grid))
-    trees = stage("tuned_trees", lambda: forests.fit_forests(split, settings))
-    scored = stage("forest_predictions", lambda: model_store.predict(split.where(" OR ".join(flags)), trees, flags))
-    metrics = stage("forest_metrics", lambda: settings.join(forests.held_out_errors(scored.where("is_test")), "symbol"))
-    return Tuned(trees, metrics, scored.where("is_latest"))
+    tuned = stage("tuned_trees", lambda: forests.tuned_forests(split, grid))
+    settings, predictions = forests.tuned_settings(tuned, grid), forests.tuned_predictions(tuned)
+    errors = forests.held_out_errors(predictions.where("is_test"))
+    _, scored, metrics = concurrently(
+        split.sparkSession,
+        partial(stage, "forest_settings", lambda: settings),
+        partial(stage, "forest_predictions", lambda: predictions),
+        partial(stage, "forest_metrics", lambda: settings.join(errors, "symbol")),
+    )
+    return Tuned(forests.tuned_trees(tuned), metrics, scored.where("is_latest"))
 
 
 def forest_fit_per_symbol(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
