@@ -43,6 +43,25 @@ def test_packed_scores_equal_a_plain_pass_also_across_windows(network):
     assert found == pytest.approx([plain_log_likelihood(network, flat, text) for text in texts], rel=1e-10)
 
 
+@pytest.mark.parametrize("offset", [-300, -55, 55, 300])
+def test_a_common_offset_of_the_logits_changes_nothing_in_single_precision(network, offset):
+    window, state = np.random.default_rng(2).integers(0, 12, (9, 4_000)), np.zeros((3, 4_000), np.float32)
+    flat = np.random.default_rng(3).normal(0, 0.7, network.size)
+    wanted_loss, wanted_gradient, _ = network.gradient(flat, window, state.astype(float))
+    for matrix in network.parts(flat)[-2:]:
+        matrix[:, -1] += offset
+    loss, gradient, _ = network.gradient(flat.astype(np.float32), window, state)
+    assert loss == pytest.approx(wanted_loss, rel=1e-4)
+    assert gradient == pytest.approx(wanted_gradient, abs=1e-4 * np.abs(wanted_gradient).max())
+
+
+def test_the_gradient_of_many_lanes_is_the_sum_over_groups_of_lanes(network):
+    draw = np.random.default_rng(4)
+    flat, window, state = draw.normal(size=network.size), draw.integers(0, 12, (9, 8_000)), np.zeros((3, 8_000))
+    parts = [network.gradient(flat, lanes, state[:, :100])[1] for lanes in np.hsplit(window, 80)]
+    assert network.gradient(flat, window, state)[1] == pytest.approx(sum(parts))
+
+
 def test_the_gradient_equals_finite_differences(network):
     draw = np.random.default_rng(1)
     flat, window, state = draw.normal(0, 0.7, network.size), draw.integers(0, 12, (9, 4)), draw.normal(size=(3, 4))

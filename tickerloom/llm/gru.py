@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,9 @@ from tickerloom.llm.words import bounds_of, run_starts
 END = 0
 _SCORING_LANES = 512
 _SCORED_AT_ONCE = 2**14
+_LOGITS_AT_ONCE = 50_000
+# In single precision, logits up to this size can be exponentiated and added up as they are.
+_SAFE_LOGIT = 64
 
 
 class Weights(NamedTuple):
@@ -34,12 +38,11 @@ class Weights(NamedTuple):
 
 
 class _Trace(NamedTuple):
-    """What a forward pass leaves for the backward pass, as ``[step, unit, lane]``; embeddings have lanes first."""
+    """What a forward pass leaves for the backward pass: the ``cell``, and arrays of ``[step, ..., lane]``."""
 
-    embedded: np.ndarray
+    cell: np.ndarray
+    fed: np.ndarray
     gates: np.ndarray
-    recalled: np.ndarray
-    before: np.ndarray
     after: np.ndarray
 
 
@@ -93,7 +96,7 @@ class Network:
         state, window = np.zeros((self.units, grid.shape[1]), flat.dtype), _SCORED_AT_ONCE // grid.shape[1]
         for step in range(0, len(scores), window):
             part = grid[step : step + window + 1]
-            states = self._forward(weights, part[:-1], state).after
+            states = self._forward(weights, part[:-1], state, traced=False).after
             scores[step : step + window], state = self._predict(weights, states, part[1:])[0], states[-1]
         return np.array([scores[cell].sum(dtype=float) for cell in cells])
 
@@ -109,45 +112,58 @@ class Network:
         self._backward(weights, window[:-1], trace, by_state, slopes)
         return -scores.sum(dtype=float), total, trace.after[-1]
 
-    def _forward(self, weights: Weights, inputs: np.ndarray, state: np.ndarray) -> _Trace:
-        units, carried = self.units, (inputs != END).astype(state.dtype)
-        embedded = weights.embedding.take(inputs, axis=0)
-        gates = weights.from_input @ embedded.transpose(0, 2, 1)
-        gates += weights.gate_bias
-        recalled, before, after = np.empty((3, len(inputs), *state.shape), state.dtype)
-        for step, gate in enumerate(gates):
-            state = np.multiply(state, carried[step], out=before[step])
-            memory = weights.from_state @ state
-            switches, candidate = gate[: 2 * units], gate[2 * units :]
+    def _cell(self, weights: Weights) -> np.ndarray:
+        """Four matrices from the state, the embedding and a one to both switches and both terms of the candidate."""
+        units = self.units
+        cell = np.zeros((4 * units, 2 * units + 1), weights.from_state.dtype)
+        cell[: 3 * units, units:] = np.hstack([weights.from_input, weights.gate_bias])
+        cell[: 2 * units, :units], cell[3 * units :, :units] = np.split(weights.from_state, [2 * units])
+        return cell.reshape(4, units, -1)
+
+    def _forward(self, weights: Weights, inputs: np.ndarray, state: np.ndarray, traced: bool = True) -> _Trace:
+        """Unless ``traced``, all steps share one buffer, which stays in the cache, and only ``after`` is whole."""
+        units, carried, cell = self.units, (inputs != END).astype(state.dtype), self._cell(weights)
+        n_kept, n_lanes = len(inputs) if traced else 1, inputs.shape[1]
+        gates, fed = (np.empty((n_kept, *shape, n_lanes), state.dtype) for shape in (cell.shape[:2], cell.shape[2:]))
+        after, fed[:, -1] = np.empty((len(inputs), units, n_lanes), state.dtype), 1
+        for step, symbols in enumerate(inputs):
+            feed, gate = fed[step % n_kept], gates[step % n_kept]
+            np.multiply(state, carried[step], out=feed[:units])
+            feed[units:-1] = weights.embedding.take(symbols, axis=0).T
+            update, reset, candidate, recalled = np.matmul(cell, feed, out=gate)
             # (1 + tanh(x)) / 2 is the logistic function of 2x, and cannot overflow.
-            switches += memory[: 2 * units]
-            np.tanh(switches, out=switches)
+            switches = np.tanh(gate[:2], out=gate[:2])
             switches += 1
             switches *= 0.5
-            candidate += np.multiply(switches[units:], memory[2 * units :], out=recalled[step])
+            recalled *= reset
+            candidate += recalled
             np.tanh(candidate, out=candidate)
-            state = np.add(candidate, switches[:units] * (state - candidate), out=after[step])
-        return _Trace(embedded, gates, recalled, before, after)
+            state = np.subtract(feed[:units], candidate, out=after[step])
+            state *= update
+            state += candidate
+        return _Trace(cell, fed, gates, after)
 
     def _backward(self, weights: Weights, inputs: np.ndarray, trace: _Trace, by_state: np.ndarray, slopes: Weights):
         units, carried = self.units, (inputs != END).astype(by_state.dtype)
-        by_embedded, later = np.empty((units, *inputs.shape)), 0
-        by_gate = np.empty_like(trace.gates[0])
-        by_update, by_reset, by_candidate = by_gate.reshape(3, units, -1)
+        by_embedded, later = np.empty((units, *inputs.shape), by_state.dtype), 0
+        by_cell, by_gate = np.zeros_like(trace.cell), np.empty_like(trace.gates[0])
+        by_update, by_reset, by_candidate, by_recalled = by_gate
+        backwards = trace.cell[:, :, :-1].reshape(4 * units, 2, units).transpose(1, 2, 0).copy()
         for step in reversed(range(len(inputs))):
-            update, reset, candidate = trace.gates[step].reshape(3, units, -1)
+            update, reset, candidate, recalled = trace.gates[step]
             slope = by_state[step] + later
             kept = slope * update
             slope -= kept
             np.multiply(slope, 1 - candidate * candidate, out=by_candidate)
-            np.multiply(2 * slope, trace.after[step] - candidate, out=by_update)
-            np.multiply(by_candidate * trace.recalled[step], 2 - 2 * reset, out=by_reset)
-            slopes.from_input[:] += by_gate @ trace.embedded[step]
-            slopes.gate_bias[:, 0] += by_gate.sum(axis=1)
-            by_embedded[:, step] = weights.from_input.T @ by_gate
-            by_candidate *= reset
-            slopes.from_state[:] += by_gate @ trace.before[step].T
-            later = (kept + weights.from_state.T @ by_gate) * carried[step]
+            np.multiply(by_candidate, reset, out=by_recalled)
+            np.multiply(slope, trace.after[step] - candidate, out=by_update)
+            np.multiply(by_candidate - by_recalled, recalled, out=by_reset)
+            by_gate[:2] *= 2
+            by_cell += by_gate @ trace.fed[step].T
+            by_before, by_embedded[:, step] = backwards @ by_gate.reshape(4 * units, -1)
+            later = (kept + by_before) * carried[step]
+        slopes.from_input[:], slopes.gate_bias[:] = np.hsplit(np.vstack(by_cell[:3, :, units:]), [units])
+        slopes.from_state[:] = np.vstack(by_cell[[0, 1, 3], :, :units])
         symbols = inputs.ravel().astype(np.intp)
         for unit, by_unit in enumerate(by_embedded):
             slopes.embedding[:, unit] = np.bincount(symbols, by_unit.ravel(), len(self.priors))
@@ -162,16 +178,10 @@ class Network:
         order = np.argsort(classes, kind="stable")
         rows, wanted = rows.reshape(targets.size, -1).take(order, axis=0), targets.ravel()[order]
 
-        scores, by_row = _log_softmax(weights.classes, rows, classes[order], slopes and slopes.classes)
-        cuts = bounds_of(np.bincount(classes)).tolist()
-        for start, end, first, last in zip(cuts, cuts[1:], self.class_bounds, self.class_bounds[1:]):
-            if start < end and last - first > 1:
-                ours, members = slice(start, end), slice(first, last)
-                own_slopes = slopes and slopes.members[members]
-                within = _log_softmax(weights.members[members], rows[ours], wanted[ours] - first, own_slopes)
-                scores[ours] += within[0]
-                if slopes:
-                    by_row[ours] += within[1]
+        cuts, whole = bounds_of(np.bincount(classes)), np.array([[0, len(rows)], [0, len(weights.classes)]])
+        of_class = _log_softmax(weights.classes, rows, classes[order], *whole, slopes and slopes.classes)
+        within = _log_softmax(weights.members, rows, wanted, cuts, self.class_bounds, slopes and slopes.members)
+        scores, by_row = of_class[0] + within[0], slopes and of_class[1] + within[1]
 
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
@@ -198,21 +208,38 @@ class Adam:
 
 
 def _log_softmax(
-    matrix: np.ndarray, rows: np.ndarray, wanted: np.ndarray, slopes: np.ndarray | None
+    matrix: np.ndarray,
+    rows: np.ndarray,
+    wanted: np.ndarray,
+    row_bounds: np.ndarray,
+    output_bounds: np.ndarray,
+    slopes: np.ndarray | None,
 ) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log-probability of each row's wanted output. With ``slopes``, fill them and return those of the rows."""
-    logits = matrix @ rows.T
-    logits -= logits.max(axis=0)
-    cells = wanted.astype(np.intp) * len(rows) + np.arange(len(rows))
-    chosen = logits.ravel()[cells]
-    shares = np.exp(logits, out=logits)
-    totals = shares.sum(axis=0)
-    if slopes is None:
-        return chosen - np.log(totals), None
-    shares *= 1 / totals
-    shares.ravel()[cells] -= 1
-    slopes[:] = shares @ rows
-    return chosen - np.log(totals), shares.T @ matrix[:, :-1]
+    """The log-probability of each row's wanted output, where each run of rows chooses within its run of outputs.
+
+    With ``slopes``, add to them and return those of the rows.
+    """
+    chosen, totals = np.empty((2, len(rows)), rows.dtype)
+    by_row = None if slopes is None else np.empty((len(rows), rows.shape[1] - 1), rows.dtype)
+    ones, places = np.ones(max(matrix.shape), rows.dtype), np.arange(len(rows))
+    shifted = (np.abs(matrix) @ ones[: rows.shape[1]]).max() * max(rows.max(), -rows.min()) > _SAFE_LOGIT
+    for (start, end), (first, last) in zip(pairwise(row_bounds.tolist()), pairwise(output_bounds.tolist())):
+        outputs, width = matrix[first:last], max(_LOGITS_AT_ONCE // (last - first), 1)
+        for ours in (slice(low, min(low + width, end)) for low in range(start, end, width)):
+            logits = outputs @ rows[ours].T
+            if shifted:
+                logits -= logits.max(axis=0)
+            n_rows, flat = logits.shape[1], logits.ravel()
+            cells = np.subtract(wanted[ours], first, dtype=np.intp) * n_rows + places[:n_rows]
+            chosen[ours] = flat[cells]
+            shares = np.exp(logits, out=logits)
+            total = np.matmul(ones[: len(outputs)], shares, out=totals[ours])
+            if slopes is not None:
+                # The rows are divided by the totals instead of the shares, which are many more.
+                flat[cells] -= total
+                slopes[first:last] += shares @ (rows[ours] / total[:, None])
+                np.matmul(shares.T, outputs[:, :-1], out=by_row[ours])
+    return chosen - np.log(totals), None if slopes is None else by_row / totals[:, None]
 
 
 def _pack(lengths: np.ndarray, n_lanes: int) -> tuple[np.ndarray, np.ndarray]:
