@@ -173,6 +173,14 @@ def test_wide_portfolios_are_solved_side_by_side_as_in_a_task(spark, monkeypatch
     assert_same(wide, operators.allocate(members, cells, objective), tolerance=1e-7)
 
 
+def test_a_wide_portfolio_that_runs_out_of_rounds_keeps_valid_weights_and_says_so(spark):
+    random = np.random.default_rng(5)
+    members, cells = supplied(spark, {0: (np.cov(random.normal(size=(24, 30))), random.normal(0.08, 0.05, 24))})
+    found = frame(operators.allocate(members, cells, operators.best_sharpe(), members_per_task=23, max_rounds=0))
+    assert found["converged"].tolist() == [False] * 24
+    assert found["optimal_weight"].sum() == pytest.approx(1) and found["optimal_weight"].min() >= 0
+
+
 @pytest.mark.parametrize("cap", [1.0, 2 / 80])
 def test_baskets_reach_the_optimum_when_far_more_assets_are_held_than_fit(cap):
     random = np.random.default_rng(3)

@@ -82,6 +82,13 @@ def test_the_default_grid_is_used_without_a_grid_table(spark, tmp_path):
     assert (row.symbol, row.n_train, row.n_test) == ("SEVEN", 5, 2)
 
 
+def test_a_grid_beyond_the_given_bound_is_refused_rather_than_cut(spark, sample_dir):
+    table = read_input(spark, sample_dir, "forest_grid")
+    assert forests.grid_of(table, max_settings=table.count()) == read_grid(spark, sample_dir)
+    with pytest.raises(ValueError, match="at most 1 settings"):
+        forests.grid_of(table, max_settings=1)
+
+
 def test_an_empty_grid_compares_nothing_but_tuning_keeps_its_default(spark, odd_dir, tmp_path):
     folder = write_tables(tmp_path, stock_prices=read_table(odd_dir, "stock_prices"), forest_grid=[])
     comparisons = [training.grid_search_cv, training.walk_forward_forecast, training.pooled_grid_search]

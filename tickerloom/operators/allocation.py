@@ -22,7 +22,7 @@ from tickerloom.operators.arrow import Columns, per_group, spread
 from tickerloom.operators.estimates import gaps_in, member_pairs
 from tickerloom.operators.portfolios import with_totals
 from tickerloom.operators.skew import BROADCAST_ROWS, broadcast_lookup
-from tickerloom.operators.wide_allocation import solve_wide
+from tickerloom.operators.wide_allocation import MAX_ROUNDS, solve_wide
 from tickerloom.runtime import materialize
 
 # An objective turns a positive definite matrix and the expected returns into weights, or declines with None.
@@ -60,16 +60,23 @@ def least_variance() -> Objective:
 
 
 def allocate(
-    members: DataFrame, cells: DataFrame, objective: Objective, members_per_task: int = MEMBERS_PER_TASK
+    members: DataFrame,
+    cells: DataFrame,
+    objective: Objective,
+    members_per_task: int = MEMBERS_PER_TASK,
+    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Each member's ``optimal_weight``, with figures of its portfolio's matrix and solution on every row.
 
     ``members`` has ``portfolio_id``, ``symbol`` and ``mu``. The matrix is ``cells`` averaged with its
     transpose. Its figures are null if a cell is missing, and those of the solution unless it is
     positive definite and the objective has what it needs.
+
+    A portfolio of more than ``members_per_task`` is solved across tasks, in rounds. If ``max_rounds`` do not reach
+    its optimum, it keeps the valid weights found so far, and ``converged`` is false.
     """
     members = materialize(with_totals(members.select(*POSITION_KEY, "mu"), n_members=F.count("*")))
-    solutions = _solve_all(members, member_pairs(members, cells), objective, members_per_task)
+    solutions = _solve_all(members, member_pairs(members, cells), objective, members_per_task, max_rounds)
     return members.select(POSITION_KEY).join(solutions, POSITION_KEY, "left")
 
 
@@ -92,7 +99,9 @@ def reached_sharpe(risk_free_rate: float) -> Column:
     return sharpe_ratio(F.col("expected_return"), F.col("variance"), risk_free_rate, floor=0.0)
 
 
-def _solve_all(members: DataFrame, pairs: DataFrame, objective: Objective, members_per_task: int) -> DataFrame:
+def _solve_all(
+    members: DataFrame, pairs: DataFrame, objective: Objective, members_per_task: int, max_rounds: int = MAX_ROUNDS
+) -> DataFrame:
     """The solution rows of the portfolios whose matrix is complete."""
 
     def solve_in_task(cells: pa.Table) -> Columns:
@@ -117,7 +126,7 @@ def _solve_all(members: DataFrame, pairs: DataFrame, objective: Objective, membe
     sizes = wide.groupBy("portfolio_id", "n_members").count()
     complete = sizes.where(F.col("count") == _pair_count(F.col("n_members")))
     wide = broadcast_lookup(wide, complete.select("portfolio_id"), ["portfolio_id"], "left_semi", BROADCAST_ROWS)
-    return solved.union(solve_wide(wide, objective, members_per_task).select(solved.columns))
+    return solved.union(solve_wide(wide, objective, members_per_task, max_rounds).select(solved.columns))
 
 
 def _pair_count(n_members: int | Column) -> float | Column:

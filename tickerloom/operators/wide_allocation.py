@@ -29,7 +29,8 @@ from tickerloom.operators.wide_covariance import (
 )
 from tickerloom.runtime import materialize
 
-_MOST_ROUNDS = 500
+MAX_ROUNDS = 500
+
 _STATE = """symbol string, mu double, diagonal double, min_eigenvalue double, max_eigenvalue double,
     positive_definite boolean, reward double, cap double, y double, price double, basket int, share double, rounds int,
     done boolean, optimal_weight double, expected_return double, variance double, hhi double, converged boolean"""
@@ -47,7 +48,10 @@ class _Unsolved:
 
 
 def solve_wide(
-    pairs: DataFrame, objective: Callable[[Covariance, np.ndarray], Solution | None], members_per_task: int
+    pairs: DataFrame,
+    objective: Callable[[Covariance, np.ndarray], Solution | None],
+    members_per_task: int,
+    max_rounds: int,
 ) -> DataFrame:
     """One row per member of the complete matrices in ``pairs``, with the figures of its matrix and solution."""
 
@@ -60,7 +64,7 @@ def solve_wide(
 
     def review(state: DataFrame) -> DataFrame:
         images = times(matrices, state.select(*MEMBER, "y"), lambda rows, own: rows @ own["y"].to_numpy()[:, None])
-        return per_portfolio(state.join(images, MEMBER), lambda members: _review(members, members_per_task), _STATE)
+        return per_portfolio(state.join(images, MEMBER), lambda own: _review(own, members_per_task, max_rounds), _STATE)
 
     def improve(state: DataFrame) -> DataFrame:
         chosen = state.where(F.col("basket") != NO_BASKET).select(*MEMBER, "basket", "share")
@@ -75,7 +79,7 @@ def solve_wide(
     return posed.where("done").unionByName(until_done(review(posed.where(~F.col("done"))), improve))
 
 
-def _review(members: pa.Table, most_baskets: int) -> Columns:
+def _review(members: pa.Table, most_baskets: int, max_rounds: int) -> Columns:
     """The figures of a finished portfolio, or the baskets for its next round."""
     y, mu, reward, diagonal = (members[name].to_numpy() for name in ("y", "mu", "reward", "diagonal"))
     cap, price, rounds, largest = (members[name][0].as_py() for name in ("cap", "price", "rounds", "max_eigenvalue"))
@@ -86,7 +90,7 @@ def _review(members: pa.Table, most_baskets: int) -> Columns:
         y, image = scale * y, scale * image
         slope = reward - image - price * (y - cap * y.sum())
         converged = weights.is_optimal(y, slope, reward, largest)
-        if not converged and rounds < _MOST_ROUNDS:
+        if not converged and rounds < max_rounds:
             basket, share = weights.in_baskets(y, slope / (diagonal + price), most_baskets)
             return {"basket": basket, "share": share, "rounds": rounds + 1}
     shares = y / y.sum()
