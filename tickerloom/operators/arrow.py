@@ -34,6 +34,19 @@ def per_group(rows: DataFrame, keys: Sequence[str], routine: Callable[[pa.Table]
     return rows.groupBy(*keys).applyInArrow(run, result)
 
 
+def per_large_group(
+    rows: DataFrame, keys: Sequence[str], routine: Callable[[pa.Table], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Run ``routine`` on each group of bounded size. It yields its result piece by piece, and that has no ``keys``."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in routine(pa.Table.from_batches(batches)):
+            yield from as_table(piece, layout).to_batches()
+
+    return rows.groupBy(*keys).applyInArrow(run, schema)
+
+
 def per_cogroup(
     left: DataFrame,
     right: DataFrame,

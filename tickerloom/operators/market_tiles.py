@@ -1,28 +1,31 @@
 """Comparing the return histories of a whole market in tiles, and leaving out tiles that cannot hold a result.
 
-A tile is two bounded blocks of histories, which a task multiplies as matrices. A history is not sent to a block
-that it hardly overlaps in time, nor to one whose families are provably too far from it. Neither rule loses a pair.
-Among histories of one period that belong to no family, the work remains quadratic.
+A tile is two bounded blocks of histories, which a task multiplies as matrices, a strip of each at a time. A history is
+not sent to a block that it hardly overlaps in time, nor to one whose families are provably too far from it. Neither
+rule loses a pair. Among histories of one period that belong to no family, the work remains quadratic.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.kernels.families import find_families
 from tickerloom.kernels.moments import align, cross_correlations
-from tickerloom.operators.arrow import Columns, per_group, per_slice, spread
+from tickerloom.operators.arrow import Columns, per_large_group, per_slice, spread
 from tickerloom.operators.skew import in_tiles
 from tickerloom.runtime import materialize, task_count
 
 SYMBOLS_PER_BLOCK = 1_500
+# Comparing two strips takes some fifteen matrices with a cell for each pair.
+SYMBOLS_PER_STRIP = 512
 
 _RETURNS_PER_BLOCK = 4_000_000
 # Families are bits of a 64-bit integer. The lowest stands for having none, and anyone may reach such a history.
@@ -63,6 +66,37 @@ class Tile(NamedTuple):
         return self.cells(rows, columns, np.minimum(a, b), np.maximum(a, b))
 
 
+def in_strips(members: pa.Table, min_days: int, strip_size: int = SYMBOLS_PER_STRIP) -> Iterator[Tile]:
+    """One of ``Histories.tiles`` as small tiles of two strips each, so that no matrix grows with the blocks."""
+    by_symbol = pc.sort_indices(members["symbol"]).to_numpy().astype(np.int64)
+    symbols = members["symbol"].take(by_symbol)
+    names = ["focus", "family", "first", "last", "reach", "on_left", "on_right"]
+    focus, family, first, last, reach, on_left, on_right = (members[name].to_numpy()[by_symbol] for name in names)
+    alike, chunks = np.lexsort((last, first, family, focus)), members["series"].chunks
+    bounds = np.cumsum([0, *map(len, chunks)])
+
+    def strips(on_side: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        side = alike[on_side[alike]]
+        for start in range(0, len(side), strip_size):
+            places = np.sort(side[start : start + strip_size])
+            rows, back = np.unique(by_symbol[places], return_inverse=True)
+            # Taking from the whole column would first copy all of it into one chunk.
+            shares = zip(chunks, np.split(rows, np.searchsorted(rows, bounds[1:-1])), bounds)
+            days, returns = align(pa.chunked_array([chunk.take(own - offset) for chunk, own, offset in shares]))
+            yield places, days, returns[back]
+
+    def meet(a: np.ndarray, b: np.ndarray) -> bool:
+        in_reach = ((reach[one] & np.bitwise_or.reduce(family[other])).any() for one, other in ((a, b), (b, a)))
+        return (focus[a].any() or focus[b].any()) and all(in_reach)
+
+    rights, is_diagonal = list(strips(on_right)), np.array_equal(on_left, on_right)
+    for number, (left, left_days, a) in enumerate(rights if is_diagonal else strips(on_left)):
+        for right, right_days, b in rights[number if is_diagonal else 0 :]:
+            days, in_a, in_b = np.intersect1d(left_days, right_days, assume_unique=True, return_indices=True)
+            if len(days) >= min_days and meet(left, right):
+                yield Tile(symbols, left, right, *cross_correlations(a.take(in_a, axis=1), b.take(in_b, axis=1)))
+
+
 class Histories(NamedTuple):
     """Stored histories of at least ``min_days``, each with its span, its ``family`` and the families in ``reach``."""
 
@@ -113,9 +147,13 @@ class Histories(NamedTuple):
         return self._replace(rows=rows, n_symbols=rows.count())
 
     def scan(self, select: Callable[[Tile], Columns], schema: str, focus: DataFrame | None = None) -> DataFrame:
-        """The rows that ``select`` picks from each of the ``tiles``."""
-        tiles = spread(self.tiles(focus), ["tile"])
-        return per_group(tiles, ["tile"], lambda members: select(Tile.of(members)), schema).drop("tile")
+        """The rows that ``select`` picks from the strips of each of the ``tiles``."""
+        min_days = self.min_days
+
+        def pick(members: pa.Table) -> Iterator[Columns]:
+            return map(select, in_strips(members, min_days))
+
+        return per_large_group(spread(self.tiles(focus), ["tile"]), ["tile"], pick, schema)
 
     def tiles(self, focus: DataFrame | None = None) -> DataFrame:
         """The histories in tiles that hold each pair once, if it can qualify and has a ``symbol`` in ``focus``."""
@@ -139,4 +177,4 @@ class Histories(NamedTuple):
             is_reached = F.col("family").bitwiseAND(reached[other]) != 0
             return (overlap >= self.min_days) & (F.col("focus") | focused[other]) & reaches & is_reached
 
-        return in_tiles(blocks, meets).select("tile", "symbol", "series", "on_left", "on_right")
+        return in_tiles(blocks, meets)
