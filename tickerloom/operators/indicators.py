@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickerloom.columns import BAR, BAR_KEY, INDICATORS, MODEL_INPUTS
+from tickerloom.columns import BAR, BAR_KEY, BAR_VALUES, INDICATORS, MODEL_INPUTS
 from tickerloom.functions.rolling import change, history, simple_return, trailing
-from tickerloom.kernels import averages
+from tickerloom.kernels import averages, windows
 from tickerloom.operators.arrow import Columns, per_group
 
 SHORT_BARS = 20
@@ -87,16 +88,31 @@ def features(bars: DataFrame) -> DataFrame:
     """All eight indicators, on the rows where all are defined.
 
     ``sma_50``, ``rsi`` and MACD see only the rows that ``preprocess`` keeps, while ``ema_20`` sees
-    every bar. Marking the other rows, instead of dropping them, lets both steps share one pass.
+    every bar. The task that needs a symbol's history for the exponential averages also takes the windows of
+    ``with_feature_windows``, for all rows at once, where Spark would go through every window row by row.
     """
 
     def extend(series: pa.Table) -> Columns:
-        closes, kept = series["close"].to_numpy(), series["kept"].to_numpy()
-        ema = averages.ema(closes, SHORT_BARS)
-        return _columns(series.filter(kept)) | {"ema_20": ema[kept]} | averages.macd(closes[kept])
-
-    windowed = with_feature_windows(bars.select(BAR))
-    return _per_series(windowed, extend, ["ema_20", "macd", "macd_signal"]).select(*BAR, *INDICATORS).dropna()
+        closes, known = series["close"].to_numpy(), series["close"].is_valid().to_numpy()
+        given = np.all([series[name].is_valid().to_numpy() for name in BAR], axis=0)
+        with np.errstate(all="ignore"):
+            # Where the short window is full, the last known close is that of the bar before.
+            ret = closes / np.append(np.nan, closes[:-1]) - 1
+            kept = np.flatnonzero(given & np.isfinite(ret) & windows.are_full(known, SHORT_BARS))
+            own = closes[kept]
+            move = np.diff(own, prepend=own[:1])
+            gain, loss = (windows.means(np.maximum(side, 0.0), RSI_BARS) for side in (move, -move))
+            found = {
+                "ret": ret[kept],
+                "sma_20": windows.means(closes, SHORT_BARS)[kept],
+                "ema_20": averages.ema(closes, SHORT_BARS)[kept],
+                "volatility": windows.deviations(closes, SHORT_BARS)[kept],
+                "sma_50": windows.means(own, LONG_BARS),
+                "rsi": 100 * (gain / (gain + loss)),
+            }
+            return _columns(series.select(["date", *BAR_VALUES]).take(kept)) | found | averages.macd(own)
+
+    return _per_series(bars.select(BAR), extend, INDICATORS).dropna()
 
 
 def with_feature_windows(bars: DataFrame) -> DataFrame:
