@@ -34,3 +34,10 @@ def test_no_matrix_outgrows_two_strips_and_no_pair_is_lost(returns, wide, two_bl
     sizes = Histories.of(pack(returns), 60).scan(lambda tile: {"side": max(tile.corr.shape)}, "side int")
     assert frame(sizes)["side"].max() == SYMBOLS_PER_STRIP
     assert by_pair(correlation.strong_pairs(returns)) == pytest.approx(strong_by_pandas(wide))
+
+
+def test_a_larger_market_copies_a_history_no_more_often_until_blocks_fill_a_task(returns):
+    histories = Histories.of(pack(returns), 60, block_size=20)
+    assert frame(histories.tiles().select("symbol")).value_counts().max() == 12
+    huge = histories._replace(n_symbols=10**6, longest=640)
+    assert huge.n_symbols * huge.longest / huge.n_blocks == 16_000_000

@@ -17,6 +17,8 @@ from tickerloom.runtime import task_count
 # NaN and absent columns become null, and a matrix becomes a column of arrays.
 Columns = dict[str, Any]
 
+_ROWS_BEFORE_CONDENSING = 200_000
+
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` over the whole cluster, however few bytes the rows are."""
@@ -79,6 +81,26 @@ def per_batch(rows: DataFrame, routine: Callable[[pa.Table], Iterable[Columns]],
     return rows.mapInArrow(run, schema)
 
 
+def condensed(
+    pieces: Iterable[Columns], condense: Callable[[pa.Table], Columns], layout: pa.Schema
+) -> Iterator[Columns]:
+    """All ``pieces`` as one. ``condense`` is applied again and again, to its last result and the pieces since then."""
+    held, n_rows, room = [], 0, _ROWS_BEFORE_CONDENSING
+    for piece in pieces:
+        held.append(as_table(piece, layout))
+        n_rows += len(held[-1])
+        if n_rows > room:
+            held = [as_table(condense(pa.concat_tables(held)), layout)]
+            n_rows, room = len(held[0]), _ROWS_BEFORE_CONDENSING + 2 * len(held[0])
+    if n_rows:
+        yield condense(pa.concat_tables(held))
+
+
+def layout_of(schema: str) -> pa.Schema:
+    """The Arrow form of a schema."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """A task's input as tables of ``size`` rows; the last may have fewer."""
     waiting: list[pa.RecordBatch] = []

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.kernels.families import find_families
 from tickerloom.kernels.moments import align, cross_correlations
-from tickerloom.operators.arrow import Columns, per_large_group, per_slice, spread
+from tickerloom.operators.arrow import Columns, condensed, layout_of, per_large_group, per_slice, spread
 from tickerloom.operators.skew import in_tiles
 from tickerloom.runtime import materialize, task_count
 
@@ -28,6 +28,8 @@ SYMBOLS_PER_BLOCK = 1_500
 SYMBOLS_PER_STRIP = 512
 
 _RETURNS_PER_BLOCK = 4_000_000
+# A history is copied once per block. So beyond this many blocks they grow instead, up to what a task can hold.
+_ENOUGH_BLOCKS, _MOST_RETURNS_PER_BLOCK = 12, 16_000_000
 # Families are bits of a 64-bit integer. The lowest stands for having none, and anyone may reach such a history.
 _MOST_FAMILIES, _LOOSE, _ALL_FAMILIES = 62, 1, -1
 
@@ -104,17 +106,19 @@ class Histories(NamedTuple):
     min_days: int
     n_symbols: int
     block_size: int
+    longest: int
     n_families: int = 0
 
     @classmethod
     def of(cls, packed: DataFrame, min_days: int, block_size: int = SYMBOLS_PER_BLOCK) -> Histories:
-        """Store packed histories. Blocks are as large as a task allows, since a history is copied once per block."""
+        """Store packed histories. ``block_size`` is that of a small market; ``n_blocks`` lets blocks grow."""
         dates = F.col("series.dates")
         span = {"first": F.unix_date(F.array_min(dates)), "last": F.unix_date(F.array_max(dates))}
         rows = materialize(packed.where(F.size(dates) >= min_days).withColumns(span))
         n_symbols, longest = rows.agg(F.count("*"), F.max(F.size(dates))).first()
         loose = rows.withColumns({"family": F.lit(_LOOSE), "reach": F.lit(_ALL_FAMILIES)})
-        return cls(loose, min_days, n_symbols, min(block_size, math.ceil(_RETURNS_PER_BLOCK / (longest or 1))))
+        longest = longest or 1
+        return cls(loose, min_days, n_symbols, min(block_size, math.ceil(_RETURNS_PER_BLOCK / longest)), longest)
 
     def with_families(self, threshold: float) -> Histories:
         """The same histories, whose tiles need hold only the pairs with an absolute correlation of ``threshold``.
@@ -146,12 +150,27 @@ class Histories(NamedTuple):
         rows = self.rows.where(F.col("family") != _LOOSE)
         return self._replace(rows=rows, n_symbols=rows.count())
 
-    def scan(self, select: Callable[[Tile], Columns], schema: str, focus: DataFrame | None = None) -> DataFrame:
-        """The rows that ``select`` picks from the strips of each of the ``tiles``."""
-        min_days = self.min_days
+    @property
+    def n_blocks(self) -> int:
+        """Enough blocks for their tiles to fill the cores, and more only if a task could not hold two of them."""
+        spark = self.rows.sparkSession
+        small = max(math.ceil(self.n_symbols / self.block_size), math.isqrt(2 * task_count(spark)))
+        enough = max(_ENOUGH_BLOCKS, math.isqrt(4 * spark.sparkContext.defaultParallelism))
+        return max(min(small, enough), math.ceil(self.n_symbols * self.longest / _MOST_RETURNS_PER_BLOCK))
+
+    def scan(
+        self,
+        select: Callable[[Tile], Columns],
+        schema: str,
+        focus: DataFrame | None = None,
+        condense: Callable[[pa.Table], Columns] | None = None,
+    ) -> DataFrame:
+        """The rows that ``select`` picks from the strips of each of the ``tiles``, cut down there by ``condense``."""
+        min_days, layout = self.min_days, layout_of(schema)
 
         def pick(members: pa.Table) -> Iterator[Columns]:
-            return map(select, in_strips(members, min_days))
+            picked = map(select, in_strips(members, min_days))
+            return condensed(picked, condense, layout) if condense else picked
 
         return per_large_group(spread(self.tiles(focus), ["tile"]), ["tile"], pick, schema)
 
@@ -161,7 +180,7 @@ class Histories(NamedTuple):
         if focus is not None:
             marked = focus.select("symbol", F.lit(True).alias("focus")).distinct()
             rows = self.rows.join(marked, "symbol", "left").fillna(False, "focus")
-        n_blocks = max(math.ceil(self.n_symbols / self.block_size), math.isqrt(2 * task_count(rows.sparkSession)))
+        n_blocks = self.n_blocks
 
         # The bounds of the ranges come from a sample, so the blocks are fixed on disk.
         ranged = rows.repartitionByRange(n_blocks, "focus", "family", "first", "last", "symbol")
