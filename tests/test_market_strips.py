@@ -6,7 +6,7 @@ import pytest
 
 from tests.helpers import frame
 from tests.test_market_search import as_returns, by_pair, strong_by_pandas
-from tickerloom.operators import correlation, market_tiles
+from tickerloom.operators import clusters, correlation, market_tiles
 from tickerloom.operators.market_tiles import SYMBOLS_PER_STRIP, Histories
 from tickerloom.operators.series import pack
 
@@ -41,3 +41,16 @@ def test_a_larger_market_copies_a_history_no_more_often_until_blocks_fill_a_task
     assert frame(histories.tiles().select("symbol")).value_counts().max() == 12
     huge = histories._replace(n_symbols=10**6, longest=640)
     assert huge.n_symbols * huge.longest / huge.n_blocks == 16_000_000
+
+
+def test_a_tile_passes_on_one_edge_per_symbol_however_many_strips_it_has(spark, two_blocks, monkeypatch):
+    def counting(edges):
+        n_edges.append(edges.count())
+        return connect(edges)
+
+    n_edges, connect, random = [], clusters.connected_components, np.random.default_rng(4)
+    monkeypatch.setattr(clusters, "connected_components", counting)
+    crowd = random.normal(size=(60, 1)) + 0.1 * random.normal(size=(60, 1200))
+    returns = as_returns(spark, pd.DataFrame(crowd, pd.bdate_range("2023-01-02", periods=60)).add_prefix("S"))
+    assert frame(clusters.linked_symbols(returns))["cluster_symbol"].tolist() == ["S0"] * 1199
+    assert n_edges == [2 * 1200 - 3]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.statistics import herfindahl
 from tickerloom.operators.arrow import Columns
-from tickerloom.operators.components import connected_components, stars
+from tickerloom.operators.components import as_stars, connected_components, stars
 from tickerloom.operators.correlation import MIN_SHARED_DAYS, STRONG
 from tickerloom.operators.market_tiles import Histories, Tile
 from tickerloom.operators.series import pack
@@ -29,7 +29,8 @@ def linked_symbols(returns: DataFrame, threshold: float = STRONG, min_days: int
         rows, columns = np.nonzero((tile.n_days >= min_days) & (tile.corr >= threshold))
         return stars(tile.symbols, tile.left[rows], tile.right[columns])
 
-    edges = Histories.of(pack(returns), min_days).with_families(threshold).scan(spanning_edges, _EDGE)
+    histories = Histories.of(pack(returns), min_days).with_families(threshold)
+    edges = histories.scan(spanning_edges, _EDGE, condense=as_stars)
     return connected_components(edges).toDF("symbol", "cluster_symbol")
 
 

@@ -19,17 +19,18 @@ def connected_components(edges: DataFrame, edges_per_task: int = ROWS_PER_TASK)
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), which shorten chains geometrically. Few enough edges are finished in a task.
     """
-
-    def finish(rows: pa.Table) -> Columns:
-        nodes = pa.chunked_array(rows["larger"].chunks + rows["smaller"].chunks).unique().sort()
-        return stars(nodes, *(pc.index_in(rows[end], nodes).to_numpy() for end in ("larger", "smaller")))
-
     edges = materialize(edges.select("larger", "smaller").distinct())
     while edges.count() > edges_per_task:
         if _are_stars(edges):
             return edges
         edges = stored(_small_star(materialize(_large_star(edges))))
-    return materialize(per_slice(edges.coalesce(1), finish, edges.schema.toDDL(), edges_per_task))
+    return materialize(per_slice(edges.coalesce(1), as_stars, edges.schema.toDDL(), edges_per_task))
+
+
+def as_stars(edges: pa.Table) -> Columns:
+    """The ``stars`` that connect the same nodes as some edges from ``larger`` to ``smaller`` nodes."""
+    nodes = pa.chunked_array(edges["larger"].chunks + edges["smaller"].chunks).unique().sort()
+    return stars(nodes, *(pc.index_in(edges[end], nodes).to_numpy() for end in ("larger", "smaller")))
 
 
 def stars(nodes: pa.Array, a: np.ndarray, b: np.ndarray) -> Columns:
