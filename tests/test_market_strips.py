@@ -54,3 +54,17 @@ def test_a_tile_passes_on_one_edge_per_symbol_however_many_strips_it_has(spark,
     returns = as_returns(spark, pd.DataFrame(crowd, pd.bdate_range("2023-01-02", periods=60)).add_prefix("S"))
     assert frame(clusters.linked_symbols(returns))["cluster_symbol"].tolist() == ["S0"] * 1199
     assert n_edges == [2 * 1200 - 3]
+
+
+def test_a_tile_nominates_five_peers_per_symbol_and_the_best_win(returns, wide, two_blocks, monkeypatch):
+    def recording(*arguments, **options):
+        nominees.append(scan(*arguments, **options))
+        return nominees[-1]
+
+    nominees, scan = [], Histories.scan
+    monkeypatch.setattr(Histories, "scan", recording)
+    corr = wide.corr(min_periods=60).round(9).stack().rename_axis(["symbol", "peer"]).reset_index(name="corr")
+    ranked = corr.query("symbol != peer and corr > 0.1").sort_values(["corr", "peer"], ascending=[False, True])
+    found = frame(correlation.closest_peers(returns)).query("corr > 0.1").sort_values("peer_rank")
+    assert found.groupby("symbol")["peer"].agg(list).equals(ranked.groupby("symbol")["peer"].agg(list).str[:5])
+    assert frame(nominees[0])["symbol_a"].value_counts().max() == 2 * 5

@@ -95,11 +95,24 @@ def closest_peers(
     """
 
     def best(score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        # A stable sort leaves equal scores in symbol order, and NaN last.
-        top = np.argsort(-score, axis=1, kind="stable")[:, :n_peers]
-        rows, places = np.nonzero(~np.isnan(np.take_along_axis(score, top, axis=1)))
+        # The first of equal scores is taken first, which leaves them in symbol order.
+        untaken, every_row = np.ascontiguousarray(np.where(np.isnan(score), -np.inf, score)), np.arange(len(score))
+        top = np.empty((len(score), n_peers), int)
+        for place in range(n_peers):
+            columns = untaken.argmax(axis=1)
+            top[:, place] = np.where(untaken[every_row, columns] > -np.inf, columns, -1)
+            untaken[every_row, columns] = -np.inf
+        rows, places = np.nonzero(top >= 0)
         return rows, top[rows, places]
 
+    def shortlist(nominees: pa.Table) -> Columns:
+        owner = nominees["symbol_a"].combine_chunks().dictionary_encode().indices
+        order = [("owner", "ascending"), ("score", "descending"), ("symbol_b", "ascending")]
+        ranked = nominees.append_column("owner", owner).combine_chunks().sort_by(order)
+        owners = ranked["owner"].to_numpy()
+        kept = ranked.filter(np.arange(len(owners)) - np.searchsorted(owners, owners) < n_peers)
+        return dict(zip(kept.column_names, kept.columns))
+
     def nominate(tile: Tile) -> Columns:
         eligible = (tile.n_days >= min_days) & (tile.left[:, None] != tile.right)
         score = np.where(eligible, tile.corr.round(_PEER_DECIMALS), np.nan)
@@ -116,12 +129,13 @@ def closest_peers(
     histories, schema = Histories.of(pack(returns), min_days, block_size), f"{PAIR_SCHEMA}, score double"
     related = histories.with_families(_CLOSE_PEER)
     if related.n_families:
-        close = materialize(related.in_families().scan(nominate, schema).where(F.col("score") >= _CLOSE_PEER))
+        nearby = related.in_families().scan(nominate, schema, condense=shortlist)
+        close = materialize(nearby.where(F.col("score") >= _CLOSE_PEER))
         served = close.groupBy(F.col("symbol_a").alias("symbol")).count().where(F.col("count") >= n_peers)
-        others = histories.scan(nominate, schema, focus=histories.rows.join(served, "symbol", "left_anti"))
+        others = histories.scan(nominate, schema, histories.rows.join(served, "symbol", "left_anti"), shortlist)
         nominees = close.union(others).dropDuplicates(PAIR_KEY)
     else:
-        nominees = histories.scan(nominate, schema)
+        nominees = histories.scan(nominate, schema, condense=shortlist)
     place = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("score"), "peer"))
     return (
         nominees.withColumnsRenamed({"symbol_a": "symbol", "symbol_b": "peer"})
