@@ -89,8 +89,10 @@ def _grow_trials(
     n_batches = min(len(trials), 1 + len(trials) * len(y) // _SAMPLES_PER_BATCH)
     for batch in np.array_split(np.arange(len(trials)), n_batches):
         draws = np.empty((len(batch), len(y)), np.int64)
-        for place, trial in enumerate(trials[batch]):
+        for trial, first, n_trees in zip(*np.unique(trials[batch], return_index=True, return_counts=True)):
             pool = pools[trial]
-            draws[place] = np.bincount(pool[(randoms[trial].random(len(pool)) * len(pool)).astype(int)], None, len(y))
+            drawn = pool[(randoms[trial].random((n_trees, len(pool))) * len(pool)).astype(int)]
+            drawn += len(y) * np.arange(n_trees)[:, None]
+            draws[first : first + n_trees] = np.bincount(drawn.ravel(), None, n_trees * len(y)).reshape(n_trees, -1)
         trees = grow(x, y, draws, setting.depth, setting.min_samples_split, setting.min_samples_leaf)
         yield trials[batch], numbers[batch], trees

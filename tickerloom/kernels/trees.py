@@ -37,12 +37,13 @@ class Trees(NamedTuple):
 def descend(trees: Trees, x: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
     """Walk row ``rows[i]`` of ``x`` down from ``nodes[i]``, yielding the nodes reached at every depth."""
     inputs, offsets = x.ravel(), rows * x.shape[1]
+    children = np.column_stack([trees.right, trees.left]).ravel()
     while True:
         yield nodes
-        feature = trees.feature[nodes]
+        feature = trees.feature.take(nodes)
         if (feature == LEAF).all():
             return
-        nodes = np.where(inputs[offsets + feature] <= trees.threshold[nodes], trees.left[nodes], trees.right[nodes])
+        nodes = children.take(2 * nodes + (inputs.take(offsets + feature) <= trees.threshold.take(nodes)))
 
 
 def leaves(trees: Trees, x: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -82,14 +83,19 @@ def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: float, min_
     # Per input, `order` lists the samples node by node in rising value. It is sorted only once.
     rising = np.argsort(x.T, kind="stable")
     order = (rising[:, None, :] + n_rows * np.arange(n_trees)[:, None]).reshape(len(rising), -1)
-    repeating = {place: inputs[place] for place, rows in enumerate(rising) if not _steps_up(x[rows, place]).all()}
+    repeating = {}
+    for place, rows in enumerate(rising):
+        repeats = np.zeros(n_rows, bool)
+        repeats[rows[1:]] = ~_steps_up(x[rows[:-1], place], x[rows[1:], place])
+        if repeats.any():
+            repeating[place] = inputs[place], np.tile(repeats, n_trees)
     # Equally good inputs take turns from tree to tree, so that none is favoured by its position.
     turns = sizes % len(rising)
 
     levels, n_nodes = [], 0
     for depth in count():
         starts = np.cumsum(sizes) - sizes
-        value, spread, tally[samples] = _summarize(label[samples], weight[samples], starts, sizes)
+        value, spread, tally[samples] = _summarize(label.take(samples), weight.take(samples), starts, sizes)
         level = _as_leaves(n_nodes, samples[starts] // n_rows, value, sizes)
         levels.append(level)
         n_nodes += len(sizes)
@@ -133,13 +139,19 @@ def _regroup(order: np.ndarray, samples: np.ndarray, their_sides: np.ndarray, n_
     """Drop the finished samples, and put all left children before all right ones. Each node stays sorted."""
     side = np.full(n_samples, _FINISHED, np.int8)
     side[samples] = their_sides
-    sides = side.take(order).ravel()
-    return np.hstack([order.compress(sides == half).reshape(len(order), -1) for half in (_LEFT, _RIGHT)])
+    n_left, n_right = (np.count_nonzero(their_sides == half) for half in (_LEFT, _RIGHT))
+    regrouped = np.empty((len(order), n_left + n_right), order.dtype)
+    # One input at a time stays in cache. Under its default mode, `take` would fill a copy of `out` first.
+    for old, new in zip(order, regrouped):
+        sides = side.take(old)
+        old.take((sides == _LEFT).nonzero()[0], out=new[:n_left], mode="wrap")
+        old.take((sides == _RIGHT).nonzero()[0], out=new[n_left:], mode="wrap")
+    return regrouped
 
 
-def _steps_up(values: np.ndarray) -> np.ndarray:
-    """Where the next value is greater by more than a rounding error."""
-    return np.diff(values) > _ROUNDING * np.abs(values[1:])
+def _steps_up(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+    """Where the upper value is greater by more than a rounding error."""
+    return upper - lower > _ROUNDING * np.abs(upper)
 
 
 def _summarize(label: np.ndarray, weight: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -161,7 +173,7 @@ def _best_cuts(
     order: np.ndarray,
     sizes: np.ndarray,
     tally: np.ndarray,
-    repeating: dict[int, np.ndarray],
+    repeating: dict[int, tuple[np.ndarray, np.ndarray]],
     min_leaf: int,
     turn: np.ndarray,
 ) -> tuple[np.ndarray, ...]:
@@ -169,9 +181,10 @@ def _best_cuts(
 
     With residuals summing to r on the left, and weights a and b on the two sides, the drop is
     (a + b) * r**2 / (a * b). It is given in units of the squared spread, and is 0 where no cut is allowed.
+    For each input with equal values, ``repeating`` has all values, and which samples repeat an earlier one.
     """
     ends = np.cumsum(sizes)
-    starts, position = ends - sizes, np.arange(order.shape[1])
+    starts = ends - sizes
     running = tally.take(order)
     totals = np.add.reduceat(running[0], starts)
     running[:, starts[1:]] -= totals[:-1]
@@ -179,19 +192,23 @@ def _best_cuts(
 
     node_weight = totals.astype(np.int32).astype(np.float32)
     balance = running.astype(np.int32).astype(np.float32)
-    allowed = (position >= np.repeat(starts + min_leaf - 1, sizes)) & (position < np.repeat(ends - min_leaf, sizes))
-    balance *= np.where(allowed, np.repeat(node_weight, sizes), np.inf) - balance
+    whole = np.repeat(node_weight, sizes)
+    # These cuts at either end of a node would leave too few rows on one side.
+    whole[starts[:, None] + np.arange(min_leaf - 1)] = whole[ends[:, None] - 1 - np.arange(min_leaf)] = np.inf
+    balance *= whole - balance
     running >>= 32
     score = running.astype(np.int32).astype(np.float32)
     score *= score
     score /= balance
-    for feature, values in repeating.items():
-        score[feature, :-1] *= _steps_up(values.take(order[feature]))
+    for feature, (values, repeats) in repeating.items():
+        lower, upper = order[feature, :-1], order[feature, 1:]
+        (doubtful,) = repeats.take(upper).nonzero()
+        score[feature, doubtful] *= _steps_up(values[lower[doubtful]], values[upper[doubtful]])
 
     at_position = score.max(axis=0)
     best = np.maximum.reduceat(at_position, starts)
     peaks = np.flatnonzero(at_position == np.repeat(best, sizes))
     cut = peaks[np.searchsorted(peaks, starts)]
     priority = 1 + (np.arange(len(order))[:, None] + turn) % len(order)
-    feature = ((score[:, cut] == best) * priority).argmax(axis=0)
+    feature = ((score.take(cut, axis=1) == best) * priority).argmax(axis=0)
     return feature, cut, best.astype(float) * node_weight / _FIXED_POINT**2
