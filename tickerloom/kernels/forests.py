@@ -63,7 +63,10 @@ def _predict_with_shared_trees(
     limits = {(setting.depth, setting.min_samples_split) for setting in settings}
 
     sums = np.zeros((len(settings), len(y)))
-    for trial, number, trees in _grow_trials(x, y, seen, Setting(max(counts), deepest.max_depth, min(splits), leaf)):
+    largest = Setting(max(counts), deepest.max_depth, min(splits), leaf)
+    # Consecutive days are alike and reach few branches. Rows from all over the history reach nearly all.
+    are_periods = (np.diff(asked, axis=1).sum(axis=1) <= 2).all()
+    for trial, number, trees in _grow_trials(x, y, seen, largest, asked if are_periods else None):
         tree, row = np.nonzero(asked[trial])
         paths = np.array(list(descend(trees, x, tree, row)))
         # Nodes shrink along a path, so a walk stops after as many steps as it has nodes large enough to split.
@@ -80,7 +83,7 @@ def _predict_with_shared_trees(
 
 
 def _grow_trials(
-    x: np.ndarray, y: np.ndarray, seen: np.ndarray, setting: Setting
+    x: np.ndarray, y: np.ndarray, seen: np.ndarray, setting: Setting, asked: np.ndarray | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray, Trees]]:
     """One forest per row of ``seen``, in batches of trees, with each tree's trial and its number in that forest."""
     pools = [np.flatnonzero(known) for known in seen]
@@ -94,5 +97,6 @@ def _grow_trials(
             drawn = pool[(randoms[trial].random((n_trees, len(pool))) * len(pool)).astype(int)]
             drawn += len(y) * np.arange(n_trees)[:, None]
             draws[first : first + n_trees] = np.bincount(drawn.ravel(), None, n_trees * len(y)).reshape(n_trees, -1)
-        trees = grow(x, y, draws, setting.depth, setting.min_samples_split, setting.min_samples_leaf)
+        wanted = None if asked is None else asked[trials[batch]]
+        trees = grow(x, y, draws, setting.depth, setting.min_samples_split, setting.min_samples_leaf, wanted)
         yield trials[batch], numbers[batch], trees

@@ -64,11 +64,20 @@ def values_within(steps: Iterable[tuple[Trees, np.ndarray]], limits: Sequence[tu
     return np.broadcast_to(values, going_on.shape)
 
 
-def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: float, min_split: int, min_leaf: int) -> Trees:
+def grow(
+    x: np.ndarray,
+    y: np.ndarray,
+    draws: np.ndarray,
+    max_depth: float,
+    min_split: int,
+    min_leaf: int,
+    asked: np.ndarray | None = None,
+) -> Trees:
     """Grow one least-squares tree per row of ``draws``, which says how often each row of ``x`` was drawn.
 
     Node ``t`` is the root of tree ``t``, and children come after their parent. Every input is tried
-    at every split. ``min_split`` and ``min_leaf`` count distinct rows.
+    at every split. ``min_split`` and ``min_leaf`` count distinct rows. If ``asked`` marks, like ``draws``, the
+    only rows that each tree is to predict, nodes that none of them reaches are left unsplit.
     """
     # A sample is a (tree, row) pair. `samples` lists those of the current level node by node.
     n_trees, n_rows = draws.shape
@@ -93,6 +102,7 @@ def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: float, min_
     turns = sizes % len(rising)
 
     levels, n_nodes = [], 0
+    walks = None if asked is None else np.nonzero(asked)
     for depth in count():
         starts = np.cumsum(sizes) - sizes
         value, spread, tally[samples] = _summarize(label.take(samples), weight.take(samples), starts, sizes)
@@ -101,6 +111,8 @@ def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: float, min_
         n_nodes += len(sizes)
 
         node_side[(sizes < max(min_split, 2 * min_leaf)) | ~(spread > 0) | (depth >= max_depth)] = _FINISHED
+        if walks:
+            node_side[np.bincount(walks[0], minlength=len(sizes)) == 0] = _FINISHED
         nodes = np.concatenate([np.flatnonzero(node_side == half) for half in (_LEFT, _RIGHT)])
         if not nodes.size:
             break
@@ -125,6 +137,8 @@ def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: float, min_
         level.left[nodes] = n_nodes + 2 * np.arange(len(nodes))
         level.right[nodes] = level.left[nodes] + 1
         level.gain[nodes] = merit[found] * spread[nodes] ** 2
+        if walks:
+            walks = _step_down(level, x, *walks, n_nodes)
     return Trees(*(np.concatenate(field) for field in zip(*levels)))
 
 
@@ -135,6 +149,14 @@ def _as_leaves(first: int, tree: np.ndarray, value: np.ndarray, sizes: np.ndarra
     return Trees(tree, np.full_like(own, LEAF), blank, own, own.copy(), value, blank.copy(), sizes)
 
 
+def _step_down(level: Trees, x: np.ndarray, nodes: np.ndarray, rows: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
+    """The rows that go on from their ``nodes`` of a level, after their nodes in the next, which starts at ``first``."""
+    going_on = level.feature.take(nodes) != LEAF
+    nodes, rows = nodes[going_on], rows[going_on]
+    goes_left = x.take(rows * x.shape[1] + level.feature.take(nodes)) <= level.threshold.take(nodes)
+    return level.right.take(nodes) - first - goes_left, rows
+
+
 def _regroup(order: np.ndarray, samples: np.ndarray, their_sides: np.ndarray, n_samples: int) -> np.ndarray:
     """Drop the finished samples, and put all left children before all right ones. Each node stays sorted."""
     side = np.full(n_samples, _FINISHED, np.int8)
