@@ -31,7 +31,8 @@ def align(*columns: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
     for series, lists, own_days in zip(packed, dates, days):
         values = np.full((len(series), len(calendar)), np.nan)
         rows = np.repeat(np.arange(len(series)), pc.list_value_length(lists).fill_null(0).to_numpy())
-        values[rows, np.searchsorted(calendar, own_days)] = pc.struct_field(series, "values").flatten().to_numpy()
+        given = pc.struct_field(series, "values").flatten()
+        values[rows, np.searchsorted(calendar, own_days)] = given.to_numpy(zero_copy_only=False)
         matrices.append(values)
     return calendar.astype("datetime64[D]"), *matrices
 

@@ -29,6 +29,15 @@ def member_counts(positions: DataFrame) -> DataFrame:
     return positions.groupBy("portfolio_id").agg(F.count("*").alias("n_members"))
 
 
+def by_size(positions: DataFrame, most_members: int) -> tuple[DataFrame, DataFrame | None]:
+    """The stored positions of portfolios that one task may gather, and those of the larger ones if there are any."""
+    large = member_counts(positions).where(F.col("n_members") > most_members).select("portfolio_id")
+    if large.isEmpty():
+        return positions, None
+    small, others = (materialize(lookup(positions, large, ["portfolio_id"], how)) for how in ("left_anti", "left_semi"))
+    return small, others
+
+
 def with_totals(rows: DataFrame, **totals: Column) -> DataFrame:
     """Add the named aggregates of each row's portfolio."""
     by_portfolio = rows.groupBy("portfolio_id").agg(*(total.alias(name) for name, total in totals.items()))
