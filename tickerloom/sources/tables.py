@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.columns import unused_name
-from tickerloom.runtime import ROW_GROUP_BYTES, materialize
+from tickerloom.operators.skew import BROADCAST_ROWS
+from tickerloom.runtime import ROW_GROUP_BYTES
 from tickerloom.sources import commits
 
 # A folder holds rows to add, or the whole table. A compacted table has the same content as the one before it.
@@ -116,17 +117,22 @@ class Table:
             self.replace(rows, label)
             return
 
-        rows, stored = materialize(rows), self.read()
-        touched = rows.select(self.keys)
-        if clearing is not None:
-            touched = touched.union(clearing.select(self.keys))
-        # As one struct, a key with a null in it matches itself.
-        key, other = F.struct(*self.keys), unused_name()
-        touched_keys, is_touched = touched.select(key.alias(other)).distinct(), key == F.col(other)
-        if self._within(stored, touched).join(touched_keys, is_touched, "left_semi").isEmpty():
-            self._write(rows.select(stored.columns), APPEND, label)
-        else:
-            self._write(stored.join(touched_keys, is_touched, "left_anti").unionByName(rows), _SNAPSHOT, label)
+        stored = self.read()
+
+        def remaining(written: DataFrame) -> DataFrame | None:
+            touched = written.select(self.keys)
+            if clearing is not None:
+                touched = touched.union(clearing.select(self.keys))
+            # As one struct, a key with a null in it matches itself.
+            key, other = F.struct(*self.keys), unused_name()
+            touched_keys, is_touched = touched.select(key.alias(other)).distinct(), key == F.col(other)
+            if touched_keys.count() <= BROADCAST_ROWS:
+                touched_keys = F.broadcast(touched_keys)
+            if self._within(stored, touched).join(touched_keys, is_touched, "left_semi").isEmpty():
+                return None
+            return stored.join(touched_keys, is_touched, "left_anti")
+
+        self._write(rows.to(stored.schema), APPEND, label, remaining)
 
     def _within(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
         """At least the stored rows with these keys, by filters on ``order`` and on dates that reach the scan."""
@@ -145,15 +151,25 @@ class Table:
         self._known = commits.finished(self.spark, self.path, self._known)
         return self._known
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        options = _WRITE_OPTIONS | (_TREE_OPTIONS if "nodes" in rows.columns else {})
-        writer = (rows.sortWithinPartitions(self.order) if self.order else rows).write.options(**options)
-        folder = commits.next_folder(self.spark, self.path, kind, label, self._known)
+    def _write(
+        self, rows: DataFrame, kind: str, label: str, remaining: Callable[[DataFrame], DataFrame | None] | None = None
+    ) -> None:
+        """Commit ``rows``, which are computed and written once.
+
+        ``remaining`` is shown an append as written. If it answers with rows, those join it to form a snapshot.
+        """
         if kind == APPEND:
             # A stream takes files as they appear and heeds no marker, so an append gets its name once it is whole.
             draft = f"{self.path}/draft-{uuid4().hex}"
-            writer.parquet(draft)
-            commits.rename(self.spark, draft, folder)
+            self._writer(rows).parquet(draft)
+            if remaining and (others := remaining(self.spark.read.schema(rows.schema).parquet(draft))) is not None:
+                self._writer(others).parquet(draft, mode="append")
+                kind = _SNAPSHOT
+            commits.rename(self.spark, draft, commits.next_folder(self.spark, self.path, kind, label, self._known))
         else:
-            writer.parquet(folder)
+            self._writer(rows).parquet(commits.next_folder(self.spark, self.path, kind, label, self._known))
         self._schema = rows.schema
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        options = _WRITE_OPTIONS | (_TREE_OPTIONS if "nodes" in rows.columns else {})
+        return (rows.sortWithinPartitions(self.order) if self.order else rows).write.options(**options)
