@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickerloom.columns import BAR, BAR_KEY, BAR_VALUES, ORIGIN, PRICES
 from tickerloom.functions.values import calendar_date, finite
 from tickerloom.operators.skew import BROADCAST_ROWS, broadcast_lookup
+from tickerloom.runtime import sort_task_count
 
 _MAX_PUSHED_SYMBOLS = 1_000
 
@@ -50,9 +51,13 @@ def daily_bars(prices: DataFrame) -> DataFrame:
 
 
 def without_copies(prices: DataFrame) -> DataFrame:
-    """Each different row that a feed sent, once, under its first load; ``n_copies`` (null for 1) adds up."""
+    """Each different row that a feed sent, once, under its first load; ``n_copies`` (null for 1) adds up.
+
+    Grouping sorts the rows, so the stored ``prices`` are first dealt into parts of bounded size, copies to the same.
+    """
+    dealt = prices.repartition(sort_task_count(prices), *BAR_KEY, "source_rank", "volume")
     first = F.min(F.struct("ingest_seq", "loaded_at")).alias("first")
-    copies = prices.groupBy(*BAR, "source_rank").agg(first, F.sum(F.coalesce("n_copies", F.lit(1))).alias("n_copies"))
+    copies = dealt.groupBy(*BAR, "source_rank").agg(first, F.sum(F.coalesce("n_copies", F.lit(1))).alias("n_copies"))
     return copies.select(*BAR, "source_rank", "first.*", "n_copies")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -21,6 +22,7 @@ SESSION_SETTINGS = {
 }
 # A row group is the unit of a parallel read, and rows that hold whole trees or texts are large.
 ROW_GROUP_BYTES = 32 * 2**20
+ROWS_PER_SORT = 500_000
 
 
 def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
@@ -76,6 +78,11 @@ def task_count(spark: SparkSession) -> int:
     return min(wanted, 2 * cores) if is_local(spark) else wanted
 
 
+def sort_task_count(rows: DataFrame) -> int:
+    """Partitions for sorting stored ``rows``, whose compressed size says little about the memory that takes."""
+    return max(math.ceil(rows.count() / ROWS_PER_SORT), 1)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None) -> list[Any]:
     """Run independent Spark actions side by side, by default all at once, and return their results in order."""
     with ThreadPoolExecutor(at_once or len(steps)) as pool:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tickerloom.columns import unused_name
 from tickerloom.operators.skew import BROADCAST_ROWS
-from tickerloom.runtime import ROW_GROUP_BYTES
+from tickerloom.runtime import ROW_GROUP_BYTES, sort_task_count
 from tickerloom.sources import commits
 
 # A folder holds rows to add, or the whole table. A compacted table has the same content as the one before it.
@@ -93,7 +93,10 @@ class Table:
 
     def compact(self, rows: DataFrame | None = None) -> DataFrame:
         """Rewrite the table as one folder, or as ``rows`` that say the same. The last label is kept for restarts."""
-        self._write(self._in_ranges(self.read() if rows is None else rows), _COMPACTED, "".join(self.labels()[-1:]))
+        rows = self.read() if rows is None else rows
+        if self.order:
+            rows = rows.repartitionByRange(sort_task_count(self.read()), self.order, *self.keys)
+        self._write(rows, _COMPACTED, "".join(self.labels()[-1:]))
         return self.read()
 
     def append(self, rows: DataFrame, label: str) -> None:
