@@ -15,7 +15,7 @@ from tickerloom.columns import POSITION_KEY
 from tickerloom.functions.statistics import NO_VARIANCE, PERIODS_PER_YEAR, herfindahl
 from tickerloom.kernels.moments import align, centered, row_moments
 from tickerloom.operators.arrow import Columns, per_group, per_slice, spread
-from tickerloom.operators.portfolios import NO_WEIGHT, member_counts, with_totals
+from tickerloom.operators.portfolios import NO_WEIGHT, by_size, member_counts, with_totals
 from tickerloom.operators.series import MEMBERS_PER_BLOCK, pack, unpack, with_series
 from tickerloom.operators.skew import HISTORIES_PER_TASK, in_blocks, in_tiles, lookup
 from tickerloom.runtime import materialize
@@ -127,23 +127,40 @@ def covariance_cells(
     return per_group(spread(in_tiles(members), key), key, cells, schema).drop("tile")
 
 
-def variance_shares(positions: DataFrame, packed: DataFrame, periods_per_year: int = PERIODS_PER_YEAR) -> DataFrame:
+def variance_shares(
+    positions: DataFrame,
+    packed: DataFrame,
+    periods_per_year: int = PERIODS_PER_YEAR,
+    block_size: int = MEMBERS_PER_BLOCK,
+) -> DataFrame:
     """Each position's ``contribution`` to its portfolio's variance, and its share of that variance.
 
     A row of the covariance matrix times the weights is that asset's covariance with the portfolio's
-    own return. So one covariance per position is enough, and no matrix is built.
+    own return. So one covariance per position is enough, and no matrix is built. A history travels once, to the
+    task of its portfolio; only a portfolio of more than ``block_size`` members has its return added up first.
     """
 
-    def contributions(rows: pa.Table) -> Columns:
-        cov = row_moments(*align(rows["series"], rows["whole"])[1:]).cov
+    def contributions(rows: pa.Table, own: np.ndarray, whole: np.ndarray) -> Columns:
         known = {name: rows[name] for name in [*POSITION_KEY, "weight"]}
-        return known | {"contribution": rows["weight"].to_numpy() * cov * periods_per_year}
-
-    whole = pack(shared_days(positions, packed, weighted_return().alias("ret")), "portfolio_id")
-    own = with_series(positions, packed, "left")
-    both = lookup(own, whole.toDF("portfolio_id", "whole"), ["portfolio_id"], "left", HISTORIES_PER_TASK, positions)
-    schema = "portfolio_id bigint, symbol string, weight double, contribution double"
-    parts = with_totals(materialize(per_slice(both, contributions, schema)), variance=F.sum("contribution"))
+        return known | {"contribution": rows["weight"].to_numpy() * row_moments(own, whole).cov * periods_per_year}
+
+    def of_portfolio(members: pa.Table) -> Columns:
+        members = members.sort_by("symbol")
+        _, own = align(members["series"])
+        whole = (members["weight"].to_numpy()[:, None] * own).sum(axis=0)
+        return contributions(members, own, np.broadcast_to(whole, own.shape))
+
+    def of_positions(rows: pa.Table) -> Columns:
+        return contributions(rows, *align(rows["series"], rows["whole"])[1:])
+
+    key, schema = ["portfolio_id"], "symbol string, weight double, contribution double"
+    small, large = by_size(positions, block_size)
+    parts = per_group(spread(with_series(small, packed, "left"), key), key, of_portfolio, schema)
+    if large is not None:
+        whole = pack(shared_days(large, packed, weighted_return().alias("ret")), *key).toDF(*key, "whole")
+        both = lookup(with_series(large, packed, "left"), whole, key, "left", HISTORIES_PER_TASK, large)
+        parts = parts.unionByName(per_slice(both, of_positions, f"portfolio_id bigint, {schema}"))
+    parts = with_totals(materialize(parts), variance=F.sum("contribution"))
     share = F.when(F.col("variance") > NO_VARIANCE, F.try_divide("contribution", "variance"))
     return parts.withColumn("risk_share", share).drop("variance")
 
