@@ -20,11 +20,16 @@ from tickerloom.kernels.weights import DenseCovariance, max_sharpe, positive_def
 from tickerloom.operators.arrow import Columns, per_group, spread
 from tickerloom.operators.correlation import MIN_SHARED_DAYS
 from tickerloom.operators.performance import daily_variances, shared_days, weighted_means
+from tickerloom.operators.portfolios import by_size
 from tickerloom.operators.series import MEMBERS_PER_BLOCK, with_series
 from tickerloom.operators.skew import lookup
 from tickerloom.runtime import materialize
 
 _OPTIMUM = ["optimal_weight", "optimal_hhi", "optimal_sharpe"]
+_QUARTER = (
+    "quarter_start date, n_members bigint, n_train bigint, n_days bigint, "
+    "equal_return double, hhi double, optimal_return double"
+)
 
 
 class Assessment(NamedTuple):
@@ -102,8 +107,13 @@ def quarterly_backtest(
     risk_free_rate: float = RISK_FREE_RATE,
     periods_per_year: int = PERIODS_PER_YEAR,
     min_days: int = MIN_SHARED_DAYS,
+    block_size: int = MEMBERS_PER_BLOCK,
 ) -> DataFrame:
-    """Per portfolio and quarter: what the best weights of the earlier days earned, against equal weights."""
+    """Per portfolio and quarter: what the best weights of the earlier days earned, against equal weights.
+
+    A history travels once, to the task of its portfolio. Only a portfolio of more than ``block_size`` members
+    has its days counted first, and is gathered if there are enough of them for an estimate.
+    """
 
     def optimize_quarters(members: pa.Table) -> Columns:
         calendar, series = align(members.sort_by("symbol")["series"])
@@ -119,22 +129,35 @@ def quarterly_backtest(
                 weights = max_sharpe(cov, periods_per_year * past.mean(axis=1) - risk_free_rate).weights
                 hhi[place] = weights @ weights
                 earned[place] = np.prod(1 + weights @ ahead[:, : lengths[place]]) - 1
-        return {"quarter_start": quarters.astype("datetime64[D]"), "hhi": hhi, "optimal_return": earned}
-
-    n_train = F.sum("n_days").over(Window.partitionBy("portfolio_id").orderBy("quarter_start")) - F.col("n_days")
-    quarters = materialize(
-        shared_days(positions, packed, F.avg("ret").alias("ret"))
-        .groupBy("portfolio_id", "n_members", F.trunc("date", "quarter").alias("quarter_start"))
-        .agg(F.count("*").alias("n_days"), (F.product(1 + F.col("ret")) - 1).alias("equal_return"))
-        .withColumn("n_train", n_train)
-        .where(F.col("n_train") >= min_days)
-    )
-    estimable = quarters.where(F.col("n_members") < F.col("n_train")).select("portfolio_id").distinct()
-    gathered = lookup(positions.select(POSITION_KEY), estimable, ["portfolio_id"], "left_semi")
-    members = spread(with_series(gathered, packed, keys=positions), ["portfolio_id"])
-    schema = "quarter_start date, hhi double, optimal_return double"
-    optimized = per_group(members, ["portfolio_id"], optimize_quarters, schema)
-    return quarters.join(optimized, ["portfolio_id", "quarter_start"], "left").select(
+        return {
+            "quarter_start": quarters.astype("datetime64[D]"),
+            "n_members": len(series),
+            "n_train": starts,
+            "n_days": lengths,
+            "equal_return": np.multiply.reduceat(1 + series.mean(axis=0), starts) - 1,
+            "hhi": hhi,
+            "optimal_return": earned,
+        }
+
+    def optimized(gathered: DataFrame) -> DataFrame:
+        members = with_series(gathered.select(POSITION_KEY), packed, "left", keys=positions)
+        return per_group(spread(members, ["portfolio_id"]), ["portfolio_id"], optimize_quarters, _QUARTER)
+
+    small, large = by_size(positions, block_size)
+    quarters = optimized(small)
+    if large is not None:
+        n_train = F.sum("n_days").over(Window.partitionBy("portfolio_id").orderBy("quarter_start")) - F.col("n_days")
+        counted = materialize(
+            shared_days(large, packed, F.avg("ret").alias("ret"))
+            .groupBy("portfolio_id", "n_members", F.trunc("date", "quarter").alias("quarter_start"))
+            .agg(F.count("*").alias("n_days"), (F.product(1 + F.col("ret")) - 1).alias("equal_return"))
+            .withColumn("n_train", n_train)
+        )
+        estimable = counted.where(F.col("n_members") < F.col("n_train")).select("portfolio_id").distinct()
+        key = ["portfolio_id", "quarter_start"]
+        best = optimized(lookup(large, estimable, ["portfolio_id"], "left_semi"))
+        quarters = quarters.unionByName(counted.join(best.select(*key, "hhi", "optimal_return"), key, "left"))
+    return quarters.where(F.col("n_train") >= min_days).select(
         "portfolio_id",
         "quarter_start",
         "n_train",
