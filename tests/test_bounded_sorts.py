@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, price_rows, write_tables
 from tickerloom import runtime
-from tickerloom.operators import bars
+from tickerloom.operators import bars, ordering
 from tickerloom.plans.prices import compact_prices
 from tickerloom.sources.folders import read_input
 
@@ -21,3 +21,10 @@ def test_compacting_sorts_a_bounded_number_of_rows_per_task(spark, tmp_path, mon
     assert largest_partition(bars.without_copies(prices)) <= 200
     compacted = frame(compact_prices(spark, folder, folder).withColumn("file", F.input_file_name()))
     assert compacted["n_copies"].tolist() == [2] * 1_000 and compacted["file"].value_counts().max() <= 200
+
+
+def test_ranking_by_more_columns_takes_more_tasks(spark):
+    rows = spark.range(4_000).select("id", (F.col("id") % 40).alias("day"), (-F.col("id")).alias("value"))
+    ranked = ordering.with_ranks(rows, ["day"], ["id", "value"], rows_per_task=400)
+    found = frame(ranked)
+    assert largest_partition(ranked) <= 400 and (found["id_rank"] == found["id"] // 40 + 1).all()

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.operators.skew import has_group_over, lookup
+from tickerloom.operators.skew import lookup
 from tickerloom.runtime import materialize, task_count
 
 # The largest group that a single task is asked to sort.
@@ -50,7 +51,12 @@ def with_ranks(
     are put together from sorted slices.
     """
     group = list(group)
-    if not has_group_over(rows, group, rows_per_task):
+    n_groups, n_rows, largest = rows.groupBy(group).count().agg(F.count("*"), F.sum("count"), F.max("count")).first()
+    if (largest or 0) <= rows_per_task:
+        # A task holds its rows once for each column that it sorts by, which Spark cannot tell from their size.
+        n_tasks = min(math.ceil((n_rows or 0) * len(columns) / rows_per_task), n_groups)
+        if n_tasks > 1:
+            rows = rows.repartitionByRange(max(n_tasks, task_count(rows.sparkSession)), *group)
         orders = {column: Window.partitionBy(group).orderBy(column) for column in columns}
         return rows.withColumns(
             {f"{column}_rank": (F.rank().over(by) + F.count("*").over(by)) / 2 for column, by in orders.items()}
