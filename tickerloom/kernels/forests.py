@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,7 @@ SEED = 42
 
 # Trees times rows that are grown together: enough to hide Python's overhead, few enough to stay in cache.
 _SAMPLES_PER_BATCH = 80_000
+_WORKING_BYTES = 16 * 2**20
 
 
 class Setting(NamedTuple):
@@ -92,12 +94,22 @@ def _summed_votes(
     ]
 
 
+@cache
+def _keep_working_memory() -> None:
+    """Have the process keep the memory of one batch for the next, instead of asking the system for it page by page.
+
+    The C library holds on to twice the largest block that it has seen freed, so one untouched block is enough.
+    """
+    np.empty(_WORKING_BYTES, np.uint8)
+
+
 def _grow_trials(
     x: np.ndarray, y: np.ndarray, seen: np.ndarray, settings: Sequence[Setting], asked: np.ndarray | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray, list[Trees]]]:
     """One forest per row of ``seen`` and setting, in batches of trees, with each tree's trial and its number there."""
     limits = [Limits(setting.depth, setting.min_samples_split, setting.min_samples_leaf) for setting in settings]
     counts = np.array([[setting.n_estimators] for setting in settings])
+    _keep_working_memory()
     pools = [np.flatnonzero(known) for known in seen]
     randoms = [np.random.default_rng(SEED) for _ in pools]
     trials, numbers = np.indices((len(pools), counts.max())).reshape(2, -1)
