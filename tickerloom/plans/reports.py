@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickerloom.columns import FEATURE_VALUES, POSITION_KEY
 from tickerloom.functions.statistics import PERIODS_PER_YEAR, RISK_FREE_RATE
 from tickerloom.operators import decisions, historical_allocation, indicators, market
+from tickerloom.operators.bars import for_symbols
 from tickerloom.operators.portfolios import with_totals
 from tickerloom.operators.series import pack
 from tickerloom.operators.skew import HISTORIES_PER_TASK, lookup
@@ -67,18 +68,25 @@ def portfolio_review(
 
     With ``symbols``, only those are tuned and decided on; other positions still count in the risk figures.
     Writes the tables of ``forecast_and_decide``, ``feature_correlation``, ``recommended_weights``,
-    ``optimal_weights`` and ``portfolio_review``. A restart reuses those that are complete.
+    ``optimal_weights``, ``portfolio_review`` and, without ``symbols``, ``market_bars``. A restart reuses those that are
+    complete.
     """
     output = Output(spark, output_dir)
     rates = (risk_free_rate, periods_per_year)
     tuned_on, held = Market.of(spark, input_dir, symbols), read_input(spark, input_dir, "holdings")
     label = fingerprint(spark, input_dir, ["forest_grid", "sentiment_replies", "holdings"], tuned_on.label, *rates)
     stage = output.stages(label)
+    if symbols is None:
+        tuned_on = tuned_on.with_stored_bars(output)
+
+    def histories() -> DataFrame:
+        bars = for_symbols(tuned_on.daily_bars(), held) if symbols is None else read_bars(spark, input_dir, held)
+        return pack(indicators.known_returns(bars))
 
     decided, packed = concurrently(
         spark,
         lambda: decide_market(tuned_on, input_dir, output, symbols, FEATURE_VALUES),
-        lambda: stage("return_histories", lambda: read_histories(spark, input_dir, held)),
+        lambda: stage("return_histories", histories),
     )
     weights, _ = concurrently(
         spark,

@@ -36,11 +36,15 @@ class Tuned(NamedTuple):
 
 
 class Market(NamedTuple):
-    """What to train on: raw prices, the symbols that were asked for, and a label that changes with either."""
+    """What to train on: raw prices, the symbols that were asked for, and a label that changes with either.
+
+    ``stored_bars`` are the daily bars of those prices, if a job has stored them for other steps as well.
+    """
 
     prices: DataFrame
     symbols: DataFrame
     label: str
+    stored_bars: DataFrame | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, input_dir: str, symbols: Symbols = None) -> Market:
@@ -49,6 +53,14 @@ class Market(NamedTuple):
         asked = prices if symbols is None else symbol_table(spark, symbols)
         return cls(prices, asked.select("symbol"), fingerprint(spark, input_dir, ["stock_prices"], symbols))
 
+    def daily_bars(self) -> DataFrame:
+        """One bar per symbol and day."""
+        return bars.daily_bars(self.prices) if self.stored_bars is None else self.stored_bars
+
+    def with_stored_bars(self, output: Output) -> Market:
+        """This market with its bars cleaned once, into the table ``market_bars``, which a restart reuses."""
+        return self._replace(stored_bars=output.table("market_bars").ensure(self.label, self.daily_bars))
+
 
 def training_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """The seven model inputs with the same day's close as label, and the next close and return beside it."""
@@ -81,7 +93,7 @@ def train_market(market: Market, grid: Grid, output: Output, columns: Sequence[s
     stage = output.stages(fingerprint(output.spark, output.path, [], market.label, grid, columns))
 
     def split_features() -> DataFrame:
-        features = indicators.features(bars.daily_bars(market.prices)).select(*BAR_KEY, *columns)
+        features = indicators.features(market.daily_bars()).select(*BAR_KEY, *columns)
         return splits.with_latest_flag(splits.with_shuffled_split(features))
 
     def tune_and_explain() -> Tuned:
