@@ -220,14 +220,22 @@ def next_day_return_forecast(spark: SparkSession, input_dir: str, output_dir: st
     Writes ``return_forecasts``, and their errors per symbol to ``return_forecast_metrics``.
     """
     output = Output(spark, output_dir)
-    forecasts = output.publish("return_forecasts", forests.next_return_forecasts(training_matrix(spark, input_dir)))
+    forecasts = output.publish("return_forecasts", forests.next_return_forecasts(_spread_matrix(spark, input_dir)))
     output.publish("return_forecast_metrics", forests.held_out_errors(forecasts, "next_return", "predicted_return"))
     return forecasts
 
 
 def walk_forward_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare the grid's settings without look-ahead, retraining every quarter, against assuming no change."""
-    return forests.quarterly_forecast_errors(training_matrix(spark, input_dir), read_grid(spark, input_dir))
+    return forests.quarterly_forecast_errors(_spread_matrix(spark, input_dir), read_grid(spark, input_dir))
+
+
+def _spread_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ``training_matrix`` in tasks of even work.
+
+    After the window for the labels it would be too late: Spark keeps that shuffle, and sizes its tasks by bytes.
+    """
+    return indicators.training_rows(spread(read_features(spark, input_dir), ["symbol"]))
 
 
 def _split(spark: SparkSession, input_dir: str) -> DataFrame:
