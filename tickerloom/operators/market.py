@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, FEATURE_VALUES, MODEL_INPUTS
 from tickerloom.functions.statistics import correlation_from, pearson, varies
+from tickerloom.operators import arrow
+from tickerloom.operators.arrow import Columns
 from tickerloom.operators.bars import latest_rows
 from tickerloom.operators.indicators import TOUCHING
 from tickerloom.operators.ordering import medians, with_ranks
+from tickerloom.operators.skew import lookup
 from tickerloom.runtime import materialize
 
 _QUANTILE_ACCURACY = 10_000
@@ -67,20 +72,54 @@ def column_correlations(
     All cells in one aggregate would be too much code for the JVM to compile. So each column is a group of its
     own, and meets itself and the half of the others that follow it in a circle.
     """
-    size, names = len(columns), F.lit(list(columns))
-    steps = [f"step_{step}" for step in range(size // 2 + 1)]
+    steps = _steps(columns)
     turns = [
         F.struct(F.lit(a).alias("a"), *(F.col(name).cast("double").alias(step) for name, step in zip(circle, steps)))
-        for a, circle in ((a, [*columns[a:], *columns[:a]]) for a in range(size))
+        for a, circle in ((a, [*columns[a:], *columns[:a]]) for a in range(len(columns)))
     ]
     covariances = F.when(varies(steps[0]), F.array(*(F.covar_pop(steps[0], step) for step in steps)))
-    matrix = (
-        features.select(*by, F.inline(F.array(*turns)))
-        .groupBy(*by, "a")
-        .agg(F.count("*").alias("n_rows"), covariances.alias("row"))
-        .groupBy(*by)
-        .agg(F.max("n_rows").alias("n_rows"), F.map_from_entries(F.collect_list(F.struct("a", "row"))).alias("rows"))
-    )
+    halves = features.select(*by, F.inline(F.array(*turns))).groupBy(*by, "a")
+    return _correlation_cells(halves.agg(F.count("*").alias("n_rows"), covariances.alias("row")), by, columns)
+
+
+def member_correlations(
+    features: DataFrame, members: DataFrame, by: Sequence[str], columns: Sequence[str] = FEATURE_VALUES
+) -> DataFrame:
+    """``column_correlations`` over the pooled rows of each ``by`` group of symbols in the stored ``members``.
+
+    A symbol's rows are summed up once, however many groups it is in. A group's covariance is then that within its
+    members plus that between their means.
+    """
+    steps, key, first = _steps(columns), [*by, "a"], np.arange(len(columns))
+
+    def sum_up(rows: pa.Table) -> Columns:
+        values = arrow.matrix(rows.sort_by("date"), columns).astype(float)
+        means, others = values.mean(axis=0), (first[:, None] + np.arange(len(steps))) % len(columns)
+        products = ((values - means).T @ (values - means))[first[:, None], others]
+        ends = {"low": values.min(axis=0), "high": values.max(axis=0)}
+        return ends | {"a": first, "n": len(values), "means": means[others], "products": products}
+
+    schema = "a int, n bigint, low double, high double, means array<double>, products array<double>"
+    moments = materialize(arrow.per_group(features.select(*BAR_KEY, *columns), ["symbol"], sum_up, schema))
+    parts = materialize(lookup(members.select(*by, "symbol"), moments, ["symbol"]))
+    n, means, products = F.col("n"), F.col("means"), F.col("products")
+    centres = parts.groupBy(key).agg(*((F.sum(n * means[at]) / F.sum(n)).alias(step) for at, step in enumerate(steps)))
+    gaps = [means[at] - F.col(step) for at, step in enumerate(steps)]
+    covariances = F.array(*(F.sum(products[at] + n * gaps[0] * gap) / F.sum(n) for at, gap in enumerate(gaps)))
+    row = F.when(F.min("low") < F.max("high"), covariances)
+    halves = lookup(parts, centres, key).groupBy(key).agg(F.sum(n).alias("n_rows"), row.alias("row"))
+    return _correlation_cells(halves, by, columns)
+
+
+def _steps(columns: Sequence[str]) -> list[str]:
+    return [f"step_{step}" for step in range(len(columns) // 2 + 1)]
+
+
+def _correlation_cells(halves: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """All cells, from each column ``a`` with its ``row`` of covariances with itself and those that follow it."""
+    size, names = len(columns), F.lit(list(columns))
+    rows = F.map_from_entries(F.collect_list(F.struct("a", "row")))
+    matrix = halves.groupBy(*by).agg(F.max("n_rows").alias("n_rows"), rows.alias("rows"))
 
     def cell(row: Column, column: Column) -> Column:
         return F.get(F.try_element_at("rows", row), F.pmod(column - row, size))

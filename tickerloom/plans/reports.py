@@ -13,9 +13,9 @@ from tickerloom.operators import decisions, historical_allocation, indicators, m
 from tickerloom.operators.bars import for_symbols
 from tickerloom.operators.portfolios import with_totals
 from tickerloom.operators.series import pack
-from tickerloom.operators.skew import HISTORIES_PER_TASK, lookup
+from tickerloom.operators.skew import lookup
 from tickerloom.plans.decisions import decide_market
-from tickerloom.plans.inputs import read_bars, read_histories, read_positions
+from tickerloom.plans.inputs import read_bars, read_positions
 from tickerloom.plans.training import Market
 from tickerloom.runtime import concurrently, materialize
 from tickerloom.sources.folders import Output, Symbols, fingerprint, read_input, symbol_table
@@ -112,7 +112,7 @@ def watchlist_review(
 
     ``symbols`` is a single list to review instead, under the id 0. Only listed symbols are tuned. Writes the
     tables of ``forecast_and_decide``, of which ``untrained_symbols`` names those that were skipped, each list's
-    matrix of correlations in ``watchlist_correlations``, and ``watchlist_review``.
+    matrix of correlations in ``watchlist_correlations``, ``market_bars`` and ``watchlist_review``.
     """
     output, rates = Output(spark, output_dir), (risk_free_rate, periods_per_year)
     if symbols is None:
@@ -121,10 +121,11 @@ def watchlist_review(
         lists = symbol_table(spark, symbols).select(F.lit(0).cast("bigint"), "symbol")
     lists = materialize(lists.toDF(*POSITION_KEY).distinct())
     listed = materialize(lists.select("symbol").distinct())
+    tuned_on = Market.of(spark, input_dir, listed).with_stored_bars(output)
     decided, packed = concurrently(
         spark,
-        lambda: decide_market(Market.of(spark, input_dir, listed), input_dir, output, listed, FEATURE_VALUES),
-        lambda: read_histories(spark, input_dir, listed),
+        lambda: decide_market(tuned_on, input_dir, output, listed, FEATURE_VALUES),
+        lambda: materialize(pack(indicators.known_returns(tuned_on.daily_bars()))),
     )
     features = output.table("split_features").read()
     facts = decided.join(features.where("is_latest").select("symbol", "n_rows"), "symbol")
@@ -132,8 +133,7 @@ def watchlist_review(
     members = materialize(with_totals(members, weight=1 / F.count("*"), n_pooled=F.sum("n_rows")))
 
     def correlate() -> DataFrame:
-        pooled = lookup(members.select(POSITION_KEY), features, ["symbol"], rows_per_task=HISTORIES_PER_TASK)
-        matrices = market.column_correlations(pooled, ["portfolio_id"])
+        matrices = market.member_correlations(features, members, ["portfolio_id"])
         return output.publish("watchlist_correlations", matrices.withColumnRenamed("portfolio_id", "watchlist_id"))
 
     def review() -> DataFrame:
