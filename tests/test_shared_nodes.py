@@ -48,3 +48,10 @@ def test_three_leaf_sizes_together_score_far_fewer_cuts_and_predict_the_same(fol
     together, n_cuts = predictions_and_cuts(grid)
     alone, counts = zip(*(predictions_and_cuts([setting]) for setting in grid))
     assert np.array_equal(together, np.concatenate(alone)) and n_cuts < 0.6 * sum(counts)
+
+
+def test_a_small_grid_takes_one_pass_per_level_for_all_its_settings():
+    (x, y), asked = history(300, 2), np.arange(300) % 5 == np.arange(5)[:, None]
+    with patch.object(trees, "_best_cuts", wraps=trees._best_cuts) as scored:
+        predict_unseen(x, y, ~asked, asked, [Setting(4, 3, 2, 1), Setting(7, 5, 4, 2), Setting(5, 4, 8, 3)])
+    assert scored.call_count == 5
