@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, MODEL_INPUTS
 from tickerloom.operators import model_store, splits
+from tickerloom.operators.arrow import spread
+from tickerloom.operators.bars import for_symbols
 from tickerloom.plans.inputs import read_features, read_tuning_grid
 from tickerloom.plans.training import tune
 from tickerloom.runtime import materialize
@@ -52,8 +54,9 @@ def retrain_stale_models(spark: SparkSession, input_dir: str, output_dir: str |
 
     due = actions.where(F.col("action").isin("created", "replaced"))
     label = fingerprint(spark, input_dir, ["stock_prices"], grid, store.live_paths())
-    split = splits.with_latest_flag(splits.with_shuffled_split(features.join(due, "symbol", "left_semi")))
-    tuned = tune(materialize(split), grid, output.stages(label, prefix="retraining_"))
+    histories = spread(for_symbols(features, due), ["symbol"])
+    split = splits.with_latest_flag(splits.with_shuffled_split(histories))
+    tuned = tune(split, grid, output.stages(label, prefix="retraining_"))
     if not due.isEmpty():
         store.upsert(tuned.trees, label)
     report = (
